@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from proofmill.functions.sql import exprs
-from proofmill.scratch import materialize
+from proofmill.scratch import materialize, materialize_measured
 
 TILE_ROWS = 256
 """The number of rows from each side that meet in one cell of a tiled join, on average."""
@@ -89,3 +89,18 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         .selectExpr("_range", "sum(size) OVER (ORDER BY _range) - last_serial AS _offset")
     )
     return ranged.join(offsets, "_range").selectExpr(*rows.columns, f"_serial + _offset AS {name}")
+
+
+def paginate(rows: DataFrame, group: str, order: Sequence[str], page_size: int) -> DataFrame:
+    """Add `page`, from 0, cutting each group into consecutive runs of at most `page_size` rows.
+
+    Only oversized groups are sorted and numbered. `rows` is read more than once.
+    """
+    oversized = rows.groupBy(group).count().where(f"count > {page_size}").select(group)
+    oversized, found = materialize_measured(oversized, "oversized", "count(*)")
+    if not found:
+        return rows.selectExpr("*", "0L AS page")
+    numbered = number_rows(lookup(rows, oversized, group, "left_semi"), [group, *order], "_position")
+    starts = numbered.groupBy(group).agg(*exprs("min(_position) AS _start"))
+    paged = lookup(numbered, starts, group).selectExpr(*rows.columns, f"(_position - _start) div {page_size} AS page")
+    return paged.unionByName(lookup(rows, oversized, group, "left_anti").selectExpr("*", "0L AS page"))

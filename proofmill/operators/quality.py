@@ -71,21 +71,23 @@ def key_profile(rows: DataFrame, table_name: str, key_column: str) -> DataFrame:
     )
 
 
-def _row_digest(rows: DataFrame) -> str:
-    """Tells apart rows with one key. The hash skips nulls, so where they stand is hashed too."""
-    return f"xxhash64({', '.join(f'{column}, isnull({column})' for column in rows.columns)})"
+def _with_row_digest(rows: DataFrame) -> DataFrame:
+    """Add a hash that tells apart rows with one key. Spark's hash skips nulls, so they are spelled out."""
+    parts = (f"to_json({name})" if "<" in kind else name for name, kind in rows.dtypes)
+    return rows.selectExpr("*", f"xxhash64({', '.join(f'{part}, isnull({part})' for part in parts)}) AS _digest")
 
 
-def contested_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys found on differing rows. Only keys and digests are shuffled."""
-    digests = rows.selectExpr(*key, f"{_row_digest(rows)} AS _digest")
-    per_key = digests.groupBy(*key).agg(*exprs("min(_digest) != max(_digest) AS contested"))
-    return per_key.where("contested").select(*key)
+def flag_contested(rows: DataFrame, key: str, every_row: bool = False) -> DataFrame:
+    """Count identical rows once, and add `contested`: whether differing rows share the key.
 
-
-def flag_contested(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct rows, with `contested` true where a different row has the same key."""
-    marks = contested_keys(rows, key).selectExpr("*", "true AS contested")
+    A single pre-aggregated shuffle gives one row per key, whose other columns mean nothing if it is
+    contested. With `every_row`, all the differing rows are kept, as a quarantine needs them.
+    """
+    others = (f"first({column}) AS {column}" for column in rows.columns if column != key)
+    per_key = _with_row_digest(rows).groupBy(key).agg(*exprs(*others, "min(_digest) != max(_digest) AS contested"))
+    if not every_row:
+        return per_key
+    marks = per_key.where("contested").select(key, "contested")
     return lookup(rows.distinct(), marks, key).fillna(False, ["contested"])
 
 
