@@ -32,7 +32,7 @@ def first_match(rules: Mapping[str, str], otherwise: str | None = None) -> str:
 def all_matches(rules: Mapping[str, str]) -> str:
     """The names of all rules whose condition holds, in order."""
     parts = (f"if({condition}, array({quoted(name)}), {NO_STRINGS})" for name, condition in rules.items())
-    return f"concat({', '.join(parts)})"
+    return f"concat({', '.join(parts)})" if rules else NO_STRINGS
 
 
 def translated(value: str, texts: Mapping[str, str]) -> str:

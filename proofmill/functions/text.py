@@ -45,6 +45,12 @@ def iso_date(text: str) -> str:
     return f"if({matches(text, '(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}')}, try_cast({text} AS DATE), NULL)"
 
 
+def decimal_number(text: str) -> str:
+    """The value of a plain decimal number, with optional sign and exponent; else null."""
+    pattern = r"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+    return f"if({matches(text, pattern)}, double({text}), NULL)"
+
+
 def url_host(url: str) -> str:
     """The host of an HTTP(S) URL as written, without user or port; '' if there is none."""
     pattern = r"(?i)\Ahttps?://(?:[^/?#]*@)?(\[[^\]/?#]+\]|[^/?#:]*)"

@@ -1,5 +1,6 @@
 """Judging assets by the rules of their modality, and deciding which may be released."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,12 @@ from pyspark.sql import functions as F
 from proofmill.functions.arrow import kernel_column
 from proofmill.functions.json_values import top_level_strings
 from proofmill.functions.sql import all_matches, exprs, once, quoted
-from proofmill.functions.text import ascii_word_count, blank, collapsed, matches, trimmed
+from proofmill.functions.text import ascii_word_count, blank, collapsed, decimal_number, trimmed
 from proofmill.kernels.media_headers import read_media_headers
 
 _HEADER = "width string, height string, view_box string, sample_rate bigint, frame_bytes bigint, data_bytes bigint"
 _LINE_BREAK = r"\r\n|[\n\r\x0B\f\x1C-\x1E\x85\x{2028}\x{2029}]"
 _SVG_LENGTH = r"(?U)\A\s*([0-9]+)(?:\.[0-9]+)?(?:px)?\s*\z"
-_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 @dataclass(frozen=True)
@@ -48,16 +48,16 @@ def _with_media_metrics(assets: DataFrame) -> DataFrame:
         return f"try_cast(regexp_extract(header.{side}, {quoted(_SVG_LENGTH)}, 1) AS BIGINT) AS stated_{side}"
 
     def resolved(side: str, position: int) -> str:
-        boxed = f"try_cast(double(get(box, {position})) AS BIGINT)"
+        boxed = f"try_cast(get(box, {position}) AS BIGINT)"
         return f"if(use_box AND coalesce(stated_{side}, 0) = 0, {boxed}, stated_{side}) AS {side}"
 
     return assets.withColumn("header", header).selectExpr(
         "*",
         stated("width"),
         stated("height"),
-        r"regexp_extract_all(header.view_box, r'(?U)[^,\s]+', 0) AS box",
-        f"""(stated_width IS NULL OR stated_height IS NULL) AND size(box) = 4
-            AND {matches('get(box, 2)', _NUMBER)} AND {matches('get(box, 3)', _NUMBER)} AS use_box""",
+        rf"transform(regexp_extract_all(header.view_box, r'(?U)[^,\s]+', 0), part -> {decimal_number('part')}) AS box",
+        """(stated_width IS NULL OR stated_height IS NULL)
+           AND size(box) = 4 AND get(box, 2) IS NOT NULL AND get(box, 3) IS NOT NULL AS use_box""",
         resolved("width", 2),
         resolved("height", 3),
         "if(header.sample_rate > 0 AND header.frame_bytes > 0, header.sample_rate, NULL) AS sample_rate",
@@ -98,8 +98,8 @@ def profile_modality(assets: DataFrame, modality: str, policy: ReleasePolicy = R
     return profile_assets(chosen, policy)
 
 
-def feature_records(assets: DataFrame, policy: ReleasePolicy = ReleasePolicy()) -> DataFrame:
-    """One typed record per usable asset, with the licence check and the release `decision`."""
+def feature_records(assets: DataFrame, policy: ReleasePolicy = ReleasePolicy(), carry: Sequence[str] = ()) -> DataFrame:
+    """One typed record per asset, with the licence check, the release `decision` and the columns in `carry`."""
     penalty = f"if(unlicensed, {policy.missing_license_penalty}D, 0)"
     judged = (
         profile_assets(assets, policy)
@@ -130,6 +130,7 @@ def feature_records(assets: DataFrame, policy: ReleasePolicy = ReleasePolicy())
         "verdict.flags AS risk_flags",
         "struct(width, height, duration_seconds, sample_rate) AS media_metrics",
         "metadata_json",
+        *carry,
     )
 
 

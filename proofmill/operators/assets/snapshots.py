@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from proofmill.functions.arrow import kernel_column
 from proofmill.functions.json_values import is_json, opens_object, parsed
-from proofmill.functions.sql import first_match, quoted
+from proofmill.functions.sql import exprs, first_match, once, quoted
 from proofmill.functions.text import escapes_root
 from proofmill.kernels import remote_files
 from proofmill.operators.assets import ORIGIN_BUCKET, STORE_BUCKET
@@ -20,7 +20,7 @@ MAX_ASSET_BYTES = 5 * 1024 * 1024
 PROVENANCE = ("license_uri", "source_page_uri", "source_version")
 
 Downloader = Callable[[DataFrame], DataFrame]
-"""Given distinct `source_uri` rows, returns `source_uri` and `content` of those that exist."""
+"""Adds to each row the `content` at its `source_uri`, or null if there is none."""
 
 
 def verify_snapshot(catalog: DataFrame, objects: DataFrame, bucket: str = STORE_BUCKET) -> DataFrame:
@@ -55,55 +55,76 @@ def require_verified(verification: DataFrame) -> None:
 def mirror_downloader(objects: DataFrame, bucket: str = ORIGIN_BUCKET) -> Downloader:
     """Serve downloads from a bucket whose object keys are the source addresses."""
     mirror = in_bucket(objects, bucket).selectExpr("object_key AS source_uri", "content")
-    return lambda wanted: mirror.join(wanted, "source_uri", "left_semi")
+    return lambda wanted: lookup(wanted, mirror, "source_uri")
 
 
 def web_downloader(max_bytes: int = MAX_ASSET_BYTES) -> Downloader:
     """Download over HTTP(S) from all executors, giving up on a file once it exceeds `max_bytes`."""
 
     def download(wanted: DataFrame) -> DataFrame:
-        content = kernel_column(remote_files.download, "binary", "source_uri", max_bytes=max_bytes)
-        shared_out = wanted.repartition(shuffle_partitions(wanted), "source_uri")
-        return shared_out.withColumn("content", content).where("content IS NOT NULL")
+        content = kernel_column(remote_files.download, "binary", "coalesce(source_uri, '')", max_bytes=max_bytes)
+        return wanted.repartition(shuffle_partitions(wanted), *wanted.columns).withColumn("content", content)
 
     return download
 
 
-def wanted_files(catalog: DataFrame, present: DataFrame) -> DataFrame:
-    """The distinct catalog rows with a path, and their `pin`, against the files already `present`.
+def plan_refresh(catalog: DataFrame, local: DataFrame, held: DataFrame) -> DataFrame:
+    """The distinct catalog rows with a path, each with its `pin` and the `action` known before any download.
 
-    `action` is 'unsafe_path', 'kept' (with `byte_size`), or null for a file that has to be fetched.
+    A file is 'kept' if the `local` object at its path has the pinned hash, or if the snapshot
+    already `held` those bytes. The action is null for a file that has to be fetched.
     """
     listed = stored_locators(catalog.distinct()).selectExpr(*catalog.columns, "object_key", f"{PIN} AS pin")
-    sizes = present.selectExpr("object_key", "sha256 AS pin", "byte_size").distinct()
-    action = first_match({"unsafe_path": escapes_root("object_key"), "kept": "byte_size IS NOT NULL"})
-    return lookup(listed, sizes, ["object_key", "pin"]).selectExpr("*", f"{action} AS action")
+    listed = lookup(listed, local.selectExpr("object_key", "sha256 AS pin", "byte_size AS local_size"), ["object_key", "pin"])
+    listed = lookup(listed, held.selectExpr("sha256 AS pin", "byte_size AS held_size").distinct(), "pin")
+    action = first_match({"unsafe_path": escapes_root("object_key"), "kept": "coalesce(held_size, local_size) IS NOT NULL"})
+    return listed.selectExpr("*", f"{action} AS action")
 
 
-def fetch_files(wanted: DataFrame, download: Downloader, max_bytes: int = MAX_ASSET_BYTES) -> DataFrame:
-    """Download each needed source once, and judge it for every (source_uri, object_key, pin) that needs it.
+def fetch_files(plan: DataFrame, download: Downloader, max_bytes: int = MAX_ASSET_BYTES) -> DataFrame:
+    """Download each needed (source_uri, pin) once, and give it its `action`.
 
-    `content` and `byte_size` are null unless the `action` is 'fetched', so unverified bytes go no further.
+    `sha256`, `byte_size` and `content` are null unless that is 'fetched', so unverified bytes go no further.
     """
-    needs = wanted.where("action IS NULL").select("source_uri", "object_key", "pin").distinct()
-    sources = download(needs.select("source_uri").dropna().distinct()).selectExpr("*", "sha2(content, 256) AS sha256")
     action = first_match(
         {
             "source_missing": "content IS NULL",
             "too_large": f"length(content) > {max_bytes}",
-            "hash_mismatch": "NOT pin <=> sha256",
+            "hash_mismatch": "NOT pin <=> sha2(content, 256)",
         },
         "fetched",
     )
-    judged = lookup(needs, sources, "source_uri").selectExpr("*", f"{action} AS action")
-    return judged.selectExpr(
-        *needs.columns,
+    downloads = download(plan.where("action IS NULL").select("source_uri", "pin").distinct())
+    return downloads.selectExpr("*", f"{once(action)} AS action").selectExpr(
+        "source_uri",
+        "pin",
         "action",
+        "if(action = 'fetched', pin, NULL) AS sha256",
         "if(action = 'fetched', bigint(length(content)), NULL) AS byte_size",
         "if(action = 'fetched', content, NULL) AS content",
     )
 
 
+def files_to_adopt(plan: DataFrame, local: DataFrame) -> DataFrame:
+    """One local copy of each kept file that the snapshot does not hold yet."""
+    adopted = plan.where("action = 'kept' AND held_size IS NULL").groupBy("pin").agg(*exprs("min(object_key) AS object_key"))
+    return local.join(adopted, "object_key", "left_semi").select("sha256", "byte_size", "content")
+
+
+def refresh_outcomes(plan: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The plan's rows with their final `action`, and `sha256` and `byte_size` of verified bytes."""
+    request = "struct(source_uri, pin) AS request"
+    results = downloads.selectExpr(request, "action AS result", "byte_size AS fetched_size")
+    settled = lookup(plan.selectExpr("*", request), results, "request").selectExpr(
+        "* EXCEPT (action)", "coalesce(action, result) AS action"
+    )
+    return settled.selectExpr(
+        "* EXCEPT (request, result, pin, local_size, held_size, fetched_size)",
+        "if(action IN ('kept', 'fetched'), pin, NULL) AS sha256",
+        "if(action IN ('kept', 'fetched'), coalesce(held_size, local_size, fetched_size), NULL) AS byte_size",
+    )
+
+
 def with_provenance(catalog: DataFrame) -> DataFrame:
     """Overlay `metadata_json` with the source list's non-null provenance columns; keys come sorted."""
     existing = parsed(

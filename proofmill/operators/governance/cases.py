@@ -11,6 +11,8 @@ FRESH_DAYS = 30
 
 _ASSERTS = "claim_key != '' AND claim_value != ''"
 _NEWEST_FIRST = ("-unix_date(observed_at)", "record_id")
+_DISTINCT_LISTS = ("source_systems", "modalities", "license_ids")
+_ORDERED_LISTS = ("evidence_ids", "asset_ids")
 
 
 def _evidence_counts(fresh_days: int) -> dict[str, str]:
@@ -134,18 +136,38 @@ def case_states(cases: DataFrame, evidence: DataFrame, fresh_days: int = FRESH_D
 
 def agent_context(states: DataFrame, rollup: DataFrame) -> DataFrame:
     """Case states with their assembled evidence: one row per row of the rollup, or an empty one."""
-    lists = ("source_systems", "modalities", "license_ids", "evidence_ids", "asset_ids")
     page = ["coalesce(page, 0) AS page"] if "page" in rollup.columns else []
     assembled = rollup.drop(*_evidence_counts(FRESH_DAYS))
     with_evidence = lookup(assembled, states, "case_id", "inner")
     return with_evidence.unionByName(states.where("evidence_count = 0"), allowMissingColumns=True).selectExpr(
         *states.columns,
         *page,
-        *(f"coalesce({name}, {NO_STRINGS}) AS {name}" for name in lists),
+        *(f"coalesce({name}, {NO_STRINGS}) AS {name}" for name in _DISTINCT_LISTS + _ORDERED_LISTS),
         "coalesce(context_text, '') AS context_text",
     )
 
 
+def whole_contexts(pages: DataFrame) -> DataFrame:
+    """Join the pages of `agent_context` into one row per case, for a reader that needs it in one piece.
+
+    Only cases with several pages are shuffled. Each of them has to fit one row.
+    """
+    merged = {
+        **{name: f"sort_array(array_distinct(flatten(pages.{name})))" for name in _DISTINCT_LISTS},
+        **{name: f"flatten(pages.{name})" for name in _ORDERED_LISTS},
+        "context_text": r"array_join(pages.context_text, '\n')",
+    }
+    single = pages.where("size(evidence_ids) = evidence_count").drop("page")
+    same_on_every_page = [column for column in single.columns if column not in merged]
+    joined = (
+        pages.where("size(evidence_ids) < evidence_count")
+        .groupBy(*same_on_every_page)
+        .agg(*exprs(f"sort_array(collect_list(struct(page, {', '.join(merged)}))) AS pages"))
+        .selectExpr(*same_on_every_page, *(f"{value} AS {name}" for name, value in merged.items()))
+    )
+    return single.unionByName(joined)
+
+
 def review_queue(states: DataFrame) -> DataFrame:
     """The cases that are not ready, numbered in working order: blocked ones first, then by id."""
     details = ["account_id", "review_state", "missing_evidence_count", "conflict_count", "stale_evidence_count", "risk_count"]

@@ -11,22 +11,23 @@ from proofmill.functions.text import blank, escapes_root
 from proofmill.kernels.remote_files import read_ranges
 from proofmill.operators.distribution import shuffle_partitions
 from proofmill.scratch import materialize
+from proofmill.sources.files import Source, format_of, read_table
 from proofmill.sources.filesystem import SharedPath
 from proofmill.sources.tables import STORED_OBJECTS
 
 
-def is_object_table(store: str) -> bool:
-    return store.rstrip("/").endswith(".parquet")
+def is_object_table(store: Source) -> bool:
+    return isinstance(store, DataFrame) or format_of(store) == "parquet"
 
 
-def open_objects(spark: SparkSession, store: str, wanted: DataFrame) -> DataFrame:
+def open_objects(spark: SparkSession, store: Source, wanted: DataFrame) -> DataFrame:
     """The objects of a store, including at least those at the `wanted` (bucket, object_key) pairs.
 
     From a folder only the wanted files are read, once each, so it is never listed. A locator that
     leads out of its bucket counts as absent.
     """
     if is_object_table(store):
-        return spark.read.schema(STORED_OBJECTS.schema).parquet(store)
+        return read_table(spark, store, STORED_OBJECTS)
     name = "concat(bucket, '/', object_key)"
     unsafe = f"{blank('bucket', 'object_key')} OR {escapes_root('object_key')} OR {escapes_root('bucket')}"
     content = kernel_column(
