@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from proofmill.functions.json_values import as_boolean, as_number, as_string, as_strings, fields, is_json, opens_object
+from proofmill.functions.json_values import as_number, as_string, as_strings, fields, is_json, opens_object, parsed
 from proofmill.functions.sql import NO_STRINGS, first_match, once, one_of, quoted
 from proofmill.functions.text import decimal_number, tidy_items, trimmed
 
@@ -34,7 +34,7 @@ _UNSTATED_CONFIDENCE = 0.5
 
 
 def _with_reply(responses: DataFrame, names: list[str]) -> DataFrame:
-    """Add `reply`: the named fields of the JSON object in `raw_response`, or null if it holds none.
+    """Add the `json` in `raw_response` and, if that is an object, its named fields as `reply`.
 
     The object may stand alone, in a code fence, or between the outermost braces of some prose.
     """
@@ -46,7 +46,7 @@ def _with_reply(responses: DataFrame, names: list[str]) -> DataFrame:
     return (
         responses.selectExpr("*", f"{once(unfenced)} AS unfenced")
         .selectExpr("*", f"{once(found)} AS json")
-        .selectExpr(*responses.columns, once(f"if({opens_object('json')}, {fields('json', names)}, NULL)") + " AS reply")
+        .selectExpr("*", once(f"if({opens_object('json')}, {fields('json', names)}, NULL)") + " AS reply")
     )
 
 
@@ -101,39 +101,45 @@ def parse_damage_reports(responses: DataFrame, min_confidence: float = MIN_CONFI
 def repair_damage_reports(responses: DataFrame) -> DataFrame:
     """Typed findings from every reply that holds a JSON object, whatever its key names and wording."""
 
-    def word(value: str) -> str:
-        return f"lower({trimmed(f'try_cast({value} AS STRING)')})"
+    def word(name: str) -> str:
+        return f"lower({trimmed(f'given.{name}.text')})"
 
-    def flag(value: str) -> str:
-        return f"coalesce({as_boolean(value)}, {as_number(value)} != 0, {_from_words(word(value), _TRUE_WORDS, _FALSE_WORDS)})"
+    def flag(name: str) -> str:
+        return f"coalesce({as_number(f'given.{name}.value')} != 0, {_from_words(word(name), _TRUE_WORDS, _FALSE_WORDS)})"
+
+    def items(name: str) -> str:
+        is_array = f"startswith(schema_of_variant(given.{name}.value), 'ARRAY')"
+        pieces = f"if({is_array}, {parsed(f'given.{name}.text', 'array<string>')}, split(given.{name}.text, '[,;/]'))"
+        return tidy_items(f"coalesce({pieces}, {NO_STRINGS})")
 
-    def items(value: str) -> str:
-        pieces = f"split(try_cast({value} AS STRING), '[,;/]')"
-        return tidy_items(f"coalesce(try_cast({value} AS ARRAY<STRING>), {pieces}, {NO_STRINGS})")
+    def first_present(keys: tuple[str, ...]) -> str:
+        cases = (f"WHEN reply.{k} IS NOT NULL THEN struct(reply.{k} AS value, written.{k} AS text)" for k in keys)
+        return f"CASE {' '.join(cases)} END"
 
-    spellings = {name: (name, *others) for name, others in _SYNONYMS.items()}
-    given = ", ".join(f"coalesce({', '.join(f'reply.{key}' for key in keys)}) AS {name}" for name, keys in spellings.items())
+    keys = [key for name, others in _SYNONYMS.items() for key in (name, *others)]
+    given = ", ".join(f"{first_present((name, *others))} AS {name}" for name, others in _SYNONYMS.items())
     worded = " ".join(f"WHEN {quoted(text)} THEN {value}D" for text, value in _CONFIDENCE_WORDS.items())
     confidence = (
-        f"coalesce({as_number('given.confidence')}, {decimal_number(word('given.confidence'))}, "
-        f"CASE {word('given.confidence')} {worded} ELSE {_UNSTATED_CONFIDENCE}D END)"
+        f"coalesce({as_number('given.confidence.value')}, {decimal_number(word('confidence'))}, "
+        f"CASE {word('confidence')} {worded} ELSE {_UNSTATED_CONFIDENCE}D END)"
     )
     no_type = "array(if(damage_visible, 'unknown', 'none_visible'))"
     return (
-        _with_reply(responses, [key for keys in spellings.values() for key in keys])
+        _with_reply(responses, keys)
         .where("reply IS NOT NULL")
-        .selectExpr("*", f"struct({given}) AS given")
-        .selectExpr("*", f"{items('given.damage_types')} AS given_types")
+        .selectExpr("*", once(parsed("json", ", ".join(f"{key} string" for key in keys))) + " AS written")
+        .selectExpr("*", f"{once(f'struct({given})')} AS given")
+        .selectExpr("*", f"{items('damage_types')} AS given_types")
         .selectExpr(
             *responses.columns,
-            f"coalesce({flag('given.vehicle_visible')}, false) AS vehicle_visible",
-            f"coalesce({flag('given.target_vehicle_clear')}, vehicle_visible) AS target_vehicle_clear",
-            f"coalesce({flag('given.damage_visible')}, false) AS damage_visible",
-            f"{items('given.damaged_parts')} AS damaged_parts",
+            f"coalesce({flag('vehicle_visible')}, false) AS vehicle_visible",
+            f"coalesce({flag('target_vehicle_clear')}, vehicle_visible) AS target_vehicle_clear",
+            f"coalesce({flag('damage_visible')}, false) AS damage_visible",
+            f"{items('damaged_parts')} AS damaged_parts",
             f"if(size(given_types) = 0, {no_type}, given_types) AS damage_types",
-            f"{items('given.uncertainty_reasons')} AS uncertainty_reasons",
-            "coalesce(nullif(lower(try_cast(given.severity_hint AS STRING)), ''), 'unknown') AS severity_hint",
-            "coalesce(try_cast(given.evidence_description AS STRING), '') AS evidence_description",
+            f"{items('uncertainty_reasons')} AS uncertainty_reasons",
+            "coalesce(nullif(lower(given.severity_hint.text), ''), 'unknown') AS severity_hint",
+            "coalesce(given.evidence_description.text, '') AS evidence_description",
             f"least(greatest({confidence}, 0), 1) AS confidence",
         )
     )
