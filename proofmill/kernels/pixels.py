@@ -4,7 +4,7 @@ import io
 import math
 import struct
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,9 @@ _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PLAIN_GREY = b"\x08\x00\x00\x00\x00"
 _MAX_PIXELS = 180_000_000
 
+# Few enough rows to stay in the processor's cache, and for their sums to fit narrow integers.
+_STRIP_ROWS = 128
+
 
 def _undo_prediction(row: np.ndarray, above: list[int], method: int) -> None:
     """PNG's Average and Paeth filters, where every pixel needs the one before it."""
@@ -73,17 +76,31 @@ def decode_grey(content: bytes) -> np.ndarray:
         raise ValueError(str(error)) from error
 
 
-def _mean_and_variance(values: np.ndarray) -> tuple[float, float]:
-    """Sums of small integers are exact in doubles, so a value at a threshold stays on it."""
-    flat = values.astype(np.float64).ravel()
-    count, total, squares = flat.size, int(flat.sum()), int(flat @ flat)
+def _strips(pixels: np.ndarray, overlap: int = 0) -> Iterator[np.ndarray]:
+    return (pixels[top : top + _STRIP_ROWS + overlap] for top in range(0, len(pixels) - overlap, _STRIP_ROWS))
+
+
+def _mean_and_variance(strips: Iterable[np.ndarray], wide_enough: type) -> tuple[float, float]:
+    """Sums are taken in integers, so a value that lies exactly on a threshold stays on it."""
+    count = total = squares = 0
+    for strip in strips:
+        values = strip.astype(wide_enough)
+        count += values.size
+        total += int(values.sum(axis=0, dtype=wide_enough).sum())
+        squares += int(np.square(values, out=values).sum(axis=0, dtype=np.int32).sum())
     return (total / count, (count * squares - total * total) / count**2) if count else (0.0, 0.0)
 
 
+def _laplacian(strip: np.ndarray) -> np.ndarray:
+    grey = strip.astype(np.int16)
+    response = grey[1:-1, 1:-1] * -4
+    for neighbour in (grey[:-2, 1:-1], grey[2:, 1:-1], grey[1:-1, :-2], grey[1:-1, 2:]):
+        response += neighbour
+    return response
+
+
 def _laplacian_variance(pixels: np.ndarray) -> float:
-    grey = pixels.astype(np.int16)
-    neighbours = grey[:-2, 1:-1] + grey[2:, 1:-1] + grey[1:-1, :-2] + grey[1:-1, 2:]
-    return _mean_and_variance(neighbours - 4 * grey[1:-1, 1:-1])[1]
+    return _mean_and_variance(map(_laplacian, _strips(pixels, overlap=2)), np.int32)[1]
 
 
 def _neighbour_difference(pixels: np.ndarray) -> float:
@@ -131,7 +148,7 @@ def measure_images(contents: pa.Array, extras: Sequence[str], decoder: Decoder)
             pixels = decoder(content)
         except ValueError as error:
             return {"decode_error": str(error)}
-        mean, variance = _mean_and_variance(pixels)
+        mean, variance = _mean_and_variance(_strips(pixels), np.uint16)
         basics = {"width": pixels.shape[1], "height": pixels.shape[0], "mean": mean, "deviation": math.sqrt(variance)}
         return basics | {name: _EXTRAS[name](pixels) for name in extras}
 

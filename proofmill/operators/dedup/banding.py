@@ -19,25 +19,23 @@ def colliding_sets(sketches: DataFrame) -> DataFrame:
     return lookup(memberships, shared, "bucket", "inner")
 
 
-def bucket_sizes(sketches: DataFrame) -> DataFrame:
-    """The `member_count` of every bucket, singletons included."""
-    documents = sketches.where("set_key IS NOT NULL").select("doc_id", "bands").distinct()
-    return documents.selectExpr("explode(bands) AS bucket").groupBy("bucket").agg(*exprs("count(*) AS member_count"))
+def band_memberships(sketches: DataFrame, *carry: str) -> DataFrame:
+    """One row per document with shingles and band, with its `bucket`."""
+    documents = sketches.where("set_key IS NOT NULL").select("doc_id", *carry, "bands").distinct()
+    return documents.selectExpr("doc_id", *carry, "posexplode(bands) AS (band_index, bucket)")
 
 
-def collision_buckets(sketches: DataFrame, page_size: int | None = None) -> DataFrame:
-    """The members of every bucket that holds two or more documents.
+def bucket_sizes(memberships: DataFrame) -> DataFrame:
+    """The `member_count` of every bucket that holds two or more documents."""
+    return memberships.groupBy("bucket").agg(*exprs("count(*) AS member_count")).where("member_count > 1")
+
+
+def collision_buckets(memberships: DataFrame, sizes: DataFrame, page_size: int | None = None) -> DataFrame:
+    """The members and their domains for each bucket in `sizes`.
 
     With a `page_size`, a larger bucket takes several rows, told apart by `page`, each listing about
     that many members. Counts always describe the whole bucket.
     """
-    memberships = (
-        sketches.where("set_key IS NOT NULL")
-        .select("doc_id", "domain", "bands")
-        .distinct()
-        .selectExpr("doc_id", "domain", "posexplode(bands) AS (band_index, bucket)")
-    )
-    sizes = memberships.groupBy("bucket").agg(*exprs("count(*) AS member_count")).where("member_count > 1")
     pages = (
         lookup(memberships, sizes, "bucket", "inner")
         .selectExpr("*", f"{tile_of('doc_id', 'member_count', page_size) if page_size else 0} AS page")
@@ -58,7 +56,7 @@ def collision_buckets(sketches: DataFrame, page_size: int | None = None) -> Data
 
 def pair_budget(sizes: DataFrame, budget: int = DEFAULT_PAIR_BUDGET) -> DataFrame:
     """One row with the number of document pairs that all buckets would list, from counts alone."""
-    totals = sizes.where("member_count > 1").agg(
+    totals = sizes.agg(
         *exprs(
             f"coalesce(sum({pair_count('member_count')}), 0) AS candidate_pair_slots",
             "coalesce(max(member_count), 0) AS largest_bucket_size",

@@ -5,7 +5,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from proofmill.functions.sql import exprs
 from proofmill.operators.dedup import clusters, exhaustive
 from proofmill.operators.dedup.banding import colliding_sets
 from proofmill.operators.dedup.fingerprints import distinct_sets, sketch_documents
@@ -60,8 +59,7 @@ class Corpus:
         if partners <= limit:
             return links
         crowded = collisions.where(f"bucket_sets > {limit}")
-        sets = crowded.groupBy("row_id").agg(*exprs("collect_list(bucket) AS scopes"))
-        return stack(links, exhaustive.spanning_links(sets, self.sketches, self.settings))
+        return stack(links, exhaustive.bucket_links(crowded, self.sketches, self.settings))
 
     def exhaustive_links(self) -> DataFrame:
         """Links that connect all sets that reach the threshold, whether or not they share a band."""

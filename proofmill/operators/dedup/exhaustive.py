@@ -18,6 +18,8 @@ from proofmill.scratch import materialize, materialize_measured
 _SLACK = 1e-6
 """Keeps floating-point error in the filters from ruling out a pair that is exactly at the threshold."""
 
+_APART = "l.family != r.family"
+
 
 def rare_shingle_blocks(sets: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """File each of `sets` (row_id, scopes) under the shingles at which it could first meet a partner.
@@ -32,7 +34,7 @@ def rare_shingle_blocks(sets: DataFrame, sketches: DataFrame, threshold: float)
     shared = postings.groupBy("shingle").agg(*exprs("count(*) AS holders")).where("holders > 1")
     # Shingles that no other set has sort first and can match nothing, so they are left out.
     usable = f"greatest(size(ordered) - int(ceil({threshold}D * size - {_SLACK})) + 1, 0)"
-    return (
+    blocks = (
         lookup(postings, shared, "shingle", "inner")
         .groupBy("row_id", "size")
         .agg(*exprs("sort_array(collect_list(struct(holders, shingle))).shingle AS ordered"))
@@ -48,6 +50,7 @@ def rare_shingle_blocks(sets: DataFrame, sketches: DataFrame, threshold: float)
             "true AS is_right",
         )
     )
+    return materialize(blocks, "blocks")
 
 
 def _with_block_sizes(blocks: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def _with_block_sizes(blocks: DataFrame) -> DataFrame:
             "count(*) AS block_rows",
             "count_if(is_left) AS left_rows",
             "count_if(is_right) AS right_rows",
-            "max_by(row_id, remaining / size) AS anchor",
+            "min(row_id) FILTER (WHERE is_left) AS anchor",
         )
     )
     return lookup(blocks, sizes.where("block_rows > 1 AND left_rows > 0 AND right_rows > 0"), "block", "inner")
@@ -85,10 +88,15 @@ def _verified(candidates: DataFrame, sketches: DataFrame, threshold: float) -> D
     )
 
 
+def _measured_blocks(blocks: DataFrame) -> tuple[DataFrame, float]:
+    """The blocks with their sizes, and the pairs that they would give per row."""
+    return materialize_measured(_with_block_sizes(blocks), "blocks", "avg(if(is_right, left_rows, 0))")
+
+
 def similar_set_pairs(sets: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """Every pair of sets that has a scope in common and reaches the threshold."""
-    blocks = materialize(rare_shingle_blocks(sets, sketches, threshold), "blocks")
-    return _verified(_candidates(_with_block_sizes(blocks), threshold), sketches, threshold)
+    blocks = _with_block_sizes(rare_shingle_blocks(sets, sketches, threshold))
+    return _verified(_candidates(blocks, threshold), sketches, threshold)
 
 
 def spanning_links(sets: DataFrame, sketches: DataFrame, settings: DedupSettings) -> DataFrame:
@@ -96,23 +104,43 @@ def spanning_links(sets: DataFrame, sketches: DataFrame, settings: DedupSettings
 
     A crowded block is usually one family of near copies. Its members are compared with one anchor,
     which connects most of them in linear time. Whatever that leaves apart is then compared in
-    full, so no link is missed, while pairs that are already connected are never formed.
+    full, so no link is missed, while pairs that are already connected are never scored.
     """
     threshold = settings.threshold
-    blocks = materialize(rare_shingle_blocks(sets, sketches, threshold), "blocks")
-    blocks, partners = materialize_measured(_with_block_sizes(blocks), "blocks", "avg(left_rows)")
+    blocks, partners = _measured_blocks(rare_shingle_blocks(sets, sketches, threshold))
     if partners <= settings.max_partners:
         return _verified(_candidates(blocks, threshold), sketches, threshold)
-
-    crowded = blocks.where(f"left_rows > {settings.max_partners}")
-    first_tries = stack(
+    anchored, unsettled, _ = _anchor(blocks.where(f"left_rows > {settings.max_partners}"), sketches, threshold)
+    rest = stack(
         _candidates(blocks.where(f"left_rows <= {settings.max_partners}"), threshold),
-        crowded.where("row_id != anchor").selectExpr("anchor AS left_row", "row_id AS right_row"),
+        _candidates(unsettled, threshold, _APART),
     )
-    links = materialize(_verified(first_tries, sketches, threshold), "links")
-    components = connected_components(links.select("left_row", "right_row"))
-    unsettled = materialize(_with_block_sizes(_unsettled_blocks(crowded, components)), "blocks")
-    return stack(links, _verified(_candidates(unsettled, threshold, "l.family != r.family"), sketches, threshold))
+    return stack(anchored, _verified(rest, sketches, threshold))
+
+
+def bucket_links(collisions: DataFrame, sketches: DataFrame, settings: DedupSettings) -> DataFrame:
+    """Enough links to connect the similar sets inside each of some crowded band buckets.
+
+    Anchors settle a bucket of near copies. Where many sets stay apart, as pages from one template
+    do, their rare shingles rule out most pairs without a comparison.
+    """
+    blocks = collisions.selectExpr(
+        "bucket AS block", "row_id", "1 AS size", "1 AS remaining", "true AS is_left", "true AS is_right"
+    )
+    anchored, unsettled, partners = _anchor(_with_block_sizes(blocks), sketches, settings.threshold)
+    if partners <= settings.max_partners:
+        rest = _verified(_candidates(unsettled, settings.threshold, _APART), sketches, settings.threshold)
+    else:
+        rest = spanning_links(unsettled.groupBy("row_id").agg(*exprs("collect_set(block.block) AS scopes")), sketches, settings)
+    return stack(anchored, rest)
+
+
+def _anchor(blocks: DataFrame, sketches: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame, float]:
+    """Link members to their block's anchor. Also returns what is left to compare, and its pairs per row."""
+    spokes = blocks.where("row_id != anchor").selectExpr("anchor AS left_row", "row_id AS right_row")
+    links = materialize(_verified(spokes, sketches, threshold), "links")
+    families = connected_components(links.select("left_row", "right_row"))
+    return links, *_measured_blocks(_unsettled_blocks(blocks, families))
 
 
 def _unsettled_blocks(blocks: DataFrame, components: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from proofmill.functions.arrow import kernel_column
-from proofmill.functions.sql import NO_STRINGS, exprs
+from proofmill.functions.sql import NO_STRINGS, exprs, quoted
 from proofmill.kernels import shingles
 from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.operators.distribution import spread
@@ -20,15 +20,14 @@ def text_shingles(documents: DataFrame, shingle_size: int = 5) -> DataFrame:
 
     A text shorter than a shingle is its own single shingle; one without tokens has none.
     """
-    runs = (
-        f"transform(sequence(1, greatest(size(tokens) - {shingle_size - 1}, 1)), "
-        f"start -> array_join(slice(tokens, start, {shingle_size}), ' '))"
-    )
+    run_ahead = quoted(rf"\G(?=((?:[^ ]++ ){{{shingle_size - 1}}}[^ ]++))[^ ]++ ?")
+    shingle_set = f"""CASE WHEN size(tokens) = 0 THEN tokens WHEN size(tokens) < {shingle_size} THEN array(normalized_text)
+        ELSE sort_array(array_distinct(regexp_extract_all(normalized_text, {run_ahead}, 1))) END"""
     return (
         _distinct_bodies(documents)
         .select("doc_id", kernel_column(shingles.normalize_texts, "string", "body").alias("normalized_text"))
         .selectExpr("*", f"if(normalized_text = '', {NO_STRINGS}, split(normalized_text, ' ')) AS tokens")
-        .selectExpr("*", f"if(size(tokens) = 0, tokens, sort_array(array_distinct({runs}))) AS shingle_set")
+        .selectExpr("*", f"{shingle_set} AS shingle_set")
         .selectExpr(
             "doc_id",
             "normalized_text",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from proofmill.functions.sql import exprs, first_match, once
 from proofmill.operators.dedup.settings import DedupSettings
-from proofmill.operators.distribution import every_tile, lookup, shuffle_partitions, tile_of, tiled_join
+from proofmill.operators.distribution import every_tile, lookup, shuffle_partitions, tile_of, tiled_self_join
 from proofmill.operators.quality import stack
 
 SCORES = ("shared_bands", "shingle_jaccard", "signature_overlap")
@@ -31,12 +31,10 @@ def score_set_pairs(collisions: DataFrame, sketches: DataFrame, settings: DedupS
     """
     signed = "signature" in sketches.columns
     contents = sketches.select("row_id", "set_key", "shingles", "bands", *(["signature"] if signed else []))
-    members = collisions.join(contents, "row_id").selectExpr(
-        "*", "bucket_sets AS left_rows", "bucket_sets AS right_rows"
-    )
+    members = collisions.join(contents, "row_id")
     shared = _agreements("bands", settings.bands)
     overlap = f"size({_agreements('signature', settings.slots)}) / {settings.slots}" if signed else "double(NULL)"
-    candidates = tiled_join(members, members, ["band_index", "bucket"], "row_id").where(
+    candidates = tiled_self_join(members, ["band_index", "bucket"], "row_id", "bucket_sets").where(
         f"(l.set_rows, l.row_id) < (r.set_rows, r.row_id) AND get({shared}, 0) = band_index"
     )
     return (

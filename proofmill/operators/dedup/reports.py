@@ -22,7 +22,7 @@ def count_agreeing_pairs(set_pairs: DataFrame, members: DataFrame, facets: Mappi
     counts = (
         members.where("set_key IS NOT NULL")
         .selectExpr("set_key", f"stack({len(facets)}, {cells}) AS (facet, value)")
-        .where("value IS NOT NULL")
+        .where("facet IS NOT NULL AND value IS NOT NULL")
         .groupBy("set_key", "facet", "value")
         .agg(*exprs("count(*) AS documents"))
     )

@@ -71,6 +71,19 @@ def tiled_join(left: DataFrame, right: DataFrame, block: Sequence[str], member:
     return left_cells.alias("l").hint("merge").join(right_cells.alias("r"), [*block, "left_tile", "right_tile"])
 
 
+def tiled_self_join(rows: DataFrame, block: Sequence[str], member: str, block_rows: str) -> DataFrame:
+    """Meet the rows of each block with each other, in both orders, as aliases `l` and `r`; the caller filters.
+
+    As in `tiled_join`, a large block is cut into cells, here one per unordered pair of tiles. Both
+    sides are the same rows, so they are shuffled only once.
+    """
+    cells = rows.selectExpr("*", f"{tile_of(member, block_rows)} AS tile", f"{every_tile(block_rows)} AS other").selectExpr(
+        "* EXCEPT (other)", "least(tile, other) AS low_tile", "greatest(tile, other) AS high_tile"
+    )
+    met = cells.alias("l").hint("merge").join(cells.alias("r"), [*block, "low_tile", "high_tile"])
+    return met.where("l.tile != r.tile OR low_tile = high_tile")
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in a total order, without sorting them in one task.
 

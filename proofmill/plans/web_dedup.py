@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from proofmill.functions.sql import exprs
 from proofmill.operators.crawl.blocks import source_records, source_summary
@@ -73,56 +73,55 @@ def _redistribution(metadata: Mapping[str, Any]) -> str:
     return "repository_fixture" if metadata.get("data_classification") == "synthetic_fixture" else "user_managed"
 
 
+def _gate_pairing(sketches: DataFrame, options: DedupOptions) -> tuple[DataFrame, DataFrame, dict]:
+    """Size the buckets and stop if pairing them is over budget. Returns sizes, budget report and counts."""
+    band_rows = Observation()
+    memberships = banding.band_memberships(sketches).observe(band_rows, *exprs("count(*) AS band_membership_rows"))
+    sizes, buckets = materialize_measured(banding.bucket_sizes(memberships), "bucket-sizes", "count(*)")
+    budget = banding.pair_budget(sizes, options.max_pair_slots)
+    return sizes, budget, banding.require_within_budget(budget) | band_rows.get | {"collision_bucket_rows": buckets}
+
+
 def write_deduplicated(documents: DataFrame, output: str, options: DedupOptions, expected: Mapping[str, Any]) -> Release:
     """Cluster the documents, check the counts, and write all tables to a release that is not yet published."""
     spark, settings = documents.sparkSession, options.settings
     corpus = Corpus(documents, settings, ("crawled_at", "source", "domain", "warc_record_id", "capture_url"), signatures=True)
-    sizes = banding.bucket_sizes(corpus.sketches)
-    budget = spark.createDataFrame(banding.pair_budget(sizes, options.max_pair_slots).toArrow())
-    counts = banding.require_within_budget(budget)
+    sizes, budget, counts = _gate_pairing(corpus.sketches, options)
 
-    candidates, duplicates, members = corpus.candidates, corpus.duplicates, corpus.members
+    candidates, duplicates = corpus.candidates, corpus.duplicates
+    members, nonempty = materialize_measured(corpus.assignments(duplicates), "members", "count_if(token_count > 0)")
+    clustered = members.where("cluster_size > 1")
+    representatives = members.where("is_representative").drop(*corpus.members.columns)
     one_row_reports = {
-        "duplicate_summary": reports.duplicate_summary(duplicates, members),
+        "duplicate_summary": reports.duplicate_summary(duplicates, clustered),
         "candidate_summary": reports.candidate_summary(candidates, members, budget, settings),
         "source_summary": source_summary(documents),
-        "bands": sizes.agg(
-            *exprs("coalesce(sum(member_count), 0) AS band_membership_rows", "count_if(member_count > 1) AS collision_bucket_rows")
-        ),
-        "texts": members.agg(*exprs("count_if(token_count > 0) AS nonempty_document_rows")),
+        "dedup_metrics": reports.dedup_metrics(representatives, settings),
     }
-    assignments, pairs, *results = run_together(
-        spark,
-        lambda: materialize(corpus.assignments(duplicates), "assignments"),
-        lambda: materialize(document_pairs(candidates, members, settings, options.max_listed_copies), "pairs"),
-        *(report.toArrow for report in one_row_reports.values()),
-    )
-    representatives = assignments.where("is_representative").drop(*members.columns)
-    for result in (*results, reports.dedup_metrics(representatives, settings).toArrow()):
+    results = run_together(spark, *(report.toArrow for report in one_row_reports.values()))
+    for result in results:
         counts |= result.to_pylist()[0]
     counts["representative_rows"] = counts["cluster_count"]
-    band_rows = {"band_membership_rows": counts["nonempty_document_rows"] * settings.bands}
-    require_expected(counts, band_rows, "the banding")
+    require_expected(counts, {"band_membership_rows": nonempty * settings.bands}, "the banding")
     require_expected(counts, expected, "the result")
 
     distinct_documents = documents.dropDuplicates(["doc_id"])
-    summaries = {name: spark.createDataFrame(row) for name, row in zip(one_row_reports, results) if name.endswith("_summary")}
+    memberships = banding.band_memberships(corpus.sketches, "domain")
     release = new_release(spark, output).write(
         parquet={
+            "scored_pairs": document_pairs(candidates, members, settings, options.max_listed_copies),
             "deduped_documents": clusters.kept_documents(representatives, distinct_documents),
             "source_blocks": distinct_documents,
             "fingerprints": corpus.sketches.select("doc_id", "token_count", "set_key", "bands", "signature").distinct(),
-            "scored_pairs": pairs,
         },
         csv={
-            "cluster_inspection": reports.cluster_inspection(assignments, duplicates, options.page_size),
-            "collision_buckets": banding.collision_buckets(corpus.sketches, options.page_size),
+            "cluster_inspection": reports.cluster_inspection(clustered, duplicates, options.page_size),
+            "collision_buckets": banding.collision_buckets(memberships, sizes, options.page_size),
             "domain_summary": reports.domain_summary(candidates, members, settings),
             "source_records": source_records(documents),
-            "duplicate_pairs": pairs.where("is_duplicate"),
-            "clusters": assignments.select("cluster_id", "doc_id", "cluster_size", "is_representative"),
-            **summaries,
+            "clusters": members.select("cluster_id", "doc_id", "cluster_size", "is_representative"),
+            **{name: spark.createDataFrame(row) for name, row in zip(one_row_reports, results)},
         },
     )
     release.manifest.update(counts=counts, parameters=asdict(options))
-    return release
+    return release.write(csv={"duplicate_pairs": release.table("scored_pairs").where("is_duplicate")})

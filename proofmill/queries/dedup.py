@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from proofmill.operators.dedup import banding, clusters, fingerprints, pairs, reports
 from proofmill.operators.dedup.corpus import Corpus
+from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.scratch import materialize
 from proofmill.sources.tables import LONG_DOCUMENTS, WEB_DOCUMENTS
 
@@ -12,6 +13,14 @@ def _corpus(spark: SparkSession, folder: str, *carry: str, signatures: bool = Fa
     return Corpus(WEB_DOCUMENTS.load(spark, folder), carry=carry, signatures=signatures)
 
 
+def _sketches(spark: SparkSession, folder: str) -> DataFrame:
+    return fingerprints.sketch_documents(WEB_DOCUMENTS.load(spark, folder), DedupSettings())
+
+
+def _budget(sketches: DataFrame) -> DataFrame:
+    return banding.pair_budget(banding.bucket_sizes(banding.band_memberships(sketches)))
+
+
 def text_shingles(spark: SparkSession, folder: str) -> DataFrame:
     """The normalised text and word shingles that similarity is measured on."""
     return fingerprints.text_shingles(WEB_DOCUMENTS.load(spark, folder))
@@ -24,12 +33,14 @@ def minhash_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def collision_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents collide in each band, to find the buckets that make pairing expensive."""
-    return banding.collision_buckets(_corpus(spark, folder, "domain").sketches)
+    sketches = _sketches(spark, folder).select("doc_id", "domain", "set_key", "bands")
+    memberships = banding.band_memberships(materialize(sketches, "bands"), "domain")
+    return banding.collision_buckets(memberships, banding.bucket_sizes(memberships))
 
 
 def pair_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Whether listing all candidate pairs would fit the default budget."""
-    return banding.pair_budget(banding.bucket_sizes(_corpus(spark, folder).sketches))
+    return _budget(_sketches(spark, folder))
 
 
 def scored_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,8 +102,7 @@ def domain_summary(spark: SparkSession, folder: str) -> DataFrame:
 def candidate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How far banding cut the space of all pairs, and how many pairs cross domains."""
     corpus = _corpus(spark, folder, "domain")
-    budget = banding.pair_budget(banding.bucket_sizes(corpus.sketches))
-    return reports.candidate_summary(corpus.candidates, corpus.members, budget, corpus.settings)
+    return reports.candidate_summary(corpus.candidates, corpus.members, _budget(corpus.sketches), corpus.settings)
 
 
 def dedup_metrics(spark: SparkSession, folder: str) -> DataFrame:

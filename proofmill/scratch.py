@@ -72,7 +72,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` now, once, and return a scan of the result."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    # Ids and hashes rarely repeat, so building dictionaries for them would be wasted work.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from proofmill import __version__
 from proofmill.functions.sql import exprs
 from proofmill.session import run_together
-from proofmill.sources.files import read_table, write_table
+from proofmill.sources.files import format_of, read_table, write_table
 from proofmill.sources.filesystem import SharedPath
 from proofmill.sources.tables import Table
 
@@ -44,7 +44,10 @@ class Release:
     def table(self, name: str, file_format: str | None = None) -> DataFrame:
         """A table of the release, with the types that it was written with."""
         declared = Table(name, dict(self.manifest["tables"][name]["columns"]))
-        return read_table(self._spark, self.path(name, file_format), declared)
+        path = self.path(name, file_format)
+        if format_of(path) == "parquet":
+            return self._spark.read.schema(declared.schema).parquet(path)
+        return read_table(self._spark, path, declared)
 
     def write(self, **tables_by_format: Mapping[str, DataFrame]) -> "Release":
         """Write `parquet=`, `csv=` and `jsonl=` tables side by side, counting rows on the way."""
