@@ -1,56 +1,58 @@
 """The first response record in a byte range of a web archive."""
 
-import gzip
-import io
+import re
 import zlib
+from collections.abc import Iterator
 from hashlib import blake2b
-from typing import BinaryIO
 
 import pyarrow as pa
 
-RECORD_HEADERS = ("warc-record-id", "warc-date", "warc-target-uri", "warc-payload-digest", "warc-identified-payload-type")
+_RECORD_HEADERS = ("warc-record-id", "warc-date", "warc-target-uri", "warc-payload-digest", "warc-identified-payload-type")
 
 _RESPONSE = pa.struct(
     {
-        **{name.replace("-", "_"): pa.string() for name in RECORD_HEADERS},
+        **{name.replace("-", "_"): pa.string() for name in _RECORD_HEADERS},
         "http_content_type": pa.string(),
         "body_size": pa.int64(),
         "body": pa.binary(),
     }
 )
-_LONGEST_LINE = 1 << 20
+_HEADER_ROOM = 1 << 20
+_EMPTY_LINE = re.compile(rb"\n\r?\n")
 
 
-def _headers(stream: BinaryIO, end: float = float("inf")) -> dict[str, str]:
-    """The header lines up to an empty line or position `end`, by lower-cased name."""
-    headers: dict[str, str] = {}
-    while line := stream.readline(min(_LONGEST_LINE, end - stream.tell())).rstrip(b"\r\n"):
-        name, _, value = line.decode(errors="replace").partition(":")
-        headers.setdefault(name.strip().lower(), value.strip(" \t"))
-    return headers
+def _records(data: bytes, keep: int) -> Iterator[tuple[bytes, int]]:
+    """The first `keep` bytes and the full size of each intact gzip member; the rest is never held."""
+    while data:
+        inflater = zlib.decompressobj(wbits=31)
+        start = inflater.decompress(data, keep)
+        size = len(start)
+        while not inflater.eof and (more := inflater.decompress(inflater.unconsumed_tail, keep)):
+            size += len(more)
+        if not inflater.eof:
+            return
+        yield start, size
+        data = inflater.unused_data
+
+
+def _headers(record: bytes, start: int, end: int) -> tuple[dict[str, str], int]:
+    """The headers that begin at `start`, by lower-cased name, and where their content begins."""
+    gap = _EMPTY_LINE.search(record, start, end)
+    content = gap.end() if gap else end
+    lines = (line.partition(":") for line in reversed(record[start:content].decode(errors="replace").split("\n")))
+    return {name.strip().lower(): value.strip(" \t\r") for name, _, value in lines}, content
 
 
 def _first_response(data: bytes, max_body_bytes: int) -> tuple | None:
-    stream = gzip.GzipFile(fileobj=io.BytesIO(data)) if data.startswith(b"\x1f\x8b") else io.BytesIO(data)
-    while version := stream.readline(_LONGEST_LINE):
-        if version.isspace():
-            continue
-        record = _headers(stream)
-        if not version.startswith(b"WARC/") or not record.get("content-length", "").isdecimal():
+    for record, size in _records(data, max_body_bytes + _HEADER_ROOM):
+        warc, block = _headers(record, 0, size)
+        length = warc.get("content-length", "")
+        if not (record.startswith(b"WARC/") and length.isdecimal() and (end := block + int(length)) <= size):
             return None
-        end = stream.tell() + int(record["content-length"])
-        if record.get("warc-type") != "response":
-            stream.seek(end)
-            continue
-        content_type = _headers(stream, end).get("content-type", "")
-        size = end - stream.tell()
-        if size <= max_body_bytes:
-            body = stream.read(size)
-            complete = len(body) == size
-        else:
-            stream.seek(end - 1)
-            body, complete = None, bool(stream.read(1))
-        return (*(record.get(name, "") for name in RECORD_HEADERS), content_type, size, body) if complete else None
+        if warc.get("warc-type") == "response":
+            http, body = _headers(record, block, end)
+            content = record[body:end] if end - body <= max_body_bytes else None
+            return *(warc.get(name, "") for name in _RECORD_HEADERS), http.get("content-type", ""), end - body, content
     return None
 
 
@@ -60,7 +62,7 @@ def read_responses(ranges: pa.Array, max_body_bytes: int) -> pa.StructArray:
     def attempt(data: bytes | None) -> tuple | None:
         try:
             return _first_response(data or b"", max_body_bytes)
-        except (EOFError, OSError, OverflowError, ValueError, zlib.error):
+        except (ValueError, zlib.error):
             return None
 
     return pa.array(map(attempt, ranges.to_pylist()), _RESPONSE)

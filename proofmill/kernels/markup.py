@@ -7,6 +7,7 @@ tags, stray end tags, misnested formatting and text misplaced in tables.
 import re
 from collections import Counter
 from html import unescape
+from html.entities import html5
 
 import pyarrow as pa
 
@@ -46,6 +47,7 @@ _MARKUP = re.compile(
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|(?:[!?]|/(?!\Z))[^>]*>?)",
     re.ASCII | re.DOTALL,
 )
+_ENTITY = re.compile(r"&(#?[A-Za-z0-9]+[;=]?)")
 _SEPARATOR_CONTROL = re.compile(r"[\x1c-\x1f]")
 _WORD = re.compile(f"[^{WHITE_SPACE}]+")
 
@@ -150,10 +152,16 @@ class _Outline:
             self._add([tag, *block[1:]])
 
 
+def _attribute_entity(found: re.Match) -> str:
+    """In an attribute, only a whole entity name is decoded, which leaves URL parameters alone."""
+    return unescape(found[0]) if found[1] in html5 or found[1].startswith("#") else found[0]
+
+
 def _described_by(tag: str, attributes: str) -> str:
     values = {}
     for name, value in _ATTRIBUTE.findall(attributes) if tag in ("img", "meta") else ():
-        values.setdefault(name.lower(), unescape(value[1:-1] if value.startswith(('"', "'")) else value))
+        unquoted = value[1:-1] if value.startswith(('"', "'")) else value
+        values.setdefault(name.lower(), _ENTITY.sub(_attribute_entity, unquoted))
     if tag == "meta":
         return values.get("content", "") if _DESCRIPTIONS & values.items() else ""
     return values.get("alt", "")

@@ -1,4 +1,4 @@
-"""The few header fields of SVG and WAV files that the asset rules judge."""
+"""The few header fields of SVG and WAV files that the asset rules look at."""
 
 import struct
 from xml.etree import ElementTree

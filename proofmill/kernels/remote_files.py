@@ -20,9 +20,10 @@ _CHUNK_BYTES = 1 << 22
 
 
 def _resolve(uri: str):
+    """The Arrow file system and path for a qualified path in Spark's spelling, which is not percent-encoded."""
     from pyarrow.fs import FileSystem
 
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
 def _get(url: str, limit: int, offset: int | None = None) -> bytes | None:

@@ -1,4 +1,4 @@
-"""Judging assets by the rules of their modality, and deciding which may be released."""
+"""Scoring assets by the rules of their modality, and deciding which may be released."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -101,7 +101,7 @@ def profile_modality(assets: DataFrame, modality: str, policy: ReleasePolicy = R
 def feature_records(assets: DataFrame, policy: ReleasePolicy = ReleasePolicy(), carry: Sequence[str] = ()) -> DataFrame:
     """One typed record per asset, with the licence check, the release `decision` and the columns in `carry`."""
     penalty = f"if(unlicensed, {policy.missing_license_penalty}D, 0)"
-    judged = (
+    screened = (
         profile_assets(assets, policy)
         .selectExpr("*", f"{blank('license_id')} AS unlicensed")
         .selectExpr(
@@ -114,7 +114,7 @@ def feature_records(assets: DataFrame, policy: ReleasePolicy = ReleasePolicy(),
         )
     )
     accepted = f"size(verdict.flags) = 0 AND verdict.score >= {policy.min_quality_score}D"
-    return judged.selectExpr(
+    return screened.selectExpr(
         "record_id",
         "modality",
         "source_uri",

@@ -22,7 +22,7 @@ def evidence_files(projects: DataFrame) -> DataFrame:
     return projects.selectExpr("project_id", f"sort_array({labels}) AS supplier_labels", "inline(evidence_files)")
 
 
-def judge_evidence(
+def screen_evidence(
     projects: DataFrame,
     objects: DataFrame,
     ocr_lines: DataFrame,
@@ -62,7 +62,7 @@ def judge_evidence(
 
 
 def evidence_requests(files: DataFrame) -> DataFrame:
-    """One fact-extraction request per judged file without a problem."""
+    """One fact-extraction request per screened file without a problem."""
     prompt = audit_prompt("role", "supplier_labels", "ocr_text")
     return files.where("problem IS NULL").selectExpr("* EXCEPT (problem)", f"{prompt} AS prompt_text")
 
@@ -88,7 +88,7 @@ def conflict_facts(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def unanswered_files(files: DataFrame, facts: DataFrame) -> DataFrame:
-    """The judged files that gave no facts, each with its `problem`."""
+    """The screened files that gave no facts, each with its `problem`."""
     unanswered = files.join(facts, ["project_id", "file_id"], "left_anti")
     return unanswered.selectExpr("project_id", "file_id", "role", "coalesce(problem, 'no_acceptable_response') AS problem")
 

@@ -57,7 +57,7 @@ _REASON_CODES = {
 _DISPOSITIONS = {
     "request_more_materials": (
         "0.95",
-        "The photos or forms on file are missing, unreadable or too poor to judge the claim.",
+        "The photos or forms on file are missing, unreadable or too poor to assess the claim.",
         "Ask the claimant for new copies of the files concerned.",
     ),
     "manual_review": (

@@ -35,7 +35,7 @@ def claim_materials(claims: DataFrame) -> DataFrame:
     return _one_row_each(_with_material_list(claims))
 
 
-def judge_locators(claims: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
+def screen_locators(claims: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
     """The materials with their `kind` and `locator_valid`.
 
     A locator is valid only if it is the one place where the claim's own file belongs, so edited
@@ -86,9 +86,9 @@ def probe_materials(materials: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def intake_states(claims: DataFrame, objects: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
-    """Per claim, whether its packet is complete, judged by locators and presence alone."""
+    """Per claim, whether its packet is complete, decided by locators and presence alone."""
     present = claim_objects(objects, bucket).selectExpr("object_key", "true AS stored")
-    materials = lookup(judge_locators(claims, bucket), present, "object_key")
+    materials = lookup(screen_locators(claims, bucket), present, "object_key")
     counts = materials.groupBy("claim_id").agg(
         *exprs(
             "count(*) AS material_count",

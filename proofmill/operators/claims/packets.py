@@ -8,7 +8,7 @@ from proofmill.functions.sql import all_matches, exprs, quoted
 from proofmill.functions.text import blank, trimmed
 from proofmill.kernels.pixels import Decoder, decode_grey
 from proofmill.operators.claims import TRUSTED_BUCKET
-from proofmill.operators.claims.materials import claim_objects, judge_locators, probe_materials
+from proofmill.operators.claims.materials import claim_objects, screen_locators, probe_materials
 from proofmill.operators.distribution import lookup
 from proofmill.operators.inference.ocr import FORM_LABELS, form_fields, ocr_documents
 from proofmill.operators.inference.prompts import assessment_prompt
@@ -38,7 +38,7 @@ class PacketRules:
     min_ocr_confidence: float = 0.70
 
 
-def judge_documents(materials: DataFrame, ocr_lines: DataFrame, rules: PacketRules = PacketRules()) -> DataFrame:
+def screen_documents(materials: DataFrame, ocr_lines: DataFrame, rules: PacketRules = PacketRules()) -> DataFrame:
     """Add form fields, `failure_reasons` and `document_usable` to probed materials.
 
     Only an available document can be usable. A scan without OCR lines is unreadable.
@@ -83,14 +83,14 @@ def material_facts(
     images = claim_objects(objects, rules.bucket).selectExpr(
         "object_key", "sha256", "if(endswith(object_key, '.jpg'), content, NULL) AS content"
     )
-    materials = probe_materials(judge_locators(claims, rules.bucket), photo_usability(images, rules.photos, decoder))
+    materials = probe_materials(screen_locators(claims, rules.bucket), photo_usability(images, rules.photos, decoder))
     identity = "file_order, file_id, object_key, object_sha256 AS sha256"
     photo = f"""struct({identity},
         struct(readable, brightness, contrast, sharpness, quality_score, quality_reasons, photo_usable) AS quality)"""
     document = f"""struct({identity}, struct({', '.join(FORM_LABELS)}) AS fields,
         struct(ocr_confidence, missing_fields, claim_number_matches, failure_reasons, document_usable) AS quality)"""
     per_claim = (
-        judge_documents(materials, ocr_lines, rules)
+        screen_documents(materials, ocr_lines, rules)
         .groupBy("claim_id")
         .agg(
             *exprs(
@@ -117,7 +117,7 @@ def material_facts(
 
 
 def photo_requests(facts: DataFrame) -> DataFrame:
-    """One model request per photo of each usable packet, bound to the hash of the bytes that were judged."""
+    """One model request per photo of each usable packet, bound to the hash of the bytes that were checked."""
     photos = facts.where("model_input_usable").selectExpr("claim_id", f"{trimmed('description')} AS text", "inline(photos)")
     return photos.selectExpr(
         "claim_id",

@@ -25,9 +25,9 @@ def band_memberships(sketches: DataFrame, *carry: str) -> DataFrame:
     return documents.selectExpr("doc_id", *carry, "posexplode(bands) AS (band_index, bucket)")
 
 
-def bucket_sizes(memberships: DataFrame) -> DataFrame:
-    """The `member_count` of every bucket that holds two or more documents."""
-    return memberships.groupBy("bucket").agg(*exprs("count(*) AS member_count")).where("member_count > 1")
+def bucket_sizes(memberships: DataFrame, at_least: int = 2) -> DataFrame:
+    """The `member_count` of the buckets, by default of those in which documents collide."""
+    return memberships.groupBy("bucket").agg(*exprs("count(*) AS member_count")).where(f"member_count >= {at_least}")
 
 
 def collision_buckets(memberships: DataFrame, sizes: DataFrame, page_size: int | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from proofmill.operators.quality import stack
 
 _ACTIONS = {
     "photo_decode_review": "Ask for the photo to be uploaded again.",
-    "photo_quality_review": "Look at the photo and ask for a better one if the damage cannot be judged.",
+    "photo_quality_review": "Look at the photo and ask for a better one if the damage cannot be seen.",
     "duplicate_photo_review": "Compare the two photos and keep one.",
     "model_output_review": "Repeat the model call, or describe the damage by hand.",
     "photo_damage_review": "Confirm or correct the model's finding.",

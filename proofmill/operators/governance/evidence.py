@@ -38,7 +38,7 @@ def linked_asset_features(
     )
 
 
-def judge_cases(cases: DataFrame, every_row: bool = False) -> DataFrame:
+def screen_cases(cases: DataFrame, every_row: bool = False) -> DataFrame:
     """Cases with the `problem` that makes them unusable, or null; see `flag_contested` for `every_row`."""
     problem = first_match(
         {"bad_id": f"contested OR {blank('case_id')}", "invalid_date": f"{iso_date('review_due_at')} IS NULL"}
@@ -49,13 +49,13 @@ def judge_cases(cases: DataFrame, every_row: bool = False) -> DataFrame:
 def sound_cases(cases: DataFrame) -> DataFrame:
     """The cases with an id of their own and a real review date, which becomes a date column."""
     return (
-        judge_cases(cases)
+        screen_cases(cases)
         .where("problem IS NULL")
         .selectExpr(*(f"{iso_date(c)} AS {c}" if c == "review_due_at" else c for c in cases.columns))
     )
 
 
-def judge_links(links: DataFrame, cases: DataFrame, assets: DataFrame, every_row: bool = False) -> DataFrame:
+def screen_links(links: DataFrame, cases: DataFrame, assets: DataFrame, every_row: bool = False) -> DataFrame:
     """Links with their sound case's date, their asset's features and their `problem`, or null."""
     problem = first_match(
         {
@@ -77,7 +77,7 @@ def evidence_features(links: DataFrame, cases: DataFrame, assets: DataFrame) ->
     """The usable links of sound `cases`, with their asset's facts. Asserting 'blocked' is a risk too."""
     flags = "if(lower(claim_value) = 'blocked', array_append(risk_flags, 'asserted_blocker'), risk_flags)"
     return (
-        judge_links(links, cases, assets)
+        screen_links(links, cases, assets)
         .where("problem IS NULL")
         .selectExpr(
             "record_id",

@@ -1,4 +1,4 @@
-"""Measuring photos, and the two rule sets that judge them.
+"""Measuring photos, and the two rule sets that score them.
 
 `photo_quality` asks whether a person should look at a photo. `photo_usability` asks whether it is
 good enough for the damage model. They have different measures and thresholds on purpose.

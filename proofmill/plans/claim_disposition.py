@@ -45,7 +45,7 @@ def run(
     bucket = options.packet.bucket
     with scratch_scope(spark):
         snapshot = materialize(read_table(spark, claims, CLAIMS), "claims")
-        trusted = materials.judge_locators(snapshot, bucket).where("locator_valid")
+        trusted = materials.screen_locators(snapshot, bucket).where("locator_valid")
         objects = open_objects(spark, store, trusted)
         ocr_lines = services.ocr_lines(objects, trusted.where("kind = 'document'"))
         facts = materialize(packets.material_facts(snapshot, objects, ocr_lines, options.packet, services.decoder), "packets")

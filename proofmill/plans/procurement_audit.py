@@ -69,7 +69,7 @@ def run(
         scans = conflicts.evidence_files(valid)
         objects = open_objects(spark, store, scans)
         ocr_lines = services.ocr_lines(objects, scans, tolerant=True)
-        files = materialize(conflicts.judge_evidence(valid, objects, ocr_lines, options.min_ocr_confidence, options.bucket), "files")
+        files = materialize(conflicts.screen_evidence(valid, objects, ocr_lines, options.min_ocr_confidence, options.bucket), "files")
         if options.strict:
             require_empty(files.where("problem IS NOT NULL").select("project_id", "file_id", "problem"), "some scans cannot be read")
 

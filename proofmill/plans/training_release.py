@@ -37,17 +37,17 @@ def run(
             verify_pin(spark, catalog, MEDIA_ASSETS, pin, inputs.get("catalog", {}))
             snapshots.require_verified(snapshots.verify_snapshot(rows, objects))
         resolved = payloads.resolve_payloads(rows, objects)
-        judged = materialize(profiles.feature_records(resolved, policy, carry=_RESOLUTION), "judged-assets")
+        screened = materialize(profiles.feature_records(resolved, policy, carry=_RESOLUTION), "screened-assets")
         if strict:
-            payloads.require_resolved(judged)
+            payloads.require_resolved(screened)
 
-        features = judged.where("status = 'ok'").drop(*_RESOLUTION)
+        features = screened.where("status = 'ok'").drop(*_RESOLUTION)
         release = new_release(spark, output).write(
             parquet={"training_release": features.where("decision = 'accepted'"), "feature_records": features},
             csv={
                 "rejected_records": features.where("decision = 'rejected'").drop("content_text"),
                 "modality_summary": profiles.modality_summary(features),
-                "quarantine": judged.where("status != 'ok'").select(
+                "quarantine": screened.where("status != 'ok'").select(
                     "record_id", "modality", "source_uri", *_RESOLUTION, "content_sha256"
                 ),
             },

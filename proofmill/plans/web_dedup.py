@@ -14,7 +14,7 @@ from proofmill.operators.dedup.pairs import document_pairs
 from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.operators.quality import flag_contested, require_empty
 from proofmill.plans import PAGE_SIZE
-from proofmill.scratch import materialize, scratch_scope
+from proofmill.scratch import materialize_measured, scratch_scope
 from proofmill.session import run_together
 from proofmill.sources.files import Source, read_documents
 from proofmill.sources.pins import Pin, digest_inputs, require_expected, verify_pin
@@ -76,8 +76,9 @@ def _redistribution(metadata: Mapping[str, Any]) -> str:
 def _gate_pairing(sketches: DataFrame, options: DedupOptions) -> tuple[DataFrame, DataFrame, dict]:
     """Size the buckets and stop if pairing them is over budget. Returns sizes, budget report and counts."""
     band_rows = Observation()
-    memberships = banding.band_memberships(sketches).observe(band_rows, *exprs("count(*) AS band_membership_rows"))
-    sizes, buckets = materialize_measured(banding.bucket_sizes(memberships), "bucket-sizes", "count(*)")
+    every_bucket = banding.bucket_sizes(banding.band_memberships(sketches), at_least=1)
+    counted = every_bucket.observe(band_rows, *exprs("coalesce(sum(member_count), 0) AS band_membership_rows"))
+    sizes, buckets = materialize_measured(counted.where("member_count > 1"), "bucket-sizes", "count(*)")
     budget = banding.pair_budget(sizes, options.max_pair_slots)
     return sizes, budget, banding.require_within_budget(budget) | band_rows.get | {"collision_bucket_rows": buckets}
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from proofmill.operators.audit import checks, conflicts, findings, scores
 from proofmill.operators.quality import diff_values
+from proofmill.scratch import materialize
 from proofmill.sources.tables import AUDIT_PROJECTS, EXPERT_SCORES, MODEL_RESPONSES, OCR_LINES, STORED_OBJECTS
 
 
@@ -15,6 +16,11 @@ def _staged(spark: SparkSession, folder: str) -> DataFrame:
     return scores.stage_scores(EXPERT_SCORES.load(spark, folder), AUDIT_PROJECTS.load(spark, folder))
 
 
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    valid = _checked(spark, folder).where("valid")
+    return conflicts.screen_evidence(valid, STORED_OBJECTS.load(spark, folder), OCR_LINES.load(spark, folder))
+
+
 def check_score_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Each tender's failed checks on suppliers, scores, declared winner and evidence locators."""
     return _checked(spark, folder).select("project_id", "valid", "violations")
@@ -37,9 +43,7 @@ def award_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def evidence_requests(spark: SparkSession, folder: str) -> DataFrame:
     """One fact-extraction request per legible scan of a valid tender."""
-    valid = _checked(spark, folder).where("valid")
-    files = conflicts.judge_evidence(valid, STORED_OBJECTS.load(spark, folder), OCR_LINES.load(spark, folder))
-    return conflicts.evidence_requests(files).drop("object_key")
+    return conflicts.evidence_requests(_files(spark, folder)).drop("object_key")
 
 
 def conflict_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +51,13 @@ def conflict_facts(spark: SparkSession, folder: str) -> DataFrame:
     return conflicts.conflict_facts(evidence_requests(spark, folder), MODEL_RESPONSES.load(spark, folder))
 
 
+def audit_files_without_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The scans of valid tenders that gave no facts, and why: the audit's blind spots."""
+    files = materialize(_files(spark, folder), "files")
+    facts = conflicts.conflict_facts(conflicts.evidence_requests(files), MODEL_RESPONSES.load(spark, folder))
+    return conflicts.unanswered_files(files, facts)
+
+
 def conflict_signals(spark: SparkSession, folder: str) -> DataFrame:
     """An expert's recommendation of a supplier, linked to the committee's minutes."""
     return conflicts.conflict_signals(conflict_facts(spark, folder), AUDIT_PROJECTS.load(spark, folder))

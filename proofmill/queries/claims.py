@@ -8,7 +8,7 @@ from proofmill.sources.tables import CLAIMS, MODEL_RESPONSES, OCR_LINES, STORED_
 
 
 def _probed(spark: SparkSession, folder: str) -> DataFrame:
-    located = materials.judge_locators(CLAIMS.load(spark, folder))
+    located = materials.screen_locators(CLAIMS.load(spark, folder))
     return materials.probe_materials(located, materials.claim_objects(STORED_OBJECTS.load(spark, folder)))
 
 
@@ -36,7 +36,7 @@ def material_locators(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each claim form is legible, complete and belongs to its claim."""
     documents = _probed(spark, folder).where("kind = 'document' AND available")
-    return packets.judge_documents(documents, OCR_LINES.load(spark, folder)).select(
+    return packets.screen_documents(documents, OCR_LINES.load(spark, folder)).select(
         "claim_id", "file_id", "ocr_confidence", "missing_fields", "claim_number_matches", "failure_reasons", "document_usable"
     )
 

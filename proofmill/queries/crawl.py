@@ -19,6 +19,12 @@ def select_captures(spark: SparkSession, folder: str) -> DataFrame:
     return selected.select("crawl_id", "target_url", "capture_rank", "capture_timestamp", *RANGE, "shortfall")
 
 
+def capture_shortfalls(spark: SparkSession, folder: str) -> DataFrame:
+    """The target URLs for which the index holds too few usable captures, or none."""
+    index = CRAWL_CAPTURES.load(spark, folder)
+    return captures.capture_shortfalls(index, captures.select_captures(index))
+
+
 def read_warc_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Each indexed archive record, read by byte range and verified against its index row."""
     ranges = records.distinct_ranges(CRAWL_CAPTURES.load(spark, folder))

@@ -63,6 +63,13 @@ def duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.assignments(corpus.banded_links()).select("doc_id", "cluster_id", "cluster_size")
 
 
+def dedup_representatives(spark: SparkSession, folder: str) -> DataFrame:
+    """The deduplicated corpus with all its provenance, for a caller that needs no audit tables."""
+    corpus = _corpus(spark, folder, "crawled_at")
+    found = clusters.summarize_clusters(corpus.labelled(corpus.banded_links()))
+    return clusters.kept_documents(found, WEB_DOCUMENTS.load(spark, folder).dropDuplicates(["doc_id"]))
+
+
 def exhaustive_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters by the same similarity rule, with no pair missed."""
     corpus = _corpus(spark, folder, "crawled_at")

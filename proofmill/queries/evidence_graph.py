@@ -22,6 +22,10 @@ def _photos(spark: SparkSession, folder: str) -> DataFrame:
     return evidence.photo_evidence(materialize(_inventory(spark, folder), "files"), STORED_OBJECTS.load(spark, folder))
 
 
+def _annotated(spark: SparkSession, folder: str) -> DataFrame:
+    return evidence.annotated_documents(_inventory(spark, folder), STORED_OBJECTS.load(spark, folder))
+
+
 def _runs(spark: SparkSession, folder: str) -> DataFrame:
     return evidence.photo_model_runs(_photos(spark, folder), MODEL_RESPONSES.load(spark, folder))
 
@@ -49,8 +53,8 @@ def photo_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def photo_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each photo's rule-based score, its issues, and whether a person should look at it."""
-    judged = photos.photo_quality(photo_metrics(spark, folder))
-    return judged.select("object_key", "quality_score", "issue_flags", "needs_review")
+    screened = photos.photo_quality(photo_metrics(spark, folder))
+    return screened.select("object_key", "quality_score", "issue_flags", "needs_review")
 
 
 def photo_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,8 +74,12 @@ def duplicate_photos(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_spans(spark: SparkSession, folder: str) -> DataFrame:
     """One evidence row per annotated form field."""
-    documents = evidence.annotated_documents(_inventory(spark, folder), STORED_OBJECTS.load(spark, folder))
-    return evidence.document_spans(documents).drop("box")
+    return evidence.document_spans(_annotated(spark, folder)).drop("box")
+
+
+def unreadable_annotations(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored forms that give no evidence because their annotation is absent or malformed."""
+    return evidence.unreadable_annotations(_annotated(spark, folder))
 
 
 def photo_model_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,12 +10,10 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from proofmill.functions.sql import exprs
-from proofmill.session import run_together
 from proofmill.sources.filesystem import SharedPath
 
 _SCOPE_PROPERTY = "proofmill.scratch.scope"
@@ -82,9 +80,3 @@ def materialize_measured(rows: DataFrame, label: str, measure: str) -> tuple[Dat
     observation = Observation()
     table = materialize(rows.observe(observation, *exprs(f"{measure} AS value")), label)
     return table, observation.get["value"] or 0
-
-
-def materialize_all(**tables: DataFrame) -> list[DataFrame]:
-    """Materialize independent tables side by side, each labelled by its keyword."""
-    spark = next(iter(tables.values())).sparkSession
-    return run_together(spark, *(partial(materialize, rows, label) for label, rows in tables.items()))

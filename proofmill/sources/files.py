@@ -26,7 +26,8 @@ def _read_json_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
     malformed = "raise_error(concat('malformed JSON line in ', _metadata.file_path))"
     line = f"if({opens_object('value')} AND {is_json('value')}, value, {malformed})"
     lines = spark.read.text(path).where(f"NOT {blank('value')}")
-    return lines.selectExpr(f"{once(parsed(line, table.schema))} AS row").select("row.*")
+    values = (f"coalesce(row.{name}, {table.defaults.get(name, 'NULL')}) AS {name}" for name in table.columns)
+    return lines.selectExpr(f"{once(parsed(line, table.schema))} AS row").selectExpr(*values)
 
 
 def read_raw(spark: SparkSession, source: Source, table: Table) -> DataFrame:

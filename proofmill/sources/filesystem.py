@@ -30,8 +30,8 @@ class SharedPath:
 
     @property
     def uri(self) -> str:
-        """The absolute, percent-encoded form, which means the same on every executor."""
-        return self.filesystem.makeQualified(self.hadoop_path).toUri().toASCIIString()
+        """The absolute form with its scheme, which means the same on every executor."""
+        return self.filesystem.makeQualified(self.hadoop_path).toString()
 
     def exists(self) -> bool:
         return self.filesystem.exists(self.hadoop_path)

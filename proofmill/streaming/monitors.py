@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from proofmill.functions.sql import exprs
-from proofmill.operators.claims.materials import intake_states, judge_locators
+from proofmill.operators.claims.materials import intake_states, screen_locators
 from proofmill.operators.inference import REPORT_TASK, REQUEST_KEY
 from proofmill.operators.inference.damage_reports import parse_damage_reports
 from proofmill.operators.inference.responses import LATENCY_MS
@@ -66,7 +66,7 @@ def claim_intake(claims: DataFrame, store: Source, output: str) -> Monitor:
 
     def check(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            objects = open_objects(batch.sparkSession, store, judge_locators(batch).where("locator_valid"))
+            objects = open_objects(batch.sparkSession, store, screen_locators(batch).where("locator_valid"))
             table.commit(intake_states(batch, objects), batch_id)
 
     return Monitor(claims, table, check)

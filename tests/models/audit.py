@@ -136,6 +136,23 @@ def conflict_facts(folder):
     return rows
 
 
+def audit_files_without_facts(folder):
+    scans = {scan["object_key"]: scan for scan in inference.ocr_documents(folder) if scan["bucket"] == "audit-evidence"}
+    asked, answered = (grouped(rows(folder), "project_id", "file_id") for rows in (evidence_requests, conflict_facts))
+    rows = []
+    for file in (project | file for project in _valid(folder) for file in project["evidence_files"]):
+        key, scan = (file["project_id"], file["file_id"]), scans.get(file["object_key"], {})
+        problems = holding(
+            missing_object=file["object_key"] not in bucket(folder, "audit-evidence"),
+            ocr_unreadable=scan.get("status") != "success",
+            ocr_confidence_too_low=scan.get("mean_confidence", 0) < 0.6,
+            other_file_unusable=key not in asked,
+            no_acceptable_response=key not in answered,
+        )
+        rows += [file | dict(problem=problem) for problem in problems[:1]]
+    return rows
+
+
 def conflict_signals(folder):
     rows = []
     for facts in grouped(conflict_facts(folder), "project_id").values():

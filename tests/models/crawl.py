@@ -2,7 +2,6 @@
 
 import re
 import zlib
-from collections import Counter
 from datetime import date
 from email.parser import BytesHeaderParser
 from functools import cache
@@ -214,3 +213,13 @@ def source_summary(folder):
         | dict(domain_rows=len(values("domain")), earliest_capture_date=min(values("crawled_at"), default=None))
         | dict(latest_capture_date=max(values("crawled_at"), default=None))
     ]
+
+
+def capture_shortfalls(folder):
+    selected, rows = grouped(select_captures(folder), "crawl_id", "target_url"), []
+    for target, listed in grouped(table(folder, "crawl_captures"), "crawl_id", "target_url").items():
+        asked = max(1 if row["wanted_captures"] is None else row["wanted_captures"] for row in listed)
+        shortfall = selected[target][0]["shortfall"] if selected[target] else asked
+        if shortfall > 0:
+            rows.append(listed[0] | dict(selected_captures=len(selected[target]), shortfall=shortfall))
+    return rows

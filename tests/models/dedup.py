@@ -180,6 +180,10 @@ def exhaustive_duplicate_clusters(folder):
     return web(folder).clusters(exhaustive=True)
 
 
+def dedup_representatives(folder):
+    return web(folder).kept()
+
+
 def web_dedup_release(folder):
     return [row | dict(title=row["title"] or "", body=row["body"] or "") for row in web(folder).kept()]
 

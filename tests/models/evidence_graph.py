@@ -94,14 +94,23 @@ def _span(block):
     return dict(field_type=as_text(block.get("label")) or "unknown", field_value=value, box_valid=valid, needs_review=not (value and valid))
 
 
-def document_spans(folder):
-    spans = {}
+def _forms(folder):
     for row in _existing(folder, "document"):
         content = _stored(folder, row, "annotation_key") or b""
         text = content.decode(errors="replace")
         annotation = loads(text) if text.encode() == content else None
         form = annotation.get("form") if isinstance(annotation, dict) else None
-        for position, block in enumerate(form if isinstance(form, list) else []):
+        yield row, form if isinstance(form, list) else None
+
+
+def unreadable_annotations(folder):
+    return [row for row, form in _forms(folder) if form is None]
+
+
+def document_spans(folder):
+    spans = {}
+    for row, form in _forms(folder):
+        for position, block in enumerate(form or []):
             block = block if isinstance(block, dict) else {}
             number, span = block["id"] if type(block.get("id")) is int else position, _span(block)
             node = f"evidence:document_span:{row['file_id']}:{number}"

@@ -80,8 +80,8 @@ def usability(content):
     )
 
 
-def _stored(folder, judge):
-    return [dict(object_key=key) | judge(content) for key, content in bucket(folder, "claim-files").items() if key.endswith(".jpg")]
+def _stored(folder, rules):
+    return [dict(object_key=key) | rules(content) for key, content in bucket(folder, "claim-files").items() if key.endswith(".jpg")]
 
 
 def photo_metrics(folder):

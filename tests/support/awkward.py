@@ -25,7 +25,7 @@ _JSON_VALUES = (
     *([], [""], [" None "], ["blur"], ["blur", " blur"], ["occlusion", "blur"], ["a", None], ["a", 1], [["a"]], {"a": 1}),
 )
 _WRAPPERS = (
-    *("```json\n%s\n```\n", "```JSON \r\n%s\r\n```", "```\n%s\n```", "```json%s```", "```json\n%s", "\xa0%s　"),
+    *("```json\n%s\n```\n", "```JSON \r\n%s\r\n```", "```\n%s\n```", "```json%s```", "```json\n%s", "\xa0%s\N{IDEOGRAPHIC SPACE}"),
     *("Sure: %s", "%s thanks", "[%s]", "%s,1", "%s]", "%s}", "%s {}", "%.30s", "%.0snull", "%.0s", "%.0s{'confidence': 1}"),
 )
 
@@ -62,7 +62,7 @@ class _Builder:
 
     def documents(self):
         bodies = [*_BLANKS, "*** ___", "one", "ONE!", "a b c d", "d c b a", "a b c d e", "a a a a a", "a a a a a a"]
-        bodies += ["Café_au—lait 数据", "café AU lait\xa0数据", "ΟΔΟΣ.Α ΟΔΟΣ İß x² ½ Ⅷ 한글 हिन्दी 😀 𝒳 ｚ", 'a\\"b",\r\nc\rd']
+        bodies += ["Café_au—lait 数据", "cafe\N{COMBINING ACUTE ACCENT} AU lait\xa0数据", "ΟΔΟΣ.Α ΟΔΟΣ İß x² ½ Ⅷ 한글 हिन्दी 😀 𝒳 ｚ", 'a\\"b",\r\nc\rd']
         bodies += [" ".join(build.words("chain", 200)[start : start + 60]) for start in range(0, 120, 2)]
         bodies += [" ".join(build.words("edge", count)) for count in (11, 14, 15, 18, 24)]
         bodies += [" ".join(build.words("template", 30) + build.words(f"t{n}", self.any(1, 2, 6, 9))) for n in range(40)]

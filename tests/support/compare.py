@@ -26,7 +26,7 @@ def _comparable(value):
     if isinstance(value, datetime):
         return value.timestamp()
     if isinstance(value, dict):
-        return tuple((name, _comparable(item)) for name, item in value.items())
+        return tuple((name, _comparable(item)) for name, item in sorted(value.items()))
     return tuple(map(_comparable, value)) if isinstance(value, list) else value
 
 
