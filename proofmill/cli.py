@@ -64,7 +64,10 @@ _DEDUP = {
 _BUDGET = {"max_pair_slots": web_dedup.DedupOptions.max_pair_slots}
 _BLOCKS = {"min_chars": BlockSettings.min_chars, "max_blocks": BlockSettings.max_blocks}
 _MODEL = vars(ModelSettings())
-_SERVICES = {**dict.fromkeys(("ocr_log", "response_log", "ocr_engine", "model_client", "model_url", "call_journal")), **_MODEL}
+_SERVICES = {
+    **dict.fromkeys(("ocr_log", "response_log", "ocr_engine", "model_client", "model_url", "call_journal")),
+    **_MODEL,
+}
 _ASSETS = {"pins": None, "store_is_snapshot": False, "strict": False}
 
 
@@ -93,7 +96,9 @@ def _services(args: Namespace) -> Services:
     engine, client = (name and resolve_name(name) for name in (args.ocr_engine, args.model_client))
     if args.model_url:
         client = partial(ChatClient, args.model_url, os.environ.get("PROOFMILL_MODEL_KEY", ""))
-    return Services(args.ocr_log, args.response_log, engine, client, ModelSettings(**_chosen(args, _MODEL)), args.call_journal)
+    return Services(
+        args.ocr_log, args.response_log, engine, client, ModelSettings(**_chosen(args, _MODEL)), args.call_journal
+    )
 
 
 def _web_dedup(spark: SparkSession, args: Namespace) -> Release:
@@ -104,17 +109,23 @@ def _web_dedup(spark: SparkSession, args: Namespace) -> Release:
 
 def _crawl_snapshot(spark: SparkSession, args: Namespace) -> Release:
     """Extract the text blocks of wanted pages from a crawl."""
-    return crawl.snapshot_blocks(spark, args.index, args.archives, args.output, _crawl_options(args), args.reuse_manifest)
+    return crawl.snapshot_blocks(
+        spark, args.index, args.archives, args.output, _crawl_options(args), args.reuse_manifest
+    )
 
 
 def _crawl_dedup(spark: SparkSession, args: Namespace) -> Release:
     """Extract and deduplicate the text blocks of a record manifest."""
-    return crawl.deduplicate_crawl(spark, args.index, args.archives, args.output, _crawl_options(args), _dedup_options(args))
+    return crawl.deduplicate_crawl(
+        spark, args.index, args.archives, args.output, _crawl_options(args), _dedup_options(args)
+    )
 
 
 def _asset_snapshot(spark: SparkSession, args: Namespace) -> Release:
     """Fetch the assets that a snapshot lacks."""
-    download = mirror_downloader(read_table(spark, args.mirror, tables.STORED_OBJECTS)) if args.mirror else web_downloader()
+    download = (
+        mirror_downloader(read_table(spark, args.mirror, tables.STORED_OBJECTS)) if args.mirror else web_downloader()
+    )
     return asset_snapshot.run(spark, args.catalog, args.output, download, args.local_store, args.refetch, args.strict)
 
 
@@ -126,13 +137,17 @@ def _training_release(spark: SparkSession, args: Namespace) -> Release:
 
 def _case_governance(spark: SparkSession, args: Namespace) -> Release:
     """Check the evidence of business cases and publish agent context."""
-    sources = case_governance.CaseSources(args.cases, args.links, args.catalog, _asset_store(spark, args), args.requirements)
+    sources = case_governance.CaseSources(
+        args.cases, args.links, args.catalog, _asset_store(spark, args), args.requirements
+    )
     return case_governance.run(spark, sources, args.output, args.fresh_days, _pins(spark, args), args.strict)
 
 
 def _evidence_graph(spark: SparkSession, args: Namespace) -> Release:
     """Build the evidence and review tasks of claims."""
-    options = evidence_graph.GraphOptions(args.profile, args.max_model_errors, args.strict, args.fail_on_warnings, bucket=args.bucket)
+    options = evidence_graph.GraphOptions(
+        args.profile, args.max_model_errors, args.strict, args.fail_on_warnings, bucket=args.bucket
+    )
     return evidence_graph.run(spark, args.claims, args.store, args.output, args.labels, options, _services(args))
 
 

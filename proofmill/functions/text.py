@@ -3,10 +3,8 @@
 from proofmill.functions.sql import quoted
 
 # The code points with Unicode's White_Space property.
-_WHITE_SPACE_POINTS = (
-    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
-)
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
+_WHITE_SPACE_POINTS = (0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = "\t\n\v\f\r" + "".join(map(chr, _WHITE_SPACE_POINTS))
 
 
 def trimmed(text: str, also: str = "") -> str:
@@ -16,7 +14,8 @@ def trimmed(text: str, also: str = "") -> str:
 
 def blank(*texts: str) -> str:
     """Whether any of the texts is null, empty or only white space."""
-    return "(" + " OR ".join(f"coalesce({trimmed(text)} = '', true)" for text in texts) + ")"
+    rests = (f"trim(LEADING {quoted(WHITE_SPACE)} FROM {text})" for text in texts)
+    return "(" + " OR ".join(f"coalesce({rest} = '', true)" for rest in rests) + ")"
 
 
 def collapsed(text: str) -> str:

@@ -7,7 +7,13 @@ from hashlib import blake2b
 
 import pyarrow as pa
 
-_RECORD_HEADERS = ("warc-record-id", "warc-date", "warc-target-uri", "warc-payload-digest", "warc-identified-payload-type")
+_RECORD_HEADERS = (
+    "warc-record-id",
+    "warc-date",
+    "warc-target-uri",
+    "warc-payload-digest",
+    "warc-identified-payload-type",
+)
 
 _RESPONSE = pa.struct(
     {

@@ -9,8 +9,11 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-Decoder = Callable[[bytes], np.ndarray]
-"""Turns file bytes into a 2-D uint8 array of grey values, or raises ValueError saying why not."""
+Decoder = Callable[[bytes, bool], np.ndarray]
+"""Turns file bytes into a 2-D uint8 array of grey values, or raises ValueError saying why not.
+
+The flag says whether to turn the image upright by its orientation tag.
+"""
 
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PLAIN_GREY = b"\x08\x00\x00\x00\x00"
@@ -59,7 +62,7 @@ def _grey_png(content: bytes) -> np.ndarray:
     return pixels
 
 
-def decode_grey(content: bytes) -> np.ndarray:
+def decode_grey(content: bytes, upright: bool = False) -> np.ndarray:
     """Read 8-bit grey PNG directly, and any other format through Pillow if that is installed."""
     if content.startswith(_PNG_SIGNATURE) and content[24:29] == _PLAIN_GREY:
         try:
@@ -71,7 +74,8 @@ def decode_grey(content: bytes) -> np.ndarray:
     except ImportError:
         raise ValueError("not an 8-bit grey PNG, and Pillow is not installed") from None
     try:
-        return np.asarray(ImageOps.exif_transpose(Image.open(io.BytesIO(content))).convert("L"))
+        image = Image.open(io.BytesIO(content))
+        return np.asarray((ImageOps.exif_transpose(image) if upright else image).convert("L"))
     except (OSError, SyntaxError, Image.DecompressionBombError) as error:
         raise ValueError(str(error)) from error
 
@@ -138,14 +142,14 @@ _MEASURES = pa.struct(
 )
 
 
-def measure_images(contents: pa.Array, extras: Sequence[str], decoder: Decoder) -> pa.StructArray:
+def measure_images(contents: pa.Array, extras: Sequence[str], decoder: Decoder, upright: bool) -> pa.StructArray:
     """Size, mean, deviation and the named extras of each image, or its `decode_error`."""
 
     def measure(content: bytes | None) -> dict | None:
         if content is None:
             return None
         try:
-            pixels = decoder(content)
+            pixels = decoder(content, upright)
         except ValueError as error:
             return {"decode_error": str(error)}
         mean, variance = _mean_and_variance(_strips(pixels), np.uint16)

@@ -23,7 +23,9 @@ def _with_status(rows: DataFrame, objects: DataFrame, bucket: str) -> DataFrame:
     """Rows with inline content skip the join, so their bytes are not shuffled for it."""
     stored = lookup(stored_locators(rows, bucket), in_bucket(objects, bucket), "object_key")
     encoded = trimmed("content_base64")
-    decoded = f"if(length({encoded}) % 4 = 0 AND {matches(encoded, '[A-Za-z0-9+/]*+={0,2}')}, unbase64({encoded}), NULL)"
+    decoded = (
+        f"if(length({encoded}) % 4 = 0 AND {matches(encoded, '[A-Za-z0-9+/]*+={0,2}')}, unbase64({encoded}), NULL)"
+    )
     inline = rows.where(blank("content_path")).selectExpr(
         "*",
         f"if({blank('content_base64')}, 'text', 'base64') AS origin",

@@ -129,6 +129,8 @@ def feature_records(assets: DataFrame, policy: ReleasePolicy = ReleasePolicy(),
         f"if({accepted}, 'accepted', 'rejected') AS decision",
         "verdict.flags AS risk_flags",
         "struct(width, height, duration_seconds, sample_rate) AS media_metrics",
+        """to_json(struct(if(modality = 'document', line_count, NULL) AS line_count,
+            if(modality = 'text', language, NULL) AS language)) AS feature_json""",
         "metadata_json",
         *carry,
     )

@@ -75,9 +75,13 @@ def plan_refresh(catalog: DataFrame, local: DataFrame, held: DataFrame) -> DataF
     already `held` those bytes. The action is null for a file that has to be fetched.
     """
     listed = stored_locators(catalog.distinct()).selectExpr(*catalog.columns, "object_key", f"{PIN} AS pin")
-    listed = lookup(listed, local.selectExpr("object_key", "sha256 AS pin", "byte_size AS local_size"), ["object_key", "pin"])
+    listed = lookup(
+        listed, local.selectExpr("object_key", "sha256 AS pin", "byte_size AS local_size"), ["object_key", "pin"]
+    )
     listed = lookup(listed, held.selectExpr("sha256 AS pin", "byte_size AS held_size").distinct(), "pin")
-    action = first_match({"unsafe_path": escapes_root("object_key"), "kept": "coalesce(held_size, local_size) IS NOT NULL"})
+    action = first_match(
+        {"unsafe_path": escapes_root("object_key"), "kept": "coalesce(held_size, local_size) IS NOT NULL"}
+    )
     return listed.selectExpr("*", f"{action} AS action")
 
 
@@ -107,7 +111,9 @@ def fetch_files(plan: DataFrame, download: Downloader, max_bytes: int = MAX_ASSE
 
 def files_to_adopt(plan: DataFrame, local: DataFrame) -> DataFrame:
     """One local copy of each kept file that the snapshot does not hold yet."""
-    adopted = plan.where("action = 'kept' AND held_size IS NULL").groupBy("pin").agg(*exprs("min(object_key) AS object_key"))
+    adopted = (
+        plan.where("action = 'kept' AND held_size IS NULL").groupBy("pin").agg(*exprs("min(object_key) AS object_key"))
+    )
     return local.join(adopted, "object_key", "left_semi").select("sha256", "byte_size", "content")
 
 
@@ -133,7 +139,9 @@ def with_provenance(catalog: DataFrame) -> DataFrame:
     )
     overlay = ", ".join(f"struct({quoted(name)} AS key, CAST({name} AS VARIANT) AS value)" for name in PROVENANCE)
     entries = f"concat(coalesce(map_entries({existing}), array()), filter(array({overlay}), e -> e.value IS NOT NULL))"
-    latest = "transform(sort_array(array_distinct(entries.key)), key -> element_at(filter(entries, e -> e.key = key), -1))"
+    latest = (
+        "transform(sort_array(array_distinct(entries.key)), key -> element_at(filter(entries, e -> e.key = key), -1))"
+    )
     return catalog.selectExpr("*", f"{entries} AS entries").selectExpr(
         *(f"to_json(map_from_entries({latest})) AS {c}" if c == "metadata_json" else c for c in catalog.columns)
     )

@@ -39,14 +39,20 @@ def _panels(scores: DataFrame) -> DataFrame:
 
 def _standings(scores: DataFrame, projects: DataFrame) -> DataFrame:
     offer = ["project_id", "supplier_id"]
-    listed = projects.selectExpr("project_id", "explode(array_distinct(suppliers.supplier_id)) AS supplier_id", "true AS listed")
+    listed = projects.selectExpr(
+        "project_id", "explode(array_distinct(suppliers.supplier_id)) AS supplier_id", "true AS listed"
+    )
     mean = f"if(count({EXACT_SCORE}) = count(*), double(avg({EXACT_SCORE})), avg(score)) AS mean"
     return (
         scores.groupBy(*offer)
         .agg(*exprs(mean))
         .join(listed, offer, "left")
         .groupBy("project_id")
-        .agg(*exprs("min(struct(-mean, supplier_id)).supplier_id AS winner", "bool_or(listed IS NULL) AS scores_unlisted"))
+        .agg(
+            *exprs(
+                "min(struct(-mean, supplier_id)).supplier_id AS winner", "bool_or(listed IS NULL) AS scores_unlisted"
+            )
+        )
     )
 
 
@@ -60,11 +66,17 @@ def check_projects(projects: DataFrame, scores: DataFrame, bucket: str = EVIDENC
     folded = r"transform(names, name -> lower(upper(regexp_replace(name, r'(?U)\s', ''))))"
     listed = "size(array_distinct(offers.supplier_id))"
     trusted_file = f"""file.bucket = {quoted(bucket)} AND file.media_type = 'image/png'
-        AND endswith(file.object_key, '.png') AND NOT arrays_overlap(split(file.object_key, '/'), array('', '.', '..'))"""
+        AND endswith(file.object_key, '.png')
+        AND NOT arrays_overlap(split(file.object_key, '/'), array('', '.', '..'))"""
     violations = all_matches(
         {
-            "bad_id": f"bad_expert_id OR exists(concat(array(project_id), offers.supplier_id, files.file_id), id -> {_bad_id('id')})",
-            "bad_threshold": "(score_bias_threshold BETWEEN 0 AND 100 AND ai_min_confidence BETWEEN 0 AND 1) IS NOT TRUE",
+            "bad_id": (
+                "bad_expert_id OR exists(concat(array(project_id), offers.supplier_id, files.file_id), "
+                f"id -> {_bad_id('id')})"
+            ),
+            "bad_threshold": (
+                "(score_bias_threshold BETWEEN 0 AND 100 AND ai_min_confidence BETWEEN 0 AND 1) IS NOT TRUE"
+            ),
             "bad_suppliers": f"""size(offers) = 0 OR {_has_repeats('offers.supplier_id')}
                 OR exists(offers, offer -> coalesce(array_size(offer.aliases), 0) = 0)
                 OR exists(names, name -> {blank('name')}) OR {_has_repeats(folded)}""",
@@ -79,7 +91,10 @@ def check_projects(projects: DataFrame, scores: DataFrame, bucket: str = EVIDENC
     return (
         projects.join(_panels(scores).join(_standings(scores, projects), "project_id"), "project_id", "left")
         .selectExpr(
-            "*", "coalesce(suppliers, array()) AS offers", "coalesce(evidence_files, array()) AS files", f"{names} AS names"
+            "*",
+            "coalesce(suppliers, array()) AS offers",
+            "coalesce(evidence_files, array()) AS files",
+            f"{names} AS names"
         )
         .selectExpr(*projects.columns, f"{once(violations)} AS violations")
         .selectExpr(*projects.columns, "size(violations) = 0 AS valid", "violations")

@@ -90,7 +90,9 @@ def conflict_facts(requests: DataFrame, log: DataFrame) -> DataFrame:
 def unanswered_files(files: DataFrame, facts: DataFrame) -> DataFrame:
     """The screened files that gave no facts, each with its `problem`."""
     unanswered = files.join(facts, ["project_id", "file_id"], "left_anti")
-    return unanswered.selectExpr("project_id", "file_id", "role", "coalesce(problem, 'no_acceptable_response') AS problem")
+    return unanswered.selectExpr(
+        "project_id", "file_id", "role", "coalesce(problem, 'no_acceptable_response') AS problem"
+    )
 
 
 def conflict_signals(facts: DataFrame, projects: DataFrame) -> DataFrame:
@@ -106,7 +108,9 @@ def conflict_signals(facts: DataFrame, projects: DataFrame) -> DataFrame:
     return (
         paired.where("letter.expert_id = minutes.expert_id")
         .join(projects.select("project_id", "suppliers"), "project_id")
-        .selectExpr("*", f"explode(filter(suppliers, supplier -> array_contains({known_as}, letter.supplier_name))) AS related")
+        .selectExpr(
+            "*", f"explode(filter(suppliers, supplier -> array_contains({known_as}, letter.supplier_name))) AS related"
+        )
         .selectExpr(
             "project_id",
             "letter.expert_id AS flagged_expert_id",

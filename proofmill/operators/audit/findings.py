@@ -16,7 +16,9 @@ _RULES = {
         "metric_name": "'recused'",
         "metric_value": "0D",
         "threshold_value": "1D",
-        "finding_summary": "concat(flagged_expert_id, ' recommended ', related_supplier_name, ' and still scored the tender.')",
+        "finding_summary": (
+            "concat(flagged_expert_id, ' recommended ', related_supplier_name, ' and still scored the tender.')"
+        ),
         "evidence_file_ids": "array(recommendation_file_id, minutes_file_id)",
         "recommended_action": "'Establish why the expert did not stand aside.'",
     },
@@ -27,7 +29,9 @@ _RULES = {
         "metric_name": "'score_delta_points'",
         "metric_value": "score_delta",
         "threshold_value": "score_bias_threshold",
-        "finding_summary": "concat(flagged_expert_id, ' scored that supplier ', score_delta, ' points above the others.')",
+        "finding_summary": (
+            "concat(flagged_expert_id, ' scored that supplier ', score_delta, ' points above the others.')"
+        ),
         "evidence_file_ids": "array(recommendation_file_id)",
         "recommended_action": "'Ask the expert for the grounds of the score and compare them with the bid.'",
     },
@@ -94,7 +98,9 @@ def _finding_counts(findings: DataFrame) -> DataFrame:
 
 def audit_summaries(projects: DataFrame, metrics: DataFrame, findings: DataFrame) -> DataFrame:
     """One verdict per valid project. Absent or uncertain facts never count as passing."""
-    status = first_match({"insufficient_evidence": "trusted IS NOT TRUE", "review_required": "finding_count > 0"}, "passed")
+    status = first_match(
+        {"insufficient_evidence": "trusted IS NOT TRUE", "review_required": "finding_count > 0"}, "passed"
+    )
     return (
         projects.join(metrics, "project_id", "left")
         .join(_finding_counts(findings), "project_id", "left")
@@ -113,20 +119,28 @@ def audit_summaries(projects: DataFrame, metrics: DataFrame, findings: DataFrame
 
 def check_audit_outputs(findings: DataFrame, summaries: DataFrame, projects: DataFrame) -> DataFrame:
     """Count what would make the findings and summaries of the valid `projects` unfit to publish."""
-    cited = findings.join(projects.selectExpr("project_id", "evidence_files.file_id AS known_files"), "project_id", "left")
+    cited = findings.join(
+        projects.selectExpr("project_id", "evidence_files.file_id AS known_files"), "project_id", "left"
+    )
     finding_checks = {
         "bad_finding_id": "NOT finding_id <=> concat(project_id, ':', rule_id) OR finding_id IS NULL",
         "unknown_finding_value": f"""NOT ({one_of('rule_id', _RULES)} AND {one_of('severity', ('high', 'medium'))}
             AND {one_of('subject_type', ('expert', 'project'))})""",
-        "blank_finding_text": blank("subject_id", "supplier_id", "metric_name", "finding_summary", "recommended_action"),
+        "blank_finding_text": blank(
+            "subject_id", "supplier_id", "metric_name", "finding_summary", "recommended_action"
+        ),
         "bad_confidence": "(confidence BETWEEN 0 AND 1) IS NOT TRUE",
         "unknown_evidence": """(array_size(evidence_file_ids) > 0
             AND array_size(array_except(evidence_file_ids, known_files)) = 0) IS NOT TRUE""",
     }
-    recounted = summaries.join(_finding_counts(findings).toDF("project_id", "found", "found_high"), "project_id", "left")
+    recounted = summaries.join(
+        _finding_counts(findings).toDF("project_id", "found", "found_high"), "project_id", "left"
+    )
     summary_checks = {
         "unknown_status": f"NOT {one_of('status', ('insufficient_evidence', 'review_required', 'passed'))}",
-        "counts_disagree": "NOT (finding_count <=> coalesce(found, 0) AND high_severity_count <=> coalesce(found_high, 0))",
+        "counts_disagree": (
+            "NOT (finding_count <=> coalesce(found, 0) AND high_severity_count <=> coalesce(found_high, 0))"
+        ),
         "status_disagrees": "(status = 'review_required') != (found IS NOT NULL)",
     }
     return stack(

@@ -98,7 +98,9 @@ def bind_responses(requests: DataFrame, log: DataFrame) -> DataFrame:
     return (
         requests.join(asked.distinct(), ["claim_id", "file_id"], "left")
         .join(latest, ["claim_id", "file_id", "photo_sha256"], "left")
-        .selectExpr("claim_id", "file_id", "file_order", "photo_sha256", "response_id", f"{binding} AS binding", "raw_response")
+        .selectExpr(
+            "claim_id", "file_id", "file_order", "photo_sha256", "response_id", f"{binding} AS binding", "raw_response"
+        )
     )
 
 

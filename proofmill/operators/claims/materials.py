@@ -22,7 +22,9 @@ def _with_material_list(claims: DataFrame) -> DataFrame:
     texts = ", ".join(f"raw.{name} AS {name}" for name in _TEXT_FIELDS)
     elements = f"transform({object_elements('materials_json')}, element -> {parsed('element', schema)})"
     typed = f"transform({elements}, raw -> struct(raw.file_id AS file_id, {order} AS file_order, {texts}))"
-    return spread(claims, "claim_id").selectExpr("*", once(f"if({is_json('materials_json')}, {typed}, NULL)") + " AS materials")
+    return spread(claims, "claim_id").selectExpr(
+        "*", once(f"if({is_json('materials_json')}, {typed}, NULL)") + " AS materials"
+    )
 
 
 def _one_row_each(lists: DataFrame, *also: str) -> DataFrame:
@@ -71,7 +73,8 @@ def screen_locators(claims: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFram
 def claim_objects(objects: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
     """The objects at places that a valid locator can name; nothing else is ever hashed or decoded."""
     return in_bucket(objects, bucket).where(
-        "startswith(object_key, 'claims/') AND (object_key LIKE '%/photos/%.jpg' OR object_key LIKE '%/documents/%.png')"
+        "startswith(object_key, 'claims/') AND (object_key LIKE '%/photos/%.jpg' "
+        "OR object_key LIKE '%/documents/%.png')"
     )
 
 
@@ -82,7 +85,9 @@ def probe_materials(materials: DataFrame, stored: DataFrame) -> DataFrame:
     """
     facts = stored.drop("content").withColumnsRenamed({"object_key": "trusted_key", "sha256": "object_sha256"})
     located = materials.selectExpr("*", "if(locator_valid, object_key, NULL) AS trusted_key")
-    return lookup(located, facts, "trusted_key").selectExpr("* EXCEPT (trusted_key)", "object_sha256 IS NOT NULL AS available")
+    return lookup(located, facts, "trusted_key").selectExpr(
+        "* EXCEPT (trusted_key)", "object_sha256 IS NOT NULL AS available"
+    )
 
 
 def intake_states(claims: DataFrame, objects: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:

@@ -95,7 +95,8 @@ def material_facts(
         .agg(
             *exprs(
                 *(f"count_if({condition}) AS {name}" for name, condition in PACKET_COUNTS.items()),
-                "max(if(kind = 'photo' AND locator_valid, coalesce(quality_score, 0), NULL)) AS best_photo_quality_score",
+                "max(if(kind = 'photo' AND locator_valid, coalesce(quality_score, 0), "
+                "NULL)) AS best_photo_quality_score",
                 f"min(if(kind = 'photo' AND available, {photo}, NULL)) AS primary_photo",
                 f"min(if(kind = 'document' AND available, {document}, NULL)) AS primary_document",
                 f"sort_array(collect_list(if(photo_usable, {photo}, NULL))) AS photos",
@@ -118,7 +119,9 @@ def material_facts(
 
 def photo_requests(facts: DataFrame) -> DataFrame:
     """One model request per photo of each usable packet, bound to the hash of the bytes that were checked."""
-    photos = facts.where("model_input_usable").selectExpr("claim_id", f"{trimmed('description')} AS text", "inline(photos)")
+    photos = facts.where("model_input_usable").selectExpr(
+        "claim_id", f"{trimmed('description')} AS text", "inline(photos)"
+    )
     return photos.selectExpr(
         "claim_id",
         "file_id",

@@ -60,7 +60,9 @@ def page_blocks(split: DataFrame) -> DataFrame:
 
 def crawl_documents(split: DataFrame) -> DataFrame:
     """The blocks of verified, split records as documents. Ids depend only on record and position."""
-    stamped = "concat_ws('-', left(capture_timestamp, 4), substr(capture_timestamp, 5, 2), substr(capture_timestamp, 7, 2))"
+    stamped = (
+        "concat_ws('-', left(capture_timestamp, 4), substr(capture_timestamp, 5, 2), substr(capture_timestamp, 7, 2))"
+    )
     digest = kernel_column(archives.blake2b_hex, "string", "concat(warc_record_id, ':', block_index)", digest_size=12)
     return (
         page_blocks(split)

@@ -79,7 +79,9 @@ def _candidates(blocks: DataFrame, threshold: float, also: str = "true") -> Data
 def _verified(candidates: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     pairs = candidates.distinct()
     for side in ("left", "right"):
-        contents = sketches.selectExpr(f"row_id AS {side}_row", f"set_key AS {side}_set", f"shingles AS {side}_shingles")
+        contents = sketches.selectExpr(
+            f"row_id AS {side}_row", f"set_key AS {side}_set", f"shingles AS {side}_shingles"
+        )
         pairs = lookup(pairs, contents, f"{side}_row", "inner")
     return (
         with_jaccard(pairs, "left_shingles", "right_shingles")
@@ -131,7 +133,9 @@ def bucket_links(collisions: DataFrame, sketches: DataFrame, settings: DedupSett
     if partners <= settings.max_partners:
         rest = _verified(_candidates(unsettled, settings.threshold, _APART), sketches, settings.threshold)
     else:
-        rest = spanning_links(unsettled.groupBy("row_id").agg(*exprs("collect_set(block.block) AS scopes")), sketches, settings)
+        rest = spanning_links(
+            unsettled.groupBy("row_id").agg(*exprs("collect_set(block.block) AS scopes")), sketches, settings
+        )
     return stack(anchored, rest)
 
 

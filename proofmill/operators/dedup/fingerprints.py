@@ -21,7 +21,8 @@ def text_shingles(documents: DataFrame, shingle_size: int = 5) -> DataFrame:
     A text shorter than a shingle is its own single shingle; one without tokens has none.
     """
     run_ahead = quoted(rf"\G(?=((?:[^ ]++ ){{{shingle_size - 1}}}[^ ]++))[^ ]++ ?")
-    shingle_set = f"""CASE WHEN size(tokens) = 0 THEN tokens WHEN size(tokens) < {shingle_size} THEN array(normalized_text)
+    shingle_set = f"""CASE WHEN size(tokens) = 0 THEN tokens
+        WHEN size(tokens) < {shingle_size} THEN array(normalized_text)
         ELSE sort_array(array_distinct(regexp_extract_all(normalized_text, {run_ahead}, 1))) END"""
     return (
         _distinct_bodies(documents)

@@ -10,18 +10,26 @@ from proofmill.scratch import materialize, materialize_measured
 TILE_ROWS = 256
 """The number of rows from each side that meet in one cell of a tiled join, on average."""
 
+_SPLIT_BYTES = 128 * 1024 * 1024
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _scanned_bytes(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(position).stats().sizeInBytes()) for position in range(scans.size()))
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Give every core a share of a scan that has fewer files than the cluster has cores.
+    """Give every core a share of an input that is too small, and in too few files, to reach them all.
 
     Larger inputs are parallel already and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *by)
+    is_narrow = _scanned_bytes(rows) < cores * _SPLIT_BYTES and len(rows.inputFiles()) < cores
+    return rows.repartition(cores, *by) if is_narrow else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -77,7 +85,8 @@ def tiled_self_join(rows: DataFrame, block: Sequence[str], member: str, block_ro
     As in `tiled_join`, a large block is cut into cells, here one per unordered pair of tiles. Both
     sides are the same rows, so they are shuffled only once.
     """
-    cells = rows.selectExpr("*", f"{tile_of(member, block_rows)} AS tile", f"{every_tile(block_rows)} AS other").selectExpr(
+    tiled = rows.selectExpr("*", f"{tile_of(member, block_rows)} AS tile", f"{every_tile(block_rows)} AS other")
+    cells = tiled.selectExpr(
         "* EXCEPT (other)", "least(tile, other) AS low_tile", "greatest(tile, other) AS high_tile"
     )
     met = cells.alias("l").hint("merge").join(cells.alias("r"), [*block, "low_tile", "high_tile"])

@@ -47,7 +47,9 @@ def score_held_out(examples: DataFrame) -> DataFrame:
     probability = f"{float(review_share)}D"
     if 0 < review_share < 1:
         training = examples.where("NOT held_out").selectExpr("measures", "double(label) AS label")
-        model = LogisticRegression(regParam=0.05, tol=1e-4).fit(training.withColumn("features", array_to_vector("measures")))
+        model = LogisticRegression(regParam=0.05, tol=1e-4).fit(
+            training.withColumn("features", array_to_vector("measures"))
+        )
         terms = (f"{weight}D * measures[{position}]" for position, weight in enumerate(model.coefficients))
         probability = f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
     return examples.where("held_out").selectExpr(

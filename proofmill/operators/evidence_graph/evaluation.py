@@ -43,7 +43,9 @@ def confusion_report(labels: DataFrame, predictions: DataFrame, outcomes: Mappin
     """
     key = ["claim_id", "file_id"]
     matched = lookup(labels, predictions.selectExpr(*key, "struct(*) AS predicted"), key)
-    screened = matched.selectExpr(once(f"if(predicted IS NULL, NULL, array({', '.join(outcomes.values())}))") + " AS cells")
+    screened = matched.selectExpr(
+        once(f"if(predicted IS NULL, NULL, array({', '.join(outcomes.values())}))") + " AS cells"
+    )
     metrics = ", ".join(
         f"struct('{name}' AS metric_name, count(cells) AS support, count(*) - count(cells) AS unmatched_label_count, "
         + ", ".join(f"count_if(cells[{position}] = '{cell}') AS {cell}" for cell in _CELLS)

@@ -41,7 +41,9 @@ def photo_evidence(
     """
     photos = files.where("kind = 'photo' AND file_exists").drop("kind", "file_exists", "annotation_key")
     images = stored_photos(objects, bucket)
-    unusual, found = materialize_measured(photos.where(f"NOT {_NAMED_AS_PHOTO}").select("object_key"), "keys", "count(*)")
+    unusual, found = materialize_measured(
+        photos.where(f"NOT {_NAMED_AS_PHOTO}").select("object_key"), "keys", "count(*)"
+    )
     if found:
         others = in_bucket(objects, bucket).where(f"NOT {_NAMED_AS_PHOTO}").select(*images.columns)
         images = images.union(others.join(unusual.distinct(), "object_key", "left_semi"))
@@ -130,7 +132,13 @@ def photo_model_runs(
     )
     latest = latest_responses(log, REPORT_TASK).withColumnsRenamed({"subject_id": key[0], "input_sha256": key[2]})
     runs = awaited.join(latest, key, "left").selectExpr(
-        *awaited.columns, "response_id", "requested_at", "finished_at", f"{LATENCY_MS} AS latency_ms", "error_code", "raw_response"
+        *awaited.columns,
+        "response_id",
+        "requested_at",
+        "finished_at",
+        f"{LATENCY_MS} AS latency_ms",
+        "error_code",
+        "raw_response"
     )
     return parse_damage_reports(runs).drop("raw_response")
 

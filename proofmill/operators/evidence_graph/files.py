@@ -94,4 +94,6 @@ def check_labels(labels: DataFrame, materials: DataFrame) -> DataFrame:
         "bad_list": f"{string_list('damaged_parts_json')} IS NULL OR {string_list('damage_types_json')} IS NULL",
         "blank_audit_field": blank("severity_label", "labeler_id", "labeled_at", "adjudication_status"),
     }
-    return stack(count_violations(lookup(labels, photos, key), checks), count_repeated_keys(labels, key, "duplicate_key"))
+    return stack(
+        count_violations(lookup(labels, photos, key), checks), count_repeated_keys(labels, key, "duplicate_key")
+    )

@@ -33,7 +33,9 @@ class ClaimEvidence:
     runs: DataFrame | None = None
 
 
-def _tasks(rows: DataFrame, kind: str, urgent: str, reason: str, subject: str = "file_id", file: str = "file_id") -> DataFrame:
+def _tasks(
+    rows: DataFrame, kind: str, urgent: str, reason: str, subject: str = "file_id", file: str = "file_id"
+) -> DataFrame:
     return rows.selectExpr(
         "claim_id",
         f"{kind} AS task_type",
@@ -97,7 +99,7 @@ def review_tasks(evidence: ClaimEvidence) -> DataFrame:
                 evidence.runs.where("needs_review"),
                 kind="if(status = 'success', 'photo_damage_review', 'model_output_review')",
                 urgent="NOT vehicle_visible OR confidence < 0.4",
-                reason="concat(concat_ws('; ', concat('The finding has confidence ', confidence), uncertainty_reasons), '.')",
+                reason="concat_ws('; ', 'The finding has confidence ' || confidence, uncertainty_reasons) || '.'",
                 subject="if(status = 'success', file_id, run_id)",
             )
         )
@@ -121,7 +123,10 @@ def claim_summary(evidence: ClaimEvidence, tasks: DataFrame) -> DataFrame:
         "count_if(task_type = 'document_field_review') AS document_review_count",
     )
     status = first_match(
-        {"missing_required_materials": "photo_count = 0 OR document_count = 0", "needs_review": "review_task_count > 0"},
+        {
+            "missing_required_materials": "photo_count = 0 OR document_count = 0",
+            "needs_review": "review_task_count > 0",
+        },
         "complete",
     )
     counts = _file_counts(evidence, tasks.select("claim_id", "task_type"), also=task_counts)

@@ -112,9 +112,14 @@ def case_states(cases: DataFrame, evidence: DataFrame, fresh_days: int = FRESH_D
             "count_if(disputed AND fact IS NOT NULL) AS conflict_count",
         )
     )
-    gaps = all_matches({kind: f"array_contains(required_types, '{kind}') AND has_{kind} IS NOT TRUE" for kind in MODALITIES})
+    gaps = all_matches(
+        {kind: f"array_contains(required_types, '{kind}') AND has_{kind} IS NOT TRUE" for kind in MODALITIES}
+    )
     state = first_match(
-        {"blocked": "missing_evidence_count + conflict_count + risk_count > 0", "needs_review": "stale_evidence_count > 0"},
+        {
+            "blocked": "missing_evidence_count + conflict_count + risk_count > 0",
+            "needs_review": "stale_evidence_count > 0",
+        },
         "ready",
     )
     return (
@@ -170,7 +175,14 @@ def whole_contexts(pages: DataFrame) -> DataFrame:
 
 def review_queue(states: DataFrame) -> DataFrame:
     """The cases that are not ready, numbered in working order: blocked ones first, then by id."""
-    details = ["account_id", "review_state", "missing_evidence_count", "conflict_count", "stale_evidence_count", "risk_count"]
+    details = [
+        "account_id",
+        "review_state",
+        "missing_evidence_count",
+        "conflict_count",
+        "stale_evidence_count",
+        "risk_count",
+    ]
     waiting = materialize(states.where("review_state != 'ready'").select("case_id", *details), "waiting-cases")
     numbered = number_rows(waiting, ["review_state != 'blocked'", "case_id"], "queue_position")
     return numbered.select("case_id", "queue_position", *details)

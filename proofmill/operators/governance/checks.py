@@ -60,7 +60,10 @@ def _case_relations(cases: DataFrame, links: DataFrame) -> DataFrame:
 
 def _asset_relations(links: DataFrame, catalog: DataFrame) -> DataFrame:
     per_asset = (
-        stack(catalog.selectExpr("record_id AS asset_id", "true AS is_asset"), links.selectExpr("asset_id", "false AS is_asset"))
+        stack(
+            catalog.selectExpr("record_id AS asset_id", "true AS is_asset"),
+            links.selectExpr("asset_id", "false AS is_asset"),
+        )
         .groupBy("asset_id")
         .agg(*exprs("count_if(is_asset AND asset_id IS NOT NULL) AS assets", "count_if(NOT is_asset) AS links"))
     )

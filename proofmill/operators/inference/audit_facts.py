@@ -37,9 +37,13 @@ def validate_audit_facts(responses: DataFrame) -> DataFrame:
             "no_reply": "raw_response IS NULL",
             "not_one_json_object": f"NOT ({opens_object('json')} AND {is_json('json')})",
             "wrong_keys": f"sort_array(json_object_keys(json)) != array({', '.join(map(quoted, sorted(_READERS)))})",
-            "unknown_document_type": f"NOT {one_of('read.document_type', ('recommendation_record', 'committee_minutes'))}",
+            "unknown_document_type": (
+                f"NOT {one_of('read.document_type', ('recommendation_record', 'committee_minutes'))}"
+            ),
             "bad_expert_id": f"NOT {matches('read.expert_id', 'EXP-[0-9]{3}')}",
-            "bad_quote": f"{blank('read.evidence_quote')} OR {one_of('lower(read.evidence_quote)', _PLACEHOLDER_QUOTES)}",
+            "bad_quote": (
+                f"{blank('read.evidence_quote')} OR {one_of('lower(read.evidence_quote)', _PLACEHOLDER_QUOTES)}"
+            ),
             "bad_confidence": "(read.confidence BETWEEN 0 AND 1) IS NOT TRUE",
             "bad_recommendation": f"""read.document_type = 'recommendation_record' AND (
                 {blank('read.supplier_name')} OR read.recommended IS NULL

@@ -105,7 +105,9 @@ def repair_damage_reports(responses: DataFrame) -> DataFrame:
         return f"lower({trimmed(f'given.{name}.text')})"
 
     def flag(name: str) -> str:
-        return f"coalesce({as_number(f'given.{name}.value')} != 0, {_from_words(word(name), _TRUE_WORDS, _FALSE_WORDS)})"
+        return (
+            f"coalesce({as_number(f'given.{name}.value')} != 0, {_from_words(word(name), _TRUE_WORDS, _FALSE_WORDS)})"
+        )
 
     def items(name: str) -> str:
         is_array = f"startswith(schema_of_variant(given.{name}.value), 'ARRAY')"

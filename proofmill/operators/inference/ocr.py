@@ -81,7 +81,8 @@ def form_fields(documents: DataFrame) -> DataFrame:
     nearest = f"""array_min(transform(
         filter(state.free, other -> other.left >= label.right - {_OVERLAP_PIXELS}
             AND abs(other.middle - label.middle) <= greatest(other.height, label.height) * {_ROW_TOLERANCE}D),
-        other -> struct(abs(other.middle - label.middle), other.left, other.position AS position, other.text AS text)))"""
+        other -> struct(
+            abs(other.middle - label.middle), other.left, other.position AS position, other.text AS text)))"""
     readings = f"""aggregate(
         filter(placed, line -> line.field IS NOT NULL AND {inline_value} = ''),
         struct(

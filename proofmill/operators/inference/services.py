@@ -71,7 +71,7 @@ def recognize_scans(
 
     def read(engine: Callable[[], OcrEngine], content: bytes) -> tuple:
         try:
-            decoder(content)
+            decoder(content, False)
         except ValueError:
             return "image_decode_failed", []
         recognize = engine()
@@ -108,11 +108,16 @@ def scan_documents(lines: DataFrame) -> DataFrame:
     )
 
 
-def attach_images(requests: DataFrame, objects: DataFrame, bucket: str) -> DataFrame:
-    """Add the `image` at each request's `object_key`. Fails if it no longer has the `input_sha256`."""
-    changed = "raise_error(concat('the stored bytes of ', object_key, ' no longer match their recorded hash'))"
-    joined = lookup(requests, in_bucket(objects, bucket), "object_key")
-    return joined.selectExpr(*requests.columns, f"if(sha256 = input_sha256, content, {changed}) AS image")
+def attach_images(
+    requests: DataFrame, objects: DataFrame, bucket: str, recorded_hash: str = "input_sha256"
+) -> DataFrame:
+    """Add the `image` at each request's `object_key`. Fails if it no longer has the recorded hash."""
+    complaint = "concat('the stored bytes of ', object_key, ' no longer match their recorded hash')"
+    return (
+        lookup(requests, in_bucket(objects, bucket), "object_key")
+        .where(f"assert_true(sha256 <=> {recorded_hash}, {complaint}) IS NULL")
+        .selectExpr(*requests.columns, "content AS image")
+    )
 
 
 def _call(client: ModelClient, settings: ModelSettings, prompt: str, image: bytes) -> tuple:

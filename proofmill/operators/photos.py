@@ -54,14 +54,14 @@ class UsabilityRules:
     min_score: float = 0.40
 
 
-def _measured(images: DataFrame, decoder: Decoder, *extras: str) -> DataFrame:
-    measures = kernel_column(measure_images, _MEASURES, "content", extras=extras, decoder=decoder)
+def _measured(images: DataFrame, decoder: Decoder, *extras: str, upright: bool) -> DataFrame:
+    measures = kernel_column(measure_images, _MEASURES, "content", extras=extras, decoder=decoder, upright=upright)
     return spread(images, "object_key").withColumn("image", measures).drop("content")
 
 
 def photo_metrics(images: DataFrame, decoder: Decoder = decode_grey) -> DataFrame:
     """Replace each object's `content` by its size, brightness, contrast, blur and perceptual hash."""
-    return _measured(images, decoder, "blur_score", "perceptual_hash").selectExpr(
+    return _measured(images, decoder, "blur_score", "perceptual_hash", upright=True).selectExpr(
         "* EXCEPT (image)",
         "image.width IS NOT NULL AS decode_ok",
         "coalesce(image.width, 0) AS image_width",
@@ -129,7 +129,7 @@ def photo_usability(
         }
     )
     return (
-        _measured(images, decoder, "sharpness")
+        _measured(images, decoder, "sharpness", upright=False)
         .select("*", "image.*")
         .selectExpr(
             *(column for column in images.columns if column != "content"),

@@ -66,10 +66,16 @@ def run(
         )
         per_modality = ", ".join(f"'{modality}', count_if(modality = '{modality}')" for modality in MODALITIES)
         totals = verified.agg(
-            *exprs("count(*) AS asset_count", "coalesce(sum(byte_size), 0) AS total_bytes", f"map({per_modality}) AS modalities")
+            *exprs(
+                "count(*) AS asset_count",
+                "coalesce(sum(byte_size), 0) AS total_bytes",
+                f"map({per_modality}) AS modalities",
+            )
         )
         digests, counts = run_together(
-            spark, lambda: digest_inputs(spark, {"source_list": catalog, "catalog": release.path("catalog")}), totals.first
+            spark,
+            lambda: digest_inputs(spark, {"source_list": catalog, "catalog": release.path("catalog")}),
+            totals.first
         )
         return release.publish("asset_snapshot", **digests, **counts.asDict())
 

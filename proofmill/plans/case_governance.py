@@ -73,11 +73,17 @@ def run(
         bad_links = evidence.screen_links(links, sound, assets, every_row=True).where("problem IS NOT NULL")
         bad_assets = payloads.resolve_payloads(catalog, objects).where("status != 'ok'")
         release = new_release(spark, output).write(
-            parquet={"agent_context": cases.agent_context(states, rollup), "asset_features": assets, "evidence_features": usable},
+            parquet={
+                "agent_context": cases.agent_context(states, rollup),
+                "asset_features": assets,
+                "evidence_features": usable,
+            },
             csv={
                 "quarantined_links": bad_links.select(*links.columns, "problem"),
                 "quarantined_assets": bad_assets.select("record_id", "modality", "content_path", "status"),
-                "quarantined_cases": evidence.screen_cases(tables["cases"], every_row=True).where("problem IS NOT NULL"),
+                "quarantined_cases": evidence.screen_cases(tables["cases"], every_row=True).where(
+                    "problem IS NOT NULL"
+                ),
                 "evidence_gaps": cases.evidence_gaps(sound, usable),
                 "evidence_conflicts": conflicts,
                 "review_queue": cases.review_queue(states),

@@ -48,7 +48,9 @@ def run(
         trusted = materials.screen_locators(snapshot, bucket).where("locator_valid")
         objects = open_objects(spark, store, trusted)
         ocr_lines = services.ocr_lines(objects, trusted.where("kind = 'document'"))
-        facts = materialize(packets.material_facts(snapshot, objects, ocr_lines, options.packet, services.decoder), "packets")
+        facts = materialize(
+            packets.material_facts(snapshot, objects, ocr_lines, options.packet, services.decoder), "packets"
+        )
 
         requests = packets.photo_requests(facts)
         keyed = requests.withColumnsRenamed({"claim_id": "subject_id", "photo_sha256": "input_sha256"})

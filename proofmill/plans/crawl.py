@@ -34,7 +34,9 @@ def _read_pages(ranges: DataFrame, archives: Source, options: CrawlOptions) -> D
         fetched = records.cut_ranges(ranges, read_table(ranges.sparkSession, archives, STORED_OBJECTS))
     else:
         fetched = records.fetch_ranges(ranges, archives)
-    return materialize(blocks.split_pages(records.verify_records(fetched, options.max_html_bytes), options.blocks), "pages")
+    return materialize(
+        blocks.split_pages(records.verify_records(fetched, options.max_html_bytes), options.blocks), "pages"
+    )
 
 
 def _failed_ranges(pages: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ _SCHEMAS = {
     "evidence_nodes": """node_id string, claim_id string, node_type string, source_file_id string,
         requires_human_confirmation boolean, created_by string, payload_json string""",
     "claim_summary": """claim_id string, file_count bigint, photo_count bigint, document_count bigint,
-        review_task_count bigint, photo_review_count bigint, document_review_count bigint, claim_packet_status string""",
+        review_task_count bigint, photo_review_count bigint, document_review_count bigint,
+        claim_packet_status string""",
     "photo_model_runs": """run_id string, claim_id string, file_id string, status string, input_image_sha256 string,
         response_id string, requested_at timestamp, finished_at timestamp, latency_ms double, error_code string""",
     "photo_damage_evidence": """run_id string, claim_id string, file_id string, status string, vehicle_visible boolean,
@@ -91,18 +92,24 @@ def run(
     with scratch_scope(spark):
         materials = materialize(claim_materials(claims), "materials")
         wanted = materials.where(f"bucket = {quoted(options.bucket)}")
-        objects = open_objects(spark, store, wanted.selectExpr("bucket", "explode(array(object_key, annotation_key)) AS object_key"))
+        objects = open_objects(
+            spark, store, wanted.selectExpr("bucket", "explode(array(object_key, annotation_key)) AS object_key")
+        )
         inventory, input_report = run_together(
             spark,
             lambda: materialize(files.file_inventory(materials, objects, options.bucket), "files"),
             lambda: _check_inputs(materials, objects, labels, options),
         )
         (photos, runs), (documents, spans) = run_together(
-            spark, lambda: _photo_branch(inventory, objects, options, services), lambda: _form_branch(inventory, objects, options)
+            spark,
+            lambda: _photo_branch(inventory, objects, options, services),
+            lambda: _form_branch(inventory, objects, options)
         )
         found = ClaimEvidence(claims, inventory, photos, spans, runs)
         tables = _output_tables(found, labels, services.model.model)
-        output_report, quality = run_together(spark, lambda: _check_outputs(found, tables), quality_summary(photos).first)
+        output_report, quality = run_together(
+            spark, lambda: _check_outputs(found, tables), quality_summary(photos).first
+        )
 
         quarantine = {
             "quarantined_materials": files.unusable_materials(materials),
@@ -112,7 +119,9 @@ def run(
         release.write(jsonl={name: release.table(name) for name in tables})
         (release.folder / "validation_report.json").write_json({"inputs": input_report, "outputs": output_report})
         model = None if runs is None else {**asdict(services.model), "prompt_version": evidence.PROMPT_VERSION}
-        return release.publish("evidence_graph", parameters=asdict(options), model=model, photo_quality=quality.asDict())
+        return release.publish(
+            "evidence_graph", parameters=asdict(options), model=model, photo_quality=quality.asDict()
+        )
 
 
 def _check_inputs(materials: DataFrame, objects: DataFrame, labels: DataFrame | None, options: GraphOptions) -> dict:
@@ -127,11 +136,17 @@ def _check_inputs(materials: DataFrame, objects: DataFrame, labels: DataFrame |
 def _photo_branch(
     inventory: DataFrame, objects: DataFrame, options: GraphOptions, services: Services
 ) -> tuple[DataFrame, DataFrame | None]:
-    photos = materialize(evidence.photo_evidence(inventory, objects, options.rules, options.bucket, services.decoder), "photos")
+    photos = materialize(
+        evidence.photo_evidence(inventory, objects, options.rules, options.bucket, services.decoder), "photos"
+    )
     if options.profile == "baseline":
         return photos, None
     requests = photos.where("decode_ok").selectExpr(
-        "claim_id AS subject_id", "file_id", "sha256 AS input_sha256", "object_key", f"{quoted(REPORT_PROMPT)} AS prompt_text"
+        "claim_id AS subject_id",
+        "file_id",
+        "sha256 AS input_sha256",
+        "object_key",
+        f"{quoted(REPORT_PROMPT)} AS prompt_text"
     )
     log = services.responses(REPORT_TASK, requests, objects, options.bucket)
     runs = materialize(evidence.photo_model_runs(photos, log), "model-runs")
@@ -176,5 +191,7 @@ def _check_outputs(found: ClaimEvidence, tables: dict[str, DataFrame]) -> dict:
         count_unmatched_keys(found.photos, stored_photos, "file_id", "not_one_row_per_photo"),
     ]
     if found.runs is not None:
-        coverage.append(count_unmatched_keys(found.runs, found.photos.where("decode_ok"), "file_id", "not_one_run_per_photo"))
+        coverage.append(
+            count_unmatched_keys(found.runs, found.photos.where("decode_ok"), "file_id", "not_one_run_per_photo")
+        )
     return require_no_violations(stack(*coverage), "the evidence tables")

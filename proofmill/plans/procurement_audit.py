@@ -27,14 +27,19 @@ class AuditOptions:
     strict: bool = False
 
 
-def gather_responses(requests: DataFrame, objects: DataFrame, services: Services, bucket: str = EVIDENCE_BUCKET) -> DataFrame:
+def gather_responses(
+    requests: DataFrame, objects: DataFrame, services: Services, bucket: str = EVIDENCE_BUCKET
+) -> DataFrame:
     """The response log, after asking about each file that lacks acceptable facts, and once more strictly.
 
     An attempt that already has a reply on record is not made again. `requests` is read several times.
     """
     log = services.recorded_responses(requests.sparkSession)
-    for attempt, addition in zip(conflicts.ATTEMPTS, ("", STRICTER_RETRY)) if services.model_client else ():
-        waiting = requests.join(conflicts.conflict_facts(requests, log), ["project_id", "file_id"], "left_anti").selectExpr(
+    if services.model_client is None:
+        return log
+    for attempt, addition in zip(conflicts.ATTEMPTS, ("", STRICTER_RETRY)):
+        settled = conflicts.conflict_facts(requests, log)
+        waiting = requests.join(settled, ["project_id", "file_id"], "left_anti").selectExpr(
             f"'{AUDIT_TASK}' AS task",
             "project_id AS subject_id",
             "file_id",
@@ -49,6 +54,28 @@ def gather_responses(requests: DataFrame, objects: DataFrame, services: Services
     return log
 
 
+def _extract_facts(
+    projects: DataFrame, store: Source, services: Services, options: AuditOptions
+) -> tuple[DataFrame, DataFrame]:
+    """The accepted facts from the scans of valid projects, and the scans that gave none."""
+    scans = conflicts.evidence_files(projects)
+    objects = open_objects(projects.sparkSession, store, scans)
+    ocr_lines = services.ocr_lines(objects, scans, tolerant=True)
+    files = conflicts.screen_evidence(projects, objects, ocr_lines, options.min_ocr_confidence, options.bucket)
+    files = materialize(files, "files")
+    if options.strict:
+        unreadable = files.where("problem IS NOT NULL").select("project_id", "file_id", "problem")
+        require_empty(unreadable, "some scans cannot be read")
+
+    requests = conflicts.evidence_requests(files)
+    log = gather_responses(requests, objects, services, options.bucket)
+    facts = materialize(conflicts.conflict_facts(requests, log), "facts")
+    unanswered = conflicts.unanswered_files(files, facts)
+    if options.strict:
+        require_empty(unanswered, "some scans gave no acceptable facts")
+    return facts, unanswered
+
+
 def run(
     spark: SparkSession,
     projects: Source,
@@ -59,25 +86,13 @@ def run(
     options: AuditOptions = AuditOptions(),
 ) -> Release:
     """Publish `audit_findings` and one `audit_summary` row per valid tender, as JSON lines."""
-    scores = read_table(spark, scores, EXPERT_SCORES)
+    projects, scores = read_table(spark, projects, AUDIT_PROJECTS), read_table(spark, scores, EXPERT_SCORES)
     with scratch_scope(spark):
-        checked = materialize(checks.check_projects(read_table(spark, projects, AUDIT_PROJECTS), scores, options.bucket), "projects")
+        checked = materialize(checks.check_projects(projects, scores, options.bucket), "projects")
         if options.strict:
             checks.require_valid_projects(checked)
         valid = checked.where("valid")
-
-        scans = conflicts.evidence_files(valid)
-        objects = open_objects(spark, store, scans)
-        ocr_lines = services.ocr_lines(objects, scans, tolerant=True)
-        files = materialize(conflicts.screen_evidence(valid, objects, ocr_lines, options.min_ocr_confidence, options.bucket), "files")
-        if options.strict:
-            require_empty(files.where("problem IS NOT NULL").select("project_id", "file_id", "problem"), "some scans cannot be read")
-
-        requests = conflicts.evidence_requests(files)
-        facts = materialize(conflicts.conflict_facts(requests, gather_responses(requests, objects, services, options.bucket)), "facts")
-        unanswered = conflicts.unanswered_files(files, facts)
-        if options.strict:
-            require_empty(unanswered, "some scans gave no acceptable facts")
+        facts, unanswered = _extract_facts(valid, store, services, options)
 
         signals = conflicts.conflict_signals(facts, valid)
         metrics = materialize(findings.conflict_metrics(signals, stage_scores(scores, valid), valid), "metrics")

@@ -73,4 +73,6 @@ class Services:
             return recorded
         answered = latest_responses(recorded, task).where("raw_response IS NOT NULL")
         unanswered = requests.join(answered, list(REQUEST_KEY[1:]), "left_anti")
-        return recorded.unionByName(self.ask(unanswered.selectExpr("*", f"'{task}' AS task", "1 AS attempt"), objects, bucket))
+        return recorded.unionByName(
+            self.ask(unanswered.selectExpr("*", f"'{task}' AS task", "1 AS attempt"), objects, bucket)
+        )

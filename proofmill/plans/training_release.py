@@ -52,4 +52,6 @@ def run(
                 ),
             },
         )
-        return release.publish("training_release", inputs=inputs, snapshot_verified=pin is not None, policy=asdict(policy))
+        return release.publish(
+            "training_release", inputs=inputs, snapshot_verified=pin is not None, policy=asdict(policy)
+        )

@@ -83,10 +83,14 @@ def _gate_pairing(sketches: DataFrame, options: DedupOptions) -> tuple[DataFrame
     return sizes, budget, banding.require_within_budget(budget) | band_rows.get | {"collision_bucket_rows": buckets}
 
 
-def write_deduplicated(documents: DataFrame, output: str, options: DedupOptions, expected: Mapping[str, Any]) -> Release:
+def write_deduplicated(
+    documents: DataFrame, output: str, options: DedupOptions, expected: Mapping[str, Any]
+) -> Release:
     """Cluster the documents, check the counts, and write all tables to a release that is not yet published."""
     spark, settings = documents.sparkSession, options.settings
-    corpus = Corpus(documents, settings, ("crawled_at", "source", "domain", "warc_record_id", "capture_url"), signatures=True)
+    corpus = Corpus(
+        documents, settings, ("crawled_at", "source", "domain", "warc_record_id", "capture_url"), signatures=True
+    )
     sizes, budget, counts = _gate_pairing(corpus.sketches, options)
 
     candidates, duplicates = corpus.candidates, corpus.duplicates

@@ -43,7 +43,8 @@ def profile_audio(spark: SparkSession, folder: str) -> DataFrame:
 
 def asset_feature_records(spark: SparkSession, folder: str) -> DataFrame:
     """All modalities in one typed table, with the licence check and the release decision."""
-    return profiles.feature_records(_usable(spark, folder)).drop("source_uri", "split", "mime_type", "metadata_json")
+    features = profiles.feature_records(_usable(spark, folder))
+    return features.drop("source_uri", "split", "mime_type", "feature_json", "metadata_json")
 
 
 def modality_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proofmill.operators.claims import decisions, materials, packets
+from proofmill.operators.claims import TRUSTED_BUCKET, decisions, materials, packets
+from proofmill.operators.inference.services import attach_images
 from proofmill.scratch import materialize
 from proofmill.sources.tables import CLAIMS, MODEL_RESPONSES, OCR_LINES, STORED_OBJECTS
 
@@ -37,7 +38,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each claim form is legible, complete and belongs to its claim."""
     documents = _probed(spark, folder).where("kind = 'document' AND available")
     return packets.screen_documents(documents, OCR_LINES.load(spark, folder)).select(
-        "claim_id", "file_id", "ocr_confidence", "missing_fields", "claim_number_matches", "failure_reasons", "document_usable"
+        "claim_id",
+        "file_id",
+        "ocr_confidence",
+        "missing_fields",
+        "claim_number_matches",
+        "failure_reasons",
+        "document_usable"
     )
 
 
@@ -50,13 +57,15 @@ def material_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def photo_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """One model request per photo of each complete, usable packet."""
-    return packets.photo_requests(_packets(spark, folder))
+    """One model request per photo of each complete, usable packet. Fails if a photo has changed meanwhile."""
+    requests = packets.photo_requests(_packets(spark, folder))
+    return attach_images(requests, STORED_OBJECTS.load(spark, folder), TRUSTED_BUCKET, "photo_sha256").drop("image")
 
 
 def bind_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The recorded reply for each awaited photo, showing which calls are stale or still to be made."""
-    return decisions.bind_responses(photo_requests(spark, folder), MODEL_RESPONSES.load(spark, folder))
+    requests = packets.photo_requests(_packets(spark, folder))
+    return decisions.bind_responses(requests, MODEL_RESPONSES.load(spark, folder))
 
 
 def damage_facts(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,4 +110,6 @@ def damage_model_eval(spark: SparkSession, folder: str) -> DataFrame:
 
 def photo_review_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """A learnt review probability beside the rules' score, for the photos of held-out claims."""
-    return classifier.score_held_out(classifier.labelled_examples(_photos(spark, folder), PHOTO_LABELS.load(spark, folder)))
+    return classifier.score_held_out(
+        classifier.labelled_examples(_photos(spark, folder), PHOTO_LABELS.load(spark, folder))
+    )

@@ -24,7 +24,8 @@ _MANIFEST_ERRORS = counted(
     unsupported_media="materials WHERE coalesce(media_type, '') NOT IN ('image/jpeg', 'image/png')",
     absolute_path="materials WHERE object_key LIKE '/%'",
     missing_file=f"materials WHERE NOT {blank('object_key')} AND object_key NOT LIKE '/%' AND content IS NULL",
-    missing_annotation=f"materials WHERE media_type = 'image/png' AND ({blank('annotation_key')} OR annotation IS NULL)",
+    missing_annotation=f"""materials WHERE media_type = 'image/png'
+        AND ({blank('annotation_key')} OR annotation IS NULL)""",
     duplicate_file_id=repeated(f"(FROM materials WHERE NOT {blank('file_id')})", "file_id"),
 )
 

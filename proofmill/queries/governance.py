@@ -19,7 +19,9 @@ def _cases_and_evidence(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
 
 def check_evidence_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Integrity violations in cases, requirements, links and the catalog."""
-    return checks.check_sources(*(table.load(spark, folder) for table in (BUSINESS_CASES, EVIDENCE_LINKS, MEDIA_ASSETS)))
+    return checks.check_sources(
+        *(table.load(spark, folder) for table in (BUSINESS_CASES, EVIDENCE_LINKS, MEDIA_ASSETS))
+    )
 
 
 def linked_asset_features(spark: SparkSession, folder: str) -> DataFrame:

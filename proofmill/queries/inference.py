@@ -43,7 +43,12 @@ def validate_damage_responses(spark: SparkSession, folder: str) -> DataFrame:
 def classify_damage(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each assessment shows clear damage, clearly none, or neither."""
     return classify_assessments(validate_damage_responses(spark, folder)).select(
-        "response_id", "meaningful_parts", "meaningful_types", "blocking_limitation_count", "positive_result", "negative_result"
+        "response_id",
+        "meaningful_parts",
+        "meaningful_types",
+        "blocking_limitation_count",
+        "positive_result",
+        "negative_result"
     )
 
 

@@ -78,7 +78,9 @@ def training_data_release(spark: SparkSession, folder: str) -> DataFrame:
     """The assets that are fit for a training release."""
     release = training_release.run(spark, *_paths(spark, folder, tables.MEDIA_ASSETS, tables.STORED_OBJECTS))
     measures = ("content_sha256", "byte_size", "token_count", "quality_score")
-    return release.table("training_release").select("record_id", "modality", "split", "license_id", "source_uri", *measures)
+    return release.table("training_release").select(
+        "record_id", "modality", "split", "license_id", "source_uri", *measures
+    )
 
 
 def case_evidence_governance(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,9 @@ def stream_claim_intake(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_evidence_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The contradicting assertions among the arrived links."""
-    return monitors.evidence_conflicts(_arriving(spark, folder, EVIDENCE_LINKS), scratch_path(spark, "conflicts")).catch_up()
+    return monitors.evidence_conflicts(
+        _arriving(spark, folder, EVIDENCE_LINKS), scratch_path(spark, "conflicts")
+    ).catch_up()
 
 
 def stream_response_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,4 +32,6 @@ def stream_response_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_model_error_budget(spark: SparkSession, folder: str) -> DataFrame:
     """The damage model's daily failures, parse errors and latency."""
-    return monitors.model_error_budget(_arriving(spark, folder, MODEL_RESPONSES), scratch_path(spark, "errors")).catch_up()
+    return (
+        monitors.model_error_budget(_arriving(spark, folder, MODEL_RESPONSES), scratch_path(spark, "errors")).catch_up()
+    )

@@ -70,7 +70,9 @@ def read_documents(spark: SparkSession, source: Source) -> DataFrame:
 def read_links(spark: SparkSession, source: Source) -> DataFrame:
     """Evidence links with `observed_at` as a date: null unless it is a real day written yyyy-MM-dd."""
     links = read_table(spark, source, EVIDENCE_LINKS)
-    return links.selectExpr(*(f"{iso_date(name)} AS {name}" if name == "observed_at" else name for name in links.columns))
+    return links.selectExpr(
+        *(f"{iso_date(name)} AS {name}" if name == "observed_at" else name for name in links.columns)
+    )
 
 
 def read_labels(spark: SparkSession, source: Source) -> DataFrame:

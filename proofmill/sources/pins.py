@@ -52,7 +52,9 @@ def digest_inputs(spark: SparkSession, sources: Mapping[str, Source | None]) ->
 
 def require_expected(found: Mapping, expected: Mapping, subject: str) -> None:
     """Fail, listing every difference, unless each expected value was found."""
-    differences = [f"{name} is {found.get(name)!r}, not {value!r}" for name, value in expected.items() if found.get(name) != value]
+    differences = [
+        f"{name} is {found.get(name)!r}, not {value!r}" for name, value in expected.items() if found.get(name) != value
+    ]
     if differences:
         raise DataQualityError(f"{subject} differs from its pins: {'; '.join(differences)}")
 
@@ -62,6 +64,8 @@ def verify_pin(spark: SparkSession, source: Source, table: Table, pin: Pin, dige
     expected = {"sha256": pin.sha256 and pin.sha256.lower(), "bytes": pin.bytes}
     require_expected(digest, {name: value for name, value in expected.items() if value is not None}, table.name)
     if pin.columns is not None:
-        require_expected({"columns": read_raw(spark, source, table).columns}, {"columns": list(pin.columns)}, table.name)
+        require_expected(
+            {"columns": read_raw(spark, source, table).columns}, {"columns": list(pin.columns)}, table.name
+        )
     if pin.rows is not None:
         require_expected({"rows": read_raw(spark, source, table).count()}, {"rows": pin.rows}, table.name)

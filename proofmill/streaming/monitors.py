@@ -80,7 +80,10 @@ def evidence_conflicts(links: DataFrame, output: str) -> Monitor:
         .agg(*exprs("collect_set(claim_value) AS asserted"))
     )
     conflicts = facts.where("size(asserted) > 1").selectExpr(
-        "case_id", "claim_key", "bigint(size(asserted)) AS distinct_values", "array_join(sort_array(asserted), ', ') AS claim_values"
+        "case_id",
+        "claim_key",
+        "bigint(size(asserted)) AS distinct_values",
+        "array_join(sort_array(asserted), ', ') AS claim_values"
     )
     return _upserting(conflicts, output, "case_id", "claim_key")
 
@@ -118,7 +121,10 @@ def model_error_budget(responses: DataFrame, output: str) -> Monitor:
         .agg(
             *exprs(
                 "count(*) AS calls",
-                *(f"count_if(status = '{status}') AS {status}_calls" for status in ("success", "parse_error", "failed")),
+                *(
+                    f"count_if(status = '{status}') AS {status}_calls"
+                    for status in ("success", "parse_error", "failed")
+                ),
                 "count_if(status != 'success') / count(*) AS error_rate",
                 "avg(latency_ms) AS mean_latency_ms",
                 "max(latency_ms) AS max_latency_ms",

@@ -10,7 +10,21 @@ from functools import cache
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
-from tests.models.common import blank, bucket, collapse, distinct, exact, grouped, half_up, holding, loads, sha256, size, table, trim
+from tests.models.common import (
+    blank,
+    bucket,
+    collapse,
+    distinct,
+    exact,
+    grouped,
+    half_up,
+    holding,
+    loads,
+    sha256,
+    size,
+    table,
+    trim,
+)
 
 MODALITIES = ("audio", "document", "image", "text")
 
@@ -69,7 +83,9 @@ def profile_documents(folder):
         text, replaced = _decoded(row)
         flags = holding(invalid_utf8=replaced, empty_document=blank(text))
         lines = 0 if blank(text) else len((trim(text) + ".").splitlines())
-        rows.append(row | dict(content_text=trim(text), line_count=lines, risk_flags=flags, quality_score=float(lines > 0)))
+        rows.append(
+            row | dict(content_text=trim(text), line_count=lines, risk_flags=flags, quality_score=float(lines > 0))
+        )
     return rows
 
 
@@ -78,7 +94,9 @@ def profile_texts(folder):
     for row in _usable(folder, "text"):
         text, replaced = _decoded(row)
         flags = holding(invalid_utf8=replaced, text_too_short=_words(text) < 4)
-        measures = dict(content_text=collapse(text), token_count=_words(text), language=metadata(row, "language", "unknown"))
+        measures = dict(
+            content_text=collapse(text), token_count=_words(text), language=metadata(row, "language", "unknown")
+        )
         rows.append(row | measures | dict(risk_flags=flags, quality_score=(1.0, 0.6, 0.2)[len(flags)]))
     return rows
 
@@ -107,7 +125,9 @@ def profile_images(folder):
         sides = _svg_sides(row)
         width, height = sides or (None, None)
         sized = width and height
-        flags = holding(invalid_image=not sides, missing_dimensions=not sized, low_resolution=sized and min(sides) < 512)[:1]
+        flags = holding(
+            invalid_image=not sides, missing_dimensions=not sized, low_resolution=sized and min(sides) < 512
+        )[:1]
         rows.append(row | dict(width=width, height=height, risk_flags=flags, quality_score=0.5 if flags else 1.0))
     return rows
 
@@ -121,7 +141,10 @@ def profile_audio(folder):
             flags, seconds = holding(audio_too_short=seconds < Fraction(5, 1000)), half_up(seconds, 4)
         except (wave.Error, EOFError, ZeroDivisionError):
             rate, seconds, flags = None, None, ["invalid_audio"]
-        rows.append(row | dict(sample_rate=rate, duration_seconds=seconds, risk_flags=flags, quality_score=0.5 if flags else 1.0))
+        rows.append(
+            row
+            | dict(sample_rate=rate, duration_seconds=seconds, risk_flags=flags, quality_score=0.5 if flags else 1.0)
+        )
     return rows
 
 
@@ -136,7 +159,9 @@ def asset_feature_records(folder):
             row
             | dict(license_id=row["license_id"] or "", content_text=text, token_count=_words(text), risk_flags=flags)
             | dict(quality_score=score, decision="accepted" if score >= 0.8 and not flags else "rejected")
-            | dict(media_metrics={name: row.get(name) for name in ("width", "height", "duration_seconds", "sample_rate")})
+            | dict(
+                media_metrics={name: row.get(name) for name in ("width", "height", "duration_seconds", "sample_rate")}
+            )
         )
     return rows
 
@@ -174,9 +199,13 @@ def verify_asset_snapshot(folder):
         )
         found.append((row["record_id"], path, statuses[0], stored))
     named = {path for _, path, _, _ in found}
-    found += [(None, key, "unlisted", stored) for key, stored in bucket(folder, "asset-store").items() if key not in named]
+    found += [
+        (None, key, "unlisted", stored) for key, stored in bucket(folder, "asset-store").items() if key not in named
+    ]
     return [
-        dict(record_id=record_id, object_key=key, status=status, actual_sha256=sha256(stored), actual_bytes=size(stored))
+        dict(
+            record_id=record_id, object_key=key, status=status, actual_sha256=sha256(stored), actual_bytes=size(stored)
+        )
         for record_id, key, status, stored in found
     ]
 

@@ -89,7 +89,12 @@ def award_impact(folder):
         for expert in grouped(scores, "expert_id"):
             for other_cost, other in _standings([row for row in scores if row["expert_id"] != expert])[:1]:
                 rows.append(
-                    dict(project_id=project_id, expert_id=expert, computed_winner=winner, winner_average=half_up(-cost, 4))
+                    dict(
+                        project_id=project_id,
+                        expert_id=expert,
+                        computed_winner=winner,
+                        winner_average=half_up(-cost, 4),
+                    )
                     | dict(winner_without_expert=other, average_without_expert=half_up(-other_cost, 4))
                     | dict(award_changed=other != winner)
                 )
@@ -103,9 +108,18 @@ def diff_expected_winners(folder):
     for project_id in {*declared, *scored}:
         standings, expected = _standings(scored[project_id]), declared.get(project_id)
         best = [supplier for cost, supplier in standings if cost == standings[0][0]]
-        differences = holding(unexpected=expected is None, missing=not best, duplicate=len(best) > 1, different=best != [expected])
+        differences = holding(
+            unexpected=expected is None, missing=not best, duplicate=len(best) > 1, different=best != [expected]
+        )
         if differences:
-            rows.append(dict(project_id=project_id, difference=differences[0], expected_supplier_id=expected, actual_supplier_ids=best))
+            rows.append(
+                dict(
+                    project_id=project_id,
+                    difference=differences[0],
+                    expected_supplier_id=expected,
+                    actual_supplier_ids=best,
+                )
+            )
     return rows
 
 
@@ -120,7 +134,9 @@ def evidence_requests(folder):
         project
         | file
         | legible[file["object_key"]]
-        | dict(supplier_labels=sorted(trim(name) for row in project["suppliers"] for name in _names(row)), prompt_text=...)
+        | dict(
+            supplier_labels=sorted(trim(name) for row in project["suppliers"] for name in _names(row)), prompt_text=...
+        )
         for project in _valid(folder)
         if all(file["object_key"] in legible for file in project["evidence_files"])
         for file in project["evidence_files"]
@@ -128,9 +144,13 @@ def evidence_requests(folder):
 
 
 def conflict_facts(folder):
-    replies, rows = grouped(inference.validate_audit_facts(folder), "subject_id", "file_id", "input_sha256", "document_type"), []
+    replies, rows = (
+        grouped(inference.validate_audit_facts(folder), "subject_id", "file_id", "input_sha256", "document_type"), []
+    )
     for request in evidence_requests(folder):
-        fitting = replies[request["project_id"], request["file_id"], request["image_sha256"], _DOCUMENT_TYPES[request["role"]]]
+        fitting = replies[
+            request["project_id"], request["file_id"], request["image_sha256"], _DOCUMENT_TYPES[request["role"]]
+        ]
         if timely := [reply for reply in fitting if reply["attempt"] in (1, 2)]:
             rows.append(request | min(timely, key=lambda reply: (reply["attempt"], reply["response_id"])))
     return rows
@@ -175,7 +195,10 @@ def _metrics(folder):
     deviations = grouped(score_deviation(folder), "project_id", "expert_id", "supplier_id")
     impacts = grouped(award_impact(folder), "project_id", "expert_id")
     return [
-        signal | deviation | impact | dict(confidence=min(signal["recommendation_confidence"], signal["minutes_confidence"]))
+        signal
+        | deviation
+        | impact
+        | dict(confidence=min(signal["recommendation_confidence"], signal["minutes_confidence"]))
         for signal in conflict_signals(folder)
         for deviation in deviations[signal["project_id"], signal["expert_id"], signal["related_supplier_id"]]
         for impact in impacts[signal["project_id"], signal["expert_id"]]
@@ -186,13 +209,23 @@ def audit_findings(folder):
     names = "rule_id severity subject_type metric_name metric_value threshold_value evidence_file_ids".split()
     findings = []
     for row in _metrics(folder):
-        if row["confidence"] >= row["ai_min_confidence"] and row["recommended"] and row["participated"] and not row["recused"]:
-            files, bias = [row["recommendation_file_id"], row["minutes_file_id"]], (row["score_delta"], row["score_bias_threshold"])
+        if (
+            row["confidence"] >= row["ai_min_confidence"]
+            and row["recommended"]
+            and row["participated"]
+            and not row["recused"]
+        ):
+            files, bias = [row["recommendation_file_id"], row["minutes_file_id"]], (
+                row["score_delta"],
+                row["score_bias_threshold"],
+            )
             rules = [("EXP-001-conflict-not-recused", "high", "expert", "recused", 0.0, 1.0, files)]
             if row["reaches_threshold"]:
                 rules.append(("EXP-002-score-bias", "medium", "expert", "score_delta_points", *bias, files[:1]))
             if row["award_changed"]:
-                rules.append(("EXP-003-award-impact", "high", "project", "winner_changed_without_expert", 1.0, 1.0, files))
+                rules.append(
+                    ("EXP-003-award-impact", "high", "project", "winner_changed_without_expert", 1.0, 1.0, files)
+                )
             findings += [
                 row
                 | dict(zip(names, rule), finding_id=f"{row['project_id']}:{rule[0]}", subject_id=row[f"{rule[2]}_id"])
@@ -203,7 +236,9 @@ def audit_findings(folder):
 
 
 def procurement_audit(folder):
-    metrics, findings = {row["project_id"]: row for row in _metrics(folder)}, grouped(audit_findings(folder), "project_id")
+    metrics, findings = {row["project_id"]: row for row in _metrics(folder)}, grouped(
+        audit_findings(folder), "project_id"
+    )
     rows = []
     for project in _valid(folder):
         measured, found = metrics.get(project["project_id"], {}), findings[project["project_id"]]
@@ -212,6 +247,9 @@ def procurement_audit(folder):
             project
             | dict(status=holding(insufficient_evidence=unsure, review_required=found, passed=True)[0])
             | dict(finding_count=len(found), high_severity_count=sum(row["severity"] == "high" for row in found))
-            | dict(flagged_expert_id=measured.get("expert_id"), winner_without_flagged_expert=measured.get("winner_without_expert"))
+            | dict(
+                flagged_expert_id=measured.get("expert_id"),
+                winner_without_flagged_expert=measured.get("winner_without_expert"),
+            )
         )
     return rows

@@ -27,7 +27,9 @@ def claim_materials(folder):
         elements = loads(claim["materials_json"])
         for index, element in enumerate(elements if isinstance(elements, list) else []):
             get = element.get if isinstance(element, dict) else {}.get
-            texts = {name: as_text(get(name)) for name in "file_id role media_type bucket object_key annotation_key".split()}
+            texts = {
+                name: as_text(get(name)) for name in "file_id role media_type bucket object_key annotation_key".split()
+            }
             rows.append(claim | texts | dict(material_index=index, file_order=_order(get("file_order"))))
     return rows
 
@@ -65,7 +67,9 @@ def stream_claim_intake(folder):
         complete = len(kinds) == len(materials) and len(set(kinds)) == 2
         rows.append(
             claim
-            | dict(material_count=len(materials), refused_count=refused, absent_count=len(materials) - refused - len(kinds))
+            | dict(
+                material_count=len(materials), refused_count=refused, absent_count=len(materials) - refused - len(kinds)
+            )
             | dict(photo_count=kinds.count("photo"), document_count=kinds.count("document"))
             | dict(intake_state="complete" if complete else "incomplete")
         )
@@ -104,8 +108,14 @@ def material_facts(folder):
         photos = [row | usability(row["content"]) for row in kinds["photo"] if row["available"]]
         forms = judged[claim["claim_id"]]
         scores = [row["quality_score"] for row in photos] + [0.0 for row in kinds["photo"] if row["locator_valid"]]
-        good_photos, good_forms = sum(row["photo_usable"] for row in photos), sum(row["document_usable"] for row in forms)
-        usable = 0 < good_photos == len(kinds["photo"]) and 0 < good_forms == len(kinds["document"]) and not kinds["unsupported"]
+        good_photos, good_forms = sum(row["photo_usable"] for row in photos), sum(
+            row["document_usable"] for row in forms
+        )
+        usable = (
+            0 < good_photos == len(kinds["photo"])
+            and 0 < good_forms == len(kinds["document"])
+            and not kinds["unsupported"]
+        )
         rows.append(
             claim
             | dict(photos=photos, material_count=len(materials), unsupported_material_count=len(kinds["unsupported"]))
@@ -134,15 +144,22 @@ def bind_responses(folder):
     for photo in photo_requests(folder):
         about_file = asked[photo["claim_id"], photo["file_id"]]
         call = inference.latest(row for row in about_file if row["input_sha256"] == photo["photo_sha256"]) or {}
-        binding = holding(answered=call.get("raw_response") is not None, call_failed=call, stale=about_file, missing=True)[0]
-        rows.append(photo | dict(response_id=call.get("response_id"), raw_response=call.get("raw_response"), binding=binding))
+        binding = (
+            holding(answered=call.get("raw_response") is not None, call_failed=call, stale=about_file, missing=True)[0]
+        )
+        rows.append(
+            photo | dict(response_id=call.get("response_id"), raw_response=call.get("raw_response"), binding=binding)
+        )
     return rows
 
 
 def damage_facts(folder):
     rows = []
     for claim, photos in _by_claim(folder, bind_responses(folder)):
-        results = [inference.assessment(photo["raw_response"]) for photo in sorted(photos, key=lambda photo: photo["file_order"])]
+        results = [
+            inference.assessment(photo["raw_response"])
+            for photo in sorted(photos, key=lambda photo: photo["file_order"])
+        ]
         good = [result for result in results if result["status"] == "success"]
         surest = max(good, key=lambda result: result["confidence"], default={})
         rows.append(
@@ -151,7 +168,9 @@ def damage_facts(folder):
             | dict(model_status=holding(not_run=not results, success=good == results, failed=True)[0])
             | {f"{side}_count": sum(result[f"{side}_result"] for result in good) for side in ("positive", "negative")}
             | dict(conflicting_results=len({result["damage_visible"] for result in good}) == 2)
-            | dict(severity_hint=min((r["severity_hint"] for r in good), key=inference.SEVERITIES.index, default="unknown"))
+            | dict(
+                severity_hint=min((r["severity_hint"] for r in good), key=inference.SEVERITIES.index, default="unknown")
+            )
             | dict(damage_confidence=min((result["confidence"] for result in good), default=None))
             | {name: surest.get(name, []) for name in ("damaged_parts", "damage_types")}
             | dict(uncertainty_reasons=[item for result in good for item in result["evidence_limitations"]])
@@ -186,12 +205,16 @@ def decision_signals(folder):
     rows = []
     for packet, damage in zip(material_facts(folder), damage_facts(folder)):
         material, review = _signals(packet, damage)
-        rows.append(damage | material | review | dict(risk_flag_count=sum(review.values()) + damage["conflicting_results"]))
+        rows.append(
+            damage | material | review | dict(risk_flag_count=sum(review.values()) + damage["conflicting_results"])
+        )
     return rows
 
 
 def claim_disposition_publish(folder):
-    codes = dict(unsupported_or_invalid_material="model_input_unusable", damage_has_uncertainty="damage_model_uncertain")
+    codes = dict(
+        unsupported_or_invalid_material="model_input_unusable", damage_has_uncertainty="damage_model_uncertain"
+    )
     codes |= dict(high_severity_risk="high_severity_or_total_loss_risk")
     rows = []
     for packet, damage in zip(material_facts(folder), damage_facts(folder)):

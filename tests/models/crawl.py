@@ -25,7 +25,8 @@ def _faults(row):
         bad_crawl_id=not (row["crawl_id"] or "").startswith("CC-MAIN-"),
         bad_timestamp=not re.fullmatch("[0-9]{14}", row["capture_timestamp"] or ""),
         bad_url=not (is_url(row["target_url"]) and is_url(row["url"])),
-        foreign_file=row["crawl_id"] is None or not (row["warc_filename"] or "").startswith(f"crawl-data/{row['crawl_id']}/"),
+        foreign_file=row["crawl_id"] is None
+        or not (row["warc_filename"] or "").startswith(f"crawl-data/{row['crawl_id']}/"),
         bad_range=row["warc_offset"] is None or row["warc_offset"] < 0 or (row["warc_length"] or 0) <= 0,
         no_digest=not row["digest"],
         not_html_200=(row["status"], row["mime"]) != (200, "text/html"),
@@ -47,7 +48,9 @@ def select_captures(folder):
     selected = []
     for (crawl_id, target), rows in grouped(_usable(folder), "crawl_id", "target_url").items():
         wanted = max(1 if row["wanted_captures"] is None else row["wanted_captures"] for row in rows)
-        ranges = sorted((min(row["capture_timestamp"] for row in same), *key) for key, same in grouped(rows, *RANGE).items())
+        ranges = sorted(
+            (min(row["capture_timestamp"] for row in same), *key) for key, same in grouped(rows, *RANGE).items()
+        )
         for rank, values in enumerate(ranges[: max(wanted, 0)], 1):
             selected.append(
                 dict(zip(("capture_timestamp", *RANGE), values), crawl_id=crawl_id, target_url=target)
@@ -99,7 +102,9 @@ def _verified(row, archive):
 
 @cache
 def read_warc_ranges(folder):
-    archives = {o["object_key"]: o["content"] for o in table(folder, "stored_objects") if o["bucket"] == "crawl-archive"}
+    archives = {
+        o["object_key"]: o["content"] for o in table(folder, "stored_objects") if o["bucket"] == "crawl-archive"
+    }
     unknown = dict.fromkeys(("warc_record_id", "warc_date", "http_content_type", "html_size", "html_sha256"))
     firsts = [
         min(rows, key=lambda row: (row["url"], row["capture_timestamp"], row["digest"]))
@@ -182,7 +187,11 @@ def _documents(records):
         domain = urlsplit(record["url"]).hostname.rstrip(".").removeprefix("www.")
         for block in _blocks(record["html"].decode(errors="replace")):
             digest = blake2b(f"{record['warc_record_id']}:{block['block_index']}".encode(), digest_size=12).hexdigest()
-            yield record | block | dict(doc_id=f"cc-{digest}", domain=domain, crawled_at=crawled_at, capture_url=record["url"])
+            yield (
+                record
+                | block
+                | dict(doc_id=f"cc-{digest}", domain=domain, crawled_at=crawled_at, capture_url=record["url"])
+            )
 
 
 def crawl_block_snapshot(folder):
@@ -200,7 +209,9 @@ def source_records(folder):
     names = """crawl_id target_url capture_url capture_timestamp domain warc_record_id warc_date warc_filename
         warc_offset warc_length warc_digest http_content_type"""
     crawled = (row for row in distinct(table(folder, "web_documents")) if row["warc_record_id"])
-    return [pick(rows[0], names) | dict(text_block_rows=len(rows)) for rows in grouped(crawled, *names.split()).values()]
+    return [
+        pick(rows[0], names) | dict(text_block_rows=len(rows)) for rows in grouped(crawled, *names.split()).values()
+    ]
 
 
 def source_summary(folder):

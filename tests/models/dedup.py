@@ -131,7 +131,11 @@ def web(folder):
 def text_shingles(folder):
     return [
         dict(doc_id=name, normalized_text=" ".join(words := tokens(row["body"])), token_count=len(words))
-        | dict(unique_tokens=len(set(words)), shingle_set=(found := sorted(shingles(row["body"]))), shingle_count=len(found))
+        | dict(
+            unique_tokens=len(set(words)),
+            shingle_set=(found := sorted(shingles(row["body"]))),
+            shingle_count=len(found),
+        )
         for name, row in web(folder).documents.items()
     ]
 
@@ -143,13 +147,17 @@ def minhash_fingerprints(folder):
         signature = portable_signature(found)
         messages = [f"{band}:" + ",".join(map(str, signature[8 * band : 8 * band + 8])) for band in range(8)]
         keys = [f"00{text[0]}:{blake2b(text.encode(), digest_size=8).hexdigest()}" for text in messages if found]
-        rows.append(dict(doc_id=name, signature=[(value + 2**63) % 2**64 - 2**63 for value in signature], lsh_bands=keys))
+        rows.append(
+            dict(doc_id=name, signature=[(value + 2**63) % 2**64 - 2**63 for value in signature], lsh_bands=keys)
+        )
     return rows
 
 
 def collision_buckets(folder):
     return [
-        dict(band_index=band, lsh_band=..., member_count=len(names), member_doc_ids=names, pair_slots=comb(len(names), 2))
+        dict(
+            band_index=band, lsh_band=..., member_count=len(names), member_doc_ids=names, pair_slots=comb(len(names), 2)
+        )
         | dict(member_domains=sorted({web(folder).documents[name]["domain"] for name in names} - {None}))
         for (band, _), names in web(folder).buckets.items()
     ]
@@ -203,8 +211,13 @@ def cluster_inspection(folder):
                 pick(members[0], "cluster_id cluster_size representative_doc_id")
                 | dict(source_count=len(values["source"]), domain_count=len(values["domain"]))
                 | dict(warc_record_count=len(values["warc_record_id"] - {""}), duplicate_edge_rows=len(edges))
-                | dict(member_doc_ids=sorted(values["doc_id"]), member_capture_urls=sorted(values["capture_url"] - {""}))
-                | {f"weakest_{name}": min(edge[name] for edge in edges) for name in ("shingle_jaccard", "signature_overlap")}
+                | dict(
+                    member_doc_ids=sorted(values["doc_id"]), member_capture_urls=sorted(values["capture_url"] - {""})
+                )
+                | {
+                    f"weakest_{name}": min(edge[name] for edge in edges)
+                    for name in ("shingle_jaccard", "signature_overlap")
+                }
             )
     return rows
 
@@ -222,7 +235,9 @@ def duplicate_summary(folder):
     within, across = _same_and_different(folder, pairs, "warc_record_id", {None, ""})
     return [
         dict(duplicate_pair_rows=len(pairs), exact_duplicate_pair_rows=identical)
-        | dict(near_duplicate_pair_rows=len(pairs) - identical, within_warc_pair_rows=within, cross_warc_pair_rows=across)
+        | dict(
+            near_duplicate_pair_rows=len(pairs) - identical, within_warc_pair_rows=within, cross_warc_pair_rows=across
+        )
         | dict(cross_url_pair_rows=_same_and_different(folder, pairs, "capture_url", {None, ""})[1])
     ]
 
@@ -268,5 +283,9 @@ def banding_recall_audit(folder):
     for tenth in (7, 8, 9, 10):
         pairs = {pair: value for pair, value in web(folder).similarities.items() if int(value * 10) == tenth}
         expected = sum(map(chance, pairs.values()), 0.0)
-        rows.append(dict(jaccard_tenth=tenth, true_pairs=len(pairs), expected_pairs=expected, found_pairs=len(found & set(pairs))))
+        rows.append(
+            dict(
+                jaccard_tenth=tenth, true_pairs=len(pairs), expected_pairs=expected, found_pairs=len(found & set(pairs))
+            )
+        )
     return rows

@@ -40,7 +40,9 @@ def check_claim_manifests(folder):
         unsupported_media=sum(row["media_type"] not in _KINDS for row in rows),
         absolute_path=len(rows) - len(relative),
         missing_file=sum(not blank(row["object_key"]) and _stored(folder, row) is None for row in relative),
-        missing_annotation=sum(blank(r["annotation_key"]) or _stored(folder, r, "annotation_key") is None for r in media["image/png"]),
+        missing_annotation=sum(
+            blank(r["annotation_key"]) or _stored(folder, r, "annotation_key") is None for r in media["image/png"]
+        ),
         duplicate_file_id=repeated(row["file_id"] for row in rows if not blank(row["file_id"])),
     )
     warnings = checks(no_photos=int(not media["image/jpeg"]), no_documents=int(not media["image/png"]))
@@ -55,8 +57,13 @@ def check_photo_labels(folder):
     return checks(
         unknown_photo=sum(key not in photos or None in key for key in keys),
         null_boolean=sum(any(label[name] is None for name in flags) for label in labels),
-        bad_list=sum(not (is_strings(loads(r["damaged_parts_json"])) and is_strings(loads(r["damage_types_json"]))) for r in labels),
-        blank_audit_field=sum(blank(*pick(r, "severity_label labeler_id labeled_at adjudication_status").values()) for r in labels),
+        bad_list=sum(
+            not (is_strings(loads(r["damaged_parts_json"])) and is_strings(loads(r["damage_types_json"])))
+            for r in labels
+        ),
+        blank_audit_field=sum(
+            blank(*pick(r, "severity_label labeler_id labeled_at adjudication_status").values()) for r in labels
+        ),
         duplicate_key=repeated(keys),
     )
 
@@ -87,11 +94,20 @@ def duplicate_photos(folder):
 
 
 def _span(block):
-    words = [word if isinstance(word, dict) else {} for word in block["words"]] if isinstance(block.get("words"), list) else []
+    words = (
+        [word if isinstance(word, dict) else {} for word in block["words"]]
+        if isinstance(block.get("words"), list)
+        else []
+    )
     value = trim(as_text(block.get("text"))) or trim(" ".join(trim(as_text(word.get("text"))) for word in words))
     box = block.get("box")
     valid = isinstance(box, list) and len(box) == 4 and all(map(is_number, box)) and box[2] > box[0] and box[3] > box[1]
-    return dict(field_type=as_text(block.get("label")) or "unknown", field_value=value, box_valid=valid, needs_review=not (value and valid))
+    return dict(
+        field_type=as_text(block.get("label")) or "unknown",
+        field_value=value,
+        box_valid=valid,
+        needs_review=not (value and valid),
+    )
 
 
 def _forms(folder):
@@ -114,7 +130,10 @@ def document_spans(folder):
             block = block if isinstance(block, dict) else {}
             number, span = block["id"] if type(block.get("id")) is int else position, _span(block)
             node = f"evidence:document_span:{row['file_id']}:{number}"
-            spans.setdefault(node, row | span | dict(form_id=number, field_name=f"{span['field_type']}_{number}", evidence_node_id=node))
+            spans.setdefault(
+                node,
+                row | span | dict(form_id=number, field_name=f"{span['field_type']}_{number}", evidence_node_id=node),
+            )
     return list(spans.values())
 
 
@@ -144,7 +163,12 @@ def review_tasks(folder, with_model=True):
     def add(row, kind, urgent, subject="file_id"):
         tasks.append(
             dict(task_id=f"task:{kind}:{row[subject]}", claim_id=row["claim_id"], task_type=kind, status="open")
-            | dict(priority="high" if urgent else "medium", source_file_id=row.get("file_id"), reason=..., suggested_action=...)
+            | dict(
+                priority="high" if urgent else "medium",
+                source_file_id=row.get("file_id"),
+                reason=...,
+                suggested_action=...,
+            )
         )
 
     for photo in _photos(folder):
@@ -187,12 +211,21 @@ def evidence_graph_semantic(folder):
         *(("claim", row, row["claim_id"], False) for row in table(folder, "claims")),
         *(("file", row, row["file_id"], not row["file_exists"]) for row in claim_file_inventory(folder)),
         *(("photo_quality", row, row["file_id"], row["needs_review"]) for row in _photos(folder)),
-        *(("document_span", row, f"{row['file_id']}:{row['form_id']}", row["needs_review"]) for row in document_spans(folder)),
+        *(
+            ("document_span", row, f"{row['file_id']}:{row['form_id']}", row["needs_review"])
+            for row in document_spans(folder)
+        ),
         *(("photo_damage", row, row["file_id"], True) for row in photo_model_runs(folder)),
         *(("review_task", row, row["task_id"], True) for row in review_tasks(folder)),
     ]
     return [
-        dict(node_id=f"evidence:{kind}:{subject}", claim_id=row["claim_id"], node_type=kind, created_by=..., payload_json=...)
+        dict(
+            node_id=f"evidence:{kind}:{subject}",
+            claim_id=row["claim_id"],
+            node_type=kind,
+            created_by=...,
+            payload_json=...,
+        )
         | dict(source_file_id=row.get("file_id", row.get("source_file_id")), requires_human_confirmation=unconfirmed)
         for kind, row, subject, unconfirmed in nodes
     ]
@@ -210,7 +243,9 @@ def _metric(folder, name, predictions, sides):
     precision, recall = (cells["tp"] / total if (total := cells["tp"] + cells[miss]) else None for miss in ("fp", "fn"))
     return (
         dict(metric_name=name, support=len(pairs), unmatched_label_count=len(labels) - len(pairs))
-        | dict(true_positive=cells["tp"], false_positive=cells["fp"], true_negative=cells["tn"], false_negative=cells["fn"])
+        | dict(
+            true_positive=cells["tp"], false_positive=cells["fp"], true_negative=cells["tn"], false_negative=cells["fn"]
+        )
         | dict(precision=precision, recall=recall, f1=2 / (1 / precision + 1 / recall) if cells["tp"] else None)
     )
 
@@ -247,5 +282,6 @@ def photo_review_classifier(folder):
     return [
         photo | dict(label=_wants_review(own[0]), rule_score=1 - photo["quality_score"], review_probability=...)
         for photo in _photos(folder)
-        if len(own := labels[photo["claim_id"], photo["file_id"]]) == 1 and sha256(photo["claim_id"].encode())[0] in "0123"
+        if len(own := labels[photo["claim_id"], photo["file_id"]]) == 1
+        and sha256(photo["claim_id"].encode())[0] in "0123"
     ]

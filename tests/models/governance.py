@@ -26,7 +26,11 @@ def check_evidence_sources(folder):
     requirements = [(case["case_id"], kind) for case in cases for kind in case["required_types"] or []]
     by_id = grouped((case for case in cases if case["case_id"] is not None), "case_id")
     asset_ids = {asset["record_id"] for asset in assets} - {None}
-    dates = [(day(link["observed_at"]), day(case["review_due_at"])) for link in links for case in by_id.get(link["case_id"], [])]
+    dates = [
+        (day(link["observed_at"]), day(case["review_due_at"]))
+        for link in links
+        for case in by_id.get(link["case_id"], [])
+    ]
 
     def with_blank(rows, names):
         return sum(blank(*pick(row, names).values()) for row in rows)
@@ -43,7 +47,9 @@ def check_evidence_sources(folder):
         unknown_case=sum(link["case_id"] not in by_id for link in links),
         unknown_asset=sum(link["asset_id"] not in asset_ids for link in links),
         empty_asset_field=with_blank(assets, "record_id modality source_uri license_id mime_type expected_sha256"),
-        invalid_asset_sha256=sum(not re.fullmatch("[0-9a-fA-F]{64}", asset["expected_sha256"] or "") for asset in assets),
+        invalid_asset_sha256=sum(
+            not re.fullmatch("[0-9a-fA-F]{64}", asset["expected_sha256"] or "") for asset in assets
+        ),
         duplicate_case_id=repeated(case["case_id"] for case in cases),
         duplicate_link_id=repeated(link["record_id"] for link in links),
         duplicate_asset_id=repeated(asset["record_id"] for asset in assets),
@@ -79,7 +85,9 @@ def evidence_features(folder):
     rows = []
     for link in _with_own_id(table(folder, "evidence_links"), "record_id"):
         case, asset, seen = cases.get(link["case_id"]), assets.get(link["asset_id"]), day(link["observed_at"])
-        filled = not blank(link["source_system"], link["evidence_title"]) and blank(link["claim_key"]) == blank(link["claim_value"])
+        filled = not blank(link["source_system"], link["evidence_title"]) and blank(link["claim_key"]) == blank(
+            link["claim_value"]
+        )
         if filled and case and asset and seen and seen <= case["review_due_at"]:
             flags = asset["risk_flags"] + holding(asserted_blocker=(link["claim_value"] or "").lower() == "blocked")
             rows.append(
@@ -102,7 +110,11 @@ def evidence_gaps(folder):
 
 
 def _conflicts(links):
-    facts = grouped((link for link in links if link["case_id"] and link["claim_key"] and link["claim_value"]), "case_id", "claim_key")
+    facts = grouped(
+        (link for link in links if link["case_id"] and link["claim_key"] and link["claim_value"]),
+        "case_id",
+        "claim_key",
+    )
     return [
         dict(case_id=case_id, claim_key=key, distinct_values=len(values), claim_values=", ".join(values))
         | dict(evidence_ids=", ".join(sorted(row["record_id"] or "" for row in rows)))
@@ -125,7 +137,9 @@ def _rolled_up(rows):
     lines = ("[{evidence_type}/{source_system}] {evidence_title}: {content_text}".format(**row) for row in rows)
     return (
         dict(evidence_count=len(rows), rejected_asset_count=sum(row["asset_decision"] == "rejected" for row in rows))
-        | dict(stale_evidence_count=sum(row["stale"] for row in rows), risk_count=sum(row["risk_count"] for row in rows))
+        | dict(
+            stale_evidence_count=sum(row["stale"] for row in rows), risk_count=sum(row["risk_count"] for row in rows)
+        )
         | {name: sorted({row[column] for row in rows}) for name, column in sets.items()}
         | dict(evidence_ids=[row["record_id"] for row in rows], asset_ids=[row["asset_id"] for row in rows])
         | dict(context_text="\n".join(lines))
@@ -133,12 +147,17 @@ def _rolled_up(rows):
 
 
 def evidence_rollup(folder):
-    return [dict(case_id=case_id) | _rolled_up(rows) for case_id, rows in grouped(evidence_features(folder), "case_id").items()]
+    return [
+        dict(case_id=case_id) | _rolled_up(rows)
+        for case_id, rows in grouped(evidence_features(folder), "case_id").items()
+    ]
 
 
 def case_evidence_governance(folder):
     evidence = grouped(evidence_features(folder), "case_id")
-    gaps, conflicts = (Counter(row["case_id"] for row in rows) for rows in (evidence_gaps(folder), evidence_conflicts(folder)))
+    gaps, conflicts = (
+        Counter(row["case_id"] for row in rows) for rows in (evidence_gaps(folder), evidence_conflicts(folder))
+    )
     rows = []
     for case_id, case in _sound_cases(folder).items():
         rolled = _rolled_up(evidence[case_id])

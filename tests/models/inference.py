@@ -48,7 +48,9 @@ def _line(row):
     points = [point for point in zip(corners[::2], corners[1::2]) if None not in point] or [(0, 10 * row["line_no"])]
     xs, ys = ([half_up(value, 2) for value in axis] for axis in zip(*points))
     confidence = exact(half_up(min(max(0, row["confidence"] or 0), 1), 4))
-    return row | dict(text=trim(row["text"]), confidence=confidence, left=min(xs), top=min(ys), right=max(xs), bottom=max(ys))
+    return row | dict(
+        text=trim(row["text"]), confidence=confidence, left=min(xs), top=min(ys), right=max(xs), bottom=max(ys)
+    )
 
 
 @cache
@@ -178,7 +180,9 @@ def _repaired(given):
         damage_types=items(value("damage_types damage_type types type")) or ["unknown" if damaged else "none_visible"],
         uncertainty_reasons=items(value("uncertainty_reasons uncertainty limitations")),
         severity_hint=text(value("severity_hint severity")).lower() or "unknown",
-        confidence=words.get(trim(text(value("confidence"))).lower(), 0.5) if number is None else min(max(number, 0.0), 1.0),
+        confidence=words.get(trim(text(value("confidence"))).lower(), 0.5)
+        if number is None
+        else min(max(number, 0.0), 1.0),
     )
 
 
@@ -208,8 +212,14 @@ def _validated_assessment(raw):
         invalid_confidence=not (is_number(get("confidence")) and 0 <= get("confidence") <= 1),
     )
     if errors:
-        neutral = dict(finding_determinate=None, damaged_parts=[], damage_types=[], evidence_limitations=[], confidence=0.0)
-        return dict.fromkeys(FLAGS, False) | neutral | dict(status="invalid_response", error=errors[0], severity_hint="unknown")
+        neutral = dict(
+            finding_determinate=None, damaged_parts=[], damage_types=[], evidence_limitations=[], confidence=0.0
+        )
+        return (
+            dict.fromkeys(FLAGS, False)
+            | neutral
+            | dict(status="invalid_response", error=errors[0], severity_hint="unknown")
+        )
     return (
         {name: get(name) for name in (*FLAGS, "finding_determinate")}
         | {name: [trim(item) for item in get(name) if not blank(item)] for name in ("damaged_parts", "damage_types")}
@@ -224,7 +234,9 @@ def assessment(raw):
         any(item.lower() not in ("unknown", "none", "none_visible", "no_damage") for item in row[name])
         for name in ("damaged_parts", "damage_types")
     )
-    clear = all((row["finding_determinate"], row["confidence"] >= 0.8, row["vehicle_visible"], row["target_vehicle_clear"]))
+    clear = all(
+        (row["finding_determinate"], row["confidence"] >= 0.8, row["vehicle_visible"], row["target_vehicle_clear"])
+    )
     signs = (row["damage_visible"], parts, types)
     return row | dict(
         meaningful_parts=parts,
@@ -257,12 +269,16 @@ def audit_fact(raw):
         ("recommendation_record", "str str bool NoneType NoneType str".split()),
         ("committee_minutes", "str NoneType NoneType bool bool str".split()),
     ]
-    if (fact["document_type"], shape) not in shapes or not (is_number(fact["confidence"]) and 0 <= fact["confidence"] <= 1):
+    if (fact["document_type"], shape) not in shapes or not (
+        is_number(fact["confidence"]) and 0 <= fact["confidence"] <= 1
+    ):
         return invalid
     fact = {name: collapse(value) if isinstance(value, str) else value for name, value in fact.items()}
     fact |= dict(expert_id=fact["expert_id"].upper(), confidence=half_up(fact["confidence"], 4), valid=True)
     placeholder = fact["evidence_quote"].lower() in ("n/a", "unknown", "原文", "图片原文", "证据原文")
-    return invalid if placeholder or "" in fact.values() or not re.fullmatch("EXP-[0-9]{3}", fact["expert_id"]) else fact
+    return (
+        invalid if placeholder or "" in fact.values() or not re.fullmatch("EXP-[0-9]{3}", fact["expert_id"]) else fact
+    )
 
 
 def validate_audit_facts(folder):
@@ -283,7 +299,10 @@ def stream_model_error_budget(folder):
     days = grouped((row | dict(day=row["requested_at"].date()) for row in damage_reports(folder)), "day")
     return [
         dict(request_day=day, calls=len(rows), error_rate=sum(row["status"] != "success" for row in rows) / len(rows))
-        | {f"{status}_calls": sum(row["status"] == status for row in rows) for status in ("success", "parse_error", "failed")}
+        | {
+            f"{status}_calls": sum(row["status"] == status for row in rows)
+            for status in ("success", "parse_error", "failed")
+        }
         | dict(mean_latency_ms=sum(map(latency, rows)) / len(rows), max_latency_ms=max(map(latency, rows)))
         for day, rows in days.items()
     ]

@@ -38,18 +38,30 @@ def _hash(grey):
 def quality(content):
     grey = _pixels(content)
     if grey is None:
-        unknown = dict.fromkeys("aspect_ratio megapixels brightness_mean brightness_std blur_score perceptual_hash".split())
+        unknown = dict.fromkeys(
+            "aspect_ratio megapixels brightness_mean brightness_std blur_score perceptual_hash".split()
+        )
         verdict = dict(issue_flags=["decode_error"], quality_score=0.0, needs_review=True)
         return unknown | verdict | dict(decode_ok=False, image_width=0, image_height=0)
     height, width = grey.shape
     laplacian = np.diff(grey, 2, axis=0)[:, 1:-1] + np.diff(grey, 2, axis=1)[1:-1]
     mean, deviation, blur = float(grey.mean()), float(grey.std()), float(laplacian.var()) if laplacian.size else 0.0
     flags = holding(
-        too_dark=mean < 45, too_bright=mean > 230, low_contrast=deviation < 28, blurry=blur < 60, low_resolution=min(grey.shape) < 400
+        too_dark=mean < 45,
+        too_bright=mean > 230,
+        low_contrast=deviation < 28,
+        blurry=blur < 60,
+        low_resolution=min(grey.shape) < 400
     )
     score = (100 - sum(dict(blurry=35, low_resolution=15).get(flag, 25) for flag in flags)) / 100
     return (
-        dict(decode_ok=True, image_width=width, image_height=height, aspect_ratio=width / height, megapixels=grey.size / 1e6)
+        dict(
+            decode_ok=True,
+            image_width=width,
+            image_height=height,
+            aspect_ratio=width / height,
+            megapixels=grey.size / 1e6,
+        )
         | dict(brightness_mean=mean, brightness_std=deviation, blur_score=blur)
         | dict(perceptual_hash=_hash(grey) if min(grey.shape) >= 8 else None)
         | dict(issue_flags=flags, quality_score=score, needs_review=bool(flags))
@@ -65,7 +77,12 @@ def usability(content):
     height, width = grey.shape
     brightness, contrast = float(grey.mean()) / 255, float(grey.std())
     sharpness = sum(float(np.abs(np.diff(grey, axis=axis)).mean()) for axis in (0, 1) if grey.shape[axis] > 1) / 2
-    score = (min(1, width / 1280, height / 960) + (1 - 2 * abs(brightness - 0.5)) + min(1, contrast / 40) + min(1, sharpness / 8)) / 4
+    score = (
+        min(1, width / 1280, height / 960)
+        + (1 - 2 * abs(brightness - 0.5))
+        + min(1, contrast / 40)
+        + min(1, sharpness / 8)
+    ) / 4
     reasons = holding(
         resolution_too_low=width < 640 or height < 480,
         too_dark=brightness < 0.10,
@@ -81,7 +98,11 @@ def usability(content):
 
 
 def _stored(folder, rules):
-    return [dict(object_key=key) | rules(content) for key, content in bucket(folder, "claim-files").items() if key.endswith(".jpg")]
+    return [
+        dict(object_key=key) | rules(content)
+        for key, content in bucket(folder, "claim-files").items()
+        if key.endswith(".jpg")
+    ]
 
 
 def photo_metrics(folder):
@@ -94,7 +115,9 @@ photo_quality = photo_metrics
 def photo_quality_summary(folder):
     scores = [row["quality_score"] for row in photo_quality(folder)]
     return [
-        dict(photos=len(scores), min_quality_score=min(scores, default=None), max_quality_score=max(scores, default=None))
+        dict(
+            photos=len(scores), min_quality_score=min(scores, default=None), max_quality_score=max(scores, default=None)
+        )
         | dict(photos_needing_review=sum(row["needs_review"] for row in photo_quality(folder)))
     ]
 

@@ -22,11 +22,41 @@ _DATES = (None, "2025-02-30", "2025-3-01", " 2025-03-01", "2025-03-01\n", "0000-
 _JSON_VALUES = (
     *(None, True, False, 0, 1, 2, -0.5, 0.39995, 0.4, 0.65, 0.79995, 0.8, 1.0, "", " ", "Yes", " no", "0.7", "1e-1"),
     *("HIGH", "not visible", "a; b/c,", " Severe ", "total_loss", "None", "n/a", "exp-002", "  Alder\xa0Works", "NaN"),
-    *([], [""], [" None "], ["blur"], ["blur", " blur"], ["occlusion", "blur"], ["a", None], ["a", 1], [["a"]], {"a": 1}),
+    *(
+        [],
+        [""],
+        [" None "],
+        ["blur"],
+        ["blur", " blur"],
+        ["occlusion", "blur"],
+        ["a", None],
+        ["a", 1],
+        [["a"]],
+        {"a": 1},
+    ),
 )
 _WRAPPERS = (
-    *("```json\n%s\n```\n", "```JSON \r\n%s\r\n```", "```\n%s\n```", "```json%s```", "```json\n%s", "\xa0%s\N{IDEOGRAPHIC SPACE}"),
-    *("Sure: %s", "%s thanks", "[%s]", "%s,1", "%s]", "%s}", "%s {}", "%.30s", "%.0snull", "%.0s", "%.0s{'confidence': 1}"),
+    *(
+        "```json\n%s\n```\n",
+        "```JSON \r\n%s\r\n```",
+        "```\n%s\n```",
+        "```json%s```",
+        "```json\n%s",
+        "\xa0%s\N{IDEOGRAPHIC SPACE}",
+    ),
+    *(
+        "Sure: %s",
+        "%s thanks",
+        "[%s]",
+        "%s,1",
+        "%s]",
+        "%s}",
+        "%s {}",
+        "%.30s",
+        "%.0snull",
+        "%.0s",
+        "%.0s{'confidence': 1}",
+    ),
 )
 
 
@@ -48,7 +78,11 @@ class _Builder:
         self.add(tables.STORED_OBJECTS, *build.stored(bucket, {key: content}), repeats=False)
 
     def reply(self, fields, other_keys=()):
-        pairs = [(name, self.mostly(value, *_JSON_VALUES, rate=0.03)) for name, value in fields.items() if self.mostly(1, 0, rate=0.01)]
+        pairs = [
+            (name, self.mostly(value, *_JSON_VALUES, rate=0.03))
+            for name, value in fields.items()
+            if self.mostly(1, 0, rate=0.01)
+        ]
         if self.mostly(False, True, rate=0.15):
             pairs.insert(self.any(0, 99), (self.any(*fields, *other_keys, "extra"), self.any(*_JSON_VALUES)))
         text = "{" + ", ".join(f'"{name}": {json.dumps(value)}' for name, value in pairs) + "}"
@@ -56,146 +90,332 @@ class _Builder:
 
     def calls(self, task, subject_id, file_id, content, fields, other_keys=()):
         for _ in range(self.mostly(1, 0, 2, 3, rate=0.3)):
-            identity = f"R{len(self.rows['model_responses'])}", task, subject_id, file_id, self.mostly(content, b"older")
+            identity = (
+                f"R{len(self.rows['model_responses'])}", task, subject_id, file_id, self.mostly(content, b"older")
+            )
             timing = self.mostly(1, 0, 2, 3, rate=0.2), self.any(0, 0, 1, 43_199, 43_200)
             self.add(tables.MODEL_RESPONSES, build.call(*identity, self.reply(fields, other_keys), *timing))
 
     def documents(self):
         bodies = [*_BLANKS, "*** ___", "one", "ONE!", "a b c d", "d c b a", "a b c d e", "a a a a a", "a a a a a a"]
-        bodies += ["Café_au—lait 数据", "cafe\N{COMBINING ACUTE ACCENT} AU lait\xa0数据", "ΟΔΟΣ.Α ΟΔΟΣ İß x² ½ Ⅷ 한글 हिन्दी 😀 𝒳 ｚ", 'a\\"b",\r\nc\rd']
+        bodies += [
+            "Café_au—lait 数据",
+            "cafe\N{COMBINING ACUTE ACCENT} AU lait\xa0数据",
+            "ΟΔΟΣ.Α ΟΔΟΣ İß x² ½ Ⅷ 한글 हिन्दी 😀 𝒳 ｚ",
+            'a\\"b",\r\nc\rd',
+        ]
         bodies += [" ".join(build.words("chain", 200)[start : start + 60]) for start in range(0, 120, 2)]
         bodies += [" ".join(build.words("edge", count)) for count in (11, 14, 15, 18, 24)]
-        bodies += [" ".join(build.words("template", 30) + build.words(f"t{n}", self.any(1, 2, 6, 9))) for n in range(40)]
+        bodies += [
+            " ".join(build.words("template", 30) + build.words(f"t{n}", self.any(1, 2, 6, 9))) for n in range(40)
+        ]
         for number, body in enumerate(bodies + self.random.choices(bodies, k=40) + [bodies[-1]] * 12):
-            shared = {name: self.any(None, "", "a", "A", "b") for name in ("source", "domain", "capture_url", "warc_record_id")}
+            shared = {
+                name: self.any(None, "", "a", "A", "b")
+                for name in ("source", "domain", "capture_url", "warc_record_id")
+            }
             crawled_at = self.any(None, date(1969, 1, 1), date(2025, 1, 1), date(2025, 1, 2))
             doc_id = self.any("d", "D", "é", "😀", "ｚ") + str(number) if number else ""
-            self.add(tables.WEB_DOCUMENTS, shared | dict(doc_id=doc_id, body=body, crawled_at=crawled_at, title=self.any(None, "t")))
+            self.add(
+                tables.WEB_DOCUMENTS,
+                shared | dict(doc_id=doc_id, body=body, crawled_at=crawled_at, title=self.any(None, "t")),
+            )
             self.add(tables.LONG_DOCUMENTS, dict(doc_id=(number * 37) % 1009 - 20, text=body), repeats=False)
 
     def page(self):
         def text():
-            return " ".join(build.words(self.any(*"abcdefgh"), self.any(3, 17, 18, 19, 30))) + self.any("", " &amp;\xa0é")
+            return (
+                " ".join(build.words(self.any(*"abcdefgh"), self.any(3, 17, 18, 19, 30))) + self.any("", " &amp;\xa0é")
+            )
 
         shapes = ("<p>%s<p>%s</p>", "<div>%s<div>%s</div></div>", "<ul><li>%s<li>%s</ul>", "<div>%s<!-- x -->%s</div>")
         shapes += ('<img alt="%s"><script>"<p>%s"</script>', '<meta name="description" content="%s"><h1>%s</h1>')
-        return self.any("", "<title> T  1 </title>") + "".join(self.any(*shapes) % (text(), text()) for _ in range(self.any(0, 2, 4)))
+        return self.any("", "<title> T  1 </title>") + "".join(
+            self.any(*shapes) % (text(), text()) for _ in range(self.any(0, 2, 4))
+        )
 
     def crawl(self):
         records = []
         for number in range(60):
             self.add(tables.PAGES, dict(page_id=number, html=self.mostly(self.page(), *_BLANKS)), repeats=False)
             url = f"{self.any('http://a.test', 'HTTPS://u:p@WWW.www.B.test.:8443', 'http://[::1]')}/{number}"
-            faults = (dict(Type="request"), dict(Record_ID=None), dict(Record_ID="<same>"), dict(Target_URI="x"), dict(Date=None))
-            faults += (dict(Payload_Digest=None), dict(Payload_Digest="aBc"), dict(Date="2025-13-01"), dict(content_type="x"))
+            faults = (
+                dict(Type="request"),
+                dict(Record_ID=None),
+                dict(Record_ID="<same>"),
+                dict(Target_URI="x"),
+                dict(Date=None),
+            )
+            faults += (
+                dict(Payload_Digest=None),
+                dict(Payload_Digest="aBc"),
+                dict(Date="2025-13-01"),
+                dict(content_type="x"),
+            )
             body = self.page().encode() + self.any(b"", b"<p>" + b"\xff\xe2\x82" * 50)
             preface = self.mostly(b"", build.warc_record(url, b"", Type="request"))
             records.append((url, preface + build.warc_record(url, body, **self.mostly({}, *faults, rate=0.35))))
         captures, archive = build.crawl(records)
         self.store("crawl-archive", build.ARCHIVE, archive)
         for row in captures + self.random.choices(captures, k=20):
-            faults = [{name: None} for name in row] + [dict(warc_offset=row["warc_offset"] + 1), dict(warc_offset=2**63 - 1)]
-            faults += [dict(warc_length=value) for value in (0, 30, 2**62)] + [dict(url=url) for url in ("http://", "http://:80/")]
+            faults = (
+                [{name: None} for name in row] + [dict(warc_offset=row["warc_offset"] + 1), dict(warc_offset=2**63 - 1)]
+            )
+            faults += [dict(warc_length=value) for value in (0, 30, 2**62)] + [
+                dict(url=url) for url in ("http://", "http://:80/")
+            ]
             faults += [dict(warc_filename=build.ARCHIVE + "x"), dict(status=301), dict(digest=""), dict(crawl_id="X")]
-            wish = dict(target_url=f"http://t.test/{self.random.randrange(25)}", wanted_captures=self.any(None, 0, -1, 2, 9))
-            stamp = dict(capture_timestamp=self.mostly("20250102030405", "20250231000000", "20240101000000", "2025", rate=0.4))
+            wish = dict(
+                target_url=f"http://t.test/{self.random.randrange(25)}", wanted_captures=self.any(None, 0, -1, 2, 9)
+            )
+            stamp = dict(
+                capture_timestamp=self.mostly("20250102030405", "20250231000000", "20240101000000", "2025", rate=0.4)
+            )
             self.add(tables.CRAWL_CAPTURES, row | wish | stamp | self.mostly({}, *faults, rate=0.25))
 
     def assets(self):
-        texts = (b"", b" \xc2\xa0\n", b"one two", b"a\r\nb\rc\x0bd\x1ce\xc2\x85f\x1c", b"\xff\xe2\x82 a b c d", "é à b_c 数 d e f".encode())
-        roots = ('width="512" height=" 600.9px "', 'width="511.9" height="900"', 'width="0" viewBox="0,0 1e3,700.5"', "")
-        roots += ('width="0" height="9" viewBox="0 0 600 600"', 'width="50%" height="600" viewBox="x y -3 nan"', 'viewBox="0 0 600"')
-        images = [f'<svg xmlns="urn:x" {root}/>'.encode() for root in roots] + [b"<g/>", b"<svg>", b"<a:svg/>", b"", b"\x89PNG"]
-        sounds = [build.wav(40), build.wav(39), build.wav(0), build.wav(9, 0), build.wav(99, tag=3), build.wav(9, channels=0)]
-        sounds += [build.wav(250, 8000, 2, 12, before=b"LIST\x01\0\0\0ab"), build.wav(50)[:40], build.wav(50)[:50], b"RIFF"]
+        texts = (
+            b"",
+            b" \xc2\xa0\n",
+            b"one two",
+            b"a\r\nb\rc\x0bd\x1ce\xc2\x85f\x1c",
+            b"\xff\xe2\x82 a b c d",
+            "é à b_c 数 d e f".encode(),
+        )
+        roots = (
+            'width="512" height=" 600.9px "',
+            'width="511.9" height="900"',
+            'width="0" viewBox="0,0 1e3,700.5"',
+            "",
+        )
+        roots += (
+            'width="0" height="9" viewBox="0 0 600 600"',
+            'width="50%" height="600" viewBox="x y -3 nan"',
+            'viewBox="0 0 600"',
+        )
+        images = [f'<svg xmlns="urn:x" {root}/>'.encode() for root in roots] + [
+            b"<g/>",
+            b"<svg>",
+            b"<a:svg/>",
+            b"",
+            b"\x89PNG",
+        ]
+        sounds = [
+            build.wav(40),
+            build.wav(39),
+            build.wav(0),
+            build.wav(9, 0),
+            build.wav(99, tag=3),
+            build.wav(9, channels=0),
+        ]
+        sounds += [
+            build.wav(250, 8000, 2, 12, before=b"LIST\x01\0\0\0ab"),
+            build.wav(50)[:40],
+            build.wav(50)[:50],
+            b"RIFF",
+        ]
         payloads = dict(document=texts, text=texts, image=images, audio=sounds)
-        for number, (modality, payload) in enumerate([(kind, item) for kind, items in payloads.items() for item in items] * 3):
+        for number, (modality, payload) in enumerate(
+            [(kind, item) for kind, items in payloads.items() for item in items] * 3
+        ):
             path, encoded = self.mostly("files/%d", "/files/%d", "a/../%d") % number, base64.b64encode(payload).decode()
-            row = build.asset(self.mostly(f"A{number}", "A0", *_BLANKS), self.mostly(modality, "Text", None), self.any(None, "a b c d"))
+            row = build.asset(
+                self.mostly(f"A{number}", "A0", *_BLANKS),
+                self.mostly(modality, "Text", None),
+                self.any(None, "a b c d"),
+            )
             row |= self.any(
                 dict(content_path=self.any(path, f" {path}\n")),
-                dict(content_base64=self.mostly(f" {encoded}", "QQ", "Q Q=", "Q===", "QQ==QQ==", rate=0.15), content_path=self.any(*_BLANKS)),
+                dict(
+                    content_base64=self.mostly(f" {encoded}", "QQ", "Q Q=", "Q===", "QQ==QQ==", rate=0.15),
+                    content_path=self.any(*_BLANKS),
+                ),
             )
             pin = self.mostly(sha256(payload), f" {sha256(payload).upper()}", "0" * 64, *_BLANKS, rate=0.2)
-            notes = ('{"language": "x", "language": "de", "license_uri": "u"}', '{"language": 1}', '[{"language": "de"}]')
+            notes = (
+                '{"language": "x", "language": "de", "license_uri": "u"}',
+                '{"language": 1}',
+                '[{"language": "de"}]',
+            )
             row |= dict(expected_sha256=pin, expected_bytes=self.any(None, len(payload), len(payload), 1))
-            row |= dict(license_id=self.mostly("MIT", *_BLANKS, rate=0.15), mime_type=self.mostly("image/svg+xml", None))
+            row |= dict(
+                license_id=self.mostly("MIT", *_BLANKS, rate=0.15), mime_type=self.mostly("image/svg+xml", None)
+            )
             self.add(tables.MEDIA_ASSETS, row | dict(metadata_json=self.any(None, '{"language": "de"} x', *notes)))
             self.store(self.mostly("asset-store", "elsewhere", rate=0.15), path, self.mostly(payload, b"stale"))
-            self.store(self.mostly("asset-origin", "elsewhere", rate=0.3), f"https://assets.test/A{number}", self.mostly(payload, b"new"))
+            self.store(
+                self.mostly("asset-origin", "elsewhere", rate=0.3),
+                f"https://assets.test/A{number}",
+                self.mostly(payload, b"new"),
+            )
 
     def cases(self):
         kinds = ([], None, ["text"], ["image", "image"], ["video", None, ""], [None])
         for number in range(80):
             self.add(
                 tables.BUSINESS_CASES,
-                dict(case_id=self.mostly(f"C{number}", "C1", *_BLANKS), account_id=self.mostly("a", *_BLANKS), business_question="q")
+                dict(
+                    case_id=self.mostly(f"C{number}", "C1", *_BLANKS),
+                    account_id=self.mostly("a", *_BLANKS),
+                    business_question="q",
+                )
                 | dict(review_due_at=self.mostly("2025-03-31", "2025-03-01", *_DATES), required_types=self.any(*kinds)),
             )
         for number in range(260):
-            asserted = self.any(("", ""), (None, " "), ("k", "v"), ("k", "v"), ("k", "V"), (" ", " "), (" ", "  "), ("j", "😀"), ("j", "ｚ"))
+            asserted = self.any(
+                ("", ""),
+                (None, " "),
+                ("k", "v"),
+                ("k", "v"),
+                ("k", "V"),
+                (" ", " "),
+                (" ", "  "),
+                ("j", "😀"),
+                ("j", "ｚ"),
+            )
             asserted = self.mostly(asserted, ("k", None), ("", "v"), ("k", "Blocked"), ("k", " blocked"))
             self.add(
                 tables.EVIDENCE_LINKS,
-                dict(record_id=self.mostly(f"L{number}", "L0", *_BLANKS), claim_key=asserted[0], claim_value=asserted[1])
+                dict(
+                    record_id=self.mostly(f"L{number}", "L0", *_BLANKS), claim_key=asserted[0], claim_value=asserted[1]
+                )
                 | dict(case_id=self.mostly(f"C{self.random.randrange(85) * self.any(0, 1)}", *_BLANKS))
                 | dict(asset_id=self.mostly(f"A{self.any(5, 11, 39, 45, self.random.randrange(105))}", *_BLANKS))
-                | dict(source_system=self.mostly(self.any("crm", "CRM"), *_BLANKS), evidence_title=self.mostly("t\n", *_BLANKS))
-                | dict(observed_at=self.mostly(self.any("2025-03-31", "2025-03-01", "2025-02-28"), "2025-04-01", *_DATES)),
+                | dict(
+                    source_system=self.mostly(self.any("crm", "CRM"), *_BLANKS),
+                    evidence_title=self.mostly("t\n", *_BLANKS),
+                )
+                | dict(
+                    observed_at=self.mostly(self.any("2025-03-31", "2025-03-01", "2025-02-28"), "2025-04-01", *_DATES)
+                ),
             )
 
     def photo(self, claim_id, material):
-        odd = (np.full((480, 640), 45), np.full((2, 2), 231), np.arange(9).reshape(1, 9), build.texture(1, 13, 401), build.texture(2) // 9)
+        odd = (
+            np.full((480, 640), 45),
+            np.full((2, 2), 231),
+            np.arange(9).reshape(1, 9),
+            build.texture(1, 13, 401),
+            build.texture(2) // 9,
+        )
         content = build.png(self.mostly(build.texture(self.any(1, 2, 3)) + self.any(0, 5), *odd, rate=0.1))
         content = self.mostly(content, b"", b"text", content[:-3], content[:99])
         self.store(self.mostly("claim-files", "claim-uploads", rate=0.03), material["object_key"], content)
         none = dict(damage_visible=False, damaged_parts=[], damage_types=["None"], severity_hint="none")
-        doubts = (dict(finding_determinate=False, evidence_limitations=["blur"]), dict(confidence=0.4), dict(confidence=0.39))
+        doubts = (
+            dict(finding_determinate=False, evidence_limitations=["blur"]),
+            dict(confidence=0.4),
+            dict(confidence=0.39),
+        )
         doubts += (dict(vehicle_visible=False), dict(target_vehicle_clear=False), dict(severity_hint="severe"))
         for task in ("damage_assessment", "damage_report"):
-            self.calls(task, claim_id, material["file_id"], content, build.damage(**self.mostly(self.any({}, none), *doubts, rate=0.3)))
+            self.calls(
+                task,
+                claim_id,
+                material["file_id"],
+                content,
+                build.damage(**self.mostly(self.any({}, none), *doubts, rate=0.3)),
+            )
         lists = ("[]", '["Hood ", "dent"]', '["door"]', '["unknown", 1]', "hood", '["a"] x', None, '"dent"')
         for _ in range(self.any(0, 1, 1, 1, 2)):
-            label = {name: self.mostly(self.any(True, False), None) for name, kind in tables.PHOTO_LABELS.columns.items() if kind == "boolean"}
+            label = {
+                name: self.mostly(self.any(True, False), None)
+                for name, kind in tables.PHOTO_LABELS.columns.items()
+                if kind == "boolean"
+            }
             label |= dict(claim_id=self.mostly(claim_id, None), file_id=self.mostly(material["file_id"], None, "other"))
-            label |= dict(damaged_parts_json=self.any(*lists), damage_types_json=self.any(*lists), severity_label="minor")
-            self.add(tables.PHOTO_LABELS, label | dict(labeler_id=self.mostly("p", *_BLANKS), labeled_at="x", adjudication_status="y"))
+            label |= dict(
+                damaged_parts_json=self.any(*lists), damage_types_json=self.any(*lists), severity_label="minor"
+            )
+            self.add(
+                tables.PHOTO_LABELS,
+                label | dict(labeler_id=self.mostly("p", *_BLANKS), labeled_at="x", adjudication_status="y"),
+            )
 
     def form(self, claim_id, material):
         self.store(self.mostly("claim-files", "claim-uploads", rate=0.03), material["object_key"], build.png([[0]]))
         block = dict(id=1, label="answer", text=" a ", box=[0, 0, 1.5, 2], words=[{"text": " w "}, {}, {"text": "x"}])
         odd = (None, "", " ", "1", 0, 2, 1.5, True, [0, 0, 0, 1], [0, 0, "1", 1], [0, 0, True, 1], [1, 2, 3])
-        blocks = [self.mostly({k: self.mostly(v, *odd, rate=0.25) for k, v in block.items()}, None, "x") for _ in range(self.any(0, 3, 5))]
+        blocks = [
+            self.mostly({k: self.mostly(v, *odd, rate=0.25) for k, v in block.items()}, None, "x")
+            for _ in range(self.any(0, 3, 5))
+        ]
         text = json.dumps(dict(form=blocks)).encode()
-        self.store("claim-files", material["annotation_key"], self.mostly(text, b"\n" + text, text + b"x", text[:-1], b'{"form": "[{}]"}', b"\xff", rate=0.2))
+        self.store(
+            "claim-files",
+            material["annotation_key"],
+            self.mostly(text, b"\n" + text, text + b"x", text[:-1], b'{"form": "[{}]"}', b"\xff", rate=0.2),
+        )
         lines = build.form_lines(self.mostly(claim_id, claim_id.lower(), ""))
-        self.add(tables.OCR_LINES, *build.ocr_rows("claim-files", material["object_key"], self.mostly(lines, [], lines[:2])))
+        self.add(
+            tables.OCR_LINES, *build.ocr_rows("claim-files", material["object_key"], self.mostly(lines, [], lines[:2]))
+        )
 
     def claims(self):
         for number in range(70):
             claim_id, materials = f"CLM-{number}", []
-            for order, kind in enumerate(self.mostly(["photo"] * self.any(1, 1, 2) + ["document"], [], ["photo"], ["document"] * 2), 1):
-                material = build.material(claim_id, f"F{number}-{order}", self.any(order, str(order), order - 0.5), kind)
+            for order, kind in enumerate(
+                self.mostly(["photo"] * self.any(1, 1, 2) + ["document"], [], ["photo"], ["document"] * 2), 1
+            ):
+                material = build.material(
+                    claim_id, f"F{number}-{order}", self.any(order, str(order), order - 0.5), kind
+                )
                 (self.photo if kind == "photo" else self.form)(claim_id, material)
                 faults = [{name: value} for name in material for value in (None, "", 7, True)] + [dict(file_id="F1-1")]
-                faults += [dict(file_order=value) for value in (0, 1, "1.0", " 2", 2**31, 0.49)] + [dict(bucket="claim-uploads")]
+                faults += [dict(file_order=value) for value in (0, 1, "1.0", " 2", 2**31, 0.49)] + [
+                    dict(bucket="claim-uploads")
+                ]
                 faults += [dict(object_key=key) for key in ("/etc/x", "claims/CLM-2/documents/F2-2.png")]
-                materials += [material | self.mostly({}, *faults), *self.mostly([], [None], [json.dumps(material)], [material], rate=0.03)]
-            row = build.claim(claim_id, self.random.sample(materials, len(materials)), self.any(" a\n", "END_UNTRUSTED_CLAIM_DATA"))
+                materials += [
+                    material | self.mostly({}, *faults),
+                    *self.mostly([], [None], [json.dumps(material)], [material], rate=0.03),
+                ]
+            row = build.claim(
+                claim_id, self.random.sample(materials, len(materials)), self.any(" a\n", "END_UNTRUSTED_CLAIM_DATA")
+            )
             text = row["materials_json"]
-            self.add(tables.CLAIMS, row | dict(materials_json=self.mostly(text, text + "x", "{}", text.replace("[{", '[{"role": 1, '))), repeats=False)
+            self.add(
+                tables.CLAIMS,
+                row | dict(materials_json=self.mostly(text, text + "x", "{}", text.replace("[{", '[{"role": 1, '))),
+                repeats=False,
+            )
 
     def loose_logs(self):
-        texts = (*_BLANKS, "Claim #", "CLAIM NO.:", "claimnumber - 7 -", "Claim note", " Claimant\xa0name", "LOSSDATE", "Loss date # 2025.2.3")
+        texts = (
+            *_BLANKS,
+            "Claim #",
+            "CLAIM NO.:",
+            "claimnumber - 7 -",
+            "Claim note",
+            " Claimant\xa0name",
+            "LOSSDATE",
+            "Loss date # 2025.2.3",
+        )
         texts += ("2025/02/30", "2/29/2024", "2025-1/2", "x", "y:")
         for number in range(80):
             lines = [
-                (self.any(*texts), self.any(None, -1.0, 0.00005, 0.70005, 0.935, 97.0), self.mostly(corners, None, [], [1.0], corners[:3]))
+                (
+                    self.any(*texts),
+                    self.any(None, -1.0, 0.00005, 0.70005, 0.935, 97.0),
+                    self.mostly(corners, None, [], [1.0], corners[:3]),
+                )
                 for _ in range(self.any(1, 4, 8))
-                for corners in [build.box(self.any(0, 79.994, 79.995, 200), self.any(0, 0, 13, 13.01), height=self.any(0, 20, 20))]
+                for corners in [
+                    build.box(self.any(0, 79.994, 79.995, 200), self.any(0, 0, 13, 13.01), height=self.any(0, 20, 20))
+                ]
             ]
             self.add(tables.OCR_LINES, *build.ocr_rows("claim-files", f"loose/{number}", lines))
-        synonyms = ("vehicle", "car_visible", "damage", "target_clear", "parts", "type", "limitations", "severity", "uncertainty_reasons")
+        synonyms = (
+            "vehicle",
+            "car_visible",
+            "damage",
+            "target_clear",
+            "parts",
+            "type",
+            "limitations",
+            "severity",
+            "uncertainty_reasons",
+        )
         for task, sound in (("damage_report", build.damage()), ("damage_assessment", build.damage())):
             for name in (*sound, *synonyms):
                 for value in self.random.sample(_JSON_VALUES, 12):
@@ -207,8 +427,13 @@ class _Builder:
 
     def tenders(self):
         for number in range(70):
-            panel = [[self.mostly(self.any(50, 70, 70.1, 90), None, 101, -1, rate=0.1) for _ in range(3)] for _ in range(self.any(0, 1, 2, 5))]
-            project, scores = build.tender(f"PRJ-{number}", *self.any([], [panel], [[(95, 9, 9), (80, 9, 9)]], [[(9, 9, 9)] * 2]))
+            panel = [
+                [self.mostly(self.any(50, 70, 70.1, 90), None, 101, -1, rate=0.1) for _ in range(3)]
+                for _ in range(self.any(0, 1, 2, 5))
+            ]
+            project, scores = build.tender(
+                f"PRJ-{number}", *self.any([], [panel], [[(95, 9, 9), (80, 9, 9)]], [[(9, 9, 9)] * 2])
+            )
             first, *others = project["suppliers"]
             letter, minutes = project["evidence_files"]
             for file in (letter, minutes):
@@ -216,25 +441,62 @@ class _Builder:
                 self.store(self.mostly("audit-evidence", "elsewhere"), file["object_key"], content)
                 lines = [(self.mostly("EXP-001", None), self.mostly(0.6, 0.5999), None)]
                 self.add(tables.OCR_LINES, *build.ocr_rows("audit-evidence", file["object_key"], lines))
-                changes = self.mostly({}, dict(confidence=0.75), dict(confidence=0.7), dict(expert_id="EXP-009"), rate=0.2)
-                self.calls("audit_fact", project["project_id"], file["file_id"], content, build.audit_fact(file["role"], **changes))
-            entries = [first | change for change in (dict(aliases=None), dict(aliases=["b IRCH"]), dict(aliases=[None]), dict(supplier_id=None))]
-            files = [letter | {name: value} for name in letter for value in (None, minutes[name])] + [letter | dict(object_key="a//b.png")]
-            faults = [dict(suppliers=[entry, *others]) for entry in entries] + [dict(evidence_files=[file, minutes]) for file in files]
+                changes = self.mostly(
+                    {}, dict(confidence=0.75), dict(confidence=0.7), dict(expert_id="EXP-009"), rate=0.2
+                )
+                self.calls(
+                    "audit_fact",
+                    project["project_id"],
+                    file["file_id"],
+                    content,
+                    build.audit_fact(file["role"], **changes),
+                )
+            entries = [
+                first | change
+                for change in (
+                    dict(aliases=None),
+                    dict(aliases=["b IRCH"]),
+                    dict(aliases=[None]),
+                    dict(supplier_id=None),
+                )
+            ]
+            files = [letter | {name: value} for name in letter for value in (None, minutes[name])] + [
+                letter | dict(object_key="a//b.png")
+            ]
+            faults = [dict(suppliers=[entry, *others]) for entry in entries] + [
+                dict(evidence_files=[file, minutes]) for file in files
+            ]
             faults += [dict(suppliers=value) for value in (None, [], others, [None], [first, entries[0], *others])]
             faults += [dict(evidence_files=value) for value in (None, [letter], [letter, None])]
-            faults += [dict(project_id=f"prj{number}"), dict(score_bias_threshold=float("nan")), dict(original_winner_supplier_id="x")]
+            faults += [
+                dict(project_id=f"prj{number}"),
+                dict(score_bias_threshold=float("nan")),
+                dict(original_winner_supplier_id="x"),
+            ]
             self.add(tables.AUDIT_PROJECTS, project | self.mostly({}, *faults, rate=0.3), repeats=False)
-            renamed = [row | dict(expert_name=self.mostly(row["expert_name"], f" {row['expert_name']}", "", "x", rate=0.01)) for row in scores]
+            renamed = [
+                row | dict(expert_name=self.mostly(row["expert_name"], f" {row['expert_name']}", "", "x", rate=0.01))
+                for row in scores
+            ]
             self.add(tables.EXPERT_SCORES, *renamed, repeats=False)
 
 
 def write_awkward_tables(folder, seed=1):
     builder = _Builder(seed)
-    for part in (builder.documents, builder.crawl, builder.assets, builder.cases, builder.claims, builder.loose_logs, builder.tenders):
+    for part in (
+        builder.documents,
+        builder.crawl,
+        builder.assets,
+        builder.cases,
+        builder.claims,
+        builder.loose_logs,
+        builder.tenders,
+    ):
         part()
     for table in ALL_TABLES:
-        build.write_parquet(folder, table, builder.random.sample(builder.rows[table.name], len(builder.rows[table.name])))
+        build.write_parquet(
+            folder, table, builder.random.sample(builder.rows[table.name], len(builder.rows[table.name]))
+        )
     return str(folder)
 
 

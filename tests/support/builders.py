@@ -46,11 +46,14 @@ def png(pixels, filters=(0, 1, 2)):
     nearest = np.choose(np.abs(left + up - corner - np.stack([left, up, corner])).argmin(axis=0), [left, up, corner])
     guesses = (0 * left, left, up, (left + up) // 2, nearest)
     data = b"".join(
-        bytes([method := filters[row % len(filters)]]) + (grey[row + 1, 1:] - guesses[method][row]).astype(np.uint8).tobytes()
+        bytes([method := filters[row % len(filters)]])
+        + (grey[row + 1, 1:] - guesses[method][row]).astype(np.uint8).tobytes()
         for row in range(len(left))
     )
     chunks = (b"IHDR" + struct.pack(">IIB4x", *left.shape[::-1], 8), b"IDAT" + zlib.compress(data, 1), b"IEND")
-    return b"\x89PNG\r\n\x1a\n" + b"".join(struct.pack(">I", len(c) - 4) + c + struct.pack(">I", zlib.crc32(c)) for c in chunks)
+    return b"\x89PNG\r\n\x1a\n" + b"".join(
+        struct.pack(">I", len(c) - 4) + c + struct.pack(">I", zlib.crc32(c)) for c in chunks
+    )
 
 
 def texture(seed, width=640, height=480):
@@ -72,8 +75,12 @@ def warc_record(url, body, content_type="text/html", **overrides):
     block = f"HTTP/1.1 200 OK\r\nContent-Type: {content_type}\r\n\r\n".encode() + body
     named = dict(Type="response", Date="2025-02-03T04:05:06Z", Record_ID=f"<urn:{sha256(url.encode())[:8]}>")
     named |= dict(Target_URI=url, Payload_Digest="sha1:ABC") | overrides
-    headers = "".join(f"WARC-{name.replace('_', '-')}: {value}\r\n" for name, value in named.items() if value is not None)
-    return gzip.compress(f"WARC/1.0\r\n{headers}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n", mtime=0)
+    headers = "".join(
+        f"WARC-{name.replace('_', '-')}: {value}\r\n" for name, value in named.items() if value is not None
+    )
+    return gzip.compress(
+        f"WARC/1.0\r\n{headers}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n", mtime=0
+    )
 
 
 def crawl(records):
@@ -82,7 +89,9 @@ def crawl(records):
     for url, record in records:
         captures.append(
             dict(target_url=url, url=url, crawl_id="CC-MAIN-TEST", capture_timestamp="20250102030405", status=200)
-            | dict(mime="text/html", digest="abc", warc_filename=ARCHIVE, warc_offset=len(archive), warc_length=len(record))
+            | dict(
+                mime="text/html", digest="abc", warc_filename=ARCHIVE, warc_offset=len(archive), warc_length=len(record)
+            )
         )
         archive += record
     return captures, archive
@@ -93,14 +102,18 @@ def stored(bucket, files):
 
 
 def asset(record_id, modality="text", text="four plain words here", **overrides):
-    row = dict(record_id=record_id, modality=modality, text=text, license_id="MIT", split="train", mime_type="text/plain")
+    row = dict(
+        record_id=record_id, modality=modality, text=text, license_id="MIT", split="train", mime_type="text/plain"
+    )
     return row | dict(source_uri=f"https://assets.test/{record_id}", metadata_json="{}") | overrides
 
 
 def material(claim_id, file_id, order, kind="photo"):
     role, media, suffix = ("damage_photo", "jpeg", "jpg") if kind == "photo" else ("supporting_document", "png", "png")
     key = f"claims/{claim_id}/{kind}s/{file_id}.{suffix}"
-    row = dict(file_id=file_id, file_order=order, role=role, media_type=f"image/{media}", bucket="claim-files", object_key=key)
+    row = dict(
+        file_id=file_id, file_order=order, role=role, media_type=f"image/{media}", bucket="claim-files", object_key=key
+    )
     return row if kind == "photo" else row | dict(annotation_key=f"{key}.json")
 
 
@@ -158,7 +171,9 @@ def tender(project_id, panel=((98, 50, 78), (80, 90, 75), (81, 89, 76), (79, 91,
         | dict(object_key=f"{project_id}/{role}.png")
         for role in ("expert_recommendation", "committee_minutes")
     ]
-    project = dict(project_id=project_id, title="Roofing", original_winner_supplier_id="SUP-A", score_bias_threshold=15.0)
+    project = dict(
+        project_id=project_id, title="Roofing", original_winner_supplier_id="SUP-A", score_bias_threshold=15.0
+    )
     scores = [
         dict(project_id=project_id, expert_id=f"EXP-{number:03d}", expert_name=f"Expert {number}")
         | dict(supplier_id=supplier["supplier_id"], score=float(score))

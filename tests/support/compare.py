@@ -38,8 +38,11 @@ def assert_same_rows(actual, expected, context=""):
     fixed = [name for name in actual[0] if expected[0][name] is not ...]
     for name in actual[0].keys() - fixed:
         assert all(row[name] is not None and str(row[name]).strip() for row in actual), f"{context}: blank {name}"
-    found, wanted = (Counter(_comparable({name: row[name] for name in fixed}) for row in rows) for rows in (actual, expected))
+    found, wanted = (
+        Counter(_comparable({name: row[name] for name in fixed}) for row in rows) for rows in (actual, expected)
+    )
     unexpected, missing = (sorted(rows, key=repr) for rows in (found - wanted, wanted - found))
     assert not unexpected and not missing, (
-        f"{context}: {len(unexpected)} unexpected rows, such as {unexpected[:2]}; {len(missing)} missing, such as {missing[:2]}"
+        f"{context}: {len(unexpected)} unexpected rows, such as {unexpected[:2]}; {len(missing)} missing, "
+        f"such as {missing[:2]}"
     )

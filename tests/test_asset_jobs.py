@@ -69,8 +69,14 @@ def test_every_catalog_row_is_released_rejected_or_quarantined(spark, store, as_
     assert sorted(released) == ["chime", "note", "poster", "readme"]
     assert released["chime"] == dict(width=None, height=None, duration_seconds=2.4, sample_rate=48_000)
     assert by_key(release.table("rejected_records"), "record_id", "risk_flags") == {"icon": ["low_resolution"]}
-    assert sorted(row["status"] for row in rows_of(release.table("quarantine"))) == ["bad_id", "bad_id", "unsupported_modality"]
-    assert len(release.manifest["inputs"]["catalog"]["sha256"]) == 64 and release.manifest["policy"]["min_quality_score"] == 0.8
+    assert sorted(row["status"] for row in rows_of(release.table("quarantine"))) == [
+        "bad_id",
+        "bad_id",
+        "unsupported_modality",
+    ]
+    assert len(release.manifest["inputs"]["catalog"]["sha256"]) == 64 and release.manifest["policy"][
+        "min_quality_score"
+    ] == 0.8
 
 
 def test_a_catalog_needs_no_path_or_hash_columns(spark, store, as_csv, output):
@@ -93,13 +99,17 @@ def test_a_refresh_fetches_only_stale_files_once_and_feeds_the_release(spark, st
     Path(store, "asset-store/note").write_bytes(b"stale")
     notes = dict(metadata_json='{"z": [1], "license_uri": "old", "source_version": "v1"}', license_uri="new")
     catalog = frame(spark, tables.MEDIA_ASSETS, [row | notes for row in CATALOG])
-    assert actions(asset_snapshot.run(spark, catalog, output, origin, store)) == dict.fromkeys(FILES, "kept") | {"note": "fetched"}
+    assert actions(asset_snapshot.run(spark, catalog, output, origin, store)) == dict.fromkeys(FILES, "kept") | {
+        "note": "fetched"
+    }
     assert set(actions(asset_snapshot.run(spark, catalog, output, origin)).values()) == {"kept"}
     release = asset_snapshot.run(spark, catalog, output, origin, store, refetch=True)
     assert set(actions(release).values()) == {"fetched"} and release.manifest["modalities"]["image"] == 2
 
     assert release.table("catalog").first().metadata_json == '{"license_uri":"new","source_version":"v1","z":[1]}'
-    assert main(["training-release", release.path("catalog"), output, f"{output}-release", "--store-is-snapshot", "--strict"]) == 0
+    assert main(
+        ["training-release", release.path("catalog"), output, f"{output}-release", "--store-is-snapshot", "--strict"]
+    ) == 0
     assert current_release(spark, f"{output}-release").rows("training_release") == 4
 
 
@@ -139,7 +149,10 @@ def link(number, case_id, asset_id, observed_at="2025-03-30", claim_value=None):
 def four_cases(store, as_csv):
     def write(*more_links, more_requirements=()):
         needs = [("fresh", "document"), ("fresh", "text"), ("torn", "image"), ("mute", "audio"), ("old", "text")]
-        cases = [dict(case_id=name, account_id="a", business_question="q", review_due_at="2025-03-31") for name in dict(needs)]
+        cases = [
+            dict(case_id=name, account_id="a", business_question="q", review_due_at="2025-03-31")
+            for name in dict(needs)
+        ]
         links = [link(1, "fresh", "readme", "2025-03-01"), link(2, "fresh", "note"), link(3, "mute", "note")]
         links += [link(4, "torn", "poster", claim_value="ready"), link(5, "torn", "icon", claim_value="blocked")]
         requirements = [dict(case_id=name, evidence_type=kind) for name, kind in (*needs, *more_requirements)]

@@ -43,10 +43,15 @@ def run_audit(spark, output, project_ids, strict=False):
             replies[image] = attempts
     services = Services(
         ocr_engine=lambda: lambda image: [("Panel member EXP-001", 0.9, None)],
-        model_client=lambda: lambda prompt, image, settings: json.dumps(replies[image][prompt.endswith(STRICTER_RETRY)]),
+        model_client=lambda: lambda prompt, image, settings: json.dumps(
+            replies[image][prompt.endswith(STRICTER_RETRY)]
+        ),
         call_journal=f"{output}-calls",
     )
-    inputs = zip((tables.AUDIT_PROJECTS, tables.EXPERT_SCORES, tables.STORED_OBJECTS), (projects, scores, build.stored("audit-evidence", scans)))
+    inputs = zip(
+        (tables.AUDIT_PROJECTS, tables.EXPERT_SCORES, tables.STORED_OBJECTS),
+        (projects, scores, build.stored("audit-evidence", scans)),
+    )
     frames = (build.frame(spark, table, rows) for table, rows in inputs)
     return procurement_audit.run(spark, *frames, output, services, procurement_audit.AuditOptions(strict=strict))
 
@@ -54,7 +59,10 @@ def run_audit(spark, output, project_ids, strict=False):
 def test_a_conflicted_expert_who_decided_the_award_gives_three_findings(spark, output):
     release = run_audit(spark, output, REPLIES)
     summaries, findings = release.table("audit_summary"), release.table("audit_findings")
-    verdicts = {name: (row["status"], row["finding_count"], row["high_severity_count"]) for name, row in by_key(summaries, "project_id").items()}
+    verdicts = {
+        name: (row["status"], row["finding_count"], row["high_severity_count"])
+        for name, row in by_key(summaries, "project_id").items()
+    }
     assert verdicts == {
         "PRJ-CONFLICT": ("review_required", 3, 2),
         "PRJ-RETRIED": ("review_required", 3, 2),
@@ -69,10 +77,17 @@ def test_a_conflicted_expert_who_decided_the_award_gives_three_findings(spark, o
     calls = spark.read.parquet(f"{output}-calls", recursiveFileLookup=True).groupBy("subject_id").count()
     assert by_key(calls, "subject_id", "count") == {name: sum(map(len, REPLIES[name])) for name in verdicts}
 
-    forged = findings.selectExpr("* EXCEPT (evidence_file_ids, severity)", "array('FILE-X') AS evidence_file_ids", "'low' AS severity")
+    forged = findings.selectExpr(
+        "* EXCEPT (evidence_file_ids, severity)", "array('FILE-X') AS evidence_file_ids", "'low' AS severity"
+    )
     projects = build.frame(spark, tables.AUDIT_PROJECTS, [build.tender(name)[0] for name in verdicts])
     noticed = violation_counts(check_audit_outputs(forged, summaries.replace("passed", "review_required"), projects))
-    assert {name for name, count in noticed.items() if count} == {"unknown_evidence", "unknown_finding_value", "counts_disagree", "status_disagrees"}
+    assert {name for name, count in noticed.items() if count} == {
+        "unknown_evidence",
+        "unknown_finding_value",
+        "counts_disagree",
+        "status_disagrees",
+    }
 
 
 @pytest.mark.parametrize("project_id, problem", [("malformed id", "bad_id"), ("PRJ-SWAPPED", "no_acceptable_response")])
@@ -93,7 +108,11 @@ def test_the_audit_runs_from_recorded_logs_on_the_command_line(spark, sample, ou
 def test_a_huge_sparse_panel_needs_no_expert_by_supplier_grid(spark):
     project = dict(project_id="P", suppliers=[dict(supplier_id=f"S{n}") for n in range(20_000)])
     scores = spark.range(20_000).selectExpr(
-        "'P' AS project_id", "concat('E', id) AS expert_id", "'' AS expert_name", "concat('S', id) AS supplier_id", "id / 200 AS score"
+        "'P' AS project_id",
+        "concat('E', id) AS expert_id",
+        "'' AS expert_name",
+        "concat('S', id) AS supplier_id",
+        "id / 200 AS score"
     )
     impact = award_impact(stage_scores(scores, build.frame(spark, tables.AUDIT_PROJECTS, [project])))
     assert by_key(impact.where("award_changed"), "expert_id", "winner_without_expert") == {"E19999": "S19998"}

@@ -28,7 +28,9 @@ def store_files(folder, materials, contents):
         (path := folder / "claim-files" / material["object_key"]).parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
         if "annotation_key" in material:
-            Path(f"{path}.json").write_text(json.dumps({"form": [dict(id=0, label="answer", text="a", box=[0, 0, 9, 9])]}))
+            Path(f"{path}.json").write_text(
+                json.dumps({"form": [dict(id=0, label="answer", text="a", box=[0, 0, 9, 9])]})
+            )
 
 
 @pytest.fixture
@@ -36,12 +38,17 @@ def seven_photos(spark, tmp_path):
     """One claim with a form and seven photos: good, dark, blurred, small, corrupt, and one sent twice."""
     smooth = np.tile(np.arange(640) // 4 + 40, (480, 1))
     images = dict(good=build.texture(1), dark=build.texture(2) // 5, blurred=smooth, small=build.texture(3, 240, 180))
-    photos = {name: build.png(grey) for name, grey in (images | dict(first=build.texture(4), again=build.texture(4) + 9)).items()}
+    photos = {
+        name: build.png(grey)
+        for name, grey in (images | dict(first=build.texture(4), again=build.texture(4) + 9)).items()
+    }
     photos["corrupt"] = b"no image"
     materials = [build.material("CLM-1", name, order) for order, name in enumerate(photos, 1)]
     materials.append(build.material("CLM-1", "form", 8, "document"))
     store_files(tmp_path, materials, [*photos.values(), build.png([[0]])])
-    labels = [dict(claim_id="CLM-1", file_id=name, usable_for_review=name in ("good", "first", "again")) for name in photos]
+    labels = [
+        dict(claim_id="CLM-1", file_id=name, usable_for_review=name in ("good", "first", "again")) for name in photos
+    ]
     claims = build.write_parquet(tmp_path, CLAIMS, [build.claim("CLM-1", materials)])
     return claims, str(tmp_path), build.write_parquet(tmp_path, PHOTO_LABELS, labels)
 
@@ -50,7 +57,9 @@ def test_a_baseline_run_raises_five_tasks_and_clears_the_tables_of_a_semantic_ru
     claims, store, labels = seven_photos
     services = Services(model_client=lambda: lambda prompt, image, settings: json.dumps(build.damage()))
     semantic = evidence_graph.run(spark, claims, store, output, labels, GraphOptions("semantic_strict"), services)
-    assert [semantic.rows(name) for name in ("photo_model_runs", "photo_damage_evidence", "damage_model_eval")] == [6, 6, 6]
+    assert [
+        semantic.rows(name) for name in ("photo_model_runs", "photo_damage_evidence", "damage_model_eval")
+    ] == [6, 6, 6]
     for node in rows_of(semantic.table("evidence_nodes", "jsonl")):
         assert list(payload := json.loads(node["payload_json"])) == sorted(payload)
 
@@ -66,7 +75,8 @@ def test_a_baseline_run_raises_five_tasks_and_clears_the_tables_of_a_semantic_ru
 
 
 @pytest.mark.parametrize(
-    "options, problem", [(GraphOptions("semantic_strict", max_model_errors=5), "6 model runs"), (GraphOptions(strict=True), "null_boolean")]
+    "options, problem",
+    [(GraphOptions("semantic_strict", max_model_errors=5), "6 model runs"), (GraphOptions(strict=True), "null_boolean")]
 )
 def test_model_errors_and_bad_labels_stop_a_strict_run(spark, seven_photos, output, options, problem):
     claims, store, labels = seven_photos
@@ -79,7 +89,9 @@ def test_model_errors_and_bad_labels_stop_a_strict_run(spark, seven_photos, outp
 def test_warnings_stop_a_run_only_when_asked(spark, tmp_path, output):
     claims = build.frame(spark, CLAIMS, [build.claim("CLM-1", [])])
     with pytest.raises(DataQualityError, match="no_documents .*no_photos"):
-        evidence_graph.run(spark, claims, str(tmp_path), output, options=GraphOptions(strict=True, fail_on_warnings=True))
+        evidence_graph.run(
+            spark, claims, str(tmp_path), output, options=GraphOptions(strict=True, fail_on_warnings=True)
+        )
     release = evidence_graph.run(spark, claims, str(tmp_path), output, options=GraphOptions(strict=True))
     assert release.table("claim_summary").first().claim_packet_status == "missing_required_materials"
 
@@ -117,7 +129,10 @@ def test_four_claims_get_the_four_dispositions_and_a_rerun_asks_nothing_again(sp
     for _ in range(2):
         snapshot = database.read_snapshot(spark, "claims", "claim_id")
         release = claim_disposition.run(spark, snapshot, store, output, services, database=database)
-        for published in (release.table("claim_disposition"), database.read_snapshot(spark, "claim_disposition", "claim_id")):
+        for published in (
+            release.table("claim_disposition"),
+            database.read_snapshot(spark, "claim_disposition", "claim_id"),
+        ):
             assert by_key(published, "claim_id", "disposition") == {name: name for name in FINDINGS}
         asked = by_key(spark.read.parquet(services.call_journal, recursiveFileLookup=True), "subject_id")
         assert asked.keys() == FINDINGS.keys() - {"request_more_materials"}
@@ -128,7 +143,9 @@ def test_four_claims_get_the_four_dispositions_and_a_rerun_asks_nothing_again(sp
     assert (facts["document_quality"]["missing_fields"], facts["model_status"]) == (["loss_date"], "not_run")
 
     with pytest.raises(Exception, match="ZeroDivisionError"):
-        claim_disposition.run(spark, claims, store, output, replace(services, ocr_engine=lambda: 1 / 0), database=database)
+        claim_disposition.run(
+            spark, claims, store, output, replace(services, ocr_engine=lambda: 1 / 0), database=database
+        )
     assert str(current_release(spark, output).folder) == str(release.folder)
 
 
@@ -161,5 +178,7 @@ def test_the_classifier_learns_what_the_rules_miss_without_seeing_held_out_label
     assert area_under_curve(scored, "review_probability") > max(0.9, area_under_curve(scored, "rule_score"))
 
     flipped = score_held_out(examples.selectExpr("* EXCEPT (label)", "label != held_out AS label"))
-    assert by_key(flipped, "file_id", "review_probability") == {row["file_id"]: row["review_probability"] for row in scored}
+    assert by_key(flipped, "file_id", "review_probability") == {
+        row["file_id"]: row["review_probability"] for row in scored
+    }
     assert {row["review_probability"] for row in rows_of(score_held_out(examples.where("label OR held_out")))} == {1.0}

@@ -47,21 +47,34 @@ def small_crawl(spark, tmp_path):
 
 def test_a_pinned_snapshot_is_deduplicated_with_all_its_audit_tables(spark, mirrored, output):
     results = dict(document_rows=24, possible_pair_rows=276, candidate_pair_rows=18, candidate_reduction_ratio=0.9348)
-    results |= dict(exact_duplicate_pair_rows=6, near_duplicate_pair_rows=12, band_membership_rows=192, cluster_count=12)
+    results |= dict(
+        exact_duplicate_pair_rows=6, near_duplicate_pair_rows=12, band_membership_rows=192, cluster_count=12
+    )
     web_dedup.run(spark, mirrored, output, snapshot=pins_of(mirrored, expected_results=results))
 
     release = current_release(spark, output)
     kept = by_key(release.table("deduped_documents").where("cluster_size = 3"), "representative_doc_id", "cluster_id")
     assert kept == {f"{topic}-original": f"cluster-{topic}-mirror" for topic in range(6)}
-    rows = dict(source_blocks=24, fingerprints=24, scored_pairs=18, deduped_documents=12, duplicate_pairs=18, clusters=24)
+    rows = dict(
+        source_blocks=24, fingerprints=24, scored_pairs=18, deduped_documents=12, duplicate_pairs=18, clusters=24
+    )
     rows |= dict(cluster_inspection=6, source_records=0, domain_summary=4, duplicate_summary=1, candidate_summary=1)
     assert {name: release.rows(name) for name in rows} == rows
     assert release.table("collision_buckets").where("size(member_doc_ids) > 1").count() == 48
-    assert (release.manifest["redistribution"], release.manifest["counts"]["recall_at_threshold"]) == ("user_managed", 0.378122)
+    assert (release.manifest["redistribution"], release.manifest["counts"]["recall_at_threshold"]) == (
+        "user_managed",
+        0.378122,
+    )
 
 
 @pytest.mark.parametrize(
-    "change", [dict(snapshot_sha256="0" * 64), dict(snapshot_bytes=1), dict(block_rows=23), dict(expected_results={"cluster_count": 13})]
+    "change",
+    [
+        dict(snapshot_sha256="0" * 64),
+        dict(snapshot_bytes=1),
+        dict(block_rows=23),
+        dict(expected_results={"cluster_count": 13}),
+    ]
 )
 def test_a_broken_pin_stops_the_job_before_it_writes(spark, mirrored, output, change):
     with pytest.raises(DataQualityError, match="differs from its pins"):
@@ -70,7 +83,8 @@ def test_a_broken_pin_stops_the_job_before_it_writes(spark, mirrored, output, ch
 
 
 @pytest.mark.parametrize(
-    "ids, titles, problem", [("abcd", "tttt", "needs 48 slots"), ("aa", "tu", "differing rows"), ([None], "t", "doc_id is null")]
+    "ids, titles, problem",
+    [("abcd", "tttt", "needs 48 slots"), ("aa", "tu", "differing rows"), ([None], "t", "doc_id is null")]
 )
 def test_bad_ids_and_an_exceeded_budget_stop_the_job_before_it_writes(spark, output, capsys, ids, titles, problem):
     rows = [dict(doc_id=doc_id, title=title, body="the same words") for doc_id, title in zip(ids, titles)]
@@ -95,19 +109,25 @@ def test_a_block_snapshot_can_be_rebuilt_from_its_manifest_and_pins_the_next_job
     assert sorted(row["domain"] for row in rows_of(first.table("blocks"))) == ["a.test", "a.test", "b.test", "b.test"]
     problems = sorted(row["problem"] for row in rows_of(first.table("failed_ranges")))
     assert problems == ["missing_file", "missing_file", "no_blocks", "short_range"]
-    assert by_key(first.table("rejected_captures"), "target_url", "violations") == {"http://moved.test/": ["not_html_200"]}
+    assert (
+        by_key(first.table("rejected_captures"), "target_url", "violations") == {"http://moved.test/": ["not_html_200"]}
+    )
     assert by_key(first.table("capture_shortfalls"), "target_url", "shortfall") == {"http://moved.test/": 1}
 
     second = crawl.snapshot_blocks(spark, first.path("record_manifest"), archives, output, reuse_manifest=True)
     assert_same_rows(rows_of(second.table("blocks")), rows_of(first.table("blocks")))
     metadata = json.loads(Path(str(second.folder), "manifest.json").read_text())
     deduplicated = web_dedup.run(spark, second.path("blocks"), f"{output}-dedup", snapshot=metadata)
-    assert (deduplicated.rows("deduped_documents"), deduplicated.manifest["redistribution"]) == (3, web_dedup.THIRD_PARTY)
+    assert (
+        (deduplicated.rows("deduped_documents"), deduplicated.manifest["redistribution"]) == (3, web_dedup.THIRD_PARTY)
+    )
 
 
 def test_a_crawl_is_deduplicated_straight_from_its_archive_folder(spark, small_crawl, tmp_path, output):
     captures, archives = small_crawl
-    assert main(["crawl-dedup", build.write_parquet(tmp_path, CRAWL_CAPTURES, captures[:2]), archives, output, "--strict"]) == 0
+    assert main(
+        ["crawl-dedup", build.write_parquet(tmp_path, CRAWL_CAPTURES, captures[:2]), archives, output, "--strict"]
+    ) == 0
     release = current_release(spark, output)
     assert sorted(row["cluster_size"] for row in rows_of(release.table("deduped_documents"))) == [1, 1, 2]
     assert release.manifest["crawl_ids"] == ["CC-MAIN-TEST"] and release.manifest["third_party_crawled_content"]
@@ -125,5 +145,11 @@ def test_a_crawl_is_deduplicated_straight_from_its_archive_folder(spark, small_c
 def test_strict_mode_stops_on_what_would_be_quarantined(spark, small_crawl, output, job, page, change, problem):
     captures, archives = small_crawl
     with pytest.raises(DataQualityError, match=problem):
-        job(spark, build.frame(spark, CRAWL_CAPTURES, [captures[page] | change]), archives, output, crawl.CrawlOptions(strict=True))
+        job(
+            spark,
+            build.frame(spark, CRAWL_CAPTURES, [captures[page] | change]),
+            archives,
+            output,
+            crawl.CrawlOptions(strict=True),
+        )
     assert not Path(output).exists()

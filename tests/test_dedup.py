@@ -20,11 +20,16 @@ from tests.support.compare import assert_same_rows, rows_of
 
 
 def documents(texts):
-    return [dict(doc_id=f"d{n:05d}", body=" ".join(text), domain="a", crawled_at=date(2025, 1, 1)) for n, text in enumerate(texts)]
+    return [
+        dict(doc_id=f"d{n:05d}", body=" ".join(text), domain="a", crawled_at=date(2025, 1, 1))
+        for n, text in enumerate(texts)
+    ]
 
 
 def corpus_of(spark, rows, **settings):
-    return Corpus(frame(spark, WEB_DOCUMENTS, rows), DedupSettings(**settings), ("crawled_at", "domain"), signatures=True)
+    return Corpus(
+        frame(spark, WEB_DOCUMENTS, rows), DedupSettings(**settings), ("crawled_at", "domain"), signatures=True
+    )
 
 
 def clusters_of(corpus, links):
@@ -36,7 +41,9 @@ def test_banding_finds_the_share_of_true_pairs_that_theory_predicts(spark, large
     true = {pair: value for pair, value in model.web(larger_sample).similarities.items() if value >= Fraction(7, 10)}
     identical = {pair for pair, value in true.items() if value == 1}
     assert identical <= found <= true.keys()
-    assert len(found - identical) == pytest.approx(sum(model.chance(true[pair]) for pair in true.keys() - identical), rel=0.1)
+    assert len(found - identical) == pytest.approx(
+        sum(model.chance(true[pair]) for pair in true.keys() - identical), rel=0.1
+    )
 
 
 def test_signature_slots_agree_as_often_and_as_independently_as_similarity_says():
@@ -64,7 +71,9 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_below_is_not(spark):
 def _mixed_families():
     luck = random.Random(3)
     template = words("template", 60)
-    return documents(template[luck.randrange(6) :] + words(f"own{n}", luck.choice((1, 1, 4, 9, 14, 20))) for n in range(300))
+    return documents(
+        template[luck.randrange(6) :] + words(f"own{n}", luck.choice((1, 1, 4, 9, 14, 20))) for n in range(300)
+    )
 
 
 def _one_family_and_strays():
@@ -109,7 +118,9 @@ def test_a_folded_set_is_listed_through_its_smallest_document(spark):
 
 def test_large_buckets_and_clusters_are_paged_without_losing_members(spark):
     rows = documents([words("same", 20)] * 100)
-    corpus = Corpus(frame(spark, WEB_DOCUMENTS, rows), carry=("crawled_at", "source", "domain", "warc_record_id", "capture_url"))
+    corpus = Corpus(
+        frame(spark, WEB_DOCUMENTS, rows), carry=("crawled_at", "source", "domain", "warc_record_id", "capture_url")
+    )
     memberships = banding.band_memberships(corpus.sketches, "domain")
     buckets = banding.collision_buckets(memberships, banding.bucket_sizes(memberships), 25).where("band_index = 3")
     inspection = reports.cluster_inspection(corpus.assignments(corpus.duplicates), corpus.duplicates, 25)

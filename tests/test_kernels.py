@@ -78,7 +78,7 @@ def test_grey_images_are_decoded_and_measured_exactly(height, width, filters):
     grey = np.random.default_rng(height).choice([0, 1, 7, 128, 254, 255], (height, width))
     assert np.array_equal(pixels.decode_grey(png(grey, filters)), grey)
     extras = ("blur_score", "perceptual_hash", "sharpness")
-    (measured,) = pixels.measure_images(pa.array([png(grey, filters)]), extras, pixels.decode_grey).to_pylist()
+    (measured,) = pixels.measure_images(pa.array([png(grey, filters)]), extras, pixels.decode_grey, True).to_pylist()
     expected = photos.quality(png(grey))
     assert measured["perceptual_hash"] == expected["perceptual_hash"]
     assert [measured[name] for name in ("mean", "deviation", "blur_score")] == pytest.approx(

@@ -28,7 +28,12 @@ def _functions(modules):
 
 
 _SQL_MODULES = [module for module in _modules(proofmill.queries) if module.__name__.endswith("_sql")]
-SQL = {name.lower(): sql for module in _SQL_MODULES for name, sql in vars(module).items() if name[0].isupper() and isinstance(sql, str)}
+SQL = {
+    name.lower(): sql
+    for module in _SQL_MODULES
+    for name, sql in vars(module).items()
+    if name[0].isupper() and isinstance(sql, str)
+}
 QUERIES = _functions(module for module in _modules(proofmill.queries) if module not in _SQL_MODULES)
 MODELS = _functions(_modules(tests.models))
 

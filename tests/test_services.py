@@ -14,7 +14,13 @@ from proofmill.errors import DataQualityError
 from proofmill.operators.inference.audit_facts import require_valid_facts, validate_audit_facts
 from proofmill.operators.inference.chat_client import ChatClient
 from proofmill.operators.inference.prompts import assessment_prompt, audit_prompt
-from proofmill.operators.inference.services import ModelSettings, attach_images, prompt_model, recognize_scans, scan_documents
+from proofmill.operators.inference.services import (
+    ModelSettings,
+    attach_images,
+    prompt_model,
+    recognize_scans,
+    scan_documents,
+)
 from proofmill.sources.tables import MODEL_RESPONSES, STORED_OBJECTS
 from tests.support.builders import audit_fact, box, call, damage, frame, png, sha256, stored
 from tests.support.compare import by_key, rows_of
@@ -22,7 +28,9 @@ from tests.support.compare import by_key, rows_of
 
 def requests(spark, prompts):
     rows = spark.createDataFrame(enumerate(prompts), "file_id string, prompt_text string")
-    return rows.selectExpr("*", "'t' AS task", "'s' AS subject_id", "'h' AS input_sha256", "1 AS attempt", "binary(file_id) AS image")
+    return rows.selectExpr(
+        "*", "'t' AS task", "'s' AS subject_id", "'h' AS input_sha256", "1 AS attempt", "binary(file_id) AS image"
+    )
 
 
 def test_every_scan_gives_one_document_that_says_why_it_is_unreadable(spark):
@@ -47,7 +55,9 @@ def test_an_engine_is_built_once_per_task_however_many_batches_it_reads(spark, c
         identity = uuid.uuid4().hex
         return lambda content: [(identity, 1.0, None)]
 
-    lines = recognize_scans(frame(spark, STORED_OBJECTS, stored("scans", {str(n): png([[n]]) for n in range(200)})), build_engine)
+    lines = recognize_scans(
+        frame(spark, STORED_OBJECTS, stored("scans", {str(n): png([[n]]) for n in range(200)})), build_engine
+    )
     assert lines.count() == 200 and lines.select("text").distinct().count() <= spark.sparkContext.defaultParallelism
 
 
@@ -70,7 +80,9 @@ def test_calls_overlap_up_to_the_limit_and_are_never_repeated(spark):
 
     log = prompt_model(requests(spark, ["ask"] * 60), build_client, ModelSettings(tasks=2, calls_per_task=3))
     calls = rows_of(log)
-    at_once = max(sum(other["requested_at"] <= one["requested_at"] < other["finished_at"] for other in calls) for one in calls)
+    at_once = max(
+        sum(other["requested_at"] <= one["requested_at"] < other["finished_at"] for other in calls) for one in calls
+    )
     assert 3 <= at_once <= 6 and len({row["response_id"] for row in calls}) == 60
     assert rows_of(log) == calls
 
@@ -88,11 +100,15 @@ def test_untrusted_text_stays_one_json_line_between_its_markers(spark):
     texts = spark.createDataFrame([(hostile,)], "text string")
     prompt = texts.selectExpr(assessment_prompt("text", "struct(0.5D AS score)")).first()[0]
     *_, opening, data, closing = prompt.splitlines()
-    assert (opening, closing) == ("BEGIN_UNTRUSTED_CLAIM_DATA", "END_UNTRUSTED_CLAIM_DATA") and prompt.count(closing) == 1
+    assert (
+        (opening, closing) == ("BEGIN_UNTRUSTED_CLAIM_DATA", "END_UNTRUSTED_CLAIM_DATA") and prompt.count(closing) == 1
+    )
     assert json.loads(data) == dict(description=hostile, photo_quality=dict(score=0.5))
     assert all(field in prompt for field in damage())
 
-    by_role = texts.selectExpr(*(audit_prompt(f"'{role}'", "array(text)", "text") for role in ("expert_recommendation", "committee_minutes")))
+    by_role = texts.selectExpr(
+        *(audit_prompt(f"'{role}'", "array(text)", "text") for role in ("expert_recommendation", "committee_minutes"))
+    )
     letter, minutes = by_role.first()
     assert letter != minutes and letter.count("END_UNTRUSTED") == 2
     assert all(field in letter and field in minutes for field in audit_fact("committee_minutes"))
@@ -100,11 +116,21 @@ def test_untrusted_text_stays_one_json_line_between_its_markers(spark):
 
 def test_invalid_audit_replies_name_their_violation_and_fail_the_gate(spark):
     sound = audit_fact("committee_minutes")
-    replies = dict(no_reply=None, not_one_json_object=json.dumps(sound) + " Done.", wrong_keys=sound | dict(risk="high"))
-    replies |= dict(unknown_document_type=sound | dict(document_type="invoice"), bad_expert_id=sound | dict(expert_id="EXP-1"))
+    replies = dict(
+        no_reply=None, not_one_json_object=json.dumps(sound) + " Done.", wrong_keys=sound | dict(risk="high")
+    )
+    replies |= dict(
+        unknown_document_type=sound | dict(document_type="invoice"), bad_expert_id=sound | dict(expert_id="EXP-1")
+    )
     replies |= dict(bad_quote=sound | dict(evidence_quote=" N/A"), bad_confidence=sound | dict(confidence=True))
-    replies |= dict(bad_minutes=sound | dict(recused=None), bad_recommendation=audit_fact("expert_recommendation", recused=False))
-    log = frame(spark, MODEL_RESPONSES, [call(name, "", "", "", b"", reply) for name, reply in (replies | dict(sound=sound)).items()])
+    replies |= dict(
+        bad_minutes=sound | dict(recused=None), bad_recommendation=audit_fact("expert_recommendation", recused=False)
+    )
+    log = frame(
+        spark,
+        MODEL_RESPONSES,
+        [call(name, "", "", "", b"", reply) for name, reply in (replies | dict(sound=sound)).items()],
+    )
     facts = validate_audit_facts(log)
     assert by_key(facts, "response_id", "violation") == {name: name for name in replies} | dict(sound=None)
     require_valid_facts(facts.where("response_id = 'sound'"))
@@ -114,11 +140,20 @@ def test_invalid_audit_replies_name_their_violation_and_fail_the_gate(spark):
 
 def test_the_chat_client_posts_prompt_image_and_settings(monkeypatch):
     def serve(request, timeout):
-        seen = dict(url=request.full_url, key=request.get_header("Authorization"), timeout=timeout, **json.loads(request.data))
+        seen = dict(
+            url=request.full_url, key=request.get_header("Authorization"), timeout=timeout, **json.loads(request.data)
+        )
         return io.BytesIO(json.dumps({"choices": [{"message": {"content": json.dumps(seen)}}]}).encode())
 
     monkeypatch.setattr(urllib.request, "urlopen", serve)
-    seen = json.loads(ChatClient("http://model.test/v1/", "made-up")("what?", b"\x89PNG", ModelSettings("m", timeout_seconds=7)))
-    assert (seen["url"], seen["key"], seen["timeout"], seen["model"]) == ("http://model.test/v1/chat/completions", "Bearer made-up", 7, "m")
+    seen = json.loads(
+        ChatClient("http://model.test/v1/", "made-up")("what?", b"\x89PNG", ModelSettings("m", timeout_seconds=7))
+    )
+    assert (seen["url"], seen["key"], seen["timeout"], seen["model"]) == (
+        "http://model.test/v1/chat/completions",
+        "Bearer made-up",
+        7,
+        "m",
+    )
     text, image = seen["messages"][0]["content"]
     assert (text["text"], image["image_url"]["url"]) == ("what?", "data:image/png;base64,iVBORw==")

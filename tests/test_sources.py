@@ -31,8 +31,27 @@ SPARK_FAILURES = (PySparkException, Py4JJavaError)
 @pytest.mark.parametrize("suffix", ["csv", "parquet", "jsonl"])
 def test_any_text_survives_a_trip_through_files_and_absent_provenance_gets_defaults(spark, output, suffix):
     luck = random.Random(2)
-    pieces = ["a", " ", "\r", "\n", "\r\n", '"', '""', ",", "\\", "#", "\t", "\N{BOM}", "e\N{COMBINING TILDE}", "😀", "null"]
-    rows = [dict(doc_id=f"#{n}", body="".join(luck.choices(pieces, k=n % 6)), crawled_at=date(2025, 1, 1)) for n in range(2000)]
+    pieces = [
+        "a",
+        " ",
+        "\r",
+        "\n",
+        "\r\n",
+        '"',
+        '""',
+        ",",
+        "\\",
+        "#",
+        "\t",
+        "\N{BOM}",
+        "e\N{COMBINING TILDE}",
+        "😀",
+        "null",
+    ]
+    rows = [
+        dict(doc_id=f"#{n}", body="".join(luck.choices(pieces, k=n % 6)), crawled_at=date(2025, 1, 1))
+        for n in range(2000)
+    ]
     files.write_table(frame(spark, WEB_DOCUMENTS, rows).select(*list(WEB_DOCUMENTS.columns)[:6]), f"{output}.{suffix}")
     loaded = files.read_documents(spark, f"{output}.{suffix}")
     defaults = dict(title="", source=None, block_index=0, capture_url="", warc_offset=None)
@@ -50,7 +69,9 @@ def test_nested_values_and_microseconds_survive_too(spark, output, suffix):
 
 def test_a_hand_kept_catalog_may_order_its_columns_freely_and_hold_bad_dates(spark, tmp_path):
     header = ",".join(["note", *reversed(EVIDENCE_LINKS.columns)])
-    (tmp_path / "links.csv").write_text(f"\N{BOM}{header}\r\nx,007, k,t,2025-02-28,s,a,c,L1\r\nx,,,t,2025-02-30,s,a,c,L2\r\n")
+    (tmp_path / "links.csv").write_text(
+        f"\N{BOM}{header}\r\nx,007, k,t,2025-02-28,s,a,c,L1\r\nx,,,t,2025-02-30,s,a,c,L2\r\n"
+    )
     links = by_key(files.read_links(spark, str(tmp_path / "links.csv")), "record_id")
     assert (links["L1"]["claim_value"], links["L1"]["claim_key"]) == ("007", " k")
     assert [links[name]["observed_at"] for name in ("L1", "L2")] == [date(2025, 2, 28), None]
@@ -82,11 +103,25 @@ def test_a_malformed_line_fails_naming_its_file(spark, tmp_path, line):
 def test_an_object_folder_serves_only_wanted_files_inside_their_bucket(spark, tmp_path):
     store = tmp_path / "the störe"
     (store / "bucket/folder").mkdir(parents=True)
-    for name, content in {"bucket/a b%20.jpg": b"a", "bucket/empty": b"", "bucket/unwanted": b"u", "outside": b"o"}.items():
+    for name, content in (
+        {"bucket/a b%20.jpg": b"a", "bucket/empty": b"", "bucket/unwanted": b"u", "outside": b"o"}.items()
+    ):
         (store / name).write_bytes(content)
-    keys = ["a b%20.jpg", "a b%20.jpg", "empty", "absent", "empty/x", "folder", "../outside", str(store / "outside"), None]
+    keys = [
+        "a b%20.jpg",
+        "a b%20.jpg",
+        "empty",
+        "absent",
+        "empty/x",
+        "folder",
+        "../outside",
+        str(store / "outside"),
+        None,
+    ]
     wanted = spark.createDataFrame([("bucket", key) for key in keys], "bucket string, object_key string")
-    assert by_key(open_objects(spark, str(store), wanted), "object_key", "content") == {"a b%20.jpg": b"a", "empty": b""}
+    assert (
+        by_key(open_objects(spark, str(store), wanted), "object_key", "content") == {"a b%20.jpg": b"a", "empty": b""}
+    )
 
 
 def test_web_reads_ask_for_ranges_and_tell_absence_from_an_outage(monkeypatch):
@@ -132,12 +167,16 @@ def test_the_digest_of_part_files_follows_their_content_not_their_names(spark, t
 
 def test_readers_see_only_completely_published_releases(spark, output):
     assert current_release(spark, output) is None
-    new_release(spark, output).write(parquet={"main": spark.range(3)}, csv={"optional": spark.range(0)}).publish("first")
+    new_release(spark, output).write(
+        parquet={"main": spark.range(3)}, csv={"optional": spark.range(0)}
+    ).publish("first")
     with pytest.raises(SPARK_FAILURES):
         broken = spark.range(1).selectExpr("string(raise_error('disk full')) AS id")
         new_release(spark, output).write(parquet={"main": spark.range(9), "other": broken}).publish("failed")
     survivor = current_release(spark, output)
-    assert (survivor.manifest["job"], survivor.table("main").count(), survivor.table("optional").count()) == ("first", 3, 0)
+    assert (
+        survivor.manifest["job"], survivor.table("main").count(), survivor.table("optional").count()
+    ) == ("first", 3, 0)
 
     new_release(spark, output).write(jsonl={"main": spark.range(5)}).publish("second")
     latest = current_release(spark, output)
@@ -152,7 +191,10 @@ def database():
 
 
 def test_a_database_table_is_replaced_whole_and_read_back_exactly(spark, database):
-    rows = [claim(f"it's {n}", [], "é😀\n" * 20_000 * (n == 1)) | dict(submitted_at=NOON.replace(microsecond=n)) for n in range(20)]
+    rows = [
+        claim(f"it's {n}", [], "é😀\n" * 20_000 * (n == 1)) | dict(submitted_at=NOON.replace(microsecond=n))
+        for n in range(20)
+    ]
     for content in ([claim("STALE", []), rows[0]], rows, rows, []):
         assert database.replace_rows(frame(spark, CLAIMS, content), "claims", "claim_id") == len(content)
         assert_same_rows(rows_of(database.read_snapshot(spark, "claims", "claim_id")), content)
