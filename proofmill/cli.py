@@ -61,7 +61,7 @@ _DEDUP = {
     "band_rows": DedupSettings.band_rows,
     "portable_hashes": False,
 }
-_BUDGET = {"max_pair_slots": web_dedup.DedupOptions.max_pair_slots}
+_BUDGET = {"max_pair_slots": web_dedup.DedupOptions.max_pair_slots, "clusters_only": False}
 _BLOCKS = {"min_chars": BlockSettings.min_chars, "max_blocks": BlockSettings.max_blocks}
 _MODEL = vars(ModelSettings())
 _SERVICES = {
@@ -76,7 +76,7 @@ def _chosen(args: Namespace, names: dict) -> dict:
 
 
 def _dedup_options(args: Namespace) -> web_dedup.DedupOptions:
-    return web_dedup.DedupOptions(DedupSettings(**_chosen(args, _DEDUP)), args.max_pair_slots)
+    return web_dedup.DedupOptions(DedupSettings(**_chosen(args, _DEDUP)), **_chosen(args, _BUDGET))
 
 
 def _crawl_options(args: Namespace) -> crawl.CrawlOptions:

@@ -40,6 +40,9 @@ _SCOPE = _CELLS | _tags("applet marquee object table")
 _SPECIAL = _ENDS_PARAGRAPH | _SCOPE | _TABLE_FRAME | _tags("button select")
 _ITEM_SCOPE = _SPECIAL - _tags("address div p")
 
+# As in browsers, elements nested deeper than this become siblings. No text is lost.
+_MAX_DEPTH = 512
+
 _VALUE = r"""\s*("[^"]*"?|'[^']*'?|[^\s>]*)"""
 _ATTRIBUTE = re.compile(rf"([^\s/=]+)\s*(?:={_VALUE})?", re.ASCII)
 _MARKUP = re.compile(
@@ -90,6 +93,7 @@ class _Outline:
             siblings.insert(position, node)
 
     def _enter(self, tag: str) -> None:
+        self._close_from(_MAX_DEPTH)
         self._add(element := [tag])
         self.open.append(element)
         self.open_counts[tag] += 1

@@ -127,14 +127,23 @@ def _average_hash(pixels: np.ndarray) -> str | None:
     return np.packbits(64 * scaled >= scaled.sum()).tobytes().hex()
 
 
-_EXTRAS = {"blur_score": _laplacian_variance, "sharpness": _neighbour_difference, "perceptual_hash": _average_hash}
+def _exposure(pixels: np.ndarray) -> dict[str, float]:
+    mean, variance = _mean_and_variance(_strips(pixels), np.uint16)
+    return {"mean": mean, "deviation": math.sqrt(variance)}
+
+
+_EXTRAS = {
+    "exposure": _exposure,
+    "blur_score": _laplacian_variance,
+    "sharpness": _neighbour_difference,
+    "perceptual_hash": _average_hash,
+}
 _MEASURES = pa.struct(
     {
         "decode_error": pa.string(),
         "width": pa.int64(),
         "height": pa.int64(),
-        "mean": pa.float64(),
-        "deviation": pa.float64(),
+        "exposure": pa.struct({"mean": pa.float64(), "deviation": pa.float64()}),
         "blur_score": pa.float64(),
         "sharpness": pa.float64(),
         "perceptual_hash": pa.string(),
@@ -143,7 +152,7 @@ _MEASURES = pa.struct(
 
 
 def measure_images(contents: pa.Array, extras: Sequence[str], decoder: Decoder, upright: bool) -> pa.StructArray:
-    """Size, mean, deviation and the named extras of each image, or its `decode_error`."""
+    """The size and the named extras of each image, or its `decode_error`."""
 
     def measure(content: bytes | None) -> dict | None:
         if content is None:
@@ -152,8 +161,7 @@ def measure_images(contents: pa.Array, extras: Sequence[str], decoder: Decoder,
             pixels = decoder(content, upright)
         except ValueError as error:
             return {"decode_error": str(error)}
-        mean, variance = _mean_and_variance(_strips(pixels), np.uint16)
-        basics = {"width": pixels.shape[1], "height": pixels.shape[0], "mean": mean, "deviation": math.sqrt(variance)}
-        return basics | {name: _EXTRAS[name](pixels) for name in extras}
+        height, width = pixels.shape
+        return {"width": width, "height": height} | {name: _EXTRAS[name](pixels) for name in extras}
 
     return pa.array((measure(content.as_py()) for content in contents), _MEASURES)

@@ -94,7 +94,7 @@ def check_projects(projects: DataFrame, scores: DataFrame, bucket: str = EVIDENC
             "*",
             "coalesce(suppliers, array()) AS offers",
             "coalesce(evidence_files, array()) AS files",
-            f"{names} AS names"
+            f"{names} AS names",
         )
         .selectExpr(*projects.columns, f"{once(violations)} AS violations")
         .selectExpr(*projects.columns, "size(violations) = 0 AS valid", "violations")

@@ -17,10 +17,13 @@ def with_jaccard(pairs: DataFrame, left: str, right: str) -> DataFrame:
     )
 
 
-def _agreements(column: str, length: int) -> str:
-    """The positions at which the two sides' arrays are equal, spelled out so that it is compiled."""
-    positions = ", ".join(f"if(l.{column}[{at}] = r.{column}[{at}], {at}, -1)" for at in range(length))
-    return f"array_remove(array({positions}), -1)"
+def _equal_at(column: str, length: int) -> list[str]:
+    """One comparison per array position. Spelled out, they are compiled; a lambda would be interpreted."""
+    return [f"l.{column}[{at}] = r.{column}[{at}]" for at in range(length)]
+
+
+def _count_true(conditions: list[str]) -> str:
+    return f"size(array_remove(array({', '.join(conditions)}), false))"
 
 
 def score_set_pairs(collisions: DataFrame, sketches: DataFrame, settings: DedupSettings) -> DataFrame:
@@ -32,10 +35,11 @@ def score_set_pairs(collisions: DataFrame, sketches: DataFrame, settings: DedupS
     signed = "signature" in sketches.columns
     contents = sketches.select("row_id", "set_key", "shingles", "bands", *(["signature"] if signed else []))
     members = collisions.join(contents, "row_id")
-    shared = _agreements("bands", settings.bands)
-    overlap = f"size({_agreements('signature', settings.slots)}) / {settings.slots}" if signed else "double(NULL)"
+    same_band = _equal_at("bands", settings.bands)
+    first_shared_band = f"CASE {' '.join(f'WHEN {same} THEN {band}' for band, same in enumerate(same_band))} END"
+    same_slots = _count_true(_equal_at("signature", settings.slots)) if signed else "NULL"
     candidates = tiled_self_join(members, ["band_index", "bucket"], "row_id", "bucket_sets").where(
-        f"(l.set_rows, l.row_id) < (r.set_rows, r.row_id) AND get({shared}, 0) = band_index"
+        f"{first_shared_band} = band_index AND (l.set_rows, l.row_id) < (r.set_rows, r.row_id)"
     )
     return (
         with_jaccard(candidates, "l.shingles", "r.shingles")
@@ -43,9 +47,9 @@ def score_set_pairs(collisions: DataFrame, sketches: DataFrame, settings: DedupS
         .selectExpr(
             "l.set_key AS left_set",
             "r.set_key AS right_set",
-            f"bigint(size({shared})) AS shared_bands",
+            f"bigint({_count_true(same_band)}) AS shared_bands",
             "shingle_jaccard",
-            f"{overlap} AS signature_overlap",
+            f"{same_slots} / {settings.slots} AS signature_overlap",
         )
     )
 

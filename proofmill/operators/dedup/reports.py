@@ -9,6 +9,9 @@ from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.operators.distribution import lookup, tile_of
 from proofmill.operators.quality import stack
 
+INSPECTED_COLUMNS = ("crawled_at", "source", "domain", "warc_record_id", "capture_url")
+"""The document columns that a corpus has to carry for all of these reports."""
+
 _ANY_PAIR = {"any": "''"}
 
 

@@ -1,5 +1,7 @@
 """Evidence drawn from the inventory's files: photo measures, duplicates, form fields and model findings."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from proofmill.errors import DataQualityError
@@ -27,14 +29,10 @@ def stored_photos(objects: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame
     return in_bucket(objects, bucket).where(_NAMED_AS_PHOTO).select("object_key", "content")
 
 
-def photo_evidence(
-    files: DataFrame,
-    objects: DataFrame,
-    rules: QualityRules = QualityRules(),
-    bucket: str = TRUSTED_BUCKET,
-    decoder: Decoder = decode_grey,
+def measured_photos(
+    files: DataFrame, objects: DataFrame, measure: Callable[[DataFrame], DataFrame], bucket: str = TRUSTED_BUCKET
 ) -> DataFrame:
-    """The existing photos of the inventory with their metrics and quality. `files` is read twice.
+    """The existing photos of the inventory with what `measure` makes of their bytes. `files` is read twice.
 
     Objects named as photos are measured where they are scanned and only the measures are joined.
     Just the few photos stored under other names have their bytes looked up by key.
@@ -47,7 +45,18 @@ def photo_evidence(
     if found:
         others = in_bucket(objects, bucket).where(f"NOT {_NAMED_AS_PHOTO}").select(*images.columns)
         images = images.union(others.join(unusual.distinct(), "object_key", "left_semi"))
-    return lookup(photos, photo_quality(photo_metrics(images, decoder), rules), "object_key", "inner")
+    return lookup(photos, measure(images), "object_key", "inner")
+
+
+def photo_evidence(
+    files: DataFrame,
+    objects: DataFrame,
+    rules: QualityRules = QualityRules(),
+    bucket: str = TRUSTED_BUCKET,
+    decoder: Decoder = decode_grey,
+) -> DataFrame:
+    """The existing photos of the inventory with their metrics and quality."""
+    return measured_photos(files, objects, lambda images: photo_quality(photo_metrics(images, decoder), rules), bucket)
 
 
 def duplicate_photos(photos: DataFrame) -> DataFrame:
@@ -138,7 +147,7 @@ def photo_model_runs(
         "finished_at",
         f"{LATENCY_MS} AS latency_ms",
         "error_code",
-        "raw_response"
+        "raw_response",
     )
     return parse_damage_reports(runs).drop("raw_response")
 

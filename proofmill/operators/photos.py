@@ -14,7 +14,7 @@ from proofmill.kernels.pixels import Decoder, decode_grey, measure_images
 from proofmill.operators.distribution import spread
 
 _MEASURES = (
-    "decode_error string, width bigint, height bigint, mean double, deviation double, "
+    "decode_error string, width bigint, height bigint, exposure struct<mean: double, deviation: double>, "
     "blur_score double, sharpness double, perceptual_hash string"
 )
 
@@ -59,17 +59,23 @@ def _measured(images: DataFrame, decoder: Decoder, *extras: str, upright: bool)
     return spread(images, "object_key").withColumn("image", measures).drop("content")
 
 
+def photo_hashes(images: DataFrame, decoder: Decoder = decode_grey) -> DataFrame:
+    """Replace each object's `content` by `decode_ok` and `perceptual_hash`: the cheap part of `photo_metrics`."""
+    hashed = _measured(images, decoder, "perceptual_hash", upright=True)
+    return hashed.selectExpr("* EXCEPT (image)", "image.width IS NOT NULL AS decode_ok", "image.perceptual_hash")
+
+
 def photo_metrics(images: DataFrame, decoder: Decoder = decode_grey) -> DataFrame:
     """Replace each object's `content` by its size, brightness, contrast, blur and perceptual hash."""
-    return _measured(images, decoder, "blur_score", "perceptual_hash", upright=True).selectExpr(
+    return _measured(images, decoder, "exposure", "blur_score", "perceptual_hash", upright=True).selectExpr(
         "* EXCEPT (image)",
         "image.width IS NOT NULL AS decode_ok",
         "coalesce(image.width, 0) AS image_width",
         "coalesce(image.height, 0) AS image_height",
         "image.width / image.height AS aspect_ratio",
         "image.width * image.height / 1e6 AS megapixels",
-        "image.mean AS brightness_mean",
-        "image.deviation AS brightness_std",
+        "image.exposure.mean AS brightness_mean",
+        "image.exposure.deviation AS brightness_std",
         "image.blur_score",
         "image.perceptual_hash",
         "image.decode_error",
@@ -129,8 +135,8 @@ def photo_usability(
         }
     )
     return (
-        _measured(images, decoder, "sharpness", upright=False)
-        .select("*", "image.*")
+        _measured(images, decoder, "exposure", "sharpness", upright=False)
+        .select("*", "image.*", "image.exposure.*")
         .selectExpr(
             *(column for column in images.columns if column != "content"),
             "width IS NOT NULL AS readable",

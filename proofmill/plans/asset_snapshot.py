@@ -26,6 +26,29 @@ def _held_files(spark: SparkSession, snapshot: str) -> DataFrame:
     return files.where("sha256 IS NOT NULL")
 
 
+def _store_missing_files(
+    catalog: DataFrame, local: DataFrame, held: DataFrame, download: snapshots.Downloader, snapshot: str
+) -> DataFrame:
+    """Adopt or fetch what the snapshot does not hold, and return each catalog row's outcome."""
+    plan = materialize(snapshots.plan_refresh(catalog, local, held), "refresh-plan")
+    downloads, _ = run_together(
+        catalog.sparkSession,
+        lambda: append_to_journal(snapshots.fetch_files(plan, download), f"{snapshot}/files"),
+        lambda: append_to_journal(snapshots.files_to_adopt(plan, local), f"{snapshot}/files"),
+    )
+    return materialize(snapshots.refresh_outcomes(plan, downloads), "outcomes")
+
+
+def _totals(assets: DataFrame) -> dict:
+    per_modality = ", ".join(f"'{modality}', count_if(modality = '{modality}')" for modality in MODALITIES)
+    totals = (
+        "count(*) AS asset_count",
+        "coalesce(sum(byte_size), 0) AS total_bytes",
+        f"map({per_modality}) AS modalities",
+    )
+    return assets.agg(*exprs(*totals)).first().asDict()
+
+
 def run(
     spark: SparkSession,
     catalog: Source,
@@ -42,17 +65,12 @@ def run(
     """
     rows = read_table(spark, catalog, MEDIA_ASSETS)
     with scratch_scope(spark):
-        objects = no_rows(spark, STORED_OBJECTS.schema)
-        if local_store is not None and not refetch:
+        objects, held = no_rows(spark, STORED_OBJECTS.schema), _held_files(spark, snapshot)
+        if refetch:
+            held = held.limit(0)
+        elif local_store is not None:
             objects = open_objects(spark, local_store, stored_locators(rows))
-        local, held = in_bucket(objects, STORE_BUCKET), _held_files(spark, snapshot)
-        plan = materialize(snapshots.plan_refresh(rows, local, held.limit(0) if refetch else held), "refresh-plan")
-        downloads, _ = run_together(
-            spark,
-            lambda: append_to_journal(snapshots.fetch_files(plan, download), f"{snapshot}/files"),
-            lambda: append_to_journal(snapshots.files_to_adopt(plan, local), f"{snapshot}/files"),
-        )
-        outcomes = materialize(snapshots.refresh_outcomes(plan, downloads), "outcomes")
+        outcomes = _store_missing_files(rows, in_bucket(objects, STORE_BUCKET), held, download, snapshot)
         actions = outcomes.selectExpr("record_id", "object_key AS content_path", "action", "sha256", "byte_size")
         failed = actions.where("sha256 IS NULL").drop("sha256", "byte_size")
         if strict:
@@ -64,20 +82,8 @@ def run(
         release = new_release(spark, snapshot).write(
             parquet={"actions": actions}, csv={"catalog": snapshots.with_provenance(refreshed), "failed_assets": failed}
         )
-        per_modality = ", ".join(f"'{modality}', count_if(modality = '{modality}')" for modality in MODALITIES)
-        totals = verified.agg(
-            *exprs(
-                "count(*) AS asset_count",
-                "coalesce(sum(byte_size), 0) AS total_bytes",
-                f"map({per_modality}) AS modalities",
-            )
-        )
-        digests, counts = run_together(
-            spark,
-            lambda: digest_inputs(spark, {"source_list": catalog, "catalog": release.path("catalog")}),
-            totals.first
-        )
-        return release.publish("asset_snapshot", **digests, **counts.asDict())
+        digests = digest_inputs(spark, {"source_list": catalog, "catalog": release.path("catalog")})
+        return release.publish("asset_snapshot", **digests, **_totals(verified))
 
 
 def snapshot_objects(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -103,7 +103,7 @@ def run(
         (photos, runs), (documents, spans) = run_together(
             spark,
             lambda: _photo_branch(inventory, objects, options, services),
-            lambda: _form_branch(inventory, objects, options)
+            lambda: _form_branch(inventory, objects, options),
         )
         found = ClaimEvidence(claims, inventory, photos, spans, runs)
         tables = _output_tables(found, labels, services.model.model)
@@ -146,7 +146,7 @@ def _photo_branch(
         "file_id",
         "sha256 AS input_sha256",
         "object_key",
-        f"{quoted(REPORT_PROMPT)} AS prompt_text"
+        f"{quoted(REPORT_PROMPT)} AS prompt_text",
     )
     log = services.responses(REPORT_TASK, requests, objects, options.bucket)
     runs = materialize(evidence.photo_model_runs(photos, log), "model-runs")

@@ -14,7 +14,7 @@ from proofmill.operators.dedup.pairs import document_pairs
 from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.operators.quality import flag_contested, require_empty
 from proofmill.plans import PAGE_SIZE
-from proofmill.scratch import materialize_measured, scratch_scope
+from proofmill.scratch import materialize, materialize_measured, scratch_scope
 from proofmill.session import run_together
 from proofmill.sources.files import Source, read_documents
 from proofmill.sources.pins import Pin, digest_inputs, require_expected, verify_pin
@@ -23,6 +23,8 @@ from proofmill.sources.tables import WEB_DOCUMENTS
 
 THIRD_PARTY = "local_only_rights_review_required"
 
+_MEMBERSHIP = ("cluster_id", "doc_id", "cluster_size", "is_representative")
+
 
 @dataclass(frozen=True)
 class DedupOptions:
@@ -30,13 +32,15 @@ class DedupOptions:
 
     The job stops before pairing if the buckets hold more than `max_pair_slots` document pairs. In
     the pair tables, a text with more than `max_listed_copies` copies is listed through one of them;
-    counts and clusters are exact regardless.
+    counts and clusters are exact regardless. With `clusters_only` there are no tables about pairs
+    and no budget: the same clusters are found at a cost that groups of copies do not square.
     """
 
     settings: DedupSettings = DedupSettings()
     max_pair_slots: int = banding.DEFAULT_PAIR_BUDGET
     max_listed_copies: int = 500
     page_size: int = PAGE_SIZE
+    clusters_only: bool = False
 
 
 def run(
@@ -62,7 +66,8 @@ def run(
     require_empty(bad_ids, "doc_id is null or stands on differing rows")
     metadata = snapshot or {}
     with scratch_scope(spark):
-        return write_deduplicated(documents, output, options, metadata.get("expected_results", {})).publish(
+        release = write_deduplicated(documents, output, options, metadata.get("expected_results", {}))
+        return release.publish(
             "web_dedup", inputs=inputs, snapshot_verified=snapshot is not None, redistribution=_redistribution(metadata)
         )
 
@@ -86,17 +91,39 @@ def _gate_pairing(sketches: DataFrame, options: DedupOptions) -> tuple[DataFrame
 def write_deduplicated(
     documents: DataFrame, output: str, options: DedupOptions, expected: Mapping[str, Any]
 ) -> Release:
-    """Cluster the documents, check the counts, and write all tables to a release that is not yet published."""
+    """Cluster the documents, check the counts, and write the tables to a release that is not yet published."""
+    release = new_release(documents.sparkSession, output)
+    write = _write_clusters if options.clusters_only else _write_with_audit
+    release.manifest.update(counts=write(release, documents, options, expected), parameters=asdict(options))
+    return release
+
+
+def _representatives(members: DataFrame) -> DataFrame:
+    cluster = ("representative_doc_id", "representative_tokens", "cluster_id", "cluster_size")
+    return members.where("is_representative").select(*cluster)
+
+
+def _write_clusters(release: Release, documents: DataFrame, options: DedupOptions, expected: Mapping[str, Any]) -> dict:
+    corpus = Corpus(documents, options.settings)
+    members = materialize(corpus.assignments(corpus.banded_links()), "members")
+    counts = reports.dedup_metrics(_representatives(members), options.settings).first().asDict()
+    require_expected(counts, expected, "the result")
+    kept = clusters.kept_documents(_representatives(members), documents.dropDuplicates(["doc_id"]))
+    release.write(parquet={"deduped_documents": kept}, csv={"clusters": members.select(*_MEMBERSHIP)})
+    return counts
+
+
+def _write_with_audit(
+    release: Release, documents: DataFrame, options: DedupOptions, expected: Mapping[str, Any]
+) -> dict:
     spark, settings = documents.sparkSession, options.settings
-    corpus = Corpus(
-        documents, settings, ("crawled_at", "source", "domain", "warc_record_id", "capture_url"), signatures=True
-    )
+    corpus = Corpus(documents, settings, reports.INSPECTED_COLUMNS, signatures=True)
     sizes, budget, counts = _gate_pairing(corpus.sketches, options)
 
     candidates, duplicates = corpus.candidates, corpus.duplicates
     members, nonempty = materialize_measured(corpus.assignments(duplicates), "members", "count_if(token_count > 0)")
     clustered = members.where("cluster_size > 1")
-    representatives = members.where("is_representative").drop(*corpus.members.columns)
+    representatives = _representatives(members)
     one_row_reports = {
         "duplicate_summary": reports.duplicate_summary(duplicates, clustered),
         "candidate_summary": reports.candidate_summary(candidates, members, budget, settings),
@@ -112,7 +139,7 @@ def write_deduplicated(
 
     distinct_documents = documents.dropDuplicates(["doc_id"])
     memberships = banding.band_memberships(corpus.sketches, "domain")
-    release = new_release(spark, output).write(
+    release.write(
         parquet={
             "scored_pairs": document_pairs(candidates, members, settings, options.max_listed_copies),
             "deduped_documents": clusters.kept_documents(representatives, distinct_documents),
@@ -124,9 +151,9 @@ def write_deduplicated(
             "collision_buckets": banding.collision_buckets(memberships, sizes, options.page_size),
             "domain_summary": reports.domain_summary(candidates, members, settings),
             "source_records": source_records(documents),
-            "clusters": members.select("cluster_id", "doc_id", "cluster_size", "is_representative"),
+            "clusters": members.select(*_MEMBERSHIP),
             **{name: spark.createDataFrame(row) for name, row in zip(one_row_reports, results)},
         },
     )
-    release.manifest.update(counts=counts, parameters=asdict(options))
-    return release.write(csv={"duplicate_pairs": release.table("scored_pairs").where("is_duplicate")})
+    release.write(csv={"duplicate_pairs": release.table("scored_pairs").where("is_duplicate")})
+    return counts

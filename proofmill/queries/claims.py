@@ -44,7 +44,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "missing_fields",
         "claim_number_matches",
         "failure_reasons",
-        "document_usable"
+        "document_usable",
     )
 
 

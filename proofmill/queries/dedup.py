@@ -88,8 +88,7 @@ def long_document_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_inspection(spark: SparkSession, folder: str) -> DataFrame:
     """One line per duplicate cluster: members, spread over sources, and weakest link."""
-    carry = ("crawled_at", "source", "domain", "warc_record_id", "capture_url")
-    corpus = _corpus(spark, folder, *carry, signatures=True)
+    corpus = _corpus(spark, folder, *reports.INSPECTED_COLUMNS, signatures=True)
     clustered = materialize(corpus.assignments(corpus.duplicates).where("cluster_size > 1"), "clustered")
     return reports.cluster_inspection(clustered, corpus.duplicates)
 

@@ -22,12 +22,17 @@ def _photos(spark: SparkSession, folder: str) -> DataFrame:
     return evidence.photo_evidence(materialize(_inventory(spark, folder), "files"), STORED_OBJECTS.load(spark, folder))
 
 
+def _decoded(spark: SparkSession, folder: str) -> DataFrame:
+    inventory = materialize(_inventory(spark, folder), "files")
+    return evidence.measured_photos(inventory, STORED_OBJECTS.load(spark, folder), photos.photo_hashes)
+
+
 def _annotated(spark: SparkSession, folder: str) -> DataFrame:
     return evidence.annotated_documents(_inventory(spark, folder), STORED_OBJECTS.load(spark, folder))
 
 
 def _runs(spark: SparkSession, folder: str) -> DataFrame:
-    return evidence.photo_model_runs(_photos(spark, folder), MODEL_RESPONSES.load(spark, folder))
+    return evidence.photo_model_runs(_decoded(spark, folder), MODEL_RESPONSES.load(spark, folder))
 
 
 def check_claim_manifests(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +74,7 @@ def photo_usability(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_photos(spark: SparkSession, folder: str) -> DataFrame:
     """Photos submitted more than once within a claim, even if saved again or slightly lightened."""
-    return evidence.duplicate_photos(_photos(spark, folder))
+    return evidence.duplicate_photos(_decoded(spark, folder))
 
 
 def document_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,8 +97,8 @@ def review_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """A prioritised human task for everything doubtful in the claims' evidence."""
     objects = STORED_OBJECTS.load(spark, folder)
     inventory = materialize(_inventory(spark, folder), "files")
-    measured = materialize(evidence.photo_evidence(inventory, objects), "photos")
     spans = evidence.document_spans(evidence.annotated_documents(inventory, objects))
+    measured = materialize(evidence.photo_evidence(inventory, objects), "photos")
     runs = evidence.photo_model_runs(measured, MODEL_RESPONSES.load(spark, folder))
     return graph.review_tasks(graph.ClaimEvidence(CLAIMS.load(spark, folder), inventory, measured, spans, runs))
 

@@ -48,7 +48,7 @@ def classify_damage(spark: SparkSession, folder: str) -> DataFrame:
         "meaningful_types",
         "blocking_limitation_count",
         "positive_result",
-        "negative_result"
+        "negative_result",
     )
 
 

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from proofmill.functions.sql import exprs
 from proofmill.sources.filesystem import SharedPath
 
+# Ids and hashes rarely repeat, so dictionaries would be wasted work; and nobody waits for a marker file.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 _SCOPE_PROPERTY = "proofmill.scratch.scope"
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
@@ -70,8 +73,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` now, once, and return a scan of the result."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    # Ids and hashes rarely repeat, so building dictionaries for them would be wasted work.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

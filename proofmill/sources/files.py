@@ -11,7 +11,13 @@ from proofmill.sources.tables import EVIDENCE_LINKS, PHOTO_LABELS, WEB_DOCUMENTS
 Source = str | DataFrame
 """The path of a file or of a folder of part files, or rows that are loaded already."""
 
-_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 

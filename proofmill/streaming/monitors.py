@@ -83,7 +83,7 @@ def evidence_conflicts(links: DataFrame, output: str) -> Monitor:
         "case_id",
         "claim_key",
         "bigint(size(asserted)) AS distinct_values",
-        "array_join(sort_array(asserted), ', ') AS claim_values"
+        "array_join(sort_array(asserted), ', ') AS claim_values",
     )
     return _upserting(conflicts, output, "case_id", "claim_key")
 

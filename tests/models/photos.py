@@ -51,7 +51,7 @@ def quality(content):
         too_bright=mean > 230,
         low_contrast=deviation < 28,
         blurry=blur < 60,
-        low_resolution=min(grey.shape) < 400
+        low_resolution=min(grey.shape) < 400,
     )
     score = (100 - sum(dict(blurry=35, low_resolution=15).get(flag, 25) for flag in flags)) / 100
     return (

@@ -112,7 +112,7 @@ def test_a_huge_sparse_panel_needs_no_expert_by_supplier_grid(spark):
         "concat('E', id) AS expert_id",
         "'' AS expert_name",
         "concat('S', id) AS supplier_id",
-        "id / 200 AS score"
+        "id / 200 AS score",
     )
     impact = award_impact(stage_scores(scores, build.frame(spark, tables.AUDIT_PROJECTS, [project])))
     assert by_key(impact.where("award_changed"), "expert_id", "winner_without_expert") == {"E19999": "S19998"}

@@ -76,7 +76,10 @@ def test_a_baseline_run_raises_five_tasks_and_clears_the_tables_of_a_semantic_ru
 
 @pytest.mark.parametrize(
     "options, problem",
-    [(GraphOptions("semantic_strict", max_model_errors=5), "6 model runs"), (GraphOptions(strict=True), "null_boolean")]
+    [
+        (GraphOptions("semantic_strict", max_model_errors=5), "6 model runs"),
+        (GraphOptions(strict=True), "null_boolean"),
+    ],
 )
 def test_model_errors_and_bad_labels_stop_a_strict_run(spark, seven_photos, output, options, problem):
     claims, store, labels = seven_photos

@@ -14,6 +14,7 @@ from proofmill.sources.files import write_table
 from proofmill.sources.releases import current_release
 from proofmill.sources.tables import CRAWL_CAPTURES, WEB_DOCUMENTS
 from tests.models import crawl as model
+from tests.models.dedup import web_dedup_release
 from tests.support import builders as build
 from tests.support.compare import assert_same_rows, by_key, rows_of
 
@@ -67,6 +68,12 @@ def test_a_pinned_snapshot_is_deduplicated_with_all_its_audit_tables(spark, mirr
     )
 
 
+def test_without_pair_tables_the_same_documents_are_kept_under_any_budget(spark, awkward, output):
+    assert main(["web-dedup", WEB_DOCUMENTS.path(awkward), output, "--clusters-only", "--max-pair-slots", "0"]) == 0
+    kept = current_release(spark, output).table("deduped_documents").drop("block_chars")
+    assert_same_rows(rows_of(kept), web_dedup_release(awkward))
+
+
 @pytest.mark.parametrize(
     "change",
     [
@@ -74,7 +81,7 @@ def test_a_pinned_snapshot_is_deduplicated_with_all_its_audit_tables(spark, mirr
         dict(snapshot_bytes=1),
         dict(block_rows=23),
         dict(expected_results={"cluster_count": 13}),
-    ]
+    ],
 )
 def test_a_broken_pin_stops_the_job_before_it_writes(spark, mirrored, output, change):
     with pytest.raises(DataQualityError, match="differs from its pins"):
@@ -84,7 +91,7 @@ def test_a_broken_pin_stops_the_job_before_it_writes(spark, mirrored, output, ch
 
 @pytest.mark.parametrize(
     "ids, titles, problem",
-    [("abcd", "tttt", "needs 48 slots"), ("aa", "tu", "differing rows"), ([None], "t", "doc_id is null")]
+    [("abcd", "tttt", "needs 48 slots"), ("aa", "tu", "differing rows"), ([None], "t", "doc_id is null")],
 )
 def test_bad_ids_and_an_exceeded_budget_stop_the_job_before_it_writes(spark, output, capsys, ids, titles, problem):
     rows = [dict(doc_id=doc_id, title=title, body="the same words") for doc_id, title in zip(ids, titles)]

@@ -54,7 +54,7 @@ def test_a_batch_without_any_token_has_zero_signatures_and_no_bands():
         ("<title>a<b>c</title>", ["a<b>c"]),
         ('<p>cut off<a href="x', ["cut off"]),
         ("<p>one<svg><path/></svg>two", ["one two"]),
-        ("<div>" * 5000 + "deep", ["deep"]),
+        ("<b><div>" * 5000 + "deep" + "</b>" * 5000, ["deep"]),
     ],
     ids=lambda value: value[:30] if isinstance(value, str) else "",
 )
@@ -77,11 +77,11 @@ def test_no_tag_soup_fails_or_repeats_text(pieces):
 def test_grey_images_are_decoded_and_measured_exactly(height, width, filters):
     grey = np.random.default_rng(height).choice([0, 1, 7, 128, 254, 255], (height, width))
     assert np.array_equal(pixels.decode_grey(png(grey, filters)), grey)
-    extras = ("blur_score", "perceptual_hash", "sharpness")
+    extras = ("exposure", "blur_score", "perceptual_hash", "sharpness")
     (measured,) = pixels.measure_images(pa.array([png(grey, filters)]), extras, pixels.decode_grey, True).to_pylist()
     expected = photos.quality(png(grey))
     assert measured["perceptual_hash"] == expected["perceptual_hash"]
-    assert [measured[name] for name in ("mean", "deviation", "blur_score")] == pytest.approx(
+    assert [*measured["exposure"].values(), measured["blur_score"]] == pytest.approx(
         [expected[name] for name in ("brightness_mean", "brightness_std", "blur_score")]
     )
     assert measured["sharpness"] == pytest.approx(photos.usability(png(grey))["sharpness"], abs=1e-4)

@@ -43,6 +43,7 @@ def test_any_text_survives_a_trip_through_files_and_absent_provenance_gets_defau
         "\\",
         "#",
         "\t",
+        "\0",
         "\N{BOM}",
         "e\N{COMBINING TILDE}",
         "😀",
