@@ -33,7 +33,7 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, where one key may dominate, to a `table` with few rows per key.
+    """Join `rows`, where one key (or null) may dominate, to a `table` with few rows per key.
 
     Adaptive execution splits an oversized join partition only if both sides were shuffled for that
     very join and no later step relies on its partitioning. A grouping on the same key, just before
@@ -42,6 +42,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     finds small.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if any(rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString() for key in keys):
+        raise TypeError(f"the keys {keys} must have the same types on both sides, or their hashes would differ")
     key_hash = f"hash({', '.join(keys)}) AS _key_hash"
     joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), [*keys, "_key_hash"], how)
     return joined.drop("_key_hash")
