@@ -5,11 +5,14 @@ before anything reads them, so a later branch or a lost executor never repeats a
 """
 
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cache, partial
+from itertools import batched
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,15 +21,19 @@ from proofmill.kernels.pixels import Decoder, decode_grey
 from proofmill.operators.distribution import lookup, spread
 from proofmill.operators.inference import REQUEST_KEY
 from proofmill.operators.inference.ocr import ocr_documents
-from proofmill.scratch import materialize
-from proofmill.sources.journal import append_to_journal
+from proofmill.scratch import materialize, scratch_path
+from proofmill.sources.journal import append_to_journal, read_journal
 from proofmill.sources.objects import in_bucket
 from proofmill.sources.tables import MODEL_RESPONSES
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """How the model is called. At most `tasks` times `calls_per_task` calls are awaited at once."""
+    """How the model is called. At most `tasks` times `calls_per_task` calls are awaited at once.
+
+    A task makes about `requests_per_task` calls before its replies are stored, which is the most
+    that its loss can cost.
+    """
 
     model: str = "vision-model"
     temperature: float = 0.0
@@ -34,6 +41,7 @@ class ModelSettings:
     timeout_seconds: float = 120.0
     tasks: int = 8
     calls_per_task: int = 4
+    requests_per_task: int = 1000
 
 
 OcrEngine = Callable[[bytes], Iterable[tuple[str, float, Sequence[float]]]]
@@ -141,19 +149,7 @@ def _call(client: ModelClient, settings: ModelSettings, prompt: str, image: byte
     return requested_at, datetime.now(UTC), error_code, text
 
 
-def prompt_model(
-    requests: DataFrame,
-    client_factory: Callable[[], ModelClient],
-    settings: ModelSettings = ModelSettings(),
-    journal: str | None = None,
-) -> DataFrame:
-    """Send each request's `prompt_text` and `image`, and return exactly one log row for it.
-
-    Requests also carry the request key and `attempt`, which travel beside the call, so nothing in a
-    reply can attach it to another file. A call that fails or times out gives a row without text.
-    With a `journal` folder the rows outlive the run, even one that is stopped halfway.
-    """
-
+def _send(requests: DataFrame, client_factory: Callable[[], ModelClient], settings: ModelSettings) -> DataFrame:
     def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = cache(client_factory)
         with ThreadPoolExecutor(settings.calls_per_task) as pool:
@@ -165,11 +161,32 @@ def prompt_model(
     schema = f"""{' string, '.join(REQUEST_KEY)} string, attempt int,
         call struct<requested_at: timestamp, finished_at: timestamp, error_code: string, raw_response: string>"""
     identity = f"to_json(struct({', '.join(REQUEST_KEY)}, attempt, unix_micros(call.requested_at)))"
-    log = (
-        requests.select(*REQUEST_KEY, "attempt", "prompt_text", "image")
-        .repartition(settings.tasks, *REQUEST_KEY)
+    return (
+        requests.repartition(settings.tasks, *REQUEST_KEY)
         .mapInArrow(send_batches, schema)
         .selectExpr("*", "call.*", f"sha2({identity}, 256) AS response_id")
         .select(*MODEL_RESPONSES.columns)
     )
-    return append_to_journal(log, journal) if journal else materialize(log, "model-responses")
+
+
+def prompt_model(
+    requests: DataFrame,
+    client_factory: Callable[[], ModelClient],
+    settings: ModelSettings = ModelSettings(),
+    journal: str | None = None,
+) -> DataFrame:
+    """Send each request's `prompt_text` and `image`, and return exactly one log row for it.
+
+    Requests also carry the request key and `attempt`, which travel beside the call, so nothing in a
+    reply can attach it to another file. A call that fails or times out gives a row without text.
+    Requests go out in waves, each stored before the next starts. With a `journal` folder the stored
+    rows outlive the run, even one that is stopped halfway.
+    """
+    spark = requests.sparkSession
+    calls = f"{journal}/{uuid.uuid4().hex}" if journal else scratch_path(spark, "model-calls")
+    questions = requests.select(*REQUEST_KEY, "attempt", "prompt_text", "image")
+    staged = materialize(questions, "model-requests", rows_per_file=settings.requests_per_task)
+    for wave in batched(staged.inputFiles(), settings.tasks):
+        files = spark.read.schema(staged.schema).parquet(*map(unquote, wave))
+        append_to_journal(_send(files, client_factory, settings), calls)
+    return read_journal(spark, calls, MODEL_RESPONSES.schema)

@@ -69,11 +69,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         own_folder.filesystem.delete(own_folder.hadoop_path, True)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` now, once, and return a scan of the result."""
+def materialize(rows: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
+    """Compute `rows` now, once, and return a scan of the result. Files are cut only if a size is given."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -6,6 +6,9 @@ import threading
 import time
 import urllib.request
 import uuid
+from collections import Counter
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -21,6 +24,7 @@ from proofmill.operators.inference.services import (
     recognize_scans,
     scan_documents,
 )
+from proofmill.plans.services import Services
 from proofmill.sources.tables import MODEL_RESPONSES, STORED_OBJECTS
 from tests.support.builders import audit_fact, box, call, damage, frame, png, sha256, stored
 from tests.support.compare import by_key, rows_of
@@ -87,6 +91,31 @@ def test_calls_overlap_up_to_the_limit_and_are_never_repeated(spark):
     assert rows_of(log) == calls
 
 
+def test_a_stopped_run_keeps_its_finished_waves_and_the_next_asks_only_the_rest(spark, output):
+    def build_client(survives_waves):
+        if len(list(Path(output).rglob("_SUCCESS"))) >= survives_waves:
+            raise OSError("the service went away")
+        return lambda prompt, image, settings: f"run with {survives_waves}"
+
+    objects = frame(spark, STORED_OBJECTS, stored("photos", dict(photo=b"pixels")))
+    waiting = spark.range(0, 10, 1, 1).selectExpr(
+        "'s' AS subject_id",
+        "string(id) AS file_id",
+        f"'{sha256(b'pixels')}' AS input_sha256",
+        "'photo' AS object_key",
+        "'ask' AS prompt_text",
+    )
+
+    def run(survives_waves):
+        model = ModelSettings(tasks=1, requests_per_task=3)
+        services = Services(model_client=partial(build_client, survives_waves), model=model, call_journal=output)
+        return by_key(services.responses("task", waiting, objects, "photos"), "file_id", "raw_response")
+
+    with pytest.raises(PySparkException, match="went away"):
+        run(survives_waves=2)
+    assert Counter(run(survives_waves=99).values()) == {"run with 2": 6, "run with 99": 4}
+
+
 @pytest.mark.parametrize("key", ["changed", "removed"])
 def test_no_image_is_sent_once_its_bytes_differ_from_the_recorded_hash(spark, key):
     objects = frame(spark, STORED_OBJECTS, stored("photos", dict(changed=b"new")))
