@@ -4,9 +4,9 @@ Fields are parsed as variants, which remember their JSON type. An absent field i
 null is a variant null. Each `as_*` accessor gives null unless the value has exactly that type.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from proofmill.functions.sql import quoted
+from proofmill.functions.sql import let, quoted, struct_of
 
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -49,11 +49,6 @@ def object_elements(text: str) -> str:
     )
 
 
-def value_of(text: str) -> str:
-    """The text as one variant, or null if it is not exactly one JSON value."""
-    return f"if({is_json(text)}, try_parse_json({text}), NULL)"
-
-
 def as_boolean(value: str) -> str:
     return f"if(schema_of_variant({value}) = 'BOOLEAN', try_cast({value} AS BOOLEAN), NULL)"
 
@@ -79,14 +74,13 @@ def as_strings(value: str) -> str:
 
 def string_list(text: str) -> str:
     """The strings of a text that is a JSON array of only strings; else null."""
-    return f"transform(array({value_of(text)}), list -> {as_strings('list')})[0]"
+    return let("list", f"if({is_json(text)}, try_parse_json({text}), NULL)", as_strings("list"))
 
 
-def top_level_strings(text: str, names: Iterable[str], default: str) -> str:
+def top_level_strings(text: str, names: Sequence[str], default: str) -> str:
     """A struct of the named fields of a JSON object, with `default` for any that is no string."""
-    names = list(names)
-    values = ", ".join(f"coalesce({as_string(f'found.{n}')}, {quoted(default)}) AS {n}" for n in names)
-    return f"transform(array(if({is_json(text)}, {fields(text, names)}, NULL)), found -> struct({values}))[0]"
+    values = {name: f"coalesce({as_string(f'found.{name}')}, {quoted(default)})" for name in names}
+    return let("found", f"if({is_json(text)}, {fields(text, names)}, NULL)", struct_of(**values))
 
 
 def json_object(columns: Iterable[str]) -> str:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NO_STRINGS = "CAST(array() AS ARRAY<STRING>)"
@@ -41,13 +41,25 @@ def translated(value: str, texts: Mapping[str, str]) -> str:
     return f"CASE {value} {branches} END"
 
 
-def once(expression: str) -> str:
-    """Evaluate a costly expression once per row; at most one per `select`.
+def struct_of(**fields: str) -> str:
+    """A struct of named expressions."""
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value` and that is evaluated only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def evaluate_once(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add costly columns, each of which may use those before it, so that none is ever computed twice.
 
     Spark copies a projected expression into every later filter that mentions it. The output of a
-    generator is never copied.
+    generator is never copied, so each column is generated from a one-element array.
     """
-    return f"explode(array({expression}))"
+    for name, expression in columns.items():
+        rows = rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+    return rows
 
 
 def pair_count(members: str) -> str:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from proofmill.functions.sql import first_match, once, one_of, quoted
+from proofmill.functions.sql import evaluate_once, first_match, one_of, quoted
 from proofmill.functions.text import blank, matches, trimmed
 from proofmill.operators.assets import MODALITIES, STORE_BUCKET
 from proofmill.operators.distribution import lookup
@@ -43,10 +43,11 @@ def _with_status(rows: DataFrame, objects: DataFrame, bucket: str) -> DataFrame:
         },
         "ok",
     )
-    return stack(stored.selectExpr("*", "'path' AS origin"), inline).selectExpr(
+    resolved = stack(stored.selectExpr("*", "'path' AS origin"), inline)
+    return evaluate_once(resolved, status=status).selectExpr(
         *(column for column in rows.columns if column != "contested"),
         "origin",
-        f"{once(status)} AS status",
+        "status",
         "sha256 AS content_sha256",
         "byte_size",
         "content AS payload",

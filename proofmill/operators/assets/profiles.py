@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from proofmill.functions.arrow import kernel_column
 from proofmill.functions.json_values import top_level_strings
-from proofmill.functions.sql import all_matches, exprs, once, quoted
+from proofmill.functions.sql import all_matches, evaluate_once, exprs, quoted, struct_of
 from proofmill.functions.text import ascii_word_count, blank, collapsed, decimal_number, trimmed
 from proofmill.kernels.media_headers import read_media_headers
 
@@ -29,6 +29,7 @@ class ReleasePolicy:
 
 
 def _with_text(assets: DataFrame) -> DataFrame:
+    """An image or a sound has its caption as its text."""
     decoded = "make_valid_utf8(string(payload))"
     return assets.selectExpr(
         "*",
@@ -41,6 +42,7 @@ def _with_text(assets: DataFrame) -> DataFrame:
 
 
 def _with_media_metrics(assets: DataFrame) -> DataFrame:
+    """An SVG that leaves a side unstated takes it, and any side of zero, from its view box."""
     is_media = "modality = 'audio' OR (modality = 'image' AND mime_type = 'image/svg+xml')"
     header = kernel_column(read_media_headers, _HEADER, f"struct(modality, if({is_media}, payload, NULL) AS payload)")
 
@@ -100,21 +102,16 @@ def profile_modality(assets: DataFrame, modality: str, policy: ReleasePolicy = R
 
 def feature_records(assets: DataFrame, policy: ReleasePolicy = ReleasePolicy(), carry: Sequence[str] = ()) -> DataFrame:
     """One typed record per asset, with the licence check, the release `decision` and the columns in `carry`."""
-    penalty = f"if(unlicensed, {policy.missing_license_penalty}D, 0)"
-    screened = (
-        profile_assets(assets, policy)
-        .selectExpr("*", f"{blank('license_id')} AS unlicensed")
-        .selectExpr(
-            "*",
-            once(
-                f"""struct(round(greatest(quality_score - {penalty}, 0), 3) AS score,
-                if(unlicensed, array_append(risk_flags, 'missing_license'), risk_flags) AS flags)"""
-            )
-            + " AS verdict",
-        )
+    unlicensed = blank("license_id")
+    verdict = struct_of(
+        score=f"round(greatest(quality_score - if({unlicensed}, {policy.missing_license_penalty}D, 0), 0), 3)",
+        flags=f"if({unlicensed}, array_append(risk_flags, 'missing_license'), risk_flags)",
+    )
+    particulars = struct_of(
+        line_count="if(modality = 'document', line_count, NULL)", language="if(modality = 'text', language, NULL)"
     )
     accepted = f"size(verdict.flags) = 0 AND verdict.score >= {policy.min_quality_score}D"
-    return screened.selectExpr(
+    return evaluate_once(profile_assets(assets, policy), verdict=verdict).selectExpr(
         "record_id",
         "modality",
         "source_uri",
@@ -129,8 +126,7 @@ def feature_records(assets: DataFrame, policy: ReleasePolicy = ReleasePolicy(),
         f"if({accepted}, 'accepted', 'rejected') AS decision",
         "verdict.flags AS risk_flags",
         "struct(width, height, duration_seconds, sample_rate) AS media_metrics",
-        """to_json(struct(if(modality = 'document', line_count, NULL) AS line_count,
-            if(modality = 'text', language, NULL) AS language)) AS feature_json""",
+        f"to_json({particulars}) AS feature_json",
         "metadata_json",
         *carry,
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from proofmill.functions.arrow import kernel_column
 from proofmill.functions.json_values import is_json, opens_object, parsed
-from proofmill.functions.sql import exprs, first_match, once, quoted
+from proofmill.functions.sql import evaluate_once, exprs, first_match, let, quoted, struct_of
 from proofmill.functions.text import escapes_root
 from proofmill.kernels import remote_files
 from proofmill.operators.assets import ORIGIN_BUCKET, STORE_BUCKET
@@ -99,7 +99,7 @@ def fetch_files(plan: DataFrame, download: Downloader, max_bytes: int = MAX_ASSE
         "fetched",
     )
     downloads = download(plan.where("action IS NULL").select("source_uri", "pin").distinct())
-    return downloads.selectExpr("*", f"{once(action)} AS action").selectExpr(
+    return evaluate_once(downloads, action=action).selectExpr(
         "source_uri",
         "pin",
         "action",
@@ -137,11 +137,10 @@ def with_provenance(catalog: DataFrame) -> DataFrame:
         f"if({opens_object('metadata_json')} AND {is_json('metadata_json')}, metadata_json, '{{}}')",
         "map<string,variant>",
     )
-    overlay = ", ".join(f"struct({quoted(name)} AS key, CAST({name} AS VARIANT) AS value)" for name in PROVENANCE)
-    entries = f"concat(coalesce(map_entries({existing}), array()), filter(array({overlay}), e -> e.value IS NOT NULL))"
-    latest = (
-        "transform(sort_array(array_distinct(entries.key)), key -> element_at(filter(entries, e -> e.key = key), -1))"
-    )
-    return catalog.selectExpr("*", f"{entries} AS entries").selectExpr(
-        *(f"to_json(map_from_entries({latest})) AS {c}" if c == "metadata_json" else c for c in catalog.columns)
-    )
+    overlay = ", ".join(struct_of(key=quoted(name), value=f"CAST({name} AS VARIANT)") for name in PROVENANCE)
+    entries = f"""concat(
+        coalesce(map_entries({existing}), array()), filter(array({overlay}), entry -> entry.value IS NOT NULL))"""
+    last_of_each_key = """transform(
+        sort_array(array_distinct(entries.key)), key -> element_at(filter(entries, entry -> entry.key = key), -1))"""
+    merged = let("entries", entries, f"to_json(map_from_entries({last_of_each_key}))")
+    return catalog.withColumn("metadata_json", *exprs(merged))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from proofmill.functions.sql import all_matches, exprs, once, quoted
+from proofmill.functions.sql import all_matches, evaluate_once, exprs, quoted
 from proofmill.functions.text import blank, matches, trimmed
 from proofmill.operators.audit import DOCUMENT_TYPES, EVIDENCE_BUCKET
 from proofmill.operators.audit.scores import EXACT_SCORE
@@ -88,17 +88,12 @@ def check_projects(projects: DataFrame, scores: DataFrame, bucket: str = EVIDENC
                 OR {_has_repeats('files.file_id')} OR exists(files, file -> ({trusted_file}) IS NOT TRUE)""",
         }
     )
-    return (
-        projects.join(_panels(scores).join(_standings(scores, projects), "project_id"), "project_id", "left")
-        .selectExpr(
-            "*",
-            "coalesce(suppliers, array()) AS offers",
-            "coalesce(evidence_files, array()) AS files",
-            f"{names} AS names",
-        )
-        .selectExpr(*projects.columns, f"{once(violations)} AS violations")
-        .selectExpr(*projects.columns, "size(violations) = 0 AS valid", "violations")
+    scored = _panels(scores).join(_standings(scores, projects), "project_id")
+    described = projects.join(scored, "project_id", "left").selectExpr(
+        "*", "coalesce(suppliers, array()) AS offers", "coalesce(evidence_files, array()) AS files", f"{names} AS names"
     )
+    checked = evaluate_once(described, violations=violations)
+    return checked.selectExpr(*projects.columns, "size(violations) = 0 AS valid", "violations")
 
 
 def require_valid_projects(checked: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from proofmill.functions.sql import exprs, first_match, one_of
+from proofmill.functions.sql import exprs, first_match, one_of, quoted, struct_of
 from proofmill.functions.text import blank
 from proofmill.operators.audit.scores import award_impact, score_deviation
 from proofmill.operators.quality import count_repeated_keys, count_unmatched_keys, count_violations, stack
@@ -64,10 +64,7 @@ def conflict_metrics(signals: DataFrame, staged: DataFrame, projects: DataFrame)
 
 def audit_findings(metrics: DataFrame) -> DataFrame:
     """A finding per rule that applies where an expert recommended a supplier, scored, and did not recuse."""
-    rules = ", ".join(
-        f"struct('{rule_id}' AS rule_id, {', '.join(f'{value} AS {name}' for name, value in columns.items())})"
-        for rule_id, columns in _RULES.items()
-    )
+    rules = ", ".join(struct_of(rule_id=quoted(rule_id), **columns) for rule_id, columns in _RULES.items())
     return (
         metrics.where("trusted AND recommended AND participated AND NOT recused")
         .selectExpr("*", f"inline(array({rules}))")

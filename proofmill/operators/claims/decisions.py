@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proofmill.functions.json_values import is_json, json_object, opens_object
-from proofmill.functions.sql import NO_STRINGS, exprs, first_match, once, one_of, quoted, translated
+from proofmill.functions.sql import NO_STRINGS, evaluate_once, exprs, first_match, one_of, quoted, translated
 from proofmill.functions.text import blank
 from proofmill.operators.claims.packets import PACKET_COUNTS
 from proofmill.operators.inference import ASSESSMENT_TASK
@@ -160,12 +160,8 @@ def decision_signals(facts: DataFrame) -> DataFrame:
     return facts.selectExpr("*", *signals, f"{risks} AS risk_flag_count")
 
 
-def claim_dispositions(signals: DataFrame, decided_at: datetime) -> DataFrame:
-    """The recommendation for each claim, with its first reason and the facts that support it.
-
-    Missing material comes before doubt, and doubt before any verdict. A verdict needs all photos
-    to agree; whatever is left goes to a person.
-    """
+def _ruling() -> str:
+    """Missing material comes before doubt, and doubt before any verdict, which needs all photos to agree."""
     rules = [
         *((name, "request_more_materials", _REASON_CODES.get(name, name)) for name in _MATERIAL_SIGNALS),
         *((name, "manual_review", _REASON_CODES.get(name, name)) for name in _REVIEW_SIGNALS),
@@ -177,6 +173,10 @@ def claim_dispositions(signals: DataFrame, decided_at: datetime) -> DataFrame:
         f"WHEN {condition} THEN struct('{disposition}' AS disposition, '{reason}' AS reason)"
         for condition, disposition, reason in rules
     )
+    return f"CASE {branches} END"
+
+
+def _with_supporting_facts(signals: DataFrame) -> DataFrame:
     primary_files = {
         "primary_photo_sha256": "primary_photo.sha256",
         "photo_quality": "primary_photo.quality",
@@ -192,24 +192,26 @@ def claim_dispositions(signals: DataFrame, decided_at: datetime) -> DataFrame:
         *("conflicting_results", "vehicle_visible", "target_vehicle_clear", "damage_visible", "damage_confidence"),
         *("damaged_parts", "damage_types", "severity_hint", "uncertainty_reasons", "risk_flag_count"),
     )
+    detailed = signals.selectExpr("*", *(f"{value} AS {name}" for name, value in primary_files.items()))
+    return detailed.selectExpr("*", f"{json_object(supporting)} AS supporting_facts_json")
+
+
+def claim_dispositions(signals: DataFrame, decided_at: datetime) -> DataFrame:
+    """The recommendation for each claim, with its first reason and the facts that support it."""
     confidence, summary, action = (
         translated("ruling.disposition", dict(zip(_DISPOSITIONS, texts))) for texts in zip(*_DISPOSITIONS.values())
     )
-    return (
-        signals.selectExpr("*", *(f"{value} AS {name}" for name, value in primary_files.items()))
-        .selectExpr("*", f"{once(f'CASE {branches} END')} AS ruling")
-        .selectExpr(
-            "claim_id",
-            "ruling.disposition",
-            f"CAST({confidence} AS DECIMAL(4, 2)) AS disposition_confidence",
-            "ruling.reason AS primary_reason_code",
-            f"{summary} AS reason_summary",
-            f"{action} AS next_action",
-            f"{json_object(supporting)} AS supporting_facts_json",
-            f"'{RULES_VERSION}' AS created_by",
-        )
-        .withColumn("decided_at", F.lit(decided_at))
+    decided = evaluate_once(_with_supporting_facts(signals), ruling=_ruling()).selectExpr(
+        "claim_id",
+        "ruling.disposition",
+        f"CAST({confidence} AS DECIMAL(4, 2)) AS disposition_confidence",
+        "ruling.reason AS primary_reason_code",
+        f"{summary} AS reason_summary",
+        f"{action} AS next_action",
+        "supporting_facts_json",
+        f"'{RULES_VERSION}' AS created_by",
     )
+    return decided.withColumn("decided_at", F.lit(decided_at))
 
 
 def check_dispositions(dispositions: DataFrame, claims: DataFrame) -> DataFrame:

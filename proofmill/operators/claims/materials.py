@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from proofmill.functions.json_values import as_number, as_string, is_json, object_elements, parsed
-from proofmill.functions.sql import exprs, first_match, once, quoted
+from proofmill.functions.sql import evaluate_once, exprs, first_match, let, quoted, struct_of
 from proofmill.functions.text import blank, matches
 from proofmill.operators.claims import TRUSTED_BUCKET
 from proofmill.operators.distribution import lookup, spread
@@ -12,19 +12,24 @@ from proofmill.sources.objects import in_bucket
 _TEXT_FIELDS = ("role", "media_type", "bucket", "object_key", "annotation_key")
 
 
+def _file_order(value: str) -> str:
+    """A JSON number, rounded, or a string of digits; null for anything else or beyond 32 bits."""
+    digits = as_string(value)
+    spelled = f"if({matches(digits, '[0-9]+')}, try_cast({digits} AS INT), NULL)"
+    return f"coalesce(try_cast(round({as_number(value)}) AS INT), {spelled})"
+
+
 def _with_material_list(claims: DataFrame) -> DataFrame:
+    """Elements are parsed one by one, so that a malformed one cannot harm its neighbours."""
     schema = f"file_id string, file_order variant, {' string, '.join(_TEXT_FIELDS)} string"
-    digits = as_string("raw.file_order")
-    order = (
-        f"coalesce(try_cast(round({as_number('raw.file_order')}) AS INT), "
-        f"if({matches(digits, '[0-9]+')}, try_cast({digits} AS INT), NULL))"
-    )
-    texts = ", ".join(f"raw.{name} AS {name}" for name in _TEXT_FIELDS)
     elements = f"transform({object_elements('materials_json')}, element -> {parsed('element', schema)})"
-    typed = f"transform({elements}, raw -> struct(raw.file_id AS file_id, {order} AS file_order, {texts}))"
-    return spread(claims, "claim_id").selectExpr(
-        "*", once(f"if({is_json('materials_json')}, {typed}, NULL)") + " AS materials"
+    material = struct_of(
+        file_id="raw.file_id",
+        file_order=_file_order("raw.file_order"),
+        **{name: f"raw.{name}" for name in _TEXT_FIELDS},
     )
+    materials = f"if({is_json('materials_json')}, transform({elements}, raw -> {material}), NULL)"
+    return evaluate_once(spread(claims, "claim_id"), materials=materials)
 
 
 def _one_row_each(lists: DataFrame, *also: str) -> DataFrame:
@@ -46,7 +51,7 @@ def screen_locators(claims: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFram
 
     def repeated(field: str) -> str:
         neighbours = "array_distinct(filter(sorted, (value, at) -> value = get(sorted, at + 1)))"
-        return f"transform(array(sort_array(materials.{field})), sorted -> {neighbours})[0] AS repeated_{field}s"
+        return let("sorted", f"sort_array(materials.{field})", neighbours) + f" AS repeated_{field}s"
 
     keys = ("file_id", "file_order")
     materials = _one_row_each(

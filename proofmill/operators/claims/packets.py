@@ -10,7 +10,8 @@ from proofmill.kernels.pixels import Decoder, decode_grey
 from proofmill.operators.claims import TRUSTED_BUCKET
 from proofmill.operators.claims.materials import claim_objects, screen_locators, probe_materials
 from proofmill.operators.distribution import lookup
-from proofmill.operators.inference.ocr import FORM_LABELS, form_fields, ocr_documents
+from proofmill.operators.inference.forms import FORM_LABELS, form_fields
+from proofmill.operators.inference.ocr import ocr_documents
 from proofmill.operators.inference.prompts import assessment_prompt
 from proofmill.operators.photos import UsabilityRules, photo_usability
 

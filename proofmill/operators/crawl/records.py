@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from proofmill.functions.arrow import kernel_column
-from proofmill.functions.sql import exprs, first_match
+from proofmill.functions.sql import exprs, first_match, let
 from proofmill.functions.text import escapes_root
 from proofmill.kernels import archives, remote_files
 from proofmill.operators.crawl.captures import RANGE, first_row_per, usable_captures
@@ -43,7 +43,7 @@ def cut_ranges(ranges: DataFrame, objects: DataFrame, bucket: str = ARCHIVE_BUCK
         "CASE WHEN part.warc_offset <= length(file) - part.warc_length "
         "THEN substring(file, int(part.warc_offset) + 1, int(part.warc_length)) WHEN file IS NOT NULL THEN X'' END"
     )
-    pieces = f"transform(array(content), file -> transform(wanted, part -> struct(part, {piece})))[0]"
+    pieces = let("file", "content", f"transform(wanted, part -> struct(part, {piece}))")
     cut = lookup(batches, files, "warc_filename").selectExpr(f"inline({pieces}) AS (part, record_bytes)")
     return spread(cut.select("part.*", "record_bytes"), *RANGE)
 

@@ -2,19 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from proofmill.functions.sql import exprs, first_match, once
+from proofmill.functions.sql import evaluate_once, exprs, first_match
 from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.operators.distribution import every_tile, lookup, shuffle_partitions, tile_of, tiled_self_join
 from proofmill.operators.quality import stack
 
-SCORES = ("shared_bands", "shingle_jaccard", "signature_overlap")
-
 
 def with_jaccard(pairs: DataFrame, left: str, right: str) -> DataFrame:
     """Add the `shingle_jaccard` of two columns that hold sets."""
-    return pairs.selectExpr("*", f"{once(f'size(array_intersect({left}, {right}))')} AS common").selectExpr(
-        "*", f"common / (size({left}) + size({right}) - common) AS shingle_jaccard"
-    )
+    counted = evaluate_once(pairs, common=f"size(array_intersect({left}, {right}))")
+    return counted.selectExpr("*", f"common / (size({left}) + size({right}) - common) AS shingle_jaccard")
 
 
 def _equal_at(column: str, length: int) -> list[str]:
@@ -54,6 +51,42 @@ def score_set_pairs(collisions: DataFrame, sketches: DataFrame, settings: DedupS
     )
 
 
+def _cells(set_pairs: DataFrame, sets: DataFrame, settings: DedupSettings) -> DataFrame:
+    """Every set pair, and every set with itself, once per tile of left copies and tile of right copies."""
+    across = set_pairs
+    for side in ("left", "right"):
+        sizes = sets.selectExpr(f"set_key AS {side}_set", f"listed_copies AS {side}_rows")
+        across = lookup(across, sizes, f"{side}_set", "inner")
+    within = sets.where("copies > 1").selectExpr(
+        "set_key AS left_set",
+        "set_key AS right_set",
+        f"{settings.bands}L AS shared_bands",
+        "1D AS shingle_jaccard",
+        "1D AS signature_overlap",
+        "listed_copies AS left_rows",
+        "copies AS right_rows",
+    )
+    return (
+        stack(across, within)
+        .selectExpr("*", f"{every_tile('left_rows')} AS left_tile")
+        .selectExpr("*", f"{every_tile('right_rows')} AS right_tile")
+        .repartition(shuffle_partitions(sets), "left_set", "left_tile", "right_set", "right_tile")
+    )
+
+
+def _with_verdict(pairs: DataFrame, settings: DedupSettings) -> DataFrame:
+    """Exact similarity alone decides; the signatures only explain."""
+    similar = f"shingle_jaccard >= {settings.threshold}D"
+    agreeing = f"signature_overlap >= {settings.overlap_threshold}D"
+    reasons = {
+        "jaccard_and_minhash": f"{similar} AND {agreeing}",
+        "jaccard_match": similar,
+        "minhash_only_rejected": agreeing,
+    }
+    reason = first_match(reasons, "below_jaccard_threshold")
+    return pairs.selectExpr("*", f"{similar} AS is_duplicate", f"{reason} AS reason")
+
+
 def document_pairs(
     set_pairs: DataFrame, members: DataFrame, settings: DedupSettings, fold_above: int | None = None
 ) -> DataFrame:
@@ -67,52 +100,35 @@ def document_pairs(
     folded = "false" if fold_above is None else f"count(*) > {fold_above}"
     members = members.where("set_key IS NOT NULL").select("set_key", "doc_id", "domain")
     sets = members.groupBy("set_key").agg(
-        *exprs("count(*) AS copies", f"if({folded}, min(doc_id), NULL) AS stand_in")
-    )
-    listed = sets.selectExpr("set_key", "if(stand_in IS NULL, copies, 1) AS listed")
-    across = lookup(set_pairs, listed.toDF("left_set", "left_rows"), "left_set", "inner")
-    across = lookup(across, listed.toDF("right_set", "right_rows"), "right_set", "inner")
-    within = sets.where("copies > 1").selectExpr(
-        "set_key AS left_set",
-        "set_key AS right_set",
-        f"{settings.bands}L AS shared_bands",
-        "1D AS shingle_jaccard",
-        "1D AS signature_overlap",
-        "if(stand_in IS NULL, copies, 1) AS left_rows",
-        "copies AS right_rows",
+        *exprs(
+            "count(*) AS copies",
+            f"if({folded}, 1, count(*)) AS listed_copies",
+            f"if({folded}, min(doc_id), NULL) AS stand_in",
+        )
     )
-    cells = stack(across, within)
-    for side in ("left", "right"):
-        cells = cells.selectExpr("*", f"{every_tile(f'{side}_rows')} AS {side}_tile")
-    cells = cells.repartition(shuffle_partitions(cells), "left_set", "left_tile", "right_set", "right_tile")
-
     placed = lookup(members, sets, "set_key", "inner").selectExpr(
         "set_key",
         f"if(doc_id <=> stand_in, 0, {tile_of('doc_id', 'copies')}) AS tile",
-        "doc_id",
-        "domain",
+        "struct(doc_id, domain) AS document",
         "coalesce(doc_id = stand_in, true) AS listed",
     )
+    pairs = _cells(set_pairs, sets, settings)
     for side in ("left", "right"):
-        names = [f"{side}_{name}" for name in ("set", "tile", "id", "site", "listed")]
-        cells = cells.join(placed.toDF(*names), names[:2])
-
-    similar = f"shingle_jaccard >= {settings.threshold}D"
-    agreeing = f"signature_overlap >= {settings.overlap_threshold}D"
-    reason = first_match(
-        {
-            "jaccard_and_minhash": f"{similar} AND {agreeing}",
-            "jaccard_match": similar,
-            "minhash_only_rejected": agreeing,
-        },
-        "below_jaccard_threshold",
-    )
-    return cells.where("left_listed AND if(left_set = right_set, left_id < right_id, right_listed)").selectExpr(
-        "least(left_id, right_id) AS left_doc_id",
-        "greatest(left_id, right_id) AS right_doc_id",
-        "if(left_id < right_id, left_site, right_site) AS left_domain",
-        "if(left_id < right_id, right_site, left_site) AS right_domain",
-        *SCORES,
-        f"{similar} AS is_duplicate",
-        f"{reason} AS reason",
+        documents = placed.toDF(f"{side}_set", f"{side}_tile", f"{side}_document", f"{side}_listed")
+        pairs = pairs.join(documents, [f"{side}_set", f"{side}_tile"])
+    ordered = (
+        pairs.where("left_listed AND if(left_set = right_set, left_document < right_document, right_listed)")
+        .selectExpr(
+            "*", "least(left_document, right_document) AS low", "greatest(left_document, right_document) AS high"
+        )
+        .selectExpr(
+            "low.doc_id AS left_doc_id",
+            "high.doc_id AS right_doc_id",
+            "low.domain AS left_domain",
+            "high.domain AS right_domain",
+            "shared_bands",
+            "shingle_jaccard",
+            "signature_overlap",
+        )
     )
+    return _with_verdict(ordered, settings)

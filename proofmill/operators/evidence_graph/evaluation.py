@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from proofmill.functions.json_values import is_json, parsed
-from proofmill.functions.sql import NO_STRINGS, exprs, first_match, once
+from proofmill.functions.sql import NO_STRINGS, evaluate_once, exprs, first_match, let, quoted, struct_of
 from proofmill.functions.text import tidy_items
 from proofmill.operators.distribution import lookup
 from proofmill.operators.inference.damage_reports import FLAGS
@@ -33,7 +33,7 @@ def _overlap_outcome(name: str) -> str:
     predicted = f"array_except({items(f'predicted.{name}')}, array('unknown', 'none_visible'))"
     labelled = items(f"coalesce(if({is_json(text)}, {parsed(text, 'array<string>')}, NULL), {NO_STRINGS})")
     outcome = _outcome("arrays_overlap(guesses, labels)", "size(guesses) > 0", "size(labels) > 0")
-    return f"zip_with(array({predicted}), array({labelled}), (guesses, labels) -> {outcome})[0]"
+    return let("guesses", predicted, let("labels", labelled, outcome))
 
 
 def confusion_report(labels: DataFrame, predictions: DataFrame, outcomes: Mapping[str, str]) -> DataFrame:
@@ -43,17 +43,18 @@ def confusion_report(labels: DataFrame, predictions: DataFrame, outcomes: Mappin
     """
     key = ["claim_id", "file_id"]
     matched = lookup(labels, predictions.selectExpr(*key, "struct(*) AS predicted"), key)
-    screened = matched.selectExpr(
-        once(f"if(predicted IS NULL, NULL, array({', '.join(outcomes.values())}))") + " AS cells"
-    )
     metrics = ", ".join(
-        f"struct('{name}' AS metric_name, count(cells) AS support, count(*) - count(cells) AS unmatched_label_count, "
-        + ", ".join(f"count_if(cells[{position}] = '{cell}') AS {cell}" for cell in _CELLS)
-        + ")"
+        struct_of(
+            metric_name=quoted(name),
+            support="count(cells)",
+            unmatched_label_count="count(*) - count(cells)",
+            **{cell: f"count_if(cells[{position}] = '{cell}')" for cell in _CELLS},
+        )
         for position, name in enumerate(outcomes)
     )
     return (
-        screened.agg(*exprs(f"array({metrics}) AS metrics"))
+        evaluate_once(matched, cells=f"if(predicted IS NULL, NULL, array({', '.join(outcomes.values())}))")
+        .agg(*exprs(f"array({metrics}) AS metrics"))
         .selectExpr("inline(metrics)")
         .selectExpr(
             "*",

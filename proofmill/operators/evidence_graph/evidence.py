@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from proofmill.errors import DataQualityError
 from proofmill.functions.json_values import as_integer, as_number, is_json, parsed
-from proofmill.functions.sql import once, quoted
+from proofmill.functions.sql import evaluate_once, quoted, struct_of
 from proofmill.functions.text import trimmed
 from proofmill.kernels.pixels import Decoder, decode_grey
 from proofmill.operators.claims import TRUSTED_BUCKET
@@ -85,7 +85,7 @@ def annotated_documents(files: DataFrame, objects: DataFrame, bucket: str = TRUS
     )
     documents = files.where("kind = 'document' AND file_exists").select("file_id", "claim_id", "annotation_key")
     annotated = spread(lookup(documents, annotations, "annotation_key"), "file_id")
-    return annotated.selectExpr(*documents.columns, f"{once(form)} AS form")
+    return evaluate_once(annotated, form=form).select(*documents.columns, "form")
 
 
 def unreadable_annotations(documents: DataFrame) -> DataFrame:
@@ -98,17 +98,17 @@ def document_spans(documents: DataFrame) -> DataFrame:
     block_schema = "id variant, label string, text string, box variant, words array<string>"
     word = f"coalesce({trimmed(parsed('word', 'text string') + '.text')}, '')"
     words = trimmed(f"array_join(transform(block.words, word -> {word}), ' ')")
-    blocks = f"""sort_array(transform(
-        transform(form, element -> {parsed('element', block_schema)}),
-        (block, position) -> struct(
-            coalesce({as_integer('block.id')}, position) AS form_id,
-            position AS position,
-            coalesce(nullif(block.label, ''), 'unknown') AS field_type,
-            coalesce(nullif({trimmed('block.text')}, ''), {words}, '') AS field_value,
-            transform(try_cast(block.box AS ARRAY<VARIANT>), edge -> {as_number('edge')}) AS box)))"""
+    block = struct_of(
+        form_id=f"coalesce({as_integer('block.id')}, position)",
+        position="position",
+        field_type="coalesce(nullif(block.label, ''), 'unknown')",
+        field_value=f"coalesce(nullif({trimmed('block.text')}, ''), {words}, '')",
+        box=f"transform(try_cast(block.box AS ARRAY<VARIANT>), edge -> {as_number('edge')})",
+    )
+    elements = f"transform(form, element -> {parsed('element', block_schema)})"
     first_of_each_id = "filter(blocks, (block, at) -> NOT block.form_id <=> get(blocks, at - 1).form_id)"
     return (
-        documents.selectExpr("file_id", "claim_id", f"{once(blocks)} AS blocks")
+        evaluate_once(documents, blocks=f"sort_array(transform({elements}, (block, position) -> {block}))")
         .selectExpr("file_id", "claim_id", f"inline({first_of_each_id})")
         .selectExpr(
             "file_id",

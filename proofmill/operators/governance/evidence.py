@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from proofmill.functions.json_values import top_level_strings
-from proofmill.functions.sql import first_match
+from proofmill.functions.sql import exprs, first_match
 from proofmill.functions.text import blank, iso_date
 from proofmill.operators.assets.payloads import usable_assets
 from proofmill.operators.assets.profiles import ReleasePolicy, feature_records
@@ -48,11 +48,8 @@ def screen_cases(cases: DataFrame, every_row: bool = False) -> DataFrame:
 
 def sound_cases(cases: DataFrame) -> DataFrame:
     """The cases with an id of their own and a real review date, which becomes a date column."""
-    return (
-        screen_cases(cases)
-        .where("problem IS NULL")
-        .selectExpr(*(f"{iso_date(c)} AS {c}" if c == "review_due_at" else c for c in cases.columns))
-    )
+    sound = screen_cases(cases).where("problem IS NULL").drop("problem")
+    return sound.withColumn("review_due_at", *exprs(iso_date("review_due_at")))
 
 
 def screen_links(links: DataFrame, cases: DataFrame, assets: DataFrame, every_row: bool = False) -> DataFrame:

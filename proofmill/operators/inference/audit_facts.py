@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 
 from proofmill.functions.json_values import as_boolean, as_number, as_string, fields, is_json, opens_object
-from proofmill.functions.sql import first_match, once, one_of, quoted
+from proofmill.functions.sql import evaluate_once, first_match, one_of, quoted, struct_of
 from proofmill.functions.text import blank, collapsed, matches, trimmed
 from proofmill.operators.quality import require_empty
 
+_DOCUMENT_TYPES = ("recommendation_record", "committee_minutes")
+
 # Quotes that only echo the instruction to quote.
 _PLACEHOLDER_QUOTES = ("n/a", "unknown", "原文", "图片原文", "证据原文")
 
@@ -31,19 +33,17 @@ def validate_audit_facts(responses: DataFrame) -> DataFrame:
     """
     fence = quoted(r"(?is)\A```json[ \t]*\r?\n(.*?)\r?\n```\z")
     unfenced = f"regexp_replace({trimmed('raw_response')}, {fence}, '$1')"
-    read = ", ".join(f"{reader(f'reply.{name}')} AS {name}" for name, reader in _READERS.items())
+    read = struct_of(**{name: reader(f"reply.{name}") for name, reader in _READERS.items()})
+    keys = ", ".join(map(quoted, sorted(FACT_COLUMNS)))
+    is_placeholder = one_of("lower(read.evidence_quote)", _PLACEHOLDER_QUOTES)
     violation = first_match(
         {
             "no_reply": "raw_response IS NULL",
             "not_one_json_object": f"NOT ({opens_object('json')} AND {is_json('json')})",
-            "wrong_keys": f"sort_array(json_object_keys(json)) != array({', '.join(map(quoted, sorted(_READERS)))})",
-            "unknown_document_type": (
-                f"NOT {one_of('read.document_type', ('recommendation_record', 'committee_minutes'))}"
-            ),
+            "wrong_keys": f"sort_array(json_object_keys(json)) != array({keys})",
+            "unknown_document_type": f"NOT {one_of('read.document_type', _DOCUMENT_TYPES)}",
             "bad_expert_id": f"NOT {matches('read.expert_id', 'EXP-[0-9]{3}')}",
-            "bad_quote": (
-                f"{blank('read.evidence_quote')} OR {one_of('lower(read.evidence_quote)', _PLACEHOLDER_QUOTES)}"
-            ),
+            "bad_quote": f"{blank('read.evidence_quote')} OR {is_placeholder}",
             "bad_confidence": "(read.confidence BETWEEN 0 AND 1) IS NOT TRUE",
             "bad_recommendation": f"""read.document_type = 'recommendation_record' AND (
                 {blank('read.supplier_name')} OR read.recommended IS NULL
@@ -53,18 +53,13 @@ def validate_audit_facts(responses: DataFrame) -> DataFrame:
                 OR NOT is_variant_null(reply.supplier_name) OR NOT is_variant_null(reply.recommended))""",
         }
     )
-    return (
-        responses.selectExpr("*", f"{once(unfenced)} AS json")
-        .selectExpr("*", f"{once(fields('json', _READERS))} AS reply")
-        .selectExpr("*", f"{once(f'struct({read})')} AS read")
-        .selectExpr("*", f"{once(violation)} AS violation")
-        .selectExpr(
-            *responses.columns,
-            "violation IS NULL AS valid",
-            "violation",
-            *(f"if(valid, read.{name}, NULL) AS {name}" for name in FACT_COLUMNS if name != "confidence"),
-            "if(valid, round(read.confidence, 4), NULL) AS confidence",
-        )
+    checked = evaluate_once(responses, json=unfenced, reply=fields("json", _READERS), read=read, violation=violation)
+    return checked.selectExpr(
+        *responses.columns,
+        "violation IS NULL AS valid",
+        "violation",
+        *(f"if(valid, read.{name}, NULL) AS {name}" for name in FACT_COLUMNS if name != "confidence"),
+        "if(valid, round(read.confidence, 4), NULL) AS confidence",
     )
 
 

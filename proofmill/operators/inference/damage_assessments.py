@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from proofmill.functions.json_values import as_boolean, as_number, as_string, as_strings, fields, is_json, opens_object
-from proofmill.functions.sql import NO_STRINGS, first_match, once, one_of, quoted
+from proofmill.functions.sql import NO_STRINGS, evaluate_once, first_match, one_of, quoted, struct_of
 from proofmill.functions.text import blank, tidy_items, trimmed
 from proofmill.operators.inference.damage_reports import FLAGS
+from proofmill.operators.inference.responses import without_fence
 
 DECISIVE_CONFIDENCE = 0.80
 
@@ -22,6 +23,7 @@ LIMITATIONS = (
 )
 _NO_FINDING = ("unknown", "none", "none_visible", "no_damage")
 
+_FENCE = r"(?i)\A```(?:json)?|```\z"
 _READERS = {
     **dict.fromkeys((*FLAGS, "finding_determinate"), as_boolean),
     **dict.fromkeys(("damaged_parts", "damage_types"), lambda value: tidy_items(as_strings(value))),
@@ -37,10 +39,7 @@ def validate_assessments(responses: DataFrame) -> DataFrame:
 
     No value is converted to another type. An invalid reply has neutral findings of zero confidence.
     """
-    text = trimmed("raw_response")
-    fence = quoted(r"(?i)\A```(?:json)?|```\z")
-    unfenced = f"if(startswith({text}, '```'), {trimmed(f"regexp_replace({text}, {fence}, '')")}, {text})"
-    read = ", ".join(f"{reader(f'reply.{name}')} AS {name}" for name, reader in _READERS.items())
+    read = struct_of(**{name: reader(f"reply.{name}") for name, reader in _READERS.items()})
     known = f"array_intersect(read.evidence_limitations, array({', '.join(map(quoted, LIMITATIONS))}))"
     error = first_match(
         {
@@ -64,18 +63,15 @@ def validate_assessments(responses: DataFrame) -> DataFrame:
         **dict.fromkeys(("damaged_parts", "damage_types", "evidence_limitations"), NO_STRINGS),
         "severity_hint": "'unknown'",
     }
-    return (
-        responses.selectExpr("*", f"{once(unfenced)} AS json")
-        .selectExpr("*", f"{once(fields('json', _READERS))} AS reply")
-        .selectExpr("*", f"{once(f'struct({read})')} AS read")
-        .selectExpr("*", f"{once(error)} AS error")
-        .selectExpr(
-            *responses.columns,
-            "if(error IS NULL, 'success', 'invalid_response') AS status",
-            "error",
-            *(f"if(error IS NULL, read.{name}, {value}) AS {name}" for name, value in neutral.items()),
-            "if(error IS NULL, round(read.confidence, 4), 0) AS confidence",
-        )
+    checked = evaluate_once(
+        responses, json=without_fence(_FENCE), reply=fields("json", _READERS), read=read, error=error
+    )
+    return checked.selectExpr(
+        *responses.columns,
+        "if(error IS NULL, 'success', 'invalid_response') AS status",
+        "error",
+        *(f"if(error IS NULL, read.{name}, {value}) AS {name}" for name, value in neutral.items()),
+        "if(error IS NULL, round(read.confidence, 4), 0) AS confidence",
     )
 
 

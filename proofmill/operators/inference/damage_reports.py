@@ -1,147 +1,79 @@
-"""Lenient reading of free-form photo damage replies, and the rescue of those that miss the schema."""
+"""Lenient reading of free-form photo damage replies."""
 
 from pyspark.sql import DataFrame
 
-from proofmill.functions.json_values import as_number, as_string, as_strings, fields, is_json, opens_object, parsed
-from proofmill.functions.sql import NO_STRINGS, first_match, once, one_of, quoted
-from proofmill.functions.text import decimal_number, tidy_items, trimmed
+from proofmill.functions.json_values import as_number, as_string, as_strings, fields, is_json, opens_object
+from proofmill.functions.sql import NO_STRINGS, evaluate_once, first_match, let, one_of, struct_of
+from proofmill.functions.text import decimal_number, trimmed
+from proofmill.operators.inference.responses import without_fence
 
 MIN_CONFIDENCE = 0.65
 
 FLAGS = ("vehicle_visible", "target_vehicle_clear", "damage_visible")
-_LISTS = ("damaged_parts", "damage_types", "uncertainty_reasons")
 
 # The spellings of a boolean that a report may use as it is.
 _TRUE_SPELLINGS = ("true", "yes", "on", "t", "y", "1")
 _FALSE_SPELLINGS = ("false", "no", "off", "f", "n", "0")
 
-# What a repair understands: other names for each key, and words for booleans and for confidence.
-_SYNONYMS = {
-    "vehicle_visible": ("vehicle", "vehicle_present", "car_visible"),
-    "target_vehicle_clear": ("target_clear", "vehicle_clear"),
-    "damage_visible": ("damage", "damage_present"),
-    "damaged_parts": ("damage_parts", "parts", "part"),
-    "damage_types": ("damage_type", "types", "type"),
-    "uncertainty_reasons": ("uncertainty", "limitations"),
-    "severity_hint": ("severity",),
-    "evidence_description": ("damage_description", "description"),
-    "confidence": (),
-}
-_TRUE_WORDS = ("true", "1", "yes", "visible", "present", "clear")
-_FALSE_WORDS = ("false", "0", "no", "not visible", "absent", "unclear")
-_CONFIDENCE_WORDS = {"very high": 0.85, "high": 0.85, "medium": 0.6, "moderate": 0.6, "low": 0.35, "weak": 0.35}
-_UNSTATED_CONFIDENCE = 0.5
-
 
-def _with_reply(responses: DataFrame, names: list[str]) -> DataFrame:
+def with_reply(responses: DataFrame, names: list[str]) -> DataFrame:
     """Add the `json` in `raw_response` and, if that is an object, its named fields as `reply`.
 
     The object may stand alone, in a code fence, or between the outermost braces of some prose.
     """
-    text = trimmed("raw_response")
-    fence_lines = quoted(r"\A```.*|\R\h*```.*\z")
-    unfenced = f"if(startswith({text}, '```'), {trimmed(f"regexp_replace({text}, {fence_lines}, '')")}, {text})"
     braces = r"regexp_extract(unfenced, r'(?s)\A[^{]*+(\{.*\})', 1)"
-    found = f"CASE WHEN {is_json('unfenced')} THEN unfenced WHEN {is_json(braces)} THEN {braces} END"
-    return (
-        responses.selectExpr("*", f"{once(unfenced)} AS unfenced")
-        .selectExpr("*", f"{once(found)} AS json")
-        .selectExpr("*", once(f"if({opens_object('json')}, {fields('json', names)}, NULL)") + " AS reply")
+    return evaluate_once(
+        responses,
+        unfenced=without_fence(r"\A```.*|\R\h*```.*\z"),
+        json=f"CASE WHEN {is_json('unfenced')} THEN unfenced WHEN {is_json(braces)} THEN {braces} END",
+        reply=f"if({opens_object('json')}, {fields('json', names)}, NULL)",
     )
 
 
-def _from_words(word: str, true_words: tuple[str, ...], false_words: tuple[str, ...]) -> str:
+def boolean_word(word: str, true_words: tuple[str, ...], false_words: tuple[str, ...]) -> str:
+    """True or false for a listed word, and null for any other."""
     return f"CASE WHEN {one_of(word, true_words)} THEN true WHEN {one_of(word, false_words)} THEN false END"
 
 
+def _as_flag(value: str) -> str:
+    return boolean_word(f"lower(try_cast({value} AS STRING))", _TRUE_SPELLINGS, _FALSE_SPELLINGS)
+
+
+def _as_share(value: str) -> str:
+    number = f"coalesce({as_number(value)}, {decimal_number(trimmed(as_string(value)))})"
+    return let("number", number, "if(number BETWEEN 0 AND 1, number, NULL)")
+
+
+# Each field of a report, with how it is read and its default.
+_FIELDS = {
+    **dict.fromkeys(FLAGS, (_as_flag, "false")),
+    **dict.fromkeys(("damaged_parts", "damage_types", "uncertainty_reasons"), (as_strings, NO_STRINGS)),
+    "severity_hint": (as_string, "'unknown'"),
+    "evidence_description": (as_string, "''"),
+    "confidence": (_as_share, "0D"),
+}
+
+
 def parse_damage_reports(responses: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Add each reply's `status`, typed findings and `needs_review`.
 
     An absent field takes its default, but a present one has to fit. A failed call or an unusable
     reply gives a finding of zero confidence that names the failure, so that it reaches a person.
     """
-
-    def flag(value: str) -> str:
-        return _from_words(f"lower(try_cast({value} AS STRING))", _TRUE_SPELLINGS, _FALSE_SPELLINGS)
-
-    def share(value: str) -> str:
-        number = f"coalesce({as_number(value)}, {decimal_number(trimmed(as_string(value)))})"
-        return f"get(filter(array({number}), number -> number BETWEEN 0 AND 1), 0)"
-
-    readers = {
-        **dict.fromkeys(FLAGS, (flag, "false")),
-        **dict.fromkeys(_LISTS, (as_strings, NO_STRINGS)),
-        "severity_hint": (as_string, "'unknown'"),
-        "evidence_description": (as_string, "''"),
-        "confidence": (share, "0D"),
+    read = {
+        name: f"if(reply.{name} IS NULL, {default}, {reader(f'reply.{name}')})"
+        for name, (reader, default) in _FIELDS.items()
     }
-    read = ", ".join(
-        f"if(reply.{name} IS NULL, {default}, {reader(f'reply.{name}')}) AS {name}"
-        for name, (reader, default) in readers.items()
-    )
-    unfit = " OR ".join(f"read.{name} IS NULL" for name in readers)
+    unfit = " OR ".join(f"read.{name} IS NULL" for name in _FIELDS)
     status = first_match({"failed": "raw_response IS NULL", "parse_error": f"reply IS NULL OR {unfit}"}, "success")
-    fallbacks = {name: default for name, (_, default) in readers.items()} | {
+    fallbacks = {name: default for name, (_, default) in _FIELDS.items()} | {
         "damage_types": "array('unknown')",
         "uncertainty_reasons": "array(if(status = 'failed', 'model_call_failed', 'model_output_parse_error'))",
     }
     doubtful = f"NOT (vehicle_visible AND target_vehicle_clear) OR confidence < {min_confidence}D"
-    return (
-        _with_reply(responses, list(readers))
-        .selectExpr("*", f"{once(f'struct({read})')} AS read")
-        .selectExpr(
-            *responses.columns,
-            f"{status} AS status",
-            *(f"if(status = 'success', read.{name}, {fallback}) AS {name}" for name, fallback in fallbacks.items()),
-            f"{doubtful} OR size(uncertainty_reasons) > 0 AS needs_review",
-        )
-    )
-
-
-def repair_damage_reports(responses: DataFrame) -> DataFrame:
-    """Typed findings from every reply that holds a JSON object, whatever its key names and wording."""
-
-    def word(name: str) -> str:
-        return f"lower({trimmed(f'given.{name}.text')})"
-
-    def flag(name: str) -> str:
-        return (
-            f"coalesce({as_number(f'given.{name}.value')} != 0, {_from_words(word(name), _TRUE_WORDS, _FALSE_WORDS)})"
-        )
-
-    def items(name: str) -> str:
-        is_array = f"startswith(schema_of_variant(given.{name}.value), 'ARRAY')"
-        pieces = f"if({is_array}, {parsed(f'given.{name}.text', 'array<string>')}, split(given.{name}.text, '[,;/]'))"
-        return tidy_items(f"coalesce({pieces}, {NO_STRINGS})")
-
-    def first_present(keys: tuple[str, ...]) -> str:
-        cases = (f"WHEN reply.{k} IS NOT NULL THEN struct(reply.{k} AS value, written.{k} AS text)" for k in keys)
-        return f"CASE {' '.join(cases)} END"
-
-    keys = [key for name, others in _SYNONYMS.items() for key in (name, *others)]
-    given = ", ".join(f"{first_present((name, *others))} AS {name}" for name, others in _SYNONYMS.items())
-    worded = " ".join(f"WHEN {quoted(text)} THEN {value}D" for text, value in _CONFIDENCE_WORDS.items())
-    confidence = (
-        f"coalesce({as_number('given.confidence.value')}, {decimal_number(word('confidence'))}, "
-        f"CASE {word('confidence')} {worded} ELSE {_UNSTATED_CONFIDENCE}D END)"
-    )
-    no_type = "array(if(damage_visible, 'unknown', 'none_visible'))"
-    return (
-        _with_reply(responses, keys)
-        .where("reply IS NOT NULL")
-        .selectExpr("*", once(parsed("json", ", ".join(f"{key} string" for key in keys))) + " AS written")
-        .selectExpr("*", f"{once(f'struct({given})')} AS given")
-        .selectExpr("*", f"{items('damage_types')} AS given_types")
-        .selectExpr(
-            *responses.columns,
-            f"coalesce({flag('vehicle_visible')}, false) AS vehicle_visible",
-            f"coalesce({flag('target_vehicle_clear')}, vehicle_visible) AS target_vehicle_clear",
-            f"coalesce({flag('damage_visible')}, false) AS damage_visible",
-            f"{items('damaged_parts')} AS damaged_parts",
-            f"if(size(given_types) = 0, {no_type}, given_types) AS damage_types",
-            f"{items('uncertainty_reasons')} AS uncertainty_reasons",
-            "coalesce(nullif(lower(given.severity_hint.text), ''), 'unknown') AS severity_hint",
-            "coalesce(given.evidence_description.text, '') AS evidence_description",
-            f"least(greatest({confidence}, 0), 1) AS confidence",
-        )
+    return evaluate_once(with_reply(responses, list(_FIELDS)), read=struct_of(**read)).selectExpr(
+        *responses.columns,
+        f"{status} AS status",
+        *(f"if(status = 'success', read.{name}, {fallback}) AS {name}" for name, fallback in fallbacks.items()),
+        f"{doubtful} OR size(uncertainty_reasons) > 0 AS needs_review",
     )

@@ -1,45 +1,34 @@
-"""From raw OCR detections to documents in reading order, and to the fields of a claim form."""
+"""From raw OCR detections to documents in reading order."""
 
 from pyspark.sql import DataFrame
 
-from proofmill.functions.sql import exprs, first_match, once, quoted
-from proofmill.functions.text import blank, matches, trimmed
+from proofmill.functions.sql import evaluate_once, exprs, struct_of
+from proofmill.functions.text import blank, trimmed
 from proofmill.operators.distribution import spread
 
-# How each field's label is printed on a claim form.
-FORM_LABELS = {
-    "claim_number": r"claim\s*(?:number|no\.?|#)",
-    "claimant_name": r"claimant\s*name",
-    "loss_date": r"loss\s*date",
-}
-
-# A value beside its label may overlap it by this many pixels, and be off its row by this share of a line.
-_OVERLAP_PIXELS = 20
-_ROW_TOLERANCE = 0.65
-
 
 def ocr_documents(detections: DataFrame) -> DataFrame:
     """One row per scan, with its non-blank `lines` from top to bottom, their text and mean confidence.
 
-    A line without a complete corner is placed by its line number.
+    A line without a complete corner is placed by its line number. A group holds the distinct lines
+    of one image, which an engine returned from one call; repeats are dropped before the shuffle.
     """
-
-    def edge(extreme: str, axis: str, fallback: str) -> str:
-        return f"coalesce(round({extreme}({axis}), 2), {fallback})"
-
-    line = f"""struct(
-        {edge('array_min', 'ys', '10D * line_no')} AS top, {edge('array_min', 'xs', '0')} AS left, line_no,
-        {edge('array_max', 'ys', '10D * line_no')} AS bottom, {edge('array_max', 'xs', '0')} AS right,
-        {trimmed('text')} AS text,
-        int(10000 * CAST(least(greatest(nanvl(confidence, 0), 0), 1) AS DECIMAL(5, 4))) AS basis_points)"""
+    line = struct_of(
+        top="coalesce(round(array_min(ys), 2), 10D * line_no)",
+        left="coalesce(round(array_min(xs), 2), 0)",
+        line_no="line_no",
+        bottom="coalesce(round(array_max(ys), 2), 10D * line_no)",
+        right="coalesce(round(array_max(xs), 2), 0)",
+        text=trimmed("text"),
+        basis_points="int(10000 * CAST(least(greatest(nanvl(confidence, 0), 0), 1) AS DECIMAL(5, 4)))",
+    )
+    outlined = spread(detections, "bucket", "object_key").selectExpr(
+        "*",
+        "filter(corners, (x, at) -> at % 2 = 0 AND x + get(corners, at + 1) IS NOT NULL) AS xs",
+        "filter(corners, (y, at) -> at % 2 = 1 AND y + get(corners, at - 1) IS NOT NULL) AS ys",
+    )
     scans = (
-        spread(detections, "bucket", "object_key")
-        .selectExpr(
-            "*",
-            "filter(corners, (x, at) -> at % 2 = 0 AND x + get(corners, at + 1) IS NOT NULL) AS xs",
-            "filter(corners, (y, at) -> at % 2 = 1 AND y + get(corners, at - 1) IS NOT NULL) AS ys",
-        )
-        .selectExpr("bucket", "object_key", once(f"if({blank('text')}, NULL, {line})") + " AS line")
+        evaluate_once(outlined, line=f"if({blank('text')}, NULL, {line})")
         .groupBy("bucket", "object_key")
         .agg(*exprs("sort_array(collect_set(line)) AS lines"))
     )
@@ -54,57 +43,3 @@ def ocr_documents(detections: DataFrame) -> DataFrame:
         f"round({total} / greatest(size(lines), 1)) / 10000 AS mean_confidence",
         "lines",
     )
-
-
-def _iso_loss_date(text: str) -> str:
-    year_first = matches(text, r"(?!0000)[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}")
-    month_first = matches(text, "[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}")
-    dashed = (
-        f"CASE WHEN {year_first} THEN translate({text}, '/.', '--') "
-        f"WHEN {month_first} THEN regexp_replace({text}, '(.+)/(.+)/(.+)', '$3-$1-$2') END"
-    )
-    return f"coalesce(string(try_cast({dashed} AS DATE)), '')"
-
-
-def form_fields(documents: DataFrame) -> DataFrame:
-    """Add `claim_number`, `claimant_name` and `loss_date` to OCR documents; '' where not found.
-
-    A value follows its label on the same line. Failing that, each label in reading order takes the
-    nearest line to its right that no earlier label took, and such a value wins over an inline one.
-    """
-    field = first_match({name: f"line.text RLIKE {quoted(rf'(?iU)\A{label}')}" for name, label in FORM_LABELS.items()})
-    label_text = quoted(rf"(?iU)\A(?:{'|'.join(FORM_LABELS.values())})\s*[:#-]?")
-    inline_value = trimmed(f"regexp_replace(line.text, {label_text}, '')", also=":-")
-    placed = f"""transform(lines, (line, at) -> struct(at AS position, {field} AS field, line.text AS text,
-        line.left AS left, line.right AS right, (line.top + line.bottom) / 2 AS middle,
-        greatest(line.bottom - line.top, 1) AS height))"""
-    nearest = f"""array_min(transform(
-        filter(state.free, other -> other.left >= label.right - {_OVERLAP_PIXELS}
-            AND abs(other.middle - label.middle) <= greatest(other.height, label.height) * {_ROW_TOLERANCE}D),
-        other -> struct(
-            abs(other.middle - label.middle), other.left, other.position AS position, other.text AS text)))"""
-    readings = f"""aggregate(
-        filter(placed, line -> line.field IS NOT NULL AND {inline_value} = ''),
-        struct(
-            filter(placed, line -> line.field IS NULL) AS free,
-            transform(filter(placed, line -> line.field IS NOT NULL),
-                line -> struct(line.field AS field, {inline_value} AS value)) AS readings),
-        (state, label) -> transform(array({nearest}), best -> if(best IS NULL, state, struct(
-            filter(state.free, other -> other.position != best.position) AS free,
-            concat(state.readings, array(struct(label.field AS field, best.text AS value))) AS readings)))[0],
-        state -> state.readings)"""
-
-    def last_value(name: str) -> str:
-        return f"coalesce(try_element_at(filter(readings, reading -> reading.field = '{name}'), -1).value, '')"
-
-    return (
-        documents.selectExpr("*", f"{once(placed)} AS placed")
-        .selectExpr("*", f"{once(readings)} AS readings")
-        .selectExpr("*", f"{once(last_value('loss_date'))} AS written_date")
-        .selectExpr(
-            *documents.columns,
-            f"{last_value('claim_number')} AS claim_number",
-            f"{last_value('claimant_name')} AS claimant_name",
-            f"{_iso_loss_date('written_date')} AS loss_date",
-        )
-    )

@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame
 
 from proofmill.functions.sql import exprs, quoted
+from proofmill.functions.text import trimmed
 from proofmill.operators.distribution import spread
 from proofmill.operators.inference import REQUEST_KEY
 
 LATENCY_MS = "(unix_micros(finished_at) - unix_micros(requested_at)) / 1000"
 
 
+def without_fence(fence: str) -> str:
+    """The trimmed `raw_response`; if it opens a code fence, without whatever matches the pattern."""
+    text = trimmed("raw_response")
+    inside = trimmed(f"regexp_replace({text}, {quoted(fence)}, '')")
+    return f"if(startswith({text}, '```'), {inside}, {text})"
+
+
 def task_responses(log: DataFrame, task: str) -> DataFrame:
     """The `response_id` and `raw_response` of one task's calls, each once."""
     return spread(log.where(f"task = {quoted(task)}").select("response_id", "raw_response"), "response_id").distinct()

@@ -186,7 +186,7 @@ def prompt_model(
     calls = f"{journal}/{uuid.uuid4().hex}" if journal else scratch_path(spark, "model-calls")
     questions = requests.select(*REQUEST_KEY, "attempt", "prompt_text", "image")
     staged = materialize(questions, "model-requests", rows_per_file=settings.requests_per_task)
-    for wave in batched(staged.inputFiles(), settings.tasks):
+    for wave in batched(sorted(staged.inputFiles()), settings.tasks):
         files = spark.read.schema(staged.schema).parquet(*map(unquote, wave))
         append_to_journal(_send(files, client_factory, settings), calls)
     return read_journal(spark, calls, MODEL_RESPONSES.schema)

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from proofmill.operators.claims import TRUSTED_BUCKET
 from proofmill.operators.inference import ASSESSMENT_TASK, AUDIT_TASK, REPORT_TASK, audit_facts, ocr
 from proofmill.operators.inference.damage_assessments import classify_assessments, validate_assessments
-from proofmill.operators.inference.damage_reports import parse_damage_reports, repair_damage_reports
+from proofmill.operators.inference.damage_reports import parse_damage_reports
+from proofmill.operators.inference.forms import FORM_LABELS, form_fields
+from proofmill.operators.inference.repairs import repair_damage_reports
 from proofmill.operators.inference.responses import task_responses
 from proofmill.sources.tables import MODEL_RESPONSES, OCR_LINES
 
@@ -22,7 +24,7 @@ def ocr_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Claim number, claimant name and loss date of each claim form."""
     forms = ocr.ocr_documents(OCR_LINES.load(spark, folder).where(f"bucket = '{TRUSTED_BUCKET}'"))
-    return ocr.form_fields(forms).select("object_key", *ocr.FORM_LABELS)
+    return form_fields(forms).select("object_key", *FORM_LABELS)
 
 
 def damage_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from proofmill.errors import DataQualityError
 from proofmill.functions.json_values import is_json, opens_object, parsed, string_list
-from proofmill.functions.sql import once
+from proofmill.functions.sql import evaluate_once, exprs
 from proofmill.functions.text import blank, iso_date
 from proofmill.sources.tables import EVIDENCE_LINKS, PHOTO_LABELS, WEB_DOCUMENTS, Table
 
@@ -33,7 +33,7 @@ def _read_json_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
     line = f"if({opens_object('value')} AND {is_json('value')}, value, {malformed})"
     lines = spark.read.text(path).where(f"NOT {blank('value')}")
     values = (f"coalesce(row.{name}, {table.defaults.get(name, 'NULL')}) AS {name}" for name in table.columns)
-    return lines.selectExpr(f"{once(parsed(line, table.schema))} AS row").selectExpr(*values)
+    return evaluate_once(lines, row=parsed(line, table.schema)).selectExpr(*values)
 
 
 def read_raw(spark: SparkSession, source: Source, table: Table) -> DataFrame:
@@ -75,10 +75,7 @@ def read_documents(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_links(spark: SparkSession, source: Source) -> DataFrame:
     """Evidence links with `observed_at` as a date: null unless it is a real day written yyyy-MM-dd."""
-    links = read_table(spark, source, EVIDENCE_LINKS)
-    return links.selectExpr(
-        *(f"{iso_date(name)} AS {name}" if name == "observed_at" else name for name in links.columns)
-    )
+    return read_table(spark, source, EVIDENCE_LINKS).withColumn("observed_at", *exprs(iso_date("observed_at")))
 
 
 def read_labels(spark: SparkSession, source: Source) -> DataFrame:
