@@ -54,6 +54,52 @@ _PATHS = {
     "output": "folder to publish in",
 }
 
+_OPTIONS = {
+    "band_rows": "signature slots per band",
+    "bucket": "the only bucket that files are read from",
+    "call_journal": "folder that keeps live model calls for later runs",
+    "calls_per_task": "model calls that a task awaits at once",
+    "clusters_only": "write no tables about pairs, and so need no budget",
+    "database": "JDBC address to read the claims from, and to replace the table claim_disposition in",
+    "every": "keep running, at an interval such as '1 minute'; by default, catch up and stop",
+    "fail_on_warnings": "also stop on warnings about the manifests",
+    "files": "table with one row per file, if the main input does not list them",
+    "fresh_days": "days before the review after which evidence is stale",
+    "labels": "human photo labels to evaluate against",
+    "local_store": "store whose good copies are adopted instead of fetched",
+    "max_blocks": "most blocks taken from a page",
+    "max_model_errors": "unsuccessful model runs that the semantic_strict profile allows",
+    "max_pair_slots": "most document pairs that the band buckets may hold",
+    "max_tokens": "longest model reply",
+    "min_chars": "shortest text that counts as a block",
+    "min_ocr_confidence": "lowest mean confidence of a legible scan",
+    "min_quality_score": "lowest score of a released asset",
+    "mirror": "object table whose asset-origin bucket stands in for downloads",
+    "model": "name of the model",
+    "model_client": "module:function that builds a model client",
+    "model_url": "address of a chat-completions server; its key is read from PROOFMILL_MODEL_KEY",
+    "ocr_engine": "module:function that builds an OCR engine",
+    "ocr_log": "recorded OCR lines",
+    "pins": "JSON file with the expected sha256, bytes, rows or columns of inputs, by their names",
+    "portable_hashes": "band by the slow BLAKE2b signatures that other systems can reproduce",
+    "profile": f"one of {', '.join(evidence_graph.PROFILES)}",
+    "refetch": "fetch every file again",
+    "requests_per_task": "model calls that a task makes before its replies are stored",
+    "requirements": "table of case_id and evidence_type, if the cases do not list theirs",
+    "response_log": "recorded model calls",
+    "reuse_manifest": "the index is an earlier run's record manifest",
+    "shingle_size": "words per shingle",
+    "slots": "slots of a MinHash signature",
+    "snapshot_metadata": "JSON file that pins the input, such as a block snapshot's manifest",
+    "store_is_snapshot": "the store is the output folder of asset-snapshot",
+    "strict": "stop on bad input rows instead of quarantining them",
+    "suppliers": "table with one row per supplier, if the projects do not list them; needs --files",
+    "tasks": "tasks that call the model at once",
+    "temperature": "sampling temperature of the model",
+    "threshold": "lowest Jaccard similarity of duplicates",
+    "timeout_seconds": "longest wait for a model reply",
+}
+
 _DEDUP = {
     "threshold": DedupSettings.threshold,
     "shingle_size": DedupSettings.shingle_size,
@@ -148,7 +194,9 @@ def _evidence_graph(spark: SparkSession, args: Namespace) -> Release:
     options = evidence_graph.GraphOptions(
         args.profile, args.max_model_errors, args.strict, args.fail_on_warnings, bucket=args.bucket
     )
-    return evidence_graph.run(spark, args.claims, args.store, args.output, args.labels, options, _services(args))
+    return evidence_graph.run(
+        spark, args.claims, args.store, args.output, args.labels, options, _services(args), args.files
+    )
 
 
 def _claim_disposition(spark: SparkSession, args: Namespace) -> Release:
@@ -162,7 +210,10 @@ def _claim_disposition(spark: SparkSession, args: Namespace) -> Release:
 def _procurement_audit(spark: SparkSession, args: Namespace) -> Release:
     """Audit tenders for conflicted experts."""
     options = procurement_audit.AuditOptions(args.bucket, args.min_ocr_confidence, args.strict)
-    return procurement_audit.run(spark, args.projects, args.scores, args.store, args.output, _services(args), options)
+    projects = args.projects
+    if args.suppliers and args.files:
+        projects = procurement_audit.read_normalized_projects(spark, projects, args.suppliers, args.files)
+    return procurement_audit.run(spark, projects, args.scores, args.store, args.output, _services(args), options)
 
 
 def _watch_claims(spark: SparkSession, args: Namespace) -> monitors.Monitor:
@@ -197,11 +248,11 @@ def _parser() -> ArgumentParser:
         for name, default in defaults.items():
             flag = f"--{name.replace('_', '-')}"
             if default is False:
-                command.add_argument(flag, action="store_true")
+                command.add_argument(flag, action="store_true", help=_OPTIONS[name])
             elif default is None:
-                command.add_argument(flag)
+                command.add_argument(flag, help=_OPTIONS[name])
             else:
-                command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+                command.add_argument(flag, type=type(default), default=default, help=f"{_OPTIONS[name]} ({default})")
 
     add(_web_dedup, "documents", snapshot_metadata=None, **_DEDUP, **_BUDGET)
     add(_crawl_snapshot, "index", "archives", reuse_manifest=False, strict=False, **_BLOCKS)
@@ -210,10 +261,11 @@ def _parser() -> ArgumentParser:
     add(_training_release, "catalog", "store", min_quality_score=ReleasePolicy.min_quality_score, **_ASSETS)
     add(_case_governance, "cases", "links", "catalog", "store", requirements=None, fresh_days=FRESH_DAYS, **_ASSETS)
     graph = {"profile": "baseline", "max_model_errors": 0, "strict": False, "fail_on_warnings": False}
-    add(_evidence_graph, "claims", "store", labels=None, bucket=TRUSTED_BUCKET, **graph, **_SERVICES)
+    add(_evidence_graph, "claims", "store", files=None, labels=None, bucket=TRUSTED_BUCKET, **graph, **_SERVICES)
     packets = {"bucket": TRUSTED_BUCKET, "min_ocr_confidence": PacketRules.min_ocr_confidence}
     add(_claim_disposition, "claims", "store", database=None, **packets, **_SERVICES)
-    add(_procurement_audit, "projects", "scores", "store", **vars(procurement_audit.AuditOptions()), **_SERVICES)
+    audit = {"suppliers": None, "files": None, **vars(procurement_audit.AuditOptions())}
+    add(_procurement_audit, "projects", "scores", "store", **audit, **_SERVICES)
     add(_watch_claims, "arrivals", "store", every=None)
     for watch in (_watch_conflicts, _watch_responses, _watch_model_errors):
         add(watch, "arrivals", every=None)

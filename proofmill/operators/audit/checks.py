@@ -9,6 +9,13 @@ from proofmill.operators.audit.scores import EXACT_SCORE
 from proofmill.operators.quality import require_empty
 
 
+def attach_list(projects: DataFrame, entries: DataFrame, name: str) -> DataFrame:
+    """Nest the rows of a child table, such as a tender's bidders, in their project's row as the list `name`."""
+    entry = ", ".join(column for column in entries.columns if column != "project_id")
+    lists = entries.groupBy("project_id").agg(*exprs(f"sort_array(collect_list(struct({entry}))) AS {name}"))
+    return projects.join(lists, "project_id", "left")
+
+
 def _bad_id(value: str) -> str:
     return f"NOT {matches(f'upper({trimmed(value)})', '[A-Z][A-Z0-9]*(?:-[A-Z0-9]+)++')}"
 

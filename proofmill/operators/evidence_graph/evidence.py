@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from proofmill.errors import DataQualityError
 from proofmill.functions.json_values import as_integer, as_number, is_json, parsed
-from proofmill.functions.sql import evaluate_once, quoted, struct_of
+from proofmill.functions.sql import evaluate_once, exprs, quoted, struct_of
 from proofmill.functions.text import trimmed
 from proofmill.kernels.pixels import Decoder, decode_grey
 from proofmill.operators.claims import TRUSTED_BUCKET
@@ -62,14 +62,13 @@ def photo_evidence(
 def duplicate_photos(photos: DataFrame) -> DataFrame:
     """Each photo whose perceptual hash equals that of an earlier photo of its claim, with the first.
 
-    A window holds part of one claim's material list, so it is no larger than one input row.
+    `photos` is read twice.
     """
-    earliest = "first(file_id) OVER (PARTITION BY claim_id, perceptual_hash ORDER BY material_index)"
-    return (
-        photos.where("perceptual_hash IS NOT NULL")
-        .selectExpr("file_id", "claim_id", f"{earliest} AS first_file_id", "perceptual_hash")
-        .where("file_id != first_file_id")
-    )
+    key = ["claim_id", "perceptual_hash"]
+    first = exprs("min(struct(material_index, file_id)).file_id AS first_file_id", "count(*) AS copies")
+    repeated = photos.where("perceptual_hash IS NOT NULL").groupBy(*key).agg(*first).where("copies > 1")
+    later = lookup(photos, repeated, key, "inner").where("file_id != first_file_id")
+    return later.select("file_id", "claim_id", "first_file_id", "perceptual_hash")
 
 
 def annotated_documents(files: DataFrame, objects: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:

@@ -26,7 +26,7 @@ def attach_requirements(cases: DataFrame, requirements: DataFrame) -> DataFrame:
         .groupBy("case_id")
         .agg(*exprs("sort_array(collect_set(evidence_type)) AS required_types"))
     )
-    return lookup(cases.drop("required_types"), lists, "case_id")
+    return lookup(cases, lists, "case_id")
 
 
 def _case_relations(cases: DataFrame, links: DataFrame) -> DataFrame:

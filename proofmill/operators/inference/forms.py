@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from proofmill.functions.sql import evaluate_once, first_match, let, quoted, struct_of
+from proofmill.functions.arrow import kernel_column
+from proofmill.functions.sql import evaluate_once, first_match, quoted, struct_of
 from proofmill.functions.text import matches, trimmed
+from proofmill.kernels.layout import borrow_values
 
 # How each field's label is printed on a claim form.
 FORM_LABELS = {
@@ -18,46 +20,26 @@ _ROW_TOLERANCE = 0.65
 
 
 def _placed_lines() -> str:
-    """The lines with their geometry. A label has a `field`, and its `value` is what follows it on the line."""
+    """The lines with their geometry. A label has a `field`, and as its `value` only what follows it."""
     patterns = {name: quoted(rf"(?iU)\A{label}") for name, label in FORM_LABELS.items()}
     any_label = quoted(rf"(?iU)\A(?:{'|'.join(FORM_LABELS.values())})\s*[:#-]?")
+    after_label = trimmed(f"regexp_replace(line.text, {any_label}, '')", also=":-")
     line = struct_of(
-        position="position",
         field=first_match({name: f"line.text RLIKE {pattern}" for name, pattern in patterns.items()}),
-        value=trimmed(f"regexp_replace(line.text, {any_label}, '')", also=":-"),
-        text="line.text",
+        value=f"if(line.text RLIKE {any_label}, {after_label}, line.text)",
         left="line.left",
         right="line.right",
         middle="(line.top + line.bottom) / 2",
         height="greatest(line.bottom - line.top, 1)",
     )
-    return f"transform(lines, (line, position) -> {line})"
-
-
-def _readings() -> str:
-    """Every label's inline value, followed by the values that the empty ones borrow.
-
-    Borrowing folds over the empty labels, carrying the lines that are still `free`.
-    """
-    distance = "abs(other.middle - label.middle)"
-    beside = f"""other.left >= label.right - {_OVERLAP_PIXELS}
-        AND {distance} <= greatest(other.height, label.height) * {_ROW_TOLERANCE}D"""
-    ranked = struct_of(distance=distance, left="other.left", position="other.position", text="other.text")
-    nearest = f"array_min(transform(filter(state.free, other -> {beside}), other -> {ranked}))"
-    start = struct_of(
-        free="filter(placed, line -> line.field IS NULL)",
-        readings=f"transform(labels, label -> {struct_of(field='label.field', value='label.value')})",
-    )
-    after_borrowing = struct_of(
-        free="filter(state.free, other -> other.position != nearest.position)",
-        readings=f"concat(state.readings, array({struct_of(field='label.field', value='nearest.text')}))",
-    )
-    step = let("nearest", nearest, f"if(nearest IS NULL, state, {after_borrowing})")
-    return f"aggregate(filter(labels, label -> label.value = ''), {start}, (state, label) -> {step}).readings"
+    return f"transform(lines, line -> {line})"
 
 
 def _last_reading(field: str) -> str:
-    return f"coalesce(try_element_at(filter(readings, reading -> reading.field = '{field}'), -1).value, '')"
+    lasts = (
+        f"try_element_at(filter({name}, line -> line.field = '{field}'), -1).value" for name in ("borrowed", "placed")
+    )
+    return f"coalesce({', '.join(lasts)}, '')"
 
 
 def _iso_loss_date(text: str) -> str:
@@ -76,13 +58,15 @@ def form_fields(documents: DataFrame) -> DataFrame:
     A value follows its label on the same line. Failing that, each label in reading order takes the
     nearest line to its right that no earlier label took, and such a value wins over an inline one.
     """
-    read = evaluate_once(
-        documents,
-        placed=_placed_lines(),
-        labels="filter(placed, line -> line.field IS NOT NULL)",
-        readings=_readings(),
-        written=struct_of(**{field: _last_reading(field) for field in FORM_LABELS}),
+    borrowed = kernel_column(
+        borrow_values,
+        "array<struct<field: string, value: string>>",
+        "if(exists(placed, line -> line.value = ''), placed, NULL)",
+        overlap=_OVERLAP_PIXELS,
+        tolerance=_ROW_TOLERANCE,
     )
+    matched = evaluate_once(documents, placed=_placed_lines()).withColumn("borrowed", borrowed)
+    read = evaluate_once(matched, written=struct_of(**{field: _last_reading(field) for field in FORM_LABELS}))
     loss_date = _iso_loss_date("written.loss_date")
     return read.selectExpr(
         *documents.columns, "written.claim_number", "written.claimant_name", f"{loss_date} AS loss_date"

@@ -46,9 +46,10 @@ def run(
     """
     given = {name: getattr(sources, name) for name in _TABLES if getattr(sources, name) is not None}
     inputs = digest_inputs(spark, given)
+    declared = _TABLES | ({"cases": BUSINESS_CASES.without("required_types")} if "requirements" in given else {})
     for name, pin in (pins or {}).items():
-        verify_pin(spark, given[name], _TABLES[name], pin, inputs.get(name, {}))
-    tables = {name: read_table(spark, source, _TABLES[name]) for name, source in given.items()}
+        verify_pin(spark, given[name], declared[name], pin, inputs.get(name, {}))
+    tables = {name: read_table(spark, source, declared[name]) for name, source in given.items()}
     if "requirements" in tables:
         tables["cases"] = checks.attach_requirements(tables["cases"], tables["requirements"])
     if strict:

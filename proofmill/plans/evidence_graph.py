@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from proofmill.functions.sql import quoted
 from proofmill.operators.claims import TRUSTED_BUCKET
 from proofmill.operators.claims.materials import claim_materials
+from proofmill.operators.distribution import lookup
 from proofmill.operators.evidence_graph import evaluation, evidence, files, graph
 from proofmill.operators.evidence_graph.graph import ClaimEvidence
+from proofmill.operators.evidence_graph.schemas import OUTPUT_SCHEMAS
 from proofmill.operators.inference import REPORT_TASK
 from proofmill.operators.inference.prompts import REPORT_PROMPT
 from proofmill.operators.photos import QualityRules, quality_summary
 from proofmill.operators.quality import (
     count_repeated_keys,
     count_unmatched_keys,
+    count_violations,
     require_no_violations,
     require_schema,
     stack,
@@ -26,36 +29,12 @@ from proofmill.session import run_together
 from proofmill.sources.files import Source, read_labels, read_table
 from proofmill.sources.objects import open_objects
 from proofmill.sources.releases import Release, new_release
-from proofmill.sources.tables import CLAIMS
+from proofmill.sources.tables import CLAIM_FILES, CLAIMS
 
 PROFILES = ("baseline", "semantic", "semantic_strict")
 
 _RUN_COLUMNS = ("input_image_sha256", "response_id", "requested_at", "finished_at", "latency_ms", "error_code")
 
-_SCHEMAS = {
-    "claim_files": """file_id string, claim_id string, kind string, object_key string, file_exists boolean,
-        file_size_bytes bigint, sha256 string, material_index int, annotation_key string""",
-    "photo_evidence": """object_key string, file_id string, claim_id string, file_size_bytes bigint, sha256 string,
-        material_index int, decode_ok boolean, image_width bigint, image_height bigint, aspect_ratio double,
-        megapixels double, brightness_mean double, brightness_std double, blur_score double, perceptual_hash string,
-        decode_error string, quality_score double, issue_flags array<string>, needs_review boolean""",
-    "document_spans": """file_id string, form_id bigint, claim_id string, field_type string, field_name string,
-        field_value string, box array<double>, box_valid boolean, needs_review boolean, evidence_node_id string""",
-    "review_tasks": """task_id string, claim_id string, task_type string, priority string, source_file_id string,
-        status string, reason string, suggested_action string""",
-    "evidence_nodes": """node_id string, claim_id string, node_type string, source_file_id string,
-        requires_human_confirmation boolean, created_by string, payload_json string""",
-    "claim_summary": """claim_id string, file_count bigint, photo_count bigint, document_count bigint,
-        review_task_count bigint, photo_review_count bigint, document_review_count bigint,
-        claim_packet_status string""",
-    "photo_model_runs": """run_id string, claim_id string, file_id string, status string, input_image_sha256 string,
-        response_id string, requested_at timestamp, finished_at timestamp, latency_ms double, error_code string""",
-    "photo_damage_evidence": """run_id string, claim_id string, file_id string, status string, vehicle_visible boolean,
-        target_vehicle_clear boolean, damage_visible boolean, damaged_parts array<string>, damage_types array<string>,
-        uncertainty_reasons array<string>, severity_hint string, evidence_description string, confidence double,
-        needs_review boolean""",
-}
-
 
 @dataclass(frozen=True)
 class GraphOptions:
@@ -85,20 +64,22 @@ def run(
     labels: Source | None = None,
     options: GraphOptions = GraphOptions(),
     services: Services = Services(),
+    file_manifest: Source | None = None,
 ) -> Release:
-    """Publish the claims' evidence as Parquet and JSON lines. Labels feed only the evaluations."""
-    claims = read_table(spark, claims, CLAIMS)
+    """Publish the claims' evidence as Parquet and JSON lines. Labels feed only the evaluations.
+
+    The claims list their own materials, unless a `file_manifest` with one row per file does.
+    """
     labels = None if labels is None else read_labels(spark, labels)
     with scratch_scope(spark):
-        materials = materialize(claim_materials(claims), "materials")
-        wanted = materials.where(f"bucket = {quoted(options.bucket)}")
-        objects = open_objects(
-            spark, store, wanted.selectExpr("bucket", "explode(array(object_key, annotation_key)) AS object_key")
-        )
+        claims, materials, orphans = _read_manifests(spark, claims, file_manifest)
+        trusted = materials.where(f"bucket = {quoted(options.bucket)}")
+        wanted = trusted.selectExpr("bucket", "explode(array(object_key, annotation_key)) AS object_key")
+        objects = open_objects(spark, store, wanted)
         inventory, input_report = run_together(
             spark,
             lambda: materialize(files.file_inventory(materials, objects, options.bucket), "files"),
-            lambda: _check_inputs(materials, objects, labels, options),
+            lambda: _check_inputs(materials, orphans, objects, labels, options),
         )
         (photos, runs), (documents, spans) = run_together(
             spark,
@@ -107,12 +88,11 @@ def run(
         )
         found = ClaimEvidence(claims, inventory, photos, spans, runs)
         tables = _output_tables(found, labels, services.model.model)
-        output_report, quality = run_together(
-            spark, lambda: _check_outputs(found, tables), quality_summary(photos).first
-        )
+        summary = quality_summary(photos)
+        output_report, quality = run_together(spark, lambda: _check_outputs(found, tables), summary.first)
 
         quarantine = {
-            "quarantined_materials": files.unusable_materials(materials),
+            "quarantined_materials": stack(files.unusable_materials(materials), orphans),
             "unreadable_annotations": evidence.unreadable_annotations(documents),
         }
         release = new_release(spark, output).write(parquet=tables, jsonl=quarantine)
@@ -124,8 +104,25 @@ def run(
         )
 
 
-def _check_inputs(materials: DataFrame, objects: DataFrame, labels: DataFrame | None, options: GraphOptions) -> dict:
-    checks = files.check_manifests(materials, objects, options.bucket)
+def _read_manifests(spark: SparkSession, claims: Source, file_manifest: Source | None) -> tuple[DataFrame, ...]:
+    """The claims, their materials, and the listed files that belong to no claim."""
+    if file_manifest is None:
+        claims = read_table(spark, claims, CLAIMS)
+        materials = claim_materials(claims)
+        orphans = materials.limit(0)
+    else:
+        claims = read_table(spark, claims, CLAIMS.without("materials_json"))
+        listed = read_table(spark, file_manifest, CLAIM_FILES).selectExpr("*", "file_order AS material_index")
+        materials, orphans = (lookup(listed, claims, "claim_id", how) for how in ("left_semi", "left_anti"))
+    return claims, materialize(materials, "materials"), orphans.selectExpr("*", "'unknown_claim' AS problem")
+
+
+def _check_inputs(
+    materials: DataFrame, orphans: DataFrame, objects: DataFrame, labels: DataFrame | None, options: GraphOptions
+) -> dict:
+    checks = stack(
+        files.check_manifests(materials, objects, options.bucket), count_violations(orphans, {"unknown_claim": "true"})
+    )
     if labels is not None:
         checks = stack(checks, files.check_labels(labels, materials))
     if options.strict or options.fail_on_warnings:
@@ -182,8 +179,8 @@ def _output_tables(found: ClaimEvidence, labels: DataFrame | None, model: str) -
 
 
 def _check_outputs(found: ClaimEvidence, tables: dict[str, DataFrame]) -> dict:
-    for name in _SCHEMAS.keys() & tables.keys():
-        require_schema(tables[name], _SCHEMAS[name], name)
+    for name in OUTPUT_SCHEMAS.keys() & tables.keys():
+        require_schema(tables[name], OUTPUT_SCHEMAS[name], name)
     stored_photos = found.files.where("kind = 'photo' AND file_exists")
     coverage = [
         count_unmatched_keys(tables["claim_summary"], found.claims, "claim_id", "not_one_summary_per_claim"),

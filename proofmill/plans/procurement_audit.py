@@ -15,7 +15,7 @@ from proofmill.scratch import materialize, scratch_scope
 from proofmill.sources.files import Source, read_table
 from proofmill.sources.objects import open_objects
 from proofmill.sources.releases import Release, new_release
-from proofmill.sources.tables import AUDIT_PROJECTS, EXPERT_SCORES
+from proofmill.sources.tables import AUDIT_PROJECTS, EXPERT_SCORES, TENDER_FILES, TENDER_SUPPLIERS
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,13 @@ class AuditOptions:
     strict: bool = False
 
 
+def read_normalized_projects(spark: SparkSession, projects: Source, suppliers: Source, files: Source) -> DataFrame:
+    """Projects in the nested form that `run` takes, from a table each for projects, suppliers and evidence files."""
+    nested = read_table(spark, projects, AUDIT_PROJECTS.without("suppliers", "evidence_files"))
+    nested = checks.attach_list(nested, read_table(spark, suppliers, TENDER_SUPPLIERS), "suppliers")
+    return checks.attach_list(nested, read_table(spark, files, TENDER_FILES), "evidence_files")
+
+
 def gather_responses(
     requests: DataFrame, objects: DataFrame, services: Services, bucket: str = EVIDENCE_BUCKET
 ) -> DataFrame:

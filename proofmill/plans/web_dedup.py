@@ -53,14 +53,10 @@ def run(
     """Deduplicate a CSV or Parquet snapshot; the kept corpus is the table `deduped_documents`.
 
     `snapshot` is the input's metadata, such as the manifest of a block snapshot. Its
-    `snapshot_sha256`, `snapshot_bytes` and `block_rows` are verified first, and any
-    `expected_results` before writing.
+    `snapshot_sha256`, `snapshot_bytes`, `block_rows` and any `record_manifest` are verified first,
+    and any `expected_results` before writing.
     """
-    inputs = {}
-    if snapshot is not None:
-        inputs = digest_inputs(spark, {"documents": source})
-        pin = Pin(snapshot["snapshot_sha256"], snapshot["snapshot_bytes"], snapshot["block_rows"])
-        verify_pin(spark, source, WEB_DOCUMENTS, pin, inputs.get("documents", {}))
+    inputs = {} if snapshot is None else _verify_snapshot(spark, source, snapshot)
     documents = read_documents(spark, source)
     bad_ids = flag_contested(documents, "doc_id").where("contested OR doc_id IS NULL").select("doc_id")
     require_empty(bad_ids, "doc_id is null or stands on differing rows")
@@ -72,6 +68,15 @@ def run(
         )
 
 
+def _verify_snapshot(spark: SparkSession, source: Source, snapshot: Mapping[str, Any]) -> dict:
+    records = snapshot.get("record_manifest", {})
+    inputs = digest_inputs(spark, {"documents": source, "record_manifest": records.get("path")})
+    pin = Pin(snapshot["snapshot_sha256"], snapshot["snapshot_bytes"], snapshot["block_rows"])
+    verify_pin(spark, source, WEB_DOCUMENTS, pin, inputs.get("documents", {}))
+    require_expected(inputs.get("record_manifest", {}), records, "the record manifest")
+    return inputs
+
+
 def _redistribution(metadata: Mapping[str, Any]) -> str:
     if metadata.get("third_party_crawled_content"):
         return THIRD_PARTY

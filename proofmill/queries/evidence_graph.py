@@ -74,7 +74,7 @@ def photo_usability(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_photos(spark: SparkSession, folder: str) -> DataFrame:
     """Photos submitted more than once within a claim, even if saved again or slightly lightened."""
-    return evidence.duplicate_photos(_decoded(spark, folder))
+    return evidence.duplicate_photos(materialize(_decoded(spark, folder), "photos"))
 
 
 def document_spans(spark: SparkSession, folder: str) -> DataFrame:

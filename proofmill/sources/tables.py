@@ -1,7 +1,7 @@
 """The input tables and their declared schemas. No type is ever inferred from data."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,10 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def without(self, *names: str) -> "Table":
+        """The same table less some columns, for when their content comes from a table of its own."""
+        return replace(self, columns={name: kind for name, kind in self.columns.items() if name not in names})
+
     def path(self, folder: str) -> str:
         """Where the table lies in a folder of Parquet tables."""
         return f"{folder}/{self.name}.parquet"
@@ -90,7 +94,6 @@ MEDIA_ASSETS = Table(
 BUSINESS_CASES = Table(
     "business_cases",
     {**_strings("case_id account_id business_question review_due_at"), "required_types": "array<string>"},
-    defaults={"required_types": "NULL"},
 )
 
 CASE_REQUIREMENTS = Table("case_requirements", _strings("case_id evidence_type"))
@@ -110,6 +113,16 @@ CLAIMS = Table(
     },
 )
 
+CLAIM_FILES = Table(
+    "claim_files",
+    {
+        **_strings("claim_id file_id"),
+        "file_order": "int",
+        **_strings("role media_type bucket object_key annotation_key"),
+    },
+    defaults={"annotation_key": "NULL"},
+)
+
 PHOTO_LABELS = Table(
     "photo_labels",
     {
@@ -159,6 +172,12 @@ AUDIT_PROJECTS = Table(
     },
 )
 
+TENDER_SUPPLIERS = Table(
+    "tender_suppliers", {**_strings("project_id supplier_id supplier_name"), "aliases": "array<string>"}
+)
+
+TENDER_FILES = Table("tender_files", _strings("project_id file_id role bucket object_key media_type"))
+
 EXPERT_SCORES = Table(
     "expert_scores", {**_strings("project_id expert_id expert_name supplier_id"), "score": "double"}
 )

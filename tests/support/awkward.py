@@ -17,6 +17,7 @@ from tests.support.builders import sha256
 
 ALL_TABLES = [table for table in vars(tables).values() if isinstance(table, tables.Table)]
 
+_SIZE_LIMIT = 5 * 1024 * 1024
 _BLANKS = (None, "", " ", "\xa0\t")
 _DATES = (None, "2025-02-30", "2025-3-01", " 2025-03-01", "2025-03-01\n", "0000-01-01", "2025-03-01T00:00")
 _JSON_VALUES = (
@@ -58,6 +59,19 @@ _WRAPPERS = (
         "%.0s{'confidence': 1}",
     ),
 )
+_NO_DAMAGE = dict(damage_visible=False, damaged_parts=[], damage_types=["None"], severity_hint="none")
+_DOUBTS = (
+    dict(finding_determinate=False, evidence_limitations=["blur"]),
+    *(dict(confidence=value) for value in (0.3999, 0.4, 0.7999, 0.8)),
+    dict(vehicle_visible=False),
+    dict(target_vehicle_clear=False),
+    dict(severity_hint="severe"),
+)
+
+
+def _in_turn(faults, position):
+    """Each fault on one row, starting at position 0; no change for all other rows."""
+    return faults[position] if 0 <= position < len(faults) else {}
 
 
 class _Builder:
@@ -136,7 +150,7 @@ class _Builder:
 
     def crawl(self):
         records = []
-        for number in range(60):
+        for number in range(80):
             self.add(tables.PAGES, dict(page_id=number, html=self.mostly(self.page(), *_BLANKS)), repeats=False)
             url = f"{self.any('http://a.test', 'HTTPS://u:p@WWW.www.B.test.:8443', 'http://[::1]')}/{number}"
             faults = (
@@ -154,10 +168,14 @@ class _Builder:
             )
             body = self.page().encode() + self.any(b"", b"<p>" + b"\xff\xe2\x82" * 50)
             preface = self.mostly(b"", build.warc_record(url, b"", Type="request"))
-            records.append((url, preface + build.warc_record(url, body, **self.mostly({}, *faults, rate=0.35))))
+            records.append((url, preface + build.warc_record(url, body, **_in_turn(faults * 2, number))))
+        for size in (_SIZE_LIMIT, _SIZE_LIMIT + 1) * 2:
+            records.append(
+                (url := f"http://big.test/{len(records)}", build.warc_record(url, b"<!--".ljust(size - 3) + b"-->"))
+            )
         captures, archive = build.crawl(records)
         self.store("crawl-archive", build.ARCHIVE, archive)
-        for row in captures + self.random.choices(captures, k=20):
+        for number, row in enumerate(captures + self.random.choices(captures, k=20)):
             faults = (
                 [{name: None} for name in row] + [dict(warc_offset=row["warc_offset"] + 1), dict(warc_offset=2**63 - 1)]
             )
@@ -171,7 +189,7 @@ class _Builder:
             stamp = dict(
                 capture_timestamp=self.mostly("20250102030405", "20250231000000", "20240101000000", "2025", rate=0.4)
             )
-            self.add(tables.CRAWL_CAPTURES, row | wish | stamp | self.mostly({}, *faults, rate=0.25))
+            self.add(tables.CRAWL_CAPTURES, row | wish | stamp | _in_turn(faults, number - 20))
 
     def assets(self):
         texts = (
@@ -249,6 +267,12 @@ class _Builder:
                 self.mostly(payload, b"new"),
             )
 
+        for size in (_SIZE_LIMIT, _SIZE_LIMIT + 1):
+            self.add(
+                tables.MEDIA_ASSETS, build.asset(f"big{size}", content_path="big", expected_sha256=sha256(bytes(size)))
+            )
+            self.store("asset-origin", f"https://assets.test/big{size}", bytes(size))
+
     def cases(self):
         kinds = ([], None, ["text"], ["image", "image"], ["video", None, ""], [None])
         for number in range(80):
@@ -294,6 +318,7 @@ class _Builder:
         odd = (
             np.full((480, 640), 45),
             np.full((2, 2), 231),
+            np.full((3, 3), 250),
             np.arange(9).reshape(1, 9),
             build.texture(1, 13, 401),
             build.texture(2) // 9,
@@ -301,21 +326,9 @@ class _Builder:
         content = build.png(self.mostly(build.texture(self.any(1, 2, 3)) + self.any(0, 5), *odd, rate=0.1))
         content = self.mostly(content, b"", b"text", content[:-3], content[:99])
         self.store(self.mostly("claim-files", "claim-uploads", rate=0.03), material["object_key"], content)
-        none = dict(damage_visible=False, damaged_parts=[], damage_types=["None"], severity_hint="none")
-        doubts = (
-            dict(finding_determinate=False, evidence_limitations=["blur"]),
-            dict(confidence=0.4),
-            dict(confidence=0.39),
-        )
-        doubts += (dict(vehicle_visible=False), dict(target_vehicle_clear=False), dict(severity_hint="severe"))
         for task in ("damage_assessment", "damage_report"):
-            self.calls(
-                task,
-                claim_id,
-                material["file_id"],
-                content,
-                build.damage(**self.mostly(self.any({}, none), *doubts, rate=0.3)),
-            )
+            finding = self.mostly(self.any({}, _NO_DAMAGE), *_DOUBTS, rate=0.3)
+            self.calls(task, claim_id, material["file_id"], content, build.damage(**finding))
         lists = ("[]", '["Hood ", "dent"]', '["door"]', '["unknown", 1]', "hood", '["a"] x', None, '"dent"')
         for _ in range(self.any(0, 1, 1, 1, 2)):
             label = {
@@ -352,7 +365,7 @@ class _Builder:
         )
 
     def claims(self):
-        for number in range(70):
+        for number in range(100):
             claim_id, materials = f"CLM-{number}", []
             for order, kind in enumerate(
                 self.mostly(["photo"] * self.any(1, 1, 2) + ["document"], [], ["photo"], ["document"] * 2), 1
@@ -380,6 +393,26 @@ class _Builder:
                 repeats=False,
             )
 
+    def plain_claims(self):
+        """Flawless packets that differ only in their photos' findings or in their form's confidence."""
+        findings = [[{}], [_NO_DAMAGE], [{}, _NO_DAMAGE], [{}, None], *([{}, doubt] for doubt in _DOUBTS)]
+        scenarios = [(found, 0.7) for found in findings] + [([{}], 0.6999), ([{}], None)]
+        for number, (found, confidence) in enumerate(scenarios):
+            claim_id = f"PLAIN-{number}"
+            form = build.material(claim_id, f"{claim_id}-form", 9, "document")
+            photos = [build.material(claim_id, f"{claim_id}-{order}", order) for order in range(1, len(found) + 1)]
+            self.add(tables.CLAIMS, build.claim(claim_id, [form, *photos]), repeats=False)
+            self.store("claim-files", form["object_key"], build.png([[0]]))
+            lines = [(text, confidence, corners) for text, _, corners in build.form_lines(claim_id) if confidence]
+            self.add(tables.OCR_LINES, *build.ocr_rows("claim-files", form["object_key"], lines))
+            for photo, finding in zip(photos, found):
+                file_id, content = photo["file_id"], build.png(build.texture(photo["file_order"]))
+                self.store("claim-files", photo["object_key"], content)
+                reply = None if finding is None else build.damage(**finding)
+                self.add(
+                    tables.MODEL_RESPONSES, build.call(file_id, "damage_assessment", claim_id, file_id, content, reply)
+                )
+
     def loose_logs(self):
         texts = (
             *_BLANKS,
@@ -418,15 +451,15 @@ class _Builder:
         )
         for task, sound in (("damage_report", build.damage()), ("damage_assessment", build.damage())):
             for name in (*sound, *synonyms):
-                for value in self.random.sample(_JSON_VALUES, 12):
+                for value in _JSON_VALUES:
                     self.calls(task, "loose", "F", b"", (sound if name in sound else {}) | {name: value}, synonyms)
         for sound in map(build.audit_fact, ("expert_recommendation", "committee_minutes")):
             for name in sound:
-                for value in self.random.sample(_JSON_VALUES, 12):
+                for value in _JSON_VALUES:
                     self.calls("audit_fact", "loose", "F", b"", sound | {name: value})
 
     def tenders(self):
-        for number in range(70):
+        for number in range(140):
             panel = [
                 [self.mostly(self.any(50, 70, 70.1, 90), None, 101, -1, rate=0.1) for _ in range(3)]
                 for _ in range(self.any(0, 1, 2, 5))
@@ -444,6 +477,7 @@ class _Builder:
                 changes = self.mostly(
                     {}, dict(confidence=0.75), dict(confidence=0.7), dict(expert_id="EXP-009"), rate=0.2
                 )
+                changes |= self.mostly({}, dict(recommended=False) if file is letter else dict(recused=True), rate=0.15)
                 self.calls(
                     "audit_fact",
                     project["project_id"],
@@ -473,7 +507,7 @@ class _Builder:
                 dict(score_bias_threshold=float("nan")),
                 dict(original_winner_supplier_id="x"),
             ]
-            self.add(tables.AUDIT_PROJECTS, project | self.mostly({}, *faults, rate=0.3), repeats=False)
+            self.add(tables.AUDIT_PROJECTS, project | _in_turn(faults, number), repeats=False)
             renamed = [
                 row | dict(expert_name=self.mostly(row["expert_name"], f" {row['expert_name']}", "", "x", rate=0.01))
                 for row in scores
@@ -489,6 +523,7 @@ def write_awkward_tables(folder, seed=1):
         builder.assets,
         builder.cases,
         builder.claims,
+        builder.plain_claims,
         builder.loose_logs,
         builder.tenders,
     ):

@@ -105,6 +105,21 @@ def test_the_audit_runs_from_recorded_logs_on_the_command_line(spark, sample, ou
     assert_same_rows(rows_of(current_release(spark, output).table("audit_findings")), model.audit_findings(sample))
 
 
+def test_suppliers_and_files_may_come_from_tables_of_their_own(spark):
+    project, _ = build.tender("PRJ-1")
+    project["evidence_files"].reverse()
+    suppliers, files = (
+        [row | dict(project_id="PRJ-1") for row in project[name]] for name in ("suppliers", "evidence_files")
+    )
+    nested = procurement_audit.read_normalized_projects(
+        spark,
+        build.frame(spark, tables.AUDIT_PROJECTS.without("suppliers", "evidence_files"), [project]),
+        build.frame(spark, tables.TENDER_SUPPLIERS, suppliers),
+        build.frame(spark, tables.TENDER_FILES, files),
+    )
+    assert rows_of(nested) == [project]
+
+
 def test_a_huge_sparse_panel_needs_no_expert_by_supplier_grid(spark):
     project = dict(project_id="P", suppliers=[dict(supplier_id=f"S{n}") for n in range(20_000)])
     scores = spark.range(20_000).selectExpr(

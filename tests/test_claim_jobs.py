@@ -99,6 +99,25 @@ def test_warnings_stop_a_run_only_when_asked(spark, tmp_path, output):
     assert release.table("claim_summary").first().claim_packet_status == "missing_required_materials"
 
 
+def test_files_may_be_listed_in_a_manifest_of_their_own(spark, seven_photos, tmp_path, output):
+    claims, store, _ = seven_photos
+    listed = [row | dict(claim_id="CLM-1") for row in json.loads(spark.read.parquet(claims).first().materials_json)]
+    stray = listed[0] | dict(claim_id="CLM-2", file_id="stray")
+    (tmp_path / "files.jsonl").write_text("\n".join(map(json.dumps, [stray, *reversed(listed)])))
+    (tmp_path / "claims.jsonl").write_text('{"claim_id": "CLM-1"}')
+    command = ["evidence-graph", f"{tmp_path}/claims.jsonl", store, output, "--files", f"{tmp_path}/files.jsonl"]
+    assert [main([*command, "--strict"]), main(command)] == [1, 0]
+    release = current_release(spark, output)
+    assert sorted(by_key(release.table("review_tasks"), "source_file_id")) == [
+        "again",
+        "blurred",
+        "corrupt",
+        "dark",
+        "small",
+    ]
+    assert by_key(release.table("quarantined_materials"), "file_id", "problem") == {"stray": "unknown_claim"}
+
+
 FINDINGS = {
     "approve_for_payment": build.damage(),
     "deny_claim": build.damage(damage_visible=False, damaged_parts=[], damage_types=[], severity_hint="none"),

@@ -42,6 +42,33 @@ def test_all_sql_belongs_to_a_query():
     assert SQL and SQL.keys() <= QUERIES.keys()
 
 
+@pytest.mark.parametrize(
+    "name, column, outcomes",
+    [
+        ("read_warc_ranges", "outcome", 9),
+        ("scored_candidate_pairs", "reason", 4),
+        ("asset_payloads", "status", 6),
+        ("asset_feature_records", "risk_flags", 9),
+        ("verify_asset_snapshot", "status", 6),
+        ("asset_snapshot_refresh", "action", 6),
+        ("case_evidence_governance", "review_state", 3),
+        ("photo_quality", "issue_flags", 6),
+        ("photo_usability", "quality_reasons", 7),
+        ("review_tasks", "task_type", 7),
+        ("validate_damage_responses", "error", 11),
+        ("document_quality", "failure_reasons", 4),
+        ("bind_responses", "binding", 4),
+        ("claim_disposition_publish", "primary_reason_code", 14),
+        ("check_score_matrix", "violations", 7),
+        ("audit_findings", "rule_id", 3),
+        ("procurement_audit", "status", 3),
+    ],
+)
+def test_the_awkward_tables_provoke_every_outcome(awkward, name, column, outcomes):
+    values = [row[column] for row in MODELS[name](awkward)]
+    assert len({item for value in values for item in (value if isinstance(value, list) else [value])}) == outcomes
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_returns_the_expected_rows_by_a_scalable_plan(spark, sample, awkward, empty, name):
     def run(folder):

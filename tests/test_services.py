@@ -16,6 +16,8 @@ from pyspark.errors import PySparkException
 from proofmill.errors import DataQualityError
 from proofmill.operators.inference.audit_facts import require_valid_facts, validate_audit_facts
 from proofmill.operators.inference.chat_client import ChatClient
+from proofmill.operators.inference.forms import form_fields
+from proofmill.operators.inference.ocr import ocr_documents
 from proofmill.operators.inference.prompts import assessment_prompt, audit_prompt
 from proofmill.operators.inference.services import (
     ModelSettings,
@@ -52,6 +54,18 @@ def test_every_scan_gives_one_document_that_says_why_it_is_unreadable(spark):
         recognize_scans(scans, lambda: engine)
 
 
+def test_a_scan_with_tens_of_thousands_of_labels_is_matched_in_order(spark):
+    lines = spark.range(60_000).selectExpr(
+        "'scans' AS bucket",
+        "'huge' AS object_key",
+        "int(id) AS line_no",
+        "if(id % 3 = 0, 'Claimant name:', concat('name ', id)) AS text",
+        "1D AS confidence",
+        "if(id % 3 = 0, array(0D, 0, 100, 20), array(100D + id, 0, 900 + id, 20)) AS corners",
+    )
+    assert form_fields(ocr_documents(lines)).first().claimant_name == "name 29999"
+
+
 def test_an_engine_is_built_once_per_task_however_many_batches_it_reads(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
 
