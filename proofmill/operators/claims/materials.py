@@ -32,6 +32,16 @@ def _with_material_list(claims: DataFrame) -> DataFrame:
     return evaluate_once(spread(claims, "claim_id"), materials=materials)
 
 
+def _repeats(field: str) -> str:
+    """For each material, whether another has the same non-null value: sort, compare neighbours, sort back."""
+    by_value = f"sort_array(transform(materials.{field}, (value, at) -> {struct_of(value='value', position='at')}))"
+    flagged = struct_of(
+        position="entry.position",
+        repeated="(entry.value IN (get(sorted, at - 1).value, get(sorted, at + 1).value)) IS TRUE",
+    )
+    return let("sorted", by_value, f"sort_array(transform(sorted, (entry, at) -> {flagged})).repeated")
+
+
 def _one_row_each(lists: DataFrame, *also: str) -> DataFrame:
     rows = lists.selectExpr("*", "posexplode(materials) AS (material_index, material)")
     return rows.selectExpr("claim_id", "material_index", "submitted_at", "material.*", *also)
@@ -48,15 +58,13 @@ def screen_locators(claims: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFram
     A locator is valid only if it is the one place where the claim's own file belongs, so edited
     metadata cannot redirect a read. Repeats are found inside the claim's row, without a shuffle.
     """
-
-    def repeated(field: str) -> str:
-        neighbours = "array_distinct(filter(sorted, (value, at) -> value = get(sorted, at + 1)))"
-        return let("sorted", f"sort_array(materials.{field})", neighbours) + f" AS repeated_{field}s"
-
-    keys = ("file_id", "file_order")
+    flagged = evaluate_once(
+        _with_material_list(claims), repeated_ids=_repeats("file_id"), repeated_orders=_repeats("file_order")
+    )
     materials = _one_row_each(
-        _with_material_list(claims).selectExpr("*", *map(repeated, keys)),
-        *(f"array_contains(repeated_{key}s, material.{key}) IS TRUE AS duplicate_{key}" for key in keys),
+        flagged,
+        "repeated_ids[material_index] AS duplicate_file_id",
+        "repeated_orders[material_index] AS duplicate_file_order",
     )
     kind = first_match(
         {
