@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from proofmill.functions.sql import all_matches, exprs, quoted
+from proofmill.functions.sql import all_matches, evaluate_once, exprs, quoted
 from proofmill.functions.text import blank, trimmed
 from proofmill.kernels.pixels import Decoder, decode_grey
 from proofmill.operators.claims import TRUSTED_BUCKET
@@ -56,17 +56,14 @@ def screen_documents(materials: DataFrame, ocr_lines: DataFrame, rules: PacketRu
         }
     )
     keyed = materials.selectExpr("*", "if(kind = 'document' AND available, object_key, NULL) AS form_key")
-    return (
-        lookup(keyed, forms, "form_key")
-        .fillna({"ocr_status": "unreadable", "ocr_confidence": 0.0, **dict.fromkeys(FORM_LABELS, "")})
-        .selectExpr(
-            "*",
-            f"{all_matches({name: blank(name) for name in rules.required_fields})} AS missing_fields",
-            f"{trimmed('claim_number')} = claim_id AS claim_number_matches",
-            f"{reasons} AS failure_reasons",
-            "size(failure_reasons) = 0 AS document_usable",
-        )
+    unread = {"ocr_status": "unreadable", "ocr_confidence": 0.0, **dict.fromkeys(FORM_LABELS, "")}
+    checked = evaluate_once(
+        lookup(keyed, forms, "form_key").fillna(unread),
+        missing_fields=all_matches({name: blank(name) for name in rules.required_fields}),
+        claim_number_matches=f"{trimmed('claim_number')} = claim_id",
+        failure_reasons=reasons,
     )
+    return checked.selectExpr("*", "size(failure_reasons) = 0 AS document_usable")
 
 
 def material_facts(

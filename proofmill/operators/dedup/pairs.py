@@ -14,13 +14,8 @@ def with_jaccard(pairs: DataFrame, left: str, right: str) -> DataFrame:
     return counted.selectExpr("*", f"common / (size({left}) + size({right}) - common) AS shingle_jaccard")
 
 
-def _equal_at(column: str, length: int) -> list[str]:
-    """One comparison per array position. Spelled out, they are compiled; a lambda would be interpreted."""
-    return [f"l.{column}[{at}] = r.{column}[{at}]" for at in range(length)]
-
-
-def _count_true(conditions: list[str]) -> str:
-    return f"size(array_remove(array({', '.join(conditions)}), false))"
+def _equal_positions(column: str) -> str:
+    return f"size(array_remove(zip_with(l.{column}, r.{column}, (one, other) -> one = other), false))"
 
 
 def score_set_pairs(collisions: DataFrame, sketches: DataFrame, settings: DedupSettings) -> DataFrame:
@@ -32,9 +27,10 @@ def score_set_pairs(collisions: DataFrame, sketches: DataFrame, settings: DedupS
     signed = "signature" in sketches.columns
     contents = sketches.select("row_id", "set_key", "shingles", "bands", *(["signature"] if signed else []))
     members = collisions.join(contents, "row_id")
-    same_band = _equal_at("bands", settings.bands)
-    first_shared_band = f"CASE {' '.join(f'WHEN {same} THEN {band}' for band, same in enumerate(same_band))} END"
-    same_slots = _count_true(_equal_at("signature", settings.slots)) if signed else "NULL"
+    # Every pair in a bucket is tested on this, so it is spelled out to be compiled; lambdas are interpreted.
+    band_tests = (f"WHEN l.bands[{band}] = r.bands[{band}] THEN {band}" for band in range(settings.bands))
+    first_shared_band = f"CASE {' '.join(band_tests)} END"
+    same_slots = _equal_positions("signature") if signed else "NULL"
     candidates = tiled_self_join(members, ["band_index", "bucket"], "row_id", "bucket_sets").where(
         f"{first_shared_band} = band_index AND (l.set_rows, l.row_id) < (r.set_rows, r.row_id)"
     )
@@ -44,7 +40,7 @@ def score_set_pairs(collisions: DataFrame, sketches: DataFrame, settings: DedupS
         .selectExpr(
             "l.set_key AS left_set",
             "r.set_key AS right_set",
-            f"bigint({_count_true(same_band)}) AS shared_bands",
+            f"bigint({_equal_positions('bands')}) AS shared_bands",
             "shingle_jaccard",
             f"{same_slots} / {settings.slots} AS signature_overlap",
         )

@@ -128,37 +128,49 @@ def _write_with_audit(
     candidates, duplicates = corpus.candidates, corpus.duplicates
     members, nonempty = materialize_measured(corpus.assignments(duplicates), "members", "count_if(token_count > 0)")
     clustered = members.where("cluster_size > 1")
-    representatives = _representatives(members)
-    one_row_reports = {
+    summaries = {
         "duplicate_summary": reports.duplicate_summary(duplicates, clustered),
         "candidate_summary": reports.candidate_summary(candidates, members, budget, settings),
         "source_summary": source_summary(documents),
-        "dedup_metrics": reports.dedup_metrics(representatives, settings),
+        "dedup_metrics": reports.dedup_metrics(_representatives(members), settings),
     }
-    results = run_together(spark, *(report.toArrow for report in one_row_reports.values()))
-    for result in results:
-        counts |= result.to_pylist()[0]
+    summary_rows = run_together(spark, *(summary.toArrow for summary in summaries.values()))
+    for row in summary_rows:
+        counts |= row.to_pylist()[0]
     counts["representative_rows"] = counts["cluster_count"]
     require_expected(counts, {"band_membership_rows": nonempty * settings.bands}, "the banding")
     require_expected(counts, expected, "the result")
 
-    distinct_documents = documents.dropDuplicates(["doc_id"])
+    fingerprints = corpus.sketches.select("doc_id", "token_count", "set_key", "bands", "signature")
+    if corpus.sketches.count() > counts["document_rows"]:
+        documents, fingerprints = documents.dropDuplicates(["doc_id"]), fingerprints.distinct()
     memberships = banding.band_memberships(corpus.sketches, "domain")
     release.write(
         parquet={
             "scored_pairs": document_pairs(candidates, members, settings, options.max_listed_copies),
-            "deduped_documents": clusters.kept_documents(representatives, distinct_documents),
-            "source_blocks": distinct_documents,
-            "fingerprints": corpus.sketches.select("doc_id", "token_count", "set_key", "bands", "signature").distinct(),
+            "source_blocks": documents.join(members.select(*_MEMBERSHIP, "token_count"), "doc_id"),
+            "fingerprints": fingerprints,
         },
         csv={
             "cluster_inspection": reports.cluster_inspection(clustered, duplicates, options.page_size),
             "collision_buckets": banding.collision_buckets(memberships, sizes, options.page_size),
             "domain_summary": reports.domain_summary(candidates, members, settings),
-            "source_records": source_records(documents),
             "clusters": members.select(*_MEMBERSHIP),
-            **{name: spark.createDataFrame(row) for name, row in zip(one_row_reports, results)},
+            **{name: spark.createDataFrame(row) for name, row in zip(summaries, summary_rows)},
         },
     )
-    release.write(csv={"duplicate_pairs": release.table("scored_pairs").where("is_duplicate")})
+    _write_excerpts(release)
     return counts
+
+
+def _write_excerpts(release: Release) -> None:
+    """These tables are read from those just written, so that the text is shuffled only once."""
+    blocks = release.table("source_blocks")
+    kept = blocks.where("is_representative").drop("is_representative")
+    release.write(
+        parquet={"deduped_documents": kept.withColumnRenamed("doc_id", "representative_doc_id")},
+        csv={
+            "duplicate_pairs": release.table("scored_pairs").where("is_duplicate"),
+            "source_records": source_records(blocks),
+        },
+    )
