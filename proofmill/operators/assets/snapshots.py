@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from proofmill.functions.arrow import kernel_column
 from proofmill.functions.json_values import is_json, opens_object, parsed
@@ -143,4 +144,4 @@ def with_provenance(catalog: DataFrame) -> DataFrame:
     last_of_each_key = """transform(
         sort_array(array_distinct(entries.key)), key -> element_at(filter(entries, entry -> entry.key = key), -1))"""
     merged = let("entries", entries, f"to_json(map_from_entries({last_of_each_key}))")
-    return catalog.withColumn("metadata_json", *exprs(merged))
+    return catalog.withColumn("metadata_json", F.expr(merged))

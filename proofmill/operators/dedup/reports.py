@@ -42,7 +42,10 @@ def _pairs_where(condition: str) -> str:
     return f"coalesce(sum(pairs) FILTER (WHERE {condition}), 0)"
 
 
-_REDUCTION = "coalesce(round(try_divide(possible_pair_rows - candidate_pair_rows, possible_pair_rows), 4), 0)"
+# Beyond 2^32 documents the number of possible pairs fits no 64-bit column and is null; the ratio still holds.
+_POSSIBLE_PAIRS = f"if(count(doc_id) <= {2**32}, {pair_count('count(doc_id)')}, NULL)"
+_PAIR_SPACE = "(document_rows * (document_rows - 1D) / 2)"
+_REDUCTION = f"coalesce(round(try_divide({_PAIR_SPACE} - candidate_pair_rows, {_PAIR_SPACE}), 4), 0)"
 
 
 def duplicate_summary(duplicates: DataFrame, members: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def domain_summary(candidates: DataFrame, members: DataFrame, settings: DedupSet
         .agg(
             *exprs(
                 "count(doc_id) AS document_rows",
-                f"{pair_count('count(doc_id)')} AS possible_pair_rows",
+                f"{_POSSIBLE_PAIRS} AS possible_pair_rows",
                 f"{_pairs_where('true')} AS candidate_pair_rows",
                 f"{_pairs_where(f'shingle_jaccard >= {settings.threshold}D')} AS duplicate_pair_rows",
             )
@@ -98,7 +101,7 @@ def candidate_summary(
     totals = stack(count_agreeing_pairs(candidates, members, facets), members.select("doc_id"), budget_report).agg(
         *exprs(
             "count(doc_id) AS document_rows",
-            f"{pair_count('count(doc_id)')} AS possible_pair_rows",
+            f"{_POSSIBLE_PAIRS} AS possible_pair_rows",
             f"{considered['any']} AS candidate_pair_rows",
             f"{accepted['any']} AS duplicate_pair_rows",
             f"{considered['same_domain']} AS same_domain_candidates",

@@ -1,6 +1,4 @@
-"""Evidence drawn from the inventory's files: photo measures, duplicates, form fields and model findings."""
-
-from collections.abc import Callable
+"""Evidence drawn from the inventory's files: duplicate photos, form fields and model findings."""
 
 from pyspark.sql import DataFrame
 
@@ -8,56 +6,14 @@ from proofmill.errors import DataQualityError
 from proofmill.functions.json_values import as_integer, as_number, is_json, parsed
 from proofmill.functions.sql import evaluate_once, exprs, quoted, struct_of
 from proofmill.functions.text import trimmed
-from proofmill.kernels.pixels import Decoder, decode_grey
-from proofmill.operators.claims import TRUSTED_BUCKET
 from proofmill.operators.distribution import lookup, spread
 from proofmill.operators.inference import REPORT_TASK
 from proofmill.operators.inference.damage_reports import parse_damage_reports
 from proofmill.operators.inference.responses import LATENCY_MS, latest_responses
-from proofmill.operators.photos import QualityRules, photo_metrics, photo_quality
-from proofmill.scratch import materialize_measured
-from proofmill.sources.objects import in_bucket
 
 PROMPT_VERSION = "photo_damage_v1"
 SCHEMA_VERSION = "photo_damage_v1"
 
-_NAMED_AS_PHOTO = "endswith(object_key, '.jpg')"
-
-
-def stored_photos(objects: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
-    """The `object_key` and `content` of the bucket's objects that are named as photos."""
-    return in_bucket(objects, bucket).where(_NAMED_AS_PHOTO).select("object_key", "content")
-
-
-def measured_photos(
-    files: DataFrame, objects: DataFrame, measure: Callable[[DataFrame], DataFrame], bucket: str = TRUSTED_BUCKET
-) -> DataFrame:
-    """The existing photos of the inventory with what `measure` makes of their bytes. `files` is read twice.
-
-    Objects named as photos are measured where they are scanned and only the measures are joined.
-    Just the few photos stored under other names have their bytes looked up by key.
-    """
-    photos = files.where("kind = 'photo' AND file_exists").drop("kind", "file_exists", "annotation_key")
-    images = stored_photos(objects, bucket)
-    unusual, found = materialize_measured(
-        photos.where(f"NOT {_NAMED_AS_PHOTO}").select("object_key"), "keys", "count(*)"
-    )
-    if found:
-        others = in_bucket(objects, bucket).where(f"NOT {_NAMED_AS_PHOTO}").select(*images.columns)
-        images = images.union(others.join(unusual.distinct(), "object_key", "left_semi"))
-    return lookup(photos, measure(images), "object_key", "inner")
-
-
-def photo_evidence(
-    files: DataFrame,
-    objects: DataFrame,
-    rules: QualityRules = QualityRules(),
-    bucket: str = TRUSTED_BUCKET,
-    decoder: Decoder = decode_grey,
-) -> DataFrame:
-    """The existing photos of the inventory with their metrics and quality."""
-    return measured_photos(files, objects, lambda images: photo_quality(photo_metrics(images, decoder), rules), bucket)
-
 
 def duplicate_photos(photos: DataFrame) -> DataFrame:
     """Each photo whose perceptual hash equals that of an earlier photo of its claim, with the first.
@@ -71,17 +27,10 @@ def duplicate_photos(photos: DataFrame) -> DataFrame:
     return later.select("file_id", "claim_id", "first_file_id", "perceptual_hash")
 
 
-def annotated_documents(files: DataFrame, objects: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
-    """The existing documents with the `form` blocks of their annotation; null if it is unreadable.
-
-    Objects that cannot start a JSON object, such as images, are passed over by their first byte.
-    """
-    form = f"if({is_json('text')}, {parsed('text', 'form array<string>')}.form, NULL)"
-    annotations = (
-        in_bucket(objects, bucket)
-        .where(r"string(substring(content, 1, 1)) IN ('{', ' ', '\t', '\r', '\n') AND is_valid_utf8(string(content))")
-        .selectExpr("object_key AS annotation_key", "string(content) AS text")
-    )
+def annotated_documents(files: DataFrame, store: DataFrame) -> DataFrame:
+    """The existing documents with the `form` blocks of their annotation; null if it is unreadable."""
+    form = f"if({is_json('annotation')}, {parsed('annotation', 'form array<string>')}.form, NULL)"
+    annotations = store.where("annotation IS NOT NULL").selectExpr("object_key AS annotation_key", "annotation")
     documents = files.where("kind = 'document' AND file_exists").select("file_id", "claim_id", "annotation_key")
     annotated = spread(lookup(documents, annotations, "annotation_key"), "file_id")
     return evaluate_once(annotated, form=form).select(*documents.columns, "form")

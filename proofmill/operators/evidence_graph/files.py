@@ -1,6 +1,9 @@
 """The inventory of claim files, and checks of the manifests and labels that describe them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from proofmill.functions.json_values import string_list
 from proofmill.functions.sql import exprs, first_match, one_of, quoted, translated
@@ -8,8 +11,11 @@ from proofmill.functions.text import blank
 from proofmill.operators.claims import TRUSTED_BUCKET
 from proofmill.operators.distribution import lookup
 from proofmill.operators.quality import count_repeated_keys, count_violations, key_counts, stack, tally
+from proofmill.scratch import materialize_measured
 from proofmill.sources.objects import in_bucket
 
+NAMED_AS_PHOTO = "endswith(object_key, '.jpg')"
+
 _KINDS = {"image/jpeg": "photo", "image/png": "document"}
 _LABEL_FLAGS = ("usable_for_review", "vehicle_visible", "target_vehicle_clear", "damage_visible", "needs_reshoot")
 
@@ -18,8 +24,34 @@ def _trusted(key: str, bucket: str) -> str:
     return f"if(bucket = {quoted(bucket)}, {key}, NULL)"
 
 
-def file_inventory(materials: DataFrame, objects: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
-    """One row per photo or document with an id of its own, and the size and hash of its stored bytes.
+def claim_store(objects: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
+    """The trusted bucket's objects, with the `annotation` text of those that could be a JSON object.
+
+    Images are told from annotations by their first byte.
+    """
+    could_be_json = (
+        r"string(substring(content, 1, 1)) IN ('{', ' ', '\t', '\r', '\n') AND is_valid_utf8(string(content))"
+    )
+    return in_bucket(objects, bucket).selectExpr("*", f"if({could_be_json}, string(content), NULL) AS annotation")
+
+
+def measure_store(store: DataFrame, materials: DataFrame, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the store's `content` by what `measure` makes of each photo, in the same pass that hashes it.
+
+    Photos are known by their names, so that no bytes are shuffled to find them. Only if the
+    materials list photos under other names is the store joined with those few keys.
+    """
+    others = materials.where(f"media_type = 'image/jpeg' AND NOT {NAMED_AS_PHOTO}").select("object_key")
+    others, found = materialize_measured(others, "photo-keys", "count(*)")
+    is_photo = NAMED_AS_PHOTO
+    if found:
+        store = store.join(others.distinct().selectExpr("*", "true AS listed"), "object_key", "left")
+        is_photo += " OR listed"
+    return measure(store.withColumn("content", F.expr(f"if({is_photo}, content, NULL)")).drop("listed"))
+
+
+def file_inventory(materials: DataFrame, store: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
+    """One row per photo or document with an id of its own, with the size, hash and any measures of its bytes.
 
     A file outside the trusted bucket counts as absent. Absent files keep their row.
     """
@@ -31,8 +63,7 @@ def file_inventory(materials: DataFrame, objects: DataFrame, bucket: str = TRUST
         .where(f"uses = 1 AND {one_of('media_type', _KINDS)}")
         .selectExpr("*", f"{_trusted('object_key', bucket)} AS stored_key")
     )
-    stored = in_bucket(objects, bucket).withColumnRenamed("object_key", "stored_key")
-    return lookup(files, stored, "stored_key").selectExpr(
+    return lookup(files, store.withColumnRenamed("object_key", "stored_key"), "stored_key").selectExpr(
         "file_id",
         "claim_id",
         f"{translated('media_type', _KINDS)} AS kind",
@@ -42,9 +73,15 @@ def file_inventory(materials: DataFrame, objects: DataFrame, bucket: str = TRUST
         "sha256",
         "material_index",
         "annotation_key",
+        *store.drop("object_key", "content", "sha256", "byte_size", "annotation").columns,
     )
 
 
+def existing_photos(inventory: DataFrame) -> DataFrame:
+    """The inventory's photos that are stored."""
+    return inventory.where("kind = 'photo' AND file_exists").drop("kind", "file_exists", "annotation_key")
+
+
 def unusable_materials(materials: DataFrame) -> DataFrame:
     """The materials that the inventory leaves out, each with its `problem`."""
     problem = first_match(

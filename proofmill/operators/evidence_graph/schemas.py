@@ -3,7 +3,7 @@
 OUTPUT_SCHEMAS = {
     "claim_files": """file_id string, claim_id string, kind string, object_key string, file_exists boolean,
         file_size_bytes bigint, sha256 string, material_index int, annotation_key string""",
-    "photo_evidence": """object_key string, file_id string, claim_id string, file_size_bytes bigint, sha256 string,
+    "photo_evidence": """file_id string, claim_id string, object_key string, file_size_bytes bigint, sha256 string,
         material_index int, decode_ok boolean, image_width bigint, image_height bigint, aspect_ratio double,
         megapixels double, brightness_mean double, brightness_std double, blur_score double, perceptual_hash string,
         decode_error string, quality_score double, issue_flags array<string>, needs_review boolean""",

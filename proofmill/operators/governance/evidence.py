@@ -1,9 +1,10 @@
 """Which cases and links can be used, and what each link's asset contributes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from proofmill.functions.json_values import top_level_strings
-from proofmill.functions.sql import exprs, first_match
+from proofmill.functions.sql import first_match
 from proofmill.functions.text import blank, iso_date
 from proofmill.operators.assets.payloads import usable_assets
 from proofmill.operators.assets.profiles import ReleasePolicy, feature_records
@@ -21,8 +22,12 @@ def linked_catalog(catalog: DataFrame, links: DataFrame) -> DataFrame:
 def linked_asset_features(
     catalog: DataFrame, links: DataFrame, objects: DataFrame, policy: ReleasePolicy = ReleasePolicy()
 ) -> DataFrame:
-    """Profile the linked assets, once each however many links name them. Every risk is blocking."""
-    features = feature_records(usable_assets(linked_catalog(catalog, links), objects), policy)
+    """Profile the linked assets, once each however many links name them."""
+    return as_evidence_assets(feature_records(usable_assets(linked_catalog(catalog, links), objects), policy))
+
+
+def as_evidence_assets(features: DataFrame) -> DataFrame:
+    """Feature records with the provenance in their metadata and their risk counts. Every risk is blocking."""
     return features.selectExpr("*", f"{top_level_strings('metadata_json', _PROVENANCE, '')} AS provenance").selectExpr(
         "record_id AS asset_id",
         "modality",
@@ -49,7 +54,7 @@ def screen_cases(cases: DataFrame, every_row: bool = False) -> DataFrame:
 def sound_cases(cases: DataFrame) -> DataFrame:
     """The cases with an id of their own and a real review date, which becomes a date column."""
     sound = screen_cases(cases).where("problem IS NULL").drop("problem")
-    return sound.withColumn("review_due_at", *exprs(iso_date("review_due_at")))
+    return sound.withColumn("review_due_at", F.expr(iso_date("review_due_at")))
 
 
 def screen_links(links: DataFrame, cases: DataFrame, assets: DataFrame, every_row: bool = False) -> DataFrame:

@@ -3,9 +3,9 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from proofmill.operators.assets import payloads
+from proofmill.operators.assets import payloads, profiles
 from proofmill.operators.governance import cases, checks, evidence
 from proofmill.operators.quality import violation_counts
 from proofmill.plans import PAGE_SIZE
@@ -31,6 +31,29 @@ class CaseSources:
     requirements: Source | None = None
 
 
+def _read_inputs(
+    spark: SparkSession, sources: CaseSources, pins: Mapping[str, Pin]
+) -> tuple[dict[str, DataFrame], dict]:
+    """The verified input tables and their digests, by the names of the sources."""
+    given = {name: getattr(sources, name) for name in _TABLES if getattr(sources, name) is not None}
+    declared = _TABLES | ({"cases": BUSINESS_CASES.without("required_types")} if "requirements" in given else {})
+    digests = digest_inputs(spark, given)
+    for name, pin in pins.items():
+        verify_pin(spark, given[name], declared[name], pin, digests.get(name, {}))
+    tables = {name: read_table(spark, source, declared[name]) for name, source in given.items()}
+    if "requirements" in tables:
+        tables["cases"] = checks.attach_requirements(tables["cases"], tables["requirements"])
+    return tables, digests
+
+
+def _profile_linked_assets(catalog: DataFrame, links: DataFrame, store: Source) -> DataFrame:
+    """Every linked catalog row with its `status` and features, from one pass over the assets' bytes."""
+    linked = evidence.linked_catalog(catalog, links)
+    objects = open_objects(catalog.sparkSession, store, payloads.stored_locators(linked))
+    resolved = payloads.resolve_payloads(linked, objects)
+    return materialize(profiles.feature_records(resolved, carry=("content_path", "status")), "assets")
+
+
 def run(
     spark: SparkSession,
     sources: CaseSources,
@@ -44,26 +67,19 @@ def run(
 
     A case has one context row, or one per `page` if it has more than `page_size` pieces of evidence.
     """
-    given = {name: getattr(sources, name) for name in _TABLES if getattr(sources, name) is not None}
-    inputs = digest_inputs(spark, given)
-    declared = _TABLES | ({"cases": BUSINESS_CASES.without("required_types")} if "requirements" in given else {})
-    for name, pin in (pins or {}).items():
-        verify_pin(spark, given[name], declared[name], pin, inputs.get(name, {}))
-    tables = {name: read_table(spark, source, declared[name]) for name, source in given.items()}
-    if "requirements" in tables:
-        tables["cases"] = checks.attach_requirements(tables["cases"], tables["requirements"])
+    tables, digests = _read_inputs(spark, sources, pins or {})
     if strict:
         checks.require_sound_sources(**tables)
 
-    links, catalog = tables["links"], evidence.linked_catalog(tables["catalog"], tables["links"])
+    links = tables["links"]
     with scratch_scope(spark):
-        objects = open_objects(spark, sources.store, payloads.stored_locators(catalog))
-        assets, sound, violations = run_together(
+        profiled, sound, violations = run_together(
             spark,
-            lambda: materialize(evidence.linked_asset_features(tables["catalog"], links, objects), "assets"),
+            lambda: _profile_linked_assets(tables["catalog"], links, sources.store),
             lambda: materialize(evidence.sound_cases(tables["cases"]), "cases"),
             lambda: violation_counts(checks.check_sources(**tables)),
         )
+        assets = evidence.as_evidence_assets(profiled.where("status = 'ok'"))
         usable = materialize(evidence.evidence_features(links, sound, assets), "evidence")
         states, rollup, conflicts = run_together(
             spark,
@@ -71,8 +87,8 @@ def run(
             lambda: cases.evidence_rollup(usable, fresh_days, page_size),
             lambda: cases.evidence_conflicts(usable, page_size),
         )
-        bad_links = evidence.screen_links(links, sound, assets, every_row=True).where("problem IS NOT NULL")
-        bad_assets = payloads.resolve_payloads(catalog, objects).where("status != 'ok'")
+        screened_links = evidence.screen_links(links, sound, assets, every_row=True).select(*links.columns, "problem")
+        screened_cases = evidence.screen_cases(tables["cases"], every_row=True)
         release = new_release(spark, output).write(
             parquet={
                 "agent_context": cases.agent_context(states, rollup),
@@ -80,15 +96,13 @@ def run(
                 "evidence_features": usable,
             },
             csv={
-                "quarantined_links": bad_links.select(*links.columns, "problem"),
-                "quarantined_assets": bad_assets.select("record_id", "modality", "content_path", "status"),
-                "quarantined_cases": evidence.screen_cases(tables["cases"], every_row=True).where(
-                    "problem IS NOT NULL"
-                ),
+                "quarantined_links": screened_links.where("problem IS NOT NULL"),
+                "quarantined_cases": screened_cases.where("problem IS NOT NULL"),
+                "quarantined_assets": profiled.where("status != 'ok'").select("record_id", "content_path", "status"),
                 "evidence_gaps": cases.evidence_gaps(sound, usable),
                 "evidence_conflicts": conflicts,
                 "review_queue": cases.review_queue(states),
                 "status_summary": cases.status_summary(states),
             },
         )
-        return release.publish("case_governance", inputs=inputs, source_checks=violations, fresh_days=fresh_days)
+        return release.publish("case_governance", inputs=digests, source_checks=violations, fresh_days=fresh_days)

@@ -3,6 +3,7 @@
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from proofmill.functions.sql import quoted
 from proofmill.operators.claims import TRUSTED_BUCKET
@@ -13,7 +14,7 @@ from proofmill.operators.evidence_graph.graph import ClaimEvidence
 from proofmill.operators.evidence_graph.schemas import OUTPUT_SCHEMAS
 from proofmill.operators.inference import REPORT_TASK
 from proofmill.operators.inference.prompts import REPORT_PROMPT
-from proofmill.operators.photos import QualityRules, quality_summary
+from proofmill.operators.photos import QualityRules, photo_metrics, photo_quality, quality_summary
 from proofmill.operators.quality import (
     count_repeated_keys,
     count_unmatched_keys,
@@ -76,17 +77,20 @@ def run(
         trusted = materials.where(f"bucket = {quoted(options.bucket)}")
         wanted = trusted.selectExpr("bucket", "explode(array(object_key, annotation_key)) AS object_key")
         objects = open_objects(spark, store, wanted)
-        inventory, input_report = run_together(
+        stored, input_report = run_together(
             spark,
-            lambda: materialize(files.file_inventory(materials, objects, options.bucket), "files"),
+            lambda: _read_store(materials, objects, options, services),
             lambda: _check_inputs(materials, orphans, objects, labels, options),
         )
-        (photos, runs), (documents, spans) = run_together(
+        inventory = materialize(files.file_inventory(materials, stored, options.bucket), "files")
+        photos, documents = files.existing_photos(inventory), evidence.annotated_documents(inventory, stored)
+        spans, runs = run_together(
             spark,
-            lambda: _photo_branch(inventory, objects, options, services),
-            lambda: _form_branch(inventory, objects, options),
+            lambda: materialize(evidence.document_spans(documents), "spans"),
+            lambda: _model_runs(photos, objects, options, services),
         )
-        found = ClaimEvidence(claims, inventory, photos, spans, runs)
+        listing = inventory.select(StructType.fromDDL(OUTPUT_SCHEMAS["claim_files"]).names)
+        found = ClaimEvidence(claims, listing, photos, spans, runs)
         tables = _output_tables(found, labels, services.model.model)
         summary = quality_summary(photos)
         output_report, quality = run_together(spark, lambda: _check_outputs(found, tables), summary.first)
@@ -130,14 +134,18 @@ def _check_inputs(
     return violation_counts(checks)
 
 
-def _photo_branch(
-    inventory: DataFrame, objects: DataFrame, options: GraphOptions, services: Services
-) -> tuple[DataFrame, DataFrame | None]:
-    photos = materialize(
-        evidence.photo_evidence(inventory, objects, options.rules, options.bucket, services.decoder), "photos"
-    )
+def _read_store(materials: DataFrame, objects: DataFrame, options: GraphOptions, services: Services) -> DataFrame:
+    """The one pass over the files' bytes: hashes, photo quality and annotation texts."""
+
+    def measure(images: DataFrame) -> DataFrame:
+        return photo_quality(photo_metrics(images, services.decoder), options.rules)
+
+    return materialize(files.measure_store(files.claim_store(objects, options.bucket), materials, measure), "store")
+
+
+def _model_runs(photos: DataFrame, objects: DataFrame, options: GraphOptions, services: Services) -> DataFrame | None:
     if options.profile == "baseline":
-        return photos, None
+        return None
     requests = photos.where("decode_ok").selectExpr(
         "claim_id AS subject_id",
         "file_id",
@@ -149,12 +157,7 @@ def _photo_branch(
     runs = materialize(evidence.photo_model_runs(photos, log), "model-runs")
     if options.profile == "semantic_strict":
         evidence.require_error_budget(runs, options.max_model_errors)
-    return photos, runs
-
-
-def _form_branch(inventory: DataFrame, objects: DataFrame, options: GraphOptions) -> tuple[DataFrame, DataFrame]:
-    documents = materialize(evidence.annotated_documents(inventory, objects, options.bucket), "annotations")
-    return documents, materialize(evidence.document_spans(documents), "spans")
+    return runs
 
 
 def _output_tables(found: ClaimEvidence, labels: DataFrame | None, model: str) -> dict[str, DataFrame]:

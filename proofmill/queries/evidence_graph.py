@@ -1,5 +1,7 @@
 """Queries on claim photos, form annotations and the review tasks that they raise."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from proofmill.operators import photos
@@ -14,25 +16,31 @@ def _materials(spark: SparkSession, folder: str) -> DataFrame:
     return claim_materials(CLAIMS.load(spark, folder))
 
 
-def _inventory(spark: SparkSession, folder: str) -> DataFrame:
-    return files.file_inventory(_materials(spark, folder), STORED_OBJECTS.load(spark, folder))
+def _store(spark: SparkSession, folder: str) -> DataFrame:
+    return files.claim_store(STORED_OBJECTS.load(spark, folder))
+
+
+def _stored_photos(spark: SparkSession, folder: str) -> DataFrame:
+    return _store(spark, folder).where(files.NAMED_AS_PHOTO).select("object_key", "content")
 
 
-def _photos(spark: SparkSession, folder: str) -> DataFrame:
-    return evidence.photo_evidence(materialize(_inventory(spark, folder), "files"), STORED_OBJECTS.load(spark, folder))
+def _with_quality(images: DataFrame) -> DataFrame:
+    return photos.photo_quality(photos.photo_metrics(images))
 
 
-def _decoded(spark: SparkSession, folder: str) -> DataFrame:
-    inventory = materialize(_inventory(spark, folder), "files")
-    return evidence.measured_photos(inventory, STORED_OBJECTS.load(spark, folder), photos.photo_hashes)
+def _photos(spark: SparkSession, folder: str, measure: Callable[[DataFrame], DataFrame] = _with_quality) -> DataFrame:
+    materials = _materials(spark, folder)
+    store = files.measure_store(_store(spark, folder), materials, measure)
+    return files.existing_photos(files.file_inventory(materials, store))
 
 
 def _annotated(spark: SparkSession, folder: str) -> DataFrame:
-    return evidence.annotated_documents(_inventory(spark, folder), STORED_OBJECTS.load(spark, folder))
+    store = _store(spark, folder)
+    return evidence.annotated_documents(files.file_inventory(_materials(spark, folder), store), store)
 
 
 def _runs(spark: SparkSession, folder: str) -> DataFrame:
-    return evidence.photo_model_runs(_decoded(spark, folder), MODEL_RESPONSES.load(spark, folder))
+    return evidence.photo_model_runs(_photos(spark, folder, photos.photo_hashes), MODEL_RESPONSES.load(spark, folder))
 
 
 def check_claim_manifests(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,19 +55,20 @@ def check_photo_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def claim_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each claim file is stored, with its size and hash."""
-    return _inventory(spark, folder).drop("material_index", "annotation_key")
+    inventory = files.file_inventory(_materials(spark, folder), _store(spark, folder))
+    return inventory.drop("material_index", "annotation_key")
 
 
 def photo_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Size, brightness, contrast and blur of every stored claim photo."""
-    measured = photos.photo_metrics(evidence.stored_photos(STORED_OBJECTS.load(spark, folder)))
+    measured = photos.photo_metrics(_stored_photos(spark, folder))
     return measured.drop("perceptual_hash", "decode_error")
 
 
 def photo_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each photo's rule-based score, its issues, and whether a person should look at it."""
-    screened = photos.photo_quality(photo_metrics(spark, folder))
-    return screened.select("object_key", "quality_score", "issue_flags", "needs_review")
+    scored = photos.photo_quality(photo_metrics(spark, folder))
+    return scored.select("object_key", "quality_score", "issue_flags", "needs_review")
 
 
 def photo_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,12 +78,12 @@ def photo_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def photo_usability(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each photo is good enough to be sent to the damage model."""
-    return photos.photo_usability(evidence.stored_photos(STORED_OBJECTS.load(spark, folder)))
+    return photos.photo_usability(_stored_photos(spark, folder))
 
 
 def duplicate_photos(spark: SparkSession, folder: str) -> DataFrame:
     """Photos submitted more than once within a claim, even if saved again or slightly lightened."""
-    return evidence.duplicate_photos(materialize(_decoded(spark, folder), "photos"))
+    return evidence.duplicate_photos(materialize(_photos(spark, folder, photos.photo_hashes), "photos"))
 
 
 def document_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,10 +104,11 @@ def photo_model_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """A prioritised human task for everything doubtful in the claims' evidence."""
-    objects = STORED_OBJECTS.load(spark, folder)
-    inventory = materialize(_inventory(spark, folder), "files")
-    spans = evidence.document_spans(evidence.annotated_documents(inventory, objects))
-    measured = materialize(evidence.photo_evidence(inventory, objects), "photos")
+    materials = _materials(spark, folder)
+    store = materialize(files.measure_store(_store(spark, folder), materials, _with_quality), "store")
+    inventory = materialize(files.file_inventory(materials, store), "files")
+    measured = files.existing_photos(inventory)
+    spans = evidence.document_spans(evidence.annotated_documents(inventory, store))
     runs = evidence.photo_model_runs(measured, MODEL_RESPONSES.load(spark, folder))
     return graph.review_tasks(graph.ClaimEvidence(CLAIMS.load(spark, folder), inventory, measured, spans, runs))
 

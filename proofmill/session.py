@@ -17,6 +17,10 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These can only be set before the session starts.
+_STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -28,9 +32,13 @@ _CONCURRENT_ACTIONS = 8
 def build_session(
     app_name: str = "proofmill", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Create a session with the recommended settings; `settings` wins where both name one."""
-    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Create a session. Recommended settings yield to `settings` and to those given at submission."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = {*dict(spark.sparkContext.getConf().getAll()), *(settings or {})}
+    for name in RECOMMENDED_SETTINGS.keys() - chosen:
+        spark.conf.set(name, RECOMMENDED_SETTINGS[name])
+    return spark
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

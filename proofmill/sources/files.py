@@ -1,10 +1,11 @@
 """Parquet, CSV and JSON-lines files, read by declared schemas and written so that they read back exactly."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from proofmill.errors import DataQualityError
 from proofmill.functions.json_values import is_json, opens_object, parsed, string_list
-from proofmill.functions.sql import evaluate_once, exprs
+from proofmill.functions.sql import evaluate_once
 from proofmill.functions.text import blank, iso_date
 from proofmill.sources.tables import EVIDENCE_LINKS, PHOTO_LABELS, WEB_DOCUMENTS, Table
 
@@ -75,7 +76,7 @@ def read_documents(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_links(spark: SparkSession, source: Source) -> DataFrame:
     """Evidence links with `observed_at` as a date: null unless it is a real day written yyyy-MM-dd."""
-    return read_table(spark, source, EVIDENCE_LINKS).withColumn("observed_at", *exprs(iso_date("observed_at")))
+    return read_table(spark, source, EVIDENCE_LINKS).withColumn("observed_at", F.expr(iso_date("observed_at")))
 
 
 def read_labels(spark: SparkSession, source: Source) -> DataFrame:

@@ -56,7 +56,7 @@ class SharedPath:
 
     def write_json(self, content) -> None:
         """Create the file so that readers see all of it or none of it."""
-        text = json.dumps(content, indent=2, sort_keys=True, ensure_ascii=False, default=str)
+        text = json.dumps(content, indent=2, ensure_ascii=False, default=str)
         unfinished = SharedPath(self._spark, f"{self._path}.{uuid.uuid4().hex}.tmp")
         stream = self.filesystem.create(unfinished.hadoop_path, False)
         try:

@@ -43,7 +43,7 @@ class Release:
 
     def table(self, name: str, file_format: str | None = None) -> DataFrame:
         """A table of the release, with the types that it was written with."""
-        declared = Table(name, dict(self.manifest["tables"][name]["columns"]))
+        declared = Table(name, self.manifest["tables"][name]["columns"])
         path = self.path(name, file_format)
         if format_of(path) == "parquet":
             return self._spark.read.schema(declared.schema).parquet(path)
@@ -60,7 +60,9 @@ class Release:
         writes = [(name, form, rows) for form, tables in tables_by_format.items() for name, rows in tables.items()]
         counts = run_together(self._spark, *(partial(write_one, *write) for write in writes))
         for (name, file_format, rows), count in zip(writes, counts):
-            entry = self.manifest["tables"].setdefault(name, {"formats": [], "rows": count, "columns": rows.dtypes})
+            entry = self.manifest["tables"].setdefault(
+                name, {"formats": [], "rows": count, "columns": dict(rows.dtypes)}
+            )
             entry["formats"].append(file_format)
         return self
 

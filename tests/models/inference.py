@@ -2,7 +2,7 @@
 
 import json
 import re
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import cache
 
 from tests.models.common import (
@@ -10,6 +10,7 @@ from tests.models.common import (
     SPACES,
     blank,
     collapse,
+    day,
     distinct,
     exact,
     grouped,
@@ -69,12 +70,10 @@ def ocr_documents(folder):
 
 
 def _loss_date(text):
-    for layout in ("%Y-%m-%d", "%Y/%m/%d", "%Y.%m.%d", "%m/%d/%Y"):
-        try:
-            return datetime.strptime(text, layout).date().isoformat()
-        except ValueError:
-            pass
-    return ""
+    parts = next((parts for separator in "-/." if len(parts := text.split(separator)) == 3), [""] * 3)
+    if "/" in text and len(parts[2]) == 4:
+        parts = [parts[2], *parts[:2]]
+    return str(day("-".join(part.zfill(2) for part in parts)) or "")
 
 
 def _form(lines):
