@@ -1,21 +1,33 @@
 """The bridge to the Python kernels."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+_INFLATING_ROWS = 32
 
-def kernel_column(kernel: Callable[..., pa.Array], returns: str, argument: str, **options) -> Column:
+
+def kernel_column(
+    kernel: Callable[..., pa.Array], returns: str | pa.DataType, argument: str, inflates: bool = False, **options
+) -> Column:
     """Apply `kernel(batch, **options)` to an expression, one Arrow batch at a time.
 
-    Kernels are pure. They are declared non-deterministic only so that Spark does not run them a
-    second time for a filter on their result.
+    Spark bounds a batch's input only. A kernel that `inflates` it, say from names to the files'
+    bytes, therefore gets a few rows at a time.
+
+    Kernels are declared non-deterministic only so that Spark does not run them a second time for a
+    filter on their result.
     """
 
-    def apply(batch: pa.Array) -> pa.Array:
-        return kernel(batch, **options)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            step = _INFLATING_ROWS if inflates else max(len(batch), 1)
+            for start in range(0, len(batch), step):
+                yield kernel(batch.slice(start, step), **options)
 
     apply.__name__ = kernel.__name__
-    return F.arrow_udf(apply, returns).asNondeterministic()(F.expr(argument))
+    result_type = returns if isinstance(returns, str) else from_arrow_type(returns)
+    return F.arrow_udf(apply, result_type).asNondeterministic()(F.expr(argument))

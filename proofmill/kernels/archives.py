@@ -15,7 +15,7 @@ _RECORD_HEADERS = (
     "warc-identified-payload-type",
 )
 
-_RESPONSE = pa.struct(
+RESPONSE = pa.struct(
     {
         **{name.replace("-", "_"): pa.string() for name in _RECORD_HEADERS},
         "http_content_type": pa.string(),
@@ -71,7 +71,7 @@ def read_responses(ranges: pa.Array, max_body_bytes: int) -> pa.StructArray:
         except (ValueError, zlib.error):
             return None
 
-    return pa.array(map(attempt, ranges.to_pylist()), _RESPONSE)
+    return pa.array(map(attempt, ranges.to_pylist()), RESPONSE)
 
 
 def blake2b_hex(texts: pa.Array, digest_size: int) -> pa.Array:

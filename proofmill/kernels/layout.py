@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 
-_BORROWED = pa.list_(pa.struct({"field": pa.string(), "value": pa.string()}))
+BORROWED = pa.list_(pa.struct({"field": pa.string(), "value": pa.string()}))
 
 
 def _match(lines: list[dict], overlap: float, tolerance: float) -> Iterator[tuple[str, str]]:
@@ -38,5 +38,5 @@ def _match(lines: list[dict], overlap: float, tolerance: float) -> Iterator[tupl
 def borrow_values(forms: pa.ListArray, overlap: float, tolerance: float) -> pa.ListArray:
     """For each form's lines, the (field, value) pairs that its empty labels take, in order."""
     return pa.array(
-        (list(_match(lines, overlap, tolerance)) if lines else [] for lines in forms.to_pylist()), _BORROWED
+        (list(_match(lines, overlap, tolerance)) if lines else [] for lines in forms.to_pylist()), BORROWED
     )

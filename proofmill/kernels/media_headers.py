@@ -5,7 +5,7 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 
-_HEADER = pa.struct(
+MEDIA_HEADER = pa.struct(
     {
         "width": pa.string(),
         "height": pa.string(),
@@ -49,4 +49,4 @@ def read_media_headers(assets: pa.StructArray) -> pa.StructArray:
     """The header of each (modality, payload); null without a payload or for a malformed one."""
     readers = {"image": _svg_root, "audio": _pcm_layout}
     headers = (readers[a["modality"]](a["payload"]) if a["payload"] else None for a in assets.to_pylist())
-    return pa.array(headers, _HEADER)
+    return pa.array(headers, MEDIA_HEADER)

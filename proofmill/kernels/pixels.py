@@ -138,7 +138,7 @@ _EXTRAS = {
     "sharpness": _neighbour_difference,
     "perceptual_hash": _average_hash,
 }
-_MEASURES = pa.struct(
+MEASURES = pa.struct(
     {
         "decode_error": pa.string(),
         "width": pa.int64(),
@@ -164,4 +164,4 @@ def measure_images(contents: pa.Array, extras: Sequence[str], decoder: Decoder,
         height, width = pixels.shape
         return {"width": width, "height": height} | {name: _EXTRAS[name](pixels) for name in extras}
 
-    return pa.array((measure(content.as_py()) for content in contents), _MEASURES)
+    return pa.array((measure(content.as_py()) for content in contents), MEASURES)

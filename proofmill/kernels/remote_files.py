@@ -42,7 +42,7 @@ def _get(url: str, limit: int, offset: int | None = None) -> bytes | None:
 
 
 def read_ranges(ranges: pa.StructArray, root: str) -> pa.Array:
-    """The bytes of each (name, offset, length) under `root`, cut short at the file's end.
+    """The bytes of each (name, offset, length) under `root`, or fewer if it passes the file's end.
 
     A null length reads the whole file. Neighbouring ranges of one file share one open stream.
     """
@@ -61,8 +61,8 @@ def read_ranges(ranges: pa.StructArray, root: str) -> pa.Array:
             continue
         with filesystem.open_input_file(info.path) as stream:
             for part in parts:
-                start = min(part["offset"], info.size)
-                pieces.append(stream.read_at(min(part["length"] or info.size, info.size - start), start))
+                offset, length = part["offset"], part["length"] or info.size
+                pieces.append(stream.read_at(length, offset) if offset + length <= info.size else b"")
     return pa.array(pieces, pa.binary())
 
 

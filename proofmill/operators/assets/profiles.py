@@ -10,9 +10,8 @@ from proofmill.functions.arrow import kernel_column
 from proofmill.functions.json_values import top_level_strings
 from proofmill.functions.sql import all_matches, evaluate_once, exprs, quoted, struct_of
 from proofmill.functions.text import ascii_word_count, blank, collapsed, decimal_number, trimmed
-from proofmill.kernels.media_headers import read_media_headers
+from proofmill.kernels.media_headers import MEDIA_HEADER, read_media_headers
 
-_HEADER = "width string, height string, view_box string, sample_rate bigint, frame_bytes bigint, data_bytes bigint"
 _LINE_BREAK = r"\r\n|[\n\r\x0B\f\x1C-\x1E\x85\x{2028}\x{2029}]"
 _SVG_LENGTH = r"(?U)\A\s*([0-9]+)(?:\.[0-9]+)?(?:px)?\s*\z"
 
@@ -44,7 +43,9 @@ def _with_text(assets: DataFrame) -> DataFrame:
 def _with_media_metrics(assets: DataFrame) -> DataFrame:
     """An SVG that leaves a side unstated takes it, and any side of zero, from its view box."""
     is_media = "modality = 'audio' OR (modality = 'image' AND mime_type = 'image/svg+xml')"
-    header = kernel_column(read_media_headers, _HEADER, f"struct(modality, if({is_media}, payload, NULL) AS payload)")
+    header = kernel_column(
+        read_media_headers, MEDIA_HEADER, f"struct(modality, if({is_media}, payload, NULL) AS payload)"
+    )
 
     def stated(side: str) -> str:
         return f"try_cast(regexp_extract(header.{side}, {quoted(_SVG_LENGTH)}, 1) AS BIGINT) AS stated_{side}"

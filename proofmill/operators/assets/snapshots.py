@@ -63,7 +63,9 @@ def web_downloader(max_bytes: int = MAX_ASSET_BYTES) -> Downloader:
     """Download over HTTP(S) from all executors, giving up on a file once it exceeds `max_bytes`."""
 
     def download(wanted: DataFrame) -> DataFrame:
-        content = kernel_column(remote_files.download, "binary", "coalesce(source_uri, '')", max_bytes=max_bytes)
+        content = kernel_column(
+            remote_files.download, "binary", "coalesce(source_uri, '')", inflates=True, max_bytes=max_bytes
+        )
         return wanted.repartition(shuffle_partitions(wanted), *wanted.columns).withColumn("content", content)
 
     return download

@@ -25,6 +25,7 @@ def _has_repeats(values: str) -> str:
 
 
 def _panels(scores: DataFrame) -> DataFrame:
+    """Per project, how many suppliers its experts scored and what is wrong with any of them."""
     name = trimmed("expert_name")
     per_expert = scores.groupBy("project_id", "expert_id").agg(
         *exprs(
@@ -45,21 +46,19 @@ def _panels(scores: DataFrame) -> DataFrame:
 
 
 def _standings(scores: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per project, the winner over all its scores, and whether any is for an unlisted supplier."""
     offer = ["project_id", "supplier_id"]
     listed = projects.selectExpr(
         "project_id", "explode(array_distinct(suppliers.supplier_id)) AS supplier_id", "true AS listed"
     )
     mean = f"if(count({EXACT_SCORE}) = count(*), double(avg({EXACT_SCORE})), avg(score)) AS mean"
+    winner = "min(struct(-mean, supplier_id)).supplier_id AS winner"
     return (
         scores.groupBy(*offer)
         .agg(*exprs(mean))
         .join(listed, offer, "left")
         .groupBy("project_id")
-        .agg(
-            *exprs(
-                "min(struct(-mean, supplier_id)).supplier_id AS winner", "bool_or(listed IS NULL) AS scores_unlisted"
-            )
-        )
+        .agg(*exprs(winner, "bool_or(listed IS NULL) AS scores_unlisted"))
     )
 
 
@@ -72,18 +71,15 @@ def check_projects(projects: DataFrame, scores: DataFrame, bucket: str = EVIDENC
     names = "concat(offers.supplier_name, flatten(transform(offers, offer -> coalesce(offer.aliases, array()))))"
     folded = r"transform(names, name -> lower(upper(regexp_replace(name, r'(?U)\s', ''))))"
     listed = "size(array_distinct(offers.supplier_id))"
+    ids = "concat(array(project_id), offers.supplier_id, files.file_id)"
+    thresholds_in_range = "score_bias_threshold BETWEEN 0 AND 100 AND ai_min_confidence BETWEEN 0 AND 1"
     trusted_file = f"""file.bucket = {quoted(bucket)} AND file.media_type = 'image/png'
         AND endswith(file.object_key, '.png')
         AND NOT arrays_overlap(split(file.object_key, '/'), array('', '.', '..'))"""
     violations = all_matches(
         {
-            "bad_id": (
-                "bad_expert_id OR exists(concat(array(project_id), offers.supplier_id, files.file_id), "
-                f"id -> {_bad_id('id')})"
-            ),
-            "bad_threshold": (
-                "(score_bias_threshold BETWEEN 0 AND 100 AND ai_min_confidence BETWEEN 0 AND 1) IS NOT TRUE"
-            ),
+            "bad_id": f"bad_expert_id OR exists({ids}, id -> {_bad_id('id')})",
+            "bad_threshold": f"({thresholds_in_range}) IS NOT TRUE",
             "bad_suppliers": f"""size(offers) = 0 OR {_has_repeats('offers.supplier_id')}
                 OR exists(offers, offer -> coalesce(array_size(offer.aliases), 0) = 0)
                 OR exists(names, name -> {blank('name')}) OR {_has_repeats(folded)}""",

@@ -85,10 +85,8 @@ def screen_locators(claims: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFram
 
 def claim_objects(objects: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
     """The objects at places that a valid locator can name; nothing else is ever hashed or decoded."""
-    return in_bucket(objects, bucket).where(
-        "startswith(object_key, 'claims/') AND (object_key LIKE '%/photos/%.jpg' "
-        "OR object_key LIKE '%/documents/%.png')"
-    )
+    under_claims = in_bucket(objects, bucket).where("startswith(object_key, 'claims/')")
+    return under_claims.where("object_key LIKE ANY ('%/photos/%.jpg', '%/documents/%.png')")
 
 
 def probe_materials(materials: DataFrame, stored: DataFrame) -> DataFrame:

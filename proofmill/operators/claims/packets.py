@@ -87,14 +87,14 @@ def material_facts(
         struct(readable, brightness, contrast, sharpness, quality_score, quality_reasons, photo_usable) AS quality)"""
     document = f"""struct({identity}, struct({', '.join(FORM_LABELS)}) AS fields,
         struct(ocr_confidence, missing_fields, claim_number_matches, failure_reasons, document_usable) AS quality)"""
+    photo_score = "if(kind = 'photo' AND locator_valid, coalesce(quality_score, 0), NULL)"
     per_claim = (
         screen_documents(materials, ocr_lines, rules)
         .groupBy("claim_id")
         .agg(
             *exprs(
                 *(f"count_if({condition}) AS {name}" for name, condition in PACKET_COUNTS.items()),
-                "max(if(kind = 'photo' AND locator_valid, coalesce(quality_score, 0), "
-                "NULL)) AS best_photo_quality_score",
+                f"max({photo_score}) AS best_photo_quality_score",
                 f"min(if(kind = 'photo' AND available, {photo}, NULL)) AS primary_photo",
                 f"min(if(kind = 'document' AND available, {document}, NULL)) AS primary_document",
                 f"sort_array(collect_list(if(photo_usable, {photo}, NULL))) AS photos",

@@ -15,10 +15,6 @@ ARCHIVE_BUCKET = "crawl-archive"
 MAX_HTML_BYTES = 5 * 1024 * 1024
 
 _RANGES_PER_COPY = 1000
-_RESPONSE = (
-    "warc_record_id string, warc_date string, warc_target_uri string, warc_payload_digest string, "
-    "warc_identified_payload_type string, http_content_type string, body_size bigint, body binary"
-)
 
 
 def distinct_ranges(captures: DataFrame) -> DataFrame:
@@ -57,7 +53,8 @@ def fetch_ranges(ranges: DataFrame, root: str) -> DataFrame:
     name = f"if({escapes_root('warc_filename')}, NULL, warc_filename)"
     request = f"struct({name} AS name, warc_offset AS offset, warc_length AS length)"
     ordered = ranges.repartitionByRange(shuffle_partitions(ranges), *RANGE).sortWithinPartitions(*RANGE)
-    return ordered.withColumn("record_bytes", kernel_column(remote_files.read_ranges, "binary", request, root=root))
+    record_bytes = kernel_column(remote_files.read_ranges, "binary", request, inflates=True, root=root)
+    return ordered.withColumn("record_bytes", record_bytes)
 
 
 def verify_records(ranges: DataFrame, max_html_bytes: int = MAX_HTML_BYTES) -> DataFrame:
@@ -81,7 +78,9 @@ def verify_records(ranges: DataFrame, max_html_bytes: int = MAX_HTML_BYTES) -> D
         },
         "ok",
     )
-    response = kernel_column(archives.read_responses, _RESPONSE, "record_bytes", max_body_bytes=max_html_bytes)
+    response = kernel_column(
+        archives.read_responses, archives.RESPONSE, "record_bytes", inflates=True, max_body_bytes=max_html_bytes
+    )
     return (
         ranges.withColumn("response", response)
         .selectExpr("*", f"{outcome} AS outcome", "if(outcome = 'ok', response, NULL) AS verified")

@@ -67,6 +67,7 @@ def _with_block_sizes(blocks: DataFrame) -> DataFrame:
 
 
 def _candidates(blocks: DataFrame, threshold: float, also: str = "true") -> DataFrame:
+    """The pairs in a block, smaller set left, that have enough shingles remaining to reach the threshold."""
     needed = f"{threshold / (1 + threshold)}D * (l.size + r.size) - {_SLACK}"
     return (
         tiled_join(blocks.where("is_left"), blocks.where("is_right"), ["block"], "row_id")
@@ -77,6 +78,7 @@ def _candidates(blocks: DataFrame, threshold: float, also: str = "true") -> Data
 
 
 def _verified(candidates: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """The candidates whose whole sets reach the threshold, each scored once."""
     pairs = candidates.distinct()
     for side in ("left", "right"):
         contents = sketches.selectExpr(
@@ -126,6 +128,7 @@ def bucket_links(collisions: DataFrame, sketches: DataFrame, settings: DedupSett
     Anchors settle a bucket of near copies. Where many sets stay apart, as pages from one template
     do, their rare shingles rule out most pairs without a comparison.
     """
+    # Equal sizes with everything remaining: in a bucket, nothing rules a pair out in advance.
     blocks = collisions.selectExpr(
         "bucket AS block", "row_id", "1 AS size", "1 AS remaining", "true AS is_left", "true AS is_right"
     )

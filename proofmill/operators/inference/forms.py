@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from proofmill.functions.arrow import kernel_column
 from proofmill.functions.sql import evaluate_once, first_match, quoted, struct_of
 from proofmill.functions.text import matches, trimmed
-from proofmill.kernels.layout import borrow_values
+from proofmill.kernels.layout import BORROWED, borrow_values
 
 # How each field's label is printed on a claim form.
 FORM_LABELS = {
@@ -58,13 +58,8 @@ def form_fields(documents: DataFrame) -> DataFrame:
     A value follows its label on the same line. Failing that, each label in reading order takes the
     nearest line to its right that no earlier label took, and such a value wins over an inline one.
     """
-    borrowed = kernel_column(
-        borrow_values,
-        "array<struct<field: string, value: string>>",
-        "if(exists(placed, line -> line.value = ''), placed, NULL)",
-        overlap=_OVERLAP_PIXELS,
-        tolerance=_ROW_TOLERANCE,
-    )
+    if_needed = "if(exists(placed, line -> line.value = ''), placed, NULL)"
+    borrowed = kernel_column(borrow_values, BORROWED, if_needed, overlap=_OVERLAP_PIXELS, tolerance=_ROW_TOLERANCE)
     matched = evaluate_once(documents, placed=_placed_lines()).withColumn("borrowed", borrowed)
     read = evaluate_once(matched, written=struct_of(**{field: _last_reading(field) for field in FORM_LABELS}))
     loss_date = _iso_loss_date("written.loss_date")

@@ -10,14 +10,9 @@ from pyspark.sql import DataFrame
 
 from proofmill.functions.arrow import kernel_column
 from proofmill.functions.sql import all_matches, exprs
-from proofmill.kernels.pixels import Decoder, decode_grey, measure_images
+from proofmill.kernels.pixels import MEASURES, Decoder, decode_grey, measure_images
 from proofmill.operators.distribution import spread
 
-_MEASURES = (
-    "decode_error string, width bigint, height bigint, exposure struct<mean: double, deviation: double>, "
-    "blur_score double, sharpness double, perceptual_hash string"
-)
-
 # What each issue takes off a photo's quality score, as exact decimals.
 QUALITY_PENALTIES = {
     "decode_error": "1.00",
@@ -55,7 +50,7 @@ class UsabilityRules:
 
 
 def _measured(images: DataFrame, decoder: Decoder, *extras: str, upright: bool) -> DataFrame:
-    measures = kernel_column(measure_images, _MEASURES, "content", extras=extras, decoder=decoder, upright=upright)
+    measures = kernel_column(measure_images, MEASURES, "content", extras=extras, decoder=decoder, upright=upright)
     return spread(images, "object_key").withColumn("image", measures).drop("content")
 
 

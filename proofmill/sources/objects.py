@@ -34,6 +34,7 @@ def open_objects(spark: SparkSession, store: Source, wanted: DataFrame) -> DataF
         read_ranges,
         "binary",
         f"struct({name} AS name, 0 AS offset, int(NULL) AS length)",
+        inflates=True,
         root=SharedPath(spark, store).uri,
     )
     objects = (
