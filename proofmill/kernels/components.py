@@ -1,4 +1,4 @@
-"""Component labels for a graph that is known to fit one task."""
+"""Component labels within bounded runs of edges."""
 
 from collections.abc import Iterator
 
@@ -6,11 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 
-def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (source, target) edges into (vertex, component) rows."""
-    edges = list(batches)
-    if not edges:
-        return
+def _label(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
     ends = pa.concat_arrays([batch.column(side) for side in (0, 1) for batch in edges]).dictionary_encode()
     source, target = ends.indices.to_numpy().reshape(2, -1)
     root = np.arange(len(ends.dictionary))
@@ -20,4 +16,16 @@ def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             root = shortened
         apart = root[source] != root[target]
         source, target = root[source[apart]], root[target[apart]]
-    yield pa.record_batch({"vertex": ends.dictionary, "component": ends.dictionary.take(root)})
+    return pa.record_batch({"vertex": ends.dictionary, "component": ends.dictionary.take(root)})
+
+
+def label_components(batches: Iterator[pa.RecordBatch], run_edges: int) -> Iterator[pa.RecordBatch]:
+    """Turn (source, target) edges into (vertex, component) rows, starting afresh once a run exceeds its size."""
+    run: list[pa.RecordBatch] = []
+    for batch in batches:
+        run.append(batch)
+        if sum(map(len, run)) > run_edges:
+            yield _label(run)
+            run = []
+    if run:
+        yield _label(run)

@@ -3,6 +3,8 @@
 See Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from proofmill.functions.sql import exprs
@@ -11,33 +13,38 @@ from proofmill.operators.distribution import lookup
 from proofmill.scratch import materialize, materialize_measured
 
 TASK_EDGES = 1_000_000
-"""The largest remainder of a graph that one task finishes: some tens of megabytes."""
+"""The most edges that a task labels at once: some tens of megabytes."""
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Give every `vertex` of a two-column edge table a `component`, which is one of its vertices.
 
-    In each pass every vertex merges into the neighbour with the smallest hash, which removes a
-    constant share of the vertices even on a long chain. Settled components drop out, so the passes
-    shrink geometrically. The edges are counted after each, and a remainder of at most `task_edges`
-    is labelled directly. A hub costs nothing special: its minimum is pre-aggregated and its edges
-    are split by the join.
+    Each task first merges what its own edges connect, which collapses dense groups without a
+    shuffle. In each further pass every vertex merges into the neighbour with the smallest hash,
+    which removes a constant share of the vertices even on a long chain. Settled components drop
+    out, so the passes shrink geometrically, until the counted remainder fits one task. A hub costs
+    nothing special: its minimum is pre-aggregated and its edges are split by the join.
     """
-    edges = edges.toDF("source", "target").where("source != target")
-    edges, remaining = materialize_measured(edges, "edges", "count(*)")
-    merges = []
+    pieces = materialize(_label_locally(edges.toDF("source", "target"), task_edges), "pieces")
+    merges = [pieces.groupBy("vertex").agg(*exprs("min(component) AS merged_into"))]
+    seams = lookup(pieces, merges[0], "vertex", "inner").selectExpr("component AS source", "merged_into AS target")
+    edges, remaining = materialize_measured(seams.where("source != target").distinct(), "edges", "count(*)")
     while remaining > task_edges:
         merges.append(materialize(_smallest_neighbours(edges, seed=len(merges)), "merges"))
         edges, remaining = materialize_measured(_contract(edges, merges[-1]), "edges", "count(*)")
 
-    kind = edges.schema["source"].dataType.simpleString()
-    labels = edges.coalesce(1).mapInArrow(label_components, f"vertex {kind}, component {kind}")
+    labels = _label_locally(edges.coalesce(1), task_edges)
     for merge in reversed(merges):
-        followed = lookup(merge, labels.toDF("merged_into", "component"), "merged_into")
-        labels = materialize(followed.selectExpr("vertex", "coalesce(component, merged_into) AS component"), "labels")
+        followed = lookup(merge, materialize(labels, "labels").toDF("merged_into", "component"), "merged_into")
+        labels = followed.selectExpr("vertex", "coalesce(component, merged_into) AS component")
     return labels
 
 
+def _label_locally(edges: DataFrame, task_edges: int) -> DataFrame:
+    kind = edges.schema["source"].dataType.simpleString()
+    return edges.mapInArrow(partial(label_components, run_edges=task_edges), f"vertex {kind}, component {kind}")
+
+
 def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(vertex: str) -> str:
         return f"struct(xxhash64({seed}, {vertex}) AS rank, {vertex} AS vertex)"
