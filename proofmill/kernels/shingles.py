@@ -2,10 +2,9 @@
 
 import re
 import unicodedata
-from collections import deque
 from collections.abc import Callable
 from hashlib import blake2b
-from itertools import batched, filterfalse, pairwise, repeat, starmap
+from itertools import filterfalse, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,6 @@ import xxhash
 
 _LETTERS_AND_NUMBERS = re.compile(r"[^\W_]+")
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-_HASHERS_AT_ONCE = 1024
 
 
 def _fold(word: str) -> list[str]:
@@ -84,13 +82,13 @@ def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def _blake2b_after(prefix: str, messages: list[bytes]) -> np.ndarray:
-    """The 64-bit BLAKE2b of the prefix plus each message, with no Python frame per hash."""
-    start = blake2b(prefix.encode(), digest_size=8)
+    """The 64-bit BLAKE2b of the prefix plus each message. Copying a hasher is cheaper than making one."""
+    started = blake2b(prefix.encode(), digest_size=8).copy
     digests = []
-    for chunk in batched(messages, _HASHERS_AT_ONCE):
-        hashers = list(map(blake2b.copy, repeat(start, len(chunk))))
-        deque(map(blake2b.update, hashers, chunk), maxlen=0)
-        digests.append(b"".join(map(blake2b.digest, hashers)))
+    for message in messages:
+        hasher = started()
+        hasher.update(message)
+        digests.append(hasher.digest())
     return np.frombuffer(b"".join(digests), "<u8")
 
 

@@ -7,7 +7,7 @@ from proofmill.functions.text import blank, matches, trimmed
 from proofmill.operators.assets import MODALITIES, STORE_BUCKET
 from proofmill.operators.distribution import lookup
 from proofmill.operators.quality import flag_contested, require_empty, stack
-from proofmill.sources.objects import in_bucket
+from proofmill.sources.objects import in_bucket, never_broadcast
 
 PIN = f"nullif(lower({trimmed('expected_sha256')}), '')"
 
@@ -21,7 +21,7 @@ def stored_locators(catalog: DataFrame, bucket: str = STORE_BUCKET) -> DataFrame
 
 def _with_status(rows: DataFrame, objects: DataFrame, bucket: str) -> DataFrame:
     """Rows with inline content skip the join, so their bytes are not shuffled for it."""
-    stored = lookup(stored_locators(rows, bucket), in_bucket(objects, bucket), "object_key")
+    stored = lookup(stored_locators(rows, bucket), never_broadcast(in_bucket(objects, bucket)), "object_key")
     encoded = trimmed("content_base64")
     decoded = (
         f"if(length({encoded}) % 4 = 0 AND {matches(encoded, '[A-Za-z0-9+/]*+={0,2}')}, unbase64({encoded}), NULL)"

@@ -15,7 +15,7 @@ from proofmill.operators.assets.payloads import PIN, stored_locators
 from proofmill.operators.distribution import lookup, shuffle_partitions
 from proofmill.operators.quality import require_empty, stack
 from proofmill.scratch import materialize
-from proofmill.sources.objects import in_bucket
+from proofmill.sources.objects import in_bucket, never_broadcast
 
 MAX_ASSET_BYTES = 5 * 1024 * 1024
 PROVENANCE = ("license_uri", "source_page_uri", "source_version")
@@ -56,7 +56,7 @@ def require_verified(verification: DataFrame) -> None:
 def mirror_downloader(objects: DataFrame, bucket: str = ORIGIN_BUCKET) -> Downloader:
     """Serve downloads from a bucket whose object keys are the source addresses."""
     mirror = in_bucket(objects, bucket).selectExpr("object_key AS source_uri", "content")
-    return lambda wanted: lookup(wanted, mirror, "source_uri")
+    return lambda wanted: lookup(wanted, never_broadcast(mirror), "source_uri")
 
 
 def web_downloader(max_bytes: int = MAX_ASSET_BYTES) -> Downloader:

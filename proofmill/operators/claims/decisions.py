@@ -187,10 +187,25 @@ def _with_supporting_facts(signals: DataFrame) -> DataFrame:
     supporting = (
         *PACKET_COUNTS,
         *primary_files,
-        *("best_photo_quality_score", "primary_photo_file_id", "primary_document_file_id", "model_input_usable"),
-        *("model_status", "result_count", "successful_count", "positive_count", "negative_count"),
-        *("conflicting_results", "vehicle_visible", "target_vehicle_clear", "damage_visible", "damage_confidence"),
-        *("damaged_parts", "damage_types", "severity_hint", "uncertainty_reasons", "risk_flag_count"),
+        "best_photo_quality_score",
+        "primary_photo_file_id",
+        "primary_document_file_id",
+        "model_input_usable",
+        "model_status",
+        "result_count",
+        "successful_count",
+        "positive_count",
+        "negative_count",
+        "conflicting_results",
+        "vehicle_visible",
+        "target_vehicle_clear",
+        "damage_visible",
+        "damage_confidence",
+        "damaged_parts",
+        "damage_types",
+        "severity_hint",
+        "uncertainty_reasons",
+        "risk_flag_count",
     )
     detailed = signals.selectExpr("*", *(f"{value} AS {name}" for name, value in primary_files.items()))
     return detailed.selectExpr("*", f"{json_object(supporting)} AS supporting_facts_json")

@@ -96,22 +96,20 @@ def probe_materials(materials: DataFrame, stored: DataFrame) -> DataFrame:
     """
     facts = stored.drop("content").withColumnsRenamed({"object_key": "trusted_key", "sha256": "object_sha256"})
     located = materials.selectExpr("*", "if(locator_valid, object_key, NULL) AS trusted_key")
-    return lookup(located, facts, "trusted_key").selectExpr(
-        "* EXCEPT (trusted_key)", "object_sha256 IS NOT NULL AS available"
-    )
+    probed = lookup(located, facts.selectExpr("*", "true AS available"), "trusted_key")
+    return probed.drop("trusted_key").fillna(False, ["available"])
 
 
 def intake_states(claims: DataFrame, objects: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
     """Per claim, whether its packet is complete, decided by locators and presence alone."""
-    present = claim_objects(objects, bucket).selectExpr("object_key", "true AS stored")
-    materials = lookup(screen_locators(claims, bucket), present, "object_key")
+    materials = probe_materials(screen_locators(claims, bucket), claim_objects(objects, bucket))
     counts = materials.groupBy("claim_id").agg(
         *exprs(
             "count(*) AS material_count",
             "count_if(NOT locator_valid) AS refused_count",
-            "count_if(locator_valid AND stored IS NULL) AS absent_count",
-            "count_if(locator_valid AND stored AND kind = 'photo') AS photo_count",
-            "count_if(locator_valid AND stored AND kind = 'document') AS document_count",
+            "count_if(locator_valid AND NOT available) AS absent_count",
+            "count_if(available AND kind = 'photo') AS photo_count",
+            "count_if(available AND kind = 'document') AS document_count",
         )
     )
     complete = "refused_count + absent_count = 0 AND photo_count > 0 AND document_count > 0"

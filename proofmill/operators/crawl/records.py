@@ -9,7 +9,7 @@ from proofmill.kernels import archives, remote_files
 from proofmill.operators.crawl.captures import RANGE, first_row_per, usable_captures
 from proofmill.operators.distribution import lookup, shuffle_partitions, spread, tile_of
 from proofmill.sources.filesystem import SharedPath
-from proofmill.sources.objects import in_bucket
+from proofmill.sources.objects import in_bucket, never_broadcast
 
 ARCHIVE_BUCKET = "crawl-archive"
 MAX_HTML_BYTES = 5 * 1024 * 1024
@@ -40,7 +40,8 @@ def cut_ranges(ranges: DataFrame, objects: DataFrame, bucket: str = ARCHIVE_BUCK
         "THEN substring(file, int(part.warc_offset) + 1, int(part.warc_length)) WHEN file IS NOT NULL THEN X'' END"
     )
     pieces = let("file", "content", f"transform(wanted, part -> struct(part, {piece}))")
-    cut = lookup(batches, files, "warc_filename").selectExpr(f"inline({pieces}) AS (part, record_bytes)")
+    with_files = lookup(batches, never_broadcast(files), "warc_filename")
+    cut = with_files.selectExpr(f"inline({pieces}) AS (part, record_bytes)")
     return spread(cut.select("part.*", "record_bytes"), *RANGE)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from proofmill.errors import DataQualityError
 from proofmill.functions.sql import exprs, pair_count
 from proofmill.operators.dedup.fingerprints import distinct_sets
-from proofmill.operators.distribution import lookup, tile_of
+from proofmill.operators.distribution import lookup, page_of
 
 DEFAULT_PAIR_BUDGET = 1_000_000
 
@@ -38,7 +38,7 @@ def collision_buckets(memberships: DataFrame, sizes: DataFrame, page_size: int |
     """
     pages = (
         lookup(memberships, sizes, "bucket", "inner")
-        .selectExpr("*", f"{tile_of('doc_id', 'member_count', page_size) if page_size else 0} AS page")
+        .selectExpr("*", f"{page_of('doc_id', 'member_count', page_size)} AS page")
         .groupBy("band_index", "bucket", "member_count", "page")
         .agg(*exprs("collect_list(doc_id) AS doc_ids", "collect_set(domain) AS domains"))
         .selectExpr(

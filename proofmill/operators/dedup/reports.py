@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from proofmill.functions.sql import exprs, pair_count, quoted
 from proofmill.operators.dedup.settings import DedupSettings
-from proofmill.operators.distribution import lookup, tile_of
+from proofmill.operators.distribution import lookup, page_of
 from proofmill.operators.quality import stack
 
 INSPECTED_COLUMNS = ("crawled_at", "source", "domain", "warc_record_id", "capture_url")
@@ -160,7 +160,7 @@ def cluster_inspection(assignments: DataFrame, duplicates: DataFrame, page_size:
     )
     identity = ["cluster_id", "page", "cluster_size", "representative_doc_id"]
     lists = (
-        members.selectExpr("*", f"{tile_of('doc_id', 'cluster_size', page_size) if page_size else 0} AS page")
+        members.selectExpr("*", f"{page_of('doc_id', 'cluster_size', page_size)} AS page")
         .groupBy(*identity)
         .agg(
             *exprs(

@@ -59,6 +59,11 @@ def tile_of(member: str, rows: str, tile_rows: int = TILE_ROWS) -> str:
     return f"CAST(pmod(xxhash64({member}), {tile_count(rows, tile_rows)}) AS INT)"
 
 
+def page_of(member: str, rows: str, page_size: int | None) -> str:
+    """The page that lists a member of such a group; without a page size there is only page 0."""
+    return tile_of(member, rows, page_size) if page_size else "0"
+
+
 def every_tile(rows: str) -> str:
     """A generator of one row for each tile of such a group."""
     return f"explode(sequence(0, {tile_count(rows)} - 1))"

@@ -63,12 +63,13 @@ def file_inventory(materials: DataFrame, store: DataFrame, bucket: str = TRUSTED
         .where(f"uses = 1 AND {one_of('media_type', _KINDS)}")
         .selectExpr("*", f"{_trusted('object_key', bucket)} AS stored_key")
     )
-    return lookup(files, store.withColumnRenamed("object_key", "stored_key"), "stored_key").selectExpr(
+    stored = store.withColumnRenamed("object_key", "stored_key").selectExpr("*", "true AS stored")
+    return lookup(files, stored, "stored_key").selectExpr(
         "file_id",
         "claim_id",
         f"{translated('media_type', _KINDS)} AS kind",
         "object_key",
-        "byte_size IS NOT NULL AS file_exists",
+        "stored IS TRUE AS file_exists",
         "byte_size AS file_size_bytes",
         "sha256",
         "material_index",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from proofmill.functions.sql import NO_STRINGS, all_matches, exprs, first_match, one_of
 from proofmill.operators.assets import MODALITIES
-from proofmill.operators.distribution import lookup, number_rows, paginate, tile_of
+from proofmill.operators.distribution import lookup, number_rows, page_of, paginate
 from proofmill.scratch import materialize
 
 FRESH_DAYS = 30
@@ -53,7 +53,7 @@ def evidence_conflicts(evidence: DataFrame, page_size: int | None = None) -> Dat
     )
     pages = (
         lookup(assertions, disputed, fact, "inner")
-        .selectExpr("*", f"{tile_of('record_id', 'assertions', page_size) if page_size else 0} AS page")
+        .selectExpr("*", f"{page_of('record_id', 'assertions', page_size)} AS page")
         .groupBy(*fact, "page", "distinct_values")
         .agg(
             *exprs(

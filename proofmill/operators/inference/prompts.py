@@ -24,8 +24,8 @@ vehicle_visible, target_vehicle_clear, damage_visible: true or false
 damaged_parts, damage_types: lists of short lower-case terms, empty if there is no damage
 evidence_summary: a sentence on what you see
 finding_determinate: true if the photo settles whether there is damage
-evidence_limitations: a list without repeats, not empty unless the finding is determinate, drawn from \
-{', '.join(LIMITATIONS)}
+evidence_limitations: a list without repeats, not empty unless the finding is determinate, drawn from
+  {', '.join(LIMITATIONS)}
 severity_hint: one of {', '.join(SEVERITIES)}
 confidence: a number from 0 to 1"""
 

@@ -23,7 +23,7 @@ from proofmill.operators.inference import REQUEST_KEY
 from proofmill.operators.inference.ocr import ocr_documents
 from proofmill.scratch import materialize, scratch_path
 from proofmill.sources.journal import append_to_journal, read_journal
-from proofmill.sources.objects import in_bucket
+from proofmill.sources.objects import in_bucket, never_broadcast
 from proofmill.sources.tables import MODEL_RESPONSES
 
 
@@ -122,7 +122,7 @@ def attach_images(
     """Add the `image` at each request's `object_key`. Fails if it no longer has the recorded hash."""
     complaint = "concat('the stored bytes of ', object_key, ' no longer match their recorded hash')"
     return (
-        lookup(requests, in_bucket(objects, bucket), "object_key")
+        lookup(requests, never_broadcast(in_bucket(objects, bucket)), "object_key")
         .where(f"assert_true(sha256 <=> {recorded_hash}, {complaint}) IS NULL")
         .selectExpr(*requests.columns, "content AS image")
     )

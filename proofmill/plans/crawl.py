@@ -34,9 +34,8 @@ def _read_pages(ranges: DataFrame, archives: Source, options: CrawlOptions) -> D
         fetched = records.cut_ranges(ranges, read_table(ranges.sparkSession, archives, STORED_OBJECTS))
     else:
         fetched = records.fetch_ranges(ranges, archives)
-    return materialize(
-        blocks.split_pages(records.verify_records(fetched, options.max_html_bytes), options.blocks), "pages"
-    )
+    verified = records.verify_records(fetched, options.max_html_bytes)
+    return materialize(blocks.split_pages(verified, options.blocks), "pages")
 
 
 def _failed_ranges(pages: DataFrame) -> DataFrame:
@@ -45,8 +44,10 @@ def _failed_ranges(pages: DataFrame) -> DataFrame:
 
 
 def _quarantine(options: CrawlOptions, **tables: DataFrame) -> dict[str, DataFrame]:
-    for name, rows in tables.items() if options.strict else ():
-        require_empty(rows, f"there are {name.replace('_', ' ')}")
+    """The tables of bad rows to publish. In strict mode, any such row stops the job instead."""
+    if options.strict:
+        for name, rows in tables.items():
+            require_empty(rows, f"there are {name.replace('_', ' ')}")
     return tables
 
 

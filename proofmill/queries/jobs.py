@@ -89,9 +89,19 @@ def case_evidence_governance(spark: SparkSession, folder: str) -> DataFrame:
     *sources, output = _paths(spark, folder, *inputs)
     release = case_governance.run(spark, case_governance.CaseSources(*sources), output)
     return whole_contexts(release.table("agent_context")).select(
-        *("case_id", "context_id", "account_id", "review_due_at", "evidence_count", "missing_evidence_count"),
-        *("conflict_count", "stale_evidence_count", "rejected_asset_count", "risk_count"),
-        *("evidence_ids", "context_text", "review_state"),
+        "case_id",
+        "context_id",
+        "account_id",
+        "review_due_at",
+        "evidence_count",
+        "missing_evidence_count",
+        "conflict_count",
+        "stale_evidence_count",
+        "rejected_asset_count",
+        "risk_count",
+        "evidence_ids",
+        "context_text",
+        "review_state",
     )
 
 

@@ -47,6 +47,11 @@ def open_objects(spark: SparkSession, store: Source, wanted: DataFrame) -> DataF
     return materialize(objects.where("content IS NOT NULL"), "objects")
 
 
+def never_broadcast(files: DataFrame) -> DataFrame:
+    """Keep file bytes out of broadcasts: Spark would go by their compressed size, which bounds nothing."""
+    return files.hint("merge")
+
+
 def in_bucket(objects: DataFrame, bucket: str) -> DataFrame:
     """One bucket's `object_key` and `content`, with `sha256` and `byte_size` taken at the scan.
 

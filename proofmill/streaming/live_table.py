@@ -9,6 +9,7 @@ from proofmill.functions.sql import exprs
 from proofmill.sources.filesystem import SharedPath
 from proofmill.sources.journal import no_rows
 
+_DESCRIPTION = "table.json"
 _WHOLE = "-whole"
 
 
@@ -26,6 +27,11 @@ class LiveTable:
         self.key = list(key)
         self.compact_every = compact_every
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "LiveTable":
+        """The table that a stream keeps in a folder, for a reader that knows nothing else about it."""
+        return cls(folder, **(SharedPath(spark, folder) / _DESCRIPTION).read_json())
+
     def _batches(self, spark: SparkSession) -> list[str]:
         """The committed folders that a reader needs, oldest first."""
         names = [name for name in SharedPath(spark, self.folder).names() if name.startswith("batch-")]
@@ -61,6 +67,8 @@ class LiveTable:
         if self.key and len(earlier) >= self.compact_every:
             rows, name = self._latest(self._scan(spark, earlier).unionByName(rows)), name + _WHOLE
         root = SharedPath(spark, self.folder)
+        if not (root / _DESCRIPTION).exists():
+            (root / _DESCRIPTION).write_json({"schema": self.schema, "key": self.key})
         unfinished = root / f"unfinished-{uuid.uuid4().hex}"
         rows.write.parquet(str(unfinished))
         unfinished.rename_to(root / name)

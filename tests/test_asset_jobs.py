@@ -17,7 +17,7 @@ from proofmill.sources import tables
 from proofmill.sources.files import write_table
 from proofmill.sources.pins import Pin, digest_inputs
 from proofmill.sources.releases import current_release
-from tests.models import governance
+from tests.models import assets, governance
 from tests.support.builders import asset, frame, sha256, stored, wav
 from tests.support.compare import assert_same_rows, by_key, rows_of
 
@@ -113,6 +113,12 @@ def test_a_refresh_fetches_only_stale_files_once_and_feeds_the_release(spark, st
     assert current_release(spark, f"{output}-release").rows("training_release") == 4
 
 
+def test_the_command_line_refreshes_from_a_mirror(spark, sample, output):
+    catalog, objects = tables.MEDIA_ASSETS.path(sample), tables.STORED_OBJECTS.path(sample)
+    assert main(["asset-snapshot", catalog, output, "--local-store", objects, "--mirror", objects]) == 0
+    assert_same_rows(rows_of(current_release(spark, output).table("actions")), assets.asset_snapshot_refresh(sample))
+
+
 def test_a_stopped_refresh_keeps_its_verified_files_and_never_stores_others(spark, origin, output):
     def fail_once_the_other_task_is_done(batches):
         deadline = time.monotonic() + 60

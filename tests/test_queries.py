@@ -1,7 +1,10 @@
 """Every named query against its brute-force model and its SQL, on sample, awkward and empty tables."""
 
 import inspect
+import io
 import pkgutil
+import re
+from contextlib import redirect_stdout
 from functools import partial
 from importlib import import_module
 
@@ -69,6 +72,24 @@ def test_the_awkward_tables_provoke_every_outcome(awkward, name, column, outcome
     assert len({item for value in values for item in (value if isinstance(value, list) else [value])}) == outcomes
 
 
+@pytest.mark.parametrize(
+    "name, passes",
+    [
+        ("check_claim_manifests", 0),
+        ("document_quality", 0),
+        ("document_spans", 1),
+        ("material_facts", 1),
+        ("photo_quality_eval", 1),
+    ],
+)
+def test_stored_bytes_are_read_at_most_once_and_only_from_the_bucket_concerned(spark, sample, name, passes):
+    with redirect_stdout(io.StringIO()) as plan:
+        QUERIES[name](spark, sample).explain("formatted")
+    scans = re.findall(r"stored_objects.parquet]\nPushedFilters: (.*)\nReadSchema: (.*)", plan.getvalue())
+    assert scans and all("EqualTo(bucket,claim-files)" in filters for filters, _ in scans)
+    assert sum("content" in columns for _, columns in scans) == passes
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_returns_the_expected_rows_by_a_scalable_plan(spark, sample, awkward, empty, name):
     def run(folder):

@@ -1,12 +1,14 @@
 """The streams across batches, restarts and replays."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from proofmill.cli import main
 from proofmill.sources.tables import CLAIMS, EVIDENCE_LINKS, MODEL_RESPONSES, STORED_OBJECTS
 from proofmill.streaming import monitors
 from proofmill.streaming.live_table import LiveTable
@@ -45,6 +47,18 @@ def test_shuffled_arrivals_restarts_and_a_crash_after_a_write_change_nothing(spa
     assert_same_rows(rows_of(deliver(2).catch_up()), expected(awkward))
 
 
+@pytest.mark.parametrize(
+    "job, name", [("claims", "intake"), ("conflicts", "conflicts"), ("responses", "ledger"), ("model-errors", "errors")]
+)
+def test_the_command_line_catches_up_and_stops(spark, sample, tmp_path, output, job, name):
+    table, _, expected = STREAMS[name]
+    (arrivals := tmp_path / "arrivals").mkdir()
+    shutil.copyfile(table.path(sample), arrivals / "first.parquet")
+    store = [STORED_OBJECTS.path(sample)] if table is CLAIMS else []
+    assert main([f"watch-{job}", str(arrivals), *store, output]) == 0
+    assert_same_rows(rows_of(LiveTable.open(spark, output).read(spark)), expected(sample))
+
+
 def test_compaction_keeps_each_keys_latest_row_and_bounds_what_is_read(spark, output):
     table = LiveTable(output, "id bigint, version int", ["id"], compact_every=3)
     for batch in range(8):
