@@ -9,14 +9,21 @@ from proofmill.operators.distribution import lookup, page_of
 
 DEFAULT_PAIR_BUDGET = 1_000_000
 
+_BUCKET_NAME = "format_string('%03d:%016x', band_index, bucket)"
+
 
 def colliding_sets(sketches: DataFrame) -> DataFrame:
     """One row per set and band in which it meets another set, with the bucket's `bucket_sets`."""
     memberships = distinct_sets(sketches, "bands").selectExpr(
         "row_id", "set_rows", "posexplode(bands) AS (band_index, bucket)"
     )
+    return in_shared_buckets(memberships)
+
+
+def in_shared_buckets(memberships: DataFrame) -> DataFrame:
+    """The memberships of buckets that hold several sets, with their number as `bucket_sets`."""
     shared = memberships.groupBy("bucket").agg(*exprs("count(*) AS bucket_sets")).where("bucket_sets > 1")
-    return lookup(memberships, shared, "bucket", "inner")
+    return lookup(memberships.drop("bucket_sets"), shared, "bucket", "inner")
 
 
 def band_memberships(sketches: DataFrame, *carry: str) -> DataFrame:
@@ -27,7 +34,8 @@ def band_memberships(sketches: DataFrame, *carry: str) -> DataFrame:
 
 def bucket_sizes(memberships: DataFrame, at_least: int = 2) -> DataFrame:
     """The `member_count` of the buckets, by default of those in which documents collide."""
-    return memberships.groupBy("bucket").agg(*exprs("count(*) AS member_count")).where(f"member_count >= {at_least}")
+    sizes = memberships.groupBy("band_index", "bucket").agg(*exprs("count(*) AS member_count"))
+    return sizes.where(f"member_count >= {at_least}")
 
 
 def collision_buckets(memberships: DataFrame, sizes: DataFrame, page_size: int | None = None) -> DataFrame:
@@ -37,13 +45,13 @@ def collision_buckets(memberships: DataFrame, sizes: DataFrame, page_size: int |
     that many members. Counts always describe the whole bucket.
     """
     pages = (
-        lookup(memberships, sizes, "bucket", "inner")
+        lookup(memberships, sizes, ["band_index", "bucket"], "inner")
         .selectExpr("*", f"{page_of('doc_id', 'member_count', page_size)} AS page")
         .groupBy("band_index", "bucket", "member_count", "page")
         .agg(*exprs("collect_list(doc_id) AS doc_ids", "collect_set(domain) AS domains"))
         .selectExpr(
             "band_index",
-            "concat(lpad(band_index, 3, '0'), ':', lower(lpad(hex(bucket), 16, '0'))) AS lsh_band",
+            f"{_BUCKET_NAME} AS lsh_band",
             "page",
             "member_count",
             "sort_array(doc_ids) AS member_doc_ids",
@@ -60,6 +68,7 @@ def pair_budget(sizes: DataFrame, budget: int = DEFAULT_PAIR_BUDGET) -> DataFram
         *exprs(
             f"coalesce(sum({pair_count('member_count')}), 0) AS candidate_pair_slots",
             "coalesce(max(member_count), 0) AS largest_bucket_size",
+            f"max_by({_BUCKET_NAME}, struct(member_count, bucket)) AS largest_bucket",
         )
     )
     return totals.selectExpr(
@@ -71,11 +80,11 @@ def pair_budget(sizes: DataFrame, budget: int = DEFAULT_PAIR_BUDGET) -> DataFram
 
 
 def require_within_budget(budget_report: DataFrame) -> dict:
-    """Fail, naming the largest bucket's size, if pairing would exceed its budget."""
+    """Fail, naming the largest bucket, if pairing would exceed its budget."""
     report = budget_report.first()
     if not report.within_budget:
         raise DataQualityError(
             f"pairing needs {report.candidate_pair_slots} slots, above the budget of {report.budget}; the largest "
-            f"bucket holds {report.largest_bucket_size} documents ({report.largest_bucket_pair_slots} slots)"
+            f"bucket, {report.largest_bucket}, holds {report.largest_bucket_size} documents"
         )
     return report.asDict()

@@ -5,11 +5,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from proofmill.functions.sql import exprs
 from proofmill.operators.dedup import clusters, exhaustive
-from proofmill.operators.dedup.banding import colliding_sets
+from proofmill.operators.dedup.banding import colliding_sets, in_shared_buckets
 from proofmill.operators.dedup.fingerprints import distinct_sets, sketch_documents
 from proofmill.operators.dedup.pairs import score_set_pairs
 from proofmill.operators.dedup.settings import DedupSettings
+from proofmill.operators.dedup.twins import PairCensus, find_twins, leading_twins, twin_census
 from proofmill.operators.graph import connected_components
 from proofmill.operators.quality import stack
 from proofmill.scratch import materialize, materialize_measured
@@ -39,6 +41,10 @@ class Corpus:
         """The colliding sets, and how many partners they meet in a bucket on average."""
         return materialize_measured(colliding_sets(self.sketches), "collisions", "avg(bucket_sets)")
 
+    @property
+    def _is_crowded(self) -> bool:
+        return self._collisions[1] > self.settings.max_partners
+
     @cached_property
     def candidates(self) -> DataFrame:
         """Every pair of distinct sets that agrees in a band, scored."""
@@ -51,12 +57,12 @@ class Corpus:
 
     def banded_links(self) -> DataFrame:
         """Enough of `duplicates` to connect the same sets, without listing a crowded bucket's pairs."""
-        collisions, partners = self._collisions
+        collisions, _ = self._collisions
         limit = self.settings.max_partners
-        direct = collisions if partners <= limit else collisions.where(f"bucket_sets <= {limit}")
+        direct = collisions.where(f"bucket_sets <= {limit}") if self._is_crowded else collisions
         scored = score_set_pairs(direct, self.sketches.drop("signature"), self.settings)
         links = scored.where(f"shingle_jaccard >= {self.settings.threshold}D")
-        if partners <= limit:
+        if not self._is_crowded:
             return links
         crowded = collisions.where(f"bucket_sets > {limit}")
         return stack(links, exhaustive.bucket_links(crowded, self.sketches, self.settings))
@@ -65,9 +71,24 @@ class Corpus:
         """Links that connect all sets that reach the threshold, whether or not they share a band."""
         return exhaustive.spanning_links(self._all_sets(), self.sketches, self.settings)
 
-    def exhaustive_pairs(self) -> DataFrame:
-        """Every pair of distinct sets that reaches the threshold."""
-        return exhaustive.similar_set_pairs(self._all_sets(), self.sketches, self.settings.threshold)
+    def candidate_census(self) -> PairCensus:
+        """All candidates, for counting only. Where buckets are crowded, twins are scored just once."""
+        if not self._is_crowded:
+            return PairCensus(self.candidates, self.members)
+        collisions, _ = self._collisions
+        sets = collisions.groupBy("row_id").agg(*exprs("sort_array(collect_list(bucket)) AS scopes"))
+        twins = find_twins(sets, self.sketches)
+        remaining = in_shared_buckets(collisions.join(leading_twins(twins), "row_id", "left_semi"))
+        return twin_census(score_set_pairs(remaining, self.sketches, self.settings), twins, self.members)
+
+    def exhaustive_census(self) -> PairCensus:
+        """All pairs that reach the threshold, whether or not they share a band, for counting only."""
+        threshold = self.settings.threshold
+        if not self._is_crowded:
+            return PairCensus(exhaustive.similar_set_pairs(self._all_sets(), self.sketches, threshold), self.members)
+        twins = find_twins(self._all_sets(), self.sketches)
+        leader_pairs = exhaustive.similar_set_pairs(leading_twins(twins), self.sketches, threshold)
+        return twin_census(leader_pairs, twins, self.members).at_least(threshold)
 
     def _all_sets(self) -> DataFrame:
         return distinct_sets(self.sketches).selectExpr("row_id", "array(0) AS scopes")

@@ -21,6 +21,20 @@ _SLACK = 1e-6
 _APART = "l.family != r.family"
 
 
+def shared_shingles(sets: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Add to `sets` their `size` and, `ordered` from rare to common, the shingles that another of them has too."""
+    postings = sketches.join(sets, "row_id", "left_semi").selectExpr(
+        "row_id", "size(shingles) AS size", "explode(shingles) AS shingle"
+    )
+    shared = postings.groupBy("shingle").agg(*exprs("count(*) AS holders")).where("holders > 1")
+    return (
+        lookup(postings, shared, "shingle", "inner")
+        .groupBy("row_id", "size")
+        .agg(*exprs("sort_array(collect_list(struct(holders, shingle))).shingle AS ordered"))
+        .join(sets, "row_id")
+    )
+
+
 def rare_shingle_blocks(sets: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """File each of `sets` (row_id, scopes) under the shingles at which it could first meet a partner.
 
@@ -28,17 +42,10 @@ def rare_shingle_blocks(sets: DataFrame, sketches: DataFrame, threshold: float)
     one on, which bounds its overlap with a partner first met here. The smaller set of a pair needs
     more of them left, so only the rows with `is_left` may take that side.
     """
-    postings = sketches.join(sets, "row_id", "left_semi").selectExpr(
-        "row_id", "size(shingles) AS size", "explode(shingles) AS shingle"
-    )
-    shared = postings.groupBy("shingle").agg(*exprs("count(*) AS holders")).where("holders > 1")
-    # Shingles that no other set has sort first and can match nothing, so they are left out.
+    # Shingles that no other set has would sort first and can match nothing, so they are left out.
     usable = f"greatest(size(ordered) - int(ceil({threshold}D * size - {_SLACK})) + 1, 0)"
     blocks = (
-        lookup(postings, shared, "shingle", "inner")
-        .groupBy("row_id", "size")
-        .agg(*exprs("sort_array(collect_list(struct(holders, shingle))).shingle AS ordered"))
-        .join(sets, "row_id")
+        shared_shingles(sets, sketches)
         .selectExpr("*", f"posexplode(slice(ordered, 1, {usable})) AS (position, shingle)")
         .selectExpr("row_id", "size", "size(ordered) - position AS remaining", "shingle", "explode(scopes) AS scope")
         .selectExpr(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from proofmill.functions.sql import exprs, pair_count, quoted
 from proofmill.operators.dedup.settings import DedupSettings
+from proofmill.operators.dedup.twins import PairCensus
 from proofmill.operators.distribution import lookup, page_of
 from proofmill.operators.quality import stack
 
@@ -15,27 +16,34 @@ INSPECTED_COLUMNS = ("crawled_at", "source", "domain", "warc_record_id", "captur
 _ANY_PAIR = {"any": "''"}
 
 
-def count_agreeing_pairs(set_pairs: DataFrame, members: DataFrame, facets: Mapping[str, str]) -> DataFrame:
+def count_agreeing_pairs(census: PairCensus, facets: Mapping[str, str]) -> DataFrame:
     """Count the document pairs whose two sides have the same non-null value of each named expression.
 
     A set with n such documents has n(n-1)/2 pairs, and two paired sets have the product of theirs.
-    Returns partial counts to be summed: `facet`, `value`, `pairs` and the set pair's scores.
+    Twins have all the pairs among their documents that are not copies. Returns partial counts to
+    be summed: `facet`, `value`, `pairs` and the set pair's scores.
     """
+    twin_key = ["twin_key"] if "twin_key" in census.members.columns else []
     cells = ", ".join(f"{quoted(name)}, {value}" for name, value in facets.items())
     counts = (
-        members.where("set_key IS NOT NULL")
-        .selectExpr("set_key", f"stack({len(facets)}, {cells}) AS (facet, value)")
+        census.members.where("set_key IS NOT NULL")
+        .selectExpr("set_key", *twin_key, f"stack({len(facets)}, {cells}) AS (facet, value)")
         .where("facet IS NOT NULL AND value IS NOT NULL")
-        .groupBy("set_key", "facet", "value")
-        .agg(*exprs("count(*) AS documents"))
+        .groupBy("set_key", *twin_key, "facet", "value")
+        .agg(*exprs("count(*) AS documents", f"{pair_count('count(*)')} AS copy_pairs"))
     )
-    within = counts.where("documents > 1").selectExpr(
-        "facet", "value", f"{pair_count('documents')} AS pairs", "1D AS shingle_jaccard", "1D AS signature_overlap"
+    within = counts.where("copy_pairs > 0").selectExpr(
+        "facet", "value", "copy_pairs AS pairs", "1D AS shingle_jaccard", "1D AS signature_overlap"
     )
-    across = lookup(set_pairs, counts.toDF("left_set", "facet", "value", "lefts"), "left_set", "inner")
+    if twin_key:
+        counts = counts.groupBy(*twin_key, "facet", "value").sum("documents", "copy_pairs")
+
     right_key = ["right_set", "facet", "value"]
-    across = lookup(across, counts.toDF(*right_key, "rights"), right_key, "inner")
-    return stack(within, across.selectExpr("*", "lefts * rights AS pairs")).select(*within.columns)
+    lefts = counts.toDF("left_set", "facet", "value", "lefts", "left_copy_pairs")
+    rights = counts.toDF(*right_key, "rights", "right_copy_pairs")
+    across = lookup(lookup(census.set_pairs, lefts, "left_set", "inner"), rights, right_key, "inner")
+    pairs = f"if(left_set = right_set, {pair_count('lefts')} - left_copy_pairs, lefts * rights) AS pairs"
+    return stack(within, across.selectExpr("*", pairs)).select(*within.columns)
 
 
 def _pairs_where(condition: str) -> str:
@@ -48,7 +56,7 @@ _PAIR_SPACE = "(document_rows * (document_rows - 1D) / 2)"
 _REDUCTION = f"coalesce(round(try_divide({_PAIR_SPACE} - candidate_pair_rows, {_PAIR_SPACE}), 4), 0)"
 
 
-def duplicate_summary(duplicates: DataFrame, members: DataFrame) -> DataFrame:
+def duplicate_summary(duplicates: PairCensus) -> DataFrame:
     """One row: how many duplicate pairs are exact or near, and within or across records and URLs."""
     facets = {
         **_ANY_PAIR,
@@ -59,7 +67,7 @@ def duplicate_summary(duplicates: DataFrame, members: DataFrame) -> DataFrame:
     }
     total = {name: _pairs_where(f"facet = '{name}'") for name in facets}
     exact = _pairs_where("facet = 'any' AND shingle_jaccard = 1")
-    return count_agreeing_pairs(duplicates, members, facets).agg(
+    return count_agreeing_pairs(duplicates, facets).agg(
         *exprs(
             f"{total['any']} AS duplicate_pair_rows",
             f"{exact} AS exact_duplicate_pair_rows",
@@ -71,11 +79,11 @@ def duplicate_summary(duplicates: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def domain_summary(candidates: DataFrame, members: DataFrame, settings: DedupSettings) -> DataFrame:
+def domain_summary(candidates: PairCensus, settings: DedupSettings) -> DataFrame:
     """Per domain, the pairs inside it that were possible, considered and accepted."""
-    pairs = count_agreeing_pairs(candidates, members, {"same_domain": "domain"})
+    pairs = count_agreeing_pairs(candidates, {"same_domain": "domain"})
     return (
-        stack(pairs.withColumnRenamed("value", "domain"), members.select("domain", "doc_id"))
+        stack(pairs.withColumnRenamed("value", "domain"), candidates.members.select("domain", "doc_id"))
         .groupBy("domain")
         .agg(
             *exprs(
@@ -89,16 +97,14 @@ def domain_summary(candidates: DataFrame, members: DataFrame, settings: DedupSet
     )
 
 
-def candidate_summary(
-    candidates: DataFrame, members: DataFrame, budget_report: DataFrame, settings: DedupSettings
-) -> DataFrame:
+def candidate_summary(candidates: PairCensus, budget_report: DataFrame, settings: DedupSettings) -> DataFrame:
     """One row: how far banding cut the space of all pairs, and how many pairs cross domains."""
     facets = {**_ANY_PAIR, "both_domains": "if(domain IS NULL, NULL, '')", "same_domain": "domain"}
     considered = {name: _pairs_where(f"facet = '{name}'") for name in facets}
     accepted = {
         name: _pairs_where(f"facet = '{name}' AND shingle_jaccard >= {settings.threshold}D") for name in facets
     }
-    totals = stack(count_agreeing_pairs(candidates, members, facets), members.select("doc_id"), budget_report).agg(
+    totals = stack(count_agreeing_pairs(candidates, facets), candidates.members.select("doc_id"), budget_report).agg(
         *exprs(
             "count(doc_id) AS document_rows",
             f"{_POSSIBLE_PAIRS} AS possible_pair_rows",
@@ -148,7 +154,7 @@ def cluster_inspection(assignments: DataFrame, duplicates: DataFrame, page_size:
         )
     )
     links = (
-        count_agreeing_pairs(duplicates, members, {"cluster": "cluster_id"})
+        count_agreeing_pairs(PairCensus(duplicates, members), {"cluster": "cluster_id"})
         .groupBy(*exprs("value AS cluster_id"))
         .agg(
             *exprs(
@@ -175,17 +181,15 @@ def cluster_inspection(assignments: DataFrame, duplicates: DataFrame, page_size:
     return pages if page_size else pages.drop("page")
 
 
-def recall_audit(
-    true_pairs: DataFrame, duplicates: DataFrame, members: DataFrame, settings: DedupSettings
-) -> DataFrame:
+def recall_audit(true_pairs: PairCensus, duplicates: PairCensus, settings: DedupSettings) -> DataFrame:
     """Per tenth of similarity from the threshold up: true pairs, those expected and those found."""
     tenths = range(int(settings.threshold * 10), 11)
     steps = " ".join(f"WHEN shingle_jaccard >= {tenth / 10}D THEN {tenth}" for tenth in reversed(tenths))
     tenth = f"CASE {steps} END AS jaccard_tenth"
-    truth = count_agreeing_pairs(true_pairs, members, _ANY_PAIR).selectExpr(
+    truth = count_agreeing_pairs(true_pairs, _ANY_PAIR).selectExpr(
         tenth, "pairs AS true_pairs", f"pairs * {settings.candidate_chance('shingle_jaccard')} AS expected_pairs"
     )
-    found = count_agreeing_pairs(duplicates, members, _ANY_PAIR).selectExpr(tenth, "pairs AS found_pairs")
-    every_tenth = members.sparkSession.range(tenths.start, tenths.stop, 1, 1).selectExpr("int(id) AS jaccard_tenth")
+    found = count_agreeing_pairs(duplicates, _ANY_PAIR).selectExpr(tenth, "pairs AS found_pairs")
+    every_tenth = truth.sparkSession.range(tenths.start, tenths.stop, 1, 1).selectExpr("int(id) AS jaccard_tenth")
     totals = (f"coalesce(sum({name}), 0) AS {name}" for name in ("true_pairs", "expected_pairs", "found_pairs"))
     return stack(truth, found, every_tenth).groupBy("jaccard_tenth").agg(*exprs(*totals))

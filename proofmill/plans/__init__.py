@@ -1,6 +1,6 @@
 """Whole jobs: read and validate the inputs, run the operators, check the results, publish a release.
 
-Each module's `run` takes paths and settings and returns the published `Release`. Bad input rows go
+Each job takes paths and settings and returns the published `Release`. Bad input rows go
 to quarantine tables of that release; with `strict`, they stop the job before anything is written.
 """
 

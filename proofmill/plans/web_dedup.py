@@ -12,6 +12,7 @@ from proofmill.operators.dedup import banding, clusters, reports
 from proofmill.operators.dedup.corpus import Corpus
 from proofmill.operators.dedup.pairs import document_pairs
 from proofmill.operators.dedup.settings import DedupSettings
+from proofmill.operators.dedup.twins import PairCensus
 from proofmill.operators.quality import flag_contested, require_empty
 from proofmill.plans import PAGE_SIZE
 from proofmill.scratch import materialize, materialize_measured, scratch_scope
@@ -21,6 +22,7 @@ from proofmill.sources.pins import Pin, digest_inputs, require_expected, verify_
 from proofmill.sources.releases import Release, new_release
 from proofmill.sources.tables import WEB_DOCUMENTS
 
+# The redistribution class of crawled content. Other inputs are fixtures or the user's own affair.
 THIRD_PARTY = "local_only_rights_review_required"
 
 _MEMBERSHIP = ("cluster_id", "doc_id", "cluster_size", "is_representative")
@@ -129,8 +131,8 @@ def _write_with_audit(
     members, nonempty = materialize_measured(corpus.assignments(duplicates), "members", "count_if(token_count > 0)")
     clustered = members.where("cluster_size > 1")
     summaries = {
-        "duplicate_summary": reports.duplicate_summary(duplicates, clustered),
-        "candidate_summary": reports.candidate_summary(candidates, members, budget, settings),
+        "duplicate_summary": reports.duplicate_summary(PairCensus(duplicates, clustered)),
+        "candidate_summary": reports.candidate_summary(PairCensus(candidates, members), budget, settings),
         "source_summary": source_summary(documents),
         "dedup_metrics": reports.dedup_metrics(_representatives(members), settings),
     }
@@ -154,7 +156,7 @@ def _write_with_audit(
         csv={
             "cluster_inspection": reports.cluster_inspection(clustered, duplicates, options.page_size),
             "collision_buckets": banding.collision_buckets(memberships, sizes, options.page_size),
-            "domain_summary": reports.domain_summary(candidates, members, settings),
+            "domain_summary": reports.domain_summary(PairCensus(candidates, members), settings),
             "clusters": members.select(*_MEMBERSHIP),
             **{name: spark.createDataFrame(row) for name, row in zip(summaries, summary_rows)},
         },

@@ -40,7 +40,7 @@ def collision_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_budget(spark: SparkSession, folder: str) -> DataFrame:
     """Whether listing all candidate pairs would fit the default budget."""
-    return _budget(_sketches(spark, folder))
+    return _budget(_sketches(spark, folder)).drop("largest_bucket")
 
 
 def scored_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,19 +96,19 @@ def cluster_inspection(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How much duplication is exact or near, and whether it lies within pages or across them."""
     corpus = _corpus(spark, folder, "warc_record_id", "capture_url")
-    return reports.duplicate_summary(corpus.duplicates, corpus.members)
+    return reports.duplicate_summary(corpus.candidate_census().at_least(corpus.settings.threshold))
 
 
 def domain_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per domain, how many pairs were possible, considered and accepted."""
     corpus = _corpus(spark, folder, "domain")
-    return reports.domain_summary(corpus.candidates, corpus.members, corpus.settings)
+    return reports.domain_summary(corpus.candidate_census(), corpus.settings)
 
 
 def candidate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How far banding cut the space of all pairs, and how many pairs cross domains."""
     corpus = _corpus(spark, folder, "domain")
-    return reports.candidate_summary(corpus.candidates, corpus.members, _budget(corpus.sketches), corpus.settings)
+    return reports.candidate_summary(corpus.candidate_census(), _budget(corpus.sketches), corpus.settings)
 
 
 def dedup_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,4 +120,5 @@ def dedup_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def banding_recall_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the true duplicate pairs the banding finds at each similarity."""
     corpus = _corpus(spark, folder)
-    return reports.recall_audit(corpus.exhaustive_pairs(), corpus.duplicates, corpus.members, corpus.settings)
+    found = corpus.candidate_census().at_least(corpus.settings.threshold)
+    return reports.recall_audit(corpus.exhaustive_census(), found, corpus.settings)

@@ -152,6 +152,7 @@ class _Builder:
         records = []
         for number in range(80):
             self.add(tables.PAGES, dict(page_id=number, html=self.mostly(self.page(), *_BLANKS)), repeats=False)
+            # The user and password in one of these addresses are made up.
             url = f"{self.any('http://a.test', 'HTTPS://u:p@WWW.www.B.test.:8443', 'http://[::1]')}/{number}"
             faults = (
                 dict(Type="request"),

@@ -15,7 +15,7 @@ from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.queries import dedup
 from proofmill.sources.tables import WEB_DOCUMENTS
 from tests.models import dedup as model
-from tests.support.builders import frame, words
+from tests.support.builders import frame, words, write_parquet
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -65,7 +65,7 @@ def test_portable_hashes_give_exactly_the_candidates_of_the_portable_fingerprint
 
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_below_is_not(spark):
     corpus = corpus_of(spark, documents([words("at", 11), words("at", 14), words("below", 73), words("below", 104)]))
-    assert [row.shingle_jaccard for row in corpus.exhaustive_pairs().collect()] == [0.7]
+    assert [row.shingle_jaccard for row in corpus.exhaustive_census().set_pairs.collect()] == [0.7]
 
 
 def _mixed_families():
@@ -98,10 +98,32 @@ def test_thousands_of_near_copies_are_connected_by_a_linear_number_of_links(spar
 def test_pairs_among_thousands_of_exact_copies_are_counted_without_being_listed(spark):
     corpus = corpus_of(spark, documents([words("footer", 99)] * 20_000 + [words("footer", 100)] * 3))
     assert corpus.candidates.count() == 1
-    summary = reports.domain_summary(corpus.candidates, corpus.members, corpus.settings).first()
+    summary = reports.domain_summary(corpus.candidate_census(), corpus.settings).first()
     assert summary.duplicate_pair_rows == comb(20_003, 2)
 
 
+@pytest.mark.parametrize("name", ["duplicate_summary", "domain_summary", "candidate_summary", "banding_recall_audit"])
+def test_folding_twins_changes_no_count(spark, tmp_path, name):
+    luck = random.Random(8)
+    rows = _mixed_families() + _one_family_and_strays()[:150]
+    rows = [
+        row
+        | dict(doc_id=f"d{number}")
+        | {column: luck.choice((None, "", "a", "b")) for column in ("domain", "warc_record_id", "capture_url")}
+        for number, row in enumerate(rows + luck.choices(rows, k=60))
+    ]
+    write_parquet(tmp_path, WEB_DOCUMENTS, rows)
+    assert "twin_key" in corpus_of(spark, rows).candidate_census().members.columns
+    assert_same_rows(rows_of(getattr(dedup, name)(spark, str(tmp_path))), getattr(model, name)(str(tmp_path)))
+
+
+def test_pairs_among_thousands_of_filled_templates_are_counted_from_few_comparisons(spark):
+    corpus = corpus_of(spark, documents([*words("footer", 200), f"own{n}"] for n in range(5000)))
+    census = corpus.candidate_census()
+    assert census.set_pairs.count() < 5000
+    assert reports.domain_summary(census, corpus.settings).first().duplicate_pair_rows == comb(5000, 2)
+
+
 def test_groups_larger_than_a_tile_give_every_pair_once(spark):
     rows = documents([words("same", 99)] * 300 + [[*words("same", 99), f"own{n}"] for n in range(300)])
     corpus = corpus_of(spark, rows)
@@ -130,9 +152,9 @@ def test_large_buckets_and_clusters_are_paged_without_losing_members(spark):
 
 
 def test_the_budget_allows_its_own_size_and_names_the_largest_bucket_above_it(spark):
-    sizes = spark.sql("SELECT explode(array(4L, 3L)) AS member_count")
+    sizes = spark.sql("SELECT 255L AS bucket, posexplode(array(3L, 4L)) AS (band_index, member_count)")
     assert banding.require_within_budget(banding.pair_budget(sizes, 9))["candidate_pair_slots"] == 9
-    with pytest.raises(DataQualityError, match="needs 9 slots.*holds 4 documents"):
+    with pytest.raises(DataQualityError, match="needs 9 slots.*001:0+ff, holds 4 documents"):
         banding.require_within_budget(banding.pair_budget(sizes, 8))
 
 

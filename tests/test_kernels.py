@@ -1,4 +1,7 @@
-"""The Python kernels on their own, against direct definitions and hand-worked cases."""
+"""The Python kernels on their own, against direct definitions and hand-worked cases.
+
+All pages, records and damaged files are made up for the tests.
+"""
 
 import numpy as np
 import pyarrow as pa
