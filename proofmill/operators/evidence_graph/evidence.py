@@ -10,6 +10,7 @@ from proofmill.operators.distribution import lookup, spread
 from proofmill.operators.inference import REPORT_TASK
 from proofmill.operators.inference.damage_reports import parse_damage_reports
 from proofmill.operators.inference.responses import LATENCY_MS, latest_responses
+from proofmill.sources.objects import never_broadcast
 
 PROMPT_VERSION = "photo_damage_v1"
 SCHEMA_VERSION = "photo_damage_v1"
@@ -32,7 +33,7 @@ def annotated_documents(files: DataFrame, store: DataFrame) -> DataFrame:
     form = f"if({is_json('annotation')}, {parsed('annotation', 'form array<string>')}.form, NULL)"
     annotations = store.where("annotation IS NOT NULL").selectExpr("object_key AS annotation_key", "annotation")
     documents = files.where("kind = 'document' AND file_exists").select("file_id", "claim_id", "annotation_key")
-    annotated = spread(lookup(documents, annotations, "annotation_key"), "file_id")
+    annotated = spread(lookup(documents, never_broadcast(annotations), "annotation_key"), "file_id")
     return evaluate_once(annotated, form=form).select(*documents.columns, "form")
 
 
