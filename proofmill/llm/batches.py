@@ -11,6 +11,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proofmill.operators.distribution import shuffle_partitions
+
 SLICE_BYTES = 1 << 20
 """The text that a kernel sees at once, unless a single text is longer. Its arrays then stay near the CPU's caches."""
 
@@ -30,6 +32,11 @@ def share(spark: SparkSession, model) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition groups that cost far more than their bytes suggest; adaptive execution would merge their tasks."""
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
 def text_of(column: str) -> Column:
     """A column as well-formed text: null is empty, and bytes that are no UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,18 @@ from proofmill.llm.batches import unpack
 ENCODING_SLICE_BYTES = 4 << 20
 """Encoders take larger slices than other kernels, because each call indexes the memo anew."""
 
+LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+"""The letters of Latin-1, on whose class, case and normal form all versions of Unicode agree."""
+
+
+def _byte_names() -> list[str]:
+    spare = map(chr, count(256))
+    return [name if name.isprintable() and name != " " else next(spare) for name in map(chr, range(256))]
+
+
+BYTE_NAMES = _byte_names()
+"""How vocabulary files spell each byte: visible ones as themselves, the others as U+0100 and up."""
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in `folder`, by default TOKENIZER_DIR. Executors never open it."""
