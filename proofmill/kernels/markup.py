@@ -1,232 +1,63 @@
-"""The text of a web page's block elements.
-
-Pages are read the way browsers read them as far as that decides where text belongs: omitted end
-tags, stray end tags, misnested formatting and text misplaced in tables.
-"""
+"""The text of a web page's block elements."""
 
 import re
-from collections import Counter
-from html import unescape
-from html.entities import html5
 
 import pyarrow as pa
 
 from proofmill.functions.text import WHITE_SPACE
-
-
-def _tags(names: str) -> frozenset[str]:
-    return frozenset(names.split())
-
+from proofmill.kernels.html_tree import HEADINGS, HIDDEN, VOID, Element, PageParser, parse_html, tags
 
 # The elements that can give a block, and the page descriptions that count as one.
-_HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
-_CANDIDATES = _HEADINGS | _tags(
+_CANDIDATES = HEADINGS | tags(
     "title article main p li div section figcaption caption blockquote th td pre code summary img meta"
 )
 _DESCRIPTIONS = {("name", "description"), ("property", "og:title"), ("property", "og:description")}
 
-# Element categories of the HTML standard.
-_HIDDEN = _tags("script style noscript template")
-_RAW_TEXT = _HIDDEN | _tags("title textarea xmp iframe noembed noframes")
-_VOID = _tags("area base br col embed hr img input link meta param source track wbr")
-_FORMATTING = _tags("a b big code em font i nobr s small strike strong tt u")
-_CELLS = _tags("caption td th")
-_TABLE_FRAME = _tags("table tbody tfoot thead tr colgroup")
-_ENDS_PARAGRAPH = _HEADINGS | _tags(
-    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer "
-    "form header hgroup hr li listing main menu nav ol p pre search section summary table ul xmp"
-)
-_SCOPE = _CELLS | _tags("applet marquee object table")
-_SPECIAL = _ENDS_PARAGRAPH | _SCOPE | _TABLE_FRAME | _tags("button select")
-_ITEM_SCOPE = _SPECIAL - _tags("address div p")
-
-# As in browsers, elements nested deeper than this become siblings. No text is lost.
-_MAX_DEPTH = 512
-
-_VALUE = r"""\s*("[^"]*"?|'[^']*'?|[^\s>]*)"""
-_ATTRIBUTE = re.compile(rf"([^\s/=]+)\s*(?:={_VALUE})?", re.ASCII)
-_MARKUP = re.compile(
-    rf"<(?:(?P<closing>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^>=]+|={_VALUE})*)(?P<complete>>?)"
-    r"|!--(?:-?>|.*?(?:--!?>|\Z))|(?:[!?]|/(?!\Z))[^>]*>?)",
-    re.ASCII | re.DOTALL,
-)
-_ENTITY = re.compile(r"&(#?[A-Za-z0-9]+[;=]?)")
 _SEPARATOR_CONTROL = re.compile(r"[\x1c-\x1f]")
 _WORD = re.compile(f"[^{WHITE_SPACE}]+")
 
 
-class _Outline:
-    """A page under construction. An element is a list of its tag and children; text is a string."""
-
-    def __init__(self):
-        self.open: list[list] = [[""]]
-        self.open_counts: Counter[str] = Counter()
-        self.interrupted: list[str] = []
-
-    def _find(self, tags, within) -> int:
-        """The depth of the innermost open element among `tags`, looking no further out than `within`."""
-        if any(map(self.open_counts.get, tags)):
-            for depth in range(len(self.open) - 1, 0, -1):
-                if self.open[depth][0] in tags:
-                    return depth
-                if self.open[depth][0] in within:
-                    break
-        return 0
-
-    def _close_from(self, depth: int) -> None:
-        while 0 < depth < len(self.open):
-            tag = self.open.pop()[0]
-            self.open_counts[tag] -= 1
-            if tag in _SCOPE:
-                self.interrupted.clear()
-            elif tag in _FORMATTING and len(self.open) > depth and self.interrupted.count(tag) < 3:
-                self.interrupted.insert(0, tag)
-
-    def _add(self, node: str | list) -> None:
-        siblings, position = self.open[-1], len(self.open[-1])
-        if siblings[0] in _TABLE_FRAME and (isinstance(node, str) or node[0] not in _TABLE_FRAME | _CELLS):
-            siblings = self.open[self._find({"table"}, ()) - 1]
-            position = len(siblings) - 1
-        if isinstance(node, str) and position > 1 and isinstance(siblings[position - 1], str):
-            siblings[position - 1] += node
-        else:
-            siblings.insert(position, node)
-
-    def _enter(self, tag: str) -> None:
-        self._close_from(_MAX_DEPTH)
-        self._add(element := [tag])
-        self.open.append(element)
-        self.open_counts[tag] += 1
-
-    def _resume_formatting(self) -> None:
-        while self.interrupted:
-            self._enter(self.interrupted.pop(0))
+def collapse(text: str) -> str:
+    """The trimmed text with one space for each run of white space."""
+    # Python also splits at four control characters that are not Unicode white space.
+    return " ".join(_WORD.findall(text) if _SEPARATOR_CONTROL.search(text) else text.split())
 
-    def text(self, text: str) -> None:
-        if text:
-            self._resume_formatting()
-            self._add(unescape(text.replace("\0", "")))
 
-    def start(self, tag: str, content: str | None = None) -> None:
-        """Open an element, or add a finished one if its `content` is given."""
-        if tag in _CELLS or (tag in _TABLE_FRAME and tag != "table"):
-            holder = self._find(_TABLE_FRAME if tag in ("td", "th") else {"table"}, ())
-            if not holder:
-                return
-            self._close_from(holder + 1)
-        elif tag in _ENDS_PARAGRAPH:
-            if tag in ("li", "dd", "dt"):
-                self._close_from(self._find({"li"} if tag == "li" else {"dd", "dt"}, _ITEM_SCOPE))
-            self._close_from(self._find({"p"}, _SCOPE | {"button"}))
-            if tag in _HEADINGS and self.open[-1][0] in _HEADINGS:
-                self._close_from(len(self.open) - 1)
-        elif content is None:
-            self._resume_formatting()
-        if content is None:
-            self._enter(tag)
-        else:
-            self._add([tag, content])
-
-    def end(self, tag: str) -> None:
-        if tag in self.interrupted:
-            self.interrupted.remove(tag)
-        elif tag in _FORMATTING:
-            self._end_formatting(tag)
-        elif tag in _CELLS or tag in _TABLE_FRAME:
-            self._close_from(self._find({tag}, {"table"}))
-        else:
-            within = _SCOPE | {"ol", "ul"} if tag == "li" else _SCOPE if tag in _SPECIAL else _SPECIAL
-            depth = self._find(_HEADINGS if tag in _HEADINGS else {tag}, within)
-            self._close_from(depth)
-            if not depth and tag in ("p", "br"):
-                self._add([tag])
-
-    def _end_formatting(self, tag: str) -> None:
-        """Blocks opened inside the formatting stay open, and move out of it."""
-        depth = self._find({tag}, _SCOPE)
-        blocks = []
-        while 0 < depth < len(self.open):
-            element = self.open.pop()
-            if element[0] in _SPECIAL and self.open[-1][-1] is element:
-                self.open[-1].pop()
-                blocks.append(element)
-            self.open_counts[element[0]] -= 1
-        for block in reversed(blocks):
-            self._enter(block[0])
-            self._add([tag, *block[1:]])
-
-
-def _attribute_entity(found: re.Match) -> str:
-    """In an attribute, only a whole entity name is decoded, which leaves URL parameters alone."""
-    return unescape(found[0]) if found[1] in html5 or found[1].startswith("#") else found[0]
-
-
-def _described_by(tag: str, attributes: str) -> str:
-    values = {}
-    for name, value in _ATTRIBUTE.findall(attributes) if tag in ("img", "meta") else ():
-        unquoted = value[1:-1] if value.startswith(('"', "'")) else value
-        values.setdefault(name.lower(), _ENTITY.sub(_attribute_entity, unquoted))
-    if tag == "meta":
-        return values.get("content", "") if _DESCRIPTIONS & values.items() else ""
-    return values.get("alt", "")
+def _content(element: Element) -> list:
+    """An element's children, or the description that stands for them."""
+    tag, attributes, children = element
+    if tag == "img" or (tag == "meta" and _DESCRIPTIONS & attributes.items()):
+        return [attributes.get("alt" if tag == "img" else "content") or ""]
+    return [] if tag in HIDDEN else children
 
 
-def _read_page(html: str) -> tuple[str, list]:
-    outline, title, position = _Outline(), None, 0
-    while markup := _MARKUP.search(html, position):
-        outline.text(html[position : markup.start()])
-        position = markup.end()
-        tag = (markup["name"] or "").lower()
-        if not tag:
-            outline.start("comment", "")
-        elif not markup["complete"] or tag in ("html", "head", "body"):
-            continue
-        elif markup["closing"]:
-            outline.end(tag)
-        elif tag in _VOID or (outline.open_counts["svg"] and markup["attributes"].endswith("/")):
-            outline.start(tag, _described_by(tag, markup["attributes"]))
-        elif tag in _RAW_TEXT:
-            ending = re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE).search(html, position)
-            raw = "" if tag in _HIDDEN else html[position : ending.start() if ending else None]
-            content = unescape(raw) if tag in ("title", "textarea") else raw
-            title = content if tag == "title" and title is None else title
-            outline.start(tag, content)
-            position = ending.end() if ending else len(html)
-        else:
-            outline.start(tag)
-    outline.text(html[position:])
-    return (title or "").strip(WHITE_SPACE), outline.open[0]
-
-
-def _candidate_texts(root: list, min_chars: int) -> list[str]:
+def _title_and_texts(root: Element, min_chars: int) -> tuple[str, list[str]]:
     """Long enough texts in page order. An element around a long candidate keeps only its own text."""
-    texts, found, length, long_candidates = [], [], 0, 0
-    pending = [(root[0], iter(root[1:]), [], None, 0, 0, 0)]
+    titles, texts, found, length, long_candidates = [], [], [], 0, 0
+    pending = [(root.tag, iter(root.children), [], None, 0, 0, 0)]
     while pending:
         tag, children, own, slot, first_text, length_before, long_before = pending[-1]
         child = next(children, None)
-        if isinstance(child, list):
-            pending.append((child[0], iter(child[1:]), [], len(found), len(texts), length, long_candidates))
-            found.append("")
-        elif child is not None:
-            # Python also splits at four control characters that are not Unicode white space.
-            if text := " ".join(_WORD.findall(child) if _SEPARATOR_CONTROL.search(child) else child.split()):
+        if isinstance(child, str):
+            if text := collapse(child):
                 own.append(text)
-                if tag not in _VOID:
+                if tag not in VOID:
                     texts.append(text)
                     length += len(text) + 1
+        elif child is not None:
+            pending.append((child.tag, iter(_content(child)), [], len(found), len(texts), length, long_candidates))
+            found.append("")
+            if child.tag == "title":
+                titles.append("".join(part for part in child.children if isinstance(part, str)))
         else:
             pending.pop()
             if tag in _CANDIDATES and max(length - length_before - 1, len(own[0]) if own else 0) >= min_chars:
-                found[slot] = " ".join(own if tag in _VOID or long_candidates > long_before else texts[first_text:])
+                found[slot] = " ".join(own if tag in VOID or long_candidates > long_before else texts[first_text:])
                 long_candidates += 1
-    return [text for text in found if text and len(text) >= min_chars]
+    return "".join(titles[:1]).strip(WHITE_SPACE), [text for text in found if text and len(text) >= min_chars]
 
 
-def page_texts(pages: pa.Array, min_chars: int) -> pa.StructArray:
+def page_texts(pages: pa.Array, min_chars: int, parser: PageParser | None = None) -> pa.StructArray:
     """Each page's title and its block texts of at least `min_chars` characters."""
-    results = []
-    for html in pages.fill_null("").to_pylist():
-        title, root = _read_page(html.replace("\r\n", "\n").replace("\r", "\n"))
-        results.append((title, _candidate_texts(root, min_chars)))
+    results = [_title_and_texts(parse_html(html, parser), min_chars) for html in pages.fill_null("").to_pylist()]
     return pa.array(results, pa.struct({"title": pa.string(), "texts": pa.list_(pa.string())}))

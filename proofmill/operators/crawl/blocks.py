@@ -8,6 +8,7 @@ from proofmill.functions.arrow import kernel_column
 from proofmill.functions.sql import exprs
 from proofmill.functions.text import iso_date, url_host
 from proofmill.kernels import archives, markup
+from proofmill.kernels.html_tree import PageParser
 
 _CAPTURE_COLUMNS = (
     "crawl_id",
@@ -27,10 +28,11 @@ _CAPTURE_COLUMNS = (
 
 @dataclass(frozen=True)
 class BlockSettings:
-    """The shortest text that counts as a block, and how many blocks a page may give."""
+    """The shortest text that counts as a block, how many blocks a page may give, and any full HTML parser."""
 
     min_chars: int = 80
     max_blocks: int = 200
+    parser: PageParser | None = None
 
 
 def split_pages(pages: DataFrame, settings: BlockSettings = BlockSettings()) -> DataFrame:
@@ -43,6 +45,7 @@ def split_pages(pages: DataFrame, settings: BlockSettings = BlockSettings()) ->
         "title string, texts array<string>",
         "make_valid_utf8(string(html))",
         min_chars=settings.min_chars,
+        parser=settings.parser,
     )
     return pages.withColumn("parts", parts).selectExpr(
         *(column for column in pages.columns if column != "html"),
