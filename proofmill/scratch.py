@@ -8,7 +8,7 @@ gives the planner a measured size instead of an estimate.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -69,12 +69,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         own_folder.filesystem.delete(own_folder.hadoop_path, True)
 
 
+def _store(rows: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:
+    rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
     """Compute `rows` now, once, and return a scan of the result. Files are cut only if a size is given."""
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession, label), rows_per_file)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what `build` returns, and free every intermediate table that it made on the way."""
     path = scratch_path(spark, label)
-    rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _store(build(), path)
 
 
 def materialize_measured(rows: DataFrame, label: str, measure: str) -> tuple[DataFrame, float]:
