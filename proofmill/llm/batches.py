@@ -119,6 +119,20 @@ def map_slices(
     return rows.mapInArrow(apply, returns)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by a numeric key, so that no group, which must be bounded, is split."""
+    pending = None
+    for batch in filter(len, batches):
+        batch = batch if pending is None else pa.concat_batches([pending, batch])
+        keys = batch[key].to_numpy()
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if last_group:
+            yield batch[:last_group]
+        pending = batch[last_group:]
+    if pending is not None:
+        yield pending
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add a struct's fields as columns. They replace columns of the same names; all others stay."""
     holder = f"_{uuid.uuid4().hex}"
