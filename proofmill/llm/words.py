@@ -2,13 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-from proofmill.llm.batches import enumerate_runs, pack, unpack
+from proofmill.llm.batches import bounds_of, enumerate_runs, pack, unpack
 
 WHITE_SPACE = b" \t\n\v\f\r"
-ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 
+_ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 32
 _BASE = 0x9E3779B97F4A7C15
@@ -33,8 +34,8 @@ class Words:
         self.data = np.insert(flat, np.concatenate((bounds[:-1], np.full(8, len(flat)))), ord(" "))
         self.text_bounds = bounds + np.arange(len(bounds))
         in_word = bytes(code not in separators for code in range(256))
-        inside = np.frombuffer(self.data.tobytes().translate(in_word), bool)
-        self._edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        self._inside = np.frombuffer(self.data.tobytes().translate(in_word), bool)
+        self._edges = np.flatnonzero(self._inside[1:] != self._inside[:-1]) + 1
         self.starts, self.ends = self._edges[0::2].copy(), self._edges[1::2].copy()
         self.bounds = np.searchsorted(self.starts, self.text_bounds)
         self.counts = np.diff(self.bounds)
@@ -51,6 +52,13 @@ class Words:
         gaps_and_words = pack(self.data, np.concatenate(([0], self._edges)))
         return gaps_and_words.take(np.arange(1, len(gaps_and_words), 2))
 
+    def spaced(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all words with one space before each, and each text's bounds among them."""
+        kept = self._inside | np.roll(self._inside, -1)
+        spaced, spaces = self.data[kept], bounds_of(self.ends - self.starts + 1)
+        spaced[spaces[:-1]] = ord(" ")
+        return spaced, spaces[self.bounds]
+
     def leading_bytes(self, starts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
         """Up to eight bytes from each start, as one integer."""
         unaligned = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
@@ -69,6 +77,11 @@ class Words:
         return hashes
 
 
+def letter_words(texts: pa.Array) -> Words:
+    """The lower-cased runs of letters and combining marks, in any script."""
+    return Words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM]", " "), _ASCII_NON_LETTERS)
+
+
 class PhraseHashes:
     """64-bit polynomial hashes of runs of consecutive words, each taken from prefix sums in constant time."""
 
