@@ -3,8 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofmill.llm import bpe, language_model, packing, repeats
+from proofmill.llm import (
+    approximate_search,
+    bpe,
+    exact_search,
+    extraction,
+    jaccard,
+    language_model,
+    languages,
+    packing,
+    repeats,
+    toxicity,
+)
 from proofmill.llm.tables import read_table
+from proofmill.llm.vectors import usable_vectors
 from proofmill.llm.vocabulary import tokenizer_file
 from proofmill.llm.word_tokenizer import WordTokenizer
 
@@ -29,6 +41,13 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     return packed_layout(read_table(spark, folder, "documents"))
 
 
+def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the five largest inner products among all vectors, scaled to integers."""
+    scaled = F.transform("embedding", lambda x: F.floor(256 * x))
+    vectors = usable_vectors(read_table(spark, folder, "embeddings"), "double").withColumn("embedding", scaled)
+    return exact_search.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
 def attention_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a self-attention model and a word model; a seventh is held out."""
     vocabulary = bpe.ByteBpe(tokenizer_file(BYTE_TOKENIZER))
@@ -53,3 +72,35 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's predicted language; the labels of a third are held out."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out(3, 1))
+    model = languages.fit_languages(docs.where("NOT held_out"))
+    return languages.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class and number of links, at a similarity of 0.8 or more over five-word shingles."""
+    return jaccard.jaccard_classes(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity; the labels of a fifth are held out."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out(5, 0))
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out(5, 0)))
+    return toxicity.score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article, without menus, adverts, comments and other boilerplate."""
+    pages = read_table(spark, folder, "pages")
+    model = extraction.fit_extractor(extraction.self_labelled(pages))
+    return extraction.extract_main_text(pages, model).select("page_id", "url", "text", "n_chars")
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the twenty largest inner products that an index of all vectors finds."""
+    vectors = read_table(spark, folder, "embeddings")
+    return approximate_search.search(approximate_search.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
