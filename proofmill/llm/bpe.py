@@ -6,25 +6,23 @@ The ids equal those of the `tokenizers` library. Neither direction shuffles.
 """
 
 import json
+import re
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from proofmill.llm.batches import bounds_of, lists, pack, share, slices, text_column, text_of, unpack
 from proofmill.llm.merges import MergeTable
 from proofmill.llm.vocabulary import BYTE_NAMES, ENCODING_SLICE_BYTES, LATIN_LETTERS, WordMemo
 
-# The pre-tokens of byte-level BPE.
-_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 # The first bytes of all of Unicode's white space in UTF-8.
 _SPACE_LEADS = b" \t\n\v\f\r\xc2\xe1\xe2\xe3"
 
@@ -40,7 +38,7 @@ def _require_plain_byte_level(spec: dict) -> None:
         or splitter.get("add_prefix_space")
         or any(model.get(option) for option in options)
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in spec["added_tokens"])
-        or any(regex.search(r"\s", token["content"]) for token in spec["added_tokens"])
+        or any(re.search(r"\s", token["content"]) for token in spec["added_tokens"])
     ):
         raise ValueError("only byte-level BPE without a normalizer, word markers or spaced added tokens is supported")
 
@@ -88,9 +86,10 @@ class ByteBpe:
         tokens |= added_tokens
         self.size = max(tokens) + 1
         self._tokens = pa.array([tokens.get(id_, b"") for id_ in range(self.size + 1)], pa.binary())
-        self._pattern = regex.compile(_PATTERN)
-        longest_first = "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))
-        self._added_pattern = regex.compile(f"({longest_first or '(?!)'})")
+        # The library's own splitter, because regex engines disagree on the letters that Unicode added last.
+        self._splitter = ByteLevel(add_prefix_space=False)
+        longest_first = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))
+        self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
         self._memo = WordMemo()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,20 +125,22 @@ class ByteBpe:
         strings = words.cast(pa.string())
         mixed = pc.indices_nonzero(pc.invert(pc.match_substring_regex(strings, f"^ ?[{LATIN_LETTERS}]+$")))
         for start, word in zip(bounds[mixed.to_numpy()].tolist(), strings.take(mixed).to_pylist()):
-            for token in self._pre_tokens(word):
-                end = start + len(token.encode())
-                if token in self.added:
-                    symbols[start], kept[start + 1 : end] = self.added[token], False
-                cut[end], start = True, end
+            for length, added_id in self._pre_tokens(word):
+                if added_id is not None:
+                    symbols[start], kept[start + 1 : start + length] = added_id, False
+                start += length
+                cut[start] = True
         cuts = np.flatnonzero(cut[kept])
         ids, fragment_bounds = self._merges.apply(symbols[kept[:-1]], cuts)
         return pack(ids, fragment_bounds[np.searchsorted(cuts, bounds_of(kept)[bounds])])
 
-    def _pre_tokens(self, word: str) -> list[str]:
-        if not any(token in word for token in self.added):
-            return self._pattern.findall(word)
-        parts = self._added_pattern.split(word)
-        return [token for part in parts for token in ([part] if part in self.added else self._pattern.findall(part))]
+    def _pre_tokens(self, word: str) -> Iterator[tuple[int, int | None]]:
+        """The number of bytes in each part that the pattern cuts a word into, and its id if it is an added token."""
+        for part in self._added_pattern.split(word):
+            if part in self.added:
+                yield len(part.encode()), self.added[part]
+            else:
+                yield from ((len(spelled), None) for spelled, _ in self._splitter.pre_tokenize_str(part))
 
 
 def encode(docs: DataFrame, vocabulary: ByteBpe, text: str = "text", output: str = "token_ids") -> DataFrame:
