@@ -98,7 +98,7 @@ class ByteBpe:
         cut = self._certain_word_cuts(data)
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
-        ids, word_bounds = self._memo.encode(pack(data, cuts), self._encode_words)
+        ids, word_bounds = self._memo.encode(data, cuts[:-1], cuts[1:], self._encode_words)
         return ids, word_bounds[np.searchsorted(cuts, bounds)]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:

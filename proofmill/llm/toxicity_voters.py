@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from proofmill.llm.batches import lists
-from proofmill.llm.words import Words, letter_words, mix
+from proofmill.llm.words import Words, leading_bytes, letter_words, mix
 
 # Everyday abusive words in English, German, French and Spanish, by kind.
 SEED_LEXICONS = {
@@ -38,7 +38,7 @@ def terms_of(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     kinds = [(np.arange(len(words)), words.hashes())]
     for length in STEM_BYTES:
         longer = np.flatnonzero(words.ends - words.starts > length)
-        kinds.append((longer, mix(words.leading_bytes(words.starts[longer], length))))
+        kinds.append((longer, mix(leading_bytes(words.data, words.starts[longer], length))))
     return [(which, (hashes >> _ROW_BITS + 1).view(np.int64)) for which, hashes in kinds]
 
 

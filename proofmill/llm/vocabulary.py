@@ -1,4 +1,4 @@
-"""Tokenizer files, and a memo that lets a task encode each distinct word once."""
+"""Tokenizer files, and a memo that lets a task encode frequent words once."""
 
 import os
 from collections.abc import Callable
@@ -7,14 +7,17 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 
-from proofmill.llm.batches import unpack
+from proofmill.llm.batches import bounds_of, enumerate_runs, unpack
+from proofmill.llm.words import byte_ranges, leading_bytes, mix
 
-ENCODING_SLICE_BYTES = 4 << 20
-"""Encoders take larger slices than other kernels, because each call indexes the memo anew."""
+ENCODING_SLICE_BYTES = 2 << 20
+"""Encoders take larger slices than other kernels, because merging has a fixed cost per call."""
 
 LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 """The letters of Latin-1, on whose class, case and normal form all versions of Unicode agree."""
 
+_SLOT_WORD, _SLOT_IDS, _COUNT = 15, 7, 8
+
 
 def _byte_names() -> list[str]:
     spare = map(chr, count(256))
@@ -31,21 +34,50 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordMemo:
-    """The token ids of at most `size` words. When full it keeps the half that it met first: the frequent words."""
-
-    def __init__(self, size: int = 500_000, max_bytes: int = 32 << 20):
-        self._size, self._max_bytes = size, max_bytes
-        self._words = self._ids = pa.array([], pa.binary())
-
-    def encode(self, words: pa.Array, encode_new: Callable[[pa.Array], pa.Array]) -> tuple[np.ndarray, np.ndarray]:
-        """The flat ids of binary `words` and each word's bounds. `encode_new` gives packed 32-bit ids per word."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        if len(coded.dictionary) > known:
-            self._ids = pa.concat_arrays([self._ids, encode_new(coded.dictionary[known:])])
-            self._words = coded.dictionary
-        encoded = unpack(self._ids.take(coded.indices[known:]), np.int32)
-        while len(self._words) > self._size or self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            kept = len(self._words) // 2
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
-        return encoded
+    """A table of fixed size with the token ids of recent words. A newcomer replaces whatever holds its slot.
+
+    A slot has 32 bytes: a word of up to 15 bytes with its length, then up to seven 16-bit ids with their number.
+    Words compare by their bytes, so a hit is never wrong. What does not fit a slot is encoded once per call.
+    """
+
+    def __init__(self, slot_bits: int = 20):
+        self._slot_bits, self._table = slot_bits, None
+
+    def __getstate__(self) -> dict:
+        return {**vars(self), "_table": None}
+
+    def encode(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, encode_new: Callable[[pa.Array], pa.Array]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The flat ids of the words `data[starts[i]:ends[i]]`, and each word's bounds among them.
+
+        `encode_new` turns distinct binary words into packed 32-bit ids.
+        """
+        if self._table is None:
+            self._table = np.zeros((1 << self._slot_bits, 4), np.uint64)
+        data, lengths = np.pad(data, (0, 16)), np.minimum(ends - starts, _SLOT_WORD + 1)
+        head = leading_bytes(data, starts, lengths)
+        tail = leading_bytes(data, starts + 8, np.clip(lengths - 8, 0, 7)) | lengths.view(np.uint64) << 56
+        slots = (mix(head + mix(tail)) >> 64 - self._slot_bits).view(np.int64)
+        rows = self._table.take(slots, axis=0)
+        missed = np.flatnonzero((rows[:, 0] != head) | (rows[:, 1] != tail))
+
+        coded = byte_ranges(data, starts[missed], ends[missed]).dictionary_encode()
+        new_ids, new_bounds = unpack(encode_new(coded.dictionary).take(coded.indices), np.int32)
+        word, place = enumerate_runs(new_counts := np.diff(new_bounds))
+
+        known = rows.view(np.uint16)
+        counts = known[:, _COUNT].astype(np.int64)
+        counts[missed] = new_counts
+        bounds = bounds_of(counts)
+        firsts = np.arange(len(rows)) * known.shape[1] + _COUNT + 1
+        ids = known.take(np.arange(bounds[-1]) + np.repeat(firsts - bounds[:-1], counts), mode="clip").astype(np.int32)
+        ids[bounds[missed][word] + place] = new_ids
+
+        fits = (lengths[missed] <= _SLOT_WORD) & (new_counts <= _SLOT_IDS)
+        fits[word[new_ids >= 1 << 16]] = False
+        entries = np.zeros((len(missed), 4), np.uint64)
+        entries[:, 0], entries[:, 1], entries.view(np.uint16)[:, _COUNT] = head[missed], tail[missed], new_counts
+        entries.view(np.uint16)[word, _COUNT + 1 + place % _SLOT_IDS] = new_ids
+        self._table[slots[missed[fits]]] = entries[fits]
+        return ids, bounds

@@ -1,4 +1,4 @@
-"""A `tokenizers` file with word ends, applied to each distinct word once."""
+"""A `tokenizers` file with word ends, applied word by word."""
 
 import json
 
@@ -41,7 +41,7 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids of texts without nulls, and each text's bounds among them."""
         words = Words(texts)
-        ids, word_bounds = self._memo.encode(words.values(), self._encode_words)
+        ids, word_bounds = self._memo.encode(words.data, words.starts, words.ends, self._encode_words)
         return ids, word_bounds[words.bounds]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:

@@ -22,6 +22,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def leading_bytes(data: np.ndarray, starts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    """Up to eight bytes from each start, as one integer. The data must go on for eight bytes after the last start."""
+    unaligned = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return unaligned[starts] & _LOW_BYTES.take(counts, mode="clip")
+
+
+def byte_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Ascending ranges that do not overlap, as binary values."""
+    gaps_and_ranges = pack(data, np.append(0, np.column_stack((starts, ends))))
+    return gaps_and_ranges.take(np.arange(1, len(gaps_and_ranges), 2))
+
+
 class Words:
     """The runs of bytes between separators, which must include the space.
 
@@ -35,8 +47,8 @@ class Words:
         self.text_bounds = bounds + np.arange(len(bounds))
         in_word = bytes(code not in separators for code in range(256))
         self._inside = np.frombuffer(self.data.tobytes().translate(in_word), bool)
-        self._edges = np.flatnonzero(self._inside[1:] != self._inside[:-1]) + 1
-        self.starts, self.ends = self._edges[0::2].copy(), self._edges[1::2].copy()
+        edges = np.flatnonzero(self._inside[1:] != self._inside[:-1]) + 1
+        self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
         self.bounds = np.searchsorted(self.starts, self.text_bounds)
         self.counts = np.diff(self.bounds)
 
@@ -49,8 +61,7 @@ class Words:
 
     def values(self) -> pa.Array:
         """The words as binary values."""
-        gaps_and_words = pack(self.data, np.concatenate(([0], self._edges)))
-        return gaps_and_words.take(np.arange(1, len(gaps_and_words), 2))
+        return byte_ranges(self.data, self.starts, self.ends)
 
     def spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all words with one space before each, and each text's bounds among them."""
@@ -59,18 +70,13 @@ class Words:
         spaced[spaces[:-1]] = ord(" ")
         return spaced, spaces[self.bounds]
 
-    def leading_bytes(self, starts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
-        """Up to eight bytes from each start, as one integer."""
-        unaligned = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        return unaligned[starts] & _LOW_BYTES[np.minimum(counts, 8)]
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every whole word."""
         lengths = self.ends - self.starts
-        hashes = mix(self.leading_bytes(self.starts, lengths) + lengths.view(np.uint64) * np.uint64(_BASE))
+        hashes = mix(leading_bytes(self.data, self.starts, lengths) + lengths.view(np.uint64) * np.uint64(_BASE))
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD, 8):
-            following = self.leading_bytes(self.starts[longer] + done, lengths[longer] - done)
+            following = leading_bytes(self.data, self.starts[longer] + done, lengths[longer] - done)
             hashes[longer] = mix(hashes[longer] ^ following)
             longer = longer[lengths[longer] > done + 8]
         hashes[longer] = [xxhash.xxh3_64_intdigest(self.data[self.starts[at] : self.ends[at]]) for at in longer]
