@@ -11,7 +11,12 @@ _INFLATING_ROWS = 32
 
 
 def kernel_column(
-    kernel: Callable[..., pa.Array], returns: str | pa.DataType, argument: str, inflates: bool = False, **options
+    kernel: Callable[..., pa.Array],
+    returns: str | pa.DataType,
+    argument: str,
+    inflates: bool = False,
+    deferrable: bool = False,
+    **options,
 ) -> Column:
     """Apply `kernel(batch, **options)` to an expression, one Arrow batch at a time.
 
@@ -19,7 +24,7 @@ def kernel_column(
     bytes, therefore gets a few rows at a time.
 
     Kernels are declared non-deterministic only so that Spark does not run them a second time for a
-    filter on their result.
+    filter on their result. A `deferrable` one is not, so that later filters on other columns spare it rows.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -30,4 +35,5 @@ def kernel_column(
 
     apply.__name__ = kernel.__name__
     result_type = returns if isinstance(returns, str) else from_arrow_type(returns)
-    return F.arrow_udf(apply, result_type).asNondeterministic()(F.expr(argument))
+    function = F.arrow_udf(apply, result_type)
+    return (function if deferrable else function.asNondeterministic())(F.expr(argument))

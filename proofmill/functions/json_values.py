@@ -9,6 +9,7 @@ from collections.abc import Iterable, Sequence
 from proofmill.functions.sql import let, quoted, struct_of
 
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 
 def parsed(text: str, schema: str) -> str:
@@ -31,22 +32,36 @@ def opens_object(text: str) -> str:
     return rf"coalesce({text} RLIKE r'\A[ \t\r\n]*\{{', false)"
 
 
-def fields(text: str, names: Iterable[str]) -> str:
-    """A struct of the named top-level fields as variants. A repeated key keeps its last value."""
-    return parsed(text, ", ".join(f"`{name}` variant" for name in names))
+def hollowed(text: str) -> str:
+    """The JSON with its string values emptied. Read as text, it tells a string from whatever that string holds."""
+    key_or_value = quoted(rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")')
+    return f"regexp_replace({text}, {key_or_value}, '$1$2$3')"
 
 
-def object_elements(text: str) -> str:
-    """The elements of a JSON array as JSON text, null for those that are no object.
+def variant_safe(text: str) -> str:
+    """A JSON object in which a stand-in of the same type replaces every value that repeats a key inside.
 
-    The string reading loses an element's quotes, so the variant reading tells an object from a
-    string that merely holds one. That reading refuses repeated keys and then has no say.
+    Variants refuse such a value. Spark would then skip the field as if it were absent, and could take the rest of
+    the value for further fields. The stand-in is present, and fits no reader.
     """
-    is_object = f"{opens_object('element')} AND NOT schema_of_variant(typed) <=> 'STRING'"
-    return (
-        f"zip_with({parsed(text, 'array<string>')}, coalesce({parsed(text, 'array<variant>')}, array()), "
-        f"(element, typed) -> if({is_object}, element, NULL))"
-    )
+    written, shapes = (parsed(source, "map<string, string>") for source in (text, hollowed(text)))
+    value = """CASE WHEN shape = '' THEN to_json(CAST(entry.value AS VARIANT)) WHEN shape IS NULL THEN 'null'
+        WHEN try_parse_json(entry.value) IS NOT NULL THEN entry.value
+        WHEN startswith(shape, '[') THEN '[{}]' ELSE '{}' END"""
+    member = f"concat(to_json(CAST(entry.key AS VARIANT)), ':', {value})"
+    members = f"zip_with(map_entries({written}), map_values({shapes}), (entry, shape) -> {member})"
+    return f"if(try_parse_json({text}) IS NULL, concat('{{', array_join({members}, ','), '}}'), {text})"
+
+
+def fields(text: str, names: Iterable[str]) -> str:
+    """A struct of the named top-level fields as variants. A repeated key keeps its last value."""
+    return parsed(variant_safe(text), ", ".join(f"`{name}` variant" for name in names))
+
+
+def with_numbers_as_text(text: str, names: Iterable[str]) -> str:
+    """The JSON with numbers under the named keys quoted, so that reading them as text keeps their spelling."""
+    number_after_key = quoted(rf'("(?:{"|".join(names)})"\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)')
+    return f"""regexp_replace({text}, {number_after_key}, '$1"$2"')"""
 
 
 def as_boolean(value: str) -> str:

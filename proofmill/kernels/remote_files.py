@@ -41,6 +41,13 @@ def _get(url: str, limit: int, offset: int | None = None) -> bytes | None:
         raise
 
 
+def files_exist(names: pa.Array, root: str) -> pa.Array:
+    """Whether each name under `root` is a file."""
+    filesystem, folder = _resolve(root)
+    found = filesystem.get_file_info([f"{folder.rstrip('/')}/{name}" for name in names.to_pylist()])
+    return pa.array([info.is_file for info in found], pa.bool_())
+
+
 def read_ranges(ranges: pa.StructArray, root: str) -> pa.Array:
     """The bytes of each (name, offset, length) under `root`, or fewer if it passes the file's end.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from proofmill.functions.json_values import as_number, as_string, is_json, object_elements, parsed
+from proofmill.functions.json_values import hollowed, is_json, parsed, with_numbers_as_text
 from proofmill.functions.sql import evaluate_once, exprs, first_match, let, quoted, struct_of
 from proofmill.functions.text import blank, matches
 from proofmill.operators.claims import TRUSTED_BUCKET
@@ -12,23 +12,26 @@ from proofmill.sources.objects import in_bucket
 _TEXT_FIELDS = ("role", "media_type", "bucket", "object_key", "annotation_key")
 
 
-def _file_order(value: str) -> str:
+def _file_order(text: str, is_string: str) -> str:
     """A JSON number, rounded, or a string of digits; null for anything else or beyond 32 bits."""
-    digits = as_string(value)
-    spelled = f"if({matches(digits, '[0-9]+')}, try_cast({digits} AS INT), NULL)"
-    return f"coalesce(try_cast(round({as_number(value)}) AS INT), {spelled})"
+    return f"""CASE WHEN {matches(text, '[0-9]+')} THEN try_cast({text} AS INT)
+        WHEN NOT {is_string} THEN try_cast(round(try_cast({text} AS DOUBLE)) AS INT) END"""
 
 
 def _with_material_list(claims: DataFrame) -> DataFrame:
-    """Elements are parsed one by one, so that a malformed one cannot harm its neighbours."""
-    schema = f"file_id string, file_order variant, {' string, '.join(_TEXT_FIELDS)} string"
-    elements = f"transform({object_elements('materials_json')}, element -> {parsed('element', schema)})"
-    material = struct_of(
+    """Elements are parsed and typed one by one, so that a malformed one cannot harm its neighbours."""
+    schema = ", ".join(f"{name} string" for name in ("file_id", "file_order", *_TEXT_FIELDS))
+    elements, shapes = (
+        parsed(text, "array<string>")
+        for text in (with_numbers_as_text("materials_json", ("file_id", *_TEXT_FIELDS)), hollowed("materials_json"))
+    )
+    typed = struct_of(
         file_id="raw.file_id",
-        file_order=_file_order("raw.file_order"),
+        file_order=_file_order("raw.file_order", f"{parsed('shape', 'file_order string')}.file_order = ''"),
         **{name: f"raw.{name}" for name in _TEXT_FIELDS},
     )
-    materials = f"if({is_json('materials_json')}, transform({elements}, raw -> {material}), NULL)"
+    material = let("raw", parsed("if(startswith(shape, '{'), element, NULL)", schema), typed)
+    materials = f"if({is_json('materials_json')}, zip_with({elements}, {shapes}, (element, shape) -> {material}), NULL)"
     return evaluate_once(spread(claims, "claim_id"), materials=materials)
 
 
@@ -83,10 +86,9 @@ def screen_locators(claims: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFram
     )
 
 
-def claim_objects(objects: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
-    """The objects at places that a valid locator can name; nothing else is ever hashed or decoded."""
-    under_claims = in_bucket(objects, bucket).where("startswith(object_key, 'claims/')")
-    return under_claims.where("object_key LIKE ANY ('%/photos/%.jpg', '%/documents/%.png')")
+def located_objects(objects: DataFrame, materials: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
+    """The objects at the screened materials' valid locators; nothing else is ever hashed or decoded."""
+    return in_bucket(objects, bucket, only=materials.where("locator_valid").select("object_key"))
 
 
 def probe_materials(materials: DataFrame, stored: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def probe_materials(materials: DataFrame, stored: DataFrame) -> DataFrame:
 
 def intake_states(claims: DataFrame, objects: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
     """Per claim, whether its packet is complete, decided by locators and presence alone."""
-    materials = probe_materials(screen_locators(claims, bucket), claim_objects(objects, bucket))
+    materials = probe_materials(screen_locators(claims, bucket), in_bucket(objects, bucket))
     counts = materials.groupBy("claim_id").agg(
         *exprs(
             "count(*) AS material_count",

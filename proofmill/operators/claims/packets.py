@@ -8,12 +8,13 @@ from proofmill.functions.sql import all_matches, evaluate_once, exprs, quoted
 from proofmill.functions.text import blank, trimmed
 from proofmill.kernels.pixels import Decoder, decode_grey
 from proofmill.operators.claims import TRUSTED_BUCKET
-from proofmill.operators.claims.materials import claim_objects, screen_locators, probe_materials
+from proofmill.operators.claims.materials import located_objects, probe_materials, screen_locators
 from proofmill.operators.distribution import lookup
 from proofmill.operators.inference.forms import FORM_LABELS, form_fields
 from proofmill.operators.inference.ocr import ocr_documents
 from proofmill.operators.inference.prompts import assessment_prompt
 from proofmill.operators.photos import UsabilityRules, photo_usability
+from proofmill.scratch import materialize
 
 PACKET_COUNTS = {
     "material_count": "true",
@@ -78,10 +79,11 @@ def material_facts(
     A packet is usable when it has both kinds of file and every material is valid, present and
     usable. Each photo is decoded once, where it is stored.
     """
-    images = claim_objects(objects, rules.bucket).selectExpr(
+    screened = materialize(screen_locators(claims, rules.bucket), "locators")
+    images = located_objects(objects, screened, rules.bucket).selectExpr(
         "object_key", "sha256", "if(endswith(object_key, '.jpg'), content, NULL) AS content"
     )
-    materials = probe_materials(screen_locators(claims, rules.bucket), photo_usability(images, rules.photos, decoder))
+    materials = probe_materials(screened, photo_usability(images, rules.photos, decoder))
     identity = "file_order, file_id, object_key, object_sha256 AS sha256"
     photo = f"""struct({identity},
         struct(readable, brightness, contrast, sharpness, quality_score, quality_reasons, photo_usable) AS quality)"""

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from proofmill.functions.arrow import kernel_column
 from proofmill.functions.sql import quoted
 from proofmill.functions.text import blank, escapes_root
-from proofmill.kernels.remote_files import read_ranges
+from proofmill.kernels.remote_files import files_exist, read_ranges
 from proofmill.operators.distribution import shuffle_partitions
-from proofmill.scratch import materialize
+from proofmill.scratch import materialize, materialize_measured
 from proofmill.sources.files import Source, format_of, read_table
 from proofmill.sources.filesystem import SharedPath
 from proofmill.sources.tables import STORED_OBJECTS
 
+BROADCAST_KEY_BYTES = 64 << 20
+
 
 def is_object_table(store: Source) -> bool:
     return isinstance(store, DataFrame) or format_of(store) == "parquet"
@@ -23,28 +25,22 @@ def is_object_table(store: Source) -> bool:
 def open_objects(spark: SparkSession, store: Source, wanted: DataFrame) -> DataFrame:
     """The objects of a store, including at least those at the `wanted` (bucket, object_key) pairs.
 
-    From a folder only the wanted files are read, once each, so it is never listed. A locator that
-    leads out of its bucket counts as absent.
+    A folder is never listed or copied: the wanted files are probed now, and each is read by the task
+    that uses its `content`. A locator that leads out of its bucket counts as absent.
     """
     if is_object_table(store):
         return read_table(spark, store, STORED_OBJECTS)
-    name = "concat(bucket, '/', object_key)"
+    name, root = "concat(bucket, '/', object_key)", SharedPath(spark, store).uri
     unsafe = f"{blank('bucket', 'object_key')} OR {escapes_root('object_key')} OR {escapes_root('bucket')}"
-    content = kernel_column(
-        read_ranges,
-        "binary",
-        f"struct({name} AS name, 0 AS offset, int(NULL) AS length)",
-        inflates=True,
-        root=SharedPath(spark, store).uri,
-    )
-    objects = (
-        wanted.select("object_key", "bucket")
-        .where(f"NOT ({unsafe} OR contains({name}, char(0)))")
-        .repartition(shuffle_partitions(wanted), "bucket", "object_key")
-        .distinct()
-        .withColumn("content", content)
-    )
-    return materialize(objects.where("content IS NOT NULL"), "objects")
+
+    def dealt(locators: DataFrame) -> DataFrame:
+        return locators.repartition(shuffle_partitions(wanted), "bucket", "object_key")
+
+    safe = dealt(wanted.select("object_key", "bucket").where(f"NOT ({unsafe} OR contains({name}, char(0)))"))
+    present = materialize(safe.distinct().where(kernel_column(files_exist, "boolean", name, root=root)), "locators")
+    whole_file = f"struct({name} AS name, 0 AS offset, int(NULL) AS length)"
+    content = kernel_column(read_ranges, "binary", whole_file, inflates=True, deferrable=True, root=root)
+    return dealt(present).withColumn("content", content)
 
 
 def never_broadcast(files: DataFrame) -> DataFrame:
@@ -52,11 +48,17 @@ def never_broadcast(files: DataFrame) -> DataFrame:
     return files.hint("merge")
 
 
-def in_bucket(objects: DataFrame, bucket: str) -> DataFrame:
+def in_bucket(
+    objects: DataFrame, bucket: str, only: DataFrame | None = None, broadcast_bytes: int = BROADCAST_KEY_BYTES
+) -> DataFrame:
     """One bucket's `object_key` and `content`, with `sha256` and `byte_size` taken at the scan.
 
-    A join that does not use `content` therefore shuffles no file bytes.
+    A join that does not use `content` therefore shuffles no file bytes. With `only`, just the objects at
+    its keys are hashed and returned, with its other columns. Keys that measure at most `broadcast_bytes`
+    filter at the scan; more are joined by a shuffle.
     """
-    return objects.where(f"bucket = {quoted(bucket)}").selectExpr(
-        "object_key", "content", "sha2(content, 256) AS sha256", "bigint(length(content)) AS byte_size"
-    )
+    objects = objects.where(f"bucket = {quoted(bucket)}").select("object_key", "content")
+    if only is not None:
+        keys, size = materialize_measured(only.distinct(), "object-keys", "sum(octet_length(object_key) + 64)")
+        objects = objects.join(keys.hint("broadcast" if size <= broadcast_bytes else "merge"), "object_key")
+    return objects.selectExpr("*", "sha2(content, 256) AS sha256", "bigint(length(content)) AS byte_size")

@@ -26,7 +26,12 @@ from tests.models.common import (
 FLAGS = ("vehicle_visible", "target_vehicle_clear", "damage_visible")
 SEVERITIES = ("total_loss", "severe", "moderate", "minor", "none", "unknown")
 FORM_FIELDS = ("claim_number", "claimant_name", "loss_date")
-_LIMITATIONS = {"blur", "occlusion", "low_resolution", "target_vehicle_unclear", "insufficient_view"} | {
+_LIMITATIONS = {
+    "blur",
+    "occlusion",
+    "low_resolution",
+    "target_vehicle_unclear",
+    "insufficient_view",
     "image_integrity_or_authenticity_concern",
     "conflicting_visual_cues",
 }
@@ -103,14 +108,25 @@ def document_fields(folder):
     return [scan | _form(scan["lines"]) for scan in ocr_documents(folder) if scan["bucket"] == "claim-files"]
 
 
+class _Members(dict):
+    """An object that remembers its members as written, repeated keys included."""
+
+    def __init__(self, written):
+        super().__init__(written)
+        self.written = written
+
+    def items(self):
+        return self.written
+
+
 def _loose_object(raw):
     lines = trim(raw).split("\n")
     if lines[0].startswith("```"):
         lines = lines[1:-1] if trim(lines[-1]).startswith("```") else lines[1:]
     text = trim("\n".join(lines))
-    value = loads(text)
+    value = loads(text, object_pairs_hook=_Members)
     if value is INVALID and "{" in text:
-        value = loads(text[text.index("{") : text.rfind("}") + 1])
+        value = loads(text[text.index("{") : text.rfind("}") + 1], object_pairs_hook=_Members)
     return value if isinstance(value, dict) else None
 
 

@@ -8,6 +8,7 @@ import json
 import random
 from collections import defaultdict
 from datetime import date
+from itertools import product
 
 import numpy as np
 
@@ -59,6 +60,7 @@ _WRAPPERS = (
         "%.0s{'confidence': 1}",
     ),
 )
+_REPEATING_VALUES = ('{"a":1,"a":2}', '[{"why":"blur","why":"dark"},5]', '{"x":{"a":1,"a":2},"confidence":1}')
 _NO_DAMAGE = dict(damage_visible=False, damaged_parts=[], damage_types=["None"], severity_hint="none")
 _DOUBTS = (
     dict(finding_determinate=False, evidence_limitations=["blur"]),
@@ -459,6 +461,30 @@ class _Builder:
                 for value in _JSON_VALUES:
                     self.calls("audit_fact", "loose", "F", b"", sound | {name: value})
 
+    def repeated_keys(self):
+        """Sound replies that end in a value with a repeated key, and materials beside such an element."""
+        sound = json.dumps(build.damage(vehicle=True)).removesuffix("}")
+        names = ("confidence", "uncertainty_reasons", "vehicle_visible", "extra")
+        for task, name, value in product(("damage_assessment", "damage_report"), names, _REPEATING_VALUES):
+            reply = f'{sound},"{name}":{value}}}'
+            self.add(
+                tables.MODEL_RESPONSES, build.call(f"{task} {name} {value}", task, "", "", b"", reply), repeats=False
+            )
+        disguised = json.dumps(json.dumps(build.material("CLM-KEYS", "disguised", 1)))
+        elements = [disguised, '{"file_id":"a","file_id":"b"}', '{"file_order":{"x":{"a":1,"a":2},"role":"inner"}}']
+        self.add(
+            tables.CLAIMS, build.claim("CLM-KEYS", []) | dict(materials_json=f"[{','.join(elements)}]"), repeats=False
+        )
+
+    def crowded_case(self):
+        """A case that holds a large share of all links, all about one fact."""
+        self.add(
+            tables.BUSINESS_CASES, dict(case_id="crowded", account_id="a", review_due_at="2025-12-31"), repeats=False
+        )
+        for number, link in enumerate(self.rows[tables.EVIDENCE_LINKS.name][:240]):
+            own = dict(record_id=f"crowd{number}", case_id="crowded", claim_key="size", claim_value=str(number % 70))
+            self.add(tables.EVIDENCE_LINKS, link | own, repeats=False)
+
     def tenders(self):
         for number in range(140):
             panel = [
@@ -527,6 +553,8 @@ def write_awkward_tables(folder, seed=1):
         builder.plain_claims,
         builder.loose_logs,
         builder.tenders,
+        builder.repeated_keys,
+        builder.crowded_case,
     ):
         part()
     for table in ALL_TABLES:
