@@ -3,3 +3,7 @@
 
 class DataQualityError(ValueError):
     """Data broke a rule that has to hold before anything is published."""
+
+
+class MissingDecoderError(RuntimeError):
+    """A sound image cannot be read because no decoder for its format is installed."""

@@ -4,6 +4,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import islice
 
 import pyarrow as pa
 
@@ -23,18 +24,22 @@ RESPONSE = pa.struct(
         "body": pa.binary(),
     }
 )
-_HEADER_ROOM = 1 << 20
+_STEP_BYTES = 1 << 20
 _EMPTY_LINE = re.compile(rb"\n\r?\n")
 
 
-def _records(data: bytes, keep: int) -> Iterator[tuple[bytes, int]]:
-    """The first `keep` bytes and the full size of each intact gzip member; the rest is never held."""
+def _records(data: bytes, body_bytes: int) -> Iterator[tuple[bytes, int]]:
+    """The start and the full size of each intact gzip member.
+
+    The start holds both blocks of headers, however long, and at least `body_bytes` more. The rest is never held.
+    """
     while data:
-        inflater = zlib.decompressobj(wbits=31)
-        start = inflater.decompress(data, keep)
-        size = len(start)
-        while not inflater.eof and (more := inflater.decompress(inflater.unconsumed_tail, keep)):
-            size += len(more)
+        inflater, start, size, wanted = zlib.decompressobj(wbits=31), b"", 0, None
+        while not inflater.eof and (more := inflater.decompress(data, max(len(start), _STEP_BYTES))):
+            data, size = inflater.unconsumed_tail, size + len(more)
+            if wanted is None or len(start) < wanted:
+                start += more
+                wanted = next((gap.end() + body_bytes for gap in islice(_EMPTY_LINE.finditer(start), 1, 2)), None)
         if not inflater.eof:
             return
         yield start, size
@@ -50,7 +55,7 @@ def _headers(record: bytes, start: int, end: int) -> tuple[dict[str, str], int]:
 
 
 def _first_response(data: bytes, max_body_bytes: int) -> tuple | None:
-    for record, size in _records(data, max_body_bytes + _HEADER_ROOM):
+    for record, size in _records(data, max_body_bytes):
         warc, block = _headers(record, 0, size)
         length = warc.get("content-length", "")
         if not (record.startswith(b"WARC/") and length.isdecimal() and (end := block + int(length)) <= size):

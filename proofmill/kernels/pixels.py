@@ -2,77 +2,37 @@
 
 import io
 import math
-import struct
-import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+from proofmill.errors import MissingDecoderError
+from proofmill.kernels import image_files
+
 Decoder = Callable[[bytes, bool], np.ndarray]
 """Turns file bytes into a 2-D uint8 array of grey values, or raises ValueError saying why not.
 
 The flag says whether to turn the image upright by its orientation tag.
 """
 
-_PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-_PLAIN_GREY = b"\x08\x00\x00\x00\x00"
-_MAX_PIXELS = 180_000_000
-
 # Few enough rows to stay in the processor's cache, and for their sums to fit narrow integers.
 _STRIP_ROWS = 128
 
 
-def _undo_prediction(row: np.ndarray, above: list[int], method: int) -> None:
-    """PNG's Average and Paeth filters, where every pixel needs the one before it."""
-    values, left, corner = row.tolist(), 0, 0
-    for column, up in enumerate(above):
-        estimate = left + up - corner
-        guess = (left + up) // 2 if method == 3 else min(left, up, corner, key=lambda near: abs(estimate - near))
-        values[column] = left = (values[column] + guess) & 0xFF
-        corner = up
-    row[:] = values
-
-
-def _grey_png(content: bytes) -> np.ndarray:
-    width, height = struct.unpack_from(">II", content, 16)
-    if not 0 < width * height <= _MAX_PIXELS:
-        raise ValueError("the image is empty or too large")
-    position, name, compressed = 8, b"", []
-    while name != b"IEND":
-        size, name = struct.unpack_from(">I4s", content, position)
-        chunk = content[position + 4 : position + 8 + size]
-        if struct.unpack_from(">I", content, position + 8 + size) != (zlib.crc32(chunk),):
-            raise ValueError("a checksum is wrong")
-        compressed += [chunk[4:]] if name == b"IDAT" else []
-        position += 12 + size
-    raw = zlib.decompressobj().decompress(b"".join(compressed), height * (width + 1))
-    lines = np.frombuffer(raw, np.uint8).reshape(height, width + 1)
-    methods, pixels = lines[:, 0], lines[:, 1:].copy()
-    if methods.max() > 4:
-        raise ValueError("a row has an unknown filter")
-    pixels[methods == 1] = pixels[methods == 1].cumsum(axis=1, dtype=np.uint8)
-    above = np.zeros(width, np.uint8)
-    for method, row in zip(methods.tolist(), pixels):
-        if method == 2:
-            row += above
-        elif method > 2:
-            _undo_prediction(row, above.tolist(), method)
-        above = row
-    return pixels
-
-
 def decode_grey(content: bytes, upright: bool = False) -> np.ndarray:
-    """Read 8-bit grey PNG directly, and any other format through Pillow if that is installed."""
-    if content.startswith(_PNG_SIGNATURE) and content[24:29] == _PLAIN_GREY:
-        try:
-            return _grey_png(content)
-        except (struct.error, zlib.error) as error:
-            raise ValueError("the image is truncated or corrupt") from error
+    """Read 8-bit grey PNG directly, and any other format through Pillow.
+
+    Without Pillow, a well-formed JPEG or PNG stops the run: the fault is the installation's, not the photo's.
+    """
+    if image_files.is_grey_png(content):
+        return np.concatenate(list(image_files.grey_png_strips(content)))
     try:
         from PIL import Image, ImageOps
     except ImportError:
-        raise ValueError("not an 8-bit grey PNG, and Pillow is not installed") from None
+        if image_files.is_well_formed(content):
+            raise MissingDecoderError("install Pillow, or pass a decoder, for images other than grey PNG") from None
+        raise ValueError("the file is truncated or no image") from None
     try:
         image = Image.open(io.BytesIO(content))
         return np.asarray((ImageOps.exif_transpose(image) if upright else image).convert("L"))
@@ -80,63 +40,99 @@ def decode_grey(content: bytes, upright: bool = False) -> np.ndarray:
         raise ValueError(str(error)) from error
 
 
-def _strips(pixels: np.ndarray, overlap: int = 0) -> Iterator[np.ndarray]:
-    return (pixels[top : top + _STRIP_ROWS + overlap] for top in range(0, len(pixels) - overlap, _STRIP_ROWS))
+def read_strips(content: bytes, decoder: Decoder, upright: bool) -> tuple[tuple[int, int], Iterator[np.ndarray]]:
+    """An image's height and width, and its rows a few at a time. The default decoder never holds a grey PNG whole."""
+    if decoder is decode_grey and image_files.is_grey_png(content):
+        shape, parts = image_files.png_shape(content), image_files.grey_png_strips(content)
+    else:
+        shape, parts = (whole := decoder(content, upright)).shape, [whole]
+    return shape, (part[top : top + _STRIP_ROWS] for part in parts for top in range(0, len(part), _STRIP_ROWS))
 
 
-def _mean_and_variance(strips: Iterable[np.ndarray], wide_enough: type) -> tuple[float, float]:
+class _Moments:
     """Sums are taken in integers, so a value that lies exactly on a threshold stays on it."""
+
     count = total = squares = 0
-    for strip in strips:
-        values = strip.astype(wide_enough)
-        count += values.size
-        total += int(values.sum(axis=0, dtype=wide_enough).sum())
-        squares += int(np.square(values, out=values).sum(axis=0, dtype=np.int32).sum())
-    return (total / count, (count * squares - total * total) / count**2) if count else (0.0, 0.0)
+
+    def add(self, values: np.ndarray) -> None:
+        self.count += values.size
+        self.total += int(values.sum(axis=0, dtype=values.dtype).sum())
+        self.squares += int(np.square(values, out=values).sum(axis=0, dtype=np.int32).sum())
+
+    def variance(self) -> float:
+        return (self.count * self.squares - self.total**2) / max(self.count, 1) ** 2
+
+
+class _Measure:
+    """A statistic that is fed each strip, alone and joined to the up to two rows above it."""
+
+    def __init__(self, shape: tuple[int, int]):
+        self._shape, self._moments = shape, _Moments()
 
 
-def _laplacian(strip: np.ndarray) -> np.ndarray:
-    grey = strip.astype(np.int16)
-    response = grey[1:-1, 1:-1] * -4
-    for neighbour in (grey[:-2, 1:-1], grey[2:, 1:-1], grey[1:-1, :-2], grey[1:-1, 2:]):
-        response += neighbour
-    return response
+class _Exposure(_Measure):
+    def add(self, strip: np.ndarray, joined: np.ndarray) -> None:
+        self._moments.add(strip.astype(np.uint16))
 
+    def result(self) -> dict[str, float]:
+        return {"mean": self._moments.total / self._moments.count, "deviation": math.sqrt(self._moments.variance())}
 
-def _laplacian_variance(pixels: np.ndarray) -> float:
-    return _mean_and_variance(map(_laplacian, _strips(pixels, overlap=2)), np.int32)[1]
 
+class _LaplacianVariance(_Measure):
+    def add(self, strip: np.ndarray, joined: np.ndarray) -> None:
+        grey = joined.astype(np.int16)
+        response = grey[1:-1, 1:-1] * -4
+        for neighbour in (grey[:-2, 1:-1], grey[2:, 1:-1], grey[1:-1, :-2], grey[1:-1, 2:]):
+            response += neighbour
+        self._moments.add(response.astype(np.int32))
 
-def _neighbour_difference(pixels: np.ndarray) -> float:
-    means = []
-    for one, other in ((pixels[1:], pixels[:-1]), (pixels[:, 1:], pixels[:, :-1])):
-        gaps = np.maximum(one, other) - np.minimum(one, other)
-        means.append(int(gaps.sum(axis=0, dtype=np.uint32).sum()) / max(gaps.size, 1))
-    return sum(means) / 2
+    def result(self) -> float:
+        return self._moments.variance()
 
 
-def _average_hash(pixels: np.ndarray) -> str | None:
+def _total_gap(one: np.ndarray, other: np.ndarray) -> int:
+    return int((np.maximum(one, other) - np.minimum(one, other)).sum(axis=0, dtype=np.uint16).sum())
+
+
+class _NeighbourDifference(_Measure):
+    _down = _across = 0
+
+    def add(self, strip: np.ndarray, joined: np.ndarray) -> None:
+        rows = joined[-len(strip) - 1 :]
+        self._down += _total_gap(rows[1:], rows[:-1])
+        self._across += _total_gap(strip[:, 1:], strip[:, :-1])
+
+    def result(self) -> float:
+        height, width = self._shape
+        return (self._down / max((height - 1) * width, 1) + self._across / max(height * (width - 1), 1)) / 2
+
+
+class _AverageHash:
     """One bit per cell of an 8 by 8 grid. Cell means are compared over a common denominator."""
-    if min(pixels.shape) < 8:
-        return None
-    rows, columns = (-(-np.arange(9) * side // 8) for side in pixels.shape)
-    strips = np.array([strip.sum(axis=0, dtype=np.uint32) for strip in np.split(pixels, rows[1:-1])])
-    sums = np.add.reduceat(strips, columns[:-1], axis=1, dtype=np.int64)
-    areas = np.outer(np.diff(rows), np.diff(columns))
-    scaled = sums * (np.lcm.reduce(areas.ravel()) // areas)
-    return np.packbits(64 * scaled >= scaled.sum()).tobytes().hex()
 
+    def __init__(self, shape: tuple[int, int]):
+        self._rows, self._columns = (-(-np.arange(9) * side // 8) for side in shape)
+        self._sums, self._top, self._fits = np.zeros((8, 8), np.int64), 0, min(shape) >= 8
 
-def _exposure(pixels: np.ndarray) -> dict[str, float]:
-    mean, variance = _mean_and_variance(_strips(pixels), np.uint16)
-    return {"mean": mean, "deviation": math.sqrt(variance)}
+    def add(self, strip: np.ndarray, joined: np.ndarray) -> None:
+        for band, rows in enumerate(np.split(strip, np.maximum(self._rows[1:-1] - self._top, 0))):
+            if self._fits and len(rows):
+                self._sums[band] += np.add.reduceat(rows.sum(axis=0, dtype=np.uint16), self._columns[:-1], dtype=int)
+        self._top += len(strip)
+
+    def result(self) -> str | None:
+        if not self._fits:
+            return None
+        areas = np.outer(np.diff(self._rows), np.diff(self._columns)).astype(object)
+        scaled = self._sums.astype(object) * (math.lcm(*areas.flat) // areas)
+        return np.packbits(64 * scaled >= scaled.sum()).tobytes().hex()
 
 
 _EXTRAS = {
-    "exposure": _exposure,
-    "blur_score": _laplacian_variance,
-    "sharpness": _neighbour_difference,
-    "perceptual_hash": _average_hash,
+    "exposure": _Exposure,
+    "blur_score": _LaplacianVariance,
+    "sharpness": _NeighbourDifference,
+    "perceptual_hash": _AverageHash,
 }
 MEASURES = pa.struct(
     {
@@ -151,17 +147,22 @@ MEASURES = pa.struct(
 )
 
 
+def _measure(shape: tuple[int, int], strips: Iterator[np.ndarray], extras: Sequence[str]) -> dict:
+    measures, joined = {name: _EXTRAS[name](shape) for name in extras}, np.empty((0, shape[1]), np.uint8)
+    for strip in strips:
+        joined = np.concatenate((joined[-2:], strip))
+        for measure in measures.values():
+            measure.add(strip, joined)
+    return {"height": shape[0], "width": shape[1]} | {name: measure.result() for name, measure in measures.items()}
+
+
 def measure_images(contents: pa.Array, extras: Sequence[str], decoder: Decoder, upright: bool) -> pa.StructArray:
     """The size and the named extras of each image, or its `decode_error`."""
 
-    def measure(content: bytes | None) -> dict | None:
-        if content is None:
-            return None
+    def attempt(content: bytes | None) -> dict | None:
         try:
-            pixels = decoder(content, upright)
+            return None if content is None else _measure(*read_strips(content, decoder, upright), extras)
         except ValueError as error:
             return {"decode_error": str(error)}
-        height, width = pixels.shape
-        return {"width": width, "height": height} | {name: _EXTRAS[name](pixels) for name in extras}
 
-    return pa.array((measure(content.as_py()) for content in contents), MEASURES)
+    return pa.array((attempt(content.as_py()) for content in contents), MEASURES)

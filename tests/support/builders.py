@@ -50,7 +50,11 @@ def png(pixels, filters=(0, 1, 2)):
         + (grey[row + 1, 1:] - guesses[method][row]).astype(np.uint8).tobytes()
         for row in range(len(left))
     )
-    chunks = (b"IHDR" + struct.pack(">IIB4x", *left.shape[::-1], 8), b"IDAT" + zlib.compress(data, 1), b"IEND")
+    return png_file(*left.shape[::-1], zlib.compress(data, 1))
+
+
+def png_file(width, height, compressed_rows, colour_type=0):
+    chunks = (b"IHDR" + struct.pack(">IIBB3x", width, height, 8, colour_type), b"IDAT" + compressed_rows, b"IEND")
     return b"\x89PNG\r\n\x1a\n" + b"".join(
         struct.pack(">I", len(c) - 4) + c + struct.pack(">I", zlib.crc32(c)) for c in chunks
     )

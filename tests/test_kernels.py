@@ -3,15 +3,23 @@
 All pages, records and damaged files are made up for the tests.
 """
 
+import gzip
+import struct
+import sys
+import tracemalloc
+import zlib
+from xml.etree import ElementTree
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from proofmill.kernels import archives, markup, pixels, shingles
+from proofmill.errors import MissingDecoderError
+from proofmill.kernels import archives, image_files, markup, pixels, shingles
 from tests.models import dedup, photos
-from tests.support.builders import png, texture, warc_record
+from tests.support.builders import png, png_file, texture, warc_record
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
 texts = st.lists(st.none() | st.text() | st.text("ab Σé_.\n"), min_size=1, max_size=6)
@@ -57,6 +65,13 @@ def test_a_batch_without_any_token_has_zero_signatures_and_no_bands():
         ("<title>a<b>c</title>", ["a<b>c"]),
         ('<p>cut off<a href="x', ["cut off"]),
         ("<p>one<svg><path/></svg>two", ["one two"]),
+        ("<span>" * 520 + "<p>on<b>e", ["on e"]),
+        ("<p>in<table><td>it</table>", ["in it"]),
+        ("<!DOCTYPE html><p>out<table><td>it</table>", ["out"]),
+        ("<p><svg><![CDATA[a<b]]></svg><![CDATA[no]]>", ["a<b"]),
+        ("<div><template><template>no</template>never</template>yes</div>", ["yes"]),
+        ("<p>fine<![odd <", ["fine"]),
+        ("<p>R&D", ["R&D"]),
         ("<b><div>" * 5000 + "deep" + "</b>" * 5000, ["deep"]),
     ],
     ids=lambda value: value[:30] if isinstance(value, str) else "",
@@ -65,6 +80,12 @@ def test_text_lands_where_a_browser_would_put_it(html, expected):
     assert markup.page_texts(pa.array([html]), min_chars=3)[0]["texts"].as_py() == expected
 
 
+def test_a_callers_parser_builds_the_tree_instead():
+    page = "<html xmlns='urn:x'><title> T </title><p>own<div>inner</div>tail</p><script>hidden</script></html>"
+    found = markup.page_texts(pa.array([page, None]), min_chars=3, parser=ElementTree.fromstring).to_pylist()
+    assert found == [dict(title="T", texts=["own tail", "inner"]), dict(title="", texts=[])]
+
+
 _TAGS = "p b a code div li ul table tr td caption h1 svg title script select".split()
 
 
@@ -80,6 +101,7 @@ def test_no_tag_soup_fails_or_repeats_text(pieces):
 def test_grey_images_are_decoded_and_measured_exactly(height, width, filters):
     grey = np.random.default_rng(height).choice([0, 1, 7, 128, 254, 255], (height, width))
     assert np.array_equal(pixels.decode_grey(png(grey, filters)), grey)
+    assert np.array_equal(np.concatenate([*image_files.grey_png_strips(png(grey, filters), strip_pixels=150)]), grey)
     extras = ("exposure", "blur_score", "perceptual_hash", "sharpness")
     (measured,) = pixels.measure_images(pa.array([png(grey, filters)]), extras, pixels.decode_grey, True).to_pylist()
     expected = photos.quality(png(grey))
@@ -97,6 +119,37 @@ def test_every_truncation_and_corruption_of_an_image_is_undecodable():
             pixels.decode_grey(damaged)
 
 
+def test_a_huge_image_is_measured_in_bounded_memory():
+    side, packer = 13_500, zlib.compressobj(1)
+    rows = b"".join(packer.compress(b"\0" + bytes([row % 2 * 100]) * side) for row in range(side)) + packer.flush()
+    tracemalloc.start()
+    measured = pixels.measure_images(pa.array([png_file(side, side, rows)]), ["exposure"], pixels.decode_grey, True)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert measured[0]["exposure"].as_py() == dict(mean=50, deviation=50) and peak < side * side / 4
+
+
+def test_a_sound_image_without_a_decoder_stops_the_run_but_a_cut_one_is_flagged(monkeypatch):
+    monkeypatch.setitem(sys.modules, "PIL", None)
+    segments = b"".join(struct.pack(">HH4x", marker, 6) for marker in (0xFFDB, 0xFFC0, 0xFFDA))
+    jpeg = b"\xff\xd8" + segments + b"..\xff\xd9"
+    for content in (jpeg, png_file(1, 1, zlib.compress(bytes(4)), colour_type=2)):
+        with pytest.raises(MissingDecoderError):
+            pixels.measure_images(pa.array([content]), [], pixels.decode_grey, True)
+        cut = pixels.measure_images(
+            pa.array([content[:end] for end in range(len(content))]), [], pixels.decode_grey, True
+        )
+        assert all(cut.field("decode_error").to_pylist())
+
+
+@pytest.mark.parametrize("body_bytes", [5_000_000, 5_242_880])
+def test_huge_headers_take_nothing_from_the_body(body_bytes):
+    record = warc_record("http://a.test/", b"b" * body_bytes, "text/html; " + "h" * 1_500_000, Note="w" * 1_500_000)
+    assert len(gzip.decompress(record)) > body_bytes + 3_000_000
+    (found,) = archives.read_responses(pa.array([record]), 5_242_880).to_pylist()
+    assert (found["body_size"], len(found["body"])) == (body_bytes, body_bytes)
+
+
 def test_a_response_is_found_behind_other_records_and_never_in_a_cut_range():
     record = warc_record("http://a.test/", b"body\r\n\r\nmore")
     ranges = [warc_record("x", b"", Type="request") + record, record + b"junk", record[1:]]
