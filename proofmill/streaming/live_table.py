@@ -1,7 +1,9 @@
 """A Parquet table that a stream appends to or upserts, exactly once per batch."""
 
+import re
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +12,15 @@ from proofmill.sources.filesystem import SharedPath
 from proofmill.sources.journal import no_rows
 
 _DESCRIPTION = "table.json"
-_WHOLE = "-whole"
+_BATCH = re.compile(r"batch-(?P<last>\d+)(?:(?P<whole>-whole)|-since-(?P<first>\d+))?")
+
+
+class _Batches(NamedTuple):
+    """A folder, and the range of batches that it covers."""
+
+    name: str
+    first: int
+    last: int
 
 
 class LiveTable:
@@ -18,7 +28,8 @@ class LiveTable:
 
     With a `key`, a batch holds only the rows that changed and a reader takes each key's latest
     row. Every `compact_every` batches the whole table is written instead, so a read never merges
-    more folders than that. Without a key, batches are simply appended.
+    more folders than that. Without a key, batches are appended, and that many folders of one size are
+    merged into one of the next. Both the folders read and the rewrites of a row then grow logarithmically.
     """
 
     def __init__(self, folder: str, schema: str, key: Sequence[str] = (), compact_every: int = 32):
@@ -32,21 +43,31 @@ class LiveTable:
         """The table that a stream keeps in a folder, for a reader that knows nothing else about it."""
         return cls(folder, **(SharedPath(spark, folder) / _DESCRIPTION).read_json())
 
-    def _batches(self, spark: SparkSession) -> list[str]:
-        """The committed folders that a reader needs, oldest first."""
-        names = [name for name in SharedPath(spark, self.folder).names() if name.startswith("batch-")]
-        return names[max((at for at, name in enumerate(names) if name.endswith(_WHOLE)), default=0) :]
+    def _batches(self, spark: SparkSession) -> list[_Batches]:
+        """The committed folders that a reader needs, oldest first. A folder replaces the older ones that it covers."""
+        needed = []
+        for found in filter(None, map(_BATCH.fullmatch, SharedPath(spark, self.folder).names())):
+            first = 0 if found["whole"] else int(found["first"] or found["last"])
+            needed = [*(older for older in needed if older.last < first), _Batches(found[0], first, int(found["last"]))]
+        return needed
 
-    def _scan(self, spark: SparkSession, batches: Sequence[str]) -> DataFrame:
+    def _scan(self, spark: SparkSession, batches: Sequence[_Batches]) -> DataFrame:
         schema = f"{self.schema}, _batch bigint"
         if not batches:
             return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(*(f"{self.folder}/{name}" for name in batches))
+        return spark.read.schema(schema).parquet(*(f"{self.folder}/{batch.name}" for batch in batches))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         newest = exprs(f"max_by(struct({', '.join(versions.columns)}), _batch) AS row")
         return versions.groupBy(*self.key).agg(*newest).select("row.*")
 
+    def _tier_start(self, batch_id: int) -> int:
+        """The first batch of the largest tier that this batch completes."""
+        size = 1
+        while (batch_id + 1) % (larger := size * max(self.compact_every, 2)) == 0:
+            size = larger
+        return batch_id + 1 - size
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last committed batch."""
         batches = self._batches(spark)
@@ -57,15 +78,17 @@ class LiveTable:
         """Store one batch; fit to be passed to `foreachBatch`."""
         spark = changes.sparkSession
         name, earlier = f"batch-{batch_id:012d}", self._batches(spark)
-        if earlier and earlier[-1].removesuffix(_WHOLE) > name:
+        if earlier and earlier[-1].last > batch_id:
             raise RuntimeError(f"{self.folder} is ahead of the stream's checkpoint")
-        if earlier and earlier[-1].startswith(name):
+        if earlier and earlier[-1].last == batch_id:
             # The stream still has to run the batch in order to restore its own state.
             changes.write.format("noop").mode("append").save()
             return
         rows = changes.selectExpr("*", f"{batch_id}L AS _batch")
         if self.key and len(earlier) >= self.compact_every:
-            rows, name = self._latest(self._scan(spark, earlier).unionByName(rows)), name + _WHOLE
+            rows, name = self._latest(self._scan(spark, earlier).unionByName(rows)), f"{name}-whole"
+        elif not self.key and (merged := [older for older in earlier if older.first >= self._tier_start(batch_id)]):
+            rows, name = self._scan(spark, merged).unionByName(rows), f"{name}-since-{merged[0].first}"
         root = SharedPath(spark, self.folder)
         if not (root / _DESCRIPTION).exists():
             (root / _DESCRIPTION).write_json({"schema": self.schema, "key": self.key})

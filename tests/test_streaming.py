@@ -67,3 +67,11 @@ def test_compaction_keeps_each_keys_latest_row_and_bounds_what_is_read(spark, ou
     assert len({Path(name).parent for name in table.read(spark).inputFiles()}) <= 3
     with pytest.raises(RuntimeError, match="ahead of the stream"):
         table.commit(table.read(spark), 0)
+
+
+def test_an_appended_table_is_merged_in_tiers_and_keeps_every_row_once(spark, output):
+    table = LiveTable(output, "id bigint", compact_every=3)
+    for batch in (*range(9), 8, 9, 10, 11, 11, 12):
+        table.commit(spark.range(batch, batch + 1, 1, 1), batch)
+    assert sorted(by_key(table.read(spark), "id")) == list(range(13))
+    assert len({Path(name).parent for name in table.read(spark).inputFiles()}) == 3
