@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from proofmill.errors import DataQualityError
 from proofmill.functions.sql import exprs, pair_count
 from proofmill.operators.dedup.fingerprints import distinct_sets
-from proofmill.operators.distribution import lookup, page_of
+from proofmill.operators.distribution import lookup, paginate
 
 DEFAULT_PAIR_BUDGET = 1_000_000
 
@@ -41,12 +41,12 @@ def bucket_sizes(memberships: DataFrame, at_least: int = 2) -> DataFrame:
 def collision_buckets(memberships: DataFrame, sizes: DataFrame, page_size: int | None = None) -> DataFrame:
     """The members and their domains for each bucket in `sizes`.
 
-    With a `page_size`, a larger bucket takes several rows, told apart by `page`, each listing about
-    that many members. Counts always describe the whole bucket.
+    With a `page_size`, a larger bucket takes several rows, numbered by `page`, each listing at most
+    that many members, in order. Counts always describe the whole bucket.
     """
+    members = lookup(memberships, sizes, ["band_index", "bucket"], "inner")
     pages = (
-        lookup(memberships, sizes, ["band_index", "bucket"], "inner")
-        .selectExpr("*", f"{page_of('doc_id', 'member_count', page_size)} AS page")
+        paginate(members, "bucket", ["doc_id"], page_size, sizes.selectExpr("bucket", "member_count AS count"))
         .groupBy("band_index", "bucket", "member_count", "page")
         .agg(*exprs("collect_list(doc_id) AS doc_ids", "collect_set(domain) AS domains"))
         .selectExpr(

@@ -10,8 +10,10 @@ from proofmill.operators.dedup import clusters, exhaustive
 from proofmill.operators.dedup.banding import colliding_sets, in_shared_buckets
 from proofmill.operators.dedup.fingerprints import distinct_sets, sketch_documents
 from proofmill.operators.dedup.pairs import score_set_pairs
+from proofmill.operators.dedup.reports import link_totals
 from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.operators.dedup.twins import PairCensus, find_twins, leading_twins, twin_census
+from proofmill.operators.distribution import lookup
 from proofmill.operators.graph import connected_components
 from proofmill.operators.quality import stack
 from proofmill.scratch import materialize, materialize_measured
@@ -32,14 +34,19 @@ class Corpus:
         signatures: bool = False,
     ):
         sketches = sketch_documents(documents.select("doc_id", "body", *carry), settings)
-        self.settings = settings
-        self.sketches = materialize(sketches if signatures else sketches.drop("signature"), "sketches")
-        self.members = self.sketches.select("doc_id", *carry, "token_count", "set_key").distinct()
+        self._adopt(materialize(sketches if signatures else sketches.drop("signature"), "sketches"), settings, carry)
+
+    def _adopt(self, sketches: DataFrame, settings: DedupSettings, carry: Sequence[str]) -> None:
+        self.settings, self.sketches = settings, sketches
+        self.members = sketches.select("doc_id", *carry, "token_count", "set_key").distinct()
+
+    def _colliding_sets(self) -> DataFrame:
+        return colliding_sets(self.sketches)
 
     @cached_property
     def _collisions(self) -> tuple[DataFrame, float]:
         """The colliding sets, and how many partners they meet in a bucket on average."""
-        return materialize_measured(colliding_sets(self.sketches), "collisions", "avg(bucket_sets)")
+        return materialize_measured(self._colliding_sets(), "collisions", "avg(bucket_sets)")
 
     @property
     def _is_crowded(self) -> bool:
@@ -55,8 +62,21 @@ class Corpus:
         """The candidates that reach the threshold."""
         return self.candidates.where(f"shingle_jaccard >= {self.settings.threshold}D")
 
-    def banded_links(self) -> DataFrame:
-        """Enough of `duplicates` to connect the same sets, without listing a crowded bucket's pairs."""
+    def link_totals(self) -> DataFrame:
+        """`reports.link_totals` of all duplicates, summed inside the tasks that score them: no pair is stored."""
+        documents = self.members.groupBy("set_key").agg(*exprs("count(*) AS set_rows"))
+        weights = self.sketches.select("row_id", "set_key")
+        collisions = lookup(self._collisions[0].drop("set_rows").join(weights, "row_id"), documents, "set_key", "inner")
+        scored = score_set_pairs(collisions.drop("set_key"), self.sketches, self.settings, weighed=True)
+        return link_totals(scored.where(f"shingle_jaccard >= {self.settings.threshold}D"))
+
+    def banded_links(self, candidates_needed: bool = False) -> DataFrame:
+        """Enough of `duplicates` to connect the same sets, without listing a crowded bucket's pairs.
+
+        If the `candidates` are needed anyway and no bucket is crowded, nothing is scored a second time.
+        """
+        if candidates_needed and not self._is_crowded:
+            return self.duplicates
         collisions, _ = self._collisions
         limit = self.settings.max_partners
         direct = collisions.where(f"bucket_sets <= {limit}") if self._is_crowded else collisions

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from proofmill.functions.sql import evaluate_once, exprs, first_match
+from proofmill.functions.sql import evaluate_once, exprs, first_match, struct_of
 from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.operators.distribution import every_tile, lookup, shuffle_partitions, tile_of, tiled_self_join
 from proofmill.operators.quality import stack
@@ -18,11 +18,13 @@ def _equal_positions(column: str) -> str:
     return f"size(array_remove(zip_with(l.{column}, r.{column}, (one, other) -> one = other), false))"
 
 
-def score_set_pairs(collisions: DataFrame, sketches: DataFrame, settings: DedupSettings) -> DataFrame:
+def score_set_pairs(
+    collisions: DataFrame, sketches: DataFrame, settings: DedupSettings, weighed: bool = False
+) -> DataFrame:
     """One row per pair of distinct sets that share a bucket; the set with fewer copies is left.
 
     Sets travel to their buckets and are scored there, so pairs are never shuffled. A pair that
-    shares several bands is kept only in the first.
+    shares several bands is kept only in the first. If `weighed`, `pairs` is the product of both `set_rows`.
     """
     signed = "signature" in sketches.columns
     contents = sketches.select("row_id", "set_key", "shingles", "bands", *(["signature"] if signed else []))
@@ -43,31 +45,21 @@ def score_set_pairs(collisions: DataFrame, sketches: DataFrame, settings: DedupS
             f"bigint({_equal_positions('bands')}) AS shared_bands",
             "shingle_jaccard",
             f"{same_slots} / {settings.slots} AS signature_overlap",
+            *(["l.set_rows * r.set_rows AS pairs"] if weighed else []),
         )
     )
 
 
-def _cells(set_pairs: DataFrame, sets: DataFrame, settings: DedupSettings) -> DataFrame:
-    """Every set pair, and every set with itself, once per tile of left copies and tile of right copies."""
-    across = set_pairs
+def _between_sets(set_pairs: DataFrame, sets: DataFrame, settings: DedupSettings) -> DataFrame:
+    """Every set pair, and every set of several copies with itself, with the columns of `sets` for either side."""
+    across, both_sides = set_pairs, []
     for side in ("left", "right"):
-        sizes = sets.selectExpr(f"set_key AS {side}_set", f"listed_copies AS {side}_rows")
-        across = lookup(across, sizes, f"{side}_set", "inner")
+        own = [f"set_key AS {side}_set", *(f"{name} AS {side}_{name}" for name in sets.drop("set_key").columns)]
+        across, both_sides = lookup(across, sets.selectExpr(*own), f"{side}_set", "inner"), both_sides + own
     within = sets.where("copies > 1").selectExpr(
-        "set_key AS left_set",
-        "set_key AS right_set",
-        f"{settings.bands}L AS shared_bands",
-        "1D AS shingle_jaccard",
-        "1D AS signature_overlap",
-        "listed_copies AS left_rows",
-        "copies AS right_rows",
-    )
-    return (
-        stack(across, within)
-        .selectExpr("*", f"{every_tile('left_rows')} AS left_tile")
-        .selectExpr("*", f"{every_tile('right_rows')} AS right_tile")
-        .repartition(shuffle_partitions(sets), "left_set", "left_tile", "right_set", "right_tile")
+        *both_sides, f"{settings.bands}L AS shared_bands", "1D AS shingle_jaccard", "1D AS signature_overlap"
     )
+    return stack(across, within)
 
 
 def _with_verdict(pairs: DataFrame, settings: DedupSettings) -> DataFrame:
@@ -83,48 +75,48 @@ def _with_verdict(pairs: DataFrame, settings: DedupSettings) -> DataFrame:
     return pairs.selectExpr("*", f"{similar} AS is_duplicate", f"{reason} AS reason")
 
 
-def document_pairs(
-    set_pairs: DataFrame, members: DataFrame, settings: DedupSettings, fold_above: int | None = None
-) -> DataFrame:
-    """List the document pairs that the set pairs, and the copies within each set, stand for.
+def _in_order(pairs: DataFrame, left: str, right: str, detail: str, settings: DedupSettings) -> DataFrame:
+    """Scored pairs of two (doc_id, detail) structs, with the smaller id on the left."""
+    ordered = pairs.selectExpr("*", f"least({left}, {right}) AS low", f"greatest({left}, {right}) AS high")
+    scored = ordered.selectExpr(
+        "low.doc_id AS left_doc_id",
+        "high.doc_id AS right_doc_id",
+        f"low.{detail} AS left_{detail}",
+        f"high.{detail} AS right_{detail}",
+        "shared_bands",
+        "shingle_jaccard",
+        "signature_overlap",
+    )
+    return _with_verdict(scored, settings)
+
+
+def named_set_pairs(set_pairs: DataFrame, members: DataFrame, settings: DedupSettings) -> DataFrame:
+    """The compact form of `document_pairs`: each set stands as its smallest document, with its number of copies."""
+    sets = members.where("set_key IS NOT NULL").groupBy("set_key")
+    pairs = _between_sets(set_pairs, sets.agg(*exprs("min(doc_id) AS name", "count(*) AS copies")), settings)
+    left, right = (struct_of(doc_id=f"{side}_name", copies=f"{side}_copies") for side in ("left", "right"))
+    return _in_order(pairs, left, right, "copies", settings)
+
+
+def document_pairs(set_pairs: DataFrame, members: DataFrame, settings: DedupSettings) -> DataFrame:
+    """List all document pairs that the set pairs, and the copies within each set, stand for.
 
     This is the only step whose output grows with the square of a set's copies. Its work is cut
-    into cells that spread over all tasks. With `fold_above`, a set with more copies than that is
-    listed through its smallest document: each other copy is paired with that one only. Copies are
-    interchangeable, so the full list still follows from the folded one.
+    into cells, one per tile of left copies and tile of right copies, that spread over all tasks.
     """
-    folded = "false" if fold_above is None else f"count(*) > {fold_above}"
     members = members.where("set_key IS NOT NULL").select("set_key", "doc_id", "domain")
-    sets = members.groupBy("set_key").agg(
-        *exprs(
-            "count(*) AS copies",
-            f"if({folded}, 1, count(*)) AS listed_copies",
-            f"if({folded}, min(doc_id), NULL) AS stand_in",
-        )
-    )
+    sets = members.groupBy("set_key").agg(*exprs("count(*) AS copies"))
     placed = lookup(members, sets, "set_key", "inner").selectExpr(
-        "set_key",
-        f"if(doc_id <=> stand_in, 0, {tile_of('doc_id', 'copies')}) AS tile",
-        "struct(doc_id, domain) AS document",
-        "coalesce(doc_id = stand_in, true) AS listed",
+        "set_key", f"{tile_of('doc_id', 'copies')} AS tile", "struct(doc_id, domain) AS document"
     )
-    pairs = _cells(set_pairs, sets, settings)
-    for side in ("left", "right"):
-        documents = placed.toDF(f"{side}_set", f"{side}_tile", f"{side}_document", f"{side}_listed")
-        pairs = pairs.join(documents, [f"{side}_set", f"{side}_tile"])
-    ordered = (
-        pairs.where("left_listed AND if(left_set = right_set, left_document < right_document, right_listed)")
-        .selectExpr(
-            "*", "least(left_document, right_document) AS low", "greatest(left_document, right_document) AS high"
-        )
-        .selectExpr(
-            "low.doc_id AS left_doc_id",
-            "high.doc_id AS right_doc_id",
-            "low.domain AS left_domain",
-            "high.domain AS right_domain",
-            "shared_bands",
-            "shingle_jaccard",
-            "signature_overlap",
-        )
+    pairs = (
+        _between_sets(set_pairs, sets, settings)
+        .selectExpr("*", f"{every_tile('left_copies')} AS left_tile")
+        .selectExpr("*", f"{every_tile('right_copies')} AS right_tile")
+        .repartition(shuffle_partitions(sets), "left_set", "left_tile", "right_set", "right_tile")
     )
-    return _with_verdict(ordered, settings)
+    for side in ("left", "right"):
+        tile = [f"{side}_set", f"{side}_tile"]
+        pairs = pairs.join(placed.toDF(*tile, f"{side}_document"), tile)
+    pairs = pairs.where("left_set != right_set OR left_document < right_document")
+    return _in_order(pairs, "left_document", "right_document", "domain", settings)

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from proofmill.functions.sql import exprs, pair_count, quoted
 from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.operators.dedup.twins import PairCensus
-from proofmill.operators.distribution import lookup, page_of
+from proofmill.operators.distribution import lookup, paginate
 from proofmill.operators.quality import stack
 
 INSPECTED_COLUMNS = ("crawled_at", "source", "domain", "warc_record_id", "capture_url")
 """The document columns that a corpus has to carry for all of these reports."""
 
 _ANY_PAIR = {"any": "''"}
+_SCORES = ("shingle_jaccard", "signature_overlap")
 
 
 def count_agreeing_pairs(census: PairCensus, facets: Mapping[str, str]) -> DataFrame:
@@ -50,8 +51,8 @@ def _pairs_where(condition: str) -> str:
     return f"coalesce(sum(pairs) FILTER (WHERE {condition}), 0)"
 
 
-# Beyond 2^32 documents the number of possible pairs fits no 64-bit column and is null; the ratio still holds.
-_POSSIBLE_PAIRS = f"if(count(doc_id) <= {2**32}, {pair_count('count(doc_id)')}, NULL)"
+# Beyond 2^32 documents the number of possible pairs fits no 64-bit column.
+_POSSIBLE_PAIRS = "CAST(CAST(count(doc_id) AS DECIMAL(19, 0)) * (count(doc_id) - 1) / 2 AS DECIMAL(38, 0))"
 _PAIR_SPACE = "(document_rows * (document_rows - 1D) / 2)"
 _REDUCTION = f"coalesce(round(try_divide({_PAIR_SPACE} - candidate_pair_rows, {_PAIR_SPACE}), 4), 0)"
 
@@ -139,11 +140,17 @@ def dedup_metrics(clusters: DataFrame, settings: DedupSettings) -> DataFrame:
     )
 
 
-def cluster_inspection(assignments: DataFrame, duplicates: DataFrame, page_size: int | None = None) -> DataFrame:
-    """For every cluster of several documents: its members, their spread, and its weakest link.
+def link_totals(set_pairs: DataFrame) -> DataFrame:
+    """Per `set_key`, over the weighed pairs that have it on the left: the document `pairs` and the weakest scores."""
+    weakest = (f"min({name}) AS {name}" for name in _SCORES)
+    return set_pairs.groupBy(*exprs("left_set AS set_key")).agg(*exprs("sum(pairs) AS pairs", *weakest))
 
-    With a `page_size`, a larger cluster takes several rows, told apart by `page`, each listing
-    about that many members and their URLs. All other columns describe the whole cluster.
+
+def cluster_inspection(assignments: DataFrame, totals: DataFrame, page_size: int | None = None) -> DataFrame:
+    """For every cluster of several documents: its members, their spread, and from `link_totals` its weakest link.
+
+    With a `page_size`, a larger cluster takes several rows, numbered by `page`, each listing at most
+    that many members, in order, and their URLs. All other columns describe the whole cluster.
     """
     members = assignments.where("cluster_size > 1")
     spread = members.groupBy("cluster_id").agg(
@@ -153,20 +160,16 @@ def cluster_inspection(assignments: DataFrame, duplicates: DataFrame, page_size:
             "count(DISTINCT nullif(warc_record_id, '')) AS warc_record_count",
         )
     )
+    copies = members.groupBy("cluster_id", "set_key").agg(*exprs(f"{pair_count('count(*)')} AS copy_pairs"))
+    weakest = (f"coalesce(min({name}), 1D) AS weakest_{name}" for name in _SCORES)
     links = (
-        count_agreeing_pairs(PairCensus(duplicates, members), {"cluster": "cluster_id"})
-        .groupBy(*exprs("value AS cluster_id"))
-        .agg(
-            *exprs(
-                "sum(pairs) AS duplicate_edge_rows",
-                "min(shingle_jaccard) AS weakest_shingle_jaccard",
-                "min(signature_overlap) AS weakest_signature_overlap",
-            )
-        )
+        copies.join(totals, "set_key", "left")
+        .groupBy("cluster_id")
+        .agg(*exprs("sum(copy_pairs + coalesce(pairs, 0)) AS duplicate_edge_rows", *weakest))
     )
     identity = ["cluster_id", "page", "cluster_size", "representative_doc_id"]
     lists = (
-        members.selectExpr("*", f"{page_of('doc_id', 'cluster_size', page_size)} AS page")
+        paginate(members, "cluster_id", ["doc_id"], page_size)
         .groupBy(*identity)
         .agg(
             *exprs(

@@ -59,11 +59,6 @@ def tile_of(member: str, rows: str, tile_rows: int = TILE_ROWS) -> str:
     return f"CAST(pmod(xxhash64({member}), {tile_count(rows, tile_rows)}) AS INT)"
 
 
-def page_of(member: str, rows: str, page_size: int | None) -> str:
-    """The page that lists a member of such a group; without a page size there is only page 0."""
-    return tile_of(member, rows, page_size) if page_size else "0"
-
-
 def every_tile(rows: str) -> str:
     """A generator of one row for each tile of such a group."""
     return f"explode(sequence(0, {tile_count(rows)} - 1))"
@@ -120,12 +115,17 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return ranged.join(offsets, "_range").selectExpr(*rows.columns, f"_serial + _offset AS {name}")
 
 
-def paginate(rows: DataFrame, group: str, order: Sequence[str], page_size: int) -> DataFrame:
-    """Add `page`, from 0, cutting each group into consecutive runs of at most `page_size` rows.
+def paginate(
+    rows: DataFrame, group: str, order: Sequence[str], page_size: int | None, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Add `page`, from 0, cutting each group into consecutive runs of at most `page_size` rows, if one is given.
 
-    Only oversized groups are sorted and numbered. `rows` is read more than once.
+    Only oversized groups are sorted and numbered. `sizes` spares counting them, if each group's `count`
+    is at hand. `rows` is read more than once.
     """
-    oversized = rows.groupBy(group).count().where(f"count > {page_size}").select(group)
+    if not page_size:
+        return rows.selectExpr("*", "0L AS page")
+    oversized = (rows.groupBy(group).count() if sizes is None else sizes).where(f"count > {page_size}").select(group)
     oversized, found = materialize_measured(oversized, "oversized", "count(*)")
     if not found:
         return rows.selectExpr("*", "0L AS page")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from proofmill.functions.sql import NO_STRINGS, all_matches, exprs, first_match, one_of
 from proofmill.operators.assets import MODALITIES
-from proofmill.operators.distribution import lookup, number_rows, page_of, paginate
+from proofmill.operators.distribution import lookup, number_rows, paginate
 from proofmill.scratch import materialize
+from proofmill.sources.objects import never_broadcast
 
 FRESH_DAYS = 30
 
@@ -41,19 +42,19 @@ def evidence_conflicts(evidence: DataFrame, page_size: int | None = None) -> Dat
     """The facts for which a case's evidence asserts different values, with all evidence on each.
 
     Conflicts are found from counts, so ids are gathered only for them. With a `page_size`, a fact
-    with more evidence takes several rows, told apart by `page`, each listing about that many ids
-    and the values that they assert.
+    with more evidence takes several rows, numbered by `page`, each listing at most that many ids,
+    in order, and the values that they assert.
     """
     fact = ["case_id", "claim_key"]
     assertions = materialize(evidence.where(_ASSERTS).select(*fact, "claim_value", "record_id"), "assertions")
     disputed = (
         assertions.groupBy(*fact)
-        .agg(*exprs("count(DISTINCT claim_value) AS distinct_values", "count(*) AS assertions"))
+        .agg(*exprs("count(DISTINCT claim_value) AS distinct_values"))
         .where("distinct_values > 1")
     )
+    contested = lookup(assertions, disputed, fact, "inner").selectExpr("*", "struct(case_id, claim_key) AS fact")
     pages = (
-        lookup(assertions, disputed, fact, "inner")
-        .selectExpr("*", f"{page_of('record_id', 'assertions', page_size)} AS page")
+        paginate(contested, "fact", ["record_id"], page_size)
         .groupBy(*fact, "page", "distinct_values")
         .agg(
             *exprs(
@@ -65,17 +66,21 @@ def evidence_conflicts(evidence: DataFrame, page_size: int | None = None) -> Dat
     return pages if page_size else pages.drop("page")
 
 
-def evidence_rollup(evidence: DataFrame, fresh_days: int = FRESH_DAYS, page_size: int | None = None) -> DataFrame:
+def evidence_rollup(
+    evidence: DataFrame, assets: DataFrame, fresh_days: int = FRESH_DAYS, page_size: int | None = None
+) -> DataFrame:
     """Each case's evidence as counts, id lists and one text, newest first and never shortened.
 
     With a `page_size`, a larger case is cut in that order into rows numbered by `page`, each
-    describing its own evidence, so that no row and no task has to hold the whole case.
+    describing its own evidence, so that no row and no task has to hold the whole case. The texts of
+    the `assets` are attached last, so screening, counting and paging never carry them.
     """
     group = ["case_id", "page"] if page_size else ["case_id"]
     if page_size:
         evidence = paginate(evidence, "case_id", _NEWEST_FIRST, page_size)
     line = "concat('[', evidence_type, '/', source_system, '] ', evidence_title, ': ', content_text) AS line"
-    rolled = evidence.groupBy(*group).agg(
+    texts = never_broadcast(assets.select("asset_id", "content_text"))
+    rolled = lookup(evidence, texts, "asset_id", "inner").groupBy(*group).agg(
         *exprs(
             *(f"{count} AS {name}" for name, count in _evidence_counts(fresh_days).items()),
             "sort_array(collect_set(source_system)) AS source_systems",

@@ -72,7 +72,7 @@ def screen_links(links: DataFrame, cases: DataFrame, assets: DataFrame, every_ro
     )
     rows = flag_contested(links, "record_id", every_row).selectExpr("*", f"{iso_date('observed_at')} AS observed_on")
     rows = lookup(rows, cases.select("case_id", "review_due_at"), "case_id")
-    return lookup(rows, assets, "asset_id").selectExpr("*", f"{problem} AS problem")
+    return lookup(rows, assets.drop("content_text"), "asset_id").selectExpr("*", f"{problem} AS problem")
 
 
 def evidence_features(links: DataFrame, cases: DataFrame, assets: DataFrame) -> DataFrame:
@@ -96,6 +96,5 @@ def evidence_features(links: DataFrame, cases: DataFrame, assets: DataFrame) ->
             "datediff(review_due_at, observed_on) AS age_days",
             "evidence_title",
             "license_id",
-            "content_text",
         )
     )

@@ -5,4 +5,4 @@ to quarantine tables of that release; with `strict`, they stop the job before an
 """
 
 PAGE_SIZE = 10_000
-"""About the most members that one published row lists; a larger group takes several rows."""
+"""The most members that one published row lists; a larger group takes several rows, numbered by `page`."""

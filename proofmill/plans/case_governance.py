@@ -84,7 +84,7 @@ def run(
         states, rollup, conflicts = run_together(
             spark,
             lambda: materialize(cases.case_states(sound, usable, fresh_days), "states"),
-            lambda: cases.evidence_rollup(usable, fresh_days, page_size),
+            lambda: cases.evidence_rollup(usable, assets, fresh_days, page_size),
             lambda: cases.evidence_conflicts(usable, page_size),
         )
         screened_links = evidence.screen_links(links, sound, assets, every_row=True).select(*links.columns, "problem")
@@ -105,4 +105,5 @@ def run(
                 "status_summary": cases.status_summary(states),
             },
         )
+        release.declare_keys(agent_context=["case_id", "page"], evidence_conflicts=["case_id", "claim_key", "page"])
         return release.publish("case_governance", inputs=digests, source_checks=violations, fresh_days=fresh_days)

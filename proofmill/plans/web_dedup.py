@@ -10,9 +10,9 @@ from proofmill.functions.sql import exprs
 from proofmill.operators.crawl.blocks import source_records, source_summary
 from proofmill.operators.dedup import banding, clusters, reports
 from proofmill.operators.dedup.corpus import Corpus
-from proofmill.operators.dedup.pairs import document_pairs
+from proofmill.operators.dedup.growth import FINGERPRINT_COLUMNS
+from proofmill.operators.dedup.pairs import document_pairs, named_set_pairs
 from proofmill.operators.dedup.settings import DedupSettings
-from proofmill.operators.dedup.twins import PairCensus
 from proofmill.operators.quality import flag_contested, require_empty
 from proofmill.plans import PAGE_SIZE
 from proofmill.scratch import materialize, materialize_measured, scratch_scope
@@ -25,22 +25,20 @@ from proofmill.sources.tables import WEB_DOCUMENTS
 # The redistribution class of crawled content. Other inputs are fixtures or the user's own affair.
 THIRD_PARTY = "local_only_rights_review_required"
 
-_MEMBERSHIP = ("cluster_id", "doc_id", "cluster_size", "is_representative")
+MEMBERSHIP = ("cluster_id", "doc_id", "cluster_size", "is_representative")
 
 
 @dataclass(frozen=True)
 class DedupOptions:
     """The similarity rule, and the limits that keep the audit tables affordable.
 
-    The job stops before pairing if the buckets hold more than `max_pair_slots` document pairs. In
-    the pair tables, a text with more than `max_listed_copies` copies is listed through one of them;
-    counts and clusters are exact regardless. With `clusters_only` there are no tables about pairs
+    The job stops before pairing if the buckets hold more than `max_pair_slots` document pairs; below
+    that, the pair tables list every pair. With `clusters_only` there are no tables about pairs
     and no budget: the same clusters are found at a cost that groups of copies do not square.
     """
 
     settings: DedupSettings = DedupSettings()
     max_pair_slots: int = banding.DEFAULT_PAIR_BUDGET
-    max_listed_copies: int = 500
     page_size: int = PAGE_SIZE
     clusters_only: bool = False
 
@@ -59,9 +57,7 @@ def run(
     and any `expected_results` before writing.
     """
     inputs = {} if snapshot is None else _verify_snapshot(spark, source, snapshot)
-    documents = read_documents(spark, source)
-    bad_ids = flag_contested(documents, "doc_id").where("contested OR doc_id IS NULL").select("doc_id")
-    require_empty(bad_ids, "doc_id is null or stands on differing rows")
+    documents = read_identified(spark, source)
     metadata = snapshot or {}
     with scratch_scope(spark):
         release = write_deduplicated(documents, output, options, metadata.get("expected_results", {}))
@@ -70,6 +66,14 @@ def run(
         )
 
 
+def read_identified(spark: SparkSession, source: Source) -> DataFrame:
+    """The documents of a snapshot. Fails unless every id is present and stands for one document."""
+    documents = read_documents(spark, source)
+    bad_ids = flag_contested(documents, "doc_id").where("contested OR doc_id IS NULL").select("doc_id")
+    require_empty(bad_ids, "doc_id is null or stands on differing rows")
+    return documents
+
+
 def _verify_snapshot(spark: SparkSession, source: Source, snapshot: Mapping[str, Any]) -> dict:
     records = snapshot.get("record_manifest", {})
     inputs = digest_inputs(spark, {"documents": source, "record_manifest": records.get("path")})
@@ -116,7 +120,10 @@ def _write_clusters(release: Release, documents: DataFrame, options: DedupOption
     counts = reports.dedup_metrics(_representatives(members), options.settings).first().asDict()
     require_expected(counts, expected, "the result")
     kept = clusters.kept_documents(_representatives(members), documents.dropDuplicates(["doc_id"]))
-    release.write(parquet={"deduped_documents": kept}, csv={"clusters": members.select(*_MEMBERSHIP)})
+    fingerprints, membership = corpus.sketches.select(*FINGERPRINT_COLUMNS), {"clusters": members.select(*MEMBERSHIP)}
+    if corpus.sketches.count() > counts["document_rows"]:
+        fingerprints = fingerprints.distinct()
+    release.write(parquet={"deduped_documents": kept, "fingerprints": fingerprints, **membership}, csv=membership)
     return counts
 
 
@@ -127,41 +134,52 @@ def _write_with_audit(
     corpus = Corpus(documents, settings, reports.INSPECTED_COLUMNS, signatures=True)
     sizes, budget, counts = _gate_pairing(corpus.sketches, options)
 
-    candidates, duplicates = corpus.candidates, corpus.duplicates
-    members, nonempty = materialize_measured(corpus.assignments(duplicates), "members", "count_if(token_count > 0)")
-    clustered = members.where("cluster_size > 1")
+    census, assignments = corpus.candidate_census(), corpus.assignments(corpus.banded_links(candidates_needed=True))
+    members, nonempty = materialize_measured(assignments, "members", "count_if(token_count > 0)")
     summaries = {
-        "duplicate_summary": reports.duplicate_summary(PairCensus(duplicates, clustered)),
-        "candidate_summary": reports.candidate_summary(PairCensus(candidates, members), budget, settings),
+        "duplicate_summary": reports.duplicate_summary(census.at_least(settings.threshold)),
+        "candidate_summary": reports.candidate_summary(census, budget, settings),
         "source_summary": source_summary(documents),
         "dedup_metrics": reports.dedup_metrics(_representatives(members), settings),
     }
     summary_rows = run_together(spark, *(summary.toArrow for summary in summaries.values()))
     for row in summary_rows:
         counts |= row.to_pylist()[0]
+    counts["possible_pair_rows"] = int(counts["possible_pair_rows"])
     counts["representative_rows"] = counts["cluster_count"]
     require_expected(counts, {"band_membership_rows": nonempty * settings.bands}, "the banding")
     require_expected(counts, expected, "the result")
 
-    fingerprints = corpus.sketches.select("doc_id", "token_count", "set_key", "bands", "signature")
+    fingerprints = corpus.sketches.select(*FINGERPRINT_COLUMNS, "signature")
     if corpus.sketches.count() > counts["document_rows"]:
         documents, fingerprints = documents.dropDuplicates(["doc_id"]), fingerprints.distinct()
     memberships = banding.band_memberships(corpus.sketches, "domain")
+    inspection, buckets = run_together(
+        spark,
+        lambda: reports.cluster_inspection(members, corpus.link_totals(), options.page_size),
+        lambda: banding.collision_buckets(memberships, sizes, options.page_size),
+    )
     release.write(
         parquet={
-            "scored_pairs": document_pairs(candidates, members, settings, options.max_listed_copies),
-            "source_blocks": documents.join(members.select(*_MEMBERSHIP, "token_count"), "doc_id"),
+            "scored_pairs": document_pairs(corpus.candidates, members, settings),
+            "set_pairs": named_set_pairs(corpus.candidates, members, settings),
+            "clusters": members.select(*MEMBERSHIP),
+            "source_blocks": documents.join(members.select(*MEMBERSHIP, "token_count"), "doc_id"),
             "fingerprints": fingerprints,
         },
         csv={
-            "cluster_inspection": reports.cluster_inspection(clustered, duplicates, options.page_size),
-            "collision_buckets": banding.collision_buckets(memberships, sizes, options.page_size),
-            "domain_summary": reports.domain_summary(PairCensus(candidates, members), settings),
-            "clusters": members.select(*_MEMBERSHIP),
+            "cluster_inspection": inspection,
+            "collision_buckets": buckets,
+            "domain_summary": reports.domain_summary(census, settings),
+            "clusters": members.select(*MEMBERSHIP),
             **{name: spark.createDataFrame(row) for name, row in zip(summaries, summary_rows)},
         },
     )
     _write_excerpts(release)
+    release.declare_keys(cluster_inspection=["cluster_id", "page"], collision_buckets=["lsh_band", "page"])
+    pair_tables = {"candidate_pair_rows": "scored_pairs", "duplicate_pair_rows": "duplicate_pairs"}
+    listed = {count: release.rows(table) for count, table in pair_tables.items()}
+    require_expected(counts, listed, "the summary of the pair tables")
     return counts
 
 

@@ -2,3 +2,6 @@
 
 A `*_sql` module beside a query states the same result in DuckDB's SQL, for the tests to compare.
 """
+
+PAGE_ENTRIES = 50
+"""The most entries in one row of a paged query: about what a person or an agent takes in at once."""

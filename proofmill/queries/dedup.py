@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from proofmill.operators.dedup import banding, clusters, fingerprints, pairs, reports
 from proofmill.operators.dedup.corpus import Corpus
 from proofmill.operators.dedup.settings import DedupSettings
+from proofmill.queries import PAGE_ENTRIES
 from proofmill.scratch import materialize
 from proofmill.sources.tables import LONG_DOCUMENTS, WEB_DOCUMENTS
 
@@ -21,6 +22,11 @@ def _budget(sketches: DataFrame) -> DataFrame:
     return banding.pair_budget(banding.bucket_sizes(banding.band_memberships(sketches)))
 
 
+def _narrowed(summary: DataFrame) -> DataFrame:
+    """Releases count the possible pairs in a decimal. These queries give 64 bits, enough for 2^32 documents."""
+    return summary.withColumn("possible_pair_rows", summary.possible_pair_rows.cast("bigint"))
+
+
 def text_shingles(spark: SparkSession, folder: str) -> DataFrame:
     """The normalised text and word shingles that similarity is measured on."""
     return fingerprints.text_shingles(WEB_DOCUMENTS.load(spark, folder))
@@ -31,11 +37,16 @@ def minhash_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprints.portable_fingerprints(WEB_DOCUMENTS.load(spark, folder))
 
 
-def collision_buckets(spark: SparkSession, folder: str) -> DataFrame:
+def collision_buckets(spark: SparkSession, folder: str, page_size: int | None = None) -> DataFrame:
     """Which documents collide in each band, to find the buckets that make pairing expensive."""
     sketches = _sketches(spark, folder).select("doc_id", "domain", "set_key", "bands")
     memberships = banding.band_memberships(materialize(sketches, "bands"), "domain")
-    return banding.collision_buckets(memberships, banding.bucket_sizes(memberships))
+    return banding.collision_buckets(memberships, banding.bucket_sizes(memberships), page_size)
+
+
+def collision_bucket_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The colliding documents in pages, so that a bucket of any size can be listed."""
+    return collision_buckets(spark, folder, PAGE_ENTRIES)
 
 
 def pair_budget(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +68,12 @@ def duplicate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return accepted.select("left_doc_id", "right_doc_id", "left_domain", "right_domain", "shingle_jaccard")
 
 
+def duplicate_set_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The candidate pairs between groups of exact copies, which stay few however many copies there are."""
+    corpus = _corpus(spark, folder, signatures=True)
+    return pairs.named_set_pairs(corpus.candidates, corpus.members, corpus.settings)
+
+
 def duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's cluster, following duplicate pairs however long the chain."""
     corpus = _corpus(spark, folder, "crawled_at")
@@ -86,11 +103,16 @@ def long_document_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def cluster_inspection(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_inspection(spark: SparkSession, folder: str, page_size: int | None = None) -> DataFrame:
     """One line per duplicate cluster: members, spread over sources, and weakest link."""
     corpus = _corpus(spark, folder, *reports.INSPECTED_COLUMNS, signatures=True)
-    clustered = materialize(corpus.assignments(corpus.duplicates).where("cluster_size > 1"), "clustered")
-    return reports.cluster_inspection(clustered, corpus.duplicates)
+    clustered = materialize(corpus.assignments(corpus.banded_links()).where("cluster_size > 1"), "clustered")
+    return reports.cluster_inspection(clustered, corpus.link_totals(), page_size)
+
+
+def cluster_inspection_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The duplicate clusters with their members in pages, so that a cluster of any size can be listed."""
+    return cluster_inspection(spark, folder, PAGE_ENTRIES)
 
 
 def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,13 +124,13 @@ def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
 def domain_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per domain, how many pairs were possible, considered and accepted."""
     corpus = _corpus(spark, folder, "domain")
-    return reports.domain_summary(corpus.candidate_census(), corpus.settings)
+    return _narrowed(reports.domain_summary(corpus.candidate_census(), corpus.settings))
 
 
 def candidate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How far banding cut the space of all pairs, and how many pairs cross domains."""
     corpus = _corpus(spark, folder, "domain")
-    return reports.candidate_summary(corpus.candidate_census(), _budget(corpus.sketches), corpus.settings)
+    return _narrowed(reports.candidate_summary(corpus.candidate_census(), _budget(corpus.sketches), corpus.settings))
 
 
 def dedup_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from proofmill.operators.governance import cases, checks, evidence
+from proofmill.queries import PAGE_ENTRIES
+from proofmill.scratch import materialize
 from proofmill.sources.tables import BUSINESS_CASES, EVIDENCE_LINKS, MEDIA_ASSETS, STORED_OBJECTS
 
 
@@ -12,9 +14,10 @@ def _assets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _cases_and_evidence(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _cases_and_evidence(spark: SparkSession, folder: str, assets: DataFrame | None = None) -> tuple[DataFrame, ...]:
     sound = evidence.sound_cases(BUSINESS_CASES.load(spark, folder))
-    return sound, evidence.evidence_features(EVIDENCE_LINKS.load(spark, folder), sound, _assets(spark, folder))
+    assets = _assets(spark, folder) if assets is None else assets
+    return sound, evidence.evidence_features(EVIDENCE_LINKS.load(spark, folder), sound, assets)
 
 
 def check_evidence_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +35,7 @@ def linked_asset_features(spark: SparkSession, folder: str) -> DataFrame:
 def evidence_features(spark: SparkSession, folder: str) -> DataFrame:
     """The usable evidence links with their asset's facts and risks."""
     _, usable = _cases_and_evidence(spark, folder)
-    return usable.drop("age_days", "evidence_title", "license_id", "content_text")
+    return usable.drop("age_days", "evidence_title", "license_id")
 
 
 def evidence_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,10 +49,31 @@ def evidence_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return cases.evidence_conflicts(usable)
 
 
+def evidence_conflict_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The disputed facts with their evidence in pages, so that a fact with any amount of it can be listed."""
+    _, usable = _cases_and_evidence(spark, folder)
+    return cases.evidence_conflicts(usable, PAGE_ENTRIES)
+
+
 def evidence_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Each case's evidence as counts, ordered id lists and one context text."""
-    _, usable = _cases_and_evidence(spark, folder)
-    return cases.evidence_rollup(usable)
+    assets = materialize(_assets(spark, folder), "assets")
+    return cases.evidence_rollup(_cases_and_evidence(spark, folder, assets)[1], assets)
+
+
+def case_context_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sound case's whole context for an agent, newest evidence first, in pages of bounded size."""
+    assets = materialize(_assets(spark, folder), "assets")
+    sound, usable = _cases_and_evidence(spark, folder, assets)
+    usable = materialize(usable, "evidence")
+    rollup = cases.evidence_rollup(usable, assets, page_size=PAGE_ENTRIES)
+    return cases.agent_context(cases.case_states(sound, usable), rollup).selectExpr(
+        "case_id",
+        "page",
+        f"greatest(ceil(evidence_count / {PAGE_ENTRIES}), 1) AS page_count",
+        *("context_id", "business_question", "review_state", "evidence_count"),
+        *("evidence_ids", "asset_ids", "context_text"),
+    )
 
 
 def case_review_queue(spark: SparkSession, folder: str) -> DataFrame:

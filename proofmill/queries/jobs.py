@@ -3,7 +3,7 @@
 The recorded OCR lines and model responses stand in for the live services.
 """
 
-import sys
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,7 @@ from proofmill.plans import (
     case_governance,
     claim_disposition,
     crawl,
+    dedup_update,
     evidence_graph,
     training_release,
     web_dedup,
@@ -26,7 +27,8 @@ from proofmill.sources import tables
 from proofmill.sources.releases import Release
 
 _CLUSTER = ("representative_doc_id", "cluster_id", "cluster_size")
-_ANY_BUDGET = web_dedup.DedupOptions(max_pair_slots=sys.maxsize)
+_RAISED_BUDGET = web_dedup.DedupOptions(max_pair_slots=1_000_000_000)
+_NEWLY_CRAWLED = "(crawled_at >= DATE '2025-10-01') IS TRUE"
 
 
 def _paths(spark: SparkSession, folder: str, *inputs: tables.Table) -> list[str]:
@@ -46,12 +48,20 @@ def _evidence_graph(spark: SparkSession, folder: str, profile: str) -> Release:
 
 def web_dedup_release(spark: SparkSession, folder: str) -> DataFrame:
     """The document that each cluster of near duplicates keeps."""
-    release = web_dedup.run(spark, *_paths(spark, folder, tables.WEB_DOCUMENTS), _ANY_BUDGET)
+    release = web_dedup.run(spark, *_paths(spark, folder, tables.WEB_DOCUMENTS), _RAISED_BUDGET)
     return release.table("deduped_documents").select(
         *_CLUSTER, "source", "domain", "crawled_at", "title", "body", "capture_url", "warc_record_id", "token_count"
     )
 
 
+def dedup_release_update(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of each document when those crawled from October 2025 on join a release of the others."""
+    documents, output = tables.WEB_DOCUMENTS.load(spark, folder), scratch_path(spark, "release")
+    first_options = replace(_RAISED_BUDGET, clusters_only=True)
+    earlier = web_dedup.run(spark, documents.where(f"NOT {_NEWLY_CRAWLED}"), output, first_options)
+    return dedup_update.run(spark, earlier, documents.where(_NEWLY_CRAWLED), output, _RAISED_BUDGET).table("changes")
+
+
 def crawl_block_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The text blocks, with provenance, of the wanted captures in a crawl index."""
     release = crawl.snapshot_blocks(spark, *_paths(spark, folder, tables.CRAWL_CAPTURES, tables.STORED_OBJECTS))
@@ -63,7 +73,7 @@ def crawl_block_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def crawl_dedup_release(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplicated text blocks of all archive ranges in a capture manifest."""
     paths = _paths(spark, folder, tables.CRAWL_CAPTURES, tables.STORED_OBJECTS)
-    kept = crawl.deduplicate_crawl(spark, *paths, dedup=_ANY_BUDGET).table("deduped_documents")
+    kept = crawl.deduplicate_crawl(spark, *paths, dedup=_RAISED_BUDGET).table("deduped_documents")
     return kept.select(*_CLUSTER, "domain", "crawled_at", "body", "capture_url", "token_count")
 
 

@@ -8,7 +8,7 @@ overwritten or deleted.
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any
@@ -66,6 +66,12 @@ class Release:
             entry["formats"].append(file_format)
         return self
 
+    def declare_keys(self, **keys: Sequence[str]) -> "Release":
+        """State in the manifest which columns identify a row, for tables where a reader might guess wrong."""
+        for name, key in keys.items():
+            self.manifest["tables"][name]["key"] = list(key)
+        return self
+
     def publish(self, job: str, **details: Any) -> "Release":
         """Write the manifest, which makes this the current release."""
         self.manifest.update(details, job=job, library_version=__version__, published_at=datetime.now(UTC).isoformat())

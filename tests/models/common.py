@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from datetime import date
 from fractions import Fraction
 from functools import cache
+from itertools import batched
 from math import floor
 
 import pyarrow.parquet as pq
@@ -88,6 +89,11 @@ def grouped(rows, *key):
     return groups
 
 
+def pages(items):
+    """Numbered runs of fifty items."""
+    return enumerate(map(list, batched(items, 50)))
+
+
 def pick(row, names):
     return {name: row[name] for name in names.split()}
 

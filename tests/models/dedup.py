@@ -12,7 +12,7 @@ from math import comb
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from tests.models.common import grouped, half_up, pick, table
+from tests.models.common import grouped, half_up, pages, pick, table
 
 _MULTIPLIERS = np.array([xxh3_64_intdigest(f"42:{slot}") | 1 for slot in range(64)], np.uint64)
 
@@ -163,6 +163,16 @@ def collision_buckets(folder):
     ]
 
 
+def collision_bucket_pages(folder):
+    return [
+        row
+        | dict(page=page, member_doc_ids=names)
+        | dict(member_domains=sorted({web(folder).documents[name]["domain"] for name in names} - {None}))
+        for row in collision_buckets(folder)
+        for page, names in pages(row["member_doc_ids"])
+    ]
+
+
 def pair_budget(folder):
     sizes = [0, *map(len, web(folder).buckets.values())]
     slots = sum(comb(size, 2) for size in sizes)
@@ -180,6 +190,18 @@ def duplicate_pairs(folder):
     return web(folder).duplicates
 
 
+def duplicate_set_pairs(folder):
+    groups = defaultdict(list)
+    for name, found in web(folder).sets.items():
+        groups[frozenset(found)].append(name)
+    group_of, rows = {name: names for names in groups.values() for name in names}, {}
+    for pair in web(folder).candidates:
+        left, right = sorted((group_of[pair["left_doc_id"]], group_of[pair["right_doc_id"]]))
+        sides = dict(left_doc_id=left[0], right_doc_id=right[0], left_copies=len(left), right_copies=len(right))
+        rows[left[0], right[0]] = pair | sides
+    return list(rows.values())
+
+
 def duplicate_clusters(folder):
     return web(folder).clusters()
 
@@ -196,6 +218,17 @@ def web_dedup_release(folder):
     return [row | dict(title=row["title"] or "", body=row["body"] or "") for row in web(folder).kept()]
 
 
+def dedup_release_update(folder):
+    old = [row for row in table(folder, "web_documents") if (row["crawled_at"] or date.min) < date(2025, 10, 1)]
+    earlier, rows = {row["doc_id"]: row for row in Deduplication(old).clusters()}, []
+    changes = {None: ("duplicate", "added"), True: ("superseded", "retained"), False: ("already_removed", None)}
+    for row in web(folder).clusters():
+        before = earlier.get(row["doc_id"], {})
+        change = changes[before.get("is_representative")][row["is_representative"]]
+        rows.append(row | dict(is_new=not before, previous_cluster_id=before.get("cluster_id"), change=change))
+    return rows
+
+
 def long_document_dedup(folder):
     documents = [dict(doc_id=row["doc_id"], body=row["text"]) for row in table(folder, "documents")]
     return [row | dict(kept=row["is_representative"]) for row in Deduplication(documents).clusters()]
@@ -222,6 +255,16 @@ def cluster_inspection(folder):
     return rows
 
 
+def cluster_inspection_pages(folder):
+    return [
+        row
+        | dict(page=page, member_doc_ids=names)
+        | dict(member_capture_urls=sorted({web(folder).documents[name]["capture_url"] for name in names} - {None, ""}))
+        for row in cluster_inspection(folder)
+        for page, names in pages(row["member_doc_ids"])
+    ]
+
+
 def _same_and_different(folder, pairs, column, missing):
     documents = web(folder).documents
     values = [{documents[pair[side]][column] for side in ("left_doc_id", "right_doc_id")} for pair in pairs]

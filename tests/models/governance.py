@@ -5,7 +5,7 @@ from collections import Counter
 from functools import cache
 
 from tests.models.assets import MODALITIES, asset_feature_records, metadata
-from tests.models.common import blank, checks, day, distinct, grouped, holding, pick, repeated, table
+from tests.models.common import blank, checks, day, distinct, grouped, holding, pages, pick, repeated, table
 
 
 def check_keys(folder):
@@ -127,12 +127,27 @@ def evidence_conflicts(folder):
     return _conflicts(evidence_features(folder))
 
 
+def evidence_conflict_pages(folder):
+    facts = grouped(sorted(evidence_features(folder), key=lambda row: row["record_id"]), "case_id", "claim_key")
+    return [
+        conflict
+        | dict(page=page, claim_values=", ".join(sorted({row["claim_value"] for row in rows})))
+        | dict(evidence_ids=", ".join(row["record_id"] for row in rows))
+        for conflict in evidence_conflicts(folder)
+        for page, rows in pages(row for row in facts[conflict["case_id"], conflict["claim_key"]] if row["claim_value"])
+    ]
+
+
 def stream_evidence_conflicts(folder):
     return _conflicts(table(folder, "evidence_links"))
 
 
+def _newest_first(rows):
+    return sorted(rows, key=lambda row: (-row["observed_at"].toordinal(), row["record_id"]))
+
+
 def _rolled_up(rows):
-    rows = sorted(rows, key=lambda row: (-row["observed_at"].toordinal(), row["record_id"]))
+    rows = _newest_first(rows)
     sets = dict(source_systems="source_system", modalities="evidence_type", license_ids="license_id")
     lines = ("[{evidence_type}/{source_system}] {evidence_title}: {content_text}".format(**row) for row in rows)
     return (
@@ -168,6 +183,16 @@ def case_evidence_governance(folder):
     return rows
 
 
+def case_context_pages(folder):
+    evidence = grouped(_newest_first(evidence_features(folder)), "case_id")
+    return [
+        case | pick(_rolled_up(rows), "evidence_ids asset_ids context_text") | dict(page=page, page_count=len(own))
+        for case in case_evidence_governance(folder)
+        for own in [list(pages(evidence[case["case_id"]])) or [(0, [])]]
+        for page, rows in own
+    ]
+
+
 def case_review_queue(folder):
     waiting = [case for case in case_evidence_governance(folder) if case["review_state"] != "ready"]
     waiting.sort(key=lambda case: (case["review_state"], case["case_id"]))

@@ -9,7 +9,7 @@ import pytest
 from proofmill.cli import main
 from proofmill.errors import DataQualityError
 from proofmill.operators.crawl.captures import RANGE, select_captures
-from proofmill.plans import crawl, web_dedup
+from proofmill.plans import crawl, dedup_update, web_dedup
 from proofmill.sources.files import write_table
 from proofmill.sources.releases import current_release
 from proofmill.sources.tables import CRAWL_CAPTURES, WEB_DOCUMENTS
@@ -68,6 +68,49 @@ def test_a_pinned_snapshot_is_deduplicated_with_all_its_audit_tables(spark, mirr
     )
 
 
+def test_a_release_lists_every_pair_of_hundreds_of_copies(spark, output):
+    copies = build.frame(spark, WEB_DOCUMENTS, [dict(doc_id=f"d{n}", body="the same words") for n in range(501)])
+    release = web_dedup.run(spark, copies, output, web_dedup.DedupOptions(max_pair_slots=8 * 125_250))
+    assert [release.rows(name) for name in ("scored_pairs", "duplicate_pairs", "set_pairs")] == [125_250, 125_250, 1]
+    assert release.manifest["tables"]["cluster_inspection"]["key"] == ["cluster_id", "page"]
+
+
+def test_pair_tables_that_contradict_the_summary_are_not_published(spark, mirrored, output, monkeypatch):
+    whole = web_dedup.document_pairs
+    monkeypatch.setattr(web_dedup, "document_pairs", lambda *arguments: whole(*arguments).limit(17))
+    with pytest.raises(DataQualityError, match="duplicate_pair_rows is 18, not 17"):
+        web_dedup.run(spark, mirrored, output)
+    assert current_release(spark, output) is None
+
+
+def test_updates_bridge_clusters_and_a_refused_one_leaves_the_release_current(spark, tmp_path, output):
+    def snapshot(*spans):
+        rows = [
+            dict(
+                doc_id=name, body=" ".join(build.words("text", 999)[start : start + 300]), crawled_at=date(2025, 1, day)
+            )
+            for name, start, day in spans
+        ]
+        return build.frame(spark, WEB_DOCUMENTS, rows)
+
+    options = web_dedup.DedupOptions(clusters_only=True)
+    first = web_dedup.run(spark, snapshot(("a", 0, 1), ("a2", 0, 2), ("b", 80, 3), ("c", 600, 1)), output, options)
+    bridge = [(f"step{start}", start, 1) for start in range(4, 80, 4)]
+    second = dedup_update.run(spark, first, snapshot(*bridge, ("c", 600, 1)), output)
+    fates = dict(a="already_removed", a2="superseded", b="retained", c="retained")
+    assert by_key(second.table("changes"), "doc_id", "change") == fates | {name: "duplicate" for name, *_ in bridge}
+
+    for name, row in (("reused", ("c", 0, 1)), ("newer", ("d", 600, 9))):
+        write_table(snapshot(row), f"{tmp_path}/{name}.parquet")
+    refused = [["reused"], ["newer", "--shingle-size", "4"], ["newer", "--max-pair-slots", "7"]]
+    for name, *flags in refused:
+        assert main(["dedup-update", output, f"{tmp_path}/{name}.parquet", output, *flags]) == 1
+    assert str(current_release(spark, output).folder) == str(second.folder)
+    assert main(["dedup-update", output, f"{tmp_path}/newer.parquet", output, "--max-pair-slots", "8"]) == 0
+    kept = by_key(current_release(spark, output).table("deduped_documents"), "representative_doc_id", "cluster_size")
+    assert kept == dict(b=22, d=2)
+
+
 def test_without_pair_tables_the_same_documents_are_kept_under_any_budget(spark, awkward, output):
     assert main(["web-dedup", WEB_DOCUMENTS.path(awkward), output, "--clusters-only", "--max-pair-slots", "0"]) == 0
     kept = current_release(spark, output).table("deduped_documents").drop("block_chars")

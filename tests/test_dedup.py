@@ -131,11 +131,21 @@ def test_groups_larger_than_a_tile_give_every_pair_once(spark):
     assert pairs.count() == pairs.select("left_doc_id", "right_doc_id").distinct().count() == comb(600, 2)
 
 
-def test_a_folded_set_is_listed_through_its_smallest_document(spark):
-    corpus = corpus_of(spark, documents([words("same", 99)] * 600 + [words("same", 100)] * 2))
-    pairs = document_pairs(corpus.candidates, corpus.members, corpus.settings, fold_above=10)
-    expected = [("d00000", f"d{n:05d}") for n in range(1, 602)] + [("d00600", "d00601")]
-    assert sorted(map(tuple, pairs.select("left_doc_id", "right_doc_id").collect())) == expected
+def test_the_number_of_possible_pairs_is_a_decimal_that_no_corpus_overflows(spark):
+    corpus = corpus_of(spark, documents([words("same", 9)] * 3))
+    summary = reports.domain_summary(corpus.candidate_census(), corpus.settings)
+    assert (dict(summary.dtypes)["possible_pair_rows"], summary.first().possible_pair_rows) == ("decimal(38,0)", 3)
+
+
+@pytest.mark.parametrize("name", ["cluster_inspection_pages", "collision_bucket_pages"])
+def test_crowded_groups_are_described_exactly_in_pages_without_a_stored_pair(spark, tmp_path, monkeypatch, name):
+    monkeypatch.delattr(Corpus, "candidates")
+    rows = _mixed_families()[:160]
+    copies = [row | dict(doc_id=f"copy{number}") for number, row in enumerate(rows[:2] * 40)]
+    write_parquet(tmp_path, WEB_DOCUMENTS, rows + copies + rows[:5])
+    found = rows_of(getattr(dedup, name)(spark, str(tmp_path)))
+    assert max(len(row["member_doc_ids"]) for row in found) == 50 and max(row["page"] for row in found) > 0
+    assert_same_rows(found, getattr(model, name)(str(tmp_path)))
 
 
 def test_large_buckets_and_clusters_are_paged_without_losing_members(spark):
@@ -145,7 +155,7 @@ def test_large_buckets_and_clusters_are_paged_without_losing_members(spark):
     )
     memberships = banding.band_memberships(corpus.sketches, "domain")
     buckets = banding.collision_buckets(memberships, banding.bucket_sizes(memberships), 25).where("band_index = 3")
-    inspection = reports.cluster_inspection(corpus.assignments(corpus.duplicates), corpus.duplicates, 25)
+    inspection = reports.cluster_inspection(corpus.assignments(corpus.duplicates), corpus.link_totals(), 25)
     for pages, total in ((rows_of(buckets), "pair_slots"), (rows_of(inspection), "duplicate_edge_rows")):
         assert sorted((page["page"], page[total]) for page in pages) == [(page, 4950) for page in range(4)]
         assert sorted(name for page in pages for name in page["member_doc_ids"]) == [row["doc_id"] for row in rows]

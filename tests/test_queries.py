@@ -72,6 +72,11 @@ def test_the_awkward_tables_provoke_every_outcome(awkward, name, column, outcome
     assert len({item for value in values for item in (value if isinstance(value, list) else [value])}) == outcomes
 
 
+@pytest.mark.parametrize("name", ["case_context_pages", "evidence_conflict_pages"])
+def test_the_awkward_tables_fill_several_pages(awkward, name):
+    assert max(row["page"] for row in MODELS[name](awkward)) > 0
+
+
 @pytest.mark.parametrize(
     "name, passes",
     [
