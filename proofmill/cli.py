@@ -4,6 +4,7 @@ import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 from pkgutil import resolve_name
 
@@ -24,7 +25,9 @@ from proofmill.plans import (
     case_governance,
     claim_disposition,
     crawl,
+    dedup_update,
     evidence_graph,
+    model_review,
     procurement_audit,
     training_release,
     web_dedup,
@@ -36,7 +39,7 @@ from proofmill.sources.database import Database
 from proofmill.sources.files import Source, read_table
 from proofmill.sources.filesystem import SharedPath
 from proofmill.sources.pins import Pin
-from proofmill.sources.releases import Release
+from proofmill.sources.releases import Release, current_release
 from proofmill.streaming import monitors
 
 _PATHS = {
@@ -46,6 +49,7 @@ _PATHS = {
     "catalog": "asset catalog",
     "claims": "claims, or with --database their table there",
     "documents": "document snapshot",
+    "earlier": "output folder whose current release is to be updated",
     "index": "crawl index or record manifest",
     "links": "evidence links",
     "projects": "tenders with their suppliers and evidence files",
@@ -58,7 +62,10 @@ _OPTIONS = {
     "band_rows": "signature slots per band",
     "bucket": "the only bucket that files are read from",
     "call_journal": "folder that keeps live model calls for later runs",
-    "calls_per_task": "model calls that a task awaits at once",
+    "calls_per_task": "model calls that a task has in flight at once",
+    "challenger": "name of the model to compare with",
+    "challenger_log": "recorded calls of that model",
+    "challenger_version": "version of that model",
     "clusters_only": "write no tables about pairs, and so need no budget",
     "database": "JDBC address to read the claims from, and to replace the table claim_disposition in",
     "every": "keep running, at an interval such as '1 minute'; by default, catch up and stop",
@@ -68,7 +75,7 @@ _OPTIONS = {
     "labels": "human photo labels to evaluate against",
     "local_store": "store whose good copies are adopted instead of fetched",
     "max_blocks": "most blocks taken from a page",
-    "max_model_errors": "unsuccessful model runs that the semantic_strict profile allows",
+    "max_model_errors": "unsuccessful model runs that a strict run allows",
     "max_pair_slots": "most document pairs that the band buckets may hold",
     "max_tokens": "longest model reply",
     "min_chars": "shortest text that counts as a block",
@@ -78,16 +85,20 @@ _OPTIONS = {
     "model": "name of the model",
     "model_client": "module:function that builds a model client",
     "model_url": "address of a chat-completions server; its key is read from PROOFMILL_MODEL_KEY",
+    "model_version": "version of the model",
     "ocr_engine": "module:function that builds an OCR engine",
     "ocr_log": "recorded OCR lines",
     "pins": "JSON file with the expected sha256, bytes, rows or columns of inputs, by their names",
     "portable_hashes": "band by the slow BLAKE2b signatures that other systems can reproduce",
     "profile": f"one of {', '.join(evidence_graph.PROFILES)}",
+    "prompt_version": "version of the prompts; a new one has the model asked afresh",
+    "provider": "who runs the model",
     "refetch": "fetch every file again",
     "requests_per_task": "model calls that a task makes before its replies are stored",
     "requirements": "table of case_id and evidence_type, if the cases do not list theirs",
     "response_log": "recorded model calls",
     "reuse_manifest": "the index is an earlier run's record manifest",
+    "schema_version": "version of the reply schemas",
     "shingle_size": "words per shingle",
     "slots": "slots of a MinHash signature",
     "snapshot_metadata": "JSON file that pins the input, such as a block snapshot's manifest",
@@ -118,7 +129,7 @@ _ASSETS = {"pins": None, "store_is_snapshot": False, "strict": False}
 
 
 def _chosen(args: Namespace, names: dict) -> dict:
-    return {name: getattr(args, name) for name in names}
+    return {name: getattr(args, name) for name in names if name in args}
 
 
 def _dedup_options(args: Namespace) -> web_dedup.DedupOptions:
@@ -153,6 +164,13 @@ def _web_dedup(spark: SparkSession, args: Namespace) -> Release:
     return web_dedup.run(spark, args.documents, args.output, _dedup_options(args), metadata)
 
 
+def _dedup_update(spark: SparkSession, args: Namespace) -> Release:
+    """Add new documents to a deduplicated release."""
+    if (earlier := current_release(spark, args.earlier)) is None:
+        raise DataQualityError(f"{args.earlier} holds no release")
+    return dedup_update.run(spark, earlier, args.documents, args.output, _dedup_options(args))
+
+
 def _crawl_snapshot(spark: SparkSession, args: Namespace) -> Release:
     """Extract the text blocks of wanted pages from a crawl."""
     return crawl.snapshot_blocks(
@@ -199,6 +217,15 @@ def _evidence_graph(spark: SparkSession, args: Namespace) -> Release:
     )
 
 
+def _model_review(spark: SparkSession, args: Namespace) -> Release:
+    """Compare two models' damage findings on the claims' photos."""
+    incumbent = _services(args)
+    other_model = replace(incumbent.model, model=args.challenger, model_version=args.challenger_version)
+    models = [incumbent, replace(incumbent, model=other_model, response_log=args.challenger_log)]
+    budget = args.max_model_errors if args.strict else None
+    return model_review.run(spark, args.claims, args.store, args.output, models, budget, args.bucket)
+
+
 def _claim_disposition(spark: SparkSession, args: Namespace) -> Release:
     """Recommend a disposition for each claim."""
     database = Database(args.database) if args.database else None
@@ -255,6 +282,7 @@ def _parser() -> ArgumentParser:
                 command.add_argument(flag, type=type(default), default=default, help=f"{_OPTIONS[name]} ({default})")
 
     add(_web_dedup, "documents", snapshot_metadata=None, **_DEDUP, **_BUDGET)
+    add(_dedup_update, "earlier", "documents", **_DEDUP, max_pair_slots=_BUDGET["max_pair_slots"])
     add(_crawl_snapshot, "index", "archives", reuse_manifest=False, strict=False, **_BLOCKS)
     add(_crawl_dedup, "index", "archives", strict=False, **_BLOCKS, **_DEDUP, **_BUDGET)
     add(_asset_snapshot, "catalog", local_store=None, mirror=None, refetch=False, strict=False)
@@ -262,6 +290,8 @@ def _parser() -> ArgumentParser:
     add(_case_governance, "cases", "links", "catalog", "store", requirements=None, fresh_days=FRESH_DAYS, **_ASSETS)
     graph = {"profile": "baseline", "max_model_errors": 0, "strict": False, "fail_on_warnings": False}
     add(_evidence_graph, "claims", "store", files=None, labels=None, bucket=TRUSTED_BUCKET, **graph, **_SERVICES)
+    review = {"challenger": "challenger", "challenger_version": "1", "challenger_log": None, "max_model_errors": 0}
+    add(_model_review, "claims", "store", bucket=TRUSTED_BUCKET, strict=False, **review, **_SERVICES)
     packets = {"bucket": TRUSTED_BUCKET, "min_ocr_confidence": PacketRules.min_ocr_confidence}
     add(_claim_disposition, "claims", "store", database=None, **packets, **_SERVICES)
     audit = {"suppliers": None, "files": None, **vars(procurement_audit.AuditOptions())}

@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame
 
 from proofmill.errors import DataQualityError
-from proofmill.functions.json_values import as_integer, as_number, is_json, parsed
+from proofmill.functions.json_values import as_integer, as_number, is_json, parsed, variant_safe
 from proofmill.functions.sql import evaluate_once, exprs, quoted, struct_of
 from proofmill.functions.text import trimmed
 from proofmill.operators.distribution import lookup, spread
 from proofmill.operators.inference import REPORT_TASK
 from proofmill.operators.inference.damage_reports import parse_damage_reports
+from proofmill.operators.inference.prompts import REPORT_PROMPT
 from proofmill.operators.inference.responses import LATENCY_MS, latest_responses
+from proofmill.operators.inference.services import ModelSettings
 from proofmill.sources.objects import never_broadcast
 
-PROMPT_VERSION = "photo_damage_v1"
-SCHEMA_VERSION = "photo_damage_v1"
+_CALL_COLUMNS = (
+    *("input_image_sha256", "response_id", "requested_at", "finished_at", "latency_ms"),
+    *("error_code", "error_message"),
+)
 
 
 def duplicate_photos(photos: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def document_spans(documents: DataFrame) -> DataFrame:
         field_value=f"coalesce(nullif({trimmed('block.text')}, ''), {words}, '')",
         box=f"transform(try_cast(block.box AS ARRAY<VARIANT>), edge -> {as_number('edge')})",
     )
-    elements = f"transform(form, element -> {parsed('element', block_schema)})"
+    elements = f"transform(form, element -> {parsed(variant_safe('element'), block_schema)})"
     first_of_each_id = "filter(blocks, (block, at) -> NOT block.form_id <=> get(blocks, at - 1).form_id)"
     return (
         evaluate_once(documents, blocks=f"sort_array(transform({elements}, (block, position) -> {block}))")
@@ -74,16 +78,26 @@ def document_spans(documents: DataFrame) -> DataFrame:
     )
 
 
-def photo_model_runs(
-    photos: DataFrame, log: DataFrame, prompt_version: str = PROMPT_VERSION, schema_version: str = SCHEMA_VERSION
-) -> DataFrame:
-    """One run and finding per decodable photo, from the latest reply about exactly its bytes.
+def report_requests(photos: DataFrame) -> DataFrame:
+    """One request for a damage report per decodable photo."""
+    return photos.where("decode_ok").selectExpr(
+        "claim_id AS subject_id",
+        "file_id",
+        "sha256 AS input_sha256",
+        "object_key",
+        f"{quoted(REPORT_PROMPT)} AS prompt_text",
+    )
+
 
-    A photo without such a reply counts as a failed call.
+def photo_model_runs(photos: DataFrame, log: DataFrame, model: ModelSettings = ModelSettings()) -> DataFrame:
+    """One run and finding per decodable photo, from the latest reply about exactly its bytes, credited to the model.
+
+    A photo without such a reply counts as a failed call. Every unsuccessful run has an error code and message.
     """
+    versions = quoted(f":{model.prompt_version}:{model.schema_version}")
     key = ["claim_id", "file_id", "input_image_sha256"]
     awaited = photos.where("decode_ok").selectExpr(
-        f"concat('model_run:photo_damage:', file_id, {quoted(f':{prompt_version}:{schema_version}')}) AS run_id",
+        f"concat('model_run:photo_damage:', file_id, {versions}) AS run_id",
         "claim_id",
         "file_id",
         "sha256 AS input_image_sha256",
@@ -95,10 +109,29 @@ def photo_model_runs(
         "requested_at",
         "finished_at",
         f"{LATENCY_MS} AS latency_ms",
-        "error_code",
+        "coalesce(error_code, 'no_response') AS failure",
         "raw_response",
     )
-    return parse_damage_reports(runs).drop("raw_response")
+    return parse_damage_reports(runs).selectExpr(
+        "* EXCEPT (failure, raw_response)",
+        "if(status = 'failed', failure, nullif(status, 'success')) AS error_code",
+        """CASE status WHEN 'failed' THEN concat('The model gave no reply about these bytes (', failure, ').')
+            WHEN 'parse_error' THEN 'The reply is no JSON object whose fields fit the report.' END AS error_message""",
+        *(f"{quoted(value)} AS {name}" for name, value in model.identity.items()),
+    )
+
+
+def run_tables(runs: DataFrame) -> dict[str, DataFrame]:
+    """Model runs as they are published: the ledger of calls, and the findings. Both name the model and versions."""
+    ledger = runs.select("run_id", "claim_id", "file_id", "status", *_CALL_COLUMNS, *ModelSettings().identity)
+    return {"photo_model_runs": ledger, "photo_damage_evidence": runs.drop(*_CALL_COLUMNS)}
+
+
+def mark_changes(runs: DataFrame) -> DataFrame:
+    """Add `changed` to the runs of a few models: whether they differ on a photo's status, damage, parts or review."""
+    finding = "struct(status, damage_visible, needs_review, sort_array(array_distinct(damaged_parts)))"
+    lowest, highest = (f"{end}({finding}) OVER (PARTITION BY file_id)" for end in ("min", "max"))
+    return runs.selectExpr("*", f"{lowest} != {highest} AS changed")
 
 
 def require_error_budget(runs: DataFrame, max_errors: int = 0) -> None:

@@ -11,7 +11,6 @@ from proofmill.functions.text import blank
 from proofmill.operators.claims import TRUSTED_BUCKET
 from proofmill.operators.distribution import lookup
 from proofmill.operators.quality import count_repeated_keys, count_violations, key_counts, stack, tally
-from proofmill.scratch import materialize_measured
 from proofmill.sources.objects import in_bucket
 
 NAMED_AS_PHOTO = "endswith(object_key, '.jpg')"
@@ -24,7 +23,14 @@ def _trusted(key: str, bucket: str) -> str:
     return f"if(bucket = {quoted(bucket)}, {key}, NULL)"
 
 
-def claim_store(objects: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
+def listed_objects(materials: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
+    """The `bucket` and `object_key` of each trusted file or annotation, and whether it `is_photo` anywhere."""
+    uses = "stack(2, object_key, media_type <=> 'image/jpeg', annotation_key, false) AS (object_key, is_photo)"
+    listed = materials.where(f"bucket = {quoted(bucket)}").selectExpr("bucket", uses)
+    return listed.groupBy("bucket", "object_key").agg(*exprs("bool_or(is_photo) AS is_photo"))
+
+
+def claim_store(objects: DataFrame, bucket: str = TRUSTED_BUCKET, only: DataFrame | None = None) -> DataFrame:
     """The trusted bucket's objects, with the `annotation` text of those that could be a JSON object.
 
     Images are told from annotations by their first byte.
@@ -32,22 +38,18 @@ def claim_store(objects: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
     could_be_json = (
         r"string(substring(content, 1, 1)) IN ('{', ' ', '\t', '\r', '\n') AND is_valid_utf8(string(content))"
     )
-    return in_bucket(objects, bucket).selectExpr("*", f"if({could_be_json}, string(content), NULL) AS annotation")
+    return in_bucket(objects, bucket, only).selectExpr("*", f"if({could_be_json}, string(content), NULL) AS annotation")
 
 
-def measure_store(store: DataFrame, materials: DataFrame, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Replace the store's `content` by what `measure` makes of each photo, in the same pass that hashes it.
+def measure_store(
+    objects: DataFrame, materials: DataFrame, measure: Callable[[DataFrame], DataFrame], bucket: str = TRUSTED_BUCKET
+) -> DataFrame:
+    """The `claim_store` of the objects that materials list, with `content` replaced by what `measure` makes of it.
 
-    Photos are known by their names, so that no bytes are shuffled to find them. Only if the
-    materials list photos under other names is the store joined with those few keys.
+    Only what is listed as a photo is measured, in the same pass that hashes it.
     """
-    others = materials.where(f"media_type = 'image/jpeg' AND NOT {NAMED_AS_PHOTO}").select("object_key")
-    others, found = materialize_measured(others, "photo-keys", "count(*)")
-    is_photo = NAMED_AS_PHOTO
-    if found:
-        store = store.join(others.distinct().selectExpr("*", "true AS listed"), "object_key", "left")
-        is_photo += " OR listed"
-    return measure(store.withColumn("content", F.expr(f"if({is_photo}, content, NULL)")).drop("listed"))
+    store = claim_store(objects, bucket, only=listed_objects(materials, bucket).drop("bucket"))
+    return measure(store.withColumn("content", F.expr("if(is_photo, content, NULL)")).drop("is_photo"))
 
 
 def file_inventory(materials: DataFrame, store: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
@@ -78,6 +80,16 @@ def file_inventory(materials: DataFrame, store: DataFrame, bucket: str = TRUSTED
     )
 
 
+def expected_files(materials: DataFrame, objects: DataFrame, bucket: str = TRUSTED_BUCKET) -> DataFrame:
+    """The `file_id` that an inventory must hold, and whether it `is_stored_photo`, from keys alone."""
+    shared_ids = key_counts(materials, ["file_id"]).where("key_rows > 1")
+    supported = materials.where(f"{one_of('media_type', _KINDS)} AND NOT {blank('file_id')}")
+    usable = lookup(supported, shared_ids, "file_id", "left_anti")
+    keys = in_bucket(objects, bucket).selectExpr("object_key AS stored_key", "true AS stored")
+    located = lookup(usable.selectExpr("*", f"{_trusted('object_key', bucket)} AS stored_key"), keys, "stored_key")
+    return located.selectExpr("file_id", "stored AND media_type = 'image/jpeg' AS is_stored_photo")
+
+
 def existing_photos(inventory: DataFrame) -> DataFrame:
     """The inventory's photos that are stored."""
     return inventory.where("kind = 'photo' AND file_exists").drop("kind", "file_exists", "annotation_key")

@@ -1,5 +1,7 @@
 """The columns that readers of the published evidence tables can rely on."""
 
+_MODEL = "provider string, model_name string, model_version string, prompt_version string, schema_version string"
+
 OUTPUT_SCHEMAS = {
     "claim_files": """file_id string, claim_id string, kind string, object_key string, file_exists boolean,
         file_size_bytes bigint, sha256 string, material_index int, annotation_key string""",
@@ -16,10 +18,11 @@ OUTPUT_SCHEMAS = {
     "claim_summary": """claim_id string, file_count bigint, photo_count bigint, document_count bigint,
         review_task_count bigint, photo_review_count bigint, document_review_count bigint,
         claim_packet_status string""",
-    "photo_model_runs": """run_id string, claim_id string, file_id string, status string, input_image_sha256 string,
-        response_id string, requested_at timestamp, finished_at timestamp, latency_ms double, error_code string""",
-    "photo_damage_evidence": """run_id string, claim_id string, file_id string, status string, vehicle_visible boolean,
-        target_vehicle_clear boolean, damage_visible boolean, damaged_parts array<string>, damage_types array<string>,
-        uncertainty_reasons array<string>, severity_hint string, evidence_description string, confidence double,
-        needs_review boolean""",
+    "photo_model_runs": f"""run_id string, claim_id string, file_id string, status string, input_image_sha256 string,
+        response_id string, requested_at timestamp, finished_at timestamp, latency_ms double, error_code string,
+        error_message string, {_MODEL}""",
+    "photo_damage_evidence": f"""run_id string, claim_id string, file_id string, status string,
+        vehicle_visible boolean, target_vehicle_clear boolean, damage_visible boolean, damaged_parts array<string>,
+        damage_types array<string>, uncertainty_reasons array<string>, severity_hint string,
+        evidence_description string, confidence double, needs_review boolean, {_MODEL}""",
 }

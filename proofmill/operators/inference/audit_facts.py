@@ -7,7 +7,7 @@ from proofmill.functions.sql import evaluate_once, first_match, one_of, quoted,
 from proofmill.functions.text import blank, collapsed, matches, trimmed
 from proofmill.operators.quality import require_empty
 
-_DOCUMENT_TYPES = ("recommendation_record", "committee_minutes")
+DOCUMENT_TYPES = ("recommendation_record", "committee_minutes")
 
 # Quotes that only echo the instruction to quote.
 _PLACEHOLDER_QUOTES = ("n/a", "unknown", "原文", "图片原文", "证据原文")
@@ -41,7 +41,7 @@ def validate_audit_facts(responses: DataFrame) -> DataFrame:
             "no_reply": "raw_response IS NULL",
             "not_one_json_object": f"NOT ({opens_object('json')} AND {is_json('json')})",
             "wrong_keys": f"sort_array(json_object_keys(json)) != array({keys})",
-            "unknown_document_type": f"NOT {one_of('read.document_type', _DOCUMENT_TYPES)}",
+            "unknown_document_type": f"NOT {one_of('read.document_type', DOCUMENT_TYPES)}",
             "bad_expert_id": f"NOT {matches('read.expert_id', 'EXP-[0-9]{3}')}",
             "bad_quote": f"{blank('read.evidence_quote')} OR {is_placeholder}",
             "bad_confidence": "(read.confidence BETWEEN 0 AND 1) IS NOT TRUE",

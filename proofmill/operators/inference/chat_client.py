@@ -5,7 +5,7 @@ import json
 import urllib.request
 from dataclasses import dataclass, field
 
-from proofmill.operators.inference.services import ModelSettings
+from proofmill.operators.inference.services import CallSettings
 
 
 @dataclass(frozen=True)
@@ -15,15 +15,17 @@ class ChatClient:
     base_url: str
     api_key: str = field(default="", repr=False)
 
-    def __call__(self, prompt: str, image: bytes, settings: ModelSettings) -> str:
+    def __call__(self, prompt: str, image: bytes, settings: CallSettings) -> str:
         media_type = "image/png" if image.startswith(b"\x89PNG") else "image/jpeg"
         inline = {"url": f"data:{media_type};base64,{base64.b64encode(image).decode()}"}
         content = [{"type": "text", "text": prompt}, {"type": "image_url", "image_url": inline}]
+        schema = {"name": "reply", "schema": settings.reply_schema}
         body = {
             "model": settings.model,
             "temperature": settings.temperature,
             "max_tokens": settings.max_tokens,
-            "messages": [{"role": "user", "content": content}],
+            "messages": [{"role": "system", "content": settings.system_message}, {"role": "user", "content": content}],
+            "response_format": {"type": "json_schema", "json_schema": schema},
         }
         request = urllib.request.Request(f"{self.base_url.rstrip('/')}/chat/completions", json.dumps(body).encode())
         request.add_header("Content-Type", "application/json")

@@ -6,22 +6,24 @@ before anything reads them, so a later branch or a lost executor never repeats a
 
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, wait
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import cache, partial
-from itertools import batched
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from proofmill.kernels.pixels import Decoder, decode_grey
+from proofmill.kernels.pixels import Decoder, decode_grey, read_strips
 from proofmill.operators.distribution import lookup, spread
 from proofmill.operators.inference import REQUEST_KEY
 from proofmill.operators.inference.ocr import ocr_documents
+from proofmill.operators.inference.prompts import SYSTEM_MESSAGE, reply_schema
 from proofmill.scratch import materialize, scratch_path
+from proofmill.session import run_together
 from proofmill.sources.journal import append_to_journal, read_journal
 from proofmill.sources.objects import in_bucket, never_broadcast
 from proofmill.sources.tables import MODEL_RESPONSES
@@ -29,9 +31,9 @@ from proofmill.sources.tables import MODEL_RESPONSES
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """How the model is called. At most `tasks` times `calls_per_task` calls are awaited at once.
+    """Which model is called, and how. At most `tasks` times `calls_per_task` calls are in flight at once.
 
-    A task makes about `requests_per_task` calls before its replies are stored, which is the most
+    A task makes at most `requests_per_task` calls before its replies are stored, which is the most
     that its loss can cost.
     """
 
@@ -42,12 +44,30 @@ class ModelSettings:
     tasks: int = 8
     calls_per_task: int = 4
     requests_per_task: int = 1000
+    provider: str = "caller"
+    model_version: str = "1"
+    prompt_version: str = "photo_damage_v1"
+    schema_version: str = "photo_damage_v1"
+
+    @property
+    def identity(self) -> dict[str, str]:
+        """What a reply is credited to. Replies are reused only under the same identity."""
+        versions = ("model_version", "prompt_version", "schema_version")
+        return {"provider": self.provider, "model_name": self.model} | {name: getattr(self, name) for name in versions}
+
+
+@dataclass(frozen=True, kw_only=True)
+class CallSettings(ModelSettings):
+    """What a client gets with each call: also the standing instructions, and the JSON Schema of the reply."""
+
+    system_message: str
+    reply_schema: Mapping
 
 
 OcrEngine = Callable[[bytes], Iterable[tuple[str, float, Sequence[float]]]]
 """Reads an image file into (text, confidence, [x1, y1, x2, y2, ...]) lines."""
 
-ModelClient = Callable[[str, bytes, ModelSettings], str]
+ModelClient = Callable[[str, bytes, CallSettings], str]
 """Answers a prompt about an image file. It is called from several threads."""
 
 _READING = pa.struct(
@@ -79,7 +99,7 @@ def recognize_scans(
 
     def read(engine: Callable[[], OcrEngine], content: bytes) -> tuple:
         try:
-            decoder(content, False)
+            deque(read_strips(content, decoder, upright=False)[1], maxlen=0)
         except ValueError:
             return "image_decode_failed", []
         recognize = engine()
@@ -128,42 +148,61 @@ def attach_images(
     )
 
 
-def _call(client: ModelClient, settings: ModelSettings, prompt: str, image: bytes) -> tuple:
-    """One call, on a thread of its own so that a client that hangs can be left behind."""
-    reply: Future = Future()
+class _Caller:
+    """One task's calls. Each runs on a thread of its own, so that a client that hangs can be left behind.
+
+    A call keeps its slot until the client really returns, even after its timeout, so a slow server never gets
+    more load. A request that finds all slots held by overdue calls fails without being sent.
+    """
 
-    def ask() -> None:
+    def __init__(self, client: ModelClient, settings: ModelSettings):
+        self._client, self._settings = client, settings
+        self._slots = threading.Semaphore(settings.calls_per_task)
+
+    def start(self, task: str, prompt: str, image: bytes) -> tuple[datetime, Future]:
+        reply: Future = Future()
+        has_slot = self._slots.acquire(timeout=2 * self._settings.timeout_seconds)
+        requested_at = datetime.now(UTC)
+        if has_slot:
+            threading.Thread(target=self._ask, args=(reply, task, prompt, image), daemon=True).start()
+        else:
+            reply.set_result((requested_at, "no_free_slot", None))
+        return requested_at, reply
+
+    def outcome(self, requested_at: datetime, reply: Future) -> tuple:
+        deadline = requested_at + timedelta(seconds=self._settings.timeout_seconds)
+        wait([reply], (deadline - datetime.now(UTC)).total_seconds())
+        in_time = reply.done() and reply.result()[0] <= deadline
+        return requested_at, *(reply.result() if in_time else (deadline, "timeout", None))
+
+    def drain(self) -> None:
+        """Let overdue calls end, as long as they keep ending, before the next task adds its own."""
+        all(self._slots.acquire(timeout=self._settings.timeout_seconds) for _ in range(self._settings.calls_per_task))
+
+    def _ask(self, reply: Future, task: str, prompt: str, image: bytes) -> None:
+        settings = CallSettings(**vars(self._settings), system_message=SYSTEM_MESSAGE, reply_schema=reply_schema(task))
         try:
-            reply.set_result(client(prompt, image, settings).encode(errors="replace").decode())
+            result = None, self._client(prompt, image, settings).encode(errors="replace").decode()
         except Exception as error:
-            reply.set_exception(error)
-
-    requested_at, error_code, text = datetime.now(UTC), None, None
-    threading.Thread(target=ask, daemon=True).start()
-    try:
-        text = reply.result(settings.timeout_seconds)
-    except TimeoutError:
-        error_code = "timeout"
-    except Exception as error:
-        error_code = type(error).__name__
-    return requested_at, datetime.now(UTC), error_code, text
+            result = "timeout" if isinstance(error, TimeoutError) else type(error).__name__, None
+        reply.set_result((datetime.now(UTC), *result))
+        self._slots.release()
 
 
 def _send(requests: DataFrame, client_factory: Callable[[], ModelClient], settings: ModelSettings) -> DataFrame:
     def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = cache(client_factory)
-        with ThreadPoolExecutor(settings.calls_per_task) as pool:
-            for batch in batches:
-                questions = batch["prompt_text"].to_pylist(), batch["image"].to_pylist()
-                calls = pa.array(list(pool.map(partial(_call, client(), settings), *questions)), _CALL)
-                yield batch.drop_columns(["prompt_text", "image"]).append_column("call", calls)
+        caller = _Caller(client_factory(), settings)
+        for batch in batches:
+            started = list(map(caller.start, *(batch[name].to_pylist() for name in ("task", "prompt_text", "image"))))
+            calls = pa.array([caller.outcome(*call) for call in started], _CALL)
+            yield batch.drop_columns(["prompt_text", "image"]).append_column("call", calls)
+        caller.drain()
 
     schema = f"""{' string, '.join(REQUEST_KEY)} string, attempt int,
         call struct<requested_at: timestamp, finished_at: timestamp, error_code: string, raw_response: string>"""
     identity = f"to_json(struct({', '.join(REQUEST_KEY)}, attempt, unix_micros(call.requested_at)))"
     return (
-        requests.repartition(settings.tasks, *REQUEST_KEY)
-        .mapInArrow(send_batches, schema)
+        requests.mapInArrow(send_batches, schema)
         .selectExpr("*", "call.*", f"sha2({identity}, 256) AS response_id")
         .select(*MODEL_RESPONSES.columns)
     )
@@ -179,14 +218,25 @@ def prompt_model(
 
     Requests also carry the request key and `attempt`, which travel beside the call, so nothing in a
     reply can attach it to another file. A call that fails or times out gives a row without text.
-    Requests go out in waves, each stored before the next starts. With a `journal` folder the stored
-    rows outlive the run, even one that is stopped halfway.
+    Requests are staged in files, and each file is sent by one task without another shuffle. A task
+    starts as soon as another has stored its replies. With a `journal` folder the stored rows outlive
+    the run, even one that is stopped halfway.
     """
     spark = requests.sparkSession
     calls = f"{journal}/{uuid.uuid4().hex}" if journal else scratch_path(spark, "model-calls")
     questions = requests.select(*REQUEST_KEY, "attempt", "prompt_text", "image")
     staged = materialize(questions, "model-requests", rows_per_file=settings.requests_per_task)
-    for wave in batched(sorted(staged.inputFiles()), settings.tasks):
-        files = spark.read.schema(staged.schema).parquet(*map(unquote, wave))
-        append_to_journal(_send(files, client_factory, settings), calls)
+    stopped = threading.Event()
+
+    def send_file(path: str) -> None:
+        try:
+            if not stopped.is_set():
+                own = spark.read.schema(staged.schema).parquet(unquote(path)).coalesce(1)
+                append_to_journal(_send(own, client_factory, settings), calls)
+        except Exception:
+            stopped.set()
+            raise
+
+    files = sorted(row.file_path for row in staged.select("_metadata.file_path").distinct().collect())
+    run_together(spark, *(partial(send_file, path) for path in files), at_once=settings.tasks)
     return read_journal(spark, calls, MODEL_RESPONSES.schema)

@@ -5,18 +5,15 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from proofmill.functions.sql import quoted
 from proofmill.operators.claims import TRUSTED_BUCKET
 from proofmill.operators.claims.materials import claim_materials
 from proofmill.operators.distribution import lookup
-from proofmill.operators.evidence_graph import evaluation, evidence, files, graph
+from proofmill.operators.evidence_graph import evaluation, evidence, files, graph, manifests
 from proofmill.operators.evidence_graph.graph import ClaimEvidence
 from proofmill.operators.evidence_graph.schemas import OUTPUT_SCHEMAS
 from proofmill.operators.inference import REPORT_TASK
-from proofmill.operators.inference.prompts import REPORT_PROMPT
 from proofmill.operators.photos import QualityRules, photo_metrics, photo_quality, quality_summary
 from proofmill.operators.quality import (
-    count_repeated_keys,
     count_unmatched_keys,
     count_violations,
     require_no_violations,
@@ -27,15 +24,13 @@ from proofmill.operators.quality import (
 from proofmill.plans.services import Services
 from proofmill.scratch import materialize, scratch_scope
 from proofmill.session import run_together
-from proofmill.sources.files import Source, read_labels, read_table
+from proofmill.sources.files import Source, read_labels, read_table, read_written_keys
 from proofmill.sources.objects import open_objects
 from proofmill.sources.releases import Release, new_release
 from proofmill.sources.tables import CLAIM_FILES, CLAIMS
 
 PROFILES = ("baseline", "semantic", "semantic_strict")
 
-_RUN_COLUMNS = ("input_image_sha256", "response_id", "requested_at", "finished_at", "latency_ms", "error_code")
-
 
 @dataclass(frozen=True)
 class GraphOptions:
@@ -73,15 +68,11 @@ def run(
     """
     labels = None if labels is None else read_labels(spark, labels)
     with scratch_scope(spark):
+        records = read_written_keys(spark, claims, "claim_id")
         claims, materials, orphans = _read_manifests(spark, claims, file_manifest)
-        trusted = materials.where(f"bucket = {quoted(options.bucket)}")
-        wanted = trusted.selectExpr("bucket", "explode(array(object_key, annotation_key)) AS object_key")
-        objects = open_objects(spark, store, wanted)
-        stored, input_report = run_together(
-            spark,
-            lambda: _read_store(materials, objects, options, services),
-            lambda: _check_inputs(materials, orphans, objects, labels, options),
-        )
+        objects = open_objects(spark, store, files.listed_objects(materials, options.bucket))
+        checks = _input_checks(records, materials, orphans, objects, labels, options)
+        input_report, stored = _check_and_read(checks, materials, objects, options, services)
         inventory = materialize(files.file_inventory(materials, stored, options.bucket), "files")
         photos, documents = files.existing_photos(inventory), evidence.annotated_documents(inventory, stored)
         spans, runs = run_together(
@@ -92,8 +83,8 @@ def run(
         listing = inventory.select(StructType.fromDDL(OUTPUT_SCHEMAS["claim_files"]).names)
         found = ClaimEvidence(claims, listing, photos, spans, runs)
         tables = _output_tables(found, labels, services.model.model)
-        summary = quality_summary(photos)
-        output_report, quality = run_together(spark, lambda: _check_outputs(found, tables), summary.first)
+        summary, expected = quality_summary(photos), files.expected_files(materials, objects, options.bucket)
+        output_report, quality = run_together(spark, lambda: _check_outputs(found, tables, expected), summary.first)
 
         quarantine = {
             "quarantined_materials": stack(files.unusable_materials(materials), orphans),
@@ -102,7 +93,7 @@ def run(
         release = new_release(spark, output).write(parquet=tables, jsonl=quarantine)
         release.write(jsonl={name: release.table(name) for name in tables})
         (release.folder / "validation_report.json").write_json({"inputs": input_report, "outputs": output_report})
-        model = None if runs is None else {**asdict(services.model), "prompt_version": evidence.PROMPT_VERSION}
+        model = None if runs is None else asdict(services.model)
         return release.publish(
             "evidence_graph", parameters=asdict(options), model=model, photo_quality=quality.asDict()
         )
@@ -121,40 +112,46 @@ def _read_manifests(spark: SparkSession, claims: Source, file_manifest: Source |
     return claims, materialize(materials, "materials"), orphans.selectExpr("*", "'unknown_claim' AS problem")
 
 
-def _check_inputs(
-    materials: DataFrame, orphans: DataFrame, objects: DataFrame, labels: DataFrame | None, options: GraphOptions
-) -> dict:
+def _input_checks(
+    records: DataFrame,
+    materials: DataFrame,
+    orphans: DataFrame,
+    objects: DataFrame,
+    labels: DataFrame | None,
+    options: GraphOptions,
+) -> DataFrame:
     checks = stack(
-        files.check_manifests(materials, objects, options.bucket), count_violations(orphans, {"unknown_claim": "true"})
+        files.check_manifests(materials, objects, options.bucket),
+        count_violations(orphans, {"unknown_claim": "true"}),
+        manifests.count_faults(manifests.claim_faults(records, CLAIMS.without("materials_json").columns)),
     )
-    if labels is not None:
-        checks = stack(checks, files.check_labels(labels, materials))
-    if options.strict or options.fail_on_warnings:
-        return require_no_violations(checks, "the manifests and labels", options.fail_on_warnings)
-    return violation_counts(checks)
+    return checks if labels is None else stack(checks, files.check_labels(labels, materials))
 
 
-def _read_store(materials: DataFrame, objects: DataFrame, options: GraphOptions, services: Services) -> DataFrame:
-    """The one pass over the files' bytes: hashes, photo quality and annotation texts."""
+def _check_and_read(
+    checks: DataFrame, materials: DataFrame, objects: DataFrame, options: GraphOptions, services: Services
+) -> list:
+    """The counts of the input checks, and the one pass over the files' bytes: hashes, photo quality and annotations.
+
+    Checks that may stop the run come first, so that a bad manifest costs no decoding.
+    """
 
     def measure(images: DataFrame) -> DataFrame:
         return photo_quality(photo_metrics(images, services.decoder), options.rules)
 
-    return materialize(files.measure_store(files.claim_store(objects, options.bucket), materials, measure), "store")
+    def read_store() -> DataFrame:
+        return materialize(files.measure_store(objects, materials, measure, options.bucket), "store")
+
+    if options.strict or options.fail_on_warnings:
+        return [require_no_violations(checks, "the manifests and labels", options.fail_on_warnings), read_store()]
+    return run_together(checks.sparkSession, lambda: violation_counts(checks), read_store)
 
 
 def _model_runs(photos: DataFrame, objects: DataFrame, options: GraphOptions, services: Services) -> DataFrame | None:
     if options.profile == "baseline":
         return None
-    requests = photos.where("decode_ok").selectExpr(
-        "claim_id AS subject_id",
-        "file_id",
-        "sha256 AS input_sha256",
-        "object_key",
-        f"{quoted(REPORT_PROMPT)} AS prompt_text",
-    )
-    log = services.responses(REPORT_TASK, requests, objects, options.bucket)
-    runs = materialize(evidence.photo_model_runs(photos, log), "model-runs")
+    log = services.responses(REPORT_TASK, evidence.report_requests(photos), objects, options.bucket)
+    runs = materialize(evidence.photo_model_runs(photos, log, services.model), "model-runs")
     if options.profile == "semantic_strict":
         evidence.require_error_budget(runs, options.max_model_errors)
     return runs
@@ -171,8 +168,7 @@ def _output_tables(found: ClaimEvidence, labels: DataFrame | None, model: str) -
         "review_tasks": tasks,
     }
     if found.runs is not None:
-        tables["photo_model_runs"] = found.runs.select("run_id", "claim_id", "file_id", "status", *_RUN_COLUMNS)
-        tables["photo_damage_evidence"] = found.runs.drop(*_RUN_COLUMNS)
+        tables |= evidence.run_tables(found.runs)
     if labels is not None:
         tables["photo_labels"] = labels
         tables["photo_quality_eval"] = evaluation.evaluate_photo_rules(found.photos, labels)
@@ -181,14 +177,14 @@ def _output_tables(found: ClaimEvidence, labels: DataFrame | None, model: str) -
     return tables
 
 
-def _check_outputs(found: ClaimEvidence, tables: dict[str, DataFrame]) -> dict:
+def _check_outputs(found: ClaimEvidence, tables: dict[str, DataFrame], expected: DataFrame) -> dict:
+    """`expected` lists the files as the inputs alone give them, apart from all the steps that are checked."""
     for name in OUTPUT_SCHEMAS.keys() & tables.keys():
         require_schema(tables[name], OUTPUT_SCHEMAS[name], name)
-    stored_photos = found.files.where("kind = 'photo' AND file_exists")
     coverage = [
         count_unmatched_keys(tables["claim_summary"], found.claims, "claim_id", "not_one_summary_per_claim"),
-        count_repeated_keys(found.files, ["file_id"], "not_one_row_per_file"),
-        count_unmatched_keys(found.photos, stored_photos, "file_id", "not_one_row_per_photo"),
+        count_unmatched_keys(found.files, expected, "file_id", "not_one_row_per_file"),
+        count_unmatched_keys(found.photos, expected.where("is_stored_photo"), "file_id", "not_one_row_per_photo"),
     ]
     if found.runs is not None:
         coverage.append(

@@ -1,7 +1,10 @@
 """Where a job gets its OCR lines and model replies from."""
 
+import hashlib
+import json
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,7 @@ from proofmill.operators.inference.services import (
     prompt_model,
     recognize_scans,
 )
+from proofmill.scratch import materialize_measured
 from proofmill.sources.files import Source, read_table
 from proofmill.sources.journal import no_rows, read_journal
 from proofmill.sources.tables import MODEL_RESPONSES, OCR_LINES, Table
@@ -30,7 +34,7 @@ class Services:
     """Recorded logs, live services, or both: a live service is asked only what the logs leave open.
 
     The factories run on the executors, once per task. Live model calls are added to `call_journal`,
-    if one is given, and count as recorded in later runs.
+    if one is given, and count as recorded in later runs of the same model and versions.
     """
 
     ocr_log: Source | None = None
@@ -41,6 +45,12 @@ class Services:
     call_journal: str | None = None
     decoder: Decoder = decode_grey
 
+    @property
+    def _own_journal(self) -> str | None:
+        """Every model identity has its own part of the journal."""
+        digest = hashlib.sha256(json.dumps(self.model.identity, sort_keys=True).encode()).hexdigest()
+        return self.call_journal and f"{self.call_journal}/model-{digest[:32]}"
+
     def ocr_lines(self, objects: DataFrame, scans: DataFrame, tolerant: bool = False) -> DataFrame:
         """OCR lines covering the objects at the (bucket, object_key) of `scans`."""
         if self.ocr_log is None and self.ocr_engine is None:
@@ -59,12 +69,15 @@ class Services:
             raise ValueError("this job needs a response log or a model client")
         recorded = _recording(spark, self.response_log, MODEL_RESPONSES)
         if self.call_journal:
-            recorded = recorded.unionByName(read_journal(spark, self.call_journal, MODEL_RESPONSES.schema))
+            recorded = recorded.unionByName(read_journal(spark, self._own_journal, MODEL_RESPONSES.schema))
         return recorded
 
     def ask(self, requests: DataFrame, objects: DataFrame, bucket: str) -> DataFrame:
         """Send requests, each with the verified bytes at its `object_key`, and return their log rows."""
-        return prompt_model(attach_images(requests, objects, bucket), self.model_client, self.model, self.call_journal)
+        requests, count = materialize_measured(requests, "questions", "count(*)")
+        share = min(self.model.requests_per_task, math.ceil(count / self.model.tasks) or 1)
+        model = replace(self.model, requests_per_task=share)
+        return prompt_model(attach_images(requests, objects, bucket), self.model_client, model, self._own_journal)
 
     def responses(self, task: str, requests: DataFrame, objects: DataFrame, bucket: str) -> DataFrame:
         """The response log, after one call for each request whose latest reply is absent or failed."""

@@ -30,7 +30,7 @@ def _with_quality(images: DataFrame) -> DataFrame:
 
 def _photos(spark: SparkSession, folder: str, measure: Callable[[DataFrame], DataFrame] = _with_quality) -> DataFrame:
     materials = _materials(spark, folder)
-    store = files.measure_store(_store(spark, folder), materials, measure)
+    store = files.measure_store(STORED_OBJECTS.load(spark, folder), materials, measure)
     return files.existing_photos(files.file_inventory(materials, store))
 
 
@@ -105,7 +105,7 @@ def photo_model_runs(spark: SparkSession, folder: str) -> DataFrame:
 def review_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """A prioritised human task for everything doubtful in the claims' evidence."""
     materials = _materials(spark, folder)
-    store = materialize(files.measure_store(_store(spark, folder), materials, _with_quality), "store")
+    store = materialize(files.measure_store(STORED_OBJECTS.load(spark, folder), materials, _with_quality), "store")
     inventory = materialize(files.file_inventory(materials, store), "files")
     measured = files.existing_photos(inventory)
     spans = evidence.document_spans(evidence.annotated_documents(inventory, store))

@@ -41,11 +41,11 @@ def build_session(
     return spark
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = _CONCURRENT_ACTIONS) -> list[Any]:
     """Run independent Spark actions at once, so that one's stragglers overlap another's work.
 
     Results come back in the order given. All actions end before the first failure is raised.
     """
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -28,13 +28,25 @@ def format_of(path: str) -> str:
     return suffix if suffix in ("parquet", "jsonl") else "csv"
 
 
-def _read_json_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Spark's own reader accepts trailing junk and top-level arrays, so each line is checked here."""
+def _object_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's own reader accepts trailing junk and top-level arrays, so each `line` is checked here."""
     malformed = "raise_error(concat('malformed JSON line in ', _metadata.file_path))"
     line = f"if({opens_object('value')} AND {is_json('value')}, value, {malformed})"
-    lines = spark.read.text(path).where(f"NOT {blank('value')}")
+    return evaluate_once(spark.read.text(path).where(f"NOT {blank('value')}"), line=line)
+
+
+def _read_json_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
     values = (f"coalesce(row.{name}, {table.defaults.get(name, 'NULL')}) AS {name}" for name in table.columns)
-    return evaluate_once(lines, row=parsed(line, table.schema)).selectExpr(*values)
+    return evaluate_once(_object_lines(spark, path), row=parsed("line", table.schema)).selectExpr(*values)
+
+
+def read_written_keys(spark: SparkSession, source: Source, id_column: str) -> DataFrame:
+    """Each record's id, and as `keys` the fields that it has, null or not. In a table these are its columns."""
+    if isinstance(source, str) and format_of(source) == "jsonl":
+        own_id = f"{parsed('line', f'{id_column} string')}.{id_column} AS {id_column}"
+        return _object_lines(spark, source).selectExpr(own_id, "json_object_keys(line) AS keys")
+    rows = read_raw(spark, source, Table(id_column, {}))
+    return rows.select(id_column, F.lit(rows.columns).alias("keys"))
 
 
 def read_raw(spark: SparkSession, source: Source, table: Table) -> DataFrame:

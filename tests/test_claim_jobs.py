@@ -11,14 +11,19 @@ import pytest
 from proofmill.cli import main
 from proofmill.errors import DataQualityError
 from proofmill.operators.claims.decisions import check_dispositions
+from proofmill.operators.claims.packets import material_facts
+from proofmill.operators.evidence_graph import files, manifests
 from proofmill.operators.evidence_graph.classifier import score_held_out
+from proofmill.operators.inference.services import ModelSettings
 from proofmill.operators.quality import require_schema, violation_counts
-from proofmill.plans import claim_disposition, evidence_graph
+from proofmill.plans import claim_disposition, evidence_graph, model_review
 from proofmill.plans.evidence_graph import GraphOptions
 from proofmill.plans.services import Services
 from proofmill.sources.database import Database
+from proofmill.sources.files import read_written_keys
+from proofmill.sources.objects import in_bucket, open_objects
 from proofmill.sources.releases import current_release
-from proofmill.sources.tables import CLAIMS, PHOTO_LABELS
+from proofmill.sources.tables import CLAIMS, OCR_LINES, PHOTO_LABELS, STORED_OBJECTS
 from tests.support import builders as build
 from tests.support.compare import by_key, rows_of
 
@@ -89,6 +94,105 @@ def test_model_errors_and_bad_labels_stop_a_strict_run(spark, seven_photos, outp
     assert not Path(output).exists()
 
 
+@pytest.mark.parametrize(
+    "lines, problem", [(0, "no_claims"), (1, r"missing_fields \(1\)"), (2, r"duplicate_claim_id \(1\)")]
+)
+def test_bad_claim_records_stop_a_strict_run_before_any_decoding(spark, seven_photos, tmp_path, output, lines, problem):
+    claims, store, _ = seven_photos
+    record = spark.read.parquet(claims).select("claim_id", "materials_json").first().asDict()
+    (tmp_path / "claims.jsonl").write_text(f"{json.dumps(record)}\n\n" * lines)
+    services = Services(decoder=lambda *_: (tmp_path / "decoded").touch())
+    with pytest.raises(DataQualityError, match=problem):
+        evidence_graph.run(spark, f"{tmp_path}/claims.jsonl", store, output, None, GraphOptions(strict=True), services)
+    assert not (tmp_path / "decoded").exists()
+
+
+def test_claim_records_are_checked_as_they_were_written(spark, tmp_path):
+    def manifest(name, *lines):
+        (tmp_path / f"{name}.jsonl").write_text("\n \n".join(lines))
+        return read_written_keys(spark, f"{tmp_path}/{name}.jsonl", "claim_id")
+
+    claims = manifest(
+        "claims", '{"claim_id": "a", "note": null}', '{"claim_id": "a"}', "{}", '{"claim_id": "", "note": 1}'
+    )
+    listed = manifest("files", *['{"claim_id": "A"}'] * 2, '{"claim_id": "a"}', '{"claim_id": ""}', "{}")
+    faults = manifests.check_claim_records(claims, listed, ["note", "claim_id"])
+    assert sorted(map(tuple, faults.collect())) == [
+        ("duplicate_claim_id", "a", 2, []),
+        ("missing_fields", "", 1, ["claim_id", "note"]),
+        ("missing_fields", "a", 1, ["note"]),
+        ("unknown_claim", "A", 2, []),
+    ]
+    with pytest.raises(DataQualityError, match="no_claims.*no_files"):
+        manifests.require_sound_records(manifests.check_claim_records(*[manifest("empty")] * 2))
+    with pytest.raises(Exception, match="malformed JSON line in .*cut.jsonl"):
+        manifests.check_claim_records(claims, manifest("cut", '{"claim_id": "a"')).collect()
+
+
+@pytest.mark.parametrize("times", [0, 2], ids=["dropped", "doubled"])
+def test_a_dropped_or_doubled_file_stops_publishing(spark, seven_photos, output, monkeypatch, times):
+    sound = files.file_inventory
+
+    def faulty(*arguments):
+        copies = f"explode(array_repeat(0, if(file_id = 'dark', {times}, 1))) AS copy"
+        return sound(*arguments).selectExpr("*", copies).drop("copy")
+
+    monkeypatch.setattr(files, "file_inventory", faulty)
+    with pytest.raises(DataQualityError, match=r"not_one_row_per_file \(1\), not_one_row_per_photo \(1\)"):
+        evidence_graph.run(spark, *seven_photos[:2], output)
+    assert not Path(output).exists()
+
+
+def test_a_new_model_is_asked_afresh_and_a_known_one_never_again(spark, seven_photos, tmp_path, output):
+    def client(prompt, image, settings):
+        assert "untrusted" in settings.system_message and "confidence" in settings.reply_schema["required"]
+        (tmp_path / f"asked-{settings.model_version}-{uuid.uuid4().hex}").touch()
+        is_small = build.png(build.texture(3, 240, 180)) == image
+        parts = {"1": ["hood", "door"], "2": ["door", "hood", "hood"], "3": ["roof"] if is_small else ["door", "hood"]}
+        return json.dumps(build.damage(damaged_parts=parts[settings.model_version]))
+
+    def review(*versions):
+        shared = Services(model_client=lambda: client, call_journal=str(tmp_path / "calls"))
+        models = [replace(shared, model=ModelSettings(model_version=version, tasks=1)) for version in versions]
+        release = model_review.run(spark, *seven_photos[:2], output, models, max_model_errors=0)
+        assert {row["model_version"] for row in rows_of(release.table("photo_damage_evidence", "jsonl"))} == {*versions}
+        return [row["file_id"] for row in rows_of(release.table("review")) if row["changed"]]
+
+    assert (review("1", "2"), review("1", "3")) == ([], ["small", "small"])
+    assert [len(list(tmp_path.glob(f"asked-{version}-*"))) for version in "123"] == [6, 6, 6]
+    replay = ["model-review", *seven_photos[:2], output, "--call-journal", str(tmp_path / "calls"), "--strict"]
+    assert main([*replay, "--challenger", "vision-model", "--challenger-version", "4"]) == 1
+
+
+def test_only_objects_at_valid_locators_reach_the_decoder(spark):
+    valid, refused, unlisted = (
+        build.material("CLM-1", *file) for file in (("valid", 1), ("refused", 0), ("unlisted", 2))
+    )
+    contents = {material["object_key"]: material["file_id"].encode() for material in (valid, refused, unlisted)}
+    objects = build.frame(spark, STORED_OBJECTS, build.stored("claim-files", contents))
+    claims = build.frame(spark, CLAIMS, [build.claim("CLM-1", [valid, refused])])
+
+    def decoder(content, upright):
+        assert content == b"valid"
+        return np.zeros((9, 9), np.uint8)
+
+    facts = material_facts(claims, objects, build.frame(spark, OCR_LINES, []), decoder=decoder)
+    assert facts.first().readable_photo_count == 1
+    wanted = spark.createDataFrame([(valid["object_key"],)] * 2, "object_key string")
+    for limit, join in ((10**6, "BroadcastHashJoin"), (0, "SortMergeJoin")):
+        found = in_bucket(objects, "claim-files", wanted, broadcast_bytes=limit)
+        assert [row.content for row in found.collect()] == [b"valid"]
+        assert join in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_files_of_a_folder_are_not_copied(spark, seven_photos):
+    wanted = spark.createDataFrame(
+        [("claim-files", "claims/CLM-1/photos/corrupt.jpg")], "bucket string, object_key string"
+    )
+    objects = open_objects(spark, seven_photos[1], wanted)
+    assert objects.first().content == b"no image" and "content" not in spark.read.parquet(*objects.inputFiles()).columns
+
+
 def test_warnings_stop_a_run_only_when_asked(spark, tmp_path, output):
     claims = build.frame(spark, CLAIMS, [build.claim("CLM-1", [])])
     with pytest.raises(DataQualityError, match="no_documents .*no_photos"):

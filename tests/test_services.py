@@ -20,6 +20,7 @@ from proofmill.operators.inference.forms import form_fields
 from proofmill.operators.inference.ocr import ocr_documents
 from proofmill.operators.inference.prompts import assessment_prompt, audit_prompt
 from proofmill.operators.inference.services import (
+    CallSettings,
     ModelSettings,
     attach_images,
     prompt_model,
@@ -105,11 +106,30 @@ def test_calls_overlap_up_to_the_limit_and_are_never_repeated(spark):
     assert rows_of(log) == calls
 
 
-def test_a_stopped_run_keeps_its_finished_waves_and_the_next_asks_only_the_rest(spark, output):
-    def build_client(survives_waves):
-        if len(list(Path(output).rglob("_SUCCESS"))) >= survives_waves:
+def test_calls_that_timed_out_still_count_against_the_limit(spark, tmp_path):
+    def build_client():
+        in_flight = []
+
+        def client(prompt, image, settings):
+            in_flight.append(image)
+            (tmp_path / str(len(in_flight))).touch()
+            time.sleep(0.15)
+            in_flight.remove(image)
+            return "too late"
+
+        return client
+
+    settings = ModelSettings(timeout_seconds=0.02, tasks=1, calls_per_task=2)
+    log = rows_of(prompt_model(requests(spark, ["ask"] * 40).coalesce(1), build_client, settings))
+    assert len(log) == 40 and {row["error_code"] for row in log} <= {"timeout", "no_free_slot"}
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["1", "2"]
+
+
+def test_a_stopped_run_keeps_its_finished_tasks_and_the_next_asks_only_the_rest(spark, output):
+    def build_client(survives_tasks):
+        if len(list(Path(output).rglob("_SUCCESS"))) >= survives_tasks:
             raise OSError("the service went away")
-        return lambda prompt, image, settings: f"run with {survives_waves}"
+        return lambda prompt, image, settings: f"run with {survives_tasks}"
 
     objects = frame(spark, STORED_OBJECTS, stored("photos", dict(photo=b"pixels")))
     waiting = spark.range(0, 10, 1, 1).selectExpr(
@@ -120,14 +140,14 @@ def test_a_stopped_run_keeps_its_finished_waves_and_the_next_asks_only_the_rest(
         "'ask' AS prompt_text",
     )
 
-    def run(survives_waves):
+    def run(survives_tasks):
         model = ModelSettings(tasks=1, requests_per_task=3)
-        services = Services(model_client=partial(build_client, survives_waves), model=model, call_journal=output)
+        services = Services(model_client=partial(build_client, survives_tasks), model=model, call_journal=output)
         return by_key(services.responses("task", waiting, objects, "photos"), "file_id", "raw_response")
 
     with pytest.raises(PySparkException, match="went away"):
-        run(survives_waves=2)
-    assert Counter(run(survives_waves=99).values()) == {"run with 2": 6, "run with 99": 4}
+        run(survives_tasks=2)
+    assert Counter(run(survives_tasks=99).values()) == {"run with 2": 6, "run with 99": 4}
 
 
 @pytest.mark.parametrize("key", ["changed", "removed"])
@@ -190,14 +210,15 @@ def test_the_chat_client_posts_prompt_image_and_settings(monkeypatch):
         return io.BytesIO(json.dumps({"choices": [{"message": {"content": json.dumps(seen)}}]}).encode())
 
     monkeypatch.setattr(urllib.request, "urlopen", serve)
-    seen = json.loads(
-        ChatClient("http://model.test/v1/", "made-up")("what?", b"\x89PNG", ModelSettings("m", timeout_seconds=7))
-    )
+    settings = CallSettings("m", timeout_seconds=7, system_message="rules", reply_schema={"type": "object"})
+    seen = json.loads(ChatClient("http://model.test/v1/", "made-up")("what?", b"\x89PNG", settings))
     assert (seen["url"], seen["key"], seen["timeout"], seen["model"]) == (
         "http://model.test/v1/chat/completions",
         "Bearer made-up",
         7,
         "m",
     )
-    text, image = seen["messages"][0]["content"]
+    assert seen["messages"][0] == dict(role="system", content="rules")
+    assert seen["response_format"]["json_schema"]["schema"] == {"type": "object"}
+    text, image = seen["messages"][1]["content"]
     assert (text["text"], image["image_url"]["url"]) == ("what?", "data:image/png;base64,iVBORw==")
