@@ -6,10 +6,13 @@ from proofmill.functions.sql import exprs, first_match, one_of, quoted, struct_o
 from proofmill.functions.text import blank
 from proofmill.operators.audit.scores import award_impact, score_deviation
 from proofmill.operators.quality import count_repeated_keys, count_unmatched_keys, count_violations, stack
+from proofmill.scratch import materialize
+
+UNRECUSED_RULE = "EXP-001-conflict-not-recused"
 
 # The three rules: when each applies to an unrecused conflict, and the columns of its finding.
 _RULES = {
-    "EXP-001-conflict-not-recused": {
+    UNRECUSED_RULE: {
         "applies": "true",
         "severity": "'high'",
         "subject_type": "'expert'",
@@ -52,7 +55,12 @@ _CONFIDENCE = "least(recommendation_confidence, minutes_confidence)"
 
 
 def conflict_metrics(signals: DataFrame, staged: DataFrame, projects: DataFrame) -> DataFrame:
-    """The signals whose expert scored the supplier beside peers, with the deviation and the award's fate."""
+    """The signals whose expert scored the supplier beside peers, with the deviation and the award's fate.
+
+    Only the scores of flagged projects are analysed.
+    """
+    signals = materialize(signals, "signals")
+    staged = staged.join(signals.select("project_id"), "project_id", "left_semi")
     names = {"expert_id": "flagged_expert_id", "supplier_id": "related_supplier_id"}
     return (
         signals.join(projects.select("project_id", "score_bias_threshold", "ai_min_confidence"), "project_id")

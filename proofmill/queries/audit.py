@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proofmill.operators.audit import checks, conflicts, findings, scores
+from proofmill.operators.audit import checks, conflicts, findings, history, scores
 from proofmill.operators.quality import diff_values
 from proofmill.scratch import materialize
 from proofmill.sources.tables import AUDIT_PROJECTS, EXPERT_SCORES, MODEL_RESPONSES, OCR_LINES, STORED_OBJECTS
@@ -70,6 +70,13 @@ def audit_findings(spark: SparkSession, folder: str) -> DataFrame:
     return findings.audit_findings(metrics)
 
 
+def expert_supplier_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Across all valid tenders, how often each expert favoured a supplier, decided its award or failed to recuse."""
+    valid = _checked(spark, folder).where("valid")
+    staged = materialize(scores.stage_scores(EXPERT_SCORES.load(spark, folder), valid), "scores")
+    return history.expert_supplier_history(staged, audit_findings(spark, folder))
+
+
 def diff_expected_winners(spark: SparkSession, folder: str) -> DataFrame:
     """The tenders whose top-scored suppliers are not exactly the declared winner."""
     declared = AUDIT_PROJECTS.load(spark, folder).selectExpr("project_id", "original_winner_supplier_id AS supplier_id")

@@ -1,16 +1,18 @@
 """Queries on claim materials and the facts behind their dispositions."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from proofmill.operators.claims import TRUSTED_BUCKET, decisions, materials, packets
+from proofmill.operators.claims import TRUSTED_BUCKET, backtest, decisions, materials, packets
 from proofmill.operators.inference.services import attach_images
 from proofmill.scratch import materialize
-from proofmill.sources.tables import CLAIMS, MODEL_RESPONSES, OCR_LINES, STORED_OBJECTS
+from proofmill.sources.objects import in_bucket
+from proofmill.sources.tables import CLAIMS, MODEL_RESPONSES, OCR_LINES, PHOTO_LABELS, STORED_OBJECTS
 
 
-def _probed(spark: SparkSession, folder: str) -> DataFrame:
-    located = materials.screen_locators(CLAIMS.load(spark, folder))
-    return materials.probe_materials(located, materials.claim_objects(STORED_OBJECTS.load(spark, folder)))
+def _screened(spark: SparkSession, folder: str) -> DataFrame:
+    return materials.screen_locators(CLAIMS.load(spark, folder))
 
 
 def _packets(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,12 +33,16 @@ def claim_materials(spark: SparkSession, folder: str) -> DataFrame:
 def material_locators(spark: SparkSession, folder: str) -> DataFrame:
     """Which materials may be read, and the presence and hash of those."""
     verdicts = ("duplicate_file_id", "duplicate_file_order", "locator_valid", "available")
-    return _probed(spark, folder).select("claim_id", "material_index", "file_id", "kind", *verdicts, "object_sha256")
+    screened = materialize(_screened(spark, folder), "locators")
+    stored = materials.located_objects(STORED_OBJECTS.load(spark, folder), screened)
+    probed = materials.probe_materials(screened, stored)
+    return probed.select("claim_id", "material_index", "file_id", "kind", *verdicts, "object_sha256")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each claim form is legible, complete and belongs to its claim."""
-    documents = _probed(spark, folder).where("kind = 'document' AND available")
+    stored = in_bucket(STORED_OBJECTS.load(spark, folder), TRUSTED_BUCKET)
+    documents = materials.probe_materials(_screened(spark, folder), stored).where("kind = 'document' AND available")
     return packets.screen_documents(documents, OCR_LINES.load(spark, folder)).select(
         "claim_id",
         "file_id",
@@ -78,3 +84,10 @@ def damage_facts(spark: SparkSession, folder: str) -> DataFrame:
 def decision_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Every rule signal behind each claim's recommendation."""
     return decisions.decision_signals(_damage(spark, folder)).select("claim_id", *decisions.SIGNALS, "risk_flag_count")
+
+
+def disposition_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recommendation and reason, what people saw on the claims' photos, and how often they agree."""
+    dispositions = decisions.claim_dispositions(decisions.decision_signals(_damage(spark, folder)), datetime.now(UTC))
+    verdicts = backtest.human_verdicts(_screened(spark, folder), PHOTO_LABELS.load(spark, folder))
+    return backtest.disposition_backtest(dispositions, verdicts)

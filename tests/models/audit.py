@@ -253,3 +253,19 @@ def procurement_audit(folder):
             )
         )
     return rows
+
+
+def expert_supplier_history(folder):
+    valid = {row["project_id"] for row in check_score_matrix(folder) if row["valid"]}
+    awards = grouped(award_impact(folder), "project_id", "expert_id", "computed_winner", "award_changed")
+    findings = grouped(audit_findings(folder), "rule_id", "subject_id", "supplier_id")
+    met = grouped((row for row in score_deviation(folder) if row["project_id"] in valid), "expert_id", "supplier_id")
+    return [
+        rows[0]
+        | dict(tender_count=len(rows), biased_tenders=sum(row["reaches_threshold"] for row in rows))
+        | dict(total_score_delta=half_up(sum(exact(row["score_delta"]) for row in rows), 4))
+        | dict(max_score_delta=max(row["score_delta"] for row in rows))
+        | dict(decided_awards=sum(len(awards[row["project_id"], *pair, True]) for row in rows))
+        | dict(conflict_findings=len(findings["EXP-001-conflict-not-recused", *pair]))
+        for pair, rows in met.items()
+    ]

@@ -233,3 +233,25 @@ def claim_disposition_publish(folder):
             | dict.fromkeys(("reason_summary", "next_action", "supporting_facts_json", "decided_at"), ...)
         )
     return rows
+
+
+def disposition_backtest(folder):
+    labels = grouped(table(folder, "photo_labels"), "claim_id", "file_id")
+    photos = grouped(material_locators(folder), "claim_id", "kind", "locator_valid")
+
+    def verdict(claim_id):
+        seen = [
+            {label["damage_visible"] for label in labels[claim_id, photo["file_id"]]} - {None}
+            for photo in photos[claim_id, "photo", True]
+        ]
+        return sorted(set().union(*seen)) if all(seen) else []
+
+    kinds = dict(damage_claims=[True], no_damage_claims=[False], mixed_claims=[False, True], unlabelled_claims=[])
+    rows = []
+    for claims in grouped(claim_disposition_publish(folder), "disposition", "primary_reason_code").values():
+        verdicts = [verdict(claim["claim_id"]) for claim in claims]
+        agreeing = dict(approve_for_payment=[True], deny_claim=[False]).get(claims[0]["disposition"])
+        rate = verdicts.count(agreeing) / sum(map(bool, verdicts)) if agreeing and any(verdicts) else None
+        counts = {name: verdicts.count(kind) for name, kind in kinds.items()}
+        rows.append(claims[0] | counts | dict(claim_count=len(claims), agreement_rate=rate))
+    return rows
