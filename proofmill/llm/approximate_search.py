@@ -3,7 +3,8 @@
 Vectors are listed under their nearest centroid, and a query probes the lists nearest to it. After a random rotation,
 the first dimensions of a difference hold a known random share of its squared length. A candidate whose partial
 distance is too large for it to be among the best is therefore abandoned by a hypothesis test. See Gao and Long,
-"High-Dimensional Approximate Nearest Neighbor Search: with Reliable and Efficient Distance Comparison Operations" (2023).
+"High-Dimensional Approximate Nearest Neighbor Search: with Reliable and Efficient Distance Comparison Operations"
+(2023).
 """
 
 import math
@@ -55,7 +56,7 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class Index:
-    """The stored `vectors` with their `list` and `shard`. List l lies in `spans[l]` shards from `first_shards[l]` on."""
+    """All `vectors` with their `list` and `shard`. List l lies in `spans[l]` shards from `first_shards[l]` on."""
 
     vectors: DataFrame
     centroids: np.ndarray
@@ -88,11 +89,12 @@ def _spherical_means(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndar
     for _ in range(rounds):
         parts = np.array_split(sample, math.ceil(len(sample) / _ROUTED_ROWS))
         nearest = np.concatenate([(part @ centroids.T).argmax(axis=1) for part in parts])
-        centroids = _directions(centroids + np.array([np.bincount(nearest, axis, len(centroids)) for axis in sample.T]).T)
+        sums = np.column_stack([np.bincount(nearest, axis, len(centroids)) for axis in sample.T])
+        centroids = _directions(centroids + sums)
     return centroids
 
 
-def _affinities(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _affinities(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iterator[tuple]:
     """Bounded slices of rows, each with its inner products with all centroids."""
     for batch in batches:
         for first in range(0, len(batch), _ROUTED_ROWS):
@@ -197,7 +199,8 @@ def _route(index: Index, queries: DataFrame, probes: int, k: int) -> DataFrame:
             routed = routed.append_column("span", pa.array(np.maximum.reduceat(spans[name], firsts)))
             yield routed.append_column("lists", lists(name.astype(np.int32), np.append(firsts, len(name))))
 
-    routed = queries.mapInArrow(route, "vec_id long, embedding array<double>, serial long, first long, span long, lists array<int>")
+    returns = "vec_id long, embedding array<double>, serial long, first long, span long, lists array<int>"
+    routed = queries.mapInArrow(route, returns)
     shards = F.explode(F.sequence("first", F.col("first") + F.col("span") - 1))
     return routed.select("vec_id", "embedding", "serial", "lists", shards.alias("shard"))
 
@@ -214,7 +217,8 @@ def search(index: Index, queries: DataFrame, k: int, probes: int | None = None)
     queries, count = materialize_measured(queries, "queries", "count(*)")
     probes = probes or probes_needed(index, _draw(queries, count, settings.calibration_queries), k)
     routed = _route(index, queries, probes, k)
-    load = materialize(routed.groupBy("shard").agg(F.ceil(F.count("*") / settings.cell_queries).alias("blocks")), "load")
+    blocks = F.ceil(F.count("*") / settings.cell_queries).alias("blocks")
+    load = materialize(routed.groupBy("shard").agg(blocks), "load")
 
     rotation = np.linalg.qr(np.random.default_rng(settings.seed).normal(size=(dimensions, dimensions))).Q
     shared = share(queries.sparkSession, (rotation, rejection_shares(dimensions, settings.significance)))

@@ -35,8 +35,9 @@ def _remaining_mass(vectors: Columns) -> np.ndarray:
 
 def branch_and_bound(leaders: Leaders) -> pa.Table:
     """Search one cell. The dimensions that weigh most come first, so that the bounds tighten early."""
-    weight = np.square(leaders.queries, dtype=float).sum(axis=0) * np.square(leaders.candidates, dtype=float).sum(axis=0)
-    queries, candidates = (Columns(side[:, np.argsort(-weight)]) for side in (leaders.queries, leaders.candidates))
+    sides = leaders.queries, leaders.candidates
+    weight = math.prod(np.square(side, dtype=float).sum(axis=0) for side in sides)
+    queries, candidates = (Columns(side[:, np.argsort(-weight)]) for side in sides)
     query_rest, candidate_rest = _remaining_mass(queries), _remaining_mass(candidates)
 
     def can_reach(block: int, query: np.ndarray, candidate: np.ndarray, partial: np.ndarray) -> np.ndarray:
@@ -63,13 +64,14 @@ def top_k(
 
     Both sides are dealt into blocks by row, so equal vectors spread evenly. Nothing is broadcast.
     """
-    whole = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, candidates))
-    score_type = "long" if whole else "double"
+    kinds = (side.schema["embedding"].dataType.elementType for side in (queries, candidates))
+    score_type = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     queries, candidates = (
         usable_vectors(side, score_type).withColumn("serial", F.monotonically_increasing_id())
         for side in (queries, candidates)
     )
-    (queries, n_queries), candidates = materialize_measured(queries, "queries", "count(*)"), materialize(candidates, "vectors")
+    queries, n_queries = materialize_measured(queries, "queries", "count(*)")
+    candidates = materialize(candidates, "vectors")
     n_candidates, dimensions = candidates.agg(F.count("*"), F.max(F.size("embedding"))).first()
     blocks, shards = math.ceil(n_queries / cell_queries) or 1, math.ceil(n_candidates / cell_candidates) or 1
 

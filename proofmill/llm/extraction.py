@@ -53,7 +53,9 @@ def _evident_text(nodes: list[Node]) -> str | None:
     if len(articles) != 1:
         return None
     inside = set(articles)
-    inside.update(index for index, node in enumerate(nodes) if node.parent in inside)
+    for index, node in enumerate(nodes):
+        if node.parent in inside:
+            inside.add(index)
     article, *parts = (nodes[index] for index in sorted(inside))
     is_plain = all(part.kind in _PLAIN_KINDS and not part.named_for and 2 * part.linked <= part.chars for part in parts)
     has_title = any(part.kind == "title" for part in parts)
@@ -69,7 +71,8 @@ def _states(nodes: list[Node], text: str) -> np.ndarray | None:
     for index in range(len(nodes) - 1, 0, -1):
         content[nodes[index].parent] += content[index]
     states = np.where(content, CONTENT, BOILERPLATE)
-    around_all = [index for index, node in enumerate(nodes) if 0 < content[index] == content[0] and node.kind not in _PLAIN_KINDS]
+    containers = (index for index, node in enumerate(nodes) if node.kind not in _PLAIN_KINDS)
+    around_all = [index for index in containers if 0 < content[index] == content[0]]
     states[around_all[:-1]] = WRAPPER
     return states
 

@@ -47,7 +47,8 @@ class LabelModel:
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of the positive class for each row of votes."""
         firing = self.firing[:, np.arange(len(self.parents)), _parent_votes(votes, self.parents).astype(int)]
-        negative, positive = np.log(np.where(votes, firing, 1 - firing)).sum(axis=2) + np.log(self.class_shares)[:, None]
+        likelihoods = np.log(np.where(votes, firing, 1 - firing)).sum(axis=2)
+        negative, positive = likelihoods + np.log(self.class_shares)[:, None]
         return logistic(positive - negative)
 
     @classmethod

@@ -22,7 +22,8 @@ class MergeTable:
     @classmethod
     def of_model(cls, model: dict) -> "MergeTable":
         """The merges in the `model` section of a `tokenizers` file."""
-        ids, pairs = model["vocab"], (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        ids = model["vocab"]
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         return cls((ids[left], ids[right], ids[left + right]) for left, right in pairs)
 
     def apply(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

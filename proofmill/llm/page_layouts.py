@@ -20,7 +20,8 @@ class _Composer:
 
     def page(self) -> str:
         above = self._some(0.6, self._masthead, self._menu) + self._some(0.3, self._notice, self._advert, self._trail)
-        column = self._article() + self._some(0.4, self._link_box, self._comments) + self._some(0.2, self._form, self._advert)
+        column = self._article() + self._some(0.4, self._link_box, self._comments)
+        column += self._some(0.2, self._form, self._advert)
         if self._chance(0.6):
             column = self._box("main", "main content column", column)
         sidebar = self._some(0.5, self._sidebar)
@@ -39,7 +40,8 @@ class _Composer:
             body += self._some(0.03, self._advert, self._link_box, self._form, self._trail)
             body += self._paragraph() if self._chance(0.75) else self._other_content()
         body = self._box("div", "entry-content post-body story-text", body) if self._chance(0.3) else body
-        return self._box("article", "post article content story", head + body + self._some(0.1, self._comments, self._footer))
+        tail = self._some(0.1, self._comments, self._footer)
+        return self._box("article", "post article content story", head + body + tail)
 
     def _paragraph(self) -> str:
         words = self._kept(1, 150).split()
@@ -53,7 +55,7 @@ class _Composer:
         if form == "list":
             return "<ul>" + "".join(f"<li>{self._kept(1, 25)}</li>" for _ in range(self._count(2, 6))) + "</ul>"
         if form == "table":
-            rows = (f"<tr><td>{self._kept(1, 4)}</td><td>{self._kept(1, 9)}</td></tr>" for _ in range(self._count(1, 4)))
+            rows = (f"<tr><td>{self._kept(1, 4)}<td>{self._kept(1, 9)}" for _ in range(self._count(1, 4)))
             return f"<table>{''.join(rows)}</table>"
         if form == "section":
             return f"<section><h2>{self._kept(1, 8)}</h2>{self._paragraph()}{self._paragraph()}</section>"
@@ -61,14 +63,16 @@ class _Composer:
         return f"<{form}>{f'<p>{text}</p>' if form == 'blockquote' and self._chance(0.5) else text}</{form}>"
 
     def _masthead(self) -> str:
-        name = self._pick("<a href='/'>{}</a>", "<div>{}</div>", "<h1><a href='/'>{}</a></h1>").format(self._words(1, 3))
+        markup = self._pick("<a href='/'>{}</a>", "<div>{}</div>", "<h1><a href='/'>{}</a></h1>")
+        name = markup.format(self._words(1, 3))
         return self._box("header", "header masthead top", name + self._some(0.4, self._small_print, self._menu))
 
     def _menu(self) -> str:
         return self._box("nav", "nav menu", self._links(2))
 
     def _trail(self) -> str:
-        return self._furniture("div", " ".join(f"<a href='/'>{self._words(1, 2)}</a>" for _ in range(self._count(1, 5))))
+        links = (f"<a href='/'>{self._words(1, 2)}</a>" for _ in range(self._count(1, 5)))
+        return self._furniture("div", " ".join(links))
 
     def _link_box(self) -> str:
         heading = f"<h3>{self._words(1, 3)}</h3>" if self._chance(0.7) else ""
@@ -85,20 +89,20 @@ class _Composer:
         return f"<form>{self._some(0.8, self._small_print)}<input><button>Go</button></form>"
 
     def _sidebar(self) -> str:
-        return self._box("aside", "sidebar", self._some(0.6, self._link_box, self._small_print, self._advert, self._form))
+        boxes = self._some(0.6, self._link_box, self._small_print, self._advert, self._form)
+        return self._box("aside", "sidebar", boxes)
 
     def _comments(self) -> str:
         tag, name = self._pick("div", "div", "li", "article"), self._name("comment reply item")
         text = self._pick("<p>{}</p>", f"<div class='{self._name('text body')}'><p>{{}}</p></div>")
-        posts = (
-            f"<{tag} class='{name}'>{self._pick('', f'<b>{self._words(1, 3)}</b>')}{text.format(self._words(4, 120))}</{tag}>"
-            for _ in range(self._count(1, 8))
-        )
+        authors = (self._pick("", f"<b>{self._words(1, 3)}</b>") for _ in range(self._count(1, 8)))
+        posts = (f"<{tag} class='{name}'>{author}{text.format(self._words(4, 120))}</{tag}>" for author in authors)
         heading = f"<h3>{self._words(1, 2)}</h3>" if self._chance(0.7) else ""
         return self._box("section", "comments discussion", heading + "".join(posts) + self._some(0.3, self._form))
 
     def _footer(self) -> str:
-        return self._box("footer", "footer", self._pick(self._words(2, 30), self._small_print()) + self._some(0.4, self._menu))
+        imprint = self._pick(self._words(2, 30), self._small_print())
+        return self._box("footer", "footer", imprint + self._some(0.4, self._menu))
 
     def _small_print(self) -> str:
         return f"<p>{self._words(3, 60)}</p>"

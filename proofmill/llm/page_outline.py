@@ -104,7 +104,8 @@ def outline(root: Element) -> list[Node]:
             named_for = _named_for(child.attributes) if child.attributes else ""
             if child.tag in _BLOCKS:
                 end_run(holder)
-                kind, look = _KIND_OF_TAG.get(child.tag, "container"), (holder, child.tag, child.attributes.get("class"))
+                kind = _KIND_OF_TAG.get(child.tag, "container")
+                look = holder, child.tag, child.attributes.get("class")
                 pending.append((iter(child.children), len(nodes), True, in_link, False))
                 nodes.append(Node(holder, nodes[holder].depth + 1, kind, named_for, look))
             else:
@@ -189,8 +190,10 @@ class Featurizer:
     @staticmethod
     def _hash(kind, named_for, to_title, to_body, length, links, share, build) -> list[int]:
         inline = kind == "text"
-        groups = [(kind,), (named_for,), (kind, named_for), (named_for, to_title == "around"), (kind, length)]
-        groups += [(inline, to_title), (inline, to_body), (kind, to_title), (kind, to_body), (inline, to_title, to_body)]
-        groups += [(links,), (kind, links), (inline, share), (kind, build), (build[2], to_body)]
+        groups = (
+            *((kind,), (named_for,), (kind, named_for), (named_for, to_title == "around"), (kind, length)),
+            *((inline, to_title), (inline, to_body), (kind, to_title), (kind, to_body), (inline, to_title, to_body)),
+            *((links,), (kind, links), (inline, share), (kind, build), (build[2], to_body)),
+        )
         # An element without any text has no traits worth learning from.
         return [zlib.crc32(repr((number, length and group)).encode()) % FEATURES for number, group in enumerate(groups)]

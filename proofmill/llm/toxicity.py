@@ -77,7 +77,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bounds: Supervision = Super
         def cast_votes(texts: pa.Array) -> pa.Array:
             return shared.value.observe(texts)
 
-        seen = docs.select("doc_id", row_key().alias("lot"), text_column(cast_votes, _OBSERVATION, docs.text).alias("seen"))
+        observation = text_column(cast_votes, _OBSERVATION, docs.text)
+        seen = docs.select("doc_id", row_key().alias("lot"), observation.alias("seen"))
         seen, rows = materialize_measured(seen, "votes", "count(*)")
         label_model = _fit_label_model(seen, labels, voters)
         drawn = seen.where(F.pmod("lot", F.lit(max(rows, 1))) < 2 * bounds.classifier_rows)
@@ -140,8 +141,8 @@ def _fit_label_model(seen: DataFrame, labels: DataFrame, voters: Voters) -> Labe
     """Only the distinct vote patterns are collected, and the number of voters bounds those."""
     labels = labels.withColumn("doc_id", labels.doc_id.cast(seen.schema["doc_id"].dataType))
     voted = lookup(seen.select("doc_id", "seen.votes"), labels, "doc_id").fillna({"toxic": UNLABELLED})
-    patterns = voted.groupBy("votes", "toxic").count().toArrow().sort_by([("votes", "ascending"), ("toxic", "ascending")])
-    votes, known, counts = (column.to_numpy() for column in patterns.columns)
+    patterns = voted.groupBy("votes", "toxic").count().toArrow().to_pandas().sort_values(["votes", "toxic"])
+    votes, known, counts = patterns.to_numpy(np.int64).T
     return LabelModel.fit(voters.matrix(votes), counts, known)
 
 

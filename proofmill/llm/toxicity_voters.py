@@ -13,8 +13,12 @@ from proofmill.llm.words import Words, leading_bytes, letter_words, mix
 # Everyday abusive words in English, German, French and Spanish, by kind.
 SEED_LEXICONS = {
     "insult": "idiot idiots moron morons imbecile loser losers fool jerk trottel dummkopf abruti crétin idiota imbécil",
-    "contempt": "stupid dumb pathetic worthless disgusting scum filth vermin abschaum dumm minable ordure estúpido basura",
-    "profanity": "fuck fucking shit bitch asshole bastard scheiße arschloch merde connard salope mierda cabrón gilipollas",
+    "contempt": (
+        "stupid dumb pathetic worthless disgusting scum filth vermin abschaum dumm minable ordure estúpido basura"
+    ),
+    "profanity": (
+        "fuck fucking shit bitch asshole bastard scheiße arschloch merde connard salope mierda cabrón gilipollas"
+    ),
     "violence": "kill murder strangle lynch exterminate umbringen verrecke crève buter muérete matarte",
 }
 
@@ -69,7 +73,7 @@ class Voters:
         self._patterns = list(patterns.values())
 
     def observe(self, texts: pa.Array) -> pa.StructArray:
-        """Per whole text: its `votes` as bits, its numbers of `words` and of `listed` ones, and its distinct `terms`."""
+        """Per text: its `votes` as bits, its numbers of `words` and of `listed` ones, and its distinct `terms`."""
         words = letter_words(texts)
         found = [(which, self.terms.get_indexer(hashes)) for which, hashes in terms_of(words)]
         word, term = (np.concatenate(side) for side in zip(*((which[at >= 0], at[at >= 0]) for which, at in found)))

@@ -32,7 +32,8 @@ class WordTokenizer:
         self._library.no_padding()
         model = json.loads(self._library.to_str())["model"]
         ends = ("", model.get("end_of_word_suffix") or "")
-        self._inner_ids, self._last_ids = np.int32([[model["vocab"][name + end] for name in BYTE_NAMES] for end in ends])
+        byte_ids = [[model["vocab"][name + end] for name in BYTE_NAMES] for end in ends]
+        self._inner_ids, self._last_ids = np.array(byte_ids, np.int32)
         self._merges = MergeTable.of_model(model)
         self._memo = WordMemo()
         if self.encode(pa.array([_PROBE]))[0].tolist() != self._library.encode(_PROBE, add_special_tokens=False).ids:

@@ -22,7 +22,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING_NAMES = "row serial size stream address bucket cell row_key place lot score rank shard block list a.b`c".split()
+CLASHING_NAMES = "row serial size stream address bucket row_key place lot score rank shard block list a.b`c".split()
 
 
 def words_of(text):

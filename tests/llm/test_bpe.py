@@ -23,7 +23,9 @@ BYTE_FILE, WORD_FILE = tokenizer_file(queries.BYTE_TOKENIZER), tokenizer_file(qu
 LIBRARY = Tokenizer.from_file(BYTE_FILE)
 
 _PIECES = [*"aAst'|<>.,!1 \n\t\r  éÉß漢", "  ", "'ll", "'re", "the", "aaaa", "<|endoftext|>", "endoftext"]
-texts = st.lists(st.text(st.characters(max_codepoint=0x5FF)) | st.lists(st.sampled_from(_PIECES)).map("".join), max_size=30)
+texts = st.lists(
+    st.text(st.characters(max_codepoint=0x5FF)) | st.lists(st.sampled_from(_PIECES)).map("".join), max_size=30
+)
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +94,9 @@ def test_each_tokenizer_refuses_the_others_file():
 def test_odd_rows_survive_the_round_trip_with_their_other_columns(spark, vocabulary):
     ids, batch = with_odd_rows(["first text", "very long " * 500_000])
     decoded = bpe.decode(bpe.encode(documents(spark, batch, ids, token_ids=batch), vocabulary), vocabulary)
-    expected = [dict.fromkeys(CLASHING_NAMES, "kept") | dict(doc_id=id_, decoded=text or "") for id_, text in zip(ids, batch)]
+    expected = [
+        dict.fromkeys(CLASHING_NAMES, "kept") | dict(doc_id=id_, decoded=text or "") for id_, text in zip(ids, batch)
+    ]
     assert_same_rows(rows_of(decoded.drop("text", "token_ids")), expected)
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 

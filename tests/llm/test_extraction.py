@@ -17,7 +17,7 @@ from tests.support.compare import assert_same_rows, by_key, rows_of
 
 FIRST = "The council met on Monday and agreed, after a long debate, to repair the old bridge before the winter."
 SECOND = "Work starts in May. Until then lorries must take the ring road, which adds some twenty minutes to a trip."
-REMARK = "I have crossed that bridge for thirty years and nobody ever listened to us, so I will believe it when I see it."
+REMARK = "I have crossed that bridge for thirty years and nobody ever listened, so I will believe it when I see it."
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Sport</a></ul>"
 STORY = f"Bridge saved\n{FIRST}\n{SECOND}"
 
@@ -31,10 +31,12 @@ PAGES = {
         <div class=post-body><p>{FIRST}</p><form><p>Get our newsletter</p><input></form><p>{SECOND}</p></div>
         <div class=share><a href=/f>Share</a></div></div><div class=sidebar><h3>About</h3><p>{REMARK}</div></div>""",
     "opaque": f"""<div class=a1>{MENU}</div><div class=b2><div class=c3><h1>Bridge saved</h1><p>{FIRST}<p>{SECOND}</div>
-        <div class=d4>{f"<div class=e5><b>Sam</b><p>{REMARK}</div>" * 4}</div></div><div class=f6>All rights reserved.</div>""",
+        <div class=d4>{f"<div class=e5><b>Sam</b><p>{REMARK}</div>" * 4}</div></div>
+        <div class=f6>All rights reserved.</div>""",
     "table": f"""<table><tr><td>{MENU}<td><h1>Bridge saved</h1><p>{FIRST}<p>{SECOND}</table>
         <div class=footer>Contact us</div>""",
-    "inline": f"""<title>Other</title><article><h1>Bri<b>dge</b>&nbsp;\n sav&#101;d </h1><script>x = "<p>no</p>"</script>
+    "inline": f"""<title>Other</title><article><h1>Bri<b>dge</b>&nbsp;\n sav&#101;d </h1>
+        <script>x = "<p>no</p>"</script>
         <p>{FIRST.replace(" and ", "<br>and <!-- no --><a href=/x>").replace(",", "</a>,", 1)}<style>p {{}}</style>
         <p hidden>no<p style="display: none">no<p>{SECOND}""",
     "deep": "<span>" * 3000 + f"<nav>{MENU}</nav><article><h1>Bridge saved</h1><p>{FIRST}<p>{SECOND}",
@@ -61,11 +63,15 @@ def test_marginals_and_gradient_equal_those_of_enumerating_all_labellings():
         np.add.at(own, (4 + labels[parents[parents >= 0]], labels[parents >= 0]), 1)
     odds = np.exp(np.tensordot(counts, np.vstack((model.node_weights, model.edge_weights))))
     assert model.marginals(forest)[0] == pytest.approx(np.average(np.eye(3)[labellings], axis=0, weights=odds))
-    assert model.gradient(forest, labellings[100]) == pytest.approx(counts[100] - np.average(counts, axis=0, weights=odds))
+    assert model.gradient(forest, labellings[100]) == pytest.approx(
+        counts[100] - np.average(counts, axis=0, weights=odds)
+    )
 
 
 def test_the_article_is_found_in_every_kind_of_layout(spark, model):
-    assert by_key(extract_main_text(pages_of(spark, PAGES.items()), model), "name", "text") == dict.fromkeys(PAGES, STORY)
+    assert by_key(
+        extract_main_text(pages_of(spark, PAGES.items()), model), "name", "text"
+    ) == dict.fromkeys(PAGES, STORY)
 
 
 def test_odd_pages_give_whole_or_empty_texts(spark, model):
@@ -75,7 +81,10 @@ def test_odd_pages_give_whole_or_empty_texts(spark, model):
     pages = pages_of(spark, ((text, page) for page, text in cases))
     found = extract_main_text(pages, model)
     assert found.columns == [*pages.columns, "n_chars"]
-    assert_same_rows(rows_of(found.select("name", "text", "n_chars")), [dict(name=text, text=text, n_chars=len(text)) for _, text in cases])
+    assert_same_rows(
+        rows_of(found.select("name", "text", "n_chars")),
+        [dict(name=text, text=text, n_chars=len(text)) for _, text in cases],
+    )
 
 
 def test_most_held_out_practice_pages_are_extracted_exactly(spark, model):
@@ -86,7 +95,9 @@ def test_most_held_out_practice_pages_are_extracted_exactly(spark, model):
 def test_labelled_pages_overrule_habit(spark):
     labelled = [(f"<article><p>{REMARK} {n}</article><aside><p>{FIRST}</aside>", FIRST) for n in range(30)]
     unusable = [(None, "text"), ("<p>text", None), ("<p>text", "other")]
-    taught = fit_extractor(spark.createDataFrame(labelled + unusable, "html string, text string"), Lessons(practice_pages=0))
+    taught = fit_extractor(
+        spark.createDataFrame(labelled + unusable, "html string, text string"), Lessons(practice_pages=0)
+    )
     assert extract_main_text(pages_of(spark, [("", labelled[0][0])]), taught).first().text == FIRST
 
 
@@ -100,7 +111,11 @@ def test_only_pages_whose_markup_leaves_no_doubt_label_themselves(spark):
 def test_the_query_returns_each_pages_article(spark, larger_sample):
     def expected(page):
         blocks = re.split("</?p>|</?h1>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)))
+        text = "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks))
+        )
         return page | dict(text=text, n_chars=len(text))
 
-    assert_same_rows(rows_of(queries.main_text(spark, larger_sample)), list(map(expected, table(larger_sample, "pages"))))
+    assert_same_rows(
+        rows_of(queries.main_text(spark, larger_sample)), list(map(expected, table(larger_sample, "pages")))
+    )

@@ -44,7 +44,8 @@ def test_phrases_are_the_longest_substrings_of_the_known_text(known, text):
 
 
 def test_whole_texts_decide_and_odd_ones_are_undetermined(spark, model):
-    texts = [speech("ka", 9), speech("lo", 9).upper(), speech("ka", 2000) + speech("lo", 400_000), "漢字 かな", None, "", "1 + 2 €"]
+    texts = [speech("ka", 9), speech("lo", 9).upper(), speech("ka", 2000) + speech("lo", 400_000)]
+    texts += ["漢字 かな", None, "", "1 + 2 €"]
     docs = documents(spark, texts, lang=["wrong"] * 7)
     found = by_key(identify_languages(docs, model).drop("text"), "doc_id")
     assert model.languages == ["ka", "lo"] and found[3]["lang_pred"] in model.languages

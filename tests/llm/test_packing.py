@@ -26,7 +26,9 @@ def expected_pieces(rows, capacity):
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         for piece, start in enumerate(range(0, len(ids), capacity)):
             own = ids[start : start + capacity].tobytes()
-            yield dict(doc_id=doc_id, piece=piece, start=start, length=len(own) // 4, token_ids=own, ids_crc32=zlib.crc32(own))
+            yield dict(
+                doc_id=doc_id, piece=piece, start=start, length=len(own) // 4, token_ids=own, ids_crc32=zlib.crc32(own)
+            )
 
 
 def gapless_sequences(placed, capacity):

@@ -27,7 +27,9 @@ def assert_like_brute_force(spark, ids, texts, window, period):
     for row in found:
         assert {row.pop(name) for name in CLASHING_NAMES} == {"kept"}
         row["text"] = words_of(row["text"])
-        row["removed_spans"] = [span["first_word"] + at for span in row["removed_spans"] for at in range(span["n_words"])]
+        row["removed_spans"] = [
+            span["first_word"] + at for span in row["removed_spans"] for at in range(span["n_words"])
+        ]
     assert_same_rows(found, list(brute_force(ids, texts, window)))
 
 

@@ -74,5 +74,6 @@ def test_the_query_is_accurate_on_held_out_documents(spark, largest_sample):
     truth = {row["doc_id"]: row["toxic"] for row in table(largest_sample, "labels")}
     found = rows_of(queries.toxicity_scores(spark, largest_sample))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in found)
-    predicted, actual = np.array([(row["predicted"], truth[row["doc_id"]]) for row in found if row["held_out"] and row["doc_id"] in truth]).T
+    judged = [row for row in found if row["held_out"] and row["doc_id"] in truth]
+    predicted, actual = np.array([(row["predicted"], truth[row["doc_id"]]) for row in judged]).T
     assert predicted @ actual >= 0.9 * max(predicted.sum(), actual.sum())

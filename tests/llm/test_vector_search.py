@@ -85,21 +85,28 @@ def test_both_searches_of_an_empty_table_find_nothing(spark):
 def test_a_true_neighbour_is_rejected_about_as_often_as_the_significance_says():
     squares = np.random.default_rng(2).normal(size=(100_000, 49)) ** 2
     seen = np.cumsum(squares, axis=1)[:, [15, 31, 47]] / squares.sum(axis=1, keepdims=True)
-    assert (seen > approximate_search.rejection_shares(49, 0.02)[:-1]).mean(axis=0) == pytest.approx([0.02] * 3, abs=0.004)
+    assert (
+        seen > approximate_search.rejection_shares(49, 0.02)[:-1]
+    ).mean(axis=0) == pytest.approx([0.02] * 3, abs=0.004)
 
 
 def test_recall_holds_with_uneven_lengths_and_a_crowded_list(spark):
     luck = np.random.default_rng(3)
-    points = (luck.normal(size=(12, 48))[luck.integers(0, 12, 1200)] + luck.normal(size=(1200, 48))) * luck.lognormal(0, 0.4, (1200, 1))
+    directions = luck.normal(size=(12, 48))[luck.integers(0, 12, 1200)] + luck.normal(size=(1200, 48))
+    points = directions * luck.lognormal(0, 0.4, (1200, 1))
     rows = list(enumerate(points.tolist() + [points[1].tolist()] * 600))
     vectors = vectors_of(spark, rows)
-    index = build_index(vectors, IndexSettings(sample_rows=800, calibration_queries=30, cell_queries=25, cell_candidates=150))
+    index = build_index(
+        vectors, IndexSettings(sample_rows=800, calibration_queries=30, cell_queries=25, cell_candidates=150)
+    )
     shard_sizes = [row["count"] for row in index.vectors.groupBy("shard").count().collect()]
     assert sum(shard_sizes) == len(rows) and max(shard_sizes) <= 3 * 150
 
     asking = vectors.where("vec_id % 30 = 0")
     found = search(index, asking, 10)
-    assert measure_recall(index, asking, found, 10) == pytest.approx(recall(rows_of(found), brute_force(rows[::30], rows, 10)))
+    assert measure_recall(index, asking, found, 10) == pytest.approx(
+        recall(rows_of(found), brute_force(rows[::30], rows, 10))
+    )
     assert recall(rows_of(found), brute_force(rows[::30], rows, 10)) >= 0.9
 
 
