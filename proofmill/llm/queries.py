@@ -30,15 +30,15 @@ def held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def packed_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids, which are thus never shuffled."""
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' ids under the production tokenizer, in pieces that fit a sequence, each with its checksum."""
     pieces = packing.cut_pieces(docs, WordTokenizer(tokenizer_file(WORD_TOKENIZER)), END_ID)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """The layout of all documents in sequences of at most 4,096 tokens."""
-    return packed_layout(read_table(spark, folder, "documents"))
+    """The layout of all documents in sequences of at most 4,096 tokens. It needs no ids, so none are shuffled."""
+    return packing.pack_pieces(document_pieces(read_table(spark, folder, "documents")).drop("token_ids"))
 
 
 def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +52,8 @@ def attention_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a self-attention model and a word model; a seventh is held out."""
     vocabulary = bpe.ByteBpe(tokenizer_file(BYTE_TOKENIZER))
     scores = language_model.score_texts(read_table(spark, folder, "documents"), vocabulary, ~held_out(7, 2))
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
+    baseline = ("n_tokens", "n_known", "train_tokens", "base_score")
+    return scores.select("doc_id", "held_out", *baseline, "score", "n_subwords")
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
