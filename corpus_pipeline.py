@@ -1,18 +1,22 @@
-"""From raw documents to the layout of training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that its predecessor kept and the folder of input tables. All but the last
 return the columns that they were given, whichever those are. An empty table stays empty; null or repeated ids are
 carried along like any others.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofmill.llm import jaccard, languages, repeats, toxicity
-from proofmill.llm.queries import packed_layout
+from proofmill.llm import jaccard, languages, packing, repeats, toxicity
+from proofmill.llm.queries import document_pieces
 from proofmill.llm.tables import read_table
 from proofmill.operators.distribution import spread
 from proofmill.scratch import materialize
+from proofmill.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +49,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its sequence and its place there. A null text is the end id alone."""
-    return packed_layout(spread(docs))
+    """One row per piece of a document, with its ids, sequence and place there. A null text is the end id alone."""
+    return packing.pack_pieces(document_pieces(spread(docs)))
 
 
 STAGES = [
@@ -64,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Clean a corpus and write one row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args(arguments)
+    packing.assemble_sequences(run(build_session("corpus-pipeline"), args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
