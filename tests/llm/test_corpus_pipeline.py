@@ -61,4 +61,5 @@ def test_a_stage_passes_odd_rows_and_extra_columns_through(spark, sample, name):
 def test_an_empty_corpus_gives_no_sequence(spark, sample, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{sample}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/sequences"])
+    assert spark.read.parquet(f"{tmp_path}/sequences").collect() == []
