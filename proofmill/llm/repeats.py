@@ -26,6 +26,7 @@ PERIOD = 21
 
 _BLOCK_BYTES = 8 << 20
 _BUCKET_TEXT_BYTES = 16 << 20
+_PARCEL = {"bucket": "int", "hashes": "binary", "addresses": "binary"}
 _RESULT = "text string, n_words long, n_removed long, removed_spans array<struct<first_word:long,n_words:long>>"
 
 _Kernel = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
@@ -51,15 +52,12 @@ class _Scan:
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
         return self._addressed(self._anchor_starts(), self._anchor)
 
-    def windows_around_recurring_anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        anchors = self._recurring(self._anchor_starts(), self._anchor)
-        reach = np.minimum(self._position[anchors], self._window - self._anchor)
-        starts = self._mark(anchors - reach, anchors + 1) & (self._words_left >= self._window)
-        return self._addressed(np.flatnonzero(starts), self._window)
+    def candidates(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._addressed(self._candidate_starts(), self._window)
 
-    def without_recurring_windows(self) -> pa.RecordBatch:
-        words = self._words
-        starts = self._recurring(np.flatnonzero(self._words_left >= self._window), self._window)
+    def without_repeats(self) -> pa.RecordBatch:
+        words, starts = self._words, self._candidate_starts()
+        starts = starts[~self._among("single_windows", starts, self._window)]
         removed = self._mark(starts, starts + self._window)
         firsts = np.flatnonzero(removed & (~np.roll(removed, 1) | (self._position == 0)))
         lasts = np.flatnonzero(removed & (~np.roll(removed, -1) | (self._words_left == 1)))
@@ -91,13 +89,19 @@ class _Scan:
     def _anchor_starts(self) -> np.ndarray:
         return np.flatnonzero(self._covered[self._position % len(self._covered)] & (self._words_left >= self._anchor))
 
+    def _candidate_starts(self) -> np.ndarray:
+        """The windows that a recurring anchor extends to."""
+        anchors = self._anchor_starts()
+        anchors = anchors[self._among("recurring_anchors", anchors, self._anchor)]
+        reach = np.minimum(self._position[anchors], self._window - self._anchor)
+        return np.flatnonzero(self._mark(anchors - reach, anchors + 1) & (self._words_left >= self._window))
+
     def _addressed(self, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         return self._phrases.at(starts, length), self._batch["address"].to_numpy()[self._row[starts]]
 
-    def _recurring(self, starts: np.ndarray, length: int) -> np.ndarray:
-        reported = self._batch["recurring"]
-        starts = starts[reported.is_valid().to_numpy(zero_copy_only=False)[self._row[starts]]]
-        return starts[pd.Index(self._phrases.at(starts, length)).isin(unpack(reported.flatten(), np.uint64)[0])]
+    def _among(self, reported: str, starts: np.ndarray, length: int) -> np.ndarray:
+        hashes, _ = unpack(self._batch[reported].drop_null(), np.uint64)
+        return pd.Index(self._phrases.at(starts, length)).isin(hashes)
 
     def _mark(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         size = len(self._words) + 1
@@ -108,39 +112,50 @@ def _parcels(keys: np.ndarray, *columns: np.ndarray) -> list:
     """The distinct keys, and for each column one binary value per key that holds the key's elements."""
     order = np.argsort(keys)
     distinct, sizes = np.unique(keys, return_counts=True)
-    return [distinct, *(pack(column[order], bounds_of(sizes)) for column in columns)]
+    return [distinct.astype(np.int32), *(pack(column[order], bounds_of(sizes)) for column in columns)]
+
+
+def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes and addresses in some parcels, and each parcel's size."""
+    hashes, bounds = unpack(parcels["hashes"].combine_chunks(), np.uint64)
+    return hashes, unpack(parcels["addresses"].combine_chunks(), np.int32)[0], np.diff(bounds)
 
 
-def _with_recurring(texts: DataFrame, source: DataFrame, kernel: _Kernel, buckets: int) -> DataFrame:
-    """Add to `texts` a column `recurring`: of the hashes that the kernel finds in `source`, those that occur twice.
+def _report(texts: DataFrame, kernel: _Kernel, buckets: int, name: str, recurring: bool) -> DataFrame:
+    """Add a column with those of a text's hashes that recur in the corpus, or with those that do not.
 
-    Hashes travel packed, in one parcel per block of text and bucket. A hash that recurs inside its block is settled
-    there and sends its bucket a single witness. Its other occurrences are dealt by address instead, so that even a
-    passage in every document burdens no bucket.
+    Hashes travel packed, in one parcel per block of text and bucket, and return in one parcel per pair of buckets.
+    A hash that recurs inside its block is settled there and sends its bucket a single witness. If its occurrences
+    are to be reported they are dealt by address instead, so even a passage in every document burdens no bucket.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[part] for batch in batches for part in text_slices(batch["text"], _BLOCK_BYTES)):
             found = [kernel(block[part]) for part in text_slices(block["text"])]
             hashes, addresses = (np.concatenate(column) for column in zip(*found))
-            index = pd.Index(hashes)
-            routes = ((False, ~index.duplicated(), hashes), (True, index.duplicated(keep=False), addresses))
-            for settled, chosen, key in routes:
-                parcels = _parcels((key[chosen] % buckets).astype(np.int32), hashes[chosen], addresses[chosen])
-                flags = np.full(len(parcels[0]), settled)
-                yield pa.record_batch([*parcels, flags], ["bucket", "hashes", "addresses", "settled"])
-
-    def reply(parcels: pa.Table) -> pa.Table:
-        hashes, bounds = unpack(parcels["hashes"].combine_chunks(), np.uint64)
-        addresses, _ = unpack(parcels["addresses"].combine_chunks(), np.int32)
-        recurs = np.repeat(parcels["settled"].to_numpy(), np.diff(bounds)) | pd.Index(hashes).duplicated(keep=False)
-        return pa.table(_parcels(addresses[recurs], hashes[recurs]), ["address", "hashes"])
-
-    parcels = source.mapInArrow(send, "bucket int, hashes binary, addresses binary, settled boolean")
-    replies = parcels.groupBy("bucket").applyInArrow(reply, "address int, hashes binary")
-    by_address = replies.repartition("address").groupBy("address").agg(F.collect_list("hashes").alias("recurring"))
+            settled = pd.Index(hashes).duplicated(keep=False)
+            repeats = np.flatnonzero(settled)
+            routes = [(False, ~settled, hashes), (True, repeats[~pd.Index(hashes[repeats]).duplicated()], hashes)]
+            for flag, chosen, key in routes + [(True, repeats, addresses)] * recurring:
+                parcels = _parcels(key[chosen] % buckets, hashes[chosen], addresses[chosen])
+                yield pa.record_batch([*parcels, np.full(len(parcels[0]), flag)], [*_PARCEL, "settled"])
+
+    def judge(parcels: pa.Table) -> pa.Table:
+        hashes, addresses, sizes = _unpacked(parcels)
+        recurs = np.repeat(parcels["settled"].to_numpy(), sizes) | pd.Index(hashes).duplicated(keep=False)
+        chosen = recurs == recurring
+        return pa.table(_parcels(addresses[chosen] % buckets, hashes[chosen], addresses[chosen]), list(_PARCEL))
+
+    def deliver(parcels: pa.Table) -> pa.Table:
+        hashes, addresses, _ = _unpacked(parcels)
+        distinct = ~pd.Index(hashes + addresses.astype(np.uint64)).duplicated()
+        return pa.table(_parcels(addresses[distinct], hashes[distinct]), ["address", name])
+
+    parcel = ", ".join(f"{column} {kind}" for column, kind in _PARCEL.items())
+    verdicts = texts.mapInArrow(send, f"{parcel}, settled boolean").groupBy("bucket").applyInArrow(judge, parcel)
+    reports = verdicts.groupBy("bucket").applyInArrow(deliver, f"address int, {name} binary")
     # Spark cannot estimate what a kernel returns, so it must not choose a broadcast.
-    return texts.join(by_address.hint("merge"), "address", "left")
+    return texts.join(reports.hint("merge"), "address", "left")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, period: int = PERIOD) -> DataFrame:
@@ -151,7 +166,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, period: int = PE
     `removed_spans` are added, replacing columns of those names. All other columns stay, whatever they hold.
 
     A null text becomes empty. A text shorter than a window is unchanged, and copies of a longer one, repeated rows
-    included, lose all their words. The texts are shuffled once; the plan's two joins share that exchange.
+    included, lose all their words. The texts are shuffled once; all later steps share that exchange.
     """
     if not 1 <= period <= window:
         raise ValueError("the period must be from 1 to the window's length")
@@ -161,7 +176,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, period: int = PE
 
     result = StructType.fromDDL(_RESULT)
     carried = [F.col("`" + name.replace("`", "``") + "`") for name in docs.drop(*result.names).columns]
-    # Replies name hashes rather than positions, so rows that happen to share an address do not disturb each other.
+    # Reports name hashes rather than positions, so rows that happen to share an address do not disturb each other.
     texts = docs.select(
         F.hash("doc_id", "text").alias("address"), F.struct(*carried).alias("row"), text_of("text").alias("text")
     )
@@ -170,8 +185,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, period: int = PE
         return _Scan(batch, window, covered)
 
     def cut_repeats(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return scan(batch).without_recurring_windows()
+        return scan(batch).without_repeats()
 
-    anchored = _with_recurring(texts, texts, lambda batch: scan(batch).anchors(), buckets)
-    matched = _with_recurring(texts, anchored, lambda batch: scan(batch).windows_around_recurring_anchors(), buckets)
+    anchored = _report(texts, lambda batch: scan(batch).anchors(), buckets, "recurring_anchors", recurring=True)
+    # Most candidates do recur, so it is the others that are reported.
+    matched = _report(anchored, lambda batch: scan(batch).candidates(), buckets, "single_windows", recurring=False)
     return map_slices(matched, cut_repeats, StructType([texts.schema["row"], *result])).select("row.*", *result.names)
