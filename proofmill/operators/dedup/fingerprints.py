@@ -6,7 +6,7 @@ from proofmill.functions.arrow import kernel_column
 from proofmill.functions.sql import NO_STRINGS, exprs, quoted
 from proofmill.kernels import shingles
 from proofmill.operators.dedup.settings import DedupSettings
-from proofmill.operators.distribution import spread
+from proofmill.operators.distribution import lookup, spread
 
 _SKETCH = "token_count bigint, set_key binary, shingles array<bigint>, bands array<bigint>, signature array<int>"
 
@@ -44,12 +44,16 @@ def portable_fingerprints(documents: DataFrame, settings: DedupSettings = DedupS
     """BLAKE2b MinHash signatures and band keys, for comparing with fingerprints stored elsewhere.
 
     Slot i is the smallest little-endian digest of '{seed + i}:{shingle}', stored as the signed
-    number with the same bits. A document without shingles has zeros and no band keys.
+    number with the same bits. A document without shingles has zeros and no band keys. Each distinct
+    body is hashed once.
     """
     fingerprint = kernel_column(
         shingles.portable_fingerprints, "signature array<bigint>, lsh_bands array<string>", "body", **settings.hashing
     )
-    return _distinct_bodies(documents).withColumn("fingerprint", fingerprint).select("doc_id", "fingerprint.*")
+    keyed = documents.fillna("", ["body"]).selectExpr("doc_id", "body", "unhex(sha2(body, 256)) AS digest")
+    bodies = spread(keyed.select("digest", "body"), "digest").distinct()
+    hashed = bodies.withColumn("fingerprint", fingerprint).select("digest", "fingerprint.*")
+    return lookup(keyed.select("doc_id", "digest").distinct(), hashed.hint("merge"), "digest", "inner").drop("digest")
 
 
 def sketch_documents(documents: DataFrame, settings: DedupSettings) -> DataFrame:
