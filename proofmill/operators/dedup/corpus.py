@@ -62,12 +62,20 @@ class Corpus:
         """The candidates that reach the threshold."""
         return self.candidates.where(f"shingle_jaccard >= {self.settings.threshold}D")
 
-    def link_totals(self) -> DataFrame:
-        """`reports.link_totals` of all duplicates, summed inside the tasks that score them: no pair is stored."""
-        documents = self.members.groupBy("set_key").agg(*exprs("count(*) AS set_rows"))
-        weights = self.sketches.select("row_id", "set_key")
-        collisions = lookup(self._collisions[0].drop("set_rows").join(weights, "row_id"), documents, "set_key", "inner")
-        scored = score_set_pairs(collisions.drop("set_key"), self.sketches, self.settings, weighed=True)
+    def link_totals(self, candidates_needed: bool = False) -> DataFrame:
+        """`reports.link_totals` of all duplicates.
+
+        Unless the `candidates` are needed anyway, they are summed inside the tasks that score them and never stored.
+        """
+        copies = self.members.groupBy("set_key").agg(*exprs("count(*) AS set_rows"))
+        if candidates_needed:
+            weighed = self.duplicates
+            for side in ("left", "right"):
+                weighed = lookup(weighed, copies.toDF(f"{side}_set", f"{side}_rows"), f"{side}_set", "inner")
+            return link_totals(weighed.selectExpr("*", "left_rows * right_rows AS pairs"))
+        collisions = self._collisions[0].drop("set_rows").join(self.sketches.select("row_id", "set_key"), "row_id")
+        collisions = lookup(collisions, copies, "set_key", "inner").drop("set_key")
+        scored = score_set_pairs(collisions, self.sketches, self.settings, weighed=True)
         return link_totals(scored.where(f"shingle_jaccard >= {self.settings.threshold}D"))
 
     def banded_links(self, candidates_needed: bool = False) -> DataFrame:

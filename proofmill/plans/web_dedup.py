@@ -156,7 +156,7 @@ def _write_with_audit(
     memberships = banding.band_memberships(corpus.sketches, "domain")
     inspection, buckets = run_together(
         spark,
-        lambda: reports.cluster_inspection(members, corpus.link_totals(), options.page_size),
+        lambda: reports.cluster_inspection(members, corpus.link_totals(candidates_needed=True), options.page_size),
         lambda: banding.collision_buckets(memberships, sizes, options.page_size),
     )
     release.write(
