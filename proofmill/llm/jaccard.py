@@ -5,7 +5,8 @@ into tiles, and each pair of tiles is a cell of its own. Cells prune their pairs
 that are still of interest, and verify exactly. They report counts and a spanning forest, so no pair is ever a row.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,16 @@ from proofmill.llm.jaccard_cells import LEFT, RIGHT, SAME, plausible_members, ve
 from proofmill.llm.minhash import BAND_BYTES, Similarity
 from proofmill.operators.distribution import lookup
 from proofmill.operators.graph import connected_components
-from proofmill.scratch import materialize, materialize_alone
+from proofmill.scratch import materialize, materialize_alone, materialize_measured
 
 TILE_TEXTS = 512
 """The texts in one tile, on average. A long text counts as one for each _TEXT_SHINGLES of its shingles."""
 
 _TEXT_SHINGLES = 1024
 
+# Up to this many counted keys pick their texts at the scan. Beyond it, all texts go into the join's shuffle.
+_BROADCAST_KEYS = 1_000_000
+
 
 def row_key() -> Column:
     """A 64-bit key that only rows with the same id and text share."""
@@ -55,7 +59,8 @@ def sketch(docs: DataFrame, settings: Similarity) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", row_key().alias("row_key"), text_of("text").alias("text"))
-    return map_slices(texts, sketch_texts, f"doc_id {id_type}, row_key long, shingles long, digest binary, signature binary")
+    returns = f"doc_id {id_type}, row_key long, shingles long, digest binary, signature binary"
+    return map_slices(texts, sketch_texts, returns)
 
 
 def jaccard_classes(docs: DataFrame, settings: Similarity = Similarity(), tile_texts: int = TILE_TEXTS) -> DataFrame:
@@ -69,39 +74,96 @@ def jaccard_classes(docs: DataFrame, settings: Similarity = Similarity(), tile_t
     Exact copies cost linear time however many they are. Counting the links among n distinct near copies takes time
     in n squared, which the cells spread over all tasks.
     """
-    return _classes(docs, settings, tile_texts).select("doc_id", "class_id", "class_size", "n_links")
+    classes = _classes(docs, settings, tile_texts, _Join.all_links)
+    return classes.select("doc_id", "class_id", "class_size", "n_links")
 
 
 def drop_near_copies(docs: DataFrame, settings: Similarity = Similarity(), tile_texts: int = TILE_TEXTS) -> DataFrame:
-    """Keep one row of each class of `jaccard_classes`, the one with the smallest id, with all its columns."""
-    keepers = _classes(docs, settings, tile_texts).where("keeper").select("row_key").distinct()
+    """Keep one row of each class of `jaccard_classes`, the one with the smallest id, with all its columns.
+
+    Links are not counted here, so a crowd of near copies costs time in proportion to its size.
+    """
+    keepers = _classes(docs, settings, tile_texts, _Join.spanning_links).where("keeper").select("row_key").distinct()
     rows = _one_per_key(docs.select(row_key().alias("row_key"), F.struct("*").alias("row")))
     return rows.join(keepers, "row_key", "left_semi").select("row.*")
 
 
-def _classes(docs: DataFrame, settings: Similarity, tile_texts: int) -> DataFrame:
+def _classes(docs: DataFrame, settings: Similarity, tile_texts: int, find_links: Callable) -> DataFrame:
     def build() -> DataFrame:
         sketches = materialize(sketch(docs, settings), "sketches")
         texts = sketches.where("shingles > 0").groupBy("digest", "shingles", "signature")
         texts = materialize(texts.agg(F.min("row_key").alias("text_key"), F.count("*").alias("copies")), "texts")
-        links = materialize(_verify(_prune(_cells(texts, settings, tile_texts), settings), docs, settings), "links")
-        return _describe_rows(sketches, texts, links)
+        return _describe_rows(sketches, texts, find_links(_Join(docs, texts, settings, tile_texts)))
 
     return materialize_alone(docs.sparkSession, build, "classes")
 
 
-def _cells(texts: DataFrame, settings: Similarity, tile_texts: int) -> DataFrame:
-    """One row per text and cell. Only buckets with several texts get signatures attached."""
-    weight = F.ceil(F.col("shingles") / _TEXT_SHINGLES).alias("weight")
-    bands = texts.select("text_key", weight, F.posexplode(band_keys(settings)).alias("band", "bucket"))
-    sizes = bands.groupBy("bucket").agg(F.count("*").alias("texts"), F.ceil(F.sum("weight") / tile_texts).alias("tiles"))
-    met = lookup(bands.drop("weight"), sizes.where("texts > 1"), "bucket", "inner").join(texts, "text_key")
-    tile, other = F.pmod(F.xxhash64("text_key", "bucket"), "tiles"), F.col("other")
-    return met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        F.xxhash64("bucket", F.least(tile, other), F.greatest(tile, other)).alias("cell"),
-        F.when(tile == other, SAME).when(tile < other, LEFT).otherwise(RIGHT).alias("side"),
-        *("band", "text_key", "copies", "shingles", "signature"),
-    )
+@dataclass(frozen=True)
+class _Join:
+    """The search for links among the distinct `texts` of some documents."""
+
+    docs: DataFrame
+    texts: DataFrame
+    settings: Similarity
+    tile_texts: int
+
+    def all_links(self) -> DataFrame:
+        return self._links(self._met(), _one_of("tiles"), _each_of("tiles"))
+
+    def spanning_links(self) -> DataFrame:
+        """Enough links to give the same classes.
+
+        Tiles first meet only themselves. They are dealt anew in every band, so that already connects a crowd. Then
+        each crowded bucket's largest class is spared its inner pairs, and all other pairs are compared as usual.
+        """
+        met = materialize(self._met(), "buckets")
+        inner, crowded = self._links(met, _one_of("tiles"), F.array(_one_of("tiles"))), met.where("tiles > 1")
+        return inner if crowded.isEmpty() else inner.union(self._links_of_strays(crowded, inner))
+
+    def _links_of_strays(self, crowded: DataFrame, inner: DataFrame) -> DataFrame:
+        known = connected_components(inner.select("text_key", "root")).toDF("text_key", "component")
+        crowded = materialize(crowded.join(known, "text_key", "left"), "crowded")
+        sizes = crowded.dropna().groupBy("bucket", "component").count()
+        largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).component.alias("largest"))
+        sided, is_stray = lookup(crowded, largest, "bucket"), F.expr("(component = largest) IS NOT TRUE")
+        grids = sided.groupBy("bucket").agg(
+            self._tiles(F.when(is_stray, sided.weight).otherwise(0)).alias("strays"),
+            self._tiles(F.when(is_stray, 0).otherwise(sided.weight)).alias("crowd"),
+        )
+        unsettled = lookup(sided, grids.where("strays > 0"), "bucket", "inner")
+        return self._links(
+            unsettled.withColumn("tiles", F.expr("strays + crowd")),
+            F.when(is_stray, _one_of("strays")).otherwise(F.col("strays") + _one_of("crowd")),
+            F.when(is_stray, _each_of("tiles")).otherwise(_each_of("strays")),
+        )
+
+    def _tiles(self, weight: Column) -> Column:
+        return F.ceil(F.sum(weight) / self.tile_texts)
+
+    def _met(self) -> DataFrame:
+        """One row per text and band in which it meets another text, with the number of `tiles` in its `bucket`."""
+        weight = F.ceil(F.col("shingles") / _TEXT_SHINGLES).alias("weight")
+        bands = self.texts.select("text_key", weight, F.posexplode(band_keys(self.settings)).alias("band", "bucket"))
+        sizes = bands.groupBy("bucket").agg(F.count("*").alias("texts"), self._tiles(bands.weight).alias("tiles"))
+        return lookup(bands, sizes.where("texts > 1").drop("texts"), "bucket", "inner")
+
+    def _links(self, met: DataFrame, tile: Column, other_tiles: Column) -> DataFrame:
+        """Compare each text, as a member of its `tile`, with the `other_tiles` of its bucket."""
+        members, other = met.join(self.texts, "text_key").withColumn("other", F.explode(other_tiles)), F.col("other")
+        cells = members.select(
+            F.xxhash64("bucket", F.least(tile, other), F.greatest(tile, other)).alias("cell"),
+            F.when(tile == other, SAME).when(tile < other, LEFT).otherwise(RIGHT).alias("side"),
+            *("band", "text_key", "copies", "shingles", "signature"),
+        )
+        return materialize(_verify(_prune(cells, self.settings), self.docs, self.settings), "links")
+
+
+def _one_of(tiles: str) -> Column:
+    return F.pmod(F.xxhash64("text_key", "bucket"), tiles)
+
+
+def _each_of(tiles: str) -> Column:
+    return F.sequence(F.lit(0), F.col(tiles) - 1)
 
 
 def _by_cell(members: DataFrame) -> DataFrame:
@@ -120,8 +182,11 @@ def _verify(members: DataFrame, docs: DataFrame, settings: Similarity) -> DataFr
         for cells in whole_groups(batches, "cell"):
             yield from verified_links(cells, settings)
 
-    texts = _one_per_key(docs.select(row_key().alias("row_key"), text_of("text").alias("text")))
-    fetched = members.join(texts.toDF("text_key", "text").hint("merge"), "text_key")
+    members, wanted = materialize_measured(members, "members", "count(*)")
+    texts = docs.select(row_key().alias("row_key"), text_of("text").alias("text"))
+    if wanted <= _BROADCAST_KEYS:
+        texts = texts.join(F.broadcast(members.select(members.text_key.alias("row_key"))), "row_key", "left_semi")
+    fetched = members.join(_one_per_key(texts).toDF("text_key", "text").hint("merge"), "text_key")
     return _by_cell(fetched).mapInArrow(verify_cells, "text_key long, links long, root long")
 
 
@@ -139,7 +204,8 @@ def _describe_rows(sketches: DataFrame, texts: DataFrame, links: DataFrame) -> D
         F.coalesce("component", "text_key").alias("component"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-    rows = materialize(lookup(sketches.select("doc_id", "row_key", "digest"), described, "digest").drop("digest"), "rows")
+    rows = lookup(sketches.select("doc_id", "row_key", "digest"), described, "digest")
+    rows = materialize(rows.drop("digest"), "rows")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
     classes = rows.groupBy("component").agg(first.alias("first"), F.count("*").alias("class_size"))
     return lookup(rows, classes, "component").select(

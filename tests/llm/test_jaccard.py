@@ -37,7 +37,9 @@ def families():
     luck, template, chain, long = random.Random(1), prose("template", 80), prose("chain", 400), prose("long", 140_000)
     texts = [template[luck.randrange(6) :] + prose(n, luck.choice((1, 4, 9, 14, 30))) for n in range(160)]
     texts += [template] * 40 + [chain[at : at + 100] for at in range(0, 300, 8)] + [long, long[9000:]]
-    texts += [prose("at", 44), prose("at", 54), prose("below", 83), prose("below", 104), ["Two", "words"], ["two", "WORDS"]]
+    texts += [
+        prose("at", 44), prose("at", 54), prose("below", 83), prose("below", 104), ["Two", "words"], ["two", "WORDS"]
+    ]
     return with_odd_rows([" ".join(words) for words in texts])
 
 
@@ -70,14 +72,20 @@ def test_pruning_spares_pairs_at_the_threshold_and_drops_distant_ones(shared, ow
 @pytest.mark.parametrize("tile_texts", [40, 512])
 def test_every_link_is_counted_once_however_buckets_are_tiled(spark, tile_texts):
     ids, texts = families()
-    assert_same_rows(rows_of(jaccard_classes(documents(spark, texts, ids), tile_texts=tile_texts)), brute_force(ids, texts))
+    assert_same_rows(
+        rows_of(jaccard_classes(documents(spark, texts, ids), tile_texts=tile_texts)), brute_force(ids, texts)
+    )
 
 
-def test_one_row_of_each_class_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("tile_texts, broadcast_keys", [(2, 10**6), (40, 0)])
+def test_one_row_of_each_class_stays_with_all_its_columns(spark, monkeypatch, tile_texts, broadcast_keys):
+    monkeypatch.setattr("proofmill.llm.jaccard._BROADCAST_KEYS", broadcast_keys)
     ids, texts = families()
     docs = documents(spark, texts, ids)
-    kept = drop_near_copies(docs, tile_texts=40)
-    expected = {(row["doc_id"], text) for row, text in zip(brute_force(ids, texts), texts) if row["doc_id"] == row["class_id"]}
+    kept = drop_near_copies(docs, tile_texts=tile_texts)
+    expected = {
+        (row["doc_id"], text) for row, text in zip(brute_force(ids, texts), texts) if row["doc_id"] == row["class_id"]
+    }
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.select("doc_id", "text").collect()), key=repr) == sorted(expected, key=repr)
 
