@@ -152,7 +152,9 @@ def _report(texts: DataFrame, kernel: _Kernel, buckets: int, name: str, recurrin
         return pa.table(_parcels(addresses[distinct], hashes[distinct]), ["address", name])
 
     parcel = ", ".join(f"{column} {kind}" for column, kind in _PARCEL.items())
-    verdicts = texts.mapInArrow(send, f"{parcel}, settled boolean").groupBy("bucket").applyInArrow(judge, parcel)
+    # An occurrence's route depends on its block, so a task that runs again has to form the same blocks.
+    ordered = texts.sortWithinPartitions("address", "text") if recurring else texts
+    verdicts = ordered.mapInArrow(send, f"{parcel}, settled boolean").groupBy("bucket").applyInArrow(judge, parcel)
     reports = verdicts.groupBy("bucket").applyInArrow(deliver, f"address int, {name} binary")
     # Spark cannot estimate what a kernel returns, so it must not choose a broadcast.
     return texts.join(reports.hint("merge"), "address", "left")
