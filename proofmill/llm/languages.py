@@ -10,13 +10,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofmill.llm.batches import bounds_of, enumerate_runs, share, text_column, text_of, with_fields
 from proofmill.llm.suffix_automaton import PADDING, SuffixAutomaton
 from proofmill.llm.words import letter_words
-from proofmill.scratch import materialize
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
@@ -50,7 +49,7 @@ class LanguageModel:
     def normalised_phrases(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """One row per language and one column per text.
 
-        Whole texts are parsed, in lanes that advance together. A lane's end also ends a phrase, in every language alike.
+        Whole texts are parsed, in lanes that advance together. A lane's end ends a phrase in every language alike.
         """
         text, number = enumerate_runs(-(-np.diff(bounds) // _LANE_BYTES))
         filled = np.arange(_LANE_BYTES) < (np.diff(bounds)[text] - number * _LANE_BYTES)[:, None]
@@ -77,20 +76,21 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, sample: Sample = Sample()) -> LanguageModel:
     """Learn from a bounded sample of `text` and `lang`. Rows with a null language or without a letter teach nothing."""
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), text_of("text").alias("text"))
-    lot, spare = F.xxhash64("text"), F.greatest(F.length("text") - sample.excerpt_chars, F.lit(0))
-    excerpt = F.substring("text", (F.pmod(lot, spare + 1) + 1).cast("int"), sample.excerpt_chars)
-    # Copies share a lot. Ranking densely lets a text in only once, however often it occurs.
-    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("lot"))
-    lots = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", lot.alias("lot"))
-    drawn = materialize(lots.distinct().withColumn("place", place).where(F.col("place") <= sample.documents), "drawn")
-    languages = drawn.select("lang").distinct().count()
-    if languages > sample.max_languages:
-        raise ValueError(f"the labels name {languages} languages, more than the {sample.max_languages} allowed")
-
-    excerpts = rows.withColumn("lot", lot).join(F.broadcast(drawn), ["lang", "lot"], "left_semi")
-    by_language = excerpts.groupBy("lang").agg(F.sort_array(F.collect_set(excerpt)))
-    budget = min(sample.language_bytes, sample.total_bytes // max(languages, 1))
-    return LanguageModel({language: _known_text(own, budget) for language, own in by_language.toLocalIterator()})
+    rows = rows.where(rows.lang.isNotNull() & rows.text.rlike(r"\p{L}")).withColumn("lot", F.xxhash64("text"))
+    sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct("lot")).take(sample.max_languages + 1))
+    if len(sizes) > sample.max_languages:
+        raise ValueError(f"the labels name at least {len(sizes)} languages; {sample.max_languages} are allowed")
+    if not sizes:
+        return LanguageModel({})
+
+    # Copies share a lot, so a text is drawn only once however often it occurs.
+    size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[rows.lang]
+    start = F.pmod(F.hash("lot"), F.greatest(F.length("text") - sample.excerpt_chars, F.lit(0)) + 1) + 1
+    excerpt = F.struct("lot", F.substring("text", start, sample.excerpt_chars).alias("text"))
+    drawn = rows.where(F.pmod("lot", size) < 2 * sample.documents)
+    by_language = drawn.groupBy("lang").agg(F.slice(F.sort_array(F.collect_set(excerpt)), 1, sample.documents)["text"])
+    budget = min(sample.language_bytes, sample.total_bytes // len(sizes))
+    return LanguageModel({language: _known_text(own, budget) for language, own in by_language.collect()})
 
 
 def _known_text(excerpts: list[str], budget: int) -> bytes:
