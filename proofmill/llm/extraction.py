@@ -5,6 +5,7 @@ potentials tie each node's state to its own features and to its parent's state.
 give each text block's exact probability of being content. Extraction does not shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proofmill.kernels.html_tree import PageParser, parse_html
-from proofmill.llm.batches import bounds_of, share, text_column, text_of
+from proofmill.llm.batches import bounds_of, map_slices, share, text_column, text_of
 from proofmill.llm.page_layouts import practice_page
 from proofmill.llm.page_outline import FEATURES, Featurizer, Node, outline
 from proofmill.llm.tree_model import Forest, TreeModel
@@ -21,6 +22,7 @@ from proofmill.llm.tree_model import Forest, TreeModel
 BOILERPLATE, WRAPPER, CONTENT = STATES = range(3)
 
 _PLAIN_KINDS = {"text", "title", "heading", "prose", "list", "item"}
+_TREES = pa.schema({"nodes": pa.int32(), "tree": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,7 @@ class Lessons:
 
     labelled_pages: int = 150
     page_chars: int = 200_000
-    practice_pages: int = 600
+    practice_pages: int = 3000
 
 
 def _sample(pages: DataFrame, lessons: Lessons) -> DataFrame:
@@ -82,14 +84,26 @@ def fit_extractor(labelled: DataFrame, lessons: Lessons = Lessons(), parser: Pag
 
     Rows with a null text, or with one that is not made of the page's blocks, teach nothing. The table may be empty.
     """
-    given = _sample(labelled.select(text_of("html").alias("html"), "text").dropna(), lessons).collect()
-    featurizer, forests, labels = Featurizer(), [], []
-    for html, text in [*given, *map(practice_page, range(lessons.practice_pages))]:
-        nodes = outline(parse_html(html, parser))
-        if (states := _states(nodes, text)) is not None:
-            forests.append(featurizer.forest(nodes))
-            labels.append(states)
-    return TreeModel.fit(forests, labels, FEATURES, len(STATES))
+
+    def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for seeds in batches:
+            yield pa.record_batch(list(zip(*map(practice_page, seeds["id"].to_pylist()))), ["html", "text"])
+
+    def label_nodes(batch: pa.RecordBatch) -> pa.RecordBatch:
+        featurizer, trees = Featurizer(), []
+        for html, text in zip(*batch.to_pydict().values()):
+            nodes = outline(parse_html(html, parser))
+            if (states := _states(nodes, text)) is not None:
+                forest = featurizer.forest(nodes)
+                trees.append(np.column_stack((states, forest.parents, forest.depths, forest.features)).astype(np.int32))
+        return pa.record_batch([[len(tree) for tree in trees], [tree.tobytes() for tree in trees]], schema=_TREES)
+
+    given = _sample(labelled.select(text_of("html").alias("html"), "text").dropna(), lessons)
+    practice = labelled.sparkSession.range(lessons.practice_pages).mapInArrow(compose, "html string, text string")
+    rows = sorted(map_slices(given.union(practice), label_nodes, "nodes int, tree binary", sized_by="html").collect())
+    trees = [np.frombuffer(row.tree, np.int32).reshape(row.nodes, -1) for row in rows]
+    forests = [Forest(tree[:, 1], tree[:, 2], tree[:, 3:]) for tree in trees]
+    return TreeModel.fit(forests, [tree[:, 0] for tree in trees], FEATURES, len(STATES))
 
 
 def extract_main_text(pages: DataFrame, model: TreeModel, parser: PageParser | None = None) -> DataFrame:

@@ -7,48 +7,65 @@ The model looks at structure only, so their words are mere filler.
 
 import random
 import string
+from collections.abc import Sequence
 
 from proofmill.llm.page_outline import NAMED_FOR
 
+STYLES = ("semantic",) * 3 + ("named",) * 2 + ("opaque",) * 2 + ("bare",)
+"""How sites mark their parts, and how often: by tags, by telling class names, by meaningless ones, or not at all."""
+
 
 class _Composer:
-    def __init__(self, seed: int):
+    def __init__(self, seed: int, styles: Sequence[str]):
         self._random = random.Random(seed)
-        self._style = self._random.choice(("semantic", "semantic", "named", "named", "opaque"))
-        self._paragraph_tag = self._pick("p", "p", "p", "p", "p", "div")
+        self._style = self._pick(*styles)
+        styled = self._class("text paragraph block")
+        others = (f"<p{styled}>{{}}</p>", f"<div{styled}>{{}}</div>", f"<div{styled}><p>{{}}</p></div>")
+        self._paragraph_markup = self._pick(*["<p>{}</p>"] * 6, *others)
         self.main_text: list[str] = []
 
     def page(self) -> str:
+        """Most pages are whole sites. A few are fragments that hold nothing but their text."""
+        return self._pick(*[self._site] * 40, self._article, self._paragraph, lambda: self._paragraph("{}"))()
+
+    def _site(self) -> str:
         above = self._some(0.6, self._masthead, self._menu) + self._some(0.3, self._notice, self._advert, self._trail)
-        column = self._article() + self._some(0.4, self._link_box, self._comments)
+        column = self._some(0.97, self._article) + self._some(0.4, self._link_box, self._comments)
         column += self._some(0.2, self._form, self._advert)
-        if self._chance(0.6):
-            column = self._box("main", "main content column", column)
-        sidebar = self._some(0.5, self._sidebar)
-        middle = self._pick(column + sidebar, sidebar + column)
-        if self._chance(0.5):
+        columns = [self._box("main", "main content column", column) if self._chance(0.5) else column]
+        columns.insert(self._pick(0, 1), self._some(0.5, self._sidebar))
+        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self._chance(0.1) else "".join(columns)
+        if self._chance(0.4):
             middle = self._box("div", "container row layout content wrap has-sidebar", middle)
         body = above + middle + self._some(0.9, self._footer) + self._some(0.2, self._notice)
         return self._pick(*[body] * 12, *[self._box("div", "page wrapper", body)] * 6, f"<form>{body}</form>")
 
     def _article(self) -> str:
-        title = f"<h1>{self._kept(1, 12)}</h1>" if self._chance(0.85) else ""
+        level = self._pick(*["h1"] * 8, "h2", "")
+        title = level and f"<{level}{self._pick('', self._class('title headline'))}>{self._kept(1, 12)}</{level}>"
         byline = self._box("div", "byline meta author date", self._words(2, 6)) if self._chance(0.2) else ""
         head = self._box("header", "entry-header", title + byline) if title and self._chance(0.2) else title + byline
-        body = self._paragraph()
-        for _ in range(self._count(1, 25) - 1):
-            body += self._some(0.03, self._advert, self._link_box, self._form, self._trail)
-            body += self._paragraph() if self._chance(0.75) else self._other_content()
-        body = self._box("div", "entry-content post-body story-text", body) if self._chance(0.3) else body
-        tail = self._some(0.1, self._comments, self._footer)
-        return self._box("article", "post article content story", head + body + tail)
-
-    def _paragraph(self) -> str:
-        words = self._kept(1, 150).split()
+        opening = self._pick(*[self._paragraph_markup] * 8, f"<p{self._class('lead intro')}>{{}}</p>", "{}")
+        parts = [self._passage(opening), *(self._passage() for _ in range(self._pick(*[0] * 8, 1, 2)))]
+        if len(parts) > 1 or self._chance(0.25):
+            named = self._class("entry-content post-body story-text")
+            parts = [f"<div{named}>{part}</div>{self._some(0.4, self._advert)}" for part in parts]
+        story = head + "".join(parts) + self._some(0.1, self._comments, self._footer)
+        return self._box("article", "post article content story", story) if self._chance(0.9) else story
+
+    def _passage(self, opening: str = "") -> str:
+        passage = self._paragraph(opening)
+        for _ in range(self._count(1, 20) - 1):
+            passage += self._some(0.03, self._advert, self._link_box, self._form, self._trail)
+            passage += self._paragraph() if self._chance(0.75) else self._other_content()
+        return passage
+
+    def _paragraph(self, markup: str = "") -> str:
+        words = self._kept(self._pick(1, 10), 150).split()
         if len(words) > 3 and self._chance(0.3):
-            linked = self._count(1, min(len(words) // 2, 8))
+            linked = self._count(1, min(len(words) // 2, 20))
             words[1 : linked + 1] = [f"<a href='/'>{' '.join(words[1 : linked + 1])}</a>"]
-        return f"<{self._paragraph_tag}>{' '.join(words)}</{self._paragraph_tag}>"
+        return (markup or self._paragraph_markup).format(" ".join(words))
 
     def _other_content(self) -> str:
         form = self._pick("h2", "h2", "h3", "blockquote", "pre", "list", "table", "section")
@@ -63,7 +80,7 @@ class _Composer:
         return f"<{form}>{f'<p>{text}</p>' if form == 'blockquote' and self._chance(0.5) else text}</{form}>"
 
     def _masthead(self) -> str:
-        markup = self._pick("<a href='/'>{}</a>", "<div>{}</div>", "<h1><a href='/'>{}</a></h1>")
+        markup = self._pick("<a href='/'>{}</a>", "<div>{}</div>", "<h1>{}</h1>", "<h1><a href='/'>{}</a></h1>")
         name = markup.format(self._words(1, 3))
         return self._box("header", "header masthead top", name + self._some(0.4, self._small_print, self._menu))
 
@@ -93,10 +110,11 @@ class _Composer:
         return self._box("aside", "sidebar", boxes)
 
     def _comments(self) -> str:
-        tag, name = self._pick("div", "div", "li", "article"), self._name("comment reply item")
-        text = self._pick("<p>{}</p>", f"<div class='{self._name('text body')}'><p>{{}}</p></div>")
-        authors = (self._pick("", f"<b>{self._words(1, 3)}</b>") for _ in range(self._count(1, 8)))
-        posts = (f"<{tag} class='{name}'>{author}{text.format(self._words(4, 120))}</{tag}>" for author in authors)
+        tag, named = self._pick("div", "div", "li", "article", "p"), self._pick("", self._class("comment reply item"))
+        boxed = f"<div{self._class('text body')}><p>{{}}</p></div>"
+        text = "{}" if tag == "p" else self._pick("{}", "<p>{}</p>", boxed)
+        authors = (self._pick("", f"<b>{self._words(1, 3)}</b> ") for _ in range(self._count(1, 10)))
+        posts = (f"<{tag}{named}>{author}{text.format(self._words(6, 120))}</{tag}>" for author in authors)
         heading = f"<h3>{self._words(1, 2)}</h3>" if self._chance(0.7) else ""
         return self._box("section", "comments discussion", heading + "".join(posts) + self._some(0.3, self._form))
 
@@ -118,10 +136,11 @@ class _Composer:
         if self._style == "semantic" and tag not in ("div", "section", "p") and self._chance(0.7):
             return f"<{tag}>{inside}</{tag}>"
         tag = tag if self._style == "semantic" else "div"
-        return f"<{tag} class='{self._name(names)}'>{inside}</{tag}>"
+        return f"<{tag}{self._class(names)}>{inside}</{tag}>"
 
-    def _name(self, names: str) -> str:
-        return f"x{self._random.randrange(10**6)}" if self._style == "opaque" else self._pick(*names.split())
+    def _class(self, names: str) -> str:
+        name = f"x{self._random.randrange(10**6)}" if self._style == "opaque" else self._pick(*names.split())
+        return "" if self._style == "bare" else f" class='{name}'"
 
     def _kept(self, fewest: int, most: int) -> str:
         self.main_text.append(self._words(fewest, most))
@@ -144,7 +163,7 @@ class _Composer:
         return self._random.choice(options)
 
 
-def practice_page(seed: int) -> tuple[str, str]:
+def practice_page(seed: int, styles: Sequence[str] = STYLES) -> tuple[str, str]:
     """A page's html and its main text. The same seed gives the same page."""
-    composer = _Composer(seed)
+    composer = _Composer(seed, styles)
     return f"<!DOCTYPE html><html><body>{composer.page()}</body></html>", "\n".join(composer.main_text)

@@ -5,6 +5,8 @@ import zlib
 from bisect import bisect
 from collections import Counter
 from dataclasses import dataclass
+from operator import attrgetter, eq
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,8 +14,10 @@ from proofmill.kernels.html_tree import CELLS, ENDS_PARAGRAPH, HEADINGS, HIDDEN,
 from proofmill.kernels.markup import collapse
 from proofmill.llm.tree_model import Forest
 
-FEATURES = 1 << 14
+FEATURES = 1 << 15
 
+_LONG_TEXT = 80
+_NO_LOOK = "", None
 _BLOCKS = ENDS_PARAGRAPH | CELLS | TABLE_FRAME
 _CONTROLS = tags("button input label select textarea")
 _UNREAD = HIDDEN | _CONTROLS | tags("title svg iframe object canvas audio video noembed noframes")
@@ -31,6 +35,7 @@ _KINDS = {
     "header": tags("header"),
     "furniture": tags("nav footer aside form dialog menu search"),
 }
+_HOLDERS = ("page", "article", "container", "item")
 _KIND_OF_TAG = {tag: kind for kind, names in _KINDS.items() for tag in names}
 
 # Words in class names, ids and roles that say what an element is for. The first group that matches counts.
@@ -50,20 +55,24 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(slots=True)
 class Node:
-    """A block element or, if it has `text`, a run of inline content. Counts cover all that is inside."""
+    """A block element or, if it has `text`, a run of inline content.
+
+    `look` is its tag and class, and `opener` the kind of heading that it starts with. Counts cover all that is inside.
+    """
 
     parent: int
     depth: int
     kind: str
     named_for: str = ""
-    look: tuple = ()
+    look: tuple = _NO_LOOK
     text: str = ""
     chars: int = 0
     linked: int = 0
     blocks: int = 0
     controls: int = 0
     own_prose: int = 0
-    in_furniture: bool = False
+    furniture_depth: int = 0
+    opener: str = ""
 
 
 def _named_for(attributes: dict) -> str:
@@ -85,7 +94,8 @@ def outline(root: Element) -> list[Node]:
         if run and (text := collapse("".join(part for part, _, _ in run))):
             linked = min(sum(len(part.strip()) for part, in_link, _ in run if in_link), len(text))
             named_for = "furniture" if all(named or not part.strip() for part, _, named in run) else ""
-            nodes.append(Node(holder, nodes[holder].depth + 1, "text", named_for, (), text, len(text), linked, 1))
+            counts = {"chars": len(text), "linked": linked, "blocks": 1}
+            nodes.append(Node(holder, nodes[holder].depth + 1, "text", named_for, text=text, **counts))
         run.clear()
 
     pending = [(iter(root.children), 0, True, False, False)]
@@ -105,7 +115,7 @@ def outline(root: Element) -> list[Node]:
             if child.tag in _BLOCKS:
                 end_run(holder)
                 kind = _KIND_OF_TAG.get(child.tag, "container")
-                look = holder, child.tag, child.attributes.get("class")
+                look = child.tag, child.attributes.get("class")
                 pending.append((iter(child.children), len(nodes), True, in_link, False))
                 nodes.append(Node(holder, nodes[holder].depth + 1, kind, named_for, look))
             else:
@@ -122,6 +132,8 @@ def _add_up(nodes: list[Node]) -> None:
         parent.linked += node.linked
         parent.blocks += node.blocks
         parent.controls += node.controls
+        if node.chars:
+            parent.opener = node.kind if node.kind in ("title", "heading") else node.opener
         if node.blocks == 1 and "furniture" not in (node.kind, node.named_for):
             parent.own_prose += node.chars - node.linked
 
@@ -134,14 +146,22 @@ def _path_to(nodes: list[Node], index: int) -> set[int]:
     return path
 
 
-def _landmarks(nodes: list[Node]) -> tuple[int, int]:
-    """The likeliest headline, or -1, and the element that directly holds the most prose, preferably not furniture."""
+def _landmarks(nodes: list[Node]) -> tuple[int, int, int]:
+    """Three hints at the article, each -1 if absent.
+
+    They are the likeliest headline, the element that directly holds the most prose outside of furniture, and the
+    smallest element around both the headline and the first long text after it.
+    """
     for node in nodes[1:]:
-        node.in_furniture = nodes[node.parent].in_furniture or "furniture" in (node.kind, node.named_for)
-    holders = (index for index, node in enumerate(nodes) if node.kind in ("page", "article", "container", "item"))
-    body = max(holders, key=lambda index: nodes[index].own_prose / (20 if nodes[index].in_furniture else 1))
+        node.furniture_depth = nodes[node.parent].furniture_depth + ("furniture" in (node.kind, node.named_for))
+    holders = (index for index, node in enumerate(nodes) if node.kind in _HOLDERS)
+    body = max(holders, key=lambda index: (nodes[index].own_prose * 0.05 ** nodes[index].furniture_depth, index))
     titles = (index for index, node in enumerate(nodes) if node.kind == "title" and node.chars)
-    return min(titles, key=lambda index: abs(index - body), default=-1), body
+    title = min(titles, key=lambda index: (nodes[index].parent != body, abs(index - body)), default=-1)
+    prose = (index for index, node in enumerate(nodes) if index > title and len(node.text) - node.linked >= _LONG_TEXT)
+    lead = next((index for index in prose if nodes[index].furniture_depth <= nodes[body].furniture_depth), -1)
+    around = (index for index in _path_to(nodes, lead) if nodes[index].blocks > 1 and (title < 0 or index < title))
+    return title, body, max(around, default=-1)
 
 
 def _relations(nodes: list[Node], landmark: int) -> list[str]:
@@ -152,48 +172,86 @@ def _relations(nodes: list[Node], landmark: int) -> list[str]:
     for index, node in enumerate(nodes):
         if index in path:
             relations.append("itself" if index == landmark else "around")
-        elif relations[node.parent] in ("itself", "inside"):
-            relations.append("inside")
+        elif relations[node.parent] in ("itself", "child", "inside"):
+            is_child = landmark in (node.parent, nodes[node.parent].parent if node.text else None)
+            relations.append("child" if is_child else "inside")
         else:
             beside = "just " if node.parent == nodes[landmark].parent else ""
             relations.append(beside + ("before" if index < landmark else "after"))
     return relations
 
 
+def _standings(nodes: list[Node]) -> list[tuple]:
+    """How each node stands among its siblings: whether it opens their text, and shares the commonest one's markup."""
+    blocks = [node for node in nodes if node.chars and node.kind not in ("title", "heading", "header")]
+    looks = Counter((node.parent, node.look) for node in blocks)
+    commonest = dict(key for key, _ in reversed(looks.most_common()))
+    first = {node.parent: node for node in reversed(blocks)}
+    return [
+        (first.get(node.parent) is node, looks[node.parent, node.look] > 1, *map(eq, node.look, usual))
+        for node in nodes
+        for usual in [commonest.get(node.parent, node.look)]
+    ]
+
+
+class _Traits(NamedTuple):
+    kind: str
+    is_text: bool
+    named_for: str
+    opener: str
+    in_furniture: tuple
+    to_title: str
+    to_body: str
+    to_lead: str
+    standing: tuple
+    length: int
+    links: int
+    share: int
+    blocks: int
+    has_controls: bool
+    has_class: bool
+    page_has_names: bool
+
+
+# Each feature is one trait, or several of them together.
+_FEATURE_TRAITS = """kind, named_for, in_furniture, links, kind named_for, kind length, kind links, kind opener,
+    kind in_furniture, kind to_title, kind to_body, kind to_lead, kind opener to_lead, named_for to_title,
+    is_text share, is_text to_title to_body, is_text to_title to_body to_lead, has_class to_body,
+    kind blocks has_controls, kind blocks has_class standing, has_class standing,
+    page_has_names kind named_for, page_has_names named_for to_title"""
+
+
 class Featurizer:
     """Hashes the traits of nodes into FEATURES slots."""
 
     def __init__(self):
-        self._slots: dict[tuple, list[int]] = {}
+        self._features = [attrgetter(*names.split()) for names in _FEATURE_TRAITS.split(",")]
+        self._slots: dict[_Traits, list[int]] = {}
 
     def forest(self, nodes: list[Node]) -> Forest:
-        title, body = _landmarks(nodes)
-        looks, page_prose = Counter(node.look for node in nodes), max(nodes[0].chars - nodes[0].linked, 1)
-        rows = []
-        for node, to_title, to_body in zip(nodes, _relations(nodes, title), _relations(nodes, body)):
-            traits = (
+        rows, landmarks, has_names = [], _landmarks(nodes), any(node.named_for for node in nodes)
+        page_prose, usual_depth = max(nodes[0].chars - nodes[0].linked, 1), nodes[landmarks[1]].furniture_depth
+        for node, *context in zip(nodes, *(_relations(nodes, landmark) for landmark in landmarks), _standings(nodes)):
+            traits = _Traits(
                 node.kind,
+                bool(node.text),
                 node.named_for,
-                to_title,
-                to_body,
-                bisect((1, 25, 80, 300), node.chars),
-                bisect((0.3, 0.6, 0.9), node.linked / max(node.chars, 1)),
-                bisect((0.1, 0.4, 0.8), (node.chars - node.linked) / page_prose),
-                (min(node.blocks, 2), looks[node.look] > 1, node.controls > 0, bool(node.look and node.look[2])),
+                node.opener,
+                (node.furniture_depth > 0, node.furniture_depth > usual_depth),
+                *context,
+                length=bisect((1, 25, _LONG_TEXT, 300), node.chars),
+                links=bisect((0.3, 0.6, 0.9), node.linked / max(node.chars, 1)),
+                share=bisect((0.1, 0.4, 0.8), (node.chars - node.linked) / page_prose),
+                blocks=min(node.blocks, 2),
+                has_controls=node.controls > 0,
+                has_class=bool(node.look[1]),
+                page_has_names=has_names,
             )
-            if traits not in self._slots:
-                self._slots[traits] = self._hash(*traits)
-            rows.append(self._slots[traits])
+            rows.append(self._slots.get(traits) or self._slots.setdefault(traits, self._hash(traits)))
         parents, depths = np.array([(node.parent, node.depth) for node in nodes]).T
         return Forest(parents, depths, np.array(rows, np.int16))
 
-    @staticmethod
-    def _hash(kind, named_for, to_title, to_body, length, links, share, build) -> list[int]:
-        inline = kind == "text"
-        groups = (
-            *((kind,), (named_for,), (kind, named_for), (named_for, to_title == "around"), (kind, length)),
-            *((inline, to_title), (inline, to_body), (kind, to_title), (kind, to_body), (inline, to_title, to_body)),
-            *((links,), (kind, links), (inline, share), (kind, build), (build[2], to_body)),
-        )
-        # An element without any text has no traits worth learning from.
-        return [zlib.crc32(repr((number, length and group)).encode()) % FEATURES for number, group in enumerate(groups)]
+    def _hash(self, traits: _Traits) -> list[int]:
+        """An element without any text has no traits worth learning from."""
+        values = (traits.length and feature(traits) for feature in self._features)
+        return [zlib.crc32(repr(numbered).encode()) % FEATURES for numbered in enumerate(values)]

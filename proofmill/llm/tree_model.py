@@ -1,12 +1,16 @@
 """A conditional random field on trees: sum-product message passing, and training by maximum likelihood."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 import numpy as np
 
 from proofmill.llm.batches import bounds_of
 
+_BATCH_TREES = 40
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -57,18 +61,18 @@ class TreeModel:
 
     @classmethod
     def fit(
-        cls, forests: Sequence[Forest], labels: Sequence[np.ndarray], features: int, states: int, epochs: int = 20
+        cls, forests: Sequence[Forest], labels: Sequence[np.ndarray], features: int, states: int, steps: int = 300
     ) -> "TreeModel":
-        """Ascend the regularised log likelihood of fully labelled trees with Adam, an eighth of them at a time."""
-        lots = min(8, len(forests))
+        """Ascend the regularised log likelihood of fully labelled trees with Adam, a few dozen trees at a time."""
+        lots = math.ceil(len(forests) / _BATCH_TREES)
         batches = [(Forest.joining(forests[lot::lots]), np.concatenate(labels[lot::lots])) for lot in range(lots)]
         weights = np.zeros((features + states, states))
         model, mean, square = cls(weights[:features], weights[features:]), 0.0, 0.0
-        for step, (forest, truth) in enumerate(batches * epochs, 1):
-            gradient = model.gradient(forest, truth) - 0.3 / lots * weights
-            mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
-            rate = 0.25 * (1 - step / (lots * epochs + 1))
-            weights += rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
+        for step, (forest, truth) in enumerate(islice(cycle(batches), steps), 1):
+            gradient = model.gradient(forest, truth) - weights / lots
+            mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+            rate = 0.2 * (1 - step / (steps + 1))
+            weights += rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 0.1)
         return model
 
     def gradient(self, forest: Forest, labels: np.ndarray) -> np.ndarray:

@@ -35,6 +35,18 @@ PAGES = {
         <div class=f6>All rights reserved.</div>""",
     "table": f"""<table><tr><td>{MENU}<td><h1>Bridge saved</h1><p>{FIRST}<p>{SECOND}</table>
         <div class=footer>Contact us</div>""",
+    "classed": f"""<div class=q1>{MENU}</div><div class=q2><h1 class=q3>Bridge saved</h1><p class=lead>{FIRST}
+        <p class=q4>{SECOND}</div><div class=q5>All rights reserved.</div>""",
+    "wrapped": f"""<nav>{MENU}</nav><article><header><h1>Bridge saved</h1></header><div class=u><p>{FIRST}</div>
+        <div class=promo><p>{REMARK}</div><div class=u><p>{SECOND}</div></article>""",
+    "bare": f"""<div>{MENU}</div><div><h1>Bridge saved</h1>{FIRST}<p>{SECOND}</div>
+        <div><h3>Comments</h3>{f"<div><p>{REMARK}</div>" * 3}</div><div>All rights reserved.</div>""",
+    "flat": f"""<nav>{MENU}</nav><h1>Bridge saved</h1><p>{FIRST}<p>{SECOND}
+        <div class=comments>{f"<p>{REMARK}" * 9}</div><footer>All rights reserved.</footer>""",
+    "outweighed": f"""<div class=k1>{MENU}</div><div class=k2><h1>Bridge saved</h1><p>{FIRST}<p>{SECOND}</div>
+        <div class=k3><h3>Readers write</h3>{f"<p>{REMARK}" * 9}</div>""",
+    "subtitled": f"""<div id=header><h1>The Daily</h1>{MENU}</div><div id=content><h2>Bridge saved</h2><p>{FIRST}
+        <p>{SECOND}</div><div id=footer><p>{REMARK}</div>""",
     "inline": f"""<title>Other</title><article><h1>Bri<b>dge</b>&nbsp;\n sav&#101;d </h1>
         <script>x = "<p>no</p>"</script>
         <p>{FIRST.replace(" and ", "<br>and <!-- no --><a href=/x>").replace(",", "</a>,", 1)}<style>p {{}}</style>
@@ -87,9 +99,17 @@ def test_odd_pages_give_whole_or_empty_texts(spark, model):
     )
 
 
-def test_most_held_out_practice_pages_are_extracted_exactly(spark, model):
-    found = extract_main_text(pages_of(spark, (practice_page(seed)[::-1] for seed in range(10_000, 10_200))), model)
-    assert found.where("text = name").count() >= 180
+def test_most_held_out_practice_pages_with_telling_markup_are_extracted_exactly(spark, model):
+    pages = (practice_page(seed, ("semantic", "named"))[::-1] for seed in range(10_000, 10_200))
+    assert extract_main_text(pages_of(spark, pages), model).where("text = name").count() >= 180
+
+
+def test_little_is_lost_or_added_where_the_markup_tells_nothing(spark, model):
+    pages = (practice_page(seed, ("opaque", "bare"))[::-1] for seed in range(10_000, 10_200))
+    lines = extract_main_text(pages_of(spark, pages), model).selectExpr(r"split(name, '\n') a", r"split(text, '\n') b")
+    sizes = (f"sum(length(array_join({side}, '')))" for side in ("array_intersect(a, b)", "a", "b"))
+    right, wanted, found = lines.selectExpr(*sizes).first()
+    assert right >= 0.95 * max(wanted, found)
 
 
 def test_labelled_pages_overrule_habit(spark):
