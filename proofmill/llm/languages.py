@@ -6,6 +6,7 @@ See Ziv and Merhav, "A Measure of Relative Entropy between Individual Sequences"
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +41,17 @@ class Sample:
 
 
 class LanguageModel:
-    """One suffix automaton per language, in the order of the languages' names."""
+    """One suffix automaton per language, in the order of the languages' names.
+
+    Only the known texts travel. The automata are hundreds of times larger, so each worker builds them when first asked.
+    """
 
     def __init__(self, known_texts: dict[str, bytes]):
-        self.languages = sorted(known_texts)
-        self._automata = [SuffixAutomaton(known_texts[language]) for language in self.languages]
+        self.languages, self._known_texts = sorted(known_texts), known_texts
+
+    @cached_property
+    def _automata(self) -> list[SuffixAutomaton]:
+        return [SuffixAutomaton(self._known_texts[language]) for language in self.languages]
 
     def normalised_phrases(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """One row per language and one column per text.
