@@ -88,9 +88,9 @@ def cut_pieces(docs: DataFrame, tokenizer, end_id: int, capacity: int = SEQUENCE
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = OPEN_BINS) -> DataFrame:
     """Add `sequence_id` and a gapless `offset` to rows whose `length` is from 1 to `capacity`; any other fails the job.
 
-    Rows are dealt evenly, whatever their content, into streams of about as many tokens as the open bins hold. Each
-    stream is packed online, longest first, so only its last few sequences are not nearly full. Equal lengths keep
-    the input's order, and repeated rows get a place each. Columns with the two names are replaced; all others stay.
+    Rows are dealt evenly, whatever their content, into streams of about as many tokens as the open bins hold. One
+    task packs each stream online, longest first, so only its last few sequences are not nearly full. Equal lengths
+    keep the input's order, and repeated rows get a place each. Columns with the two names are replaced; others stay.
     """
     valid = F.col("length").between(1, capacity)
     stored, tokens = materialize_measured(
@@ -105,20 +105,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: i
     streams = max(1, math.ceil(tokens / (capacity * open_bins)))
 
     def best_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = bins = None
+        bins = OpenBins(capacity, open_bins)
         for batch in batches:
-            places = []
-            for stream, size in zip(batch["stream"].to_pylist(), batch["size"].to_pylist()):
-                if stream != current:
-                    current, bins = stream, OpenBins(capacity, open_bins)
-                number, offset = bins.place(size)
-                places.append((number * streams + stream, offset))
-            sequence_ids, offsets = np.array(places, np.int64).reshape(-1, 2).T
+            numbers, offsets = np.array([*map(bins.place, batch["size"].to_pylist())], np.int64).reshape(-1, 2).T
+            sequence_ids = numbers * streams + batch["stream"].to_numpy()
             yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": offsets})
 
-    dealt = stored.withColumn("stream", F.pmod(F.xxhash64("serial"), F.lit(streams))).repartition("stream")
+    dealt = stored.withColumn("stream", F.pmod(F.hash("serial"), F.lit(streams))).repartitionById(streams, "stream")
     added = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
-    placed = dealt.sortWithinPartitions("stream", F.desc("size"), "serial").mapInArrow(
+    placed = dealt.sortWithinPartitions(F.desc("size"), "serial").mapInArrow(
         best_fit, StructType([stored.schema["row"], *added])
     )
     return placed.select("row.*", "sequence_id", "offset")
