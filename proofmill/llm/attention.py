@@ -6,6 +6,7 @@ the number of symbols, which is what makes scoring a whole corpus on CPUs afford
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from types import SimpleNamespace
@@ -16,8 +17,8 @@ from proofmill.llm.batches import bounds_of, enumerate_runs
 
 PADDING = -1
 
-_MASKED = np.float32(-1e9)
-_LOGIT_LIMIT = 60
+_LOGIT_LIMIT = 40
+_CACHED_ROWS = 480
 
 
 @dataclass(frozen=True)
@@ -87,90 +88,113 @@ class Architecture:
         return np.lib.stride_tricks.sliding_window_view(padded, self.context + 1)[homes[text] + number * self.stride]
 
 
-class _Softmax:
-    """A linear layer's distribution for each row of `states`, held as one column per row."""
-
-    def __init__(self, weights: np.ndarray, bias: np.ndarray, states: np.ndarray, choices: np.ndarray):
-        self._weights, self._states, self._chosen = weights, states, (choices, np.arange(len(choices)))
-        self._prior = np.exp(bias)
-        logits = weights @ states.T
-        np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
-        chosen = logits[self._chosen] + bias[choices]
-        self._odds = np.exp(logits, out=logits)
-        self._totals = self._prior @ self._odds
-        self.log_probabilities = chosen - np.log(self._totals)
+class _Layers:
+    """Attention and the feed-forward layer on a few windows. `states` has one row per predicting position."""
 
-    def backward(self, weights_gradient: np.ndarray, bias_gradient: np.ndarray) -> np.ndarray:
-        errors = self._odds * self._prior[:, None] / self._totals
-        errors[self._chosen] -= 1
-        weights_gradient[:], bias_gradient[:] = errors @ self._states, errors.sum(axis=1)
-        return errors.T @ self._weights
-
-
-class ForwardPass:
-    """The network applied to a batch of windows. `log_probabilities` has one entry per predicted symbol, in order."""
-
-    def __init__(self, shape: Architecture, parameters: np.ndarray, windows: np.ndarray):
-        self._shape, self._parameters, self._inputs = shape, parameters, windows[:, :-1]
-        weights = self._weights = shape.views(parameters)
-        self._distances = np.arange(shape.context - shape.stride, shape.context)[:, None] - np.arange(shape.context)
-
-        self._keys = weights.embedding.take(self._inputs, axis=0)
+    def __init__(self, network: "Network", inputs: np.ndarray):
+        shape, weights = network.shape, network.weights
+        self._network, self._inputs = network, inputs
+        self._keys = weights.embedding.take(inputs, axis=0)
         self._own = self._keys[:, -shape.stride :].reshape(-1, shape.width)
         self._queries = (self._own @ weights.query_key).reshape(-1, shape.stride, shape.width)
-        scores = self._queries @ self._keys.transpose(0, 2, 1)
-        np.clip(scores, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=scores)
-        scores += np.where(self._distances >= 0, weights.distance_bias[self._distances], _MASKED)
-        self._attention = np.exp(scores, out=scores)
-        self._attention /= np.einsum("bqk->bq", scores)[..., None]
+        self._attention = _bounded_exp(self._queries @ self._keys.transpose(0, 2, 1))
+        self._attention *= network.causal_mask
+        self._attention /= np.einsum("bqk->bq", self._attention)[..., None]
         self._attended = (self._attention @ self._keys).reshape(-1, shape.width)
         self._mixed = self._attended @ weights.value + self._own
-        self._hidden = np.maximum(self._mixed @ weights.expand, 0)
-        states = self._hidden @ weights.contract + self._mixed
-
-        targets = windows[:, -shape.stride :].ravel()
-        predicted = np.flatnonzero(targets != PADDING)
-        order = np.argsort(targets[predicted], kind="stable")
-        self._rows = predicted[order]
-        states, (classes, members) = states.take(self._rows, axis=0), np.divmod(targets[self._rows], shape.class_size)
-        self._class_layer = _Softmax(weights.class_weights, weights.class_bias, states, classes)
-        runs = (slice(*ends) for ends in pairwise(np.searchsorted(classes, np.arange(shape.classes + 1)).tolist()))
-        self._member_layers = [
-            (at, run, _Softmax(weights.member_weights[at], weights.member_bias[at], states[run], members[run]))
-            for at, run in enumerate(runs)
-            if run.start < run.stop
-        ]
-        within_class = np.concatenate([layer.log_probabilities for _, _, layer in self._member_layers])
-        self.log_probabilities = np.empty(len(order))
-        self.log_probabilities[order] = self._class_layer.log_probabilities + within_class
-
-    def gradient(self) -> np.ndarray:
-        """The gradient of the mean negative log probability, laid out like the parameters."""
-        shape, weights, flat = self._shape, self._weights, np.zeros_like(self._parameters)
-        into = shape.views(flat)
-        by_class = self._class_layer.backward(into.class_weights, into.class_bias)
-        for at, run, layer in self._member_layers:
-            by_class[run] += layer.backward(into.member_weights[at], into.member_bias[at])
-        d_states = np.zeros_like(self._mixed)
-        d_states[self._rows] = by_class
-
-        into.contract[:] = self._hidden.T @ d_states
+        self._hidden = self._mixed @ weights.expand
+        self._hidden.clip(0, np.inf, out=self._hidden)
+        self.states = self._hidden @ weights.contract + self._mixed
+
+    def backward(self, d_states: np.ndarray, into: SimpleNamespace) -> None:
+        shape, weights, distances = self._network.shape, self._network.weights, self._network.distances
+        into.contract += self._hidden.T @ d_states
         d_hidden = (d_states @ weights.contract.T) * (self._hidden > 0)
-        into.expand[:] = self._mixed.T @ d_hidden
+        into.expand += self._mixed.T @ d_hidden
         d_mixed = d_hidden @ weights.expand.T + d_states
-        into.value[:] = self._attended.T @ d_mixed
+        into.value += self._attended.T @ d_mixed
         d_attended = (d_mixed @ weights.value.T).reshape(self._queries.shape)
         d_scores = self._attention * (d_attended @ self._keys.transpose(0, 2, 1))
         d_scores -= self._attention * np.einsum("bqk->bq", d_scores)[..., None]
-        visible = self._distances >= 0
-        into.distance_bias[:] = np.bincount(self._distances[visible], d_scores.sum(axis=0)[visible])
+        into.distance_bias += np.bincount(distances[distances >= 0], d_scores.sum(axis=0)[distances >= 0])
         d_queries = (d_scores @ self._keys).reshape(-1, shape.width)
-        into.query_key[:] = self._own.T @ d_queries
+        into.query_key += self._own.T @ d_queries
         d_keys = self._attention.transpose(0, 2, 1) @ d_attended + d_scores.transpose(0, 2, 1) @ self._queries
         d_keys[:, -shape.stride :] += (d_queries @ weights.query_key.T + d_mixed).reshape(self._queries.shape)
         cells = self._inputs.astype(np.int64)[..., None] * shape.width + np.arange(shape.width)
         np.add.at(into.embedding.ravel(), cells.ravel(), d_keys.ravel())
-        return flat / len(self._rows)
+
+
+def _bounded_exp(logits: np.ndarray) -> np.ndarray:
+    """Exponentiate in place. Clipping rules out overflow more cheaply than subtracting each row's maximum."""
+    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+
+
+class _Softmax:
+    """A linear layer's distribution for each row of `states`, held as one column per row."""
+
+    def __init__(self, weights: np.ndarray, bias: np.ndarray, states: np.ndarray, choices: np.ndarray):
+        self._weights, self._states, self._prior = weights, states, np.exp(bias)
+        self._chosen = choices * len(choices) + np.arange(len(choices))
+        self._odds = _bounded_exp(weights @ np.ascontiguousarray(states.T))
+        self._totals = self._prior @ self._odds
+        self.log_probabilities = np.log(self._odds.take(self._chosen) / self._totals) + bias.take(choices)
+
+    def backward(self, weights_gradient: np.ndarray, bias_gradient: np.ndarray) -> np.ndarray:
+        errors = self._odds * self._prior[:, None] / self._totals
+        errors.ravel()[self._chosen] -= 1
+        weights_gradient += errors @ self._states
+        bias_gradient += errors.sum(axis=1)
+        return errors.T @ self._weights
+
+
+class Network:
+    """An architecture with parameters, applied to windows as `Architecture.windows` makes them."""
+
+    def __init__(self, shape: Architecture, parameters: np.ndarray):
+        self.shape, self.weights, self._parameters = shape, shape.views(parameters), parameters
+        self.distances = np.arange(shape.context - shape.stride, shape.context)[:, None] - np.arange(shape.context)
+        self.causal_mask = np.exp(self.weights.distance_bias[self.distances]) * (self.distances >= 0)
+
+    def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
+        """One entry per predicted symbol, in order. Each matrix product is small enough to stay in the CPU's cache."""
+        weights, step = self.weights, max(_CACHED_ROWS // self.shape.stride, 1)
+        inputs = (windows[first : first + step, :-1] for first in range(0, len(windows), step))
+        states = np.concatenate([_Layers(self, few).states for few in inputs])
+        logs = np.zeros(len(states))
+        for number, rows, members in self._by_class(windows):
+            own, classes = states.take(rows, axis=0), np.full(len(rows), number)
+            logs[rows] = (
+                _Softmax(weights.class_weights, weights.class_bias, own, classes).log_probabilities
+                + _Softmax(weights.member_weights[number], weights.member_bias[number], own, members).log_probabilities
+            )
+        return logs[windows[:, -self.shape.stride :].ravel() != PADDING]
+
+    def gradient(self, windows: np.ndarray) -> np.ndarray:
+        """The gradient of the mean negative log probability, laid out like the parameters."""
+        weights, layers, flat = self.weights, _Layers(self, windows[:, :-1]), np.zeros_like(self._parameters)
+        into, d_states = self.shape.views(flat), np.zeros_like(layers.states)
+        targets = windows[:, -self.shape.stride :].ravel().astype(np.int64)
+        predicted = targets != PADDING
+        classes = targets[predicted] // self.shape.class_size
+        softmax = _Softmax(weights.class_weights, weights.class_bias, layers.states[predicted], classes)
+        d_states[predicted] = softmax.backward(into.class_weights, into.class_bias)
+        for number, rows, members in self._by_class(windows):
+            own = layers.states[rows]
+            softmax = _Softmax(weights.member_weights[number], weights.member_bias[number], own, members)
+            d_states[rows] += softmax.backward(into.member_weights[number], into.member_bias[number])
+        layers.backward(d_states, into)
+        return flat / len(classes)
+
+    def _by_class(self, windows: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """A class, a bounded number of the positions that predict it, and the members that they predict."""
+        targets = windows[:, -self.shape.stride :].ravel()
+        order = np.argsort(targets, kind="stable")
+        classes, members = np.divmod(targets[order].astype(np.int64), self.shape.class_size)
+        bounds = np.searchsorted(classes, range(self.shape.classes + 1)).tolist()
+        for number, (start, end) in enumerate(pairwise(bounds)):
+            for part in (slice(first, min(first + _CACHED_ROWS, end)) for first in range(start, end, _CACHED_ROWS)):
+                yield number, order[part], members[part]
 
 
 def descend(shape: Architecture, parameters: np.ndarray, batches: np.ndarray, rates: np.ndarray) -> np.ndarray:
@@ -178,7 +202,7 @@ def descend(shape: Architecture, parameters: np.ndarray, batches: np.ndarray, ra
     parameters = parameters.copy()
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step, (windows, rate) in enumerate(zip(batches, rates.tolist()), 1):
-        gradient = ForwardPass(shape, parameters, windows).gradient()
+        gradient = Network(shape, parameters).gradient(windows)
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient * gradient - square)
         parameters -= rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-5)

@@ -15,16 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proofmill.llm.attention import Architecture, ForwardPass, descend
-from proofmill.llm.batches import deal, enumerate_runs, lists, map_slices, pack, share, text_of, text_slices, unpack
+from proofmill.llm.attention import Architecture, Network, descend
+from proofmill.llm.batches import deal, enumerate_runs, map_slices, pack, share, text_of, text_slices, unpack
 from proofmill.llm.bpe import ByteBpe
 from proofmill.llm.unigrams import FREQUENT_WORDS, PARTIAL_SUMS, Unigrams, folded_words
 from proofmill.llm.vocabulary import ENCODING_SLICE_BYTES
 from proofmill.llm.words import mix
 from proofmill.operators.distribution import spread
-from proofmill.scratch import materialize
+from proofmill.scratch import materialize, materialize_alone
 
-_SCORED_WINDOWS = 512
+_SCORED_WINDOWS = 1024
 _AVERAGED_AT_ONCE = 32
 
 
@@ -65,7 +65,7 @@ class _Symbols:
         ids, bounds = unpack(packed_ids, self.id_type)
         windows = self.windows(ids, bounds)
         batches = np.array_split(windows, math.ceil(len(windows) / _SCORED_WINDOWS))
-        logs = np.concatenate([ForwardPass(self._shape, parameters, batch).log_probabilities for batch in batches])
+        logs = np.concatenate(list(map(Network(self._shape, parameters).log_probabilities, batches)))
         return np.add.reduceat(logs + self._log_shares[ids], bounds[:-1]) / math.log(10)
 
 
@@ -90,14 +90,23 @@ def score_texts(
     A null or empty text is the end token alone. Repeated rows and ids each count and each get a row. With nothing to
     learn from, all subwords are equally likely. Other columns are ignored.
     """
-    texts = docs.select("doc_id", (~F.coalesce(learn_from, F.lit(False))).alias("held_out"), text_of("text").alias("text"))
-    unigrams = Unigrams.count(texts.where("NOT held_out"), frequent_words)
-    encoded = materialize(_encode(texts, vocabulary, unigrams), "subwords")
-    learned = encoded.where("NOT held_out").select(F.xxhash64("doc_id").alias("seed"), "ids")
-    counts = _count_subwords(learned, vocabulary.size + 1)
-    symbols = _Symbols(counts, shape)
-    parameters = _train(learned, symbols, int(counts.sum()), shape, training)
-    shared = share(docs.sparkSession, (symbols, parameters))
+    held_out = ~F.coalesce(learn_from, F.lit(False))
+    texts = docs.select("doc_id", held_out.alias("held_out"), text_of("text").alias("text"))
+
+    def learn_and_score() -> DataFrame:
+        unigrams = Unigrams.count(texts.where("NOT held_out"), frequent_words)
+        encoded = materialize(_encode(texts, vocabulary, unigrams), "subwords")
+        learned = encoded.where("NOT held_out").select(F.xxhash64("doc_id").alias("seed"), "ids")
+        counts = _count_subwords(learned, vocabulary.size + 1)
+        symbols = _Symbols(counts, shape)
+        scored = _score(encoded, symbols, _train(learned, symbols, int(counts.sum()), shape, training))
+        return scored.join(unigrams.scores(encoded, "serial"), "serial").drop("serial")
+
+    return materialize_alone(docs.sparkSession, learn_and_score, "scores")
+
+
+def _score(encoded: DataFrame, symbols: _Symbols, parameters: np.ndarray) -> DataFrame:
+    shared = share(encoded.sparkSession, (symbols, parameters))
 
     def score_subwords(batch: pa.RecordBatch) -> pa.RecordBatch:
         own_symbols, own_parameters = shared.value
@@ -106,8 +115,7 @@ def score_texts(
 
     described = encoded.select("serial", "doc_id", "held_out", "n_subwords", "ids")
     returns = described.drop("ids").withColumn("score", F.lit(None).cast("double")).schema
-    scored = map_slices(spread(described), score_subwords, returns, sized_by="ids")
-    return scored.join(unigrams.scores(encoded, "serial"), "serial").drop("serial")
+    return map_slices(spread(described), score_subwords, returns, sized_by="ids")
 
 
 def _encode(texts: DataFrame, vocabulary: ByteBpe, unigrams: Unigrams) -> DataFrame:
@@ -117,8 +125,7 @@ def _encode(texts: DataFrame, vocabulary: ByteBpe, unigrams: Unigrams) -> DataFr
     def encode_words(batch: pa.RecordBatch) -> pa.RecordBatch:
         bpe, frequent = shared.value
         words = folded_words(batch["text"])
-        spaced = pc.binary_join_element_wise(b"", pc.binary_join(lists(words.values(), words.bounds), b" "), b" ")
-        ids, bounds = bpe.encode(pc.if_else(words.counts > 0, spaced, b""))
+        ids, bounds = bpe.encode(pack(*words.spaced()))
         ids, bounds = np.insert(ids, bounds[1:], bpe.size), bounds + np.arange(len(bounds))
         columns = {"n_subwords": np.diff(bounds), "ids": pack(ids.astype(_id_type(bpe.size + 1)), bounds)}
         carried = {name: batch[name] for name in ("doc_id", "held_out")}
