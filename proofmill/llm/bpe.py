@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from proofmill.llm.batches import bounds_of, lists, pack, share, slices, text_column, text_of, unpack
+from proofmill.llm.batches import bounds_of, lists, pack, share, slices, text_column, text_of, unpack, with_fields
 from proofmill.llm.merges import MergeTable
 from proofmill.llm.vocabulary import BYTE_NAMES, ENCODING_SLICE_BYTES, LATIN_LETTERS, WordMemo
 
@@ -54,7 +54,11 @@ def _byte_pairs(tokens: Iterable[bytes]) -> np.ndarray:
 def _pattern_cuts() -> np.ndarray:
     """A table of the ASCII pairs between which the pattern cuts whatever surrounds them."""
     alphanumerics, marks = string.ascii_letters + string.digits, string.punctuation
-    sides = ((alphanumerics, marks), (alphanumerics + marks, string.whitespace), (marks.replace("'", ""), alphanumerics))
+    sides = (
+        (alphanumerics, marks),
+        (alphanumerics + marks, string.whitespace),
+        (marks.replace("'", ""), alphanumerics),
+    )
     table = np.zeros((256, 256), bool)
     for before, after in sides:
         table[np.ix_(list(before.encode()), list(after.encode()))] = True
@@ -157,6 +161,18 @@ def encode(docs: DataFrame, vocabulary: ByteBpe, text: str = "text", output: str
     return docs.withColumn(output, text_column(encode_texts, "array<int>", text_of(text), ENCODING_SLICE_BYTES))
 
 
+def round_trip(docs: DataFrame, vocabulary: ByteBpe, text: str = "text") -> DataFrame:
+    """Add `token_ids` as `encode` does, and what they are `decoded` to. One Python worker per task does both."""
+    shared = share(docs.sparkSession, vocabulary)
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        encoded = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([lists(*encoded), shared.value.decode(*encoded)], ["token_ids", "decoded"])
+
+    returns = "token_ids array<int>, decoded string"
+    return with_fields(docs, text_column(encode_and_decode, returns, text_of(text), ENCODING_SLICE_BYTES))
+
+
 def decode(rows: DataFrame, vocabulary: ByteBpe, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
     """Add the text of every id list, special tokens included.
 

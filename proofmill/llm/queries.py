@@ -66,8 +66,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, and hashes of its ids and of the text that they decode to."""
     vocabulary = bpe.ByteBpe(tokenizer_file(BYTE_TOKENIZER))
-    decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), vocabulary), vocabulary)
-    return decoded.select(
+    return bpe.round_trip(read_table(spark, folder, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -91,14 +91,16 @@ def test_each_tokenizer_refuses_the_others_file():
             kind(path)
 
 
-def test_odd_rows_survive_the_round_trip_with_their_other_columns(spark, vocabulary):
+@pytest.mark.parametrize("in_one_pass", [False, True])
+def test_odd_rows_survive_the_round_trip_with_their_other_columns(spark, vocabulary, in_one_pass):
+    def run(docs):
+        return bpe.round_trip(docs, vocabulary) if in_one_pass else bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+
     ids, batch = with_odd_rows(["first text", "very long " * 500_000])
-    decoded = bpe.decode(bpe.encode(documents(spark, batch, ids, token_ids=batch), vocabulary), vocabulary)
-    expected = [
-        dict.fromkeys(CLASHING_NAMES, "kept") | dict(doc_id=id_, decoded=text or "") for id_, text in zip(ids, batch)
-    ]
-    assert_same_rows(rows_of(decoded.drop("text", "token_ids")), expected)
-    assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
+    others = dict.fromkeys(CLASHING_NAMES, "kept")
+    expected = [others | dict(doc_id=id_, decoded=text or "") for id_, text in zip(ids, batch)]
+    assert_same_rows(rows_of(run(documents(spark, batch, ids, token_ids=batch)).drop("text", "token_ids")), expected)
+    assert run(documents(spark, [])).collect() == []
 
 
 def test_cut_characters_and_unknown_ids_decode_as_in_the_library(spark, vocabulary):
