@@ -19,6 +19,7 @@ PADDING = -1
 
 _LOGIT_LIMIT = 40
 _CACHED_ROWS = 480
+_OUTPUT_ROWS = 240
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ class Architecture:
 class _Layers:
     """Attention and the feed-forward layer on a few windows. `states` has one row per predicting position."""
 
-    def __init__(self, network: "Network", inputs: np.ndarray):
+    def __init__(self, network: "Network", inputs: np.ndarray, out: np.ndarray | None = None):
         shape, weights = network.shape, network.weights
         self._network, self._inputs = network, inputs
         self._keys = weights.embedding.take(inputs, axis=0)
@@ -99,12 +100,14 @@ class _Layers:
         self._queries = (self._own @ weights.query_key).reshape(-1, shape.stride, shape.width)
         self._attention = _bounded_exp(self._queries @ self._keys.transpose(0, 2, 1))
         self._attention *= network.causal_mask
-        self._attention /= np.einsum("bqk->bq", self._attention)[..., None]
+        by_query = self._attention.reshape(-1, shape.context)
+        by_query /= by_query @ network.summing
         self._attended = (self._attention @ self._keys).reshape(-1, shape.width)
-        self._mixed = self._attended @ weights.value + self._own
+        self._mixed = self._attended @ weights.value
+        self._mixed += self._own
         self._hidden = self._mixed @ weights.expand
         self._hidden.clip(0, np.inf, out=self._hidden)
-        self.states = self._hidden @ weights.contract + self._mixed
+        self.states = np.add(self._hidden @ weights.contract, self._mixed, out=out)
 
     def backward(self, d_states: np.ndarray, into: SimpleNamespace) -> None:
         shape, weights, distances = self._network.shape, self._network.weights, self._network.distances
@@ -154,22 +157,41 @@ class Network:
     def __init__(self, shape: Architecture, parameters: np.ndarray):
         self.shape, self.weights, self._parameters = shape, shape.views(parameters), parameters
         self.distances = np.arange(shape.context - shape.stride, shape.context)[:, None] - np.arange(shape.context)
+        # A product with ones gives every entry its row's sum, far faster than reducing and broadcasting short rows.
+        self.summing = np.ones((shape.context, shape.context), parameters.dtype)
         self.causal_mask = np.exp(self.weights.distance_bias[self.distances]) * (self.distances >= 0)
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """One entry per predicted symbol, in order. Each matrix product is small enough to stay in the CPU's cache."""
-        weights, step = self.weights, max(_CACHED_ROWS // self.shape.stride, 1)
-        inputs = (windows[first : first + step, :-1] for first in range(0, len(windows), step))
-        states = np.concatenate([_Layers(self, few).states for few in inputs])
+        stride, step = self.shape.stride, max(_CACHED_ROWS // self.shape.stride, 1)
+        states = np.empty((len(windows) * stride, self.shape.width), self._parameters.dtype)
+        for first in range(0, len(windows), step):
+            _Layers(self, windows[first : first + step, :-1], out=states[first * stride : (first + step) * stride])
         logs = np.zeros(len(states))
         for number, rows, members in self._by_class(windows):
-            own, classes = states.take(rows, axis=0), np.full(len(rows), number)
-            logs[rows] = (
-                _Softmax(weights.class_weights, weights.class_bias, own, classes).log_probabilities
-                + _Softmax(weights.member_weights[number], weights.member_bias[number], own, members).log_probabilities
-            )
+            logs[rows] = self._within_class(number, states.take(rows, axis=0), members)
         return logs[windows[:, -self.shape.stride :].ravel() != PADDING]
 
+    def _within_class(self, number: int, states: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """Both softmaxes in one product. Overflow is rare, so it is noticed afterwards rather than guarded against."""
+        weights, classes = self.weights, self.shape.classes
+        stacked = np.concatenate((weights.class_weights, weights.member_weights[number])).T.copy()
+        priors = np.zeros((2, stacked.shape[1]), stacked.dtype)
+        priors[0, :classes], priors[1, classes:] = np.exp(weights.class_bias), np.exp(weights.member_bias[number])
+        chosen, totals = np.empty(len(states), stacked.dtype), np.empty((2, len(states)), stacked.dtype)
+        cells = np.arange(len(states)) % _OUTPUT_ROWS * stacked.shape[1] + classes + members
+        with np.errstate(all="ignore"):
+            for part in (slice(first, first + _OUTPUT_ROWS) for first in range(0, len(states), _OUTPUT_ROWS)):
+                logits = states[part] @ stacked
+                chosen[part] = logits[:, number] + logits.take(cells[part])
+                totals[:, part] = priors @ np.exp(logits, out=logits).T
+            logs = chosen - np.log(totals).sum(axis=0)
+        if np.isfinite(logs).all():
+            return logs + weights.class_bias[number] + weights.member_bias[number][members]
+        of_class = _Softmax(weights.class_weights, weights.class_bias, states, np.full(len(states), number))
+        of_member = _Softmax(weights.member_weights[number], weights.member_bias[number], states, members)
+        return of_class.log_probabilities + of_member.log_probabilities
+
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability, laid out like the parameters."""
         weights, layers, flat = self.weights, _Layers(self, windows[:, :-1]), np.zeros_like(self._parameters)
@@ -187,14 +209,14 @@ class Network:
         return flat / len(classes)
 
     def _by_class(self, windows: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """A class, a bounded number of the positions that predict it, and the members that they predict."""
+        """A class, the positions that predict it, and the members that they predict."""
         targets = windows[:, -self.shape.stride :].ravel()
         order = np.argsort(targets, kind="stable")
         classes, members = np.divmod(targets[order].astype(np.int64), self.shape.class_size)
         bounds = np.searchsorted(classes, range(self.shape.classes + 1)).tolist()
         for number, (start, end) in enumerate(pairwise(bounds)):
-            for part in (slice(first, min(first + _CACHED_ROWS, end)) for first in range(start, end, _CACHED_ROWS)):
-                yield number, order[part], members[part]
+            if start < end:
+                yield number, order[start:end], members[start:end]
 
 
 def descend(shape: Architecture, parameters: np.ndarray, batches: np.ndarray, rates: np.ndarray) -> np.ndarray:

@@ -74,6 +74,10 @@ def test_predictions_are_distributions_that_see_only_the_past(parameters):
     assert log_probabilities(parameters, [3, 2, 4, 1])[-1] != pytest.approx(alone[-1])
 
 
+def test_extreme_weights_still_give_finite_scores(parameters):
+    assert np.isfinite(log_probabilities(np.float32(8 * parameters), [3, 1, 4, 1, 5, 9, 2, 6])).all()
+
+
 def test_the_gradient_equals_finite_differences(parameters):
     windows = TINY.windows(np.array([3, 1, 4, 1, 5, 9, 2, 6, 11, 8]), np.array([0, 8, 10]), start=0)
     steps = 1e-6 * np.eye(len(parameters))
