@@ -6,7 +6,7 @@ the number of symbols, which is what makes scoring a whole corpus on CPUs afford
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from types import SimpleNamespace
@@ -219,7 +219,7 @@ class Network:
                 yield number, order[start:end], members[start:end]
 
 
-def descend(shape: Architecture, parameters: np.ndarray, batches: np.ndarray, rates: np.ndarray) -> np.ndarray:
+def descend(shape: Architecture, parameters: np.ndarray, batches: Iterable[np.ndarray], rates: np.ndarray) -> np.ndarray:
     """The parameters after one step of Adam on each batch of windows, at the given learning rates."""
     parameters = parameters.copy()
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)

@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proofmill.llm.attention import Architecture, Network, descend
-from proofmill.llm.batches import deal, enumerate_runs, map_slices, pack, share, text_of, text_slices, unpack
+from proofmill.llm.attention import PADDING, Architecture, Network, descend
+from proofmill.llm.batches import enumerate_runs, map_slices, pack, share, text_of, text_slices, unpack, whole_groups
 from proofmill.llm.bpe import ByteBpe
 from proofmill.llm.unigrams import FREQUENT_WORDS, PARTIAL_SUMS, Unigrams, folded_words
 from proofmill.llm.vocabulary import ENCODING_SLICE_BYTES
@@ -25,6 +25,8 @@ from proofmill.operators.distribution import spread
 from proofmill.scratch import materialize, materialize_alone
 
 _SCORED_WINDOWS = 1024
+_PASSAGE_WINDOWS = 16
+_SHARDS_PER_TASK = 256
 _AVERAGED_AT_ONCE = 32
 
 
@@ -32,11 +34,11 @@ _AVERAGED_AT_ONCE = 32
 class Training:
     """How the network learns.
 
-    Descent uses the `share` of all training windows, drawn evenly from every part of every text, but at least one
-    shard of `rounds` x `steps` x `batch` windows. A smaller corpus is gone through at most `max_epochs` times.
+    Descent uses every training window, unless a smaller `share` is asked for. A shard holds about `rounds` x `steps` x
+    `batch` windows and takes as many steps as they need. A smaller corpus is gone through at most `max_epochs` times.
     """
 
-    share: float = 1 / 32
+    share: float = 1
     rounds: int = 3
     steps: int = 120
     batch: int = 96
@@ -96,10 +98,10 @@ def score_texts(
     def learn_and_score() -> DataFrame:
         unigrams = Unigrams.count(texts.where("NOT held_out"), frequent_words)
         encoded = materialize(_encode(texts, vocabulary, unigrams), "subwords")
-        learned = encoded.where("NOT held_out").select(F.xxhash64("doc_id").alias("seed"), "ids")
+        learned = encoded.where("NOT held_out").select(F.xxhash64("doc_id").alias("seed"), "n_subwords", "ids")
         counts = _count_subwords(learned, vocabulary.size + 1)
         symbols = _Symbols(counts, shape)
-        scored = _score(encoded, symbols, _train(learned, symbols, int(counts.sum()), shape, training))
+        scored = _score(encoded, symbols, _train(learned, symbols, shape, training))
         return scored.join(unigrams.scores(encoded, "serial"), "serial").drop("serial")
 
     return materialize_alone(docs.sparkSession, learn_and_score, "scores")
@@ -148,58 +150,91 @@ def _count_subwords(learned: DataFrame, size: int) -> np.ndarray:
     return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), size)
 
 
-def _train(learned: DataFrame, symbols: _Symbols, tokens: int, shape: Architecture, training: Training) -> np.ndarray:
+def _train(learned: DataFrame, symbols: _Symbols, shape: Architecture, training: Training) -> np.ndarray:
     parameters = shape.initial_parameters(symbols.frequencies, training.seed)
-    if not tokens:
+    (all_windows,) = learned.agg(F.sum(F.ceil(F.col("n_subwords") / shape.stride))).first()
+    if not all_windows:
         return parameters
-    all_windows, shard_windows = tokens / shape.stride, training.rounds * training.steps * training.batch
-    shards = max(1, round(all_windows * training.share / shard_windows))
-    drawn = materialize(_draw_windows(learned, symbols, shape, shards, shards * shard_windows / all_windows), "windows")
-    for number in range(training.rounds):
-        parameters = _average(_descend_on_shards(drawn, parameters, number, shape, training), shards)
+    shard_windows = training.rounds * training.steps * training.batch
+    windows = min(all_windows, max(all_windows * training.share, shard_windows))
+    shards, epochs = math.ceil(windows / shard_windows), min(training.max_epochs, math.ceil(shard_windows / windows))
+    # An epoch goes through `rounds` parts of the passages, and the parts of all epochs are dealt evenly to the rounds.
+    schedule = np.tile(np.arange(training.rounds), epochs).reshape(training.rounds, epochs)
+    for number, parts in enumerate(schedule):
+        visits = np.bincount(parts, minlength=training.rounds)
+        passages = _deal_passages(learned, symbols, shape, shards, visits, windows / all_windows)
+        parameters = _descend_on_shards(passages, shards, parameters, number, shape, training)
     return parameters
 
 
-def _draw_windows(learned: DataFrame, symbols: _Symbols, shape: Architecture, shards: int, chance: float) -> DataFrame:
-    """Draw each window by a hash of its document, place and content, which also deals it to a shard."""
+def _deal_passages(
+    learned: DataFrame, symbols: _Symbols, shape: Architecture, shards: int, visits: np.ndarray, chance: float
+) -> DataFrame:
+    """Cut texts into passages of a few windows, and give each as many rows as its part has `visits`.
+
+    A hash of a passage's document, place and content deals it to one shard and one part.
+    """
 
-    def draw(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, bounds = unpack(batch["ids"], symbols.id_type)
         windows = symbols.windows(ids, bounds)
         text, number = enumerate_runs(-(-np.diff(bounds) // shape.stride))
-        place = batch["seed"].to_numpy()[text] + number + (windows.sum(axis=1, dtype=np.int64) << 32)
+        firsts = np.flatnonzero(number % _PASSAGE_WINDOWS == 0)
+        content = np.add.reduceat(windows.sum(axis=1, dtype=np.int64), firsts)
+        place = batch["seed"].to_numpy()[text[firsts]] + number[firsts] + (content << 32)
         lots = (mix(place.view(np.uint64)) >> 1).astype(np.int64)
-        drawn = lots / 2**63 < chance
-        packed = pack(windows[drawn].ravel(), np.arange(drawn.sum() + 1) * windows.shape[1])
-        return pa.record_batch({"shard": lots[drawn] % shards, "lot": lots[drawn], "window": packed})
-
-    return map_slices(learned, draw, "shard long, lot long, window binary", sized_by="ids")
-
-
-def _descend_on_shards(drawn: DataFrame, start: np.ndarray, number: int, shape: Architecture, training: Training):
-    """One round: every shard descends from the same parameters. The learning rate falls linearly over all rounds."""
-
-    def descend_locally(shard: pa.Table) -> pa.Table:
-        windows = unpack(shard.sort_by("lot")["window"].combine_chunks(), np.int16)[0].reshape(-1, shape.context + 1)
-        steps = min(training.steps, math.ceil(training.max_epochs * len(windows) / training.rounds / training.batch))
-        step = number * steps + np.arange(steps)
-        batches = windows[(step[:, None] * training.batch + np.arange(training.batch)) % len(windows)]
-        reached = descend(shape, start, batches, training.rate * (1 - step / (training.rounds * steps)))
-        return pa.table({"shard": shard["shard"][:1], "models": [1], "total": [reached.tobytes()]})
-
-    return deal(drawn, "shard").groupBy("shard").applyInArrow(descend_locally, "shard long, models long, total binary")
-
-
-def _average(models: DataFrame, shards: int) -> np.ndarray:
-    """Sum the shards' parameters in a tree, so that no process holds more than a few dozen models."""
+        unsigned = (windows.ravel() - PADDING).astype(_id_type(shape.symbols - PADDING))
+        packed = pack(unsigned, np.append(firsts, len(windows)) * windows.shape[1])
+        times = visits[lots // shards % len(visits)] * (lots / 2**63 <= chance)
+        passages = pa.record_batch({"shard": lots % shards, "lot": lots, "windows": packed})
+        return passages.take(np.repeat(np.arange(len(lots)), times))
+
+    return map_slices(learned.select("seed", "ids"), cut, "shard long, lot long, windows binary", sized_by="ids")
+
+
+def _descend_on_shards(
+    passages: DataFrame, shards: int, start: np.ndarray, number: int, shape: Architecture, training: Training
+) -> np.ndarray:
+    """One round: the mean of what the shards reach from `start`. The learning rate falls linearly over all rounds."""
+    spark = passages.sparkSession
+    shared, cores = share(spark, start), spark.sparkContext.defaultParallelism
+    tasks = min(shards, cores * math.ceil(shards / _SHARDS_PER_TASK / cores))
+
+    def descend_locally(shard: pa.RecordBatch) -> np.ndarray:
+        unsigned = unpack(shard["windows"], _id_type(shape.symbols - PADDING))[0].reshape(-1, shape.context + 1)
+        windows = np.random.default_rng([training.seed, number]).permutation(unsigned).astype(np.int32) + PADDING
+        steps = math.ceil(len(windows) / training.batch)
+        rates = training.rate * (1 - (number + np.arange(steps) / steps) / training.rounds)
+        return descend(shape, shared.value, np.array_split(windows, steps), rates)
+
+    def add_up_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A model is larger than its shard, so a task returns only the sum of its models."""
+        models, total = 0, np.zeros(len(shared.value))
+        for batch in whole_groups(batches, "shard"):
+            own, firsts, sizes = np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)
+            for first, size in zip(firsts, sizes):
+                total += descend_locally(batch.slice(first, size))
+            models += len(own)
+        if models:
+            yield pa.record_batch({"task": own[:1] % tasks, "models": [models], "total": [np.float32(total).tobytes()]})
+
+    dealt = passages.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+    ordered = dealt.sortWithinPartitions("shard", "lot", "windows")
+    return _average(ordered.mapInArrow(add_up_shards, "task long, models long, total binary"), tasks, start)
+
+
+def _average(sums: DataFrame, tasks: int, otherwise: np.ndarray) -> np.ndarray:
+    """Add the tasks' sums in a tree, so that no process holds more than a few dozen models."""
 
     def add_up(group: pa.Table) -> pa.Table:
-        totals = unpack(group.sort_by("shard")["total"].combine_chunks(), np.float32)[0].reshape(len(group), -1)
-        parent, count = group["shard"][0].as_py() // _AVERAGED_AT_ONCE, pc.sum(group["models"]).as_py()
-        return pa.table({"shard": [parent], "models": [count], "total": [totals.sum(axis=0).tobytes()]})
-
-    while shards > _AVERAGED_AT_ONCE:
-        models = models.groupBy(F.floor(F.col("shard") / _AVERAGED_AT_ONCE)).applyInArrow(add_up, models.schema)
-        shards = math.ceil(shards / _AVERAGED_AT_ONCE)
-    (root,) = add_up(models.toArrow()).to_pylist()
+        totals = unpack(group.sort_by("task")["total"].combine_chunks(), np.float32)[0].reshape(len(group), -1)
+        parent, count = group["task"][0].as_py() // _AVERAGED_AT_ONCE, pc.sum(group["models"]).as_py()
+        return pa.table({"task": [parent], "models": [count], "total": [totals.sum(axis=0).tobytes()]})
+
+    while tasks > _AVERAGED_AT_ONCE:
+        sums = sums.groupBy(F.floor(F.col("task") / _AVERAGED_AT_ONCE)).applyInArrow(add_up, sums.schema)
+        tasks = math.ceil(tasks / _AVERAGED_AT_ONCE)
+    if not len(last := sums.toArrow()):
+        return otherwise
+    (root,) = add_up(last).to_pylist()
     return np.frombuffer(root["total"], np.float32) / np.float32(root["models"])

@@ -2,6 +2,7 @@
 
 import math
 import random
+import uuid
 import zlib
 from collections import Counter
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from proofmill.llm import queries
+from proofmill.llm import language_model, queries
 from proofmill.llm.attention import PADDING, Architecture, Network
 from proofmill.llm.bpe import ByteBpe
 from proofmill.llm.language_model import Training, score_texts
@@ -120,6 +121,23 @@ def test_averaged_shards_learn_word_order_and_nothing_from_held_out_texts(spark,
     assert others[0]["score"] == pytest.approx(scores[0]["score"], rel=1e-5)
 
 
+@pytest.mark.parametrize(("training", "epochs"), [(Training(steps=3, batch=7), 1), (Training(), 4)])
+def test_descent_sees_every_training_window_equally_often(spark, vocabulary, monkeypatch, tmp_path, training, epochs):
+    def record(shape, parameters, batches, rates):
+        assert len(batches) == len(rates) and min(rates) > 0
+        np.save(tmp_path / uuid.uuid4().hex, np.concatenate(batches))
+        return parameters
+
+    monkeypatch.setattr(language_model, "descend", record)
+    texts = [None, "the", *(" ".join(prose(n, 9 * n + 1, 300)) for n in range(20))]
+    scores = score_texts(documents(spark, texts), vocabulary, F.col("doc_id") != 9, SMALL, training)
+    sizes = [row.n_subwords for row in scores.where("NOT held_out").collect()]
+    seen = np.concatenate([np.load(path) for path in tmp_path.glob("*.npy")])
+    assert len(seen) == epochs * sum(math.ceil(size / SMALL.stride) for size in sizes)
+    assert (seen[:, -SMALL.stride :] != PADDING).sum() == epochs * sum(sizes)
+    assert not (np.unique(seen, axis=0, return_counts=True)[1] % epochs).any()
+
+
 def test_the_query_holds_out_a_seventh(spark, sample):
     rows = [
         (row["doc_id"], row["text"], zlib.crc32(b"%d" % row["doc_id"]) % 7 == 2) for row in table(sample, "documents")
