@@ -7,7 +7,7 @@ the number of symbols, which is what makes scoring a whole corpus on CPUs afford
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -20,6 +20,7 @@ PADDING = -1
 _LOGIT_LIMIT = 40
 _CACHED_ROWS = 480
 _OUTPUT_ROWS = 240
+_CACHED_PARAMETERS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,8 @@ class Architecture:
     stride: int = 16
 
     def __post_init__(self):
-        if not 0 < self.stride <= self.context or self.symbols >= 1 << 15:
-            raise ValueError("the stride must fit the context, and the symbols 15 bits")
+        if not 0 < self.stride <= self.context:
+            raise ValueError("the stride must fit the context")
 
     @property
     def symbols(self) -> int:
@@ -56,6 +57,13 @@ class Architecture:
             "member_bias": (self.classes, self.class_size),
         }
 
+    def with_room_for(self, symbols: int) -> "Architecture":
+        """This architecture with at least so many symbols. It grows to a square grid, the cheapest to evaluate."""
+        if symbols <= self.symbols:
+            return self
+        class_size = math.ceil(math.sqrt(symbols))
+        return replace(self, classes=math.ceil(symbols / class_size), class_size=class_size)
+
     def views(self, flat: np.ndarray) -> SimpleNamespace:
         """Named views of a flat parameter vector."""
         parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self.shapes.values()])[:-1])
@@ -82,7 +90,7 @@ class Architecture:
         sizes, lead = np.diff(bounds), self.context - self.stride + 1
         counts = -(-sizes // self.stride)
         homes = bounds_of(lead + counts * self.stride)
-        padded = np.full(homes[-1] + self.context + 1, PADDING, np.int16)
+        padded = np.full(homes[-1] + self.context + 1, PADDING, np.int32)
         padded[homes[:-1, None] + np.arange(lead)] = start
         padded[np.arange(len(symbols)) + np.repeat(homes[:-1] + lead - bounds[:-1], sizes)] = symbols
         text, number = enumerate_runs(counts)
@@ -223,9 +231,12 @@ def descend(shape: Architecture, parameters: np.ndarray, batches: Iterable[np.nd
     """The parameters after one step of Adam on each batch of windows, at the given learning rates."""
     parameters = parameters.copy()
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    parts = [slice(first, first + _CACHED_PARAMETERS) for first in range(0, len(parameters), _CACHED_PARAMETERS)]
     for step, (windows, rate) in enumerate(zip(batches, rates.tolist()), 1):
         gradient = Network(shape, parameters).gradient(windows)
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient * gradient - square)
-        parameters -= rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-5)
+        corrected_rate = rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        for part in parts:
+            mean[part] += 0.1 * (gradient[part] - mean[part])
+            square[part] += 0.01 * (gradient[part] * gradient[part] - square[part])
+            parameters[part] -= corrected_rate * mean[part] / (np.sqrt(square[part]) + 1e-5)
     return parameters

@@ -27,7 +27,7 @@ from proofmill.scratch import materialize, materialize_alone
 _SCORED_WINDOWS = 1024
 _PASSAGE_WINDOWS = 16
 _SHARDS_PER_TASK = 256
-_AVERAGED_AT_ONCE = 32
+_AVERAGED_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -48,13 +48,13 @@ class Training:
 
 
 class _Symbols:
-    """The network's symbols: the most frequent subwords, and one symbol that the others share by their counts."""
+    """The network's symbols: one for each subword seen in training. Unseen ones without room share the last."""
 
     def __init__(self, counts: np.ndarray, shape: Architecture):
         self._shape, self.id_type = shape, _id_type(len(counts))
         smoothed = counts + 1 / len(counts) ** 0.5
         ranks = np.argsort(np.argsort(-counts, kind="stable"))
-        self._of_id = np.minimum(ranks, shape.symbols - 1).astype(np.int16)
+        self._of_id = np.minimum(ranks, shape.symbols - 1).astype(np.int32)
         totals = np.bincount(self._of_id, smoothed, shape.symbols)
         self.frequencies = totals / totals.sum()
         self._log_shares = np.log(smoothed / totals[self._of_id])
@@ -90,7 +90,8 @@ def score_texts(
     `n_tokens`, `n_known`, `train_tokens` and `base_score`.
 
     A null or empty text is the end token alone. Repeated rows and ids each count and each get a row. With nothing to
-    learn from, all subwords are equally likely. Other columns are ignored.
+    learn from, all subwords are equally likely. Other columns are ignored. The network's `shape` grows until every
+    subword of the training rows has a symbol of its own.
     """
     held_out = ~F.coalesce(learn_from, F.lit(False))
     texts = docs.select("doc_id", held_out.alias("held_out"), text_of("text").alias("text"))
@@ -100,8 +101,9 @@ def score_texts(
         encoded = materialize(_encode(texts, vocabulary, unigrams), "subwords")
         learned = encoded.where("NOT held_out").select(F.xxhash64("doc_id").alias("seed"), "n_subwords", "ids")
         counts = _count_subwords(learned, vocabulary.size + 1)
-        symbols = _Symbols(counts, shape)
-        scored = _score(encoded, symbols, _train(learned, symbols, shape, training))
+        fitted = shape.with_room_for(np.count_nonzero(counts) + 1)
+        symbols = _Symbols(counts, fitted)
+        scored = _score(encoded, symbols, _train(learned, symbols, fitted, training))
         return scored.join(unigrams.scores(encoded, "serial"), "serial").drop("serial")
 
     return materialize_alone(docs.sparkSession, learn_and_score, "scores")
@@ -224,7 +226,7 @@ def _descend_on_shards(
 
 
 def _average(sums: DataFrame, tasks: int, otherwise: np.ndarray) -> np.ndarray:
-    """Add the tasks' sums in a tree, so that no process holds more than a few dozen models."""
+    """Add the tasks' sums in a tree, so that no process holds more than a few models."""
 
     def add_up(group: pa.Table) -> pa.Table:
         totals = unpack(group.sort_by("task")["total"].combine_chunks(), np.float32)[0].reshape(len(group), -1)

@@ -138,6 +138,22 @@ def test_descent_sees_every_training_window_equally_often(spark, vocabulary, mon
     assert not (np.unique(seen, axis=0, return_counts=True)[1] % epochs).any()
 
 
+def test_the_order_of_the_rarest_subwords_counts(spark, vocabulary):
+    common = "the of and to in is you that it he was for on are as with his they at be this have from or one"
+    texts = ["the cat dog of", "the dog cat of", *[common] * 60, *["the cat dog of"] * 30]
+    scores = score_texts(documents(spark, texts), vocabulary, F.col("doc_id") > 1, TINY, Training(batch=16))
+    as_learned, swapped = map(by_key(scores, "doc_id", "score").get, (0, 1))
+    assert as_learned > swapped + 1
+
+
+def test_a_network_can_tell_all_subwords_of_the_vocabulary_apart(vocabulary):
+    shape, text = TINY.with_room_for(vocabulary.size + 1), np.array([1, 40_000, vocabulary.size])
+    frequencies = np.random.default_rng(0).dirichlet(np.ones(shape.symbols))
+    network = Network(shape, shape.initial_parameters(frequencies, 0))
+    logs = network.log_probabilities(shape.windows(text, np.array([0, 3]), start=0))
+    assert logs == pytest.approx(np.log(frequencies[text]), rel=1e-5)
+
+
 def test_the_query_holds_out_a_seventh(spark, sample):
     rows = [
         (row["doc_id"], row["text"], zlib.crc32(b"%d" % row["doc_id"]) % 7 == 2) for row in table(sample, "documents")
