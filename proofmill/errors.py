@@ -6,4 +6,12 @@ class DataQualityError(ValueError):
 
 
 class MissingDecoderError(RuntimeError):
-    """A sound image cannot be read because no decoder for its format is installed."""
+    """A sound image cannot be read because no decoder for its format or size is installed."""
+
+
+class ThrottledError(OSError):
+    """A host asks for a request to be sent again later, after `retry_after` seconds if it says how many."""
+
+    def __init__(self, message: str = "the host is throttling", retry_after: float = 0):
+        super().__init__(message)
+        self.retry_after = retry_after

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NO_STRINGS = "CAST(array() AS ARRAY<STRING>)"
+MAX_BIGINT = 2**63 - 1
 
 
 def exprs(*expressions: str) -> list[Column]:

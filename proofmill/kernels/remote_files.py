@@ -1,81 +1,133 @@
-"""Reading named files, and byte ranges of them, from inside a task.
+"""Listing, reading and writing named files, and reading byte ranges of them, from inside a task.
 
 Only a file that does not exist gives null. Any other storage error fails the task, so that Spark
 retries it and an outage is never recorded as missing data.
 """
 
 import hashlib
+import os
+import sys
 import urllib.request
+import uuid
+from collections.abc import Callable, Iterator
 from http import HTTPStatus
-from itertools import groupby
-from operator import itemgetter
 from urllib.error import HTTPError
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 
-_WEB = ("http://", "https://")
-_TIMEOUT_SECONDS = 60
+from proofmill.errors import ThrottledError
+
+RangeReader = Callable[[str, int, int, float], bytes | None]
+"""From a file's name, an offset, a length and a timeout in seconds to the bytes that the file holds there.
+
+They are fewer if the file ends sooner, and None if it is absent. A host that asks for patience raises ThrottledError.
+"""
+
+WEB = ("http://", "https://")
+TIMEOUT_SECONDS = 60.0
+
+_SCHEMES = ("file", "s3", "s3a", "gs", "hdfs", "viewfs")
 _CHUNK_BYTES = 1 << 22
 
 
-def _resolve(uri: str):
-    """The Arrow file system and path for a qualified path in Spark's spelling, which is not percent-encoded."""
-    from pyarrow.fs import FileSystem
+def is_reachable(uri: str) -> bool:
+    """Whether tasks can open a qualified path without Spark's own readers."""
+    return urlsplit(uri).scheme in _SCHEMES
 
-    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
 
+def resolve(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path for a path in Spark's spelling, which is not percent-encoded."""
+    uri = uri.replace("s3a://", "s3://", 1) if urlsplit(uri).scheme else f"file:{os.path.abspath(uri)}"
+    filesystem, path = FileSystem.from_uri(quote(uri, safe="/:@"))
+    return filesystem, path.rstrip("/")
 
-def _get(url: str, limit: int, offset: int | None = None) -> bytes | None:
+
+def _get(url: str, limit: int, offset: int | None = None, timeout: float = TIMEOUT_SECONDS) -> bytes | None:
     headers = {} if offset is None else {"Range": f"bytes={offset}-{offset + limit - 1}"}
     try:
-        with urllib.request.urlopen(urllib.request.Request(url, headers=headers), timeout=_TIMEOUT_SECONDS) as reply:
-            if headers and reply.status != HTTPStatus.PARTIAL_CONTENT:
+        with urllib.request.urlopen(urllib.request.Request(url, headers=headers), timeout=timeout) as reply:
+            if not headers:
+                return reply.read(limit)
+            if reply.status != HTTPStatus.PARTIAL_CONTENT:
                 raise OSError(f"{url} ignored a range request")
-            return reply.read(limit)
+            # Only a read to the end notices a connection that broke early.
+            return reply.read()[:limit]
     except HTTPError as error:
         if error.code == HTTPStatus.REQUESTED_RANGE_NOT_SATISFIABLE:
             return b""
         if error.code in (HTTPStatus.NOT_FOUND, HTTPStatus.GONE):
             return None
+        if error.code in (HTTPStatus.TOO_MANY_REQUESTS, HTTPStatus.SERVICE_UNAVAILABLE):
+            asked = error.headers.get("Retry-After", "")
+            raise ThrottledError(f"{url} answered {error.code}", int(asked) if asked.isdecimal() else 0) from error
         raise
 
 
+def range_reader(root: str) -> RangeReader:
+    """The reader for files under a folder or a web address. A name that leads out of it counts as absent."""
+    resolved = []
+
+    def read(name: str, offset: int, length: int, timeout: float) -> bytes | None:
+        if name.startswith("/") or ".." in name.split("/") or "\0" in name:
+            return None
+        if root.startswith(WEB):
+            return _get(f"{root.rstrip('/')}/{quote(name)}", length, offset, timeout)
+        filesystem, folder = resolved[:] = resolved or resolve(root)
+        if not (info := filesystem.get_file_info(f"{folder}/{name}")).is_file:
+            return None
+        with filesystem.open_input_file(info.path) as stream:
+            return stream.read_at(min(length, info.size - offset), offset) if offset < info.size else b""
+
+    return read
+
+
 def files_exist(names: pa.Array, root: str) -> pa.Array:
     """Whether each name under `root` is a file."""
-    filesystem, folder = _resolve(root)
-    found = filesystem.get_file_info([f"{folder.rstrip('/')}/{name}" for name in names.to_pylist()])
+    filesystem, folder = resolve(root)
+    found = filesystem.get_file_info([f"{folder}/{name}" for name in names.to_pylist()])
     return pa.array([info.is_file for info in found], pa.bool_())
 
 
-def read_ranges(ranges: pa.StructArray, root: str) -> pa.Array:
-    """The bytes of each (name, offset, length) under `root`, or fewer if it passes the file's end.
-
-    A null length reads the whole file. Neighbouring ranges of one file share one open stream.
-    """
-    if root.startswith(_WEB):
-        pieces = (
-            part["name"] and _get(f"{root.rstrip('/')}/{quote(part['name'])}", part["length"], part["offset"])
-            for part in ranges.to_pylist()
-        )
-        return pa.array(pieces, pa.binary())
-    filesystem, folder = _resolve(root)
-    pieces = []
-    for name, parts in groupby(ranges.to_pylist(), itemgetter("name")):
-        info = filesystem.get_file_info(f"{folder.rstrip('/')}/{name}") if name else None
-        if info is None or not info.is_file:
-            pieces.extend(None for _ in parts)
-            continue
-        with filesystem.open_input_file(info.path) as stream:
-            for part in parts:
-                offset, length = part["offset"], part["length"] or info.size
-                pieces.append(stream.read_at(length, offset) if offset + length <= info.size else b"")
-    return pa.array(pieces, pa.binary())
+def read_files(names: pa.Array, root: str) -> pa.Array:
+    """The bytes of each named file under `root`."""
+    read = range_reader(root)
+    return pa.array((read(name, 0, sys.maxsize, TIMEOUT_SECONDS) for name in names.to_pylist()), pa.binary())
+
+
+def list_folders(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """The `name`, relative to `root`, of what lies directly in each named folder, and whether it `is_folder`."""
+    filesystem, folder = resolve(root)
+    for batch in batches:
+        for name in batch["name"].to_pylist():
+            found = filesystem.get_file_info(FileSelector(f"{folder}/{name}".rstrip("/")))
+            names = pa.array([info.path[len(folder) + 1 :] for info in found], pa.string())
+            is_folder = pa.array([info.type == FileType.Directory for info in found], pa.bool_())
+            yield pa.record_batch({"name": names, "is_folder": is_folder})
+
+
+def write_whole(filesystem: FileSystem, path: str, content: bytes | pa.Buffer) -> None:
+    """Create a file so that readers see all of it or none of it, even if two attempts of a task run at once."""
+    folder = path.rpartition("/")[0]
+    filesystem.create_dir(folder)
+    with filesystem.open_output_stream(unfinished := f"{folder}/.{uuid.uuid4().hex}", compression=None) as stream:
+        stream.write(content)
+    filesystem.move(unfinished, path)
+
+
+def write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Store each row's `content` under its `name` in `root`, and pass its other columns on."""
+    filesystem, folder = resolve(root)
+    for batch in batches:
+        for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+            write_whole(filesystem, f"{folder}/{name}", content.as_buffer())
+        yield batch.drop_columns("content")
 
 
 def download(uris: pa.Array, max_bytes: int) -> pa.Array:
     """What each HTTP(S) address serves, read to one byte past `max_bytes` so that excess shows."""
-    replies = (_get(uri, max_bytes + 1) if uri.lower().startswith(_WEB) else None for uri in uris.to_pylist())
+    replies = (_get(uri, max_bytes + 1) if uri.lower().startswith(WEB) else None for uri in uris.to_pylist())
     return pa.array(replies, pa.binary())
 
 
@@ -83,7 +135,7 @@ def digest_files(uris: pa.Array) -> pa.StructArray:
     """The size and SHA-256 of each file, read in chunks."""
     results = []
     for uri in uris.to_pylist():
-        filesystem, path = _resolve(uri)
+        filesystem, path = resolve(uri)
         digest, size = hashlib.sha256(), 0
         with filesystem.open_input_stream(path, compression=None) as stream:
             while chunk := stream.read(_CHUNK_BYTES):

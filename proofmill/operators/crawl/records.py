@@ -1,13 +1,13 @@
 """Reading archive records by byte range and verifying them against their index rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from proofmill.functions.arrow import kernel_column
-from proofmill.functions.sql import exprs, first_match, let
-from proofmill.functions.text import escapes_root
+from proofmill.functions.sql import exprs, first_match
 from proofmill.kernels import archives, remote_files
 from proofmill.operators.crawl.captures import RANGE, first_row_per, usable_captures
-from proofmill.operators.distribution import lookup, shuffle_partitions, spread, tile_of
+from proofmill.operators.crawl.fetching import cut_pieces
+from proofmill.operators.distribution import lookup, spread, tile_of
 from proofmill.sources.filesystem import SharedPath
 from proofmill.sources.objects import in_bucket, never_broadcast
 
@@ -35,27 +35,13 @@ def cut_ranges(ranges: DataFrame, objects: DataFrame, bucket: str = ARCHIVE_BUCK
         .agg(*exprs(f"collect_list(struct({', '.join(ranges.columns)})) AS wanted"))
     )
     files = in_bucket(objects, bucket).selectExpr("object_key AS warc_filename", "content")
-    piece = (
-        "CASE WHEN part.warc_offset <= length(file) - part.warc_length "
-        "THEN substring(file, int(part.warc_offset) + 1, int(part.warc_length)) WHEN file IS NOT NULL THEN X'' END"
-    )
-    pieces = let("file", "content", f"transform(wanted, part -> struct(part, {piece}))")
     with_files = lookup(batches, never_broadcast(files), "warc_filename")
-    cut = with_files.selectExpr(f"inline({pieces}) AS (part, record_bytes)")
-    return spread(cut.select("part.*", "record_bytes"), *RANGE)
-
+    return spread(with_files.selectExpr(f"inline({cut_pieces('0')})").select("part.*", "record_bytes"), *RANGE)
 
-def fetch_ranges(ranges: DataFrame, root: str) -> DataFrame:
-    """Add `record_bytes` by reading only those bytes from archives under a folder or web address.
 
-    Tasks get equal runs of neighbouring ranges, however unevenly the ranges fall on the files.
-    """
-    root = root if root.startswith(("http://", "https://")) else SharedPath(ranges.sparkSession, root).uri
-    name = f"if({escapes_root('warc_filename')}, NULL, warc_filename)"
-    request = f"struct({name} AS name, warc_offset AS offset, warc_length AS length)"
-    ordered = ranges.repartitionByRange(shuffle_partitions(ranges), *RANGE).sortWithinPartitions(*RANGE)
-    record_bytes = kernel_column(remote_files.read_ranges, "binary", request, inflates=True, root=root)
-    return ordered.withColumn("record_bytes", record_bytes)
+def archive_reader(spark: SparkSession, root: str) -> remote_files.RangeReader:
+    """The range reader for archives under a folder or a web address."""
+    return remote_files.range_reader(root if root.startswith(remote_files.WEB) else SharedPath(spark, root).uri)
 
 
 def verify_records(ranges: DataFrame, max_html_bytes: int = MAX_HTML_BYTES) -> DataFrame:

@@ -38,7 +38,8 @@ def claim_store(objects: DataFrame, bucket: str = TRUSTED_BUCKET, only: DataFram
     could_be_json = (
         r"string(substring(content, 1, 1)) IN ('{', ' ', '\t', '\r', '\n') AND is_valid_utf8(string(content))"
     )
-    return in_bucket(objects, bucket, only).selectExpr("*", f"if({could_be_json}, string(content), NULL) AS annotation")
+    stored = in_bucket(objects, bucket, only, usual={"is_photo": NAMED_AS_PHOTO})
+    return stored.selectExpr("*", f"if({could_be_json}, string(content), NULL) AS annotation")
 
 
 def measure_store(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from proofmill.functions.sql import exprs
 from proofmill.operators.crawl import blocks, captures, records
 from proofmill.operators.crawl.blocks import BlockSettings
+from proofmill.operators.crawl.fetching import FetchSettings, fetch_ranges
 from proofmill.operators.distribution import lookup
 from proofmill.operators.quality import key_counts, require_empty
 from proofmill.plans.web_dedup import THIRD_PARTY, DedupOptions, write_deduplicated
@@ -26,6 +27,7 @@ class CrawlOptions:
     blocks: BlockSettings = BlockSettings()
     max_html_bytes: int = records.MAX_HTML_BYTES
     strict: bool = False
+    fetching: FetchSettings = FetchSettings()
 
 
 def _read_pages(ranges: DataFrame, archives: Source, options: CrawlOptions) -> DataFrame:
@@ -33,7 +35,7 @@ def _read_pages(ranges: DataFrame, archives: Source, options: CrawlOptions) -> D
     if is_object_table(archives):
         fetched = records.cut_ranges(ranges, read_table(ranges.sparkSession, archives, STORED_OBJECTS))
     else:
-        fetched = records.fetch_ranges(ranges, archives)
+        fetched = fetch_ranges(ranges, records.archive_reader(ranges.sparkSession, archives), options.fetching)
     verified = records.verify_records(fetched, options.max_html_bytes)
     return materialize(blocks.split_pages(verified, options.blocks), "pages")
 

@@ -3,19 +3,25 @@
 The store is either such a table already, or a folder with one subfolder per bucket.
 """
 
+import hashlib
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from proofmill.functions.arrow import kernel_column
 from proofmill.functions.sql import quoted
 from proofmill.functions.text import blank, escapes_root
-from proofmill.kernels.remote_files import files_exist, read_ranges
+from proofmill.kernels import remote_files
 from proofmill.operators.distribution import shuffle_partitions
-from proofmill.scratch import materialize, materialize_measured
+from proofmill.operators.quality import stack
+from proofmill.operators.sieve import BROADCAST_KEY_BYTES, join_at_scan
+from proofmill.scratch import materialize, materialize_measured, scratch_path
 from proofmill.sources.files import Source, format_of, read_table
 from proofmill.sources.filesystem import SharedPath
 from proofmill.sources.tables import STORED_OBJECTS
 
-BROADCAST_KEY_BYTES = 64 << 20
+HASH_AND_SIZE = ("sha2(content, 256) AS sha256", "bigint(length(content)) AS byte_size")
 
 
 def is_object_table(store: Source) -> bool:
@@ -37,10 +43,65 @@ def open_objects(spark: SparkSession, store: Source, wanted: DataFrame) -> DataF
         return locators.repartition(shuffle_partitions(wanted), "bucket", "object_key")
 
     safe = dealt(wanted.select("object_key", "bucket").where(f"NOT ({unsafe} OR contains({name}, char(0)))"))
-    present = materialize(safe.distinct().where(kernel_column(files_exist, "boolean", name, root=root)), "locators")
-    whole_file = f"struct({name} AS name, 0 AS offset, int(NULL) AS length)"
-    content = kernel_column(read_ranges, "binary", whole_file, inflates=True, deferrable=True, root=root)
-    return dealt(present).withColumn("content", content)
+    exists = kernel_column(remote_files.files_exist, "boolean", name, root=root)
+    content = kernel_column(remote_files.read_files, "binary", name, inflates=True, deferrable=True, root=root)
+    return dealt(materialize(safe.distinct().where(exists), "locators")).withColumn("content", content)
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative `name` of every file under a folder, empty and hidden ones too. Tasks list it level by level."""
+    lister = partial(remote_files.list_folders, root=SharedPath(spark, folder).uri)
+    pending, remaining, levels = spark.sql("SELECT '' AS name"), 1, []
+    while remaining:
+        dealt = pending.repartition(min(remaining, shuffle_partitions(pending)))
+        entries = dealt.mapInArrow(lister, "name string, is_folder boolean")
+        entries, remaining = materialize_measured(entries, "listing", "count_if(is_folder)")
+        pending = entries.where("is_folder").select("name")
+        levels.append(entries.where("NOT is_folder").select("name"))
+    return stack(*levels)
+
+
+def hash_store(spark: SparkSession, store: Source) -> DataFrame:
+    """The `bucket`, `object_key`, `sha256` and `byte_size` of every object. No file bytes are shuffled."""
+    if is_object_table(store):
+        return read_table(spark, store, STORED_OBJECTS).selectExpr("bucket", "object_key", *HASH_AND_SIZE)
+    return hash_folder(spark, store)
+
+
+def hash_folder(spark: SparkSession, store: str) -> DataFrame:
+    """The same for the files of any folder, each streamed. Those outside any subfolder are in the bucket ''."""
+    names, uri = list_folder(spark, store), f"concat({quoted(SharedPath(spark, store).uri)}, '/', name)"
+    digest = kernel_column(remote_files.digest_files, "bytes bigint, sha256 string", uri)
+    return (
+        names.repartition(shuffle_partitions(names), "name")
+        .withColumn("file", digest)
+        .selectExpr(
+            "left(name, instr(name, '/') - 1) AS bucket",
+            "substr(name, instr(name, '/') + 1) AS object_key",
+            "file.sha256",
+            "file.bytes AS byte_size",
+        )
+    )
+
+
+class ExportedBucket:
+    """The objects of one bucket as files in the shared scratch folder, for readers that seek.
+
+    Any text can be a key but not a file name, so each file is named by its key's hash. `names` maps one to the other.
+    """
+
+    def __init__(self, objects: DataFrame, bucket: str, only: DataFrame | None = None):
+        folder = SharedPath(objects.sparkSession, scratch_path(objects.sparkSession, "files"))
+        folder.filesystem.mkdirs(folder.hadoop_path)
+        named = in_bucket(objects, bucket, only).selectExpr("object_key", "sha2(object_key, 256) AS name", "content")
+        written = named.mapInArrow(partial(remote_files.write_files, root=folder.uri), "object_key string, name string")
+        self.folder = folder.uri
+        self.names = materialize(written, "file-names")
+
+    def reader(self) -> remote_files.RangeReader:
+        """Reads byte ranges by object key."""
+        read = remote_files.range_reader(self.folder)
+        return lambda key, *request: read(hashlib.sha256(key.encode()).hexdigest(), *request)
 
 
 def never_broadcast(files: DataFrame) -> DataFrame:
@@ -49,16 +110,18 @@ def never_broadcast(files: DataFrame) -> DataFrame:
 
 
 def in_bucket(
-    objects: DataFrame, bucket: str, only: DataFrame | None = None, broadcast_bytes: int = BROADCAST_KEY_BYTES
+    objects: DataFrame,
+    bucket: str,
+    only: DataFrame | None = None,
+    usual: Mapping[str, str] | None = None,
+    broadcast_bytes: int = BROADCAST_KEY_BYTES,
 ) -> DataFrame:
     """One bucket's `object_key` and `content`, with `sha256` and `byte_size` taken at the scan.
 
     A join that does not use `content` therefore shuffles no file bytes. With `only`, just the objects at
-    its keys are hashed and returned, with its other columns. Keys that measure at most `broadcast_bytes`
-    filter at the scan; more are joined by a shuffle.
+    its keys are hashed and returned, with its other columns. They are chosen by `join_at_scan`.
     """
     objects = objects.where(f"bucket = {quoted(bucket)}").select("object_key", "content")
     if only is not None:
-        keys, size = materialize_measured(only.distinct(), "object-keys", "sum(octet_length(object_key) + 64)")
-        objects = objects.join(keys.hint("broadcast" if size <= broadcast_bytes else "merge"), "object_key")
-    return objects.selectExpr("*", "sha2(content, 256) AS sha256", "bigint(length(content)) AS byte_size")
+        objects = join_at_scan(objects, only.distinct(), "object_key", usual=usual, broadcast_bytes=broadcast_bytes)
+    return objects.selectExpr("*", *HASH_AND_SIZE)
