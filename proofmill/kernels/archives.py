@@ -1,13 +1,17 @@
-"""The first response record in a byte range of a web archive."""
+"""The records of a web archive, and the first response in a byte range of one."""
 
+import base64
 import re
 import zlib
 from collections.abc import Iterator
-from hashlib import blake2b
-from itertools import islice
+from hashlib import blake2b, sha1
+from itertools import chain, islice
+from typing import BinaryIO
 
 import pyarrow as pa
 
+from proofmill.functions.text import WHITE_SPACE
+
 _RECORD_HEADERS = (
     "warc-record-id",
     "warc-date",
@@ -24,7 +28,21 @@ RESPONSE = pa.struct(
         "body": pa.binary(),
     }
 )
+_LISTED_HEADERS = {
+    "warc_type": "warc-type",
+    "warc_record_id": "warc-record-id",
+    "warc_date": "warc-date",
+    "url": "warc-target-uri",
+}
+RECORDS = pa.schema(
+    {"warc_filename": pa.string(), "warc_offset": pa.int64(), "warc_length": pa.int64(), "readable": pa.bool_()}
+    | dict.fromkeys(_LISTED_HEADERS, pa.string())
+    | {"http_status": pa.int32(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "payload": pa.binary()}
+)
+
 _STEP_BYTES = 1 << 20
+_READ_BYTES = 1 << 16
+_STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})(?![^ \r\n])")
 _EMPTY_LINE = re.compile(rb"\n\r?\n")
 
 
@@ -79,5 +97,77 @@ def read_responses(ranges: pa.Array, max_body_bytes: int) -> pa.StructArray:
     return pa.array(map(attempt, ranges.to_pylist()), RESPONSE)
 
 
+class _Members:
+    """The consecutive gzip members of a stream. `position` counts the compressed bytes that are used up."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._pending, self.position = stream, b"", 0
+
+    def inflate_next(self) -> Iterator[bytes]:
+        inflater = zlib.decompressobj(wbits=31)
+        while not inflater.eof:
+            data = self._pending or self._stream.read(_READ_BYTES)
+            piece = inflater.decompress(data, _STEP_BYTES)
+            self._pending = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            self.position += len(data) - len(self._pending)
+            if not (data or piece or inflater.eof):
+                raise ValueError("the member is cut off")
+            yield piece
+
+
+def _hold_headers(held: bytearray, pieces: Iterator[bytes], start: int, opening: bytes) -> bool:
+    """Read on to the empty line after the headers at `start`, unless they lack their opening. True if it was found."""
+    searched = start
+    while opening.startswith(held[start : start + len(opening)]):
+        if _EMPTY_LINE.search(held, searched):
+            return True
+        if (piece := next(pieces, None)) is None:
+            break
+        searched = max(len(held) - 2, start)
+        held += piece
+    return False
+
+
+def _describe(pieces: Iterator[bytes], max_payload_bytes: int) -> dict:
+    """The columns of one member's record. Its body is hashed as it streams by."""
+    if not _hold_headers(held := bytearray(), pieces, 0, b"WARC/"):
+        raise ValueError("the member holds no record")
+    warc, block = _headers(held, 0, len(held))
+    if not warc.get("content-length", "").isdecimal():
+        raise ValueError("the record has no length")
+    end = block + int(warc["content-length"])
+    row = {column: warc[name].strip(WHITE_SPACE) for column, name in _LISTED_HEADERS.items() if name in warc}
+    status = None
+    if row.get("warc_type") == "response":
+        _hold_headers(held, pieces, block, b"HTTP/")
+        status = _STATUS_LINE.match(held, block, min(end, len(held)))
+    body = _headers(held, block, min(end, len(held)))[1] if status else end
+
+    digest, size, payload = sha1(usedforsecurity=False), 0, bytearray() if end - body <= max_payload_bytes else None
+    for piece in chain([held], pieces):
+        digest.update(part := piece[max(body - size, 0) : max(end - size, 0)])
+        size += len(piece)
+        if payload is not None:
+            payload += part
+    if size < end:
+        raise ValueError("the record is shorter than it says")
+    if status:
+        row.update(http_status=int(status[1]), payload_bytes=end - body, payload=payload)
+        row.update(payload_digest=base64.b32encode(digest.digest()).decode())
+    return row
+
+
+def scan_records(stream: BinaryIO, name: str, offset: int, length: int, max_payload_bytes: int = -1) -> Iterator[dict]:
+    """Rows of RECORDS that tile a stream of `length` bytes, which lies at `offset` in the named file."""
+    members, start = _Members(stream), 0
+    while start < length:
+        try:
+            row, end = _describe(members.inflate_next(), max_payload_bytes) | {"readable": True}, members.position
+        except (ValueError, zlib.error):
+            row, end = {"readable": False}, length
+        yield row | {"warc_filename": name, "warc_offset": offset + start, "warc_length": end - start}
+        start = end
+
+
 def blake2b_hex(texts: pa.Array, digest_size: int) -> pa.Array:
     return pa.array((blake2b(t.encode(), digest_size=digest_size).hexdigest() for t in texts.to_pylist()), pa.string())
