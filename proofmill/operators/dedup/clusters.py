@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from proofmill.functions.sql import exprs
 from proofmill.operators.distribution import lookup
 
-_KEEPING_ORDER = "struct(crawled_at IS NULL, -unix_date(crawled_at), -token_count AS brevity, doc_id)"
+KEEPING_ORDER = "struct(crawled_at IS NULL, -unix_date(crawled_at), -token_count AS brevity, doc_id)"
 
 
 def label_members(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def summarize_clusters(labelled: DataFrame) -> DataFrame:
     pre-aggregated; no cluster is gathered in a task.
     """
     clusters = labelled.groupBy("component").agg(
-        *exprs("min(doc_id) AS root_doc_id", "count(*) AS cluster_size", f"min({_KEEPING_ORDER}) AS best")
+        *exprs("min(doc_id) AS root_doc_id", "count(*) AS cluster_size", f"min({KEEPING_ORDER}) AS best")
     )
     return clusters.selectExpr(
         "component",

@@ -1,57 +1,122 @@
-"""Adding documents to a corpus that was clustered before."""
+"""Adding documents to a corpus that was clustered before, at a cost that follows the clusters that they reach."""
 
 from pyspark.sql import DataFrame
 
 from proofmill.functions.sql import exprs, first_match
-from proofmill.operators.dedup import banding
+from proofmill.operators.dedup.clusters import KEEPING_ORDER, label_members
 from proofmill.operators.dedup.corpus import Corpus
-from proofmill.operators.dedup.fingerprints import sketch_documents
-from proofmill.operators.dedup.settings import DedupSettings
+from proofmill.operators.dedup.index import Delivery
 from proofmill.operators.distribution import lookup
+from proofmill.operators.graph import connected_components
 from proofmill.operators.quality import stack
+from proofmill.operators.sieve import join_at_scan
 from proofmill.scratch import materialize
 
-FINGERPRINT_COLUMNS = ("doc_id", "crawled_at", "token_count", "set_key", "shingles", "bands")
-"""What a release stores of each document, so that later ones can be compared with it without its text."""
+_CHANGE = first_match(
+    {
+        "added": "is_new AND is_representative",
+        "duplicate": "is_new",
+        "retained": "is_representative",
+        "superseded": "was_kept",
+    },
+    "already_removed",
+)
 
 
-class GrownCorpus(Corpus):
-    """Stored fingerprints and new documents. Only new texts are read, and only buckets that they reach are paired."""
+class _Frontier(Corpus):
+    """The sets that an index lacks and the stored ones around them. Only the former's buckets can give a new link."""
 
-    def __init__(self, fingerprints: DataFrame, documents: DataFrame, settings: DedupSettings):
-        fresh = sketch_documents(documents.select("doc_id", "body", "crawled_at"), settings)
-        both = stack(
-            fingerprints.selectExpr(*FINGERPRINT_COLUMNS, "false AS is_new"),
-            fresh.selectExpr(*FINGERPRINT_COLUMNS, "true AS is_new"),
-        )
-        sketches = materialize(both.selectExpr("*", "monotonically_increasing_id() AS row_id"), "sketches")
-        self._adopt(sketches, settings, ("crawled_at",))
-
-    def _in_reached_buckets(self, rows: DataFrame) -> DataFrame:
-        reached = self.sketches.where("is_new").selectExpr("explode(bands) AS bucket").distinct()
-        return lookup(rows, reached, "bucket", "left_semi")
+    def __init__(self, delivery: Delivery):
+        sets = stack(delivery.stored_sets, delivery.unseen_sets.selectExpr("*", "true AS unseen"))
+        self.settings = delivery.index.settings
+        self.sketches = materialize(sets.selectExpr("*", "monotonically_increasing_id() AS row_id"), "sketches")
 
     def _colliding_sets(self) -> DataFrame:
-        return self._in_reached_buckets(super()._colliding_sets())
-
-    def bucket_sizes(self) -> DataFrame:
-        """The sizes of the buckets that have to be paired."""
-        return self._in_reached_buckets(banding.bucket_sizes(banding.band_memberships(self.sketches)))
-
-    def updated_assignments(self, earlier: DataFrame) -> DataFrame:
-        """All documents' clusters, given the `earlier` ones, with each one's `previous_cluster_id` and `change`."""
-        previous = earlier.selectExpr("doc_id", "cluster_id AS previous_cluster_id", "is_representative AS was_kept")
-        sets = earlier.where("cluster_size > 1").join(self.members, "doc_id").select("cluster_id", "set_key").distinct()
-        roots = sets.groupBy("cluster_id").agg(*exprs("min(set_key) AS right_set"))
-        known_links = lookup(sets.withColumnRenamed("set_key", "left_set"), roots, "cluster_id", "inner")
-        change = first_match(
-            {
-                "added": "was_kept IS NULL AND is_representative",
-                "duplicate": "was_kept IS NULL",
-                "retained": "is_representative",
-                "superseded": "was_kept",
-            },
-            "already_removed",
-        )
-        assignments = self.assignments(stack(known_links, self.banded_links())).join(previous, "doc_id", "left")
-        return assignments.selectExpr("*", "was_kept IS NULL AS is_new", f"{change} AS change")
+        reached = self.sketches.where("unseen").selectExpr("explode(bands) AS bucket").distinct()
+        return lookup(super()._colliding_sets(), reached, "bucket", "left_semi")
+
+
+def bucket_sizes(delivery: Delivery) -> DataFrame:
+    """The `member_count`, old documents included, of the buckets in which a new document collides."""
+    arrivals = delivery.members.where("is_new").selectExpr("set_key", "1L AS copies", "is_new")
+    totals = exprs("sum(copies) AS copies", "bool_or(is_new) AS is_new")
+    return (
+        stack(arrivals, delivery.holdings.select("set_key", "copies"))
+        .groupBy("set_key")
+        .agg(*totals)
+        .join(stack(delivery.stored_sets, delivery.unseen_sets), "set_key")
+        .selectExpr("copies", "is_new", "posexplode(bands) AS (band_index, bucket)")
+        .groupBy("band_index", "bucket")
+        .agg(*totals)
+        .where("is_new AND copies > 1")
+        .withColumnRenamed("copies", "member_count")
+    )
+
+
+def cluster_merges(delivery: Delivery, clusters: DataFrame, kept: DataFrame) -> DataFrame:
+    """What becomes of each new document and of each earlier cluster that one reaches.
+
+    `clusters` and `kept` are the earlier members and kept documents. Clusters only merge, so an earlier one stands
+    here as its kept document with its size, and a new document as a cluster of one. Returns that `cluster_id` and
+    `doc_id`, `is_new`, and the `merged_id`, `merged_size` and `keeper` of the cluster that it is now part of.
+    """
+    holders = delivery.holdings.groupBy("set_key").agg(*exprs("min(first_doc_id) AS doc_id"))
+    homes = materialize(join_at_scan(clusters.select("doc_id", "cluster_id"), holders, "doc_id"), "homes")
+    roots = homes.groupBy("cluster_id").agg(*exprs("min(set_key) AS set_key"))
+    links = stack(
+        lookup(homes.withColumnRenamed("set_key", "left_set"), roots.toDF("cluster_id", "right_set"), "cluster_id"),
+        _Frontier(delivery).banded_links(),
+    )
+    earlier = kept.selectExpr(
+        "cluster_id", "cluster_size", "representative_doc_id AS doc_id", "crawled_at", "token_count"
+    )
+    parts = stack(
+        join_at_scan(earlier, roots, "cluster_id").selectExpr("*", "false AS is_new"),
+        delivery.members.where("is_new").selectExpr("*", "'cluster-' || doc_id AS cluster_id", "1L AS cluster_size"),
+    )
+    labelled = materialize(label_members(parts, connected_components(links.select("left_set", "right_set"))), "parts")
+    totals = ("min(cluster_id) AS merged_id", "sum(cluster_size) AS merged_size")
+    merged = labelled.groupBy("component").agg(*exprs(*totals, f"min({KEEPING_ORDER}).doc_id AS keeper"))
+    merges = lookup(labelled.select("component", "cluster_id", "doc_id", "is_new"), merged, "component", "inner")
+    return materialize(merges.drop("component"), "merges")
+
+
+def updated_members(clusters: DataFrame, merges: DataFrame) -> DataFrame:
+    """Every document's cluster, with its `previous_cluster_id` and `change`. Only duplicates' ids are shuffled."""
+    earlier = clusters.selectExpr("* EXCEPT (is_representative)", "is_representative AS was_kept")
+    reached = merges.where("NOT is_new").drop("doc_id", "is_new")
+    rows = stack(join_at_scan(earlier, reached, "cluster_id", "left"), merges.where("is_new"))
+    untouched_duplicate = "keeper IS NULL AND NOT was_kept"
+    keepers = clusters.where("is_representative AND cluster_size > 1").selectExpr("cluster_id", "doc_id AS keeper")
+    rows = stack(
+        rows.where(f"NOT ({untouched_duplicate})"),
+        lookup(rows.where(untouched_duplicate).drop("keeper"), keepers, "cluster_id"),
+    )
+    return rows.selectExpr(
+        "doc_id",
+        "is_new IS TRUE AS is_new",
+        "was_kept",
+        "if(is_new, NULL, cluster_id) AS previous_cluster_id",
+        "coalesce(merged_id, cluster_id) AS cluster_id",
+        "coalesce(merged_size, cluster_size) AS cluster_size",
+        "coalesce(keeper, doc_id) AS representative_doc_id",
+        "representative_doc_id = doc_id AS is_representative",
+    ).selectExpr("*", f"{_CHANGE} AS change")
+
+
+def updated_kept(kept: DataFrame, arrivals: DataFrame, merges: DataFrame) -> DataFrame:
+    """The documents that are kept now, among those `kept` before and the `arrivals`, which have one row per id.
+
+    Earlier texts outside the reached clusters go from the scan to the result without a shuffle.
+    """
+    outcomes = merges.drop("cluster_id").withColumnRenamed("doc_id", "representative_doc_id")
+    contenders = stack(
+        join_at_scan(kept, outcomes.where("NOT is_new"), "representative_doc_id", "left"),
+        arrivals.withColumnRenamed("doc_id", "representative_doc_id").join(
+            outcomes.where("is_new"), "representative_doc_id"
+        ),
+    )
+    renewed = {"cluster_id": "merged_id", "cluster_size": "merged_size"}
+    return contenders.where("(keeper = representative_doc_id) IS NOT FALSE").selectExpr(
+        *(f"coalesce({renewed[name]}, {name}) AS {name}" if name in renewed else name for name in kept.columns)
+    )

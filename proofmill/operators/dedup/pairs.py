@@ -14,6 +14,13 @@ def with_jaccard(pairs: DataFrame, left: str, right: str) -> DataFrame:
     return counted.selectExpr("*", f"common / (size({left}) + size({right}) - common) AS shingle_jaccard")
 
 
+def first_shared_band(settings: DedupSettings) -> str:
+    """The first position at which `l.bands` and `r.bands` agree."""
+    # Every pair in a bucket is tested on this, so it is spelled out to be compiled; lambdas are interpreted.
+    band_tests = (f"WHEN l.bands[{band}] = r.bands[{band}] THEN {band}" for band in range(settings.bands))
+    return f"CASE {' '.join(band_tests)} END"
+
+
 def _equal_positions(column: str) -> str:
     return f"size(array_remove(zip_with(l.{column}, r.{column}, (one, other) -> one = other), false))"
 
@@ -29,12 +36,9 @@ def score_set_pairs(
     signed = "signature" in sketches.columns
     contents = sketches.select("row_id", "set_key", "shingles", "bands", *(["signature"] if signed else []))
     members = collisions.join(contents, "row_id")
-    # Every pair in a bucket is tested on this, so it is spelled out to be compiled; lambdas are interpreted.
-    band_tests = (f"WHEN l.bands[{band}] = r.bands[{band}] THEN {band}" for band in range(settings.bands))
-    first_shared_band = f"CASE {' '.join(band_tests)} END"
     same_slots = _equal_positions("signature") if signed else "NULL"
     candidates = tiled_self_join(members, ["band_index", "bucket"], "row_id", "bucket_sets").where(
-        f"{first_shared_band} = band_index AND (l.set_rows, l.row_id) < (r.set_rows, r.row_id)"
+        f"{first_shared_band(settings)} = band_index AND (l.set_rows, l.row_id) < (r.set_rows, r.row_id)"
     )
     return (
         with_jaccard(candidates, "l.shingles", "r.shingles")

@@ -1,16 +1,16 @@
 """Add newly crawled documents to a deduplicated release, and tell which documents enter it, stay or leave."""
 
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
 from proofmill.errors import DataQualityError
-from proofmill.operators.dedup import banding, clusters
-from proofmill.operators.dedup.growth import FINGERPRINT_COLUMNS, GrownCorpus
+from proofmill.operators.dedup import banding, growth
+from proofmill.operators.dedup.index import FINGERPRINT_COLUMNS, Delivery, SimilarityIndex
 from proofmill.operators.dedup.settings import DedupSettings
-from proofmill.operators.quality import key_counts, require_empty
+from proofmill.operators.distribution import shuffle_partitions
 from proofmill.plans.web_dedup import MEMBERSHIP, DedupOptions, read_identified
-from proofmill.scratch import materialize_measured, scratch_scope
+from proofmill.scratch import scratch_scope
 from proofmill.session import run_together
 from proofmill.sources.files import Source
 from proofmill.sources.releases import Release, new_release
@@ -24,46 +24,45 @@ def run(
     """Publish the release that deduplicating all documents at once would give, and each document's `changes`.
 
     `earlier` is a release of the deduplication job or of this one, and is only read. A document that it holds
-    may be sent again, but not with another text or date.
+    may be sent again, but not with another text or date. Stored fingerprints are read only where new documents reach
+    them, and only new ones are written, so the new release goes on using the earlier runs' `fingerprints` folders.
     """
-    _require_comparable(earlier, options.settings)
-    documents = read_identified(spark, source)
+    release, documents = new_release(spark, output), read_identified(spark, source)
     with scratch_scope(spark):
-        corpus = GrownCorpus(earlier.table("fingerprints"), documents, options.settings)
-        reused_ids = key_counts(corpus.members, ["doc_id"]).where("key_rows > 1")
-        budget, _ = run_together(
-            spark,
-            lambda: banding.require_within_budget(banding.pair_budget(corpus.bucket_sizes(), options.max_pair_slots)),
-            lambda: require_empty(reused_ids, "the earlier release has other documents under these ids"),
-        )
-        assignments = corpus.updated_assignments(earlier.table("clusters"))
-        members, member_count = materialize_measured(assignments, "members", "count(*)")
+        delivery = Delivery(_stored_index(earlier, release, options.settings), documents)
+        budget = banding.pair_budget(growth.bucket_sizes(delivery), options.max_pair_slots)
+        counts = banding.require_within_budget(budget)
 
-        # Clusters only merge, so a document that was removed before is never kept now.
-        kept_before = earlier.table("deduped_documents").withColumnRenamed("representative_doc_id", "doc_id")
-        contenders = kept_before.select(documents.columns).union(documents).dropDuplicates(["doc_id"])
-        representatives = members.where("is_representative").drop(*documents.columns)
-        fingerprints = corpus.sketches.select(*FINGERPRINT_COLUMNS)
-        release = new_release(spark, output).write(
-            parquet={
-                "changes": members.select(*_CHANGES),
-                "clusters": members.select(*MEMBERSHIP),
-                "deduped_documents": clusters.kept_documents(representatives, contenders),
-                "fingerprints": fingerprints.distinct() if corpus.sketches.count() > member_count else fingerprints,
-            }
-        )
-        return release.publish(
-            "dedup_update",
-            earlier_release=str(earlier.folder),
-            counts={"document_rows": member_count, **dict(members.groupBy("change").count().collect()), **budget},
-            parameters=asdict(options),
-            redistribution=earlier.manifest.get("redistribution"),
-        )
+        clusters, kept = earlier.table("clusters"), earlier.table("deduped_documents")
+        merges = growth.cluster_merges(delivery, clusters, kept)
+        members = growth.updated_members(clusters, merges)
+        arrivals = documents.dropDuplicates(["doc_id"]).join(delivery.members.select("doc_id", "token_count"), "doc_id")
+        tables = {
+            "changes": members.select(*_CHANGES),
+            "clusters": members.select(*MEMBERSHIP),
+            "deduped_documents": growth.updated_kept(kept, arrivals, merges),
+        }
+        segment = release.folder / "fingerprints"
+        index, _ = run_together(spark, lambda: delivery.write_segment(segment), lambda: release.write(parquet=tables))
+    counts |= dict(release.table("changes").groupBy("change").count().collect(), document_rows=release.rows("changes"))
+    return release.publish(
+        "dedup_update",
+        earlier_release=str(earlier.folder),
+        index=asdict(index),
+        counts=counts,
+        parameters=asdict(options),
+        redistribution=earlier.manifest.get("redistribution"),
+    )
 
 
-def _require_comparable(earlier: Release, settings: DedupSettings) -> None:
+def _stored_index(earlier: Release, release: Release, settings: DedupSettings) -> SimilarityIndex:
+    """The earlier release's index. One with audit tables lists its fingerprints instead; those are indexed now."""
+    if index := SimilarityIndex.of(earlier):
+        index.require_settings(settings)
+        return index
     if not set(FINGERPRINT_COLUMNS) <= earlier.manifest["tables"].get("fingerprints", {}).get("columns", {}).keys():
         raise DataQualityError(f"{earlier.folder} stores no fingerprints to update from")
-    stored = DedupSettings(**earlier.manifest["parameters"]["settings"])
-    if replace(stored, max_partners=settings.max_partners) != settings:
-        raise DataQualityError(f"the earlier release was made with other parameters: {stored}")
+    listed = earlier.table("fingerprints")
+    index = SimilarityIndex(DedupSettings(**earlier.manifest["parameters"]["settings"]), shuffle_partitions(listed))
+    index.require_settings(settings)
+    return index.founded(listed, release.folder / "fingerprints" / "earlier")

@@ -1,18 +1,20 @@
 """Remove near-duplicate text blocks from a document snapshot, and publish the rest with its audit tables."""
 
+import math
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from proofmill.functions.sql import exprs
+from proofmill.functions.sql import MAX_BIGINT, exprs
 from proofmill.operators.crawl.blocks import source_records, source_summary
 from proofmill.operators.dedup import banding, clusters, reports
 from proofmill.operators.dedup.corpus import Corpus
-from proofmill.operators.dedup.growth import FINGERPRINT_COLUMNS
+from proofmill.operators.dedup.index import FINGERPRINT_COLUMNS, SimilarityIndex
 from proofmill.operators.dedup.pairs import document_pairs, named_set_pairs
 from proofmill.operators.dedup.settings import DedupSettings
+from proofmill.operators.distribution import shuffle_partitions
 from proofmill.operators.quality import flag_contested, require_empty
 from proofmill.plans import PAGE_SIZE
 from proofmill.scratch import materialize, materialize_measured, scratch_scope
@@ -34,7 +36,8 @@ class DedupOptions:
 
     The job stops before pairing if the buckets hold more than `max_pair_slots` document pairs; below
     that, the pair tables list every pair. With `clusters_only` there are no tables about pairs
-    and no budget: the same clusters are found at a cost that groups of copies do not square.
+    and no budget: the same clusters are found at a cost that groups of copies do not square, and the
+    fingerprints are written as a similarity index.
     """
 
     settings: DedupSettings = DedupSettings()
@@ -42,6 +45,10 @@ class DedupOptions:
     page_size: int = PAGE_SIZE
     clusters_only: bool = False
 
+    def with_budget_for(self, documents: int) -> "DedupOptions":
+        """The same options with a budget that so many documents cannot exceed, even if all are copies."""
+        return replace(self, max_pair_slots=min(self.settings.bands * math.comb(documents, 2), MAX_BIGINT))
+
 
 def run(
     spark: SparkSession,
@@ -120,10 +127,14 @@ def _write_clusters(release: Release, documents: DataFrame, options: DedupOption
     counts = reports.dedup_metrics(_representatives(members), options.settings).first().asDict()
     require_expected(counts, expected, "the result")
     kept = clusters.kept_documents(_representatives(members), documents.dropDuplicates(["doc_id"]))
-    fingerprints, membership = corpus.sketches.select(*FINGERPRINT_COLUMNS), {"clusters": members.select(*MEMBERSHIP)}
-    if corpus.sketches.count() > counts["document_rows"]:
-        fingerprints = fingerprints.distinct()
-    release.write(parquet={"deduped_documents": kept, "fingerprints": fingerprints, **membership}, csv=membership)
+    membership = {"clusters": members.select(*MEMBERSHIP)}
+    empty_index = SimilarityIndex(options.settings, shuffle_partitions(documents))
+    index, _ = run_together(
+        documents.sparkSession,
+        lambda: empty_index.founded(corpus.sketches, release.folder / "fingerprints"),
+        lambda: release.write(parquet={"deduped_documents": kept, **membership}, csv=membership),
+    )
+    release.manifest["index"] = asdict(index)
     return counts
 
 
