@@ -17,7 +17,8 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _scanned_bytes(rows: DataFrame) -> int:
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files behind a table, as the planner knows it."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(scans.apply(position).stats().sizeInBytes()) for position in range(scans.size()))
 
@@ -28,7 +29,7 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     Larger inputs are parallel already and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_narrow = _scanned_bytes(rows) < cores * _SPLIT_BYTES and len(rows.inputFiles()) < cores
+    is_narrow = scanned_bytes(rows) < cores * _SPLIT_BYTES and len(rows.inputFiles()) < cores
     return rows.repartition(cores, *by) if is_narrow else rows
 
 

@@ -1,5 +1,7 @@
 """Parquet, CSV and JSON-lines files, read by declared schemas and written so that they read back exactly."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,18 +9,12 @@ from proofmill.errors import DataQualityError
 from proofmill.functions.json_values import is_json, opens_object, parsed, string_list
 from proofmill.functions.sql import evaluate_once
 from proofmill.functions.text import blank, iso_date
+from proofmill.sources.split_csv import DIALECT, read_csv
 from proofmill.sources.tables import EVIDENCE_LINKS, PHOTO_LABELS, WEB_DOCUMENTS, Table
 
 Source = str | DataFrame
 """The path of a file or of a folder of part files, or rows that are loaded already."""
 
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -57,7 +53,7 @@ def read_raw(spark: SparkSession, source: Source, table: Table) -> DataFrame:
         return spark.read.parquet(source)
     if format_of(source) == "jsonl":
         return _read_json_lines(spark, source, table)
-    return spark.read.csv(source, multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV_DIALECT)
+    return read_csv(spark, source)
 
 
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
@@ -67,7 +63,11 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     that does not fit its type becomes null.
     """
     rows = read_raw(spark, source, table)
-    found = dict(rows.dtypes)
+    return rows.selectExpr(*typed_columns(table, dict(rows.dtypes)))
+
+
+def typed_columns(table: Table, found: Mapping[str, str]) -> list[str]:
+    """The expressions that give a table's columns from those that were `found`, with their types."""
     absent = [name for name in table.columns if name not in found and name not in table.defaults]
     if absent:
         raise DataQualityError(f"{table.name} lacks the required columns {', '.join(absent)}")
@@ -77,7 +77,7 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
             return parsed(name, kind)
         return f"try_cast({name if name in found else table.defaults[name]} AS {kind})"
 
-    return rows.selectExpr(*(f"{typed(name, kind)} AS {name}" for name, kind in table.columns.items()))
+    return [f"{typed(name, kind)} AS {name}" for name, kind in table.columns.items()]
 
 
 def read_documents(spark: SparkSession, source: Source) -> DataFrame:
@@ -105,4 +105,4 @@ def write_table(rows: DataFrame, path: str) -> None:
         rows.write.options(ignoreNullFields=False, **_TIMESTAMPS).json(path)
     else:
         flat = rows.selectExpr(*(f"to_json({name}) AS {name}" if "<" in kind else name for name, kind in rows.dtypes))
-        flat.write.options(**_CSV_DIALECT, **_TIMESTAMPS).csv(path)
+        flat.write.options(header=True, **DIALECT, **_TIMESTAMPS).csv(path)
