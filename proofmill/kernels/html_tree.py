@@ -5,6 +5,7 @@ stray end tags, misnested formatting, and text misplaced in tables.
 """
 
 import re
+from bisect import bisect
 from collections.abc import Callable, Set
 from html import unescape
 from html.parser import HTMLParser
@@ -35,8 +36,8 @@ _SCOPE = CELLS | tags("applet marquee object table template")
 _SPECIAL = ENDS_PARAGRAPH | _SCOPE | TABLE_FRAME | tags("button select")
 _ITEM_SCOPE = _SPECIAL - tags("address div p")
 
-# Browsers untangle a misnested formatting element from this many elements; beyond that it stays open.
-_UNTANGLED = 8
+# The HTML standard leaves a misnested formatting element open if this many blocks lie inside it.
+_TANGLED_BLOCKS = 8
 
 _URL_PARAMETER = re.compile(r"&(?=[A-Za-z0-9]+=)")
 
@@ -141,7 +142,11 @@ class _Tree:
     def _end_formatting(self, tag: str) -> None:
         """Blocks opened inside the formatting stay open, and move out of it."""
         depth, blocks = self._find({tag}, _SCOPE), []
-        while 0 < depth < len(self.open) <= depth + _UNTANGLED + 1:
+        if len(self.open) > depth + _TANGLED_BLOCKS:
+            open_blocks = (self.depths[name] for name in _SPECIAL if name in self.depths)
+            if sum(len(depths) - bisect(depths, depth) for depths in open_blocks) >= _TANGLED_BLOCKS:
+                return
+        while 0 < depth < len(self.open):
             element = self._pop()
             if element.tag in _SPECIAL and self.open[-1].children and self.open[-1].children[-1] is element:
                 blocks.append(self.open[-1].children.pop())
@@ -192,7 +197,11 @@ class _Reader(HTMLParser):
             self.tree.start(Element(tag, dict(reversed(attrs)), []), empty or tag in VOID)
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs, empty=tag in _RAW_TEXT | _FOREIGN or not _FOREIGN.isdisjoint(self.tree.depths))
+        """The closing slash counts only in SVG and MathML. Elsewhere even `<script/>` runs on to its end tag."""
+        is_foreign = tag in _FOREIGN or not _FOREIGN.isdisjoint(self.tree.depths)
+        self.handle_starttag(tag, attrs, empty=is_foreign)
+        if tag in _RAW_TEXT and not is_foreign:
+            self.set_cdata_mode(tag)
 
     def handle_endtag(self, tag):
         self._flush()

@@ -1,17 +1,17 @@
-"""The text of a web page's block elements."""
+"""A web page flattened into its text and one row per element, from which Spark chooses the blocks."""
 
 import re
 
 import pyarrow as pa
 
 from proofmill.functions.text import WHITE_SPACE
-from proofmill.kernels.html_tree import HEADINGS, HIDDEN, VOID, Element, PageParser, parse_html, tags
+from proofmill.kernels.html_tree import HIDDEN, Element, PageParser, parse_html
 
-# The elements that can give a block, and the page descriptions that count as one.
-_CANDIDATES = HEADINGS | tags(
-    "title article main p li div section figcaption caption blockquote th td pre code summary img meta"
+_NODE = pa.struct(
+    {"tag": pa.string(), "attributes": pa.map_(pa.string(), pa.string()), "own_text": pa.string()}
+    | dict.fromkeys(("number", "last_inside", "start", "stop", "chars"), pa.int32())
 )
-_DESCRIPTIONS = {("name", "description"), ("property", "og:title"), ("property", "og:description")}
+PAGE = pa.struct({"text": pa.binary(), "nodes": pa.list_(_NODE)})
 
 _SEPARATOR_CONTROL = re.compile(r"[\x1c-\x1f]")
 _WORD = re.compile(f"[^{WHITE_SPACE}]+")
@@ -23,41 +23,29 @@ def collapse(text: str) -> str:
     return " ".join(_WORD.findall(text) if _SEPARATOR_CONTROL.search(text) else text.split())
 
 
-def _content(element: Element) -> list:
-    """An element's children, or the description that stands for them."""
-    tag, attributes, children = element
-    if tag == "img" or (tag == "meta" and _DESCRIPTIONS & attributes.items()):
-        return [attributes.get("alt" if tag == "img" else "content") or ""]
-    return [] if tag in HIDDEN else children
-
-
-def _title_and_texts(root: Element, min_chars: int) -> tuple[str, list[str]]:
-    """Long enough texts in page order. An element around a long candidate keeps only its own text."""
-    titles, texts, found, length, long_candidates = [], [], [], 0, 0
-    pending = [(root.tag, iter(root.children), [], None, 0, 0, 0)]
+def _flatten(root: Element) -> tuple[bytearray, list[tuple]]:
+    text, chars, nodes, pending = bytearray(), 0, [()], [(root, iter(root.children), [], 0, 0, 0)]
     while pending:
-        tag, children, own, slot, first_text, length_before, long_before = pending[-1]
-        child = next(children, None)
-        if isinstance(child, str):
-            if text := collapse(child):
-                own.append(text)
-                if tag not in VOID:
-                    texts.append(text)
-                    length += len(text) + 1
-        elif child is not None:
-            pending.append((child.tag, iter(_content(child)), [], len(found), len(texts), length, long_candidates))
-            found.append("")
-            if child.tag == "title":
-                titles.append("".join(part for part in child.children if isinstance(part, str)))
-        else:
+        element, children, own, number, start, chars_before = pending[-1]
+        if isinstance(child := next(children, None), str):
+            own.append(child)
+            if words := collapse(child):
+                text += f"{words} ".encode()
+                chars += len(words) + 1
+        elif child is None:
             pending.pop()
-            if tag in _CANDIDATES and max(length - length_before - 1, len(own[0]) if own else 0) >= min_chars:
-                found[slot] = " ".join(own if tag in VOID or long_candidates > long_before else texts[first_text:])
-                long_candidates += 1
-    return "".join(titles[:1]).strip(WHITE_SPACE), [text for text in found if text and len(text) >= min_chars]
+            span = number, len(nodes) - 1, start, len(text) - 1, chars - chars_before - 1
+            nodes[number] = element.tag, None if element.children else element.attributes, " ".join(own), *span
+        elif child.tag not in HIDDEN:
+            pending.append((child, iter(child.children), [], len(nodes), len(text), chars))
+            nodes.append(())
+    return text, nodes
+
 
+def flatten_pages(pages: pa.Array, parser: PageParser | None = None) -> pa.StructArray:
+    """Each page's visible `text`, collapsed and in UTF-8, and its elements as `nodes`, numbered in page order.
 
-def page_texts(pages: pa.Array, min_chars: int, parser: PageParser | None = None) -> pa.StructArray:
-    """Each page's title and its block texts of at least `min_chars` characters."""
-    results = [_title_and_texts(parse_html(html, parser), min_chars) for html in pages.fill_null("").to_pylist()]
-    return pa.array(results, pa.struct({"title": pa.string(), "texts": pa.list_(pa.string())}))
+    All text inside a node has `chars` code points and lies in the bytes from `start` to `stop`. `own_text` is its
+    direct text as written. Only childless elements, such as images, come with their attributes.
+    """
+    return pa.array((_flatten(parse_html(html, parser)) for html in pages.fill_null("").to_pylist()), PAGE)

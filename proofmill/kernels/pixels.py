@@ -1,7 +1,6 @@
-"""Grey-level statistics of images."""
+"""Integer sums over the grey values of images, from which Spark derives their measures."""
 
 import io
-import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -19,11 +18,17 @@ The flag says whether to turn the image upright by its orientation tag.
 # Few enough rows to stay in the processor's cache, and for their sums to fit narrow integers.
 _STRIP_ROWS = 128
 
+_SUM_COUNTS = {"grey": 2, "laplacian": 2, "steps": 2, "cells": 64}
+SUMS = pa.struct(
+    {"decode_error": pa.string(), "width": pa.int64(), "height": pa.int64()}
+    | dict.fromkeys(_SUM_COUNTS, pa.list_(pa.int64()))
+)
+
 
 def decode_grey(content: bytes, upright: bool = False) -> np.ndarray:
     """Read 8-bit grey PNG directly, and any other format through Pillow.
 
-    Without Pillow, a well-formed JPEG or PNG stops the run: the fault is the installation's, not the photo's.
+    A well-formed image stops the run if Pillow is absent or refuses its size: the fault is not the photo's.
     """
     if image_files.is_grey_png(content):
         return np.concatenate(list(image_files.grey_png_strips(content)))
@@ -36,7 +41,9 @@ def decode_grey(content: bytes, upright: bool = False) -> np.ndarray:
     try:
         image = Image.open(io.BytesIO(content))
         return np.asarray((ImageOps.exif_transpose(image) if upright else image).convert("L"))
-    except (OSError, SyntaxError, Image.DecompressionBombError) as error:
+    except Image.DecompressionBombError as error:
+        raise MissingDecoderError(f"pass a decoder that accepts larger images: {error}") from error
+    except (OSError, SyntaxError) as error:
         raise ValueError(str(error)) from error
 
 
@@ -49,120 +56,58 @@ def read_strips(content: bytes, decoder: Decoder, upright: bool) -> tuple[tuple[
     return shape, (part[top : top + _STRIP_ROWS] for part in parts for top in range(0, len(part), _STRIP_ROWS))
 
 
-class _Moments:
-    """Sums are taken in integers, so a value that lies exactly on a threshold stays on it."""
-
-    count = total = squares = 0
-
-    def add(self, values: np.ndarray) -> None:
-        self.count += values.size
-        self.total += int(values.sum(axis=0, dtype=values.dtype).sum())
-        self.squares += int(np.square(values, out=values).sum(axis=0, dtype=np.int32).sum())
-
-    def variance(self) -> float:
-        return (self.count * self.squares - self.total**2) / max(self.count, 1) ** 2
-
-
-class _Measure:
-    """A statistic that is fed each strip, alone and joined to the up to two rows above it."""
-
-    def __init__(self, shape: tuple[int, int]):
-        self._shape, self._moments = shape, _Moments()
+def _moments(values: np.ndarray) -> list[int]:
+    total = int(values.sum(axis=0, dtype=values.dtype).sum())
+    return [total, int(np.square(values, out=values).sum(axis=0, dtype=np.int32).sum())]
 
 
-class _Exposure(_Measure):
-    def add(self, strip: np.ndarray, joined: np.ndarray) -> None:
-        self._moments.add(strip.astype(np.uint16))
-
-    def result(self) -> dict[str, float]:
-        return {"mean": self._moments.total / self._moments.count, "deviation": math.sqrt(self._moments.variance())}
-
-
-class _LaplacianVariance(_Measure):
-    def add(self, strip: np.ndarray, joined: np.ndarray) -> None:
-        grey = joined.astype(np.int16)
-        response = grey[1:-1, 1:-1] * -4
-        for neighbour in (grey[:-2, 1:-1], grey[2:, 1:-1], grey[1:-1, :-2], grey[1:-1, 2:]):
-            response += neighbour
-        self._moments.add(response.astype(np.int32))
-
-    def result(self) -> float:
-        return self._moments.variance()
+def _laplacian(rows: np.ndarray) -> np.ndarray:
+    grey = rows.astype(np.int16)
+    response = grey[1:-1, 1:-1] * -4
+    for neighbour in (grey[:-2, 1:-1], grey[2:, 1:-1], grey[1:-1, :-2], grey[1:-1, 2:]):
+        response += neighbour
+    return response.astype(np.int32)
 
 
 def _total_gap(one: np.ndarray, other: np.ndarray) -> int:
     return int((np.maximum(one, other) - np.minimum(one, other)).sum(axis=0, dtype=np.uint16).sum())
 
 
-class _NeighbourDifference(_Measure):
-    _down = _across = 0
-
-    def add(self, strip: np.ndarray, joined: np.ndarray) -> None:
-        rows = joined[-len(strip) - 1 :]
-        self._down += _total_gap(rows[1:], rows[:-1])
-        self._across += _total_gap(strip[:, 1:], strip[:, :-1])
-
-    def result(self) -> float:
-        height, width = self._shape
-        return (self._down / max((height - 1) * width, 1) + self._across / max(height * (width - 1), 1)) / 2
-
-
-class _AverageHash:
-    """One bit per cell of an 8 by 8 grid. Cell means are compared over a common denominator."""
-
-    def __init__(self, shape: tuple[int, int]):
-        self._rows, self._columns = (-(-np.arange(9) * side // 8) for side in shape)
-        self._sums, self._top, self._fits = np.zeros((8, 8), np.int64), 0, min(shape) >= 8
-
-    def add(self, strip: np.ndarray, joined: np.ndarray) -> None:
-        for band, rows in enumerate(np.split(strip, np.maximum(self._rows[1:-1] - self._top, 0))):
-            if self._fits and len(rows):
-                self._sums[band] += np.add.reduceat(rows.sum(axis=0, dtype=np.uint16), self._columns[:-1], dtype=int)
-        self._top += len(strip)
-
-    def result(self) -> str | None:
-        if not self._fits:
-            return None
-        areas = np.outer(np.diff(self._rows), np.diff(self._columns)).astype(object)
-        scaled = self._sums.astype(object) * (math.lcm(*areas.flat) // areas)
-        return np.packbits(64 * scaled >= scaled.sum()).tobytes().hex()
-
-
-_EXTRAS = {
-    "exposure": _Exposure,
-    "blur_score": _LaplacianVariance,
-    "sharpness": _NeighbourDifference,
-    "perceptual_hash": _AverageHash,
-}
-MEASURES = pa.struct(
-    {
-        "decode_error": pa.string(),
-        "width": pa.int64(),
-        "height": pa.int64(),
-        "exposure": pa.struct({"mean": pa.float64(), "deviation": pa.float64()}),
-        "blur_score": pa.float64(),
-        "sharpness": pa.float64(),
-        "perceptual_hash": pa.string(),
-    }
-)
+def _cell_sums(strip: np.ndarray, top: int, shape: tuple[int, int]) -> np.ndarray:
+    rows, columns = (-(-np.arange(8) * side // 8) for side in shape)
+    bands = [band.sum(axis=0, dtype=np.uint16) for band in np.split(strip, np.maximum(rows[1:] - top, 0))]
+    return np.add.reduceat(bands, columns, axis=1, dtype=np.int64).ravel()
 
 
-def _measure(shape: tuple[int, int], strips: Iterator[np.ndarray], extras: Sequence[str]) -> dict:
-    measures, joined = {name: _EXTRAS[name](shape) for name in extras}, np.empty((0, shape[1]), np.uint8)
+def _sums(shape: tuple[int, int], strips: Iterator[np.ndarray], wanted: Sequence[str]) -> dict:
+    sums = {name: np.zeros(_SUM_COUNTS[name], np.int64) for name in wanted if name != "cells" or min(shape) >= 8}
+    joined, top = np.empty((0, shape[1]), np.uint8), 0
     for strip in strips:
         joined = np.concatenate((joined[-2:], strip))
-        for measure in measures.values():
-            measure.add(strip, joined)
-    return {"height": shape[0], "width": shape[1]} | {name: measure.result() for name, measure in measures.items()}
-
-
-def measure_images(contents: pa.Array, extras: Sequence[str], decoder: Decoder, upright: bool) -> pa.StructArray:
-    """The size and the named extras of each image, or its `decode_error`."""
+        if "grey" in sums:
+            sums["grey"] += _moments(strip.astype(np.uint16))
+        if "laplacian" in sums:
+            sums["laplacian"] += _moments(_laplacian(joined))
+        if "steps" in sums:
+            rows = joined[-len(strip) - 1 :]
+            sums["steps"] += [_total_gap(rows[1:], rows[:-1]), _total_gap(strip[:, 1:], strip[:, :-1])]
+        if "cells" in sums:
+            sums["cells"] += _cell_sums(strip, top, shape)
+        top += len(strip)
+    return {"height": shape[0], "width": shape[1], **sums}
+
+
+def sum_pixels(contents: pa.Array, wanted: Sequence[str], decoder: Decoder, upright: bool) -> pa.StructArray:
+    """The size and the `wanted` sums of each image, or its `decode_error`.
+
+    `grey` and `laplacian` are the sums of those values and of their squares, `steps` those of the differences between
+    neighbours down and across, and `cells` those of an 8 by 8 grid, if the image is as large.
+    """
 
     def attempt(content: bytes | None) -> dict | None:
         try:
-            return None if content is None else _measure(*read_strips(content, decoder, upright), extras)
+            return None if content is None else _sums(*read_strips(content, decoder, upright), wanted)
         except ValueError as error:
             return {"decode_error": str(error)}
 
-    return pa.array((attempt(content.as_py()) for content in contents), MEASURES)
+    return pa.array((attempt(content.as_py()) for content in contents), SUMS)

@@ -5,10 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from proofmill.functions.arrow import kernel_column
-from proofmill.functions.sql import exprs
-from proofmill.functions.text import iso_date, url_host
+from proofmill.functions.sql import exprs, let, one_of
+from proofmill.functions.text import collapsed, iso_date, trimmed, url_host
 from proofmill.kernels import archives, markup
-from proofmill.kernels.html_tree import PageParser
+from proofmill.kernels.html_tree import HEADINGS, PageParser, tags
+
+# The elements whose text can be a block, and the descriptions that count as one.
+_CANDIDATES = sorted(
+    HEADINGS | tags("title article main p li div section figcaption caption blockquote th td pre code summary")
+)
+_DESCRIPTION = """CASE WHEN node.tag = 'img' THEN node.attributes['alt']
+    WHEN node.tag = 'meta' AND (node.attributes['name'] = 'description'
+        OR node.attributes['property'] IN ('og:title', 'og:description')) THEN node.attributes['content'] END"""
 
 _CAPTURE_COLUMNS = (
     "crawl_id",
@@ -35,22 +43,30 @@ class BlockSettings:
     parser: PageParser | None = None
 
 
+def _block_texts(min_chars: int) -> str:
+    """The long enough texts of a flattened `page`. A candidate around another long one keeps only its own text.
+
+    In page order, a node contains a long candidate exactly if it contains the next one.
+    """
+    chars = f"if({one_of('node.tag', _CANDIDATES)}, node.chars, length({collapsed(_DESCRIPTION)}))"
+    own_text = f"if(get(long_nodes, at + 1).number <= node.last_inside, node.own_text, {_DESCRIPTION})"
+    text = f"coalesce({collapsed(own_text)}, string(substring(all_text, node.start + 1, node.stop - node.start)))"
+    texts = let("all_text", "page.text", f"transform(long_nodes, (node, at) -> {text})")
+    candidates = let("long_nodes", f"filter(page.nodes, node -> {chars} >= {min_chars})", texts)
+    return f"filter({candidates}, candidate -> length(candidate) >= {min_chars})"
+
+
 def split_pages(pages: DataFrame, settings: BlockSettings = BlockSettings()) -> DataFrame:
     """Replace each page's `html`, text or bytes, by its `title` and its list of `blocks`.
 
-    Nested content is not repeated, and neither is a text that occurs twice on the page.
+    Nested content is not repeated, and neither is a text that occurs twice on the page. Nothing is shuffled.
     """
-    parts = kernel_column(
-        markup.page_texts,
-        "title string, texts array<string>",
-        "make_valid_utf8(string(html))",
-        min_chars=settings.min_chars,
-        parser=settings.parser,
-    )
-    return pages.withColumn("parts", parts).selectExpr(
+    page = kernel_column(markup.flatten_pages, markup.PAGE, "make_valid_utf8(string(html))", parser=settings.parser)
+    title = "get(filter(page.nodes, node -> node.tag = 'title'), 0).own_text"
+    return pages.withColumn("page", page).selectExpr(
         *(column for column in pages.columns if column != "html"),
-        "parts.title",
-        f"slice(array_distinct(parts.texts), 1, {settings.max_blocks}) AS blocks",
+        f"coalesce({trimmed(title)}, '') AS title",
+        f"slice(array_distinct({_block_texts(max(settings.min_chars, 1))}), 1, {settings.max_blocks}) AS blocks",
     )
 
 

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from proofmill.functions.arrow import kernel_column
-from proofmill.functions.sql import all_matches, exprs
-from proofmill.kernels.pixels import MEASURES, Decoder, decode_grey, measure_images
+from proofmill.functions.sql import all_matches, evaluate_once, exprs, let, struct_of
+from proofmill.kernels.pixels import SUMS, Decoder, decode_grey, sum_pixels
 from proofmill.operators.distribution import spread
 
 # What each issue takes off a photo's quality score, as exact decimals.
@@ -49,9 +49,52 @@ class UsabilityRules:
     min_score: float = 0.40
 
 
-def _measured(images: DataFrame, decoder: Decoder, *extras: str, upright: bool) -> DataFrame:
-    measures = kernel_column(measure_images, MEASURES, "content", extras=extras, decoder=decoder, upright=upright)
-    return spread(images, "object_key").withColumn("image", measures).drop("content")
+def _variance(moments: str, count: str) -> str:
+    """From a sum and a sum of squares. The whole part is exact, so a value that lies on a threshold stays on it."""
+    total, squares, n = (f"CAST({value} AS DECIMAL(18))" for value in (f"{moments}[0]", f"{moments}[1]", count))
+    scaled = f"({n} * {squares} - {total} * {total})"
+    return f"({scaled} div ({n} * {n}) + double({scaled} % ({n} * {n})) / double({n} * {n}))"
+
+
+def _average_hash() -> str:
+    """One bit per cell: whether its mean reaches the mean of all cells' means.
+
+    A cell's side is s or s + 1, so multiplying its sum by the sides that it does not have gives a common denominator.
+    """
+
+    def other_side(side: str, place: str) -> str:
+        return f"(2 * ({side} div 8) + 1 - (({place} + 1) * {side} + 7) div 8 + ({place} * {side} + 7) div 8)"
+
+    weight = f"{other_side('sums.height', '(at div 8)')} * {other_side('sums.width', '(at % 8)')}"
+    means = f"transform(sums.cells, (cell, at) -> CAST(cell AS DECIMAL(38)) * ({weight}))"
+    total = "aggregate(means, CAST(0 AS DECIMAL(38)), (so_far, more) -> so_far + more)"
+    bits = let("total", total, "array_join(transform(means, own -> if(64 * own >= total, '1', '0')), '')")
+    return f"lower(lpad(conv({let('means', means, bits)}, 2, 16), 16, '0'))"
+
+
+_PIXELS = "sums.width * sums.height"
+
+# Each measure with the kernel's sums that it needs, and how it follows from them.
+_MEASURES = {
+    "mean": ("grey", f"sums.grey[0] / ({_PIXELS})"),
+    "deviation": ("grey", f"sqrt({_variance('sums.grey', _PIXELS)})"),
+    "blur_score": ("laplacian", _variance("sums.laplacian", "greatest((sums.width - 2) * (sums.height - 2), 1)")),
+    "sharpness": (
+        "steps",
+        f"""(sums.steps[0] / greatest({_PIXELS} - sums.width, 1)
+            + sums.steps[1] / greatest({_PIXELS} - sums.height, 1)) / 2""",
+    ),
+    "perceptual_hash": ("cells", _average_hash()),
+}
+
+
+def _measured(images: DataFrame, decoder: Decoder, *names: str, upright: bool) -> DataFrame:
+    """Replace `content` by the struct `image`: its size or `decode_error`, and the named measures."""
+    wanted = sorted({_MEASURES[name][0] for name in names})
+    sums = kernel_column(sum_pixels, SUMS, "content", wanted=wanted, decoder=decoder, upright=upright)
+    fields = {name: f"sums.{name}" for name in ("decode_error", "width", "height")}
+    image = struct_of(**fields, **{name: _MEASURES[name][1] for name in names})
+    return evaluate_once(spread(images, "object_key").withColumn("sums", sums), image=image).drop("content", "sums")
 
 
 def photo_hashes(images: DataFrame, decoder: Decoder = decode_grey) -> DataFrame:
@@ -62,23 +105,22 @@ def photo_hashes(images: DataFrame, decoder: Decoder = decode_grey) -> DataFrame
 
 def photo_metrics(images: DataFrame, decoder: Decoder = decode_grey) -> DataFrame:
     """Replace each object's `content` by its size, brightness, contrast, blur and perceptual hash."""
-    return _measured(images, decoder, "exposure", "blur_score", "perceptual_hash", upright=True).selectExpr(
+    return _measured(images, decoder, "mean", "deviation", "blur_score", "perceptual_hash", upright=True).selectExpr(
         "* EXCEPT (image)",
         "image.width IS NOT NULL AS decode_ok",
         "coalesce(image.width, 0) AS image_width",
         "coalesce(image.height, 0) AS image_height",
         "image.width / image.height AS aspect_ratio",
         "image.width * image.height / 1e6 AS megapixels",
-        "image.exposure.mean AS brightness_mean",
-        "image.exposure.deviation AS brightness_std",
+        "image.mean AS brightness_mean",
+        "image.deviation AS brightness_std",
         "image.blur_score",
         "image.perceptual_hash",
         "image.decode_error",
     )
 
 
-def photo_quality(metrics: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Add `issue_flags`, the `quality_score` left after their penalties, and `needs_review`."""
+def _quality_rule(rules: QualityRules) -> dict[str, str]:
     issues = {
         "decode_error": "NOT decode_ok",
         "too_dark": f"brightness_mean < {rules.min_brightness}",
@@ -88,11 +130,23 @@ def photo_quality(metrics: DataFrame, rules: QualityRules = QualityRules()) -> D
         "low_resolution": f"decode_ok AND least(image_width, image_height) < {rules.min_side}",
     }
     penalties = " - ".join(f"if({issues[name]}, {penalty}, 0)" for name, penalty in QUALITY_PENALTIES.items())
-    return metrics.selectExpr(
-        "*",
-        f"double(greatest(1 - {penalties}, 0)) AS quality_score",
-        f"{all_matches(issues)} AS issue_flags",
-        f"size(issue_flags) > 0 OR quality_score < {rules.min_score} AS needs_review",
+    score, flags = f"double(greatest(1 - {penalties}, 0))", all_matches(issues)
+    needs_review = f"size({flags}) > 0 OR {score} < {rules.min_score}"
+    return {"quality_score": score, "issue_flags": flags, "needs_review": needs_review}
+
+
+def photo_quality(metrics: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Add `issue_flags`, the `quality_score` left after their penalties, and `needs_review`."""
+    return metrics.selectExpr("*", *(f"{value} AS {name}" for name, value in _quality_rule(rules).items()))
+
+
+def quality_function(rules: QualityRules = QualityRules()) -> str:
+    """The same rule as the definition of a SQL function, which Spark inlines into the queries that call it."""
+    return (
+        "(decode_ok BOOLEAN, image_width BIGINT, image_height BIGINT, "
+        "brightness_mean DOUBLE, brightness_std DOUBLE, blur_score DOUBLE) "
+        "RETURNS STRUCT<quality_score: DOUBLE, issue_flags: ARRAY<STRING>, needs_review: BOOLEAN> "
+        f"RETURN {struct_of(**_quality_rule(rules))}"
     )
 
 
@@ -130,8 +184,8 @@ def photo_usability(
         }
     )
     return (
-        _measured(images, decoder, "exposure", "sharpness", upright=False)
-        .select("*", "image.*", "image.exposure.*")
+        _measured(images, decoder, "mean", "deviation", "sharpness", upright=False)
+        .select("*", "image.*")
         .selectExpr(
             *(column for column in images.columns if column != "content"),
             "width IS NOT NULL AS readable",

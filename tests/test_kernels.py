@@ -1,13 +1,15 @@
-"""The Python kernels on their own, against direct definitions and hand-worked cases.
+"""The Python kernels, and what Spark derives from their output, against direct definitions and hand-worked cases.
 
 All pages, records and damaged files are made up for the tests.
 """
 
 import gzip
+import random
 import struct
 import sys
 import tracemalloc
 import zlib
+from types import SimpleNamespace
 from xml.etree import ElementTree
 
 import numpy as np
@@ -17,9 +19,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from proofmill.errors import MissingDecoderError
-from proofmill.kernels import archives, image_files, markup, pixels, shingles
+from proofmill.kernels import archives, image_files, pixels, shingles
+from proofmill.operators.crawl.blocks import BlockSettings, split_pages
+from proofmill.operators.photos import photo_metrics, photo_usability
+from proofmill.sources.tables import STORED_OBJECTS
 from tests.models import dedup, photos
-from tests.support.builders import png, png_file, texture, warc_record
+from tests.support.builders import frame, png, png_file, stored, texture, warc_record
+from tests.support.compare import by_key
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
 texts = st.lists(st.none() | st.text() | st.text("ab Σé_.\n"), min_size=1, max_size=6)
@@ -40,6 +46,11 @@ def test_a_batch_without_any_token_has_zero_signatures_and_no_bands():
     assert fingerprints == [dict(signature=[0] * 64, lsh_bands=[])] * 2
 
 
+def split(spark, pages, **settings):
+    rows = spark.createDataFrame(pa.table({"html": pa.array(pages, pa.string())})).coalesce(1)
+    return [tuple(row) for row in split_pages(rows, BlockSettings(min_chars=3, **settings)).collect()]
+
+
 @pytest.mark.parametrize(
     "html, expected",
     [
@@ -72,44 +83,54 @@ def test_a_batch_without_any_token_has_zero_signatures_and_no_bands():
         ("<div><template><template>no</template>never</template>yes</div>", ["yes"]),
         ("<p>fine<![odd <", ["fine"]),
         ("<p>R&D", ["R&D"]),
+        ("<p><b>" + "<span>" * 900 + "one</b>two", ["one two"]),
+        ("<p>text<script src=x />code</script><svg><script/></svg>more", ["text more"]),
+        ("<div>é😀<p>ßüö</p><p>ñ</p>数据</div>", ["é😀 数据", "ßüö"]),
         ("<b><div>" * 5000 + "deep" + "</b>" * 5000, ["deep"]),
     ],
     ids=lambda value: value[:30] if isinstance(value, str) else "",
 )
-def test_text_lands_where_a_browser_would_put_it(html, expected):
-    assert markup.page_texts(pa.array([html]), min_chars=3)[0]["texts"].as_py() == expected
+def test_text_lands_where_a_browser_would_put_it(spark, html, expected):
+    assert split(spark, [html])[0][1] == expected
 
 
-def test_a_callers_parser_builds_the_tree_instead():
+def test_a_callers_parser_builds_the_tree_instead(spark):
     page = "<html xmlns='urn:x'><title> T </title><p>own<div>inner</div>tail</p><script>hidden</script></html>"
-    found = markup.page_texts(pa.array([page, None]), min_chars=3, parser=ElementTree.fromstring).to_pylist()
-    assert found == [dict(title="T", texts=["own tail", "inner"]), dict(title="", texts=[])]
+    assert split(spark, [page, None], parser=ElementTree.fromstring) == [("T", ["own tail", "inner"]), ("", [])]
 
 
 _TAGS = "p b a code div li ul table tr td caption h1 svg title script select".split()
 
 
-@repeatable
-@given(st.lists(st.sampled_from([*(f"<{slash}{tag}>" for tag in _TAGS for slash in ("", "/")), "<!--", "<", "word "])))
-def test_no_tag_soup_fails_or_repeats_text(pieces):
-    found = markup.page_texts(pa.array(["".join(pieces)]), min_chars=4)[0]["texts"].as_py()
-    assert " ".join(found).count("word") <= pieces.count("word ")
+def test_no_tag_soup_fails_or_repeats_text(spark):
+    luck, pieces = random.Random(1), [*(f"<{slash}{tag}>" for tag in _TAGS for slash in ("", "/")), "<!--", "<"]
+    soups = ["".join(luck.choice([*pieces, *[f" word{n} "] * 9]) for n in range(size % 60)) for size in range(1000)]
+    for _, blocks in split(spark, soups):
+        found = [word for word in " ".join(blocks).split() if word.startswith("word")]
+        assert len(found) == len(set(found))
 
 
 @repeatable
 @given(st.integers(1, 300), st.integers(1, 20), st.lists(st.integers(0, 4), min_size=1, max_size=5))
-def test_grey_images_are_decoded_and_measured_exactly(height, width, filters):
+def test_grey_images_are_decoded_exactly(height, width, filters):
     grey = np.random.default_rng(height).choice([0, 1, 7, 128, 254, 255], (height, width))
     assert np.array_equal(pixels.decode_grey(png(grey, filters)), grey)
     assert np.array_equal(np.concatenate([*image_files.grey_png_strips(png(grey, filters), strip_pixels=150)]), grey)
-    extras = ("exposure", "blur_score", "perceptual_hash", "sharpness")
-    (measured,) = pixels.measure_images(pa.array([png(grey, filters)]), extras, pixels.decode_grey, True).to_pylist()
-    expected = photos.quality(png(grey))
-    assert measured["perceptual_hash"] == expected["perceptual_hash"]
-    assert [*measured["exposure"].values(), measured["blur_score"]] == pytest.approx(
-        [expected[name] for name in ("brightness_mean", "brightness_std", "blur_score")]
-    )
-    assert measured["sharpness"] == pytest.approx(photos.usability(png(grey))["sharpness"], abs=1e-4)
+
+
+def test_the_measures_that_spark_derives_from_the_sums_are_exact(spark):
+    luck = np.random.default_rng(1)
+    shapes = [(1, 1), (8, 8), *zip(luck.integers(1, 300, 100), luck.integers(1, 21, 100))]
+    greys = [luck.choice([0, 1, 7, 128, 254, 255], shape) for shape in shapes] + [np.full((131, 13), 77)]
+    images = {str(number): png(grey) for number, grey in enumerate(greys)}
+    objects = frame(spark, STORED_OBJECTS, stored("photos", images))
+    usability = by_key(photo_usability(objects), "object_key", "sharpness")
+    for name, measured in by_key(photo_metrics(objects), "object_key").items():
+        expected = photos.quality(images[name])
+        assert measured["perceptual_hash"] == expected["perceptual_hash"]
+        for measure in ("brightness_mean", "brightness_std", "blur_score"):
+            assert measured[measure] == pytest.approx(expected[measure])
+        assert usability[name] == pytest.approx(photos.usability(images[name])["sharpness"], abs=1e-4)
 
 
 def test_every_truncation_and_corruption_of_an_image_is_undecodable():
@@ -123,10 +144,10 @@ def test_a_huge_image_is_measured_in_bounded_memory():
     side, packer = 13_500, zlib.compressobj(1)
     rows = b"".join(packer.compress(b"\0" + bytes([row % 2 * 100]) * side) for row in range(side)) + packer.flush()
     tracemalloc.start()
-    measured = pixels.measure_images(pa.array([png_file(side, side, rows)]), ["exposure"], pixels.decode_grey, True)
+    measured = pixels.sum_pixels(pa.array([png_file(side, side, rows)]), ["grey"], pixels.decode_grey, True)
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
-    assert measured[0]["exposure"].as_py() == dict(mean=50, deviation=50) and peak < side * side / 4
+    assert measured[0]["grey"].as_py() == [50 * side**2, 5000 * side**2] and peak < side * side / 4
 
 
 def test_a_sound_image_without_a_decoder_stops_the_run_but_a_cut_one_is_flagged(monkeypatch):
@@ -135,13 +156,23 @@ def test_a_sound_image_without_a_decoder_stops_the_run_but_a_cut_one_is_flagged(
     jpeg = b"\xff\xd8" + segments + b"..\xff\xd9"
     for content in (jpeg, png_file(1, 1, zlib.compress(bytes(4)), colour_type=2)):
         with pytest.raises(MissingDecoderError):
-            pixels.measure_images(pa.array([content]), [], pixels.decode_grey, True)
-        cut = pixels.measure_images(
+            pixels.sum_pixels(pa.array([content]), [], pixels.decode_grey, True)
+        cut = pixels.sum_pixels(
             pa.array([content[:end] for end in range(len(content))]), [], pixels.decode_grey, True
         )
         assert all(cut.field("decode_error").to_pylist())
 
 
+def test_an_image_that_is_too_large_for_the_decoder_stops_the_run(monkeypatch):
+    def refuse(file):
+        raise OverflowError("too many pixels")
+
+    stand_in = SimpleNamespace(Image=SimpleNamespace(open=refuse, DecompressionBombError=OverflowError), ImageOps=None)
+    monkeypatch.setitem(sys.modules, "PIL", stand_in)
+    with pytest.raises(MissingDecoderError, match="too many pixels"):
+        pixels.sum_pixels(pa.array([b"\xff\xd8"]), [], pixels.decode_grey, True)
+
+
 @pytest.mark.parametrize("body_bytes", [5_000_000, 5_242_880])
 def test_huge_headers_take_nothing_from_the_body(body_bytes):
     record = warc_record("http://a.test/", b"b" * body_bytes, "text/html; " + "h" * 1_500_000, Note="w" * 1_500_000)
