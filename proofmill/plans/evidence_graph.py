@@ -9,10 +9,11 @@ from proofmill.operators.claims import TRUSTED_BUCKET
 from proofmill.operators.claims.materials import claim_materials
 from proofmill.operators.distribution import lookup
 from proofmill.operators.evidence_graph import evaluation, evidence, files, graph, manifests
+from proofmill.operators.evidence_graph.analysis import SQL_NAMES
 from proofmill.operators.evidence_graph.graph import ClaimEvidence
 from proofmill.operators.evidence_graph.schemas import OUTPUT_SCHEMAS
 from proofmill.operators.inference import REPORT_TASK
-from proofmill.operators.photos import QualityRules, photo_metrics, photo_quality, quality_summary
+from proofmill.operators.photos import QualityRules, photo_metrics, photo_quality, quality_function, quality_summary
 from proofmill.operators.quality import (
     count_unmatched_keys,
     count_violations,
@@ -64,7 +65,8 @@ def run(
 ) -> Release:
     """Publish the claims' evidence as Parquet and JSON lines. Labels feed only the evaluations.
 
-    The claims list their own materials, unless a `file_manifest` with one row per file does.
+    The claims list their own materials, unless a `file_manifest` with one row per file does. The release can be
+    queried in SQL, with the photo rule of this run as the function `photo_quality`; see `sources.catalog`.
     """
     labels = None if labels is None else read_labels(spark, labels)
     with scratch_scope(spark):
@@ -93,6 +95,7 @@ def run(
         release = new_release(spark, output).write(parquet=tables, jsonl=quarantine)
         release.write(jsonl={name: release.table(name) for name in tables})
         (release.folder / "validation_report.json").write_json({"inputs": input_report, "outputs": output_report})
+        release.declare_sql(SQL_NAMES, {"photo_quality": quality_function(options.rules)})
         model = None if runs is None else asdict(services.model)
         return release.publish(
             "evidence_graph", parameters=asdict(options), model=model, photo_quality=quality.asDict()

@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from proofmill import __version__
+from proofmill.errors import DataQualityError
 from proofmill.functions.sql import exprs
 from proofmill.session import run_together
 from proofmill.sources.files import format_of, read_table, write_table
@@ -30,7 +31,7 @@ class Release:
     """One run's tables and manifest."""
 
     def __init__(self, spark: SparkSession, folder: SharedPath, manifest: dict[str, Any]):
-        self._spark = spark
+        self.spark = spark
         self.folder = folder
         self.manifest = manifest
 
@@ -46,8 +47,8 @@ class Release:
         declared = Table(name, self.manifest["tables"][name]["columns"])
         path = self.path(name, file_format)
         if format_of(path) == "parquet":
-            return self._spark.read.schema(declared.schema).parquet(path)
-        return read_table(self._spark, path, declared)
+            return self.spark.read.schema(declared.schema).parquet(path)
+        return read_table(self.spark, path, declared)
 
     def write(self, **tables_by_format: Mapping[str, DataFrame]) -> "Release":
         """Write `parquet=`, `csv=` and `jsonl=` tables side by side, counting rows on the way."""
@@ -58,7 +59,7 @@ class Release:
             return counter.get["rows"]
 
         writes = [(name, form, rows) for form, tables in tables_by_format.items() for name, rows in tables.items()]
-        counts = run_together(self._spark, *(partial(write_one, *write) for write in writes))
+        counts = run_together(self.spark, *(partial(write_one, *write) for write in writes))
         for (name, file_format, rows), count in zip(writes, counts):
             entry = self.manifest["tables"].setdefault(
                 name, {"formats": [], "rows": count, "columns": dict(rows.dtypes)}
@@ -72,6 +73,11 @@ class Release:
             self.manifest["tables"][name]["key"] = list(key)
         return self
 
+    def declare_sql(self, names: Mapping[str, str], functions: Mapping[str, str]) -> "Release":
+        """State in the manifest which tables go by other names in SQL, and the definitions of the release's rules."""
+        self.manifest["sql"] = {"names": dict(names), "functions": dict(functions)}
+        return self
+
     def publish(self, job: str, **details: Any) -> "Release":
         """Write the manifest, which makes this the current release."""
         self.manifest.update(details, job=job, library_version=__version__, published_at=datetime.now(UTC).isoformat())
@@ -97,3 +103,10 @@ def current_release(spark: SparkSession, output: str) -> Release | None:
         if (root / run[0] / MANIFEST).exists():
             return Release(spark, root / run[0], (root / run[0] / MANIFEST).read_json())
     return None
+
+
+def require_release(spark: SparkSession, output: str) -> Release:
+    """The current release. Fails if there is none."""
+    if (release := current_release(spark, output)) is None:
+        raise DataQualityError(f"{output} holds no release")
+    return release
