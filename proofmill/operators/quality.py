@@ -71,7 +71,7 @@ def key_profile(rows: DataFrame, table_name: str, key_column: str) -> DataFrame:
     )
 
 
-def _with_row_digest(rows: DataFrame) -> DataFrame:
+def with_row_digest(rows: DataFrame) -> DataFrame:
     """Add a hash that tells apart rows with one key. Spark's hash skips nulls, so they are spelled out."""
     parts = (f"to_json({name})" if "<" in kind else name for name, kind in rows.dtypes)
     return rows.selectExpr("*", f"xxhash64({', '.join(f'{part}, isnull({part})' for part in parts)}) AS _digest")
@@ -84,7 +84,7 @@ def flag_contested(rows: DataFrame, key: str, every_row: bool = False) -> DataFr
     contested. With `every_row`, all the differing rows are kept, as a quarantine needs them.
     """
     others = (f"first({column}) AS {column}" for column in rows.columns if column != key)
-    per_key = _with_row_digest(rows).groupBy(key).agg(*exprs(*others, "min(_digest) != max(_digest) AS contested"))
+    per_key = with_row_digest(rows).groupBy(key).agg(*exprs(*others, "min(_digest) != max(_digest) AS contested"))
     if not every_row:
         return per_key
     marks = per_key.where("contested").select(key, "contested")

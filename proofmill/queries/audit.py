@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from proofmill.operators.audit import checks, conflicts, findings, history, scores
+from proofmill.operators.digests import differing_buckets
 from proofmill.operators.quality import diff_values
 from proofmill.scratch import materialize
 from proofmill.sources.tables import AUDIT_PROJECTS, EXPERT_SCORES, MODEL_RESPONSES, OCR_LINES, STORED_OBJECTS
@@ -80,6 +81,7 @@ def expert_supplier_history(spark: SparkSession, folder: str) -> DataFrame:
 def diff_expected_winners(spark: SparkSession, folder: str) -> DataFrame:
     """The tenders whose top-scored suppliers are not exactly the declared winner."""
     declared = AUDIT_PROJECTS.load(spark, folder).selectExpr("project_id", "original_winner_supplier_id AS supplier_id")
-    computed = scores.top_scored_suppliers(EXPERT_SCORES.load(spark, folder))
+    computed = materialize(scores.top_scored_suppliers(EXPERT_SCORES.load(spark, folder)), "winners")
+    declared, computed = differing_buckets(declared, computed, ["project_id"])
     differences = diff_values(computed, declared, ["project_id"], "supplier_id")
     return differences.toDF("project_id", "difference", "expected_supplier_id", "actual_supplier_ids")

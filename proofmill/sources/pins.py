@@ -3,25 +3,33 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from proofmill.errors import DataQualityError
 from proofmill.functions.arrow import kernel_column
 from proofmill.functions.sql import exprs, quoted
 from proofmill.kernels.remote_files import digest_files
-from proofmill.operators.quality import stack
+from proofmill.operators.digests import addressed, differing_nodes, differing_objects, digest_tree
+from proofmill.operators.quality import require_empty, stack
+from proofmill.scratch import materialize, scratch_scope
 from proofmill.sources.files import Source, read_raw
+from proofmill.sources.objects import hash_folder
+from proofmill.sources.releases import Release, require_release
 from proofmill.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class Pin:
-    """What an input is expected to be. Only the fields that are set are verified."""
+    """What an input is expected to be. Only the fields that are set are verified.
+
+    `parts` is the output folder in which the input's part files were pinned. A mismatch then names the changed ones.
+    """
 
     sha256: str | None = None
     bytes: int | None = None
     rows: int | None = None
     columns: Sequence[str] | None = None
+    parts: str | None = None
 
 
 def digest_inputs(spark: SparkSession, sources: Mapping[str, Source | None]) -> dict[str, dict]:
@@ -59,8 +67,19 @@ def require_expected(found: Mapping, expected: Mapping, subject: str) -> None:
         raise DataQualityError(f"{subject} differs from its pins: {'; '.join(differences)}")
 
 
+def compare_with_pin(hashed: DataFrame, pinned: Release) -> tuple[DataFrame, DataFrame]:
+    """The nodes and the objects in which hashed objects differ from a published digest tree."""
+    depth, found = pinned.manifest["depth"], materialize(addressed(hashed), "objects")
+    nodes = materialize(differing_nodes(pinned.table("tree"), digest_tree(found, depth)), "differing-nodes")
+    return nodes, differing_objects(pinned.table("objects"), found, nodes, depth)
+
+
 def verify_pin(spark: SparkSession, source: Source, table: Table, pin: Pin, digest: Mapping) -> None:
     """Fail unless the source, whose entry of `digest_inputs` is given, is what the pin describes."""
+    if pin.parts is not None:
+        with scratch_scope(spark):
+            _, parts = compare_with_pin(hash_folder(spark, source), require_release(spark, pin.parts))
+            require_empty(parts.select("bucket", "object_key", "difference"), f"parts of {table.name} have changed")
     expected = {"sha256": pin.sha256 and pin.sha256.lower(), "bytes": pin.bytes}
     require_expected(digest, {name: value for name, value in expected.items() if value is not None}, table.name)
     if pin.columns is not None:
