@@ -11,11 +11,13 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, wait
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from functools import cache, partial
-from urllib.parse import unquote
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from proofmill.kernels.pixels import Decoder, decode_grey, read_strips
 from proofmill.operators.distribution import lookup, spread
@@ -23,18 +25,18 @@ from proofmill.operators.inference import REQUEST_KEY
 from proofmill.operators.inference.ocr import ocr_documents
 from proofmill.operators.inference.prompts import SYSTEM_MESSAGE, reply_schema
 from proofmill.scratch import materialize, scratch_path
-from proofmill.session import run_together
-from proofmill.sources.journal import append_to_journal, read_journal
+from proofmill.sources.filesystem import SharedPath
+from proofmill.sources.journal import Entry, read_journal
 from proofmill.sources.objects import in_bucket, never_broadcast
 from proofmill.sources.tables import MODEL_RESPONSES
+from proofmill.workers import EngineResources, is_local, resident
 
 
 @dataclass(frozen=True)
 class ModelSettings:
     """Which model is called, and how. At most `tasks` times `calls_per_task` calls are in flight at once.
 
-    A task makes at most `requests_per_task` calls before its replies are stored, which is the most
-    that its loss can cost.
+    A task stores its replies after at most `requests_per_task` calls, which is the most that its loss can cost.
     """
 
     model: str = "vision-model"
@@ -78,26 +80,25 @@ _READING = pa.struct(
         ),
     }
 )
-_CALL = pa.struct(
-    {
-        "requested_at": pa.timestamp("us", "UTC"),
-        "finished_at": pa.timestamp("us", "UTC"),
-        "error_code": pa.string(),
-        "raw_response": pa.string(),
-    }
-)
+_CALL = ("requested_at", "finished_at", "error_code", "raw_response")
 
 
 def recognize_scans(
-    scans: DataFrame, engine_factory: Callable[[], OcrEngine], decoder: Decoder = decode_grey, tolerant: bool = False
+    scans: DataFrame,
+    engine_factory: Callable[[], OcrEngine],
+    decoder: Decoder = decode_grey,
+    tolerant: bool = False,
+    resources: EngineResources = EngineResources(),
 ) -> DataFrame:
-    """Read each object with an engine built once per task, giving OCR lines plus `failure_reason`.
+    """Read each object with an engine built once per Python worker, giving OCR lines plus `failure_reason`.
 
     Every scan gives at least one row; one without text has a null line. An undecodable image never
-    reaches the engine. An engine error fails the run, or with `tolerant` only that scan.
+    reaches the engine. An engine error fails the run, or with `tolerant` only that scan. On a cluster,
+    the stage that runs the engines asks for their `resources`.
     """
+    engine = resident(scans.sparkSession, engine_factory)
 
-    def read(engine: Callable[[], OcrEngine], content: bytes) -> tuple:
+    def read(content: bytes) -> tuple:
         try:
             deque(read_strips(content, decoder, upright=False)[1], maxlen=0)
         except ValueError:
@@ -111,16 +112,16 @@ def recognize_scans(
             return "ocr_engine_failed", []
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        engine = cache(engine_factory)
         for batch in batches:
-            readings = pa.array([read(engine, content.as_py()) for content in batch["content"]], _READING)
+            readings = pa.array([read(content.as_py()) for content in batch["content"]], _READING)
             yield batch.drop_columns("content").append_column("reading", readings)
 
     schema = """bucket string, object_key string, reading struct<failure_reason: string,
         detections: array<struct<text: string, confidence: double, corners: array<double>>>>"""
+    scans = spread(scans.select("bucket", "object_key", "content"), "object_key")
     lines = (
-        spread(scans.select("bucket", "object_key", "content"), "object_key")
-        .mapInArrow(read_batches, schema)
+        (scans.coalesce(resources.engines) if resources.engines else scans)
+        .mapInArrow(read_batches, schema, profile=None if is_local(scans.sparkSession) else resources.profile())
         .selectExpr("*", "posexplode_outer(reading.detections) AS (position, line)")
         .selectExpr("object_key", "bucket", "coalesce(position, 0) AS line_no", "line.*", "reading.failure_reason")
     )
@@ -149,7 +150,7 @@ def attach_images(
 
 
 class _Caller:
-    """One task's calls. Each runs on a thread of its own, so that a client that hangs can be left behind.
+    """One lot's calls. Each runs on a thread of its own, so that a client that hangs can be left behind.
 
     A call keeps its slot until the client really returns, even after its timeout, so a slow server never gets
     more load. A request that finds all slots held by overdue calls fails without being sent.
@@ -176,7 +177,7 @@ class _Caller:
         return requested_at, *(reply.result() if in_time else (deadline, "timeout", None))
 
     def drain(self) -> None:
-        """Let overdue calls end, as long as they keep ending, before the next task adds its own."""
+        """Let overdue calls end, as long as they keep ending, before the next lot adds its own."""
         all(self._slots.acquire(timeout=self._settings.timeout_seconds) for _ in range(self._settings.calls_per_task))
 
     def _ask(self, reply: Future, task: str, prompt: str, image: bytes) -> None:
@@ -189,23 +190,13 @@ class _Caller:
         self._slots.release()
 
 
-def _send(requests: DataFrame, client_factory: Callable[[], ModelClient], settings: ModelSettings) -> DataFrame:
-    def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        caller = _Caller(client_factory(), settings)
-        for batch in batches:
-            started = list(map(caller.start, *(batch[name].to_pylist() for name in ("task", "prompt_text", "image"))))
-            calls = pa.array([caller.outcome(*call) for call in started], _CALL)
-            yield batch.drop_columns(["prompt_text", "image"]).append_column("call", calls)
-        caller.drain()
-
-    schema = f"""{' string, '.join(REQUEST_KEY)} string, attempt int,
-        call struct<requested_at: timestamp, finished_at: timestamp, error_code: string, raw_response: string>"""
-    identity = f"to_json(struct({', '.join(REQUEST_KEY)}, attempt, unix_micros(call.requested_at)))"
-    return (
-        requests.mapInArrow(send_batches, schema)
-        .selectExpr("*", "call.*", f"sha2({identity}, 256) AS response_id")
-        .select(*MODEL_RESPONSES.columns)
-    )
+def _send_lot(requests: Iterable[dict], caller: _Caller) -> list[dict]:
+    """One log row per request. Only the images of the calls in flight are held."""
+    started = []
+    for request in requests:
+        call = caller.start(request["task"], request.pop("prompt_text"), request.pop("image"))
+        started.append((request | {"response_id": uuid.uuid4().hex}, call))
+    return [row | dict(zip(_CALL, caller.outcome(*call))) for row, call in started]
 
 
 def prompt_model(
@@ -218,25 +209,26 @@ def prompt_model(
 
     Requests also carry the request key and `attempt`, which travel beside the call, so nothing in a
     reply can attach it to another file. A call that fails or times out gives a row without text.
-    Requests are staged in files, and each file is sent by one task without another shuffle. A task
-    starts as soon as another has stored its replies. With a `journal` folder the stored rows outlive
-    the run, even one that is stopped halfway.
+
+    Requests are staged in lots, and one Spark job of `settings.tasks` tasks sends them without another
+    shuffle. A task stores each lot's replies as soon as it has them, and when Spark runs it again it
+    skips the lots that are stored. With a `journal` folder they outlive the run, even one that is stopped.
     """
     spark = requests.sparkSession
-    calls = f"{journal}/{uuid.uuid4().hex}" if journal else scratch_path(spark, "model-calls")
+    calls = SharedPath(spark, f"{journal}/{uuid.uuid4().hex}" if journal else scratch_path(spark, "model-calls")).uri
     questions = requests.select(*REQUEST_KEY, "attempt", "prompt_text", "image")
     staged = materialize(questions, "model-requests", rows_per_file=settings.requests_per_task)
-    stopped = threading.Event()
-
-    def send_file(path: str) -> None:
-        try:
-            if not stopped.is_set():
-                own = spark.read.schema(staged.schema).parquet(unquote(path)).coalesce(1)
-                append_to_journal(_send(own, client_factory, settings), calls)
-        except Exception:
-            stopped.set()
-            raise
-
-    files = sorted(row.file_path for row in staged.select("_metadata.file_path").distinct().collect())
-    run_together(spark, *(partial(send_file, path) for path in files), at_once=settings.tasks)
+    log_schema = to_arrow_schema(StructType.fromDDL(MODEL_RESPONSES.schema))
+
+    def send_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
+        for lot, own in groupby(rows, itemgetter("lot")):
+            if not (entry := Entry(f"{calls}/{lot}")).exists():
+                caller = _Caller(client_factory(), settings)
+                entry.write(pa.Table.from_pylist(_send_lot(own, caller), log_schema))
+                caller.drain()
+            yield pa.record_batch({"lot": [lot]})
+
+    lots = staged.selectExpr("*", "md5(concat(_metadata.file_name, ':', _metadata.file_block_start)) AS lot")
+    lots.coalesce(settings.tasks).mapInArrow(send_lots, "lot string").write.format("noop").mode("append").save()
     return read_journal(spark, calls, MODEL_RESPONSES.schema)

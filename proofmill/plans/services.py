@@ -23,6 +23,7 @@ from proofmill.scratch import materialize_measured
 from proofmill.sources.files import Source, read_table
 from proofmill.sources.journal import no_rows, read_journal
 from proofmill.sources.tables import MODEL_RESPONSES, OCR_LINES, Table
+from proofmill.workers import EngineResources
 
 
 def _recording(spark: SparkSession, log: Source | None, table: Table) -> DataFrame:
@@ -33,8 +34,9 @@ def _recording(spark: SparkSession, log: Source | None, table: Table) -> DataFra
 class Services:
     """Recorded logs, live services, or both: a live service is asked only what the logs leave open.
 
-    The factories run on the executors, once per task. Live model calls are added to `call_journal`,
-    if one is given, and count as recorded in later runs of the same model and versions.
+    The factories run on the executors: an engine's once per Python worker, and a client's once per lot
+    of requests. Live model calls are added to `call_journal`, if one is given, and count as recorded in
+    later runs of the same model and versions.
     """
 
     ocr_log: Source | None = None
@@ -44,6 +46,7 @@ class Services:
     model: ModelSettings = ModelSettings()
     call_journal: str | None = None
     decoder: Decoder = decode_grey
+    ocr_resources: EngineResources = EngineResources()
 
     @property
     def _own_journal(self) -> str | None:
@@ -60,7 +63,8 @@ class Services:
             return recorded
         key = ["bucket", "object_key"]
         unread = scans.select(*key).distinct().join(recorded.select(*key).distinct(), key, "left_anti")
-        lines = recognize_scans(objects.join(unread, key, "left_semi"), self.ocr_engine, self.decoder, tolerant)
+        scans = objects.join(unread, key, "left_semi")
+        lines = recognize_scans(scans, self.ocr_engine, self.decoder, tolerant, self.ocr_resources)
         return recorded.unionByName(lines.drop("failure_reason"))
 
     def recorded_responses(self, spark: SparkSession) -> DataFrame:

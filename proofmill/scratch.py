@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from proofmill.functions.sql import exprs
 from proofmill.sources.filesystem import SharedPath
+from proofmill.workers import is_local
 
 # Ids and hashes rarely repeat, so dictionaries would be wasted work; and nobody waits for a marker file.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
@@ -29,7 +30,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="proofmill-"))
     return context.getCheckpointDir()

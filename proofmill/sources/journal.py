@@ -2,8 +2,11 @@
 
 import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from proofmill.kernels.remote_files import resolve, write_whole
 from proofmill.sources.filesystem import SharedPath
 
 
@@ -22,6 +25,21 @@ def append_to_journal(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(entry)
 
 
+class Entry:
+    """An entry that a running task writes by itself, laid out as Spark lays out a finished write."""
+
+    def __init__(self, uri: str):
+        self._filesystem, self._folder = resolve(uri)
+
+    def exists(self) -> bool:
+        return self._filesystem.get_file_info(f"{self._folder}/part.parquet").is_file
+
+    def write(self, rows: pa.Table) -> None:
+        pq.write_table(rows, buffer := pa.BufferOutputStream())
+        write_whole(self._filesystem, f"{self._folder}/part.parquet", buffer.getvalue())
+        write_whole(self._filesystem, f"{self._folder}/_SUCCESS", b"")
+
+
 def read_journal(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The rows of all entries written so far."""
     if not SharedPath(spark, folder).exists():

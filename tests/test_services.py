@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import threading
 import time
 import urllib.request
@@ -11,9 +12,11 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from proofmill.errors import DataQualityError
+from proofmill.operators.inference import services
 from proofmill.operators.inference.audit_facts import require_valid_facts, validate_audit_facts
 from proofmill.operators.inference.chat_client import ChatClient
 from proofmill.operators.inference.forms import form_fields
@@ -29,6 +32,7 @@ from proofmill.operators.inference.services import (
 )
 from proofmill.plans.services import Services
 from proofmill.sources.tables import MODEL_RESPONSES, STORED_OBJECTS
+from proofmill.workers import EngineResources
 from tests.support.builders import audit_fact, box, call, damage, frame, png, sha256, stored
 from tests.support.compare import by_key, rows_of
 
@@ -80,6 +84,60 @@ def test_an_engine_is_built_once_per_task_however_many_batches_it_reads(spark, c
     assert lines.count() == 200 and lines.select("text").distinct().count() <= spark.sparkContext.defaultParallelism
 
 
+def many_scans(spark, tmp_path, files):
+    scans = frame(spark, STORED_OBJECTS, stored("scans", {str(n): png([[n]]) for n in range(200)}))
+    scans.repartition(files).write.parquet(f"{tmp_path}/scans")
+    return spark.read.parquet(f"{tmp_path}/scans")
+
+
+def test_an_engine_is_loaded_once_per_worker_over_many_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+
+    def build_engine():
+        identity = uuid.uuid4().hex
+        return lambda content: [(f"{os.getpid()} {identity} {TaskContext.get().partitionId()}", 1.0, None)]
+
+    def census(resources):
+        lines = recognize_scans(scans, build_engine, resources=resources).collect()
+        return [len(set(values)) for values in zip(*(line.text.split() for line in lines))]
+
+    scans = many_scans(spark, tmp_path, 60)
+    workers, loads, tasks = census(EngineResources())
+    assert loads == workers < tasks == 60
+    assert census(EngineResources(engines=2))[2] == 2
+
+
+def test_on_a_cluster_the_engines_stage_asks_for_their_resources(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(services, "is_local", lambda spark: False)
+    monkeypatch.setattr(services, "materialize", lambda rows, label: rows)
+    resources = EngineResources(cpus=2, gpus=0.25, executor_gpus=1)
+    lines = recognize_scans(many_scans(spark, tmp_path, 1), lambda: None, resources=resources)
+    stage = lines._jdf.queryExecution().analyzed()
+    while stage.nodeName() != "MapInArrow":
+        stage = stage.child()
+    task, executor = stage.profile().get().taskResourcesJMap(), stage.profile().get().executorResourcesJMap()
+    assert [task["cpus"].amount(), task["gpu"].amount()] == [2, 0.25]
+    assert [executor["cores"].amount(), executor["gpu"].amount()] == [8, 1]
+    assert EngineResources().profile() is None
+
+
+def test_all_lots_are_sent_by_one_job_whose_tasks_skip_what_is_stored(spark, tmp_path, monkeypatch):
+    def client(prompt, image, settings):
+        (tmp_path / f"asked-{uuid.uuid4().hex}").touch()
+        return "reply"
+
+    waiting, settings = requests(spark, ["ask"] * 30), ModelSettings(tasks=2, requests_per_task=2)
+    staged = services.materialize(waiting, "requests", rows_per_file=2)
+    monkeypatch.setattr(services, "materialize", lambda *arguments, **options: staged)
+    monkeypatch.setattr(services, "scratch_path", lambda spark, label: f"{tmp_path}/calls")
+    for _ in range(2):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+        log = prompt_model(waiting, lambda: client, settings)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert log.count() == len(list(tmp_path.glob("asked-*"))) == 30
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 1
+
+
 def test_each_request_gets_its_own_reply_or_its_own_error(spark):
     def client(prompt, image, settings):
         time.sleep(30 * (prompt == "hang"))
@@ -142,8 +200,8 @@ def test_a_stopped_run_keeps_its_finished_tasks_and_the_next_asks_only_the_rest(
 
     def run(survives_tasks):
         model = ModelSettings(tasks=1, requests_per_task=3)
-        services = Services(model_client=partial(build_client, survives_tasks), model=model, call_journal=output)
-        return by_key(services.responses("task", waiting, objects, "photos"), "file_id", "raw_response")
+        live = Services(model_client=partial(build_client, survives_tasks), model=model, call_journal=output)
+        return by_key(live.responses("task", waiting, objects, "photos"), "file_id", "raw_response")
 
     with pytest.raises(PySparkException, match="went away"):
         run(survives_tasks=2)
