@@ -5,6 +5,7 @@ from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from proofmill.operators.claims import TRUSTED_BUCKET
 from proofmill.operators.claims.materials import claim_materials
@@ -12,7 +13,7 @@ from proofmill.operators.evidence_graph import evidence, files
 from proofmill.operators.evidence_graph.schemas import OUTPUT_SCHEMAS
 from proofmill.operators.inference import REPORT_TASK
 from proofmill.operators.photos import photo_hashes
-from proofmill.operators.quality import require_schema, stack
+from proofmill.operators.quality import count_repeated_keys, require_no_violations, require_schema, stack
 from proofmill.plans.services import Services
 from proofmill.scratch import materialize, scratch_scope
 from proofmill.sources.files import Source, read_table
@@ -20,6 +21,8 @@ from proofmill.sources.objects import open_objects
 from proofmill.sources.releases import Release, new_release
 from proofmill.sources.tables import CLAIMS
 
+_SHARED_RUN_ID = "concat_ws(':', run_id, provider, model_name, model_version)"
+
 
 def run(
     spark: SparkSession,
@@ -33,7 +36,8 @@ def run(
     """Publish one ledger of all models' runs, their findings, and the `review` that marks the changed photos.
 
     Models run in the order given, on photos that are decoded once. They may share a call journal. With
-    `max_model_errors`, a model with more unsuccessful runs stops the job before the next is asked.
+    `max_model_errors`, a model with more unsuccessful runs stops the job before the next is asked. Here a
+    `run_id` also names the model, so that it is the key of both the ledger and the findings.
     """
     if len({tuple(services.model.identity.values()) for services in models}) < max(len(models), 2):
         raise ValueError("a review needs at least two models, which differ in name or version")
@@ -46,13 +50,16 @@ def run(
         runs = []
         for services in models:
             log = services.responses(REPORT_TASK, evidence.report_requests(photos), objects, bucket)
-            runs.append(materialize(evidence.photo_model_runs(photos, log, services.model), "model-runs"))
+            own = evidence.photo_model_runs(photos, log, services.model).withColumn("run_id", F.expr(_SHARED_RUN_ID))
+            runs.append(materialize(own, "model-runs"))
             if max_model_errors is not None:
                 evidence.require_error_budget(runs[-1], max_model_errors)
 
+        require_no_violations(count_repeated_keys(stack(*runs), ["run_id"], "repeated_run_id"), "the ledger")
         tables = evidence.run_tables(stack(*runs))
         for name, rows in tables.items():
             require_schema(rows, OUTPUT_SCHEMAS[name], name)
         review = {"review": evidence.mark_changes(stack(*runs))}
         release = new_release(spark, output).write(parquet=tables | review, jsonl=tables)
+        release.declare_keys(**dict.fromkeys(tables | review, ["run_id"]))
         return release.publish("model_review", models=[asdict(services.model) for services in models])

@@ -156,6 +156,8 @@ def test_a_new_model_is_asked_afresh_and_a_known_one_never_again(spark, seven_ph
         models = [replace(shared, model=ModelSettings(model_version=version, tasks=1)) for version in versions]
         release = model_review.run(spark, *seven_photos[:2], output, models, max_model_errors=0)
         assert {row["model_version"] for row in rows_of(release.table("photo_damage_evidence", "jsonl"))} == {*versions}
+        (key,) = release.manifest["tables"]["photo_model_runs"]["key"]
+        assert release.table("photo_damage_evidence").join(release.table("photo_model_runs"), key).count() == 12
         return [row["file_id"] for row in rows_of(release.table("review")) if row["changed"]]
 
     assert (review("1", "2"), review("1", "3")) == ([], ["small", "small"])
