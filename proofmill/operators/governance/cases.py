@@ -10,7 +10,7 @@ from proofmill.sources.objects import never_broadcast
 
 FRESH_DAYS = 30
 
-_ASSERTS = "claim_key != '' AND claim_value != ''"
+ASSERTS = "claim_key != '' AND claim_value != ''"
 _NEWEST_FIRST = ("-unix_date(observed_at)", "record_id")
 _DISTINCT_LISTS = ("source_systems", "modalities", "license_ids")
 _ORDERED_LISTS = ("evidence_ids", "asset_ids")
@@ -46,7 +46,7 @@ def evidence_conflicts(evidence: DataFrame, page_size: int | None = None) -> Dat
     in order, and the values that they assert.
     """
     fact = ["case_id", "claim_key"]
-    assertions = materialize(evidence.where(_ASSERTS).select(*fact, "claim_value", "record_id"), "assertions")
+    assertions = materialize(evidence.where(ASSERTS).select(*fact, "claim_value", "record_id"), "assertions")
     disputed = (
         assertions.groupBy(*fact)
         .agg(*exprs("count(DISTINCT claim_value) AS distinct_values"))
@@ -97,13 +97,18 @@ def evidence_rollup(
     )
 
 
+def review_state(blockers: str, stale: str) -> str:
+    """A case's state, given its number of gaps, conflicts and risks, and that of its stale evidence."""
+    return first_match({"blocked": f"{blockers} > 0", "needs_review": f"{stale} > 0"}, "ready")
+
+
 def case_states(cases: DataFrame, evidence: DataFrame, fresh_days: int = FRESH_DAYS) -> DataFrame:
     """Every sound case with its counts and `review_state`, from pre-aggregated counts alone.
 
     A gap, conflict or risk blocks a case; otherwise stale evidence means that it needs review.
     """
     counts = _evidence_counts(fresh_days)
-    per_fact = evidence.groupBy("case_id", *exprs(f"if({_ASSERTS}, claim_key, NULL) AS fact")).agg(
+    per_fact = evidence.groupBy("case_id", *exprs(f"if({ASSERTS}, claim_key, NULL) AS fact")).agg(
         *exprs(
             *(f"{count} AS {name}" for name, count in counts.items()),
             *(f"bool_or(evidence_type = '{kind}') AS has_{kind}" for kind in MODALITIES),
@@ -120,13 +125,7 @@ def case_states(cases: DataFrame, evidence: DataFrame, fresh_days: int = FRESH_D
     gaps = all_matches(
         {kind: f"array_contains(required_types, '{kind}') AND has_{kind} IS NOT TRUE" for kind in MODALITIES}
     )
-    state = first_match(
-        {
-            "blocked": "missing_evidence_count + conflict_count + risk_count > 0",
-            "needs_review": "stale_evidence_count > 0",
-        },
-        "ready",
-    )
+    state = review_state("missing_evidence_count + conflict_count + risk_count", "stale_evidence_count")
     return (
         cases.join(per_case, "case_id", "left")
         .fillna(0, [*counts, "conflict_count"])

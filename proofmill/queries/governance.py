@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from proofmill.operators.governance import cases, checks, evidence
+from proofmill.operators.governance.withdrawal import withdrawal_impact
 from proofmill.queries import PAGE_ENTRIES
 from proofmill.scratch import materialize
 from proofmill.sources.tables import BUSINESS_CASES, EVIDENCE_LINKS, MEDIA_ASSETS, STORED_OBJECTS
@@ -84,3 +85,9 @@ def case_review_queue(spark: SparkSession, folder: str) -> DataFrame:
 def case_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Cases and evidence per review state."""
     return cases.status_summary(cases.case_states(*_cases_and_evidence(spark, folder)))
+
+
+def asset_withdrawal_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What withdrawing each evidence asset would do to the gaps, conflicts and states of its cases."""
+    sound, usable = _cases_and_evidence(spark, folder)
+    return withdrawal_impact(sound, materialize(usable, "evidence"))

@@ -204,3 +204,35 @@ def case_status_summary(folder):
         dict(review_state=state, cases=len(cases), evidence_records=sum(case["evidence_count"] for case in cases))
         for state, cases in grouped(case_evidence_governance(folder), "review_state").items()
     ]
+
+
+def _judged(case, links):
+    gaps = set(case["required_types"] or []) & set(MODALITIES) - {link["evidence_type"] for link in links}
+    conflicts = _conflicts(links)
+    blocked = gaps or conflicts or any(link["risk_count"] for link in links)
+    state = holding(blocked=blocked, needs_review=any(link["stale"] for link in links), ready=True)[0]
+    return len(gaps), len(conflicts), state
+
+
+def withdrawals(cases, evidence):
+    by_case, rows = grouped(evidence, "case_id"), []
+    for asset_id, own in grouped(evidence, "asset_id").items():
+        counts = Counter(link_count=len(own))
+        for case_id in grouped(own, "case_id"):
+            gaps, conflicts, before = _judged(cases[case_id], by_case[case_id])
+            rest = [link for link in by_case[case_id] if link["asset_id"] != asset_id]
+            gaps_after, conflicts_after, after = _judged(cases[case_id], rest)
+            counts.update(
+                case_count=1,
+                new_gap_count=gaps_after - gaps,
+                resolved_conflict_count=conflicts - conflicts_after,
+                newly_blocked_count=int(before != "blocked" == after),
+                unblocked_count=int(before == "blocked" != after),
+                newly_ready_count=int(before != "ready" == after),
+            )
+        rows.append(dict(counts, asset_id=asset_id))
+    return rows
+
+
+def asset_withdrawal_impact(folder):
+    return withdrawals(_sound_cases(folder), evidence_features(folder))
