@@ -16,11 +16,15 @@ from proofmill.operators.assets.snapshots import mirror_downloader, web_download
 from proofmill.operators.claims import TRUSTED_BUCKET
 from proofmill.operators.claims.packets import PacketRules
 from proofmill.operators.crawl.blocks import BlockSettings
+from proofmill.operators.crawl.fetching import FetchSettings
 from proofmill.operators.dedup.settings import DedupSettings
+from proofmill.operators.digests import DEPTH
+from proofmill.operators.evidence_graph.analysis import REPORTS
 from proofmill.operators.governance.cases import FRESH_DAYS
 from proofmill.operators.inference.chat_client import ChatClient
 from proofmill.operators.inference.services import ModelSettings
 from proofmill.plans import (
+    archive_index,
     asset_snapshot,
     case_governance,
     claim_disposition,
@@ -29,18 +33,22 @@ from proofmill.plans import (
     evidence_graph,
     model_review,
     procurement_audit,
+    range_fetch,
+    similarity_index,
+    store_pin,
     training_release,
     web_dedup,
 )
 from proofmill.plans.services import Services
 from proofmill.session import build_session
-from proofmill.sources import tables
+from proofmill.sources import catalog, tables
 from proofmill.sources.database import Database
 from proofmill.sources.files import Source, read_table
 from proofmill.sources.filesystem import SharedPath
 from proofmill.sources.pins import Pin
-from proofmill.sources.releases import Release, current_release
+from proofmill.sources.releases import Release, new_release, require_release
 from proofmill.streaming import monitors
+from proofmill.workers import EngineResources
 
 _PATHS = {
     "archives": "object table, folder or web address that holds the archive files",
@@ -52,6 +60,9 @@ _PATHS = {
     "earlier": "output folder whose current release is to be updated",
     "index": "crawl index or record manifest",
     "links": "evidence links",
+    "pinned": "output folder of store-pin",
+    "published": "output folder whose current release is to be read",
+    "query": f"SQL text, or one of the evidence reports {', '.join(REPORTS)}",
     "projects": "tenders with their suppliers and evidence files",
     "scores": "panel scores",
     "store": "object table, or folder with one subfolder per bucket",
@@ -59,15 +70,21 @@ _PATHS = {
 }
 
 _OPTIONS = {
+    "as_files": "pin the part files of a Parquet table, not the objects in its rows",
+    "attempts": "times that a throttled request is sent before its task fails",
     "band_rows": "signature slots per band",
     "bucket": "the only bucket that files are read from",
+    "buckets": "buckets of a new index; 0 for one per shuffle partition",
     "call_journal": "folder that keeps live model calls for later runs",
     "calls_per_task": "model calls that a task has in flight at once",
     "challenger": "name of the model to compare with",
     "challenger_log": "recorded calls of that model",
     "challenger_version": "version of that model",
     "clusters_only": "write no tables about pairs, and so need no budget",
+    "connections": "tasks that fetch at once; 0 for one per shuffle partition",
+    "crawl_index": "crawl index to compare the records with",
     "database": "JDBC address to read the claims from, and to replace the table claim_disposition in",
+    "depth": "levels of the digest tree below its root; 0 to choose by the number of objects",
     "every": "keep running, at an interval such as '1 minute'; by default, catch up and stop",
     "fail_on_warnings": "also stop on warnings about the manifests",
     "files": "table with one row per file, if the main input does not list them",
@@ -75,6 +92,7 @@ _OPTIONS = {
     "labels": "human photo labels to evaluate against",
     "local_store": "store whose good copies are adopted instead of fetched",
     "max_blocks": "most blocks taken from a page",
+    "max_gap": "most unwanted bytes between two ranges of one request",
     "max_model_errors": "unsuccessful model runs that a strict run allows",
     "max_pair_slots": "most document pairs that the band buckets may hold",
     "max_tokens": "longest model reply",
@@ -86,7 +104,10 @@ _OPTIONS = {
     "model_client": "module:function that builds a model client",
     "model_url": "address of a chat-completions server; its key is read from PROOFMILL_MODEL_KEY",
     "model_version": "version of the model",
+    "ocr_cpus": "CPUs that one OCR engine needs",
     "ocr_engine": "module:function that builds an OCR engine",
+    "ocr_engines": "most OCR engines at once; 0 for as many as fit",
+    "ocr_gpus": "GPUs, or the share of one, that one OCR engine needs",
     "ocr_log": "recorded OCR lines",
     "pins": "JSON file with the expected sha256, bytes, rows or columns of inputs, by their names",
     "portable_hashes": "band by the slow BLAKE2b signatures that other systems can reproduce",
@@ -103,12 +124,12 @@ _OPTIONS = {
     "slots": "slots of a MinHash signature",
     "snapshot_metadata": "JSON file that pins the input, such as a block snapshot's manifest",
     "store_is_snapshot": "the store is the output folder of asset-snapshot",
-    "strict": "stop on bad input rows instead of quarantining them",
+    "strict": "stop on bad input instead of only reporting it",
     "suppliers": "table with one row per supplier, if the projects do not list them; needs --files",
     "tasks": "tasks that call the model at once",
     "temperature": "sampling temperature of the model",
     "threshold": "lowest Jaccard similarity of duplicates",
-    "timeout_seconds": "longest wait for a model reply",
+    "timeout_seconds": "longest wait for a reply",
 }
 
 _DEDUP = {
@@ -124,7 +145,9 @@ _MODEL = vars(ModelSettings())
 _SERVICES = {
     **dict.fromkeys(("ocr_log", "response_log", "ocr_engine", "model_client", "model_url", "call_journal")),
     **_MODEL,
+    **{f"ocr_{name}": getattr(EngineResources, name) for name in ("cpus", "gpus", "engines")},
 }
+_FETCHING = {name: getattr(FetchSettings, name) for name in ("max_gap", "timeout_seconds", "attempts", "connections")}
 _ASSETS = {"pins": None, "store_is_snapshot": False, "strict": False}
 
 
@@ -137,7 +160,8 @@ def _dedup_options(args: Namespace) -> web_dedup.DedupOptions:
 
 
 def _crawl_options(args: Namespace) -> crawl.CrawlOptions:
-    return crawl.CrawlOptions(BlockSettings(**_chosen(args, _BLOCKS)), strict=args.strict)
+    fetching = FetchSettings(**_chosen(args, _FETCHING))
+    return crawl.CrawlOptions(BlockSettings(**_chosen(args, _BLOCKS)), strict=args.strict, fetching=fetching)
 
 
 def _pins(spark: SparkSession, args: Namespace) -> dict[str, Pin]:
@@ -153,9 +177,9 @@ def _services(args: Namespace) -> Services:
     engine, client = (name and resolve_name(name) for name in (args.ocr_engine, args.model_client))
     if args.model_url:
         client = partial(ChatClient, args.model_url, os.environ.get("PROOFMILL_MODEL_KEY", ""))
-    return Services(
-        args.ocr_log, args.response_log, engine, client, ModelSettings(**_chosen(args, _MODEL)), args.call_journal
-    )
+    model = ModelSettings(**_chosen(args, _MODEL))
+    needs = EngineResources(args.ocr_cpus, args.ocr_gpus, args.ocr_engines)
+    return Services(args.ocr_log, args.response_log, engine, client, model, args.call_journal, ocr_resources=needs)
 
 
 def _web_dedup(spark: SparkSession, args: Namespace) -> Release:
@@ -166,11 +190,52 @@ def _web_dedup(spark: SparkSession, args: Namespace) -> Release:
 
 def _dedup_update(spark: SparkSession, args: Namespace) -> Release:
     """Add new documents to a deduplicated release."""
-    if (earlier := current_release(spark, args.earlier)) is None:
-        raise DataQualityError(f"{args.earlier} holds no release")
+    earlier = require_release(spark, args.earlier)
     return dedup_update.run(spark, earlier, args.documents, args.output, _dedup_options(args))
 
 
+def _index_add(spark: SparkSession, args: Namespace) -> Release:
+    """Look documents up in the similarity index of the output folder, and add them to it."""
+    return similarity_index.ingest(spark, args.output, args.documents, _dedup_options(args).settings, args.buckets)
+
+
+def _index_lookup(spark: SparkSession, args: Namespace) -> Release:
+    """Find each document's closest copy in a similarity index, which stays as it is."""
+    verdicts = similarity_index.look_up(spark, args.published, args.documents, _dedup_options(args).settings)
+    return new_release(spark, args.output).write(parquet={"verdicts": verdicts}).publish("similarity_lookup")
+
+
+def _archive_index(spark: SparkSession, args: Namespace) -> Release:
+    """Rebuild the index of the records in web archives."""
+    return archive_index.run(spark, args.archives, args.output, args.crawl_index, args.strict)
+
+
+def _range_fetch(spark: SparkSession, args: Namespace) -> Release:
+    """Fetch the archive ranges of a record manifest in few requests."""
+    settings = FetchSettings(**_chosen(args, _FETCHING))
+    return range_fetch.run(spark, args.index, args.archives, args.output, settings, args.strict)
+
+
+def _store_pin(spark: SparkSession, args: Namespace) -> Release:
+    """Pin a whole store with a tree of digests."""
+    return store_pin.pin(spark, args.store, args.output, args.depth or None, args.as_files)
+
+
+def _store_verify(spark: SparkSession, args: Namespace) -> Release:
+    """List the objects in which a store differs from its pin."""
+    report = store_pin.verify(spark, args.store, require_release(spark, args.pinned), args.output)
+    if args.strict:
+        store_pin.require_identical(report)
+    return report
+
+
+def _sql(spark: SparkSession, args: Namespace) -> Release:
+    """Answer a SQL query from the tables of a release, as the table answer."""
+    source, text = require_release(spark, args.published), REPORTS.get(args.query, args.query)
+    release = new_release(spark, args.output).write(parquet={"answer": catalog.query(source, text)})
+    return release.publish("sql", source_release=str(source.folder), query=text)
+
+
 def _crawl_snapshot(spark: SparkSession, args: Namespace) -> Release:
     """Extract the text blocks of wanted pages from a crawl."""
     return crawl.snapshot_blocks(
@@ -283,8 +348,15 @@ def _parser() -> ArgumentParser:
 
     add(_web_dedup, "documents", snapshot_metadata=None, **_DEDUP, **_BUDGET)
     add(_dedup_update, "earlier", "documents", **_DEDUP, max_pair_slots=_BUDGET["max_pair_slots"])
-    add(_crawl_snapshot, "index", "archives", reuse_manifest=False, strict=False, **_BLOCKS)
-    add(_crawl_dedup, "index", "archives", strict=False, **_BLOCKS, **_DEDUP, **_BUDGET)
+    add(_index_add, "documents", buckets=0, **_DEDUP)
+    add(_index_lookup, "published", "documents", **_DEDUP)
+    add(_archive_index, "archives", crawl_index=None, strict=False)
+    add(_range_fetch, "index", "archives", strict=False, **_FETCHING)
+    add(_crawl_snapshot, "index", "archives", reuse_manifest=False, strict=False, **_FETCHING, **_BLOCKS)
+    add(_crawl_dedup, "index", "archives", strict=False, **_FETCHING, **_BLOCKS, **_DEDUP, **_BUDGET)
+    add(_store_pin, "store", depth=DEPTH, as_files=False)
+    add(_store_verify, "store", "pinned", strict=False)
+    add(_sql, "published", "query")
     add(_asset_snapshot, "catalog", local_store=None, mirror=None, refetch=False, strict=False)
     add(_training_release, "catalog", "store", min_quality_score=ReleasePolicy.min_quality_score, **_ASSETS)
     add(_case_governance, "cases", "links", "catalog", "store", requirements=None, fresh_days=FRESH_DAYS, **_ASSETS)
@@ -308,7 +380,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         result = args.job(build_session(), args)
     except DataQualityError as error:
-        print(f"nothing was published: {error}", file=sys.stderr)
+        print(f"the data stopped the job: {error}", file=sys.stderr)
         return 1
     if isinstance(result, monitors.Monitor):
         trigger = {"processingTime": args.every} if args.every else {"availableNow": True}

@@ -47,3 +47,30 @@ SELECT count(*) AS text_block_rows, count(DISTINCT warc_record_id) FILTER (warc_
     min(crawled_at) AS earliest_capture_date, max(crawled_at) AS latest_capture_date
 FROM (SELECT DISTINCT * FROM web_documents)
 """
+
+MERGED_RANGE_FETCH = f"""
+WITH ranges AS (
+    SELECT DISTINCT warc_filename, warc_offset // 8388608 AS region, warc_offset AS start,
+        warc_offset::HUGEINT + warc_length AS stop
+    FROM crawl_captures WHERE {' AND '.join(_REQUIREMENTS.values())}
+), reaches AS (
+    SELECT own.*, max(earlier.stop) AS reach
+    FROM ranges AS own LEFT JOIN ranges AS earlier ON own.warc_filename = earlier.warc_filename
+        AND own.region = earlier.region AND (earlier.start, earlier.stop) < (own.start, own.stop)
+    GROUP BY ALL
+), numbered AS (
+    SELECT *, count(*) FILTER (start - reach > 1024) OVER (PARTITION BY warc_filename, region ORDER BY start) AS number
+    FROM reaches
+), requests AS (
+    SELECT warc_filename, min(start) AS first, max(stop) AS last, list(stop) AS stops,
+        sum(greatest(stop - greatest(start, reach), 0))::BIGINT AS wanted_bytes
+    FROM numbered GROUP BY warc_filename, region, number
+), replies AS (
+    SELECT *, octet_length(content) AS size, content[least(first, size) + 1:least(last, size)::BIGINT] AS received
+    FROM requests LEFT JOIN stored_objects ON bucket = 'crawl-archive' AND object_key = warc_filename
+)
+SELECT warc_filename, first AS request_offset, (last - first)::BIGINT AS request_length, len(stops) AS range_count,
+    wanted_bytes, octet_length(received) AS received_bytes, sha256(received) AS received_sha256,
+    len([stop FOR stop IN stops IF stop <= size]) AS complete_range_count
+FROM replies
+"""

@@ -6,29 +6,37 @@ The recorded OCR lines and model responses stand in for the live services.
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from proofmill.operators.assets.snapshots import mirror_downloader
 from proofmill.operators.crawl.captures import RANGE
+from proofmill.operators.evidence_graph.analysis import REPORTS
 from proofmill.operators.governance.cases import whole_contexts
+from proofmill.operators.quality import stack
 from proofmill.plans import (
+    archive_index,
     asset_snapshot,
     case_governance,
     claim_disposition,
     crawl,
     dedup_update,
     evidence_graph,
+    range_fetch,
+    similarity_index,
+    store_pin,
     training_release,
     web_dedup,
 )
 from proofmill.plans import procurement_audit as audit
 from proofmill.plans.services import Services
+from proofmill.plans.web_dedup import DedupOptions
 from proofmill.scratch import scratch_path
-from proofmill.sources import tables
+from proofmill.sources import catalog, tables
 from proofmill.sources.releases import Release
 
 _CLUSTER = ("representative_doc_id", "cluster_id", "cluster_size")
-_RAISED_BUDGET = web_dedup.DedupOptions(max_pair_slots=1_000_000_000)
 _NEWLY_CRAWLED = "(crawled_at >= DATE '2025-10-01') IS TRUE"
+_DELIVERY_STARTS = ("2025-07-01", "2025-12-01", "2025-12-29")
 
 
 def _paths(spark: SparkSession, folder: str, *inputs: tables.Table) -> list[str]:
@@ -36,6 +44,11 @@ def _paths(spark: SparkSession, folder: str, *inputs: tables.Table) -> list[str]
     return [*(table.path(folder) for table in inputs), scratch_path(spark, "release")]
 
 
+def _budget_for(spark: SparkSession, folder: str, table: tables.Table, documents_each: int = 1) -> DedupOptions:
+    """A pair budget that fits this input, whatever its rows hold."""
+    return DedupOptions().with_budget_for(table.load(spark, folder).count() * documents_each)
+
+
 def _recorded(folder: str) -> Services:
     return Services(ocr_log=tables.OCR_LINES.path(folder), response_log=tables.MODEL_RESPONSES.path(folder))
 
@@ -48,7 +61,8 @@ def _evidence_graph(spark: SparkSession, folder: str, profile: str) -> Release:
 
 def web_dedup_release(spark: SparkSession, folder: str) -> DataFrame:
     """The document that each cluster of near duplicates keeps."""
-    release = web_dedup.run(spark, *_paths(spark, folder, tables.WEB_DOCUMENTS), _RAISED_BUDGET)
+    options = _budget_for(spark, folder, tables.WEB_DOCUMENTS)
+    release = web_dedup.run(spark, *_paths(spark, folder, tables.WEB_DOCUMENTS), options)
     return release.table("deduped_documents").select(
         *_CLUSTER, "source", "domain", "crawled_at", "title", "body", "capture_url", "warc_record_id", "token_count"
     )
@@ -57,9 +71,33 @@ def web_dedup_release(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_release_update(spark: SparkSession, folder: str) -> DataFrame:
     """What becomes of each document when those crawled from October 2025 on join a release of the others."""
     documents, output = tables.WEB_DOCUMENTS.load(spark, folder), scratch_path(spark, "release")
-    first_options = replace(_RAISED_BUDGET, clusters_only=True)
-    earlier = web_dedup.run(spark, documents.where(f"NOT {_NEWLY_CRAWLED}"), output, first_options)
-    return dedup_update.run(spark, earlier, documents.where(_NEWLY_CRAWLED), output, _RAISED_BUDGET).table("changes")
+    options = replace(_budget_for(spark, folder, tables.WEB_DOCUMENTS), clusters_only=True)
+    earlier = web_dedup.run(spark, documents.where(f"NOT {_NEWLY_CRAWLED}"), output, options)
+    return dedup_update.run(spark, earlier, documents.where(_NEWLY_CRAWLED), output, options).table("changes")
+
+
+def similarity_index_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's closest earlier copy, when the documents join an index in four deliveries by crawl date."""
+    documents, index = tables.WEB_DOCUMENTS.load(spark, folder), scratch_path(spark, "index")
+    delivery = " + ".join(["1", *(f"if(crawled_at >= DATE '{day}', 1, 0)" for day in _DELIVERY_STARTS)])
+    verdicts = []
+    for number in range(1, len(_DELIVERY_STARTS) + 2):
+        release = similarity_index.ingest(spark, index, documents.where(f"{delivery} = {number}"))
+        # The index gives no number to a delivery without documents.
+        verdicts.append(release.table("verdicts").withColumn("delivery", F.lit(number)))
+    return stack(*verdicts)
+
+
+def archive_index_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the stored archives with its byte range, and whether the crawl index covers it."""
+    paths = _paths(spark, folder, tables.STORED_OBJECTS)
+    return archive_index.run(spark, *paths, tables.CRAWL_CAPTURES.path(folder)).table("records")
+
+
+def merged_range_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged requests that fetch all indexed ranges, with the bytes that each wanted and received."""
+    paths = _paths(spark, folder, tables.CRAWL_CAPTURES, tables.STORED_OBJECTS)
+    return range_fetch.run(spark, *paths).table("requests")
 
 
 def crawl_block_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,15 +111,24 @@ def crawl_block_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def crawl_dedup_release(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplicated text blocks of all archive ranges in a capture manifest."""
     paths = _paths(spark, folder, tables.CRAWL_CAPTURES, tables.STORED_OBJECTS)
-    kept = crawl.deduplicate_crawl(spark, *paths, dedup=_RAISED_BUDGET).table("deduped_documents")
+    options = _budget_for(spark, folder, tables.CRAWL_CAPTURES, crawl.CrawlOptions.blocks.max_blocks)
+    kept = crawl.deduplicate_crawl(spark, *paths, dedup=options).table("deduped_documents")
     return kept.select(*_CLUSTER, "domain", "crawled_at", "body", "capture_url", "token_count")
 
 
 def asset_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """What bringing the local asset copies up to their pinned hashes did to each of them."""
-    catalog, store, snapshot = _paths(spark, folder, tables.MEDIA_ASSETS, tables.STORED_OBJECTS)
+    assets, store, snapshot = _paths(spark, folder, tables.MEDIA_ASSETS, tables.STORED_OBJECTS)
     download = mirror_downloader(tables.STORED_OBJECTS.load(spark, folder))
-    return asset_snapshot.run(spark, catalog, snapshot, download, local_store=store).table("actions")
+    return asset_snapshot.run(spark, assets, snapshot, download, local_store=store).table("actions")
+
+
+def object_store_digest_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The tree of digests that pins the whole object store, after the store was verified against it."""
+    store, output = _paths(spark, folder, tables.STORED_OBJECTS)
+    pinned = store_pin.pin(spark, store, output)
+    store_pin.require_identical(store_pin.verify(spark, store, pinned, scratch_path(spark, "verification")))
+    return pinned.table("tree")
 
 
 def training_data_release(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +172,11 @@ def evidence_graph_semantic(spark: SparkSession, folder: str) -> DataFrame:
     return _evidence_graph(spark, folder, "semantic").table("evidence_nodes")
 
 
+def evidence_sql_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """All review tasks in working order, answered in SQL from the names and the photo rule of a published release."""
+    return catalog.query(_evidence_graph(spark, folder, "baseline"), REPORTS["worklist"])
+
+
 def claim_disposition_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The recommended disposition of each claim, with its reason and supporting facts."""
     paths = _paths(spark, folder, tables.CLAIMS, tables.STORED_OBJECTS)

@@ -2,8 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from proofmill.operators import references
 from proofmill.operators.quality import key_profile, stack
-from proofmill.sources.tables import BUSINESS_CASES, CLAIMS, EVIDENCE_LINKS, MEDIA_ASSETS, WEB_DOCUMENTS
+from proofmill.sources.tables import (
+    AUDIT_PROJECTS,
+    BUSINESS_CASES,
+    CLAIMS,
+    CRAWL_CAPTURES,
+    EVIDENCE_LINKS,
+    MEDIA_ASSETS,
+    STORED_OBJECTS,
+    WEB_DOCUMENTS,
+)
 
 KEY_COLUMNS = (
     (WEB_DOCUMENTS, "doc_id"),
@@ -17,3 +27,9 @@ KEY_COLUMNS = (
 def check_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the id column of each input table is filled and unique."""
     return stack(*(key_profile(table.load(spark, folder), table.name, key) for table, key in KEY_COLUMNS))
+
+
+def referenced_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored objects that a claim, an asset, a tender or a capture names, with their hashes and sizes."""
+    referrers = (table.load(spark, folder) for table in (CLAIMS, MEDIA_ASSETS, AUDIT_PROJECTS, CRAWL_CAPTURES))
+    return references.referenced_objects(STORED_OBJECTS.load(spark, folder), references.count_references(*referrers))

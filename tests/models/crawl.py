@@ -1,15 +1,30 @@
 """Crawl indexes, archives and pages, with the standard library's parsers."""
 
+import base64
 import re
 import zlib
 from datetime import date
 from email.parser import BytesHeaderParser
 from functools import cache
-from hashlib import blake2b
+from hashlib import blake2b, sha1
 from html.parser import HTMLParser
 from urllib.parse import urlsplit
 
-from tests.models.common import checks, collapse, day, distinct, grouped, holding, pick, repeated, sha256, table, trim
+from tests.models.common import (
+    bucket,
+    checks,
+    collapse,
+    day,
+    distinct,
+    grouped,
+    holding,
+    pick,
+    repeated,
+    sha256,
+    size,
+    table,
+    trim,
+)
 from tests.models.dedup import Deduplication
 
 RANGE = ("warc_filename", "warc_offset", "warc_length")
@@ -113,6 +128,74 @@ def read_warc_ranges(folder):
     return [row | unknown | _verified(row, archives.get(row["warc_filename"])) for row in firsts]
 
 
+def _first_member(data):
+    """The length and the columns of the record that the data starts with, or None."""
+    member = zlib.decompressobj(31)
+    try:
+        head, gap, rest = member.decompress(data).partition(b"\r\n\r\n")
+    except zlib.error:
+        return None
+    headers = BytesHeaderParser().parsebytes(head.partition(b"\r\n")[2])
+    length = headers.get("Content-Length", "")
+    if not (member.eof and head.startswith(b"WARC/") and gap and length.isdigit() and int(length) <= len(rest)):
+        return None
+    names = dict(warc_type="Type", warc_record_id="Record-ID", warc_date="Date", url="Target-URI")
+    row = {column: trim(headers[f"WARC-{name}"]) for column, name in names.items() if f"WARC-{name}" in headers}
+    http, _, body = rest[: int(length)].partition(b"\r\n\r\n")
+    if row.get("warc_type") == "response" and http.startswith(b"HTTP/"):
+        digest = base64.b32encode(sha1(body).digest()).decode()
+        row |= dict(http_status=int(http.split()[1]), payload_bytes=len(body), payload_digest=digest)
+    return row | dict(readable=True, warc_length=len(data) - len(member.unused_data))
+
+
+def archive_records(name, archive):
+    unknown = dict.fromkeys("warc_type warc_record_id warc_date url http_status payload_bytes payload_digest".split())
+    rows, offset = [], 0
+    while offset < len(archive):
+        row = _first_member(archive[offset:]) or dict(readable=False, warc_length=len(archive) - offset)
+        rows.append(unknown | row | dict(warc_filename=name, warc_offset=offset))
+        offset += row["warc_length"]
+    return rows
+
+
+def archive_index_rebuild(folder):
+    listed = grouped((row for row in table(folder, "crawl_captures") if None not in map(row.get, RANGE)), RANGE[0])
+
+    def contains(outer, inner):
+        lead = inner["warc_offset"] - outer["warc_offset"]
+        return 0 <= lead <= outer["warc_length"] - inner["warc_length"]
+
+    return [
+        record | dict(indexed=any(contains(capture, record) for capture in listed[name]))
+        for name, archive in bucket(folder, "crawl-archive").items()
+        for record in archive_records(name, archive)
+    ]
+
+
+def merged_requests(ranges, archives, max_gap=1024, region_bytes=8_388_608):
+    requests, rows = [], []
+    for name, offset, length in sorted(ranges):
+        place = name, offset // region_bytes
+        if not requests or requests[-1][0] != place or offset > max(end for _, end in requests[-1][1]) + max_gap:
+            requests.append((place, []))
+        requests[-1][1].append((offset, offset + length))
+    for (name, _), spans in requests:
+        edges, archive = sorted({edge for span in spans for edge in span}), archives.get(name)
+        covered = (high - low for low, high in zip(edges, edges[1:]) if any(a <= low < b for a, b in spans))
+        received = None if archive is None else archive[edges[0] : edges[-1]]
+        rows.append(
+            dict(warc_filename=name, request_offset=edges[0], request_length=edges[-1] - edges[0])
+            | dict(range_count=len(spans), wanted_bytes=sum(covered))
+            | dict(received_bytes=size(received), received_sha256=sha256(received))
+            | dict(complete_range_count=sum(end <= len(archive or b"") for _, end in spans))
+        )
+    return rows
+
+
+def merged_range_fetch(folder):
+    return merged_requests(grouped(_usable(folder), *RANGE), bucket(folder, "crawl-archive"))
+
+
 class _Page(HTMLParser):
     """Enough of a tree for pages whose only liberty is to leave `p`, `li` and `b` unclosed."""
 

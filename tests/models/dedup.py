@@ -12,7 +12,7 @@ from math import comb
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from tests.models.common import grouped, half_up, pages, pick, table
+from tests.models.common import grouped, half_up, holding, pages, pick, table
 
 _MULTIPLIERS = np.array([xxh3_64_intdigest(f"42:{slot}") | 1 for slot in range(64)], np.uint64)
 
@@ -229,6 +229,31 @@ def dedup_release_update(folder):
     return rows
 
 
+def closest_earlier_copies(documents, delivery_of):
+    corpus, matches = Deduplication(documents), defaultdict(list)
+    deliveries = {name: delivery_of(row) for name, row in corpus.documents.items()}
+    for pair in corpus.duplicates:
+        earlier, later = sorted((pair["left_doc_id"], pair["right_doc_id"]), key=deliveries.get)
+        if deliveries[earlier] < deliveries[later]:
+            matches[later].append((earlier, pair["shingle_jaccard"]))
+    rows = []
+    for name, delivery in deliveries.items():
+        best, similarity = min(matches[name], key=lambda match: (-match[1], match[0]), default=(None, None))
+        verdict = holding(empty=name not in corpus.sets, novel=best is None, exact_copy=similarity == 1, near_copy=True)
+        rows.append(
+            dict(doc_id=name, delivery=delivery, verdict=verdict[0], match_count=len(matches[name]))
+            | dict(best_match_doc_id=best, shingle_jaccard=similarity)
+        )
+    return rows
+
+
+def similarity_index_ingest(folder):
+    starts = (date.min, date(2025, 7, 1), date(2025, 12, 1), date(2025, 12, 29))
+    return closest_earlier_copies(
+        table(folder, "web_documents"), lambda row: sum((row["crawled_at"] or date.min) >= start for start in starts)
+    )
+
+
 def long_document_dedup(folder):
     documents = [dict(doc_id=row["doc_id"], body=row["text"]) for row in table(folder, "documents")]
     return [row | dict(kept=row["is_representative"]) for row in Deduplication(documents).clusters()]

@@ -206,6 +206,23 @@ def evidence_graph_baseline(folder):
     return rows
 
 
+def evidence_sql_worklist(folder):
+    claims, photos = grouped(evidence_graph_baseline(folder), "claim_id"), grouped(_photos(folder), "file_id")
+
+    def turn(task):
+        file_id = task["source_file_id"]
+        return task["priority"] != "high", task["task_type"], file_id is None, file_id or "", task["task_id"]
+
+    return [
+        task
+        | pick(claims[task["claim_id"]][0], "claim_packet_status review_task_count")
+        | {name: photo.get(name) for name in ("decode_ok", "quality_score", "issue_flags")}
+        | dict(queue_position=position)
+        for position, task in enumerate(sorted(review_tasks(folder, with_model=False), key=turn), 1)
+        for photo in photos[task["source_file_id"]] or [{}]
+    ]
+
+
 def evidence_graph_semantic(folder):
     nodes = [
         *(("claim", row, row["claim_id"], False) for row in table(folder, "claims")),

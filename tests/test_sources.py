@@ -135,7 +135,7 @@ def test_web_reads_ask_for_ranges_and_tell_absence_from_an_outage(monkeypatch):
         return reply
 
     def read(status):
-        return remote_files.read_ranges(pa.array([dict(name=status, offset=5, length=20)]), "https://a.test")[0].as_py()
+        return remote_files.range_reader("https://a.test")(status, 5, 20, 60)
 
     monkeypatch.setattr(urllib.request, "urlopen", serve)
     assert [read("206"), read("404"), read("416")] == [b"bytes=5-24", None, b""]
