@@ -33,12 +33,11 @@ _COUNTING_BYTES = 4 << 20
 class Supervision:
     """The bounds of what is learned from.
 
-    Lexicons are mined from at most `labelled_per_class` documents of each label. They hold at most `max_terms` terms,
-    each `min_lift` times likelier in toxic texts. The classifier is fitted on at most `classifier_rows` documents.
+    Lexicons are mined from at most `labelled_per_class` documents of each label. They hold every term there that is
+    `min_lift` times likelier in toxic texts. The classifier is fitted on at most `classifier_rows` documents.
     """
 
     labelled_per_class: int = 10_000
-    max_terms: int = 4096
     min_lift: float = 10.0
     classifier_rows: int = 50_000
 
@@ -133,8 +132,7 @@ def _mine_terms(sample: DataFrame, bounds: Supervision) -> list[tuple[int, int]]
     lift = toxic / (clean + 0.5) * (1 - share_toxic) / share_toxic
     # The bar rises with the sample, because more terms get their chance to pass it by accident.
     telling = counts.where((lift >= bounds.min_lift) & (evidence >= math.log(texts) + 2))
-    chosen = telling.orderBy(evidence.desc(), "term").limit(bounds.max_terms)
-    return [(row.term, row.kind) for row in chosen.collect()]
+    return sorted(map(tuple, telling.select("term", "kind").collect()))
 
 
 def _fit_label_model(seen: DataFrame, labels: DataFrame, voters: Voters) -> LabelModel:

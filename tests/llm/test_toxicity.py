@@ -1,15 +1,19 @@
 """The label model on simulated voters, and toxicity on held-out documents. The abuse is made up for the tests."""
 
 import random
+import re
 import string
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from proofmill.llm import queries
 from proofmill.llm.label_model import UNLABELLED, Features, LabelModel, fit_logistic, logistic
 from proofmill.llm.toxicity import Supervision, drop_toxic, fit_toxicity, score_toxicity
+from proofmill.llm.toxicity_voters import PATTERNS, REPEATS, SEED_LEXICONS, STEM_BYTES, WORD_LEXICONS, terms_of
+from proofmill.llm.words import letter_words
 from tests.llm.support import ODD_TEXTS, documents, with_clashes
 from tests.models.common import table
 from tests.support.compare import by_key, rows_of
@@ -64,6 +68,28 @@ def test_unknown_slurs_are_learned_but_not_the_words_of_a_much_copied_toxic_text
     assert kept.columns == new.columns and kept.count() == 2 * (len(found) - 2)
 
 
+def test_thousands_of_telling_terms_are_all_kept_and_scores_equal_a_plain_count(spark):
+    luck = random.Random(1)
+    slurs = sorted({"".join(luck.choices(string.ascii_lowercase[8:], k=4)) for _ in range(5000)})
+    texts = [" ".join(luck.sample(slurs, 500)) for _ in range(300)] + [chatter(n) for n in range(900)]
+    model = fit_toxicity(documents(spark, texts), labels_of(spark, [(n, int(n < 300)) for n in range(1200)]))
+    assert model.voters.observe(pa.array([" ".join(slurs)]))[0]["listed"].as_py() == len(slurs) > 4096
+
+    def term(word):
+        return int(terms_of(letter_words(pa.array([word])))[0][1][0])
+
+    lexicons = [set(words.split()) for words in SEED_LEXICONS.values()]
+    lexicons += [{word for word in slurs[:9] if term(word) % WORD_LEXICONS == part} for part in range(WORD_LEXICONS)]
+    for text in ("", chatter("new"), f"Shut up, {slurs[0]}! You are an idiot", " ".join(slurs[:9] * 2).upper()):
+        words = re.findall("[a-z]+", text.lower())
+        listed = [word for word in words if any(word in lexicon for lexicon in lexicons)]
+        votes = [not lexicon.isdisjoint(words) for lexicon in lexicons] + [False] * len(STEM_BYTES)
+        votes += [len(listed) >= times for times in REPEATS] + [bool(re.search(own, text)) for own in PATTERNS.values()]
+        present = model.voters.terms.isin([term(word) for word in listed])
+        features = [1, *votes, np.log1p(len(words)) / 8, np.log1p(len(listed)), *present]
+        assert model.scores(pa.array([text])) == pytest.approx([1 / (1 + np.exp(-model.weights @ features))])
+
+
 def test_with_nothing_to_learn_from_the_seed_voters_decide(spark):
     model = fit_toxicity(documents(spark, []), labels_of(spark, []))
     docs = documents(spark, ["Shut up, you stupid, pathetic idiot", "A fine day"])
