@@ -110,8 +110,8 @@ def extract_main_text(pages: DataFrame, model: TreeModel, parser: PageParser | N
     """Add `text`, the content blocks of the whole `html` in page order with one line each, and its `n_chars`.
 
     Character references are decoded, and white space inside a block becomes one space. A null or empty page, or one
-    without content, gives the empty text. Rows are independent, so repeated ones stay repeated. Columns with the two
-    names are replaced; all others stay.
+    without content, gives the empty text. Rows are independent: repeated ones stay repeated, and an empty table stays
+    empty. Columns with the two names are replaced; all others stay.
     """
     shared = share(pages.sparkSession, model)
 

@@ -6,10 +6,11 @@ The model looks at structure only, so their words are mere filler.
 """
 
 import random
+import re
 import string
 from collections.abc import Sequence
 
-from proofmill.llm.page_outline import NAMED_FOR
+from proofmill.llm.page_outline import NAMED_FOR, TOPICS
 
 STYLES = ("semantic",) * 3 + ("named",) * 2 + ("opaque",) * 2 + ("bare",)
 """How sites mark their parts, and how often: by tags, by telling class names, by meaningless ones, or not at all."""
@@ -38,6 +39,8 @@ class _Composer:
         if self._chance(0.4):
             middle = self._box("div", "container row layout content wrap has-sidebar", middle)
         body = above + middle + self._some(0.9, self._footer) + self._some(0.2, self._notice)
+        if self._chance(0.1):
+            body = re.sub("<(main|article|div)", r"<\1 aria-hidden=true", body, count=self._pick(1, 3, 9))
         return self._pick(*[body] * 12, *[self._box("div", "page wrapper", body)] * 6, f"<form>{body}</form>")
 
     def _article(self) -> str:
@@ -68,17 +71,28 @@ class _Composer:
         return (markup or self._paragraph_markup).format(" ".join(words))
 
     def _other_content(self) -> str:
-        form = self._pick("h2", "h2", "h3", "blockquote", "pre", "list", "table", "section")
+        form = self._pick("h2", "h2", "h3", "blockquote", "pre", "list", "table", "section", "citation")
+        if form == "citation":
+            lead, _, title = self._kept(6, 30).partition(" ")
+            return self._paragraph_markup.format(f"{lead} <a href='/'>{title}</a>")
         if form == "list":
             return "<ul>" + "".join(f"<li>{self._kept(1, 25)}</li>" for _ in range(self._count(2, 6))) + "</ul>"
         if form == "table":
             rows = (f"<tr><td>{self._kept(1, 4)}<td>{self._kept(1, 9)}" for _ in range(self._count(1, 4)))
             return f"<table>{''.join(rows)}</table>"
         if form == "section":
-            return f"<section><h2>{self._kept(1, 8)}</h2>{self._paragraph()}{self._paragraph()}</section>"
+            return "".join(self._section() for _ in range(self._count(1, 3)))
         text = self._kept(1, 8 if form.startswith("h") else 50)
         return f"<{form}>{f'<p>{text}</p>' if form == 'blockquote' and self._chance(0.5) else text}</{form}>"
 
+    def _section(self) -> str:
+        heading = f"<h2>{self._kept(1, 8)}</h2>" if self._chance(0.8) else ""
+        paragraphs = "".join(self._paragraph() for _ in range(self._count(1, 3)))
+        return f"<section{self._pick('', self._anchor())}>{heading}{paragraphs}</section>"
+
+    def _anchor(self) -> str:
+        return f" id={self._pick(*sorted(TOPICS))}" if self._style in ("semantic", "named") else ""
+
     def _masthead(self) -> str:
         markup = self._pick("<a href='/'>{}</a>", "<div>{}</div>", "<h1>{}</h1>", "<h1><a href='/'>{}</a></h1>")
         name = markup.format(self._words(1, 3))
@@ -116,7 +130,10 @@ class _Composer:
         authors = (self._pick("", f"<b>{self._words(1, 3)}</b> ") for _ in range(self._count(1, 10)))
         posts = (f"<{tag}{named}>{author}{text.format(self._words(6, 120))}</{tag}>" for author in authors)
         heading = f"<h3>{self._words(1, 2)}</h3>" if self._chance(0.7) else ""
-        return self._box("section", "comments discussion", heading + "".join(posts) + self._some(0.3, self._form))
+        thread = heading + "".join(posts) + self._some(0.3, self._form)
+        if self._chance(0.1) and (anchor := self._anchor()):
+            return f"<section{anchor}>{thread}</section>"
+        return self._box("section", "comments discussion", thread)
 
     def _footer(self) -> str:
         imprint = self._pick(self._words(2, 30), self._small_print())
@@ -130,6 +147,8 @@ class _Composer:
         return f"<ul>{''.join(items)}</ul>"
 
     def _furniture(self, tag: str, inside: str) -> str:
+        if "<ul>" in inside and self._chance(0.15):
+            return f"<div{self._anchor()}>{inside}</div>"
         return self._box(tag, " ".join(sorted(NAMED_FOR["furniture"])), inside)
 
     def _box(self, tag: str, names: str, inside: str) -> str:

@@ -27,6 +27,7 @@ _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _KINDS = {
     "page": tags("html"),
     "article": tags("article main"),
+    "section": tags("section"),
     "title": tags("h1"),
     "heading": HEADINGS - {"h1"},
     "prose": tags("p blockquote pre figcaption"),
@@ -35,7 +36,7 @@ _KINDS = {
     "header": tags("header"),
     "furniture": tags("nav footer aside form dialog menu search"),
 }
-_HOLDERS = ("page", "article", "container", "item")
+_HOLDERS = ("page", "article", "section", "container", "item")
 _KIND_OF_TAG = {tag: kind for kind, names in _KINDS.items() for tag in names}
 
 # Words in class names, ids and roles that say what an element is for. The first group that matches counts.
@@ -50,6 +51,14 @@ NAMED_FOR = {
     "header": tags("author byline date head header logo masthead meta top topbar"),
     "content": tags("article body content entry main post prose story text"),
 }
+
+# Furniture words that are everyday subjects too, words that only place or number a part, and the names of adverts.
+TOPICS = tags(
+    "advertising alert consent copyright discussion foot legal notice popular rail recommended related responses "
+    "search share sharing side social thread trending"
+)
+PLACES = tags("area bar block bottom box container left list main page right section site slot top wrap wrapper")
+_ADVERTS = tags("ad ads advert adverts advertisement adsbygoogle sponsored")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -75,15 +84,34 @@ class Node:
     opener: str = ""
 
 
-def _named_for(attributes: dict) -> str:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    words = [word.lower() for word in _NAME_WORD.findall(names)]
-    return next((purpose for purpose, known in NAMED_FOR.items() if not known.isdisjoint(words)), "")
+def _words(attributes: dict, *names: str) -> set[str]:
+    return {word.lower() for name in names for word in _NAME_WORD.findall(attributes.get(name) or "")}
+
 
+def _named_for(element: Element) -> str:
+    """What an element's names say that it is for.
 
-def _is_unseen(attributes: dict) -> bool:
-    styled_away = _UNSEEN_STYLE.search(attributes.get("style") or "")
-    return bool(styled_away) or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    An id is often just the anchor of a section about that subject, and a page behind a dialog is hidden from screen
+    readers as a whole. Neither settles anything, so both are left for the model to weigh.
+    """
+    words, anchor = _words(element.attributes, "class", "role", "itemprop"), _words(element.attributes, "id")
+    if element.tag in HEADINGS:
+        anchor = set()
+    elif listed := anchor & NAMED_FOR["furniture"]:
+        if words.isdisjoint(NAMED_FOR["furniture"]) and (listed <= TOPICS or anchor - listed - PLACES):
+            return "topic"
+    purposes = (purpose for purpose, known in NAMED_FOR.items() if not known.isdisjoint(words | anchor))
+    return next(purposes, "muted" if element.attributes.get("aria-hidden") == "true" else "")
+
+
+def _is_left_out(element: Element) -> bool:
+    """Whether an element is not displayed, or is an icon or an advert in the middle of a line."""
+    attributes = element.attributes
+    if "hidden" in attributes or _UNSEEN_STYLE.search(attributes.get("style") or ""):
+        return True
+    if element.tag in _BLOCKS or any(not isinstance(child, str) and child.tag in _BLOCKS for child in element.children):
+        return False
+    return attributes.get("aria-hidden") == "true" or not _ADVERTS.isdisjoint(_words(attributes, "class"))
 
 
 def outline(root: Element) -> list[Node]:
@@ -108,10 +136,10 @@ def outline(root: Element) -> list[Node]:
                 end_run(holder)
         elif isinstance(child, str) or child.tag == "br":
             run.append((child if isinstance(child, str) else " ", in_link, in_furniture))
-        elif child.tag in _UNREAD or (child.attributes and _is_unseen(child.attributes)):
+        elif child.tag in _UNREAD or (child.attributes and _is_left_out(child)):
             nodes[holder].controls += child.tag in _CONTROLS
         else:
-            named_for = _named_for(child.attributes) if child.attributes else ""
+            named_for = _named_for(child) if child.attributes else ""
             if child.tag in _BLOCKS:
                 end_run(holder)
                 kind = _KIND_OF_TAG.get(child.tag, "container")
@@ -136,6 +164,10 @@ def _add_up(nodes: list[Node]) -> None:
             parent.opener = node.kind if node.kind in ("title", "heading") else node.opener
         if node.blocks == 1 and "furniture" not in (node.kind, node.named_for):
             parent.own_prose += node.chars - node.linked
+    # A section carries on the prose of the element that it is in.
+    for node in nodes[:0:-1]:
+        if node.kind == "section" and node.named_for != "furniture" and nodes[node.parent].own_prose:
+            nodes[node.parent].own_prose += node.own_prose
 
 
 def _path_to(nodes: list[Node], index: int) -> set[int]:
@@ -218,7 +250,8 @@ _FEATURE_TRAITS = """kind, named_for, in_furniture, links, kind named_for, kind
     kind in_furniture, kind to_title, kind to_body, kind to_lead, kind opener to_lead, named_for to_title,
     is_text share, is_text to_title to_body, is_text to_title to_body to_lead, has_class to_body,
     kind blocks has_controls, kind blocks has_class standing, has_class standing,
-    page_has_names kind named_for, page_has_names named_for to_title"""
+    page_has_names kind named_for, page_has_names named_for to_title, kind links standing, named_for to_lead,
+    kind opener to_title to_body to_lead, kind blocks to_title to_lead"""
 
 
 class Featurizer:
@@ -229,7 +262,7 @@ class Featurizer:
         self._slots: dict[_Traits, list[int]] = {}
 
     def forest(self, nodes: list[Node]) -> Forest:
-        rows, landmarks, has_names = [], _landmarks(nodes), any(node.named_for for node in nodes)
+        rows, landmarks, has_names = [], _landmarks(nodes), any(node.named_for in NAMED_FOR for node in nodes)
         page_prose, usual_depth = max(nodes[0].chars - nodes[0].linked, 1), nodes[landmarks[1]].furniture_depth
         for node, *context in zip(nodes, *(_relations(nodes, landmark) for landmark in landmarks), _standings(nodes)):
             traits = _Traits(

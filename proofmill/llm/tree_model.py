@@ -61,7 +61,7 @@ class TreeModel:
 
     @classmethod
     def fit(
-        cls, forests: Sequence[Forest], labels: Sequence[np.ndarray], features: int, states: int, steps: int = 300
+        cls, forests: Sequence[Forest], labels: Sequence[np.ndarray], features: int, states: int, steps: int = 600
     ) -> "TreeModel":
         """Ascend the regularised log likelihood of fully labelled trees with Adam, a few dozen trees at a time."""
         lots = math.ceil(len(forests) / _BATCH_TREES)

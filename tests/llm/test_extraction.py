@@ -86,6 +86,32 @@ def test_the_article_is_found_in_every_kind_of_layout(spark, model):
     ) == dict.fromkeys(PAGES, STORY)
 
 
+def test_names_and_links_inside_an_article_cost_it_no_text_and_adverts_add_none(spark, model):
+    def page(body, before="", after="", main="<main>"):
+        article = f"<article><h1>Bridge saved</h1><p>{FIRST}</p>{body}</article>"
+        return f"<nav>{MENU}</nav>{before}{main}{article}</main>{after}"
+
+    report, dialog = "the full report of the county engineers on the state of the old bridge", "<p>We use cookies."
+    sections = f"<section id=discussion><p>{SECOND}</section><section id=legal-background><p>{REMARK}</section>"
+    headings = f"<h2 id=social-impact>Impact</h2><p>{SECOND}<h2 id=side-effects>Effects</h2><p>{REMARK}"
+    thread = f"<section id=discussion><h2>Discussion</h2>{f'<div><b>Sam</b><p>{REMARK}</div>' * 3}</section>"
+    cases = {
+        page(sections): f"{STORY}\n{REMARK}",
+        page(sections.replace("<p>", "<h2>Part</h2><p>")): f"Bridge saved\n{FIRST}\nPart\n{SECOND}\nPart\n{REMARK}",
+        page(headings): f"Bridge saved\n{FIRST}\nImpact\n{SECOND}\nEffects\n{REMARK}",
+        page(f"<p>{SECOND}", f"<div role=dialog>{dialog}</div>", main="<main aria-hidden=true>"): STORY,
+        page(f"<p>See <a href=/r>{report}</a>.<p>{SECOND}"): f"Bridge saved\n{FIRST}\nSee {report}.\n{SECOND}",
+        page(f"<p>{SECOND.replace('May.', 'May. <span class=ad>Buy mattresses!</span>')}"): STORY,
+        page(f"<script src=x />track('reader')</script><p>{SECOND}"): STORY,
+        page(f"<p>{SECOND}", after=thread): STORY,
+    }
+    assert by_key(extract_main_text(pages_of(spark, zip(cases, cases)), model), "name", "text") == cases
+
+
+def test_an_empty_table_of_pages_stays_empty(spark, model):
+    assert extract_main_text(pages_of(spark, []), model).collect() == []
+
+
 def test_odd_pages_give_whole_or_empty_texts(spark, model):
     long = [f"😀 {FIRST} {number}" for number in range(12_000)]
     cases = [(None, ""), ("", ""), ("", ""), ("<![x <", ""), (f"<nav>{MENU}</nav><footer>Imprint</footer>", "")]
