@@ -1,5 +1,7 @@
 """Handing texts and models to NumPy code inside tasks, in pieces of bounded size."""
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -84,6 +86,13 @@ def lists(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would otherwise keep the peak of every task it ever ran."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_column(
     kernel: Callable[[pa.Array], pa.Array], returns: str, text: Column, limit: int = SLICE_BYTES
 ) -> Column:
@@ -93,9 +102,8 @@ def text_column(
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in text_slices(texts, limit):
-                yield kernel(texts[part])
+        yield from (kernel(texts[part]) for texts in batches for part in text_slices(texts, limit))
+        release_memory()
 
     apply.__name__ = kernel.__name__
     return F.arrow_udf(apply, returns).asNondeterministic()(text)
@@ -111,9 +119,8 @@ def map_slices(
     """Apply a kernel to slices of rows that are bounded by the bytes in one column without nulls."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch[sized_by], limit):
-                yield kernel(batch[part])
+        yield from (kernel(batch[part]) for batch in batches for part in text_slices(batch[sized_by], limit))
+        release_memory()
 
     apply.__name__ = kernel.__name__
     return rows.mapInArrow(apply, returns)

@@ -21,7 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from proofmill.llm.batches import bounds_of, lists, pack, share, slices, text_column, text_of, unpack, with_fields
 from proofmill.llm.merges import MergeTable
-from proofmill.llm.vocabulary import BYTE_NAMES, ENCODING_SLICE_BYTES, LATIN_LETTERS, WordMemo
+from proofmill.llm.vocabulary import BYTE_NAMES, ENCODING_SLICE_BYTES, LATIN_LETTERS, Encoded, WordMemo, encode_in_parts
 
 # The first bytes of all of Unicode's white space in UTF-8.
 _SPACE_LEADS = b" \t\n\v\f\r\xc2\xe1\xe2\xe3"
@@ -96,8 +96,11 @@ class ByteBpe:
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
         self._memo = WordMemo()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Encoded:
         """The flat ids of texts without nulls, and each text's bounds among them."""
+        return encode_in_parts(texts, self._encode_part, self._certain_word_cuts)
+
+    def _encode_part(self, texts: pa.Array) -> Encoded:
         data, bounds = unpack(texts)
         cut = self._certain_word_cuts(data)
         cut[bounds] = True
@@ -151,7 +154,8 @@ def encode(docs: DataFrame, vocabulary: ByteBpe, text: str = "text", output: str
     """Add the ids of every whole text, as `array<int>`.
 
     No special tokens are added, but those written in a text get their own ids. A null or empty text has no ids.
-    Rows are independent, so repeated ones stay repeated. A column named `output` is replaced; all others stay.
+    A very long text costs its task its own bytes and ids, and about 50 MB of working memory. Rows are independent:
+    repeated ones stay repeated, and an empty table stays empty. A column named `output` is replaced; all others stay.
     """
     shared = share(docs.sparkSession, vocabulary)
 

@@ -2,6 +2,7 @@
 
 import heapq
 from collections.abc import Iterable
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -69,6 +70,10 @@ class MergeTable:
             ranks[row, column] = self._ranks(rows[row, column], rows[row, column + 1])
         return rows, ranks
 
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+
     def _merge_long(self, symbols: np.ndarray) -> list[int]:
         ids = symbols.tolist()
         following, preceding = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))
@@ -77,8 +82,8 @@ class MergeTable:
         def offer(at: int) -> None:
             if at >= 0 and following[at] < len(ids):
                 left, right = ids[at], ids[following[at]]
-                if (pair := left << 32 | right) in self._pairs:
-                    heapq.heappush(heap, (self._pairs.get_loc(pair), at, left, right))
+                if (rank := self._rank_of_pair.get(left << 32 | right)) is not None:
+                    heapq.heappush(heap, (rank, at, left, right))
 
         for at in range(len(ids)):
             offer(at)

@@ -1,64 +1,104 @@
 """Cutting texts into the longest phrases that occur in a known text, with that text's suffix automaton."""
 
+from array import array
+
 import numpy as np
 
 PADDING = 0
 """A byte that fills up a lane and starts no phrase. The known text must not contain it."""
 
 
-def _transitions(symbols: list[int]) -> list[dict[int, int]]:
-    """The smallest automaton that accepts exactly the substrings, built online (Blumer and others, 1985)."""
-    moves: list[dict[int, int]] = [{}]
-    link, length, last = [-1], [0], 0
+def _transitions(symbols: list[int], width: int) -> np.ndarray:
+    """The smallest automaton that accepts exactly the substrings, built online (Blumer and others, 1985).
+
+    It has one row per state and `width` columns. No move leads back to the root, so 0 stands for a missing one.
+    """
+    no_moves = array("i", [0]) * width
+    moves, link, length, last = no_moves[:], array("i", [-1]), array("i", [0]), 0
 
-    def add_state(own_moves: dict[int, int], own_link: int, own_length: int) -> int:
-        moves.append(own_moves)
+    def add_state(own_moves: array, own_link: int, own_length: int) -> int:
+        moves.extend(own_moves)
         link.append(own_link)
         length.append(own_length)
-        return len(moves) - 1
+        return len(link) - 1
 
     for symbol in symbols:
-        state, last = last, add_state({}, 0, length[last] + 1)
-        while state >= 0 and symbol not in moves[state]:
-            moves[state][symbol] = last
+        state, last = last, add_state(no_moves, 0, length[last] + 1)
+        while state >= 0 and not moves[state * width + symbol]:
+            moves[state * width + symbol] = last
             state = link[state]
         if state < 0:
             continue
-        target = link[last] = moves[state][symbol]
+        target = link[last] = moves[state * width + symbol]
         if length[target] > length[state] + 1:
-            link[last] = link[target] = add_state(moves[target].copy(), link[target], length[state] + 1)
-            while state >= 0 and moves[state][symbol] == target:
-                moves[state][symbol] = link[last]
+            copied = moves[target * width : (target + 1) * width]
+            link[last] = link[target] = add_state(copied, link[target], length[state] + 1)
+            while state >= 0 and moves[state * width + symbol] == target:
+                moves[state * width + symbol] = link[last]
                 state = link[state]
-    return moves
+    return np.frombuffer(moves, np.int32).reshape(-1, width)
 
 
 class SuffixAutomaton:
-    """The automaton as one table. A missing move is stored, negated, as the move that starts the next phrase."""
+    """Only the moves that exist are kept, about 20 bytes per known byte. The full table lives for one call."""
 
     def __init__(self, known: bytes):
         self.known_bytes = len(known)
         alphabet = sorted(set(known))
-        unknown, padding, width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
+        unknown, padding, self._width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
         self._columns = np.full(256, unknown, np.int32)
         self._columns[alphabet], self._columns[PADDING] = np.arange(len(alphabet)), padding
 
-        moves = _transitions(self._columns[list(known)].tolist())
-        stuck = len(moves)
-        restart = np.array([moves[0].get(column, stuck) for column in range(width)], np.int32)
-        table = np.tile(-restart, (stuck + 1, 1))
-        table[:, padding] = stuck
-        cells = [state * width + column for state, own in enumerate(moves) for column in own]
-        table.flat[cells] = [target for own in moves for target in own.values()]
-        self._table, self._start = table.ravel() * width, stuck * width
-
-    def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of a byte matrix. All columns advance together."""
-        states = np.full(lanes.shape[1], self._start, np.int32)
+        moves = _transitions(self._columns[list(known)].tolist(), self._width)
+        self._cells, self._start = np.flatnonzero(moves).astype(np.int32), moves.size
+        self._targets = moves.take(self._cells) * self._width
+        self._missing = -np.where(moves[0], moves[0] * self._width, self._start)
+        self._missing[padding] = self._start
+
+    def _table(self) -> np.ndarray:
+        """A state is the offset of its row. A missing move is stored, negated, as the next phrase's first one."""
+        table = np.tile(self._missing, self._start // self._width + 1)
+        table[self._cells] = self._targets
+        return table
+
+    def count_phrases(self, lanes: np.ndarray, continues: np.ndarray | None = None) -> np.ndarray:
+        """The number of phrases that start in each column of a byte matrix. All columns advance together.
+
+        A column that `continues` the one before it is parsed as the rest of the same text.
+        """
+        table, states = self._table(), np.full(lanes.shape[1], self._start, np.int32)
         phrases = np.zeros(lanes.shape[1], np.int32)
         for row in lanes:
             states += self._columns.take(row)
-            moved = self._table.take(states)
+            moved = table.take(states)
             phrases += moved < 0
             np.abs(moved, out=states)
+        if continues is not None:
+            self._mend_seams(table, lanes, continues, states, phrases)
         return phrases
+
+    def _mend_seams(
+        self, table: np.ndarray, lanes: np.ndarray, continues: np.ndarray, exits: np.ndarray, phrases: np.ndarray
+    ) -> None:
+        """Parse each continuing lane again from where its predecessor ended, until both parses fall into step.
+
+        That takes a few phrases. After the rare lane in which it never happens, the text is followed byte by byte.
+        """
+        lane, entries = np.flatnonzero(continues), np.roll(exits, 1)
+        both = np.stack((np.full(len(lane), self._start, np.int32), entries[lane]))
+        for row in lanes:
+            if not len(lane):
+                return
+            both = table.take(both + self._columns.take(row.take(lane)))
+            phrases[lane] += (both[1] < 0).astype(np.int32) - (both[0] < 0)
+            apart = np.flatnonzero(np.not_equal(*np.abs(both, out=both)))
+            lane, both = lane.take(apart), both.take(apart, axis=1)
+        exits[lane], cells = both[1], memoryview(table)
+        for at in (lane + 1).tolist():
+            while at < len(exits) and continues[at] and entries[at] != exits[at - 1]:
+                state, count = int(exits[at - 1]), 0
+                for column in self._columns.take(lanes[:, at]).tolist():
+                    state = cells[abs(state) + column]
+                    count += state < 0
+                entries[at], exits[at], phrases[at] = exits[at - 1], abs(state), count
+                at += 1

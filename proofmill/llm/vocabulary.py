@@ -7,15 +7,18 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 
-from proofmill.llm.batches import bounds_of, enumerate_runs, unpack
+from proofmill.llm.batches import SLICE_BYTES, bounds_of, enumerate_runs, pack, slices, unpack
 from proofmill.llm.words import byte_ranges, leading_bytes, mix
 
 ENCODING_SLICE_BYTES = 2 << 20
-"""Encoders take larger slices than other kernels, because merging has a fixed cost per call."""
+"""The text whose ids leave a task in one batch."""
 
 LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 """The letters of Latin-1, on whose class, case and normal form all versions of Unicode agree."""
 
+Encoded = tuple[np.ndarray, np.ndarray]
+"""The flat ids of some texts, and each text's bounds among them."""
+
 _SLOT_WORD, _SLOT_IDS, _COUNT = 15, 7, 8
 
 
@@ -33,6 +36,25 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def encode_in_parts(
+    texts: pa.Array, encode: Callable[[pa.Array], Encoded], certain_cuts: Callable[[np.ndarray], np.ndarray]
+) -> Encoded:
+    """Encode about a megabyte at a time, so that working memory does not grow with the longest text.
+
+    `certain_cuts` marks the places in some bytes that no token spans. Only a stretch without any is encoded whole.
+    """
+    data, bounds = unpack(texts)
+    if len(data) <= SLICE_BYTES:
+        return encode(texts)
+    starts = np.arange(SLICE_BYTES, len(data), SLICE_BYTES)
+    stops = np.minimum(bounds[np.searchsorted(bounds, starts, "right")], starts + SLICE_BYTES)
+    cuts = [start + np.flatnonzero(certain_cuts(data[start:stop]))[:1] for start, stop in zip(starts, stops)]
+    parts = pack(data, edges := np.union1d(bounds, np.concatenate(cuts)))
+    ids, part_bounds = zip(*(encode(parts[own]) for own in slices(np.diff(edges), SLICE_BYTES)))
+    counts = np.concatenate([np.diff(own) for own in part_bounds])
+    return np.concatenate(ids), bounds_of(counts)[np.searchsorted(edges, bounds)]
+
+
 class WordMemo:
     """A table of fixed size with the token ids of recent words. A newcomer replaces whatever holds its slot.
 

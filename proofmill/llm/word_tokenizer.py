@@ -9,8 +9,8 @@ from tokenizers import Tokenizer
 
 from proofmill.llm.batches import pack, text_slices, unpack
 from proofmill.llm.merges import MergeTable
-from proofmill.llm.vocabulary import BYTE_NAMES, LATIN_LETTERS, WordMemo
-from proofmill.llm.words import Words
+from proofmill.llm.vocabulary import BYTE_NAMES, LATIN_LETTERS, Encoded, WordMemo, encode_in_parts
+from proofmill.llm.words import WHITE_SPACE, Words
 
 # Letters, then any ASCII punctuation that can start neither a contraction nor a special token.
 _PLAIN_WORD = rf"^[{LATIN_LETTERS}]+[!-&(-/:;=?@]*$"
@@ -39,8 +39,11 @@ class WordTokenizer:
         if self.encode(pa.array([_PROBE]))[0].tolist() != self._library.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError("only BPE with word ends that lower-cases and drops white space is supported")
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Encoded:
         """The flat ids of texts without nulls, and each text's bounds among them."""
+        return encode_in_parts(texts, self._encode_part, lambda data: np.isin(data, list(WHITE_SPACE)))
+
+    def _encode_part(self, texts: pa.Array) -> Encoded:
         words = Words(texts)
         ids, word_bounds = self._memo.encode(words.data, words.starts, words.ends, self._encode_words)
         return ids, word_bounds[words.bounds]

@@ -1,6 +1,7 @@
 """Both tokenizers against the `tokenizers` library."""
 
 import hashlib
+import tracemalloc
 from itertools import pairwise
 
 import numpy as np
@@ -56,6 +57,21 @@ def test_characters_of_every_script_are_classed_as_the_library_classes_them(ours
     assert_same_ids(*ours_and_theirs, [" ".join(f"{chr(point)}'s" for point in points[at::400]) for at in range(400)])
 
 
+def test_a_very_long_text_is_encoded_in_parts_with_bounded_working_memory(ours_and_theirs):
+    ours, theirs = ours_and_theirs
+    sentence = " It's  a naïve,\n\n long <|endoftext|> sentence of 12,345 words."
+    ours.encode(pa.array([sentence]))
+    batch = pa.array([sentence, sentence * 300_000, "", sentence])
+    tracemalloc.start()
+    ids, bounds = ours.encode(batch)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    once = theirs.encode(sentence, add_special_tokens=False).ids
+    assert np.array_equal(ids, np.tile(once, 300_002))
+    assert list(bounds // len(once)) == [0, 1, 300_001, 300_001, 300_002]
+    assert peak < 2 * ids.nbytes + 50_000_000
+
+
 def test_no_token_spans_a_forced_cut(vocabulary):
     text = "jqxzvkwqjzx thereafter qzjxq"
     token_ends = {end for _, end in LIBRARY.encode(text).offsets}
