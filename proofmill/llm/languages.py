@@ -5,6 +5,7 @@ times the logarithm of that text's length, estimates the cross entropy, and the
 See Ziv and Merhav, "A Measure of Relative Entropy between Individual Sequences" (1993). Prediction does not shuffle.
 """
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,9 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proofmill.llm.batches import bounds_of, enumerate_runs, share, text_column, text_of, with_fields
+from proofmill.llm.batches import bounds_of, deal, enumerate_runs, share, text_column, text_of, with_fields
 from proofmill.llm.suffix_automaton import PADDING, SuffixAutomaton
 from proofmill.llm.words import letter_words
+from proofmill.operators.distribution import lookup
+from proofmill.scratch import materialize
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
@@ -24,80 +27,101 @@ MIN_SCORE = 0.5
 _LANE_BYTES = 256
 _PARSED_BYTES = 2 << 20
 
+# Measured against those of the language's own text, phrases count as foreign up to one share and native from another.
+_FOREIGN_SHARE, _NATIVE_SHARE = 0.4, 0.7
+_MIN_STRETCHES = 10
+_PROSE_PHRASE_BYTES = 7.0
+"""Longer phrases within a sample come from its boilerplate, so other texts are not expected to match them."""
+
 
 @dataclass(frozen=True)
 class Sample:
     """The bounds of the labelled sample, and thereby of the model.
 
     Per language, `documents` are drawn by hash. Each gives an excerpt from a hashed place, and together they give at
-    most `language_bytes`. All languages share `total_bytes` equally; more than `max_languages` are refused.
+    most `language_bytes`. A worker holds about 20 times that for each language, and one language's table at a time.
     """
 
     documents: int = 400
     excerpt_chars: int = 4096
     language_bytes: int = 1 << 16
-    total_bytes: int = 1 << 20
-    max_languages: int = 256
+
+
+def _count_phrases(automata: Iterable[SuffixAutomaton], data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row per automaton and one column per text. Whole texts are parsed, in lanes that advance together."""
+    text, number = enumerate_runs(-(-np.diff(bounds) // _LANE_BYTES))
+    filled = np.arange(_LANE_BYTES) < (np.diff(bounds)[text] - number * _LANE_BYTES)[:, None]
+    lanes = np.full(filled.shape, PADDING, np.uint8)
+    lanes[filled] = data
+    lanes = np.ascontiguousarray(lanes.T)
+    return np.array([np.bincount(text, own.count_phrases(lanes, number > 0), len(bounds) - 1) for own in automata])
 
 
 class LanguageModel:
     """One suffix automaton per language, in the order of the languages' names.
 
-    Only the known texts travel. The automata are hundreds of times larger, so each worker builds them when first asked.
+    Only the known texts travel, and each worker builds the automata when first asked. `native_phrases` gives the bytes
+    per phrase that a language's own unseen text reaches.
     """
 
-    def __init__(self, known_texts: dict[str, bytes]):
-        self.languages, self._known_texts = sorted(known_texts), known_texts
+    def __init__(self, known_texts: Mapping[str, bytes], native_phrases: Mapping[str, float] | None = None):
+        self.languages, self.known_texts = sorted(known_texts), known_texts
+        self.native_phrases = np.array([(native_phrases or {}).get(language, 1.0) for language in self.languages])
 
     @cached_property
     def _automata(self) -> list[SuffixAutomaton]:
-        return [SuffixAutomaton(self._known_texts[language]) for language in self.languages]
-
-    def normalised_phrases(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """One row per language and one column per text.
-
-        Whole texts are parsed, in lanes that advance together. A lane's end ends a phrase in every language alike.
-        """
-        text, number = enumerate_runs(-(-np.diff(bounds) // _LANE_BYTES))
-        filled = np.arange(_LANE_BYTES) < (np.diff(bounds)[text] - number * _LANE_BYTES)[:, None]
-        lanes = np.full(filled.shape, PADDING, np.uint8)
-        lanes[filled] = data
-        lanes = np.ascontiguousarray(lanes.T)
-        phrases = [np.bincount(text, automaton.count_phrases(lanes), len(bounds) - 1) for automaton in self._automata]
-        phrase_bits = np.log2([automaton.known_bytes + 256 for automaton in self._automata])
-        return np.array(phrases) * (phrase_bits / phrase_bits.max())[:, None]
+        return [SuffixAutomaton(self.known_texts[language]) for language in self.languages]
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         if self.languages:
             data, bounds = letter_words(texts.filter(lettered)).spaced()
-            phrases = self.normalised_phrases(data, bounds)
-            fewest = phrases.min(axis=0)
-            familiarity = np.clip(np.diff(bounds) / fewest - 1, 0, 1)
-            names[lettered] = np.array(self.languages, object)[phrases.argmin(axis=0)]
-            scores[lettered] = familiarity / np.exp(fewest - phrases).sum(axis=0)
+            counts = _count_phrases(self._automata, data, bounds)
+            phrase_bits = np.log2([automaton.known_bytes + 256 for automaton in self._automata])
+            phrases = counts * (phrase_bits / phrase_bits.max())[:, None]
+            winner, fewest, sizes = phrases.argmin(axis=0), phrases.min(axis=0), np.diff(bounds)
+            # The text's end cuts its last phrase short, so that one counts by half.
+            reach = sizes / (counts[winner, np.arange(len(winner))] - 0.5) / self.native_phrases[winner]
+            familiarity = np.minimum(sizes / fewest - 1, (reach - _FOREIGN_SHARE) / (_NATIVE_SHARE - _FOREIGN_SHARE))
+            names[lettered] = np.array(self.languages, object)[winner]
+            scores[lettered] = np.clip(familiarity, 0, 1) / np.exp(fewest - phrases).sum(axis=0)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
 
 
 def fit_languages(labelled: DataFrame, sample: Sample = Sample()) -> LanguageModel:
-    """Learn from a bounded sample of `text` and `lang`. Rows with a null language or without a letter teach nothing."""
+    """Learn any number of languages, each from a bounded sample of the `text` with that `lang`.
+
+    Rows with a null language or without a letter teach nothing.
+    """
+
+    @F.arrow_udf("known binary, native_phrase double")
+    def study(samples: pa.Array) -> pa.Array:
+        known = [_known_text(excerpts.as_py(), sample.language_bytes) for excerpts in samples]
+        columns = pa.array(known, pa.binary()), pa.array(map(_native_phrase, known), pa.float64())
+        return pa.StructArray.from_arrays(columns, ["known", "native_phrase"])
+
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), text_of("text").alias("text"))
     rows = rows.where(rows.lang.isNotNull() & rows.text.rlike(r"\p{L}")).withColumn("lot", F.xxhash64("text"))
-    sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct("lot")).take(sample.max_languages + 1))
-    if len(sizes) > sample.max_languages:
-        raise ValueError(f"the labels name at least {len(sizes)} languages; {sample.max_languages} are allowed")
-    if not sizes:
-        return LanguageModel({})
+    sizes = materialize(rows.groupBy("lang").agg(F.approx_count_distinct("lot").alias("size")), "language-sizes")
 
     # Copies share a lot, so a text is drawn only once however often it occurs.
-    size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[rows.lang]
     start = F.pmod(F.hash("lot"), F.greatest(F.length("text") - sample.excerpt_chars, F.lit(0)) + 1) + 1
     excerpt = F.struct("lot", F.substring("text", start, sample.excerpt_chars).alias("text"))
-    drawn = rows.where(F.pmod("lot", size) < 2 * sample.documents)
-    by_language = drawn.groupBy("lang").agg(F.slice(F.sort_array(F.collect_set(excerpt)), 1, sample.documents)["text"])
-    budget = min(sample.language_bytes, sample.total_bytes // len(sizes))
-    return LanguageModel({language: _known_text(own, budget) for language, own in by_language.collect()})
+    drawn = lookup(rows, sizes, "lang", "inner").where(F.pmod("lot", "size") < 2 * sample.documents)
+    excerpts = F.slice(F.sort_array(F.collect_set(excerpt)), 1, sample.documents)["text"].alias("excerpts")
+    lessons = deal(drawn.groupBy("lang").agg(excerpts), "lang").select("lang", study("excerpts")).collect()
+    return LanguageModel(*({language: lesson[part] for language, lesson in lessons} for part in range(2)))
+
+
+def _native_phrase(known: bytes) -> float:
+    """The bytes per phrase that four in five stretches of a text's end reach against the rest; 1 if too few."""
+    held_out = np.frombuffer(known, np.uint8)[len(known) * 7 // 8 :]
+    if (stretches := len(held_out) // _LANE_BYTES) < _MIN_STRETCHES:
+        return 1.0
+    bounds = np.arange(stretches + 1) * _LANE_BYTES
+    (phrases,) = _count_phrases([SuffixAutomaton(known[: -len(held_out)])], held_out[: bounds[-1]], bounds)
+    return min(float(np.quantile(_LANE_BYTES / phrases, 0.2)), _PROSE_PHRASE_BYTES)
 
 
 def _known_text(excerpts: list[str], budget: int) -> bytes:
@@ -120,9 +144,10 @@ def _predictions(docs: DataFrame, model: LanguageModel) -> Column:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and a `score` from 0 to 1, both from the whole `text` alone.
 
-    The score is the winner's share in a softmax over phrases saved. It falls to 0 as the phrases shrink to single
-    bytes, as in a script that no language knows. Ties go to the first name. A null or letterless text is `und` with
-    score 0, and so is every text if nothing was learned. Columns with the two names are replaced; all others stay.
+    The score is the winner's share in a softmax over phrases saved. It falls below a half when the phrases are little
+    more than half as long as in that language's own text, as in a language or script that was never taught. Ties go
+    to the first name. A null or letterless text is `und` with score 0, and so is every text if nothing was learned.
+    An empty table stays empty. Columns with the two names are replaced; all others stay.
     """
     return with_fields(docs, _predictions(docs, model))
 

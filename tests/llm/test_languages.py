@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +33,33 @@ def model(spark):
     return fit_languages(documents(spark, texts, lang=languages), Sample(documents=10, language_bytes=5000))
 
 
+def phrases_by_search(known, text):
+    phrases = start = 0
+    while start < len(text):
+        stop = start + 1
+        while stop < len(text) and text[start : stop + 1] in known:
+            stop += 1
+        phrases, start = phrases + 1, stop
+    return phrases
+
+
 @repeatable
-@given(st.text("abc", max_size=40), st.text("abcd", max_size=40))
-def test_phrases_are_the_longest_substrings_of_the_known_text(known, text):
-    phrases, rest = 0, text
-    while rest:
-        longest = max(length for length in range(len(rest) + 1) if rest[:length] in known)
-        phrases, rest = phrases + 1, rest[max(longest, 1) :]
-    lane = np.frombuffer(text.encode() + bytes(3), np.uint8)[:, None]
-    assert SuffixAutomaton(known.encode()).count_phrases(lane).tolist() == [phrases]
+@given(st.text("abc", max_size=40), st.text("abcd", max_size=40), st.integers(1, 9), st.integers(1, 45))
+def test_phrases_are_the_longest_substrings_of_the_known_text_however_lanes_cut_them(known, text, repeats, width):
+    data = text.encode() * repeats
+    lanes = np.frombuffer(data + bytes(-len(data) % width), np.uint8).reshape(-1, width).T
+    counts = SuffixAutomaton(known.encode()).count_phrases(lanes, np.arange(lanes.shape[1]) > 0)
+    assert counts.sum() == phrases_by_search(known.encode(), data)
+
+
+def test_predictions_and_scores_equal_those_of_plain_substring_search(model):
+    texts = [speech("ka", 60 + extra, "one") + " " + speech("lo", 60, "other") for extra in range(-12, 25)]
+    known = [model.known_texts[language] for language in model.languages]
+    bits = np.log2([len(own) + 256 for own in known])
+    for text, found in zip(texts, model.predict(pa.array(texts)).to_pylist()):
+        phrases = np.array([phrases_by_search(own, f" {text}".encode()) for own in known]) * bits / bits.max()
+        score = min(len(f" {text}".encode()) / phrases.min() - 1, 1) / np.exp(phrases.min() - phrases).sum()
+        assert found == dict(lang_pred=model.languages[phrases.argmin()], score=pytest.approx(score))
 
 
 def test_whole_texts_decide_and_odd_ones_are_undetermined(spark, model):
@@ -67,9 +86,18 @@ def test_an_empty_table_teaches_nothing_and_then_only_letterless_texts_go(spark)
     assert list(by_key(keep_identified(docs, ignorant), "doc_id")) == [0]
 
 
-def test_more_languages_than_the_model_may_hold_are_refused(spark):
-    with pytest.raises(ValueError, match="3 languages"):
-        fit_languages(documents(spark, list("xyz"), lang=list("xyz")), Sample(max_languages=2))
+def test_hundreds_of_languages_are_learned_and_told_apart(spark):
+    scripts = {f"l{number}": chr(0x4E00 + 67 * number) * 9 for number in range(300)}
+    docs = documents(spark, list(scripts.values()), lang=list(scripts))
+    assert identify_languages(docs, fit_languages(docs)).where("lang_pred = lang").count() == 300
+
+
+@pytest.mark.parametrize("untaught", ["de", "en"])
+def test_texts_in_an_untaught_language_go_and_the_others_stay(spark, larger_sample, untaught):
+    docs = spark.read.parquet(f"{larger_sample}/documents.parquet")
+    kept = keep_identified(docs, fit_languages(docs.where(docs.lang != untaught)))
+    before, after = (Counter(row.lang for row in rows.select("lang").collect()) for rows in (docs, kept))
+    assert after.pop(untaught, 0) <= 0.1 * before.pop(untaught) and after.total() >= 0.99 * before.total()
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, larger_sample):
