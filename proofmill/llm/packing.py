@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from proofmill.llm.batches import bounds_of, enumerate_runs, map_slices, pack, share, text_of
+from proofmill.llm.batches import bounds_of, enumerate_runs, map_slices, pack, release_memory, share, text_of
 from proofmill.llm.vocabulary import ENCODING_SLICE_BYTES
 from proofmill.scratch import materialize_measured
 
 SEQUENCE_TOKENS = 4096
-OPEN_BINS = 4096
+OPEN_BINS = 256
+LOOKAHEAD = 256
+STREAM_SEQUENCES = 4096
 
 
 class OpenBins:
@@ -61,7 +63,8 @@ def cut_pieces(docs: DataFrame, tokenizer, end_id: int, capacity: int = SEQUENCE
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `token_ids`
     (little-endian 32-bit integers). `tokenizer` is a `WordTokenizer` or a `ByteBpe`. A null or empty text is the end
-    id alone. Every row gets its pieces, also with a null or repeated id. Other columns are ignored.
+    id alone. Every row gets its pieces, also with a null or repeated id; an empty table gives none. A very long text
+    costs its task its own bytes and ids, and about 50 MB of working memory. Other columns are ignored.
     """
     shared = share(docs.sparkSession, tokenizer)
 
@@ -85,12 +88,19 @@ def cut_pieces(docs: DataFrame, tokenizer, end_id: int, capacity: int = SEQUENCE
     return map_slices(docs.select("doc_id", text_of("text").alias("text")), cut, returns, limit=ENCODING_SLICE_BYTES)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = OPEN_BINS) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    open_bins: int = OPEN_BINS,
+    stream_sequences: int = STREAM_SEQUENCES,
+    lookahead: int = LOOKAHEAD,
+) -> DataFrame:
     """Add `sequence_id` and a gapless `offset` to rows whose `length` is from 1 to `capacity`; any other fails the job.
 
-    Rows are dealt evenly, whatever their content, into streams of about as many tokens as the open bins hold. One
-    task packs each stream online, longest first, so only its last few sequences are not nearly full. Equal lengths
-    keep the input's order, and repeated rows get a place each. Columns with the two names are replaced; others stay.
+    Rows are dealt evenly, whatever their content, into streams that fill about `stream_sequences` sequences. One task
+    packs each stream in the input's order with at most `open_bins` bins. It takes `lookahead` rows at a time and places
+    the longest of them first; with 1, each is placed as it arrives. Repeated rows get a place each, and an empty table
+    stays empty. Columns with the two names are replaced; others stay.
     """
     valid = F.col("length").between(1, capacity)
     stored, tokens = materialize_measured(
@@ -102,20 +112,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: i
         "pieces",
         "sum(size)",
     )
-    streams = max(1, math.ceil(tokens / (capacity * open_bins)))
+    streams = max(1, math.ceil(tokens / (capacity * stream_sequences)))
 
     def best_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenBins(capacity, open_bins)
         for batch in batches:
-            numbers, offsets = np.array([*map(bins.place, batch["size"].to_pylist())], np.int64).reshape(-1, 2).T
+            sizes = batch["size"].to_numpy()
+            order = np.lexsort((-sizes, np.arange(len(sizes)) // lookahead))
+            places = np.array([*map(bins.place, sizes[order].tolist())], np.int64).reshape(-1, 2)
+            numbers, offsets = places[np.argsort(order)].T
             sequence_ids = numbers * streams + batch["stream"].to_numpy()
             yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": offsets})
+        release_memory()
 
     dealt = stored.withColumn("stream", F.pmod(F.hash("serial"), F.lit(streams))).repartitionById(streams, "stream")
     added = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
-    placed = dealt.sortWithinPartitions(F.desc("size"), "serial").mapInArrow(
-        best_fit, StructType([stored.schema["row"], *added])
-    )
+    placed = dealt.sortWithinPartitions("serial").mapInArrow(best_fit, StructType([stored.schema["row"], *added]))
     return placed.select("row.*", "sequence_id", "offset")
 
 

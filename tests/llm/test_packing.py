@@ -63,7 +63,7 @@ def test_sequences_hold_exactly_the_ids_of_all_rows(spark):
 
 def test_identical_rows_spread_over_streams_and_keep_their_columns(spark):
     pieces = with_clashes(spark.range(3000).selectExpr("5L AS length", "'old' AS offset"))
-    placed = rows_of(packing.pack_pieces(pieces, capacity=20, open_bins=100))
+    placed = rows_of(packing.pack_pieces(pieces, capacity=20, stream_sequences=100))
     assert 750 <= len(gapless_sequences(placed, 20)) <= 758
     assert len({row["sequence_id"] % 8 for row in placed}) == 8
     assert {row[name] for row in placed for name in CLASHING_NAMES} == {"kept"}
@@ -80,3 +80,15 @@ def test_the_query_needs_hardly_more_sequences_than_the_tokens_fill(spark, large
     expected = list(expected_pieces(((row["doc_id"], row["text"]) for row in table(larger_sample, "documents")), 4096))
     assert_same_rows([{name: row[name] for name in row.keys() & expected[0].keys()} for row in placed], expected)
     assert len(gapless_sequences(placed, 4096)) <= math.ceil(sum(row["length"] for row in placed) / 4096) + 1
+
+
+@pytest.mark.parametrize("lookahead", [1, packing.LOOKAHEAD])
+def test_a_full_stream_is_packed_as_it_arrives_closes_bins_and_wastes_under_one_percent(spark, lookahead):
+    lengths = np.random.default_rng(0).lognormal(6.5, 1.2, 10_000).astype(int).clip(1, 4096).tolist()
+    pieces = spark.createDataFrame(enumerate(lengths), "arrival long, length long")
+    placed = rows_of(packing.pack_pieces(pieces, lookahead=lookahead))
+    placed.sort(key=lambda row: (row["arrival"] // lookahead, -row["length"], row["arrival"]))
+    bounded, unbounded = packing.OpenBins(4096, packing.OPEN_BINS), packing.OpenBins(4096, len(placed))
+    assert [(row["sequence_id"], row["offset"]) for row in placed] == [bounded.place(row["length"]) for row in placed]
+    assert [row["offset"] for row in placed] != [unbounded.place(row["length"])[1] for row in placed]
+    assert bounded.used <= 1.01 * sum(row["length"] for row in placed) / 4096
