@@ -211,6 +211,7 @@ def search(index: Index, queries: DataFrame, k: int, probes: int | None = None)
     Scores are exact doubles of the original vectors, and ties go to the smaller id. Queries must be usable as in
     `build_index`, or get no rows. No row with a query's id answers it; repeated candidates each take a rank, and
     queries that share an id share one ranking. Without `probes`, their number is calibrated against an exact search.
+    An empty index or no queries give no rows.
     """
     settings, dimensions = index.settings, index.centroids.shape[1]
     queries = _searchable(queries).withColumn("serial", F.monotonically_increasing_id())

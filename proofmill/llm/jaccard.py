@@ -69,7 +69,7 @@ def jaccard_classes(docs: DataFrame, settings: Similarity = Similarity(), tile_t
     A class is a connected component of links, named after its smallest id. Words lie between ASCII white space and
     are lower-cased; a text shorter than a shingle is one shingle. A null or wordless text is linked to nothing.
     Repeated rows are copies of each other, and rows with a null or repeated id take part like all others. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows.
 
     Exact copies cost linear time however many they are. Counting the links among n distinct near copies takes time
     in n squared, which the cells spread over all tasks.

@@ -168,7 +168,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, period: int = PE
     `removed_spans` are added, replacing columns of those names. All other columns stay, whatever they hold.
 
     A null text becomes empty. A text shorter than a window is unchanged, and copies of a longer one, repeated rows
-    included, lose all their words. The texts are shuffled once; all later steps share that exchange.
+    included, lose all their words. An empty table stays empty. The texts are shuffled once, for all later steps.
     """
     if not 1 <= period <= window:
         raise ValueError("the period must be from 1 to the window's length")

@@ -8,6 +8,7 @@ import pytest
 from proofmill.llm import queries, queries_sql
 from proofmill.llm.repeats import difference_cover, remove_repeats
 from tests.llm.support import CLASHING_NAMES, documents, prose, with_odd_rows, words_of
+from tests.models.common import sha256, table
 from tests.support.compare import assert_same_rows, by_key, rows_of
 from tests.support.database import sql_rows
 
@@ -75,7 +76,10 @@ def test_an_empty_table_stays_empty_and_an_overlong_period_is_refused(spark):
         remove_repeats(documents(spark, []), window=5, period=7)
 
 
-def test_the_query_agrees_with_its_sql_and_shuffles_the_texts_once(spark, sample):
+def test_the_query_agrees_with_its_sql_and_with_brute_force_and_shuffles_the_texts_once(spark, sample):
     result = queries.substring_dedup(spark, sample)
-    assert_same_rows(rows_of(result), sql_rows(queries_sql.SUBSTRING_DEDUP, sample))
+    assert_same_rows(found := rows_of(result), sql_rows(queries_sql.SUBSTRING_DEDUP, sample))
     assert "ReusedExchange" in result._jdf.queryExecution().executedPlan().toString()
+    rows = table(sample, "documents")
+    expected = brute_force([row["doc_id"] for row in rows], [row["text"] for row in rows], 35)
+    assert_same_rows(found, [row | dict(kept_sha256=sha256(" ".join(row["text"]).encode())) for row in expected])

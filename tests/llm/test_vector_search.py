@@ -110,8 +110,11 @@ def test_recall_holds_with_uneven_lengths_and_a_crowded_list(spark):
     assert recall(rows_of(found), brute_force(rows[::30], rows, 10)) >= 0.9
 
 
-def test_the_exact_query_agrees_with_its_sql(spark, sample):
-    assert_same_rows(rows_of(queries.exact_top_k(spark, sample)), sql_rows(queries_sql.EXACT_TOP_K, sample))
+def test_the_exact_query_agrees_with_its_sql_and_with_brute_force(spark, sample):
+    found = rows_of(queries.exact_top_k(spark, sample))
+    assert_same_rows(found, sql_rows(queries_sql.EXACT_TOP_K, sample))
+    rows = [(row["vec_id"], [math.floor(256 * x) for x in row["embedding"]]) for row in table(sample, "embeddings")]
+    assert_same_rows(found, brute_force([row for row in rows if row[0] % 50 == 0], rows, 5))
 
 
 def test_the_approximate_query_finds_nine_in_ten_neighbours_with_exact_scores(spark, largest_sample):
