@@ -7,21 +7,23 @@ is no complete record, one unreadable row spans the rest, so the rows of a file
   path may then be a web address. A range that cannot be read in full gives one unreadable row.
 - `max_payload_bytes`: adds the column `payload`, with the HTTP bodies up to that size.
 - `partitions`: how many tasks a small input is spread over.
-
-Filters on `warc_filename` are applied before any file is opened. Spark keeps a loaded table's last pushed filter, so
-load the source anew for each query instead of filtering one loaded table in several ways.
+- `skip_files`: applies filters on `warc_filename` before any file is opened. Spark 4.1 keeps the last filter pushed
+  into a loaded Python source, and a second use of that table would silently lose rows. So this is off unless asked
+  for; with it, load the source anew for each use.
 """
 
 import io
 import math
 import operator
+import uuid
 from collections.abc import Iterator
 from itertools import accumulate, groupby
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileInfo, FileSelector
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -82,10 +84,11 @@ class _Reader(DataSourceReader):
         self._root, self._columns, self._filters = options["path"], schema.names, []
         self._max_payload_bytes = int(options.get("max_payload_bytes", -1))
         self._min_partitions = int(options.get("partitions", 1))
+        self._skips_files = options.get("skip_files", "").lower() == "true"
 
     def pushFilters(self, filters: list[Filter]) -> list[Filter]:
         """Skip files by their names. Spark still gets every filter back, so the rules for nulls remain its own."""
-        self._filters = [condition for condition in filters if _is_about_name(condition)]
+        self._filters = [condition for condition in filters if self._skips_files and _is_about_name(condition)]
         return filters
 
     def _is_wanted(self, name: str) -> bool:
@@ -173,11 +176,19 @@ def register(spark: SparkSession) -> None:
 
 
 def read_records(
-    spark: SparkSession, root: str, manifest: DataFrame | None = None, max_payload_bytes: int | None = None
+    spark: SparkSession,
+    root: str,
+    manifest: DataFrame | None = None,
+    max_payload_bytes: int | None = None,
+    where: Column | str | None = None,
 ) -> DataFrame:
-    """The records of all archives under a folder, or only those in the distinct, well-formed ranges of a manifest."""
+    """The records of all archives under a folder, or only those in the distinct, well-formed ranges of a manifest.
+
+    A condition on the file name in `where` opens no other file. The result can be filtered and reused in any way.
+    """
     register(spark)
     reader = spark.read.format(FORMAT).option("partitions", spark.sparkContext.defaultParallelism)
+    reader.option("skip_files", where is not None)
     if max_payload_bytes is not None:
         reader.option("max_payload_bytes", max_payload_bytes)
     if manifest is not None:
@@ -185,5 +196,7 @@ def read_records(
         manifest.select(*RANGE).distinct().sortWithinPartitions(*RANGE).write.parquet(listing)
         reader.option("manifest", listing)
     records = reader.load(root if root.startswith(remote_files.WEB) else SharedPath(spark, root).uri)
-    # With a filter that always holds, each later query plans its own files instead of inheriting the last one's.
-    return records.where("warc_length > 0")
+    if where is None:
+        return records
+    # No later filter passes an observation, so every use of the table pushes this same condition.
+    return records.where(where).observe(f"archives-{uuid.uuid4().hex}", F.count("*").alias("records"))

@@ -77,12 +77,18 @@ def test_archives_load_by_format_and_a_filter_on_the_name_opens_no_other_file(sp
     monkeypatch.setattr(warc, "scan_records", spy)
     warc.register(spark)
     condition = "warc_filename LIKE '2025/%' AND warc_filename NOT IN ('2025/sound.warc.gz', 'x') AND readable"
-    assert spark.read.format("warc").load(folder).where(condition).count() == 1
-    assert [path.read_text() for path in tmp_path.glob("opened-*")] == ["2025/cut.warc.gz"]
+    assert spark.read.format("warc").load(folder, skip_files=True).where(condition).count() == 1
+    assert warc.read_records(spark, folder, where=condition).count() == 1
+    assert [path.read_text() for path in tmp_path.glob("opened-*")] == ["2025/cut.warc.gz"] * 2
 
-    records = warc.read_records(spark, folder)
-    assert records.where("warc_filename = 'absent'").count() == 0
-    assert_same_rows(rows_of(records), RECORDS)
+
+def test_a_loaded_table_loses_no_row_to_the_filter_of_another_use(spark, folder):
+    warc.register(spark)
+    chosen = warc.read_records(spark, folder, where="warc_filename > ''")
+    for records in (spark.read.format("warc").load(folder), chosen):
+        early, late = (records.where(f"warc_filename {side} 'a'") for side in ("<", ">="))
+        assert early.union(late).count() == len(RECORDS)
+        assert_same_rows(rows_of(records), RECORDS)
     assert records.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
