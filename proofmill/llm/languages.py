@@ -47,14 +47,19 @@ class Sample:
     language_bytes: int = 1 << 16
 
 
-def _count_phrases(automata: Iterable[SuffixAutomaton], data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One row per automaton and one column per text. Whole texts are parsed, in lanes that advance together."""
+def _count_phrases(automata: Iterable[SuffixAutomaton], data: np.ndarray, bounds: np.ndarray) -> tuple:
+    """Each text's phrases: one row per automaton, and the fewest if every lane may choose its own.
+
+    Whole texts are parsed, in lanes that advance together.
+    """
     text, number = enumerate_runs(-(-np.diff(bounds) // _LANE_BYTES))
     filled = np.arange(_LANE_BYTES) < (np.diff(bounds)[text] - number * _LANE_BYTES)[:, None]
     lanes = np.full(filled.shape, PADDING, np.uint8)
     lanes[filled] = data
     lanes = np.ascontiguousarray(lanes.T)
-    return np.array([np.bincount(text, own.count_phrases(lanes, number > 0), len(bounds) - 1) for own in automata])
+    by_lane = np.array([automaton.count_phrases(lanes, number > 0) for automaton in automata])
+    *whole, mixed = (np.bincount(text, phrases, len(bounds) - 1) for phrases in (*by_lane, by_lane.min(axis=0)))
+    return np.array(whole), mixed
 
 
 class LanguageModel:
@@ -77,12 +82,12 @@ class LanguageModel:
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         if self.languages:
             data, bounds = letter_words(texts.filter(lettered)).spaced()
-            counts = _count_phrases(self._automata, data, bounds)
+            counts, mixed_counts = _count_phrases(self._automata, data, bounds)
             phrase_bits = np.log2([automaton.known_bytes + 256 for automaton in self._automata])
             phrases = counts * (phrase_bits / phrase_bits.max())[:, None]
             winner, fewest, sizes = phrases.argmin(axis=0), phrases.min(axis=0), np.diff(bounds)
             # The text's end cuts its last phrase short, so that one counts by half.
-            reach = sizes / (counts[winner, np.arange(len(winner))] - 0.5) / self.native_phrases[winner]
+            reach = sizes / (mixed_counts - 0.5) / self.native_phrases[winner]
             familiarity = np.minimum(sizes / fewest - 1, (reach - _FOREIGN_SHARE) / (_NATIVE_SHARE - _FOREIGN_SHARE))
             names[lettered] = np.array(self.languages, object)[winner]
             scores[lettered] = np.clip(familiarity, 0, 1) / np.exp(fewest - phrases).sum(axis=0)
@@ -120,7 +125,7 @@ def _native_phrase(known: bytes) -> float:
     if (stretches := len(held_out) // _LANE_BYTES) < _MIN_STRETCHES:
         return 1.0
     bounds = np.arange(stretches + 1) * _LANE_BYTES
-    (phrases,) = _count_phrases([SuffixAutomaton(known[: -len(held_out)])], held_out[: bounds[-1]], bounds)
+    _, phrases = _count_phrases([SuffixAutomaton(known[: -len(held_out)])], held_out[: bounds[-1]], bounds)
     return min(float(np.quantile(_LANE_BYTES / phrases, 0.2)), _PROSE_PHRASE_BYTES)
 
 
@@ -145,8 +150,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and a `score` from 0 to 1, both from the whole `text` alone.
 
     The score is the winner's share in a softmax over phrases saved. It falls below a half when the phrases are little
-    more than half as long as in that language's own text, as in a language or script that was never taught. Ties go
-    to the first name. A null or letterless text is `und` with score 0, and so is every text if nothing was learned.
+    more than half as long as in that language's own text, as in a language or script that was never taught. A mix of
+    taught languages counts as familiar. Ties go to the first name. A null or letterless text is `und` with score 0,
+    and so is every text if nothing was learned.
     An empty table stays empty. Columns with the two names are replaced; all others stay.
     """
     return with_fields(docs, _predictions(docs, model))

@@ -74,6 +74,12 @@ def test_whole_texts_decide_and_odd_ones_are_undetermined(spark, model):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, 0, 1, 1, 2, 2]
 
 
+def test_a_mix_of_taught_languages_is_familiar(model):
+    strict = LanguageModel(model.known_texts, dict.fromkeys(model.languages, 7.0))
+    (found,) = strict.predict(pa.array([f"{speech('ka', 300)} {speech('lo', 200)}"])).to_pylist()
+    assert found["lang_pred"] == "ka" and found["score"] >= 0.5
+
+
 def test_a_tie_goes_to_the_first_name():
     tied = LanguageModel({"b": b" same text", "a": b" same text"})
     assert tied.predict(pa.array(["same"])).to_pylist() == [dict(lang_pred="a", score=0.5)]
