@@ -6,9 +6,10 @@ the number of symbols, which is what makes scoring a whole corpus on CPUs afford
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from functools import cached_property
+from itertools import accumulate, pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -20,7 +21,11 @@ PADDING = -1
 _LOGIT_LIMIT = 40
 _CACHED_ROWS = 480
 _OUTPUT_ROWS = 240
-_CACHED_PARAMETERS = 1 << 15
+_MOMENTUM, _MEMORY = 0.9, 0.99
+_LAYER_MATRICES = ("query_key", "value", "expand", "contract")
+
+RowGradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
+"""Per named parameter: the rows that a batch touches, and the gradient in those rows."""
 
 
 @dataclass(frozen=True)
@@ -42,6 +47,11 @@ class Architecture:
     def symbols(self) -> int:
         return self.classes * self.class_size
 
+    @property
+    def lead(self) -> int:
+        """The symbols of a window before the first that it predicts."""
+        return self.context - self.stride + 1
+
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
         return {
@@ -66,8 +76,9 @@ class Architecture:
 
     def views(self, flat: np.ndarray) -> SimpleNamespace:
         """Named views of a flat parameter vector."""
-        parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self.shapes.values()])[:-1])
-        return SimpleNamespace(**{name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), parts)})
+        shapes = self.shapes
+        parts = (flat[start:end] for start, end in pairwise(accumulate(map(math.prod, shapes.values()), initial=0)))
+        return SimpleNamespace(**{name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)})
 
     def initial_parameters(self, frequencies: np.ndarray, seed: int) -> np.ndarray:
         """Parameters that predict the symbols' frequencies whatever the context."""
@@ -87,14 +98,21 @@ class Architecture:
 
         Each text `symbols[bounds[i]:bounds[i + 1]]` follows copies of `start`, and is filled up with PADDING.
         """
-        sizes, lead = np.diff(bounds), self.context - self.stride + 1
+        return self.windows_at(*self.laid_out(symbols, bounds, start))
+
+    def laid_out(self, symbols: np.ndarray, bounds: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+        """The padded texts in one array, and the place where each window starts in it."""
+        sizes = np.diff(bounds)
         counts = -(-sizes // self.stride)
-        homes = bounds_of(lead + counts * self.stride)
+        homes = bounds_of(self.lead + counts * self.stride)
         padded = np.full(homes[-1] + self.context + 1, PADDING, np.int32)
-        padded[homes[:-1, None] + np.arange(lead)] = start
-        padded[np.arange(len(symbols)) + np.repeat(homes[:-1] + lead - bounds[:-1], sizes)] = symbols
+        padded[homes[:-1, None] + np.arange(self.lead)] = start
+        padded[np.arange(len(symbols)) + np.repeat(homes[:-1] + self.lead - bounds[:-1], sizes)] = symbols
         text, number = enumerate_runs(counts)
-        return np.lib.stride_tricks.sliding_window_view(padded, self.context + 1)[homes[text] + number * self.stride]
+        return padded, homes[text] + number * self.stride
+
+    def windows_at(self, padded: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return np.lib.stride_tricks.sliding_window_view(padded, self.context + 1)[starts]
 
 
 class _Layers:
@@ -102,7 +120,7 @@ class _Layers:
 
     def __init__(self, network: "Network", inputs: np.ndarray, out: np.ndarray | None = None):
         shape, weights = network.shape, network.weights
-        self._network, self._inputs = network, inputs
+        self._network = network
         self._keys = weights.embedding.take(inputs, axis=0)
         self._own = self._keys[:, -shape.stride :].reshape(-1, shape.width)
         self._queries = (self._own @ weights.query_key).reshape(-1, shape.stride, shape.width)
@@ -117,23 +135,28 @@ class _Layers:
         self._hidden.clip(0, np.inf, out=self._hidden)
         self.states = np.add(self._hidden @ weights.contract, self._mixed, out=out)
 
-    def backward(self, d_states: np.ndarray, into: SimpleNamespace) -> None:
-        shape, weights, distances = self._network.shape, self._network.weights, self._network.distances
+    def backward(self, d_states: np.ndarray, into: SimpleNamespace, d_keys: np.ndarray) -> None:
+        """Add to the layers' gradients, and write that of each input position's embedding to `d_keys`."""
+        shape, turned = self._network.shape, self._network.transposed
         into.contract += self._hidden.T @ d_states
-        d_hidden = (d_states @ weights.contract.T) * (self._hidden > 0)
+        d_hidden = d_states @ turned.contract
+        d_hidden *= self._hidden > 0
         into.expand += self._mixed.T @ d_hidden
-        d_mixed = d_hidden @ weights.expand.T + d_states
+        d_mixed = d_hidden @ turned.expand
+        d_mixed += d_states
         into.value += self._attended.T @ d_mixed
-        d_attended = (d_mixed @ weights.value.T).reshape(self._queries.shape)
-        d_scores = self._attention * (d_attended @ self._keys.transpose(0, 2, 1))
-        d_scores -= self._attention * np.einsum("bqk->bq", d_scores)[..., None]
-        into.distance_bias += np.bincount(distances[distances >= 0], d_scores.sum(axis=0)[distances >= 0])
+        d_attended = (d_mixed @ turned.value).reshape(self._queries.shape)
+        d_scores = d_attended @ self._keys.transpose(0, 2, 1)
+        d_scores *= self._attention
+        row_sums = d_scores.reshape(-1, shape.context) @ self._network.summing
+        d_scores -= self._attention * row_sums.reshape(d_scores.shape)
+        into.scores += d_scores.sum(axis=0)
         d_queries = (d_scores @ self._keys).reshape(-1, shape.width)
         into.query_key += self._own.T @ d_queries
-        d_keys = self._attention.transpose(0, 2, 1) @ d_attended + d_scores.transpose(0, 2, 1) @ self._queries
-        d_keys[:, -shape.stride :] += (d_queries @ weights.query_key.T + d_mixed).reshape(self._queries.shape)
-        cells = self._inputs.astype(np.int64)[..., None] * shape.width + np.arange(shape.width)
-        np.add.at(into.embedding.ravel(), cells.ravel(), d_keys.ravel())
+        np.matmul(self._attention.transpose(0, 2, 1), d_attended, out=d_keys)
+        d_keys += d_scores.transpose(0, 2, 1) @ self._queries
+        d_mixed += d_queries @ turned.query_key
+        d_keys[:, -shape.stride :] += d_mixed.reshape(self._queries.shape)
 
 
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
@@ -141,22 +164,28 @@ def _bounded_exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
 
 
-class _Softmax:
-    """A linear layer's distribution for each row of `states`, held as one column per row."""
+def _log_softmax(logits: np.ndarray, choices: np.ndarray | int) -> np.ndarray:
+    """The log probability of each row's choice, for logits of any size."""
+    shifted = logits - logits.max(axis=1, keepdims=True)
+    return shifted[np.arange(len(logits)), choices] - np.log(np.exp(shifted).sum(axis=1))
+
 
-    def __init__(self, weights: np.ndarray, bias: np.ndarray, states: np.ndarray, choices: np.ndarray):
-        self._weights, self._states, self._prior = weights, states, np.exp(bias)
-        self._chosen = choices * len(choices) + np.arange(len(choices))
-        self._odds = _bounded_exp(weights @ np.ascontiguousarray(states.T))
-        self._totals = self._prior @ self._odds
-        self.log_probabilities = np.log(self._odds.take(self._chosen) / self._totals) + bias.take(choices)
+def _to_errors(logits: np.ndarray, choices: np.ndarray) -> np.ndarray:
+    """Turn logits, in place, into the gradient of each row's negative log probability."""
+    odds = _bounded_exp(logits)
+    odds *= (1 / (odds @ np.ones(odds.shape[1], odds.dtype)))[:, None]
+    odds.ravel()[np.arange(len(odds)) * odds.shape[1] + choices] -= 1
+    return odds
 
-    def backward(self, weights_gradient: np.ndarray, bias_gradient: np.ndarray) -> np.ndarray:
-        errors = self._odds * self._prior[:, None] / self._totals
-        errors.ravel()[self._chosen] -= 1
-        weights_gradient += errors @ self._states
-        bias_gradient += errors.sum(axis=1)
-        return errors.T @ self._weights
+
+def _sums_by_key(keys: np.ndarray, rows: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, which lie below `limit`, and the sum of each one's rows."""
+    distinct, places = np.flatnonzero(np.bincount(keys, minlength=limit)), np.empty(limit, np.intp)
+    places[distinct] = np.arange(len(distinct))
+    sums = np.zeros((len(distinct), rows.shape[1]), rows.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(places[keys], axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), rows.ravel())
+    return distinct, sums
 
 
 class Network:
@@ -169,15 +198,20 @@ class Network:
         self.summing = np.ones((shape.context, shape.context), parameters.dtype)
         self.causal_mask = np.exp(self.weights.distance_bias[self.distances]) * (self.distances >= 0)
 
+    @cached_property
+    def transposed(self) -> SimpleNamespace:
+        """Contiguous copies, which small matrix products read much faster than transposed views."""
+        return SimpleNamespace(**{name: getattr(self.weights, name).T.copy() for name in _LAYER_MATRICES})
+
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """One entry per predicted symbol, in order. Each matrix product is small enough to stay in the CPU's cache."""
         stride, step = self.shape.stride, max(_CACHED_ROWS // self.shape.stride, 1)
         states = np.empty((len(windows) * stride, self.shape.width), self._parameters.dtype)
         for first in range(0, len(windows), step):
             _Layers(self, windows[first : first + step, :-1], out=states[first * stride : (first + step) * stride])
-        logs = np.zeros(len(states))
-        for number, rows, members in self._by_class(windows):
-            logs[rows] = self._within_class(number, states.take(rows, axis=0), members)
+        logs, (order, _, members, runs) = np.zeros(len(states)), self._sorted_targets(windows)
+        for number, run in runs:
+            logs[order[run]] = self._within_class(number, states.take(order[run], axis=0), members[run])
         return logs[windows[:, -self.shape.stride :].ravel() != PADDING]
 
     def _within_class(self, number: int, states: np.ndarray, members: np.ndarray) -> np.ndarray:
@@ -196,47 +230,102 @@ class Network:
             logs = chosen - np.log(totals).sum(axis=0)
         if np.isfinite(logs).all():
             return logs + weights.class_bias[number] + weights.member_bias[number][members]
-        of_class = _Softmax(weights.class_weights, weights.class_bias, states, np.full(len(states), number))
-        of_member = _Softmax(weights.member_weights[number], weights.member_bias[number], states, members)
-        return of_class.log_probabilities + of_member.log_probabilities
+        of_class = _log_softmax(states @ weights.class_weights.T + weights.class_bias, number)
+        return of_class + _log_softmax(states @ weights.member_weights[number].T + weights.member_bias[number], members)
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability, laid out like the parameters."""
-        weights, layers, flat = self.weights, _Layers(self, windows[:, :-1]), np.zeros_like(self._parameters)
-        into, d_states = self.shape.views(flat), np.zeros_like(layers.states)
-        targets = windows[:, -self.shape.stride :].ravel().astype(np.int64)
-        predicted = targets != PADDING
-        classes = targets[predicted] // self.shape.class_size
-        softmax = _Softmax(weights.class_weights, weights.class_bias, layers.states[predicted], classes)
-        d_states[predicted] = softmax.backward(into.class_weights, into.class_bias)
-        for number, rows, members in self._by_class(windows):
-            own = layers.states[rows]
-            softmax = _Softmax(weights.member_weights[number], weights.member_bias[number], own, members)
-            d_states[rows] += softmax.backward(into.member_weights[number], into.member_bias[number])
-        layers.backward(d_states, into)
-        return flat / len(classes)
-
-    def _by_class(self, windows: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """A class, the positions that predict it, and the members that they predict."""
+        flat = np.zeros_like(self._parameters)
+        into, (gradients, predicted) = self.shape.views(flat), self.row_gradients(windows)
+        for name, (rows, values) in gradients.items():
+            getattr(into, name)[rows] = values
+        return flat / predicted
+
+    def row_gradients(self, windows: np.ndarray) -> tuple[RowGradients, int]:
+        """The gradient of the summed negative log probability where it is not zero, and the number of predictions."""
+        shape, dtype, inputs = self.shape, self._parameters.dtype, windows[:, :-1]
+        step = max(_CACHED_ROWS // shape.stride, 1)
+        parts = [slice(first, first + step) for first in range(0, len(windows), step)]
+        states = np.empty((len(windows), shape.stride, shape.width), dtype)
+        layers = [_Layers(self, inputs[part], out=states[part].reshape(-1, shape.width)) for part in parts]
+        gradients, d_states, predicted = self._output_gradients(windows, states.reshape(-1, shape.width))
+
+        into = SimpleNamespace(**{name: np.zeros(shape.shapes[name], dtype) for name in _LAYER_MATRICES})
+        into.scores, d_keys = np.zeros(self.distances.shape, dtype), np.empty((*inputs.shape, shape.width), dtype)
+        for own, part in zip(layers, parts):
+            own.backward(d_states.reshape(states.shape)[part].reshape(-1, shape.width), into, d_keys[part])
+        past = self.distances >= 0
+        into.distance_bias = np.bincount(self.distances[past], into.scores[past]).astype(dtype)
+        gradients |= {name: (slice(None), getattr(into, name)) for name in (*_LAYER_MATRICES, "distance_bias")}
+        symbols = np.maximum(inputs, 0).ravel()  # Nothing is predicted from padding, so its gradient is zero.
+        gradients["embedding"] = _sums_by_key(symbols, d_keys.reshape(-1, shape.width), shape.symbols)
+        return gradients, predicted
+
+    def _output_gradients(self, windows: np.ndarray, states: np.ndarray) -> tuple[RowGradients, np.ndarray, int]:
+        """Both softmaxes on the positions sorted by class, so that only the matrix products go class by class."""
+        weights, (order, classes, members, runs) = self.weights, self._sorted_targets(windows)
+        own, numbers = states.take(order, axis=0), np.array([number for number, _ in runs])
+        of_class = own @ weights.class_weights.T.copy()
+        of_class += weights.class_bias
+        of_member = np.empty((len(own), self.shape.class_size), own.dtype)
+        for number, run in runs:
+            np.dot(own[run], weights.member_weights[number].T, out=of_member[run])
+        of_member += weights.member_bias.take(classes, axis=0)
+        of_class, of_member = _to_errors(of_class, classes), _to_errors(of_member, members)
+
+        d_own, d_members = np.empty_like(own), np.empty((len(runs), *weights.member_weights.shape[1:]), own.dtype)
+        d_biases, ones = np.empty(d_members.shape[:2], own.dtype), np.ones(len(own), own.dtype)
+        for place, (number, run) in enumerate(runs):
+            errors = of_member[run]
+            np.dot(errors, weights.member_weights[number], out=d_own[run])
+            np.dot(errors.T, own[run], out=d_members[place])
+            np.dot(ones[run], errors, out=d_biases[place])
+        d_own += of_class @ weights.class_weights
+        d_states = np.zeros_like(states)
+        d_states[order] = d_own
+        gradients = {
+            "class_weights": (slice(None), of_class.T @ own),
+            "class_bias": (slice(None), ones @ of_class),
+            "member_weights": (numbers, d_members),
+            "member_bias": (numbers, d_biases),
+        }
+        return gradients, d_states, len(order)
+
+    def _sorted_targets(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple]]:
+        """The predicting positions by class, their classes and members, and each class with its run of them."""
         targets = windows[:, -self.shape.stride :].ravel()
-        order = np.argsort(targets, kind="stable")
-        classes, members = np.divmod(targets[order].astype(np.int64), self.shape.class_size)
-        bounds = np.searchsorted(classes, range(self.shape.classes + 1)).tolist()
-        for number, (start, end) in enumerate(pairwise(bounds)):
-            if start < end:
-                yield number, order[start:end], members[start:end]
+        classes = targets // self.shape.class_size
+        order = np.argsort(classes.astype(np.int16), kind="stable")[np.count_nonzero(targets == PADDING) :]
+        classes = classes[order]
+        bounds = np.searchsorted(classes, np.arange(self.shape.classes + 1)).tolist()
+        runs = [(number, slice(start, end)) for number, (start, end) in enumerate(pairwise(bounds)) if start < end]
+        return order, classes, targets[order] - classes * self.shape.class_size, runs
 
 
 def descend(shape: Architecture, parameters: np.ndarray, batches: Iterable[np.ndarray], rates: np.ndarray) -> np.ndarray:
-    """The parameters after one step of Adam on each batch of windows, at the given learning rates."""
+    """The parameters after one step of Adam on each batch of windows, at the given learning rates.
+
+    A step updates only the symbols and classes that its batch holds, so its cost hardly grows with the vocabulary.
+    """
     parameters = parameters.copy()
-    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-    parts = [slice(first, first + _CACHED_PARAMETERS) for first in range(0, len(parameters), _CACHED_PARAMETERS)]
+    moments = np.zeros_like(parameters), np.zeros_like(parameters)
+    weights, means, squares = (vars(shape.views(flat)) for flat in (parameters, *moments))
     for step, (windows, rate) in enumerate(zip(batches, rates.tolist()), 1):
-        gradient = Network(shape, parameters).gradient(windows)
-        corrected_rate = rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for part in parts:
-            mean[part] += 0.1 * (gradient[part] - mean[part])
-            square[part] += 0.01 * (gradient[part] * gradient[part] - square[part])
-            parameters[part] -= corrected_rate * mean[part] / (np.sqrt(square[part]) + 1e-5)
+        gradients, predicted = Network(shape, parameters).row_gradients(windows)
+        # Both moments are kept as plain decaying sums; their scales and start-up bias are folded into two numbers.
+        spread = math.sqrt(1 - _MEMORY)
+        length = rate * math.sqrt(1 - _MEMORY**step) / (1 - _MOMENTUM**step) * (1 - _MOMENTUM) / spread
+        for name, (rows, gradient) in gradients.items():
+            gradient *= 1 / predicted
+            mean, square = means[name][rows], squares[name][rows]
+            mean *= _MOMENTUM
+            mean += gradient
+            square *= _MEMORY
+            square += np.square(gradient, out=gradient)
+            means[name][rows], squares[name][rows] = mean, square
+            change = np.sqrt(square, out=gradient)
+            change += 1e-5 / spread
+            np.divide(mean, change, out=change)
+            change *= length
+            weights[name][rows] -= change
     return parameters

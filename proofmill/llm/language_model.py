@@ -16,7 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofmill.llm.attention import PADDING, Architecture, Network, descend
-from proofmill.llm.batches import enumerate_runs, map_slices, pack, share, text_of, text_slices, unpack, whole_groups
+from proofmill.llm.batches import (
+    bounds_of,
+    enumerate_runs,
+    map_slices,
+    pack,
+    share,
+    text_of,
+    text_slices,
+    unpack,
+    whole_groups,
+)
 from proofmill.llm.bpe import ByteBpe
 from proofmill.llm.unigrams import FREQUENT_WORDS, PARTIAL_SUMS, Unigrams, folded_words
 from proofmill.llm.vocabulary import ENCODING_SLICE_BYTES
@@ -34,18 +44,21 @@ _AVERAGED_AT_ONCE = 8
 class Training:
     """How the network learns.
 
-    Descent uses every training window, unless a smaller `share` is asked for. A shard holds about `rounds` x `steps` x
-    `batch` windows and takes as many steps as they need. A smaller corpus is gone through at most `max_epochs` times.
+    Descent sees every training window `epochs` times, whatever the size of the corpus. A shard holds about
+    `rounds` x `steps` x `batch` windows and takes as many steps as they need.
     """
 
-    share: float = 1
+    epochs: int = 1
     rounds: int = 3
     steps: int = 120
     batch: int = 96
-    max_epochs: int = 4
     rate: float = 0.02
     seed: int = 0
 
+    def __post_init__(self):
+        if min(self.epochs, self.rounds, self.steps, self.batch) < 1:
+            raise ValueError("epochs, rounds, steps and batch must be at least 1")
+
 
 class _Symbols:
     """The network's symbols: one for each subword seen in training. Unseen ones without room share the last."""
@@ -59,15 +72,15 @@ class _Symbols:
         self.frequencies = totals / totals.sum()
         self._log_shares = np.log(smoothed / totals[self._of_id])
 
-    def windows(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def laid_out(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A text starts after the end token, which has the last id."""
-        return self._shape.windows(self._of_id[ids], bounds, start=self._of_id[-1])
+        return self._shape.laid_out(self._of_id[ids], bounds, start=self._of_id[-1])
 
     def log10_probabilities(self, parameters: np.ndarray, packed_ids: pa.Array) -> np.ndarray:
         ids, bounds = unpack(packed_ids, self.id_type)
-        windows = self.windows(ids, bounds)
-        batches = np.array_split(windows, math.ceil(len(windows) / _SCORED_WINDOWS))
-        logs = np.concatenate(list(map(Network(self._shape, parameters).log_probabilities, batches)))
+        (padded, starts), network = self.laid_out(ids, bounds), Network(self._shape, parameters)
+        batches = np.array_split(starts, math.ceil(len(starts) / _SCORED_WINDOWS))
+        logs = np.concatenate([network.log_probabilities(self._shape.windows_at(padded, own)) for own in batches])
         return np.add.reduceat(logs + self._log_shares[ids], bounds[:-1]) / math.log(10)
 
 
@@ -91,7 +104,8 @@ def score_texts(
 
     A null or empty text is the end token alone. Repeated rows and ids each count and each get a row. With nothing to
     learn from, all subwords are equally likely. Other columns are ignored. The network's `shape` grows until every
-    subword of the training rows has a symbol of its own.
+    subword of the training rows has a symbol of its own. An empty table gives no rows. A very long text is scored
+    whole, a thousand windows at a time, and its passages spread over all training shards.
     """
     held_out = ~F.coalesce(learn_from, F.lit(False))
     texts = docs.select("doc_id", held_out.alias("held_out"), text_of("text").alias("text"))
@@ -154,44 +168,43 @@ def _count_subwords(learned: DataFrame, size: int) -> np.ndarray:
 
 def _train(learned: DataFrame, symbols: _Symbols, shape: Architecture, training: Training) -> np.ndarray:
     parameters = shape.initial_parameters(symbols.frequencies, training.seed)
-    (all_windows,) = learned.agg(F.sum(F.ceil(F.col("n_subwords") / shape.stride))).first()
-    if not all_windows:
+    (windows,) = learned.agg(F.sum(F.ceil(F.col("n_subwords") / shape.stride))).first()
+    if not windows:
         return parameters
-    shard_windows = training.rounds * training.steps * training.batch
-    windows = min(all_windows, max(all_windows * training.share, shard_windows))
-    shards, epochs = math.ceil(windows / shard_windows), min(training.max_epochs, math.ceil(shard_windows / windows))
+    shards = math.ceil(windows / (training.rounds * training.steps * training.batch))
     # An epoch goes through `rounds` parts of the passages, and the parts of all epochs are dealt evenly to the rounds.
-    schedule = np.tile(np.arange(training.rounds), epochs).reshape(training.rounds, epochs)
+    schedule = np.tile(np.arange(training.rounds), training.epochs).reshape(training.rounds, training.epochs)
     for number, parts in enumerate(schedule):
-        visits = np.bincount(parts, minlength=training.rounds)
-        passages = _deal_passages(learned, symbols, shape, shards, visits, windows / all_windows)
+        passages = _deal_passages(learned, symbols, shape, shards, np.bincount(parts, minlength=training.rounds))
         parameters = _descend_on_shards(passages, shards, parameters, number, shape, training)
     return parameters
 
 
 def _deal_passages(
-    learned: DataFrame, symbols: _Symbols, shape: Architecture, shards: int, visits: np.ndarray, chance: float
+    learned: DataFrame, symbols: _Symbols, shape: Architecture, shards: int, visits: np.ndarray
 ) -> DataFrame:
     """Cut texts into passages of a few windows, and give each as many rows as its part has `visits`.
 
-    A hash of a passage's document, place and content deals it to one shard and one part.
+    A hash of a passage's document, place and content deals it to one shard and one part. Only visited passages are
+    copied out, each as one run of symbols, so the overlap between its windows is never shuffled.
     """
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, bounds = unpack(batch["ids"], symbols.id_type)
-        windows = symbols.windows(ids, bounds)
+        padded, starts = symbols.laid_out(ids, bounds)
         text, number = enumerate_runs(-(-np.diff(bounds) // shape.stride))
         firsts = np.flatnonzero(number % _PASSAGE_WINDOWS == 0)
-        content = np.add.reduceat(windows.sum(axis=1, dtype=np.int64), firsts)
+        content = np.add.reduceat(ids, bounds[text[firsts]] + number[firsts] * shape.stride, dtype=np.int64)
         place = batch["seed"].to_numpy()[text[firsts]] + number[firsts] + (content << 32)
         lots = (mix(place.view(np.uint64)) >> 1).astype(np.int64)
-        unsigned = (windows.ravel() - PADDING).astype(_id_type(shape.symbols - PADDING))
-        packed = pack(unsigned, np.append(firsts, len(windows)) * windows.shape[1])
-        times = visits[lots // shards % len(visits)] * (lots / 2**63 <= chance)
-        passages = pa.record_batch({"shard": lots % shards, "lot": lots, "windows": packed})
-        return passages.take(np.repeat(np.arange(len(lots)), times))
+        chosen = np.repeat(np.arange(len(lots)), visits[lots // shards % len(visits)])
+        sizes = shape.lead + shape.stride * np.diff(firsts, append=len(starts))[chosen]
+        passage, offset = enumerate_runs(sizes)
+        run = (padded[starts[firsts[chosen]][passage] + offset] - PADDING).astype(_id_type(shape.symbols - PADDING))
+        columns = {"shard": lots[chosen] % shards, "lot": lots[chosen], "run": pack(run, bounds_of(sizes))}
+        return pa.record_batch(columns)
 
-    return map_slices(learned.select("seed", "ids"), cut, "shard long, lot long, windows binary", sized_by="ids")
+    return map_slices(learned.select("seed", "ids"), cut, "shard long, lot long, run binary", sized_by="ids")
 
 
 def _descend_on_shards(
@@ -203,8 +216,10 @@ def _descend_on_shards(
     tasks = min(shards, cores * math.ceil(shards / _SHARDS_PER_TASK / cores))
 
     def descend_locally(shard: pa.RecordBatch) -> np.ndarray:
-        unsigned = unpack(shard["windows"], _id_type(shape.symbols - PADDING))[0].reshape(-1, shape.context + 1)
-        windows = np.random.default_rng([training.seed, number]).permutation(unsigned).astype(np.int32) + PADDING
+        runs, bounds = unpack(shard["run"], _id_type(shape.symbols - PADDING))
+        passage, place = enumerate_runs((np.diff(bounds) - shape.lead) // shape.stride)
+        starts = np.random.default_rng([training.seed, number]).permutation(bounds[passage] + place * shape.stride)
+        windows = shape.windows_at(runs.astype(np.int32) + PADDING, starts)
         steps = math.ceil(len(windows) / training.batch)
         rates = training.rate * (1 - (number + np.arange(steps) / steps) / training.rounds)
         return descend(shape, shared.value, np.array_split(windows, steps), rates)
@@ -221,7 +236,7 @@ def _descend_on_shards(
             yield pa.record_batch({"task": own[:1] % tasks, "models": [models], "total": [np.float32(total).tobytes()]})
 
     dealt = passages.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
-    ordered = dealt.sortWithinPartitions("shard", "lot", "windows")
+    ordered = dealt.sortWithinPartitions("shard", "lot", "run")
     return _average(ordered.mapInArrow(add_up_shards, "task long, models long, total binary"), tasks, start)
 
 

@@ -9,9 +9,10 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from proofmill.llm import language_model, queries
-from proofmill.llm.attention import PADDING, Architecture, Network
+from proofmill.llm.attention import PADDING, Architecture, Network, descend
 from proofmill.llm.bpe import ByteBpe
 from proofmill.llm.language_model import Training, score_texts
 from proofmill.llm.vocabulary import tokenizer_file
@@ -38,6 +39,23 @@ def log_probabilities(parameters, *texts):
     return Network(TINY, parameters).log_probabilities(windows)
 
 
+def softmax(logits):
+    return np.exp(logits - logits.max()) / np.exp(logits - logits.max()).sum()
+
+
+def token_by_token(shape, parameters, text, start):
+    """Each symbol's probability from its own context alone, with no windows, masks or batches."""
+    weights, past = shape.views(parameters.astype(float)), [start] * shape.lead + list(text)
+    for place, symbol in enumerate(text):
+        keys = weights.embedding[past[place - place % shape.stride : place + shape.lead]]
+        attention = softmax(keys @ (keys[-1] @ weights.query_key) + weights.distance_bias[: len(keys)][::-1])
+        mixed = keys[-1] + attention @ keys @ weights.value
+        state = mixed + np.maximum(mixed @ weights.expand, 0) @ weights.contract
+        number, member = divmod(symbol, shape.class_size)
+        of_class = softmax(weights.class_weights @ state + weights.class_bias)
+        yield of_class[number] * softmax(weights.member_weights[number] @ state + weights.member_bias[number])[member]
+
+
 def baseline(rows):
     tokens = [[*words_of((text or "").encode().lower().decode()), None] for _, text, _ in rows]
     counts = Counter(token for own, (_, _, held_out) in zip(tokens, rows) if not held_out for token in own)
@@ -89,6 +107,40 @@ def test_the_gradient_equals_finite_differences(parameters):
     assert Network(TINY, parameters).gradient(windows) == pytest.approx(np.subtract(*losses) / 2e-6, abs=1e-6)
 
 
+def test_a_step_is_adam_on_the_rows_that_its_batch_touches(parameters):
+    texts = [3, 1, 4, 1, 5, 9], [2, 1, 2]
+    first, second = (TINY.windows(np.array(text), np.array([0, len(text)]), start=0) for text in texts)
+    once = descend(TINY, parameters, [first], np.array([0.1]))
+    gradient = Network(TINY, parameters).gradient(first)
+    assert once == pytest.approx(parameters - 0.1 * gradient / (np.abs(gradient) + 1e-4))
+
+    before, after = TINY.views(once), TINY.views(descend(TINY, parameters, [first, second], np.array([0.1, 0.1])))
+    assert np.flatnonzero((before.embedding != after.embedding).any(axis=1)).tolist() == [0, 1, 2]
+    assert (before.member_weights != after.member_weights).any(axis=(1, 2)).tolist() == [True, False, False]
+
+
+def test_scores_equal_a_plain_forward_pass_over_each_token(spark, vocabulary, monkeypatch):
+    trained, train = {}, language_model._train
+
+    def remember(learned, symbols, shape, training):
+        trained.update(shape=shape, parameters=train(learned, symbols, shape, training))
+        return trained["parameters"]
+
+    monkeypatch.setattr(language_model, "_train", remember)
+    texts = [None, "Unseen  WORDS\nand 漢字", *(" ".join(prose(n, 20 * n + 1, 300)) for n in range(12))]
+    scores = by_key(score_texts(documents(spark, texts), vocabulary, F.col("doc_id") > 1), "doc_id", "score")
+
+    tokenizer, end = Tokenizer.from_file(str(tokenizer_file(queries.BYTE_TOKENIZER))), vocabulary.size
+    folded = (" ".join(words_of(text)).lower() for text in texts)
+    ids = [[*tokenizer.encode(text and f" {text}", add_special_tokens=False).ids, end] for text in folded]
+    counts = np.bincount(np.concatenate(ids[2:]), minlength=end + 1)
+    symbols = np.minimum(np.argsort(np.argsort(-counts, kind="stable")), trained["shape"].symbols - 1)
+    smoothed = counts + len(counts) ** -0.5
+    shares = smoothed / np.bincount(symbols, smoothed)[symbols]
+    chances = [[*token_by_token(**trained, text=symbols[own], start=symbols[end])] * shares[own] for own in ids]
+    assert scores == pytest.approx({doc_id: np.log10(own).sum() for doc_id, own in enumerate(chances)}, rel=1e-5)
+
+
 def test_odd_rows_are_counted_exactly_with_few_words_broadcast(spark, vocabulary):
     ids, texts = with_odd_rows([" ".join(prose(n, 5 * n + 1, 300)) for n in range(20)] + ["Long LONG É é " * 80_000])
     learn_from = F.col("doc_id") % 4 != 2
@@ -110,7 +162,7 @@ def test_averaged_shards_learn_word_order_and_nothing_from_held_out_texts(spark,
     sentences = ["the cat sat on the mat", "a dog ran in a park", "we like green tea"]
     texts = [" ".join(luck.choices(sentences, k=60)) for _ in range(800)]
     shuffled = " ".join(luck.sample(texts[0].split(), len(texts[0].split())))
-    many_shards = Training(share=1, rounds=2, steps=50, batch=16)
+    many_shards = Training(rounds=2, steps=50, batch=16)
 
     def run(third):
         docs = documents(spark, [texts[0], shuffled, third, *texts[1:]])
@@ -121,7 +173,9 @@ def test_averaged_shards_learn_word_order_and_nothing_from_held_out_texts(spark,
     assert others[0]["score"] == pytest.approx(scores[0]["score"], rel=1e-5)
 
 
-@pytest.mark.parametrize(("training", "epochs"), [(Training(steps=3, batch=7), 1), (Training(), 4)])
+@pytest.mark.parametrize(
+    ("training", "epochs"), [(Training(steps=3, batch=7), 1), (Training(), 1), (Training(epochs=4), 4)]
+)
 def test_descent_sees_every_training_window_equally_often(spark, vocabulary, monkeypatch, tmp_path, training, epochs):
     def record(shape, parameters, batches, rates):
         assert len(batches) == len(rates) and min(rates) > 0
@@ -141,7 +195,7 @@ def test_descent_sees_every_training_window_equally_often(spark, vocabulary, mon
 def test_the_order_of_the_rarest_subwords_counts(spark, vocabulary):
     common = "the of and to in is you that it he was for on are as with his they at be this have from or one"
     texts = ["the cat dog of", "the dog cat of", *[common] * 60, *["the cat dog of"] * 30]
-    scores = score_texts(documents(spark, texts), vocabulary, F.col("doc_id") > 1, TINY, Training(batch=16))
+    scores = score_texts(documents(spark, texts), vocabulary, F.col("doc_id") > 1, TINY, Training(epochs=4, batch=16))
     as_learned, swapped = map(by_key(scores, "doc_id", "score").get, (0, 1))
     assert as_learned > swapped + 1
 
