@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofmill.llm.batches import bounds_of, lists, share
@@ -24,30 +24,35 @@ from proofmill.llm.vectors import (
     CELL_QUERIES,
     Columns,
     Leaders,
+    best_of_each,
     matrix,
     search_cells,
     surviving_pairs,
     usable_vectors,
 )
-from proofmill.operators.distribution import lookup
-from proofmill.scratch import materialize, materialize_measured
+from proofmill.scratch import materialize
+from proofmill.session import run_together
 
 _ROUNDING = 1e-12
 _ROUTED_ROWS = 1024
+_SMALLEST_SHARD = 512
+_SHARDS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
 class IndexSettings:
     """Centroids are fitted on at most `sample_rows` vectors, for at most `max_lists` lists; every vector is indexed.
 
-    A search probes as many lists as hold `list_recall` of the true neighbours of at most `calibration_queries` of its
-    queries. `significance` is the chance that one test abandons a candidate which is just good enough.
+    A search probes as many lists as hold `list_recall` of the true neighbours of at most `calibration_queries` of the
+    indexed vectors. That is measured once per index, for every k up to `calibration_depth`. `significance` is the
+    chance that one test abandons a candidate which is just good enough.
     """
 
     sample_rows: int = 32_768
     max_lists: int = 2048
     list_recall: float = 0.97
     calibration_queries: int = 256
+    calibration_depth: int = 32
     significance: float = 0.002
     cell_queries: int = CELL_QUERIES
     cell_candidates: int = CELL_CANDIDATES
@@ -56,13 +61,17 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class Index:
-    """All `vectors` with their `list` and `shard`. List l lies in `spans[l]` shards from `first_shards[l]` on."""
+    """All `vectors` with their `list` and `shard`.
+
+    List l lies in `spans[l]` shards from `first_shards[l]` on. A search for k neighbours needs `probes[k - 1]` lists.
+    """
 
     vectors: DataFrame
     centroids: np.ndarray
     sizes: np.ndarray
     first_shards: np.ndarray
     spans: np.ndarray
+    probes: np.ndarray
     settings: IndexSettings
 
 
@@ -85,15 +94,21 @@ def _draw(vectors: DataFrame, rows: int, limit: int) -> DataFrame:
 
 
 def _spherical_means(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
-    centroids = np.unique(sample[:count], axis=0)
+    centroids, axes = np.unique(sample[:count], axis=0), np.ascontiguousarray(sample.T)
+    parts = np.array_split(np.float32(sample), math.ceil(len(sample) / _ROUTED_ROWS))
     for _ in range(rounds):
-        parts = np.array_split(sample, math.ceil(len(sample) / _ROUTED_ROWS))
-        nearest = np.concatenate([(part @ centroids.T).argmax(axis=1) for part in parts])
-        sums = np.column_stack([np.bincount(nearest, axis, len(centroids)) for axis in sample.T])
+        columns = np.float32(centroids.T)
+        nearest = np.concatenate([(part @ columns).argmax(axis=1) for part in parts])
+        sums = np.column_stack([np.bincount(nearest, axis, len(centroids)) for axis in axes])
         centroids = _directions(centroids + sums)
     return centroids
 
 
+def _of_list(values: np.ndarray, name: str = "list") -> Column:
+    """One integer per list as a constant of the plan, which `max_lists` bounds."""
+    return F.expr(f"array({','.join(f'{value}L' for value in values)})[{name}]")
+
+
 def _affinities(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iterator[tuple]:
     """Bounded slices of rows, each with its inner products with all centroids."""
     for batch in batches:
@@ -106,11 +121,13 @@ def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> I
     """Index `vec_id` and `embedding`; other columns are ignored.
 
     Rows with a null id, a null or zero vector, or a null or non-finite component take no part. Missing components
-    count as zero. Small lists share a shard and a crowded one is dealt over several, so shards are bounded.
+    count as zero. Small lists share a shard and a crowded one is dealt over several, so shards are bounded. A small
+    table gets smaller shards, to keep all cores busy. An empty table gives an empty index.
     """
     vectors = _searchable(rows)
     count, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    sample = matrix(_draw(vectors, count, settings.sample_rows).toArrow()["embedding"], dimensions or 1)
+    drawn = _draw(vectors, count, settings.sample_rows).toArrow()
+    sample = matrix(drawn["embedding"], dimensions or 1)
     wanted = min(settings.max_lists, math.isqrt(count))
     centroids = _spherical_means(_directions(sample), wanted) if len(sample) else np.ones((1, dimensions or 1))
     shared = share(rows.sparkSession, centroids)
@@ -121,27 +138,55 @@ def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> I
 
     listed = vectors.mapInArrow(assign, "vec_id long, embedding array<double>, list int")
     listed = materialize(listed.withColumn("serial", F.monotonically_increasing_id()), "index")
-    counted = listed.groupBy("list").count().toArrow()
-    sizes = np.bincount(counted[0].to_numpy(), counted[1].to_numpy(), len(centroids)).astype(np.int64)
-    first_shards = bounds_of(sizes)[:-1] // settings.cell_candidates
-    spans = np.maximum(sizes // settings.cell_candidates, 1)
-    homes = pa.table({"list": np.arange(len(sizes), dtype=np.int32), "first": first_shards, "span": spans})
-    sharded = listed.join(F.broadcast(rows.sparkSession.createDataFrame(homes)), "list").select(
-        "vec_id", "embedding", "list", (F.col("first") + F.pmod(F.hash("serial"), "span")).alias("shard")
+    # The first rows of the sample seeded the centroids, so the last ones stand in for queries.
+    pilots = drawn[-settings.calibration_queries :]
+    counted, probes = run_together(
+        rows.sparkSession,
+        listed.groupBy("list").count().toArrow,
+        lambda: _calibrate(listed, centroids, pilots, settings.calibration_depth, settings.list_recall),
     )
-    return Index(sharded, centroids, sizes, first_shards, spans, settings)
+    sizes = np.bincount(counted[0].to_numpy(), counted[1].to_numpy(), len(centroids)).astype(np.int64)
+    even_share = math.ceil(count / _SHARDS_PER_CORE / rows.sparkSession.sparkContext.defaultParallelism)
+    shard_rows = min(settings.cell_candidates, max(even_share, _SMALLEST_SHARD))
+    first_shards, spans = bounds_of(sizes)[:-1] // shard_rows, np.maximum(sizes // shard_rows, 1)
+    shard = _of_list(first_shards) + F.pmod(F.hash("serial"), _of_list(spans))
+    sharded = listed.select("vec_id", "embedding", "list", shard.alias("shard"))
+    return Index(sharded, centroids, sizes, first_shards, spans, probes, settings)
+
+
+def _calibrate(listed: DataFrame, centroids: np.ndarray, pilots: pa.Table, depth: int, recall: float) -> np.ndarray:
+    """For each k up to `depth`, how many lists hold the share `recall` of the pilots' exact k neighbours.
+
+    The few pilots travel to all vectors, and each task returns only its best for each of them. No vector is shuffled.
+    """
+    ids, asking = pilots["vec_id"].to_numpy(), matrix(pilots["embedding"], centroids.shape[1])
+    shared = share(listed.sparkSession, asking)
+
+    def best_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, names = np.full((len(ids), depth), -np.inf), np.zeros((len(ids), depth), np.int32)
+        for part, products in _affinities(batches, shared.value):
+            products[part["vec_id"].to_numpy()[:, None] == ids] = -np.inf
+            scores = np.hstack((scores, products.T))
+            names = np.hstack((names, np.broadcast_to(part["list"].to_numpy(), products.T.shape)))
+            best = np.argpartition(scores, -depth, axis=1)[:, -depth:]
+            scores, names = (np.take_along_axis(own, best, axis=1) for own in (scores, names))
+        found = np.nonzero(scores > -np.inf)
+        yield pa.record_batch({"query_id": found[0], "list": names[found], "score": scores[found]})
+
+    returns = "query_id long, list int, score double"
+    bests = listed.select("vec_id", "embedding", "list").mapInArrow(best_in_task, returns)
+    pilot, name, rank = (own.to_numpy() for own in best_of_each(bests, depth, "list").drop("score").toArrow().columns)
+    if not len(pilot):
+        return np.full(depth, len(centroids))
+    places = np.argsort(np.argsort(-asking @ centroids.T))[pilot, name]
+    return np.array([np.quantile(places[rank <= k], recall, method="higher") + 1 for k in range(1, depth + 1)])
 
 
 def probes_needed(index: Index, queries: DataFrame, k: int) -> int:
-    """How many lists hold the wanted share of the exact neighbours of a bounded number of queries."""
-    exact = top_k(queries, index.vectors, k).select("query_id", "vec_id")
-    found = index.vectors.join(F.broadcast(exact), "vec_id").select("query_id", "vec_id", "list").distinct().toArrow()
-    if not len(found):
-        return len(index.centroids)
-    asked = queries.toArrow().sort_by("vec_id")
-    places = np.argsort(np.argsort(-matrix(asked["embedding"], index.centroids.shape[1]) @ index.centroids.T))
-    query = np.searchsorted(asked["vec_id"].to_numpy(), found["query_id"].to_numpy())
-    return int(np.quantile(places[query, found["list"].to_numpy()], index.settings.list_recall, method="higher")) + 1
+    """Calibrate on a bounded draw of the queries themselves, for those that are unlike the indexed vectors."""
+    queries, settings = _searchable(queries), index.settings
+    pilots = _draw(queries, queries.count(), settings.calibration_queries).toArrow()
+    return int(_calibrate(index.vectors, index.centroids, pilots, k, settings.list_recall)[-1])
 
 
 def rejection_shares(dimensions: int, significance: float) -> np.ndarray:
@@ -182,7 +227,7 @@ def adaptive_scan(asking: pa.Table, offered: pa.Table, rotation: np.ndarray, sha
 
 
 def _route(index: Index, queries: DataFrame, probes: int, k: int) -> DataFrame:
-    """One row per query and shard, with the `lists` to probe there. Small lists are topped up to fill a result."""
+    """The `lists` to probe, per query and span of shards. Small lists are topped up to fill a result."""
     shared = share(queries.sparkSession, (index.centroids, index.sizes, index.first_shards, index.spans))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,9 +245,7 @@ def _route(index: Index, queries: DataFrame, probes: int, k: int) -> DataFrame:
             yield routed.append_column("lists", lists(name.astype(np.int32), np.append(firsts, len(name))))
 
     returns = "vec_id long, embedding array<double>, serial long, first long, span long, lists array<int>"
-    routed = queries.mapInArrow(route, returns)
-    shards = F.explode(F.sequence("first", F.col("first") + F.col("span") - 1))
-    return routed.select("vec_id", "embedding", "serial", "lists", shards.alias("shard"))
+    return queries.mapInArrow(route, returns)
 
 
 def search(index: Index, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
@@ -210,16 +253,15 @@ def search(index: Index, queries: DataFrame, k: int, probes: int | None = None)
 
     Scores are exact doubles of the original vectors, and ties go to the smaller id. Queries must be usable as in
     `build_index`, or get no rows. No row with a query's id answers it; repeated candidates each take a rank, and
-    queries that share an id share one ranking. Without `probes`, their number is calibrated against an exact search.
-    An empty index or no queries give no rows.
+    queries that share an id share one ranking. Without `probes`, their number is the one that the index measured, or
+    for a k beyond its depth `probes_needed`. An empty index or no queries give no rows.
     """
     settings, dimensions = index.settings, index.centroids.shape[1]
-    queries = _searchable(queries).withColumn("serial", F.monotonically_increasing_id())
-    queries, count = materialize_measured(queries, "queries", "count(*)")
-    probes = probes or probes_needed(index, _draw(queries, count, settings.calibration_queries), k)
+    queries = materialize(_searchable(queries).withColumn("serial", F.monotonically_increasing_id()), "queries")
+    probes = probes or (index.probes[k - 1] if k <= len(index.probes) else probes_needed(index, queries, k))
     routed = _route(index, queries, probes, k)
-    blocks = F.ceil(F.count("*") / settings.cell_queries).alias("blocks")
-    load = materialize(routed.groupBy("shard").agg(blocks), "load")
+    load = dict(routed.groupBy("first").count().collect())  # At most one row per list.
+    blocks = np.array([math.ceil(load.get(first, 0) / settings.cell_queries) for first in index.first_shards])
 
     rotation = np.linalg.qr(np.random.default_rng(settings.seed).normal(size=(dimensions, dimensions))).Q
     shared = share(queries.sparkSession, (rotation, rejection_shares(dimensions, settings.significance)))
@@ -227,14 +269,12 @@ def search(index: Index, queries: DataFrame, k: int, probes: int | None = None)
     def scan(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return adaptive_scan(asking, offered, *shared.value, k)
 
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return search_cells(
-        lookup(routed, load, "shard", "inner").withColumn("block", F.pmod(F.hash("serial"), "blocks")),
-        lookup(index.vectors, load, "shard", "inner").withColumn("block", every_block),
-        scan,
-        "double",
-        k,
-    )
+    shards = F.explode(F.sequence("first", F.col("first") + F.col("span") - 1)).alias("shard")
+    one_block = F.pmod(F.hash("serial"), _of_list(blocks, "lists[0]")).alias("block")
+    asking = routed.select("vec_id", "embedding", "lists", shards, one_block)
+    every_block = F.explode(F.sequence(F.lit(0), _of_list(blocks) - 1))
+    offered = index.vectors.where(_of_list(blocks) > 0).withColumn("block", every_block)
+    return search_cells(asking, offered, scan, "double", k)
 
 
 def measure_recall(index: Index, queries: DataFrame, found: DataFrame, k: int) -> float:

@@ -61,6 +61,7 @@ def top_k(
     integers, and doubles otherwise. Ties go to the smaller id. Rows with a null id, a null vector or a null or
     non-finite component take no part, and missing components count as zero. No row with a query's id answers it.
     Repeated candidates each take a rank, and queries that share an id share one ranking. An empty table gives no rows.
+    An integer score beyond 64 bits is ranked by its whole value and shown as the nearest that fits.
 
     Both sides are dealt into blocks by row, so equal vectors spread evenly. Nothing is broadcast.
     """

@@ -1,10 +1,11 @@
 """What the vector searches share: usable rows, a vertical layout, a scan that abandons pairs, and top-k lists."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofmill.llm.batches import deal, enumerate_runs
@@ -16,6 +17,8 @@ CELL_CANDIDATES = 8192
 _TILE_PAIRS = 1 << 17
 _SPARSE_SHARE = 1 / 16
 _EXACT_PAIRS = 1 << 12
+_LARGEST_SCORE = 2**63 - 1
+_WIDE_BYTES = 20
 
 StillPossible = Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 """From a block's number, query and candidate indexes, and their partial products so far: which pairs stay."""
@@ -32,6 +35,8 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """One row per vector. Shorter ones are filled up with zeros; components that no candidate has are left out."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
+    if (lengths == dimensions).all():
+        return values.reshape(-1, dimensions)
     filled = np.zeros((len(vectors), max(dimensions, lengths.max(initial=0))), values.dtype)
     filled[np.arange(filled.shape[1]) < lengths[:, None]] = values
     return filled[:, :dimensions]
@@ -77,7 +82,8 @@ class Leaders:
         self._query_ids, self._ids, self._k = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy(), k
         self.queries, self.candidates = (matrix(side["embedding"], dimensions) for side in (queries, candidates))
         self.thresholds = np.full(len(queries), -np.inf)
-        self._entries = [(np.empty(0, int), np.empty(0, int), np.empty(0, self.queries.dtype))]
+        self._score_type = _score_type(self.queries, self.candidates)
+        self._entries = [(np.empty(0, int), np.empty(0, int), np.empty(0, self._score_type))]
         self._unsorted = self._scanned = 0
 
     def tiles(self, asking: np.ndarray, start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -94,14 +100,20 @@ class Leaders:
         query, candidate = query[other], candidate[other]
         for first in range(0, len(query), _EXACT_PAIRS):
             left, right = query[first : first + _EXACT_PAIRS], candidate[first : first + _EXACT_PAIRS]
-            self._entries.append((left, self._ids[right], _inner_products(self.queries[left], self.candidates[right])))
+            sides = (side.astype(self._score_type, copy=False) for side in (self.queries[left], self.candidates[right]))
+            self._entries.append((left, self._ids[right], np.einsum("pd,pd->p", *sides)))
         self._unsorted += len(query)
         if self._unsorted >= len(self.thresholds) * self._k:
             self._settle()
 
     def table(self) -> pa.Table:
+        """A `score` stops at the ends of 64 bits. There, `wide` is the whole value in bytes that sort as it does."""
         query, ids, scores = self._settle()
-        return pa.table({"query_id": self._query_ids[query], "vec_id": ids, "score": scores})
+        wide = pa.nulls(len(scores), pa.binary())
+        if scores.dtype == object:
+            wide = pa.array(map(_wide_key, scores), pa.binary())
+            scores = scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
+        return pa.table({"query_id": self._query_ids[query], "vec_id": ids, "score": scores, "wide": wide})
 
     def _settle(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         query, ids, scores = (np.concatenate(column) for column in zip(*self._entries))
@@ -113,13 +125,16 @@ class Leaders:
         return self._entries[0]
 
 
-def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Row by row, in the vectors' own type. Integer results beyond 64 bits stop at the largest value."""
-    exact = np.einsum("pd,pd->p", left, right)
-    if left.dtype.kind == "f":
-        return exact
-    rough = np.einsum("pd,pd->p", left.astype(float), right.astype(float))
-    return np.where(np.abs(rough) < 2.0**63, exact, np.sign(rough).astype(np.int64) * np.iinfo(np.int64).max)
+def _score_type(queries: np.ndarray, candidates: np.ndarray) -> np.dtype:
+    """The vectors' own type, or Python's unbounded integers if a product of theirs could leave 64 bits."""
+    if queries.dtype.kind == "f":
+        return queries.dtype
+    longest = (np.linalg.norm(side, axis=1).max(initial=0) for side in (queries, candidates))
+    return queries.dtype if math.prod(longest) < _LARGEST_SCORE / 2 else np.dtype(object)
+
+
+def _wide_key(score: int) -> bytes | None:
+    return (score + 256**_WIDE_BYTES // 2).to_bytes(_WIDE_BYTES) if abs(score) >= _LARGEST_SCORE else None
 
 
 def search_cells(queries: DataFrame, candidates: DataFrame, search: Callable, score_type: str, k: int) -> DataFrame:
@@ -127,11 +142,11 @@ def search_cells(queries: DataFrame, candidates: DataFrame, search: Callable, sc
     # Renaming the columns lets Spark tell the sides apart when both come from one table.
     sides = (side.toDF(*side.columns) for side in (queries, candidates))
     asking, offered = (deal(side, "shard", "block").groupBy("shard", "block") for side in sides)
-    found = asking.cogroup(offered).applyInArrow(search, f"query_id long, vec_id long, score {score_type}")
-    return best_of_each(found, k).select("query_id", "rank", "vec_id", "score")
+    found = asking.cogroup(offered).applyInArrow(search, f"query_id long, vec_id long, score {score_type}, wide binary")
+    return best_of_each(found, k, F.desc("wide"), "vec_id").select("query_id", "rank", "vec_id", "score")
 
 
-def best_of_each(found: DataFrame, k: int) -> DataFrame:
+def best_of_each(found: DataFrame, k: int, *ties: Column | str) -> DataFrame:
     """Spark keeps only k rows per query and task before it shuffles."""
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), *ties))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)

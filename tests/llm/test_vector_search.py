@@ -69,6 +69,16 @@ def test_scores_beyond_64_bits_stop_at_the_largest_integer(spark):
     assert [(row.vec_id, row.score) for row in found] == [(1, 2**63 - 1), (3, 2**40), (2, 1 - 2**63)]
 
 
+@pytest.mark.parametrize("cell_candidates", [2, 100])
+def test_scores_beyond_64_bits_rank_by_their_whole_value(spark, cell_candidates):
+    big = 2**62
+    rows = list(enumerate([[big, 1], [big, 1], [big, 3], [big, 2], [8, 0], [-big, 1], [-big, 2], [-8, 0], [0, 5]]))
+    vectors = vectors_of(spark, rows, "long")
+    found = top_k(vectors, vectors, 7, cell_candidates=cell_candidates)
+    shown = [row | dict(score=max(min(row["score"], 2**63 - 1), 1 - 2**63)) for row in brute_force(rows, rows, 7)]
+    assert_same_rows(rows_of(found), shown)
+
+
 def test_both_searches_skip_unusable_rows_and_return_all_of_few_candidates(spark):
     rows = [(0, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [1.0, 2.0]), (3, [-5.0]), (4, [0.5, 0.0, 9.0])]
     zero = (5, [0.0, 0.0])
@@ -110,6 +120,20 @@ def test_recall_holds_with_uneven_lengths_and_a_crowded_list(spark):
     assert recall(rows_of(found), brute_force(rows[::30], rows, 10)) >= 0.9
 
 
+def test_an_index_is_calibrated_once_and_probes_few_lists_of_clustered_vectors(spark, monkeypatch):
+    luck = np.random.default_rng(4)
+    points = luck.normal(size=(50, 32))[luck.integers(0, 50, 5000)] + 0.3 * luck.normal(size=(5000, 32))
+    rows = list(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
+    vectors = vectors_of(spark, rows)
+    index, asking = build_index(vectors, IndexSettings(calibration_depth=10)), vectors.where("vec_id % 250 = 0")
+    assert index.probes[-1] <= len(index.centroids) / 10
+    assert index.vectors.select("shard").distinct().count() >= spark.sparkContext.defaultParallelism
+    assert recall(rows_of(search(index, asking, 150)), brute_force(rows[::250], rows, 150)) >= 0.9
+
+    monkeypatch.delattr(approximate_search, "_calibrate")
+    assert recall(rows_of(search(index, asking, 10)), brute_force(rows[::250], rows, 10)) >= 0.9
+
+
 def test_the_exact_query_agrees_with_its_sql_and_with_brute_force(spark, sample):
     found = rows_of(queries.exact_top_k(spark, sample))
     assert_same_rows(found, sql_rows(queries_sql.EXACT_TOP_K, sample))
