@@ -1,8 +1,14 @@
 """The five stages on a corpus with planted faults. The planted documents are made up for the tests."""
 
+import random
+from collections import Counter
+
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from proofmill.llm.queries import WORD_TOKENIZER
+from proofmill.llm.vocabulary import tokenizer_file
 from proofmill.scratch import materialize
 from tests.llm.support import documents, prose, with_odd_rows, words_of
 from tests.models.common import table
@@ -58,6 +64,34 @@ def test_a_stage_passes_odd_rows_and_extra_columns_through(spark, sample, name):
     assert list(found[0]) == docs.columns
 
 
+def test_every_stage_reads_a_very_long_text_to_its_end(spark, sample):
+    originals = table(sample, "documents")
+    english = [word for row in originals if row["lang"] == "en" for word in words_of(row["text"])]
+    everyday = [word for word, _ in Counter(filter(str.isalpha, english)).most_common(100)]
+    long, other, third = (random.Random(seed).choices(everyday, k=250_000) for seed in range(3))
+    planted = {
+        1001: [*other, "you", "stupid,", "pathetic", "idiot", "and", "moron"],
+        1002: ["12"] * 250_000,
+        1003: long,
+        1004: [*long[:-1], "changed"],
+        1005: [*third, *long[-60:]],
+    }
+    rows = [dict(doc_id=id_, text=" ".join(words), source="test", n_chars=0) for id_, words in planted.items()]
+    docs = spark.createDataFrame(originals + rows, spark.read.parquet(f"{sample}/documents.parquet").schema)
+    left = []
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, sample), name)
+        kept = by_key(docs.where("doc_id > 1000"), "doc_id", "text")
+        left.append(sorted(kept))
+    assert left == [[1002, 1003, 1004, 1005], [1003, 1004, 1005], [1003, 1005], [1003, 1005]]
+    assert (words_of(kept[1003]) == long[:-60], words_of(kept[1005]) == third) == (True, True)
+
+    pieces = corpus_pipeline.pack_sequences(spark, docs, sample).where("doc_id = 1003")
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(WORD_TOKENIZER)))
+    tokens = len(tokenizer.encode(kept[1003], add_special_tokens=False).ids) + 1
+    assert sum(by_key(pieces, "piece", "length").values()) == tokens
+
+
 def test_an_empty_corpus_gives_no_sequence(spark, sample, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{sample}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
