@@ -2,7 +2,7 @@
 
 A stage takes the session, the documents that its predecessor kept and the folder of input tables. All but the last
 return the columns that they were given, whichever those are. An empty table stays empty; null or repeated ids are
-carried along like any others.
+carried along like any others. Every stage reads a text to its end, however long it is.
 """
 
 from argparse import ArgumentParser
