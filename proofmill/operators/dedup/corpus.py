@@ -15,7 +15,7 @@ from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.operators.dedup.twins import PairCensus, find_twins, leading_twins, twin_census
 from proofmill.operators.distribution import lookup
 from proofmill.operators.graph import connected_components
-from proofmill.operators.quality import stack
+from proofmill.operators.quality import require_identified, stack, with_row_digest
 from proofmill.scratch import materialize, materialize_measured
 
 
@@ -24,6 +24,7 @@ class Corpus:
 
     `carry` names further columns that later steps read: clustering needs `crawled_at`. Signatures
     only explain scores and are as large as the rest, so they are stored only if `signatures` is set.
+    With `check_ids`, the same pass hashes every whole row, and a null id or one on differing rows fails.
     """
 
     def __init__(
@@ -32,10 +33,17 @@ class Corpus:
         settings: DedupSettings = DedupSettings(),
         carry: Sequence[str] = ("crawled_at",),
         signatures: bool = False,
+        check_ids: bool = False,
     ):
-        sketches = sketch_documents(documents.select("doc_id", "body", *carry), settings)
-        self.settings = settings
-        self.sketches = materialize(sketches if signatures else sketches.drop("signature"), "sketches")
+        columns = ["doc_id", "body", *carry]
+        if check_ids:
+            documents = with_row_digest(documents).withColumnRenamed("_digest", "row_digest")
+            columns.append("row_digest")
+        sketches = sketch_documents(documents.select(*columns), settings)
+        sketches = materialize(sketches if signatures else sketches.drop("signature"), "sketches")
+        if check_ids:
+            require_identified(sketches.select("doc_id", "row_digest"), "doc_id")
+        self.settings, self.sketches = settings, sketches.drop("row_digest")
         self.members = self.sketches.select("doc_id", *carry, "token_count", "set_key").distinct()
 
     def _colliding_sets(self) -> DataFrame:

@@ -91,6 +91,12 @@ def flag_contested(rows: DataFrame, key: str, every_row: bool = False) -> DataFr
     return lookup(rows.distinct(), marks, key).fillna(False, ["contested"])
 
 
+def require_identified(rows: DataFrame, key: str) -> None:
+    """Fail unless every key is present and all rows that share one are identical."""
+    bad_keys = flag_contested(rows, key).where(f"contested OR {key} IS NULL").select(key)
+    require_empty(bad_keys, f"{key} is null or stands on differing rows")
+
+
 def diff_values(actual: DataFrame, expected: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """The keys on which computed rows disagree with pinned ones, which hold each key once.
 

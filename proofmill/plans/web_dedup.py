@@ -15,7 +15,7 @@ from proofmill.operators.dedup.index import FINGERPRINT_COLUMNS, SimilarityIndex
 from proofmill.operators.dedup.pairs import document_pairs, named_set_pairs
 from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.operators.distribution import shuffle_partitions
-from proofmill.operators.quality import flag_contested, require_empty
+from proofmill.operators.quality import require_identified
 from proofmill.plans import PAGE_SIZE
 from proofmill.scratch import materialize, materialize_measured, scratch_scope
 from proofmill.session import run_together
@@ -64,10 +64,10 @@ def run(
     and any `expected_results` before writing.
     """
     inputs = {} if snapshot is None else _verify_snapshot(spark, source, snapshot)
-    documents = read_identified(spark, source)
+    documents = read_documents(spark, source)
     metadata = snapshot or {}
     with scratch_scope(spark):
-        release = write_deduplicated(documents, output, options, metadata.get("expected_results", {}))
+        release = write_deduplicated(documents, output, options, metadata.get("expected_results", {}), check_ids=True)
         return release.publish(
             "web_dedup", inputs=inputs, snapshot_verified=snapshot is not None, redistribution=_redistribution(metadata)
         )
@@ -76,8 +76,7 @@ def run(
 def read_identified(spark: SparkSession, source: Source) -> DataFrame:
     """The documents of a snapshot. Fails unless every id is present and stands for one document."""
     documents = read_documents(spark, source)
-    bad_ids = flag_contested(documents, "doc_id").where("contested OR doc_id IS NULL").select("doc_id")
-    require_empty(bad_ids, "doc_id is null or stands on differing rows")
+    require_identified(documents, "doc_id")
     return documents
 
 
@@ -107,12 +106,17 @@ def _gate_pairing(sketches: DataFrame, options: DedupOptions) -> tuple[DataFrame
 
 
 def write_deduplicated(
-    documents: DataFrame, output: str, options: DedupOptions, expected: Mapping[str, Any]
+    documents: DataFrame, output: str, options: DedupOptions, expected: Mapping[str, Any], check_ids: bool = False
 ) -> Release:
     """Cluster the documents, check the counts, and write the tables to a release that is not yet published."""
     release = new_release(documents.sparkSession, output)
-    write = _write_clusters if options.clusters_only else _write_with_audit
-    release.manifest.update(counts=write(release, documents, options, expected), parameters=asdict(options))
+    if options.clusters_only:
+        corpus = Corpus(documents, options.settings, check_ids=check_ids)
+        counts = _write_clusters(release, documents, corpus, options, expected)
+    else:
+        corpus = Corpus(documents, options.settings, reports.INSPECTED_COLUMNS, signatures=True, check_ids=check_ids)
+        counts = _write_with_audit(release, documents, corpus, options, expected)
+    release.manifest.update(counts=counts, parameters=asdict(options))
     return release
 
 
@@ -121,8 +125,9 @@ def _representatives(members: DataFrame) -> DataFrame:
     return members.where("is_representative").select(*cluster)
 
 
-def _write_clusters(release: Release, documents: DataFrame, options: DedupOptions, expected: Mapping[str, Any]) -> dict:
-    corpus = Corpus(documents, options.settings)
+def _write_clusters(
+    release: Release, documents: DataFrame, corpus: Corpus, options: DedupOptions, expected: Mapping[str, Any]
+) -> dict:
     members = materialize(corpus.assignments(corpus.banded_links()), "members")
     counts = reports.dedup_metrics(_representatives(members), options.settings).first().asDict()
     require_expected(counts, expected, "the result")
@@ -139,10 +144,9 @@ def _write_clusters(release: Release, documents: DataFrame, options: DedupOption
 
 
 def _write_with_audit(
-    release: Release, documents: DataFrame, options: DedupOptions, expected: Mapping[str, Any]
+    release: Release, documents: DataFrame, corpus: Corpus, options: DedupOptions, expected: Mapping[str, Any]
 ) -> dict:
     spark, settings = documents.sparkSession, options.settings
-    corpus = Corpus(documents, settings, reports.INSPECTED_COLUMNS, signatures=True)
     sizes, budget, counts = _gate_pairing(corpus.sketches, options)
 
     census, assignments = corpus.candidate_census(), corpus.assignments(corpus.banded_links(candidates_needed=True))

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql.functions import udf
 
 from proofmill.cli import main
 from proofmill.errors import DataQualityError
@@ -132,6 +133,20 @@ def test_a_broken_pin_stops_the_job_before_it_writes(spark, mirrored, output, ch
     assert not Path(output).exists()
 
 
+@pytest.mark.parametrize("clusters_only", [False, True])
+def test_a_release_reads_each_text_once_to_fingerprint_it_and_once_to_write_it(spark, output, clusters_only):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(body):
+        reads.add(1)
+        return body
+
+    rows = [dict(doc_id=f"d{number}", body=f"text number {number % 4}") for number in range(6)]
+    documents = build.frame(spark, WEB_DOCUMENTS, rows).withColumn("body", udf(counted, "string")("body"))
+    web_dedup.run(spark, documents, output, web_dedup.DedupOptions(clusters_only=clusters_only))
+    assert reads.value == 2 * len(rows)
+
+
 @pytest.mark.parametrize(
     "ids, titles, problem",
     [("abcd", "tttt", "needs 48 slots"), ("aa", "tu", "differing rows"), ([None], "t", "doc_id is null")],
