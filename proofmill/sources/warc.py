@@ -4,7 +4,8 @@ A file is read as consecutive gzip members of one record each, and gives a row p
 is no complete record, one unreadable row spans the rest, so the rows of a file tile it. The options are:
 
 - `manifest`: a Parquet table of `warc_filename`, `warc_offset` and `warc_length`. Only those ranges are read, and the
-  path may then be a web address. A range that cannot be read in full gives one unreadable row.
+  path may then be a web address. Neighbours share a request. A range that cannot be read in full gives one
+  unreadable row.
 - `max_payload_bytes`: adds the column `payload`, with the HTTP bodies up to that size.
 - `partitions`: how many tasks a small input is spread over.
 - `skip_files`: applies filters on `warc_filename` before any file is opened. Spark 4.1 keeps the last filter pushed
@@ -79,6 +80,19 @@ def _visible_files(uri: str) -> Iterator[tuple[str, FileInfo]]:
             yield name, info
 
 
+def _neighbours(ranges: list[tuple[str, int, int]], settings: FetchSettings) -> Iterator[list[tuple[str, int, int]]]:
+    """One task's ranges in the runs that `plan_requests` would merge, since a source cannot run a query itself."""
+    for _, region in groupby(sorted(ranges), lambda own: (own[0], own[1] // settings.region_bytes)):
+        run, reach = [], 0
+        for name, offset, length in region:
+            if run and offset - reach > settings.max_gap:
+                yield run
+                run = []
+            run.append((name, offset, length))
+            reach = max(reach, offset + length)
+        yield run
+
+
 class _Reader(DataSourceReader):
     def __init__(self, options: dict[str, str], schema: StructType):
         self._root, self._columns, self._filters = options["path"], schema.names, []
@@ -148,10 +162,14 @@ class _ManifestReader(_Reader):
         path, group, first, rows = work
         with pq.ParquetFile(path, filesystem=remote_files.resolve(self._manifest)[0]) as manifest:
             ranges = manifest.read_row_group(group, list(RANGE)).slice(first, rows).drop_null()
-        host = PacedReader(remote_files.range_reader(self._root), FetchSettings())
-        for name, offset, length in zip(*(ranges[column].to_pylist() for column in RANGE)):
-            if self._is_wanted(name) and offset >= 0 and length > 0:
-                content = host.read(name, offset, length) or b""
+        listed = zip(*(ranges[column].to_pylist() for column in RANGE))
+        wanted = [(name, at, length) for name, at, length in listed if self._is_wanted(name) and at >= 0 and length > 0]
+        host = PacedReader(remote_files.range_reader(self._root), settings := FetchSettings())
+        for run in _neighbours(wanted, settings):
+            name, start, _ = run[0]
+            reply = host.read(name, start, max(offset + length for _, offset, length in run) - start) or b""
+            for _, offset, length in run:
+                content = reply[offset - start : offset - start + length]
                 whole = io.BytesIO(content if len(content) == length else b"")
                 yield from scan_records(whole, name, offset, length, self._max_payload_bytes)
 
@@ -193,7 +211,8 @@ def read_records(
         reader.option("max_payload_bytes", max_payload_bytes)
     if manifest is not None:
         listing = SharedPath(spark, scratch_path(spark, "manifest")).uri
-        manifest.select(*RANGE).distinct().sortWithinPartitions(*RANGE).write.parquet(listing)
+        ranges = manifest.selectExpr(*RANGE, f"warc_offset div {FetchSettings.region_bytes} AS region")
+        ranges.repartition("warc_filename", "region").distinct().sortWithinPartitions(*RANGE).write.parquet(listing)
         reader.option("manifest", listing)
     records = reader.load(root if root.startswith(remote_files.WEB) else SharedPath(spark, root).uri)
     if where is None:

@@ -101,6 +101,24 @@ def test_with_a_manifest_only_the_listed_ranges_are_read(spark, folder):
     assert by_key(found, "warc_offset", "payload") == expected
 
 
+def test_listed_neighbours_share_a_request_and_an_overlong_one_spoils_none(spark, folder, tmp_path, monkeypatch):
+    class Logged(PacedReader):
+        def read(self, name, offset, length):
+            (tmp_path / f"request-{uuid.uuid4().hex}").write_text(str(offset))
+            return super().read(name, offset, length)
+
+    monkeypatch.setattr(warc, "PacedReader", Logged)
+    sound = [row for row in RECORDS if row["warc_filename"] == "2025/sound.warc.gz"]
+    listed = [sound[0], sound[2], sound[3], sound[-1]]
+    overlong = dict.fromkeys(sound[-1]) | {name: sound[-1][name] for name in RANGE[:2]}
+    listed.append(overlong | dict(warc_length=2**63 - 1, readable=False))
+    manifest = spark.createDataFrame([[row[name] for name in RANGE] for row in listed], list(RANGE))
+    manifest.coalesce(1).write.parquet(listing := str(tmp_path / "manifest"))
+    warc.register(spark)
+    assert_same_rows(rows_of(spark.read.format("warc").load(folder, manifest=listing)), listed)
+    assert sorted(int(path.read_text()) for path in tmp_path.glob("request-*")) == [0, sound[-1]["warc_offset"]]
+
+
 def test_a_record_is_indexed_if_one_range_contains_it_even_from_an_earlier_region(spark):
     luck = random.Random(4)
     records = [(name, offset, 10) for name in "ab" for offset in range(0, 2000, 10)]
