@@ -74,7 +74,7 @@ _OPTIONS = {
     "attempts": "times that a throttled request is sent before its task fails",
     "band_rows": "signature slots per band",
     "bucket": "the only bucket that files are read from",
-    "buckets": "buckets of a new index; 0 for one per shuffle partition",
+    "buckets": "buckets of the index; 0 keeps those that it has, and gives a new one a bucket per shuffle partition",
     "call_journal": "folder that keeps live model calls for later runs",
     "calls_per_task": "model calls that a task has in flight at once",
     "challenger": "name of the model to compare with",
@@ -205,6 +205,11 @@ def _index_lookup(spark: SparkSession, args: Namespace) -> Release:
     return new_release(spark, args.output).write(parquet={"verdicts": verdicts}).publish("similarity_lookup")
 
 
+def _index_compact(spark: SparkSession, args: Namespace) -> Release:
+    """Merge the small segments of the similarity index in the output folder, or give it another number of buckets."""
+    return similarity_index.compact(spark, args.output, args.buckets)
+
+
 def _archive_index(spark: SparkSession, args: Namespace) -> Release:
     """Rebuild the index of the records in web archives."""
     return archive_index.run(spark, args.archives, args.output, args.crawl_index, args.strict)
@@ -350,6 +355,7 @@ def _parser() -> ArgumentParser:
     add(_dedup_update, "earlier", "documents", **_DEDUP, max_pair_slots=_BUDGET["max_pair_slots"])
     add(_index_add, "documents", buckets=0, **_DEDUP)
     add(_index_lookup, "published", "documents", **_DEDUP)
+    add(_index_compact, buckets=0)
     add(_archive_index, "archives", crawl_index=None, strict=False)
     add(_range_fetch, "index", "archives", strict=False, **_FETCHING)
     add(_crawl_snapshot, "index", "archives", reuse_manifest=False, strict=False, **_FETCHING, **_BLOCKS)

@@ -2,13 +2,13 @@
 
 Each delivery adds one segment of three bucketed tables and changes nothing that was there. A lookup goes from band
 keys to sets, and reads the shingles of those sets alone. Copies are one set, so a text that was delivered a million
-times is filed, fetched and compared once.
+times is filed, fetched and compared once. Rows name their delivery, so merging segments changes no later result.
 """
 
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from proofmill.errors import DataQualityError
 from proofmill.functions.sql import exprs
@@ -19,19 +19,21 @@ from proofmill.scratch import materialize, materialize_measured
 from proofmill.session import run_together
 from proofmill.sources.filesystem import SharedPath
 from proofmill.sources.releases import Release
-from proofmill.sources.segments import SegmentedTable
+from proofmill.sources.segments import SegmentedTable, settled_segments
 from proofmill.sources.tables import Table
 
-DOCUMENTS = Table("documents", {"doc_id": "string", "crawled_at": "date", "token_count": "bigint", "set_key": "binary"})
+_DOCUMENT = {"doc_id": "string", "crawled_at": "date", "token_count": "bigint", "set_key": "binary"}
+
+DOCUMENTS = Table("documents", _DOCUMENT | {"delivery": "int"})
 BANDS = Table("bands", {"bucket": "bigint", "set_key": "binary"})
 SETS = Table(
     "sets",
-    {"set_key": "binary", "copies": "bigint", "first_doc_id": "string"}
+    {"set_key": "binary", "delivery": "int", "copies": "bigint", "first_doc_id": "string"}
     | dict.fromkeys(("shingles", "bands"), "array<bigint>"),
 )
-"""A set has a row in each segment that holds copies of it. Only the first of them has its shingles and bands."""
+"""A set has a row for each delivery that brought copies of it. Only the first of them has its shingles and bands."""
 
-FINGERPRINT_COLUMNS = (*DOCUMENTS.columns, "shingles", "bands")
+FINGERPRINT_COLUMNS = (*_DOCUMENT, "shingles", "bands")
 """What is kept of a document, so that later ones can be compared with it without its text."""
 
 _CONTENTS = ("set_key", "shingles", "bands")
@@ -45,19 +47,23 @@ def _distinct_sets(fingerprints: DataFrame) -> DataFrame:
 class SimilarityIndex:
     """The parameters of an index and the folders of its segments, as a manifest records them.
 
-    `buckets` is fixed for the index's life. It is both the number of tasks of a lookup and the grain at which a small
-    delivery skips files.
+    `buckets` is both the number of tasks of a lookup and the grain at which a small delivery skips files. Only
+    `compacted` changes it. `sizes` counts each segment's documents, and `deliveries` those that added any.
     """
 
     settings: DedupSettings
     buckets: int
     segments: tuple[str, ...] = ()
+    sizes: tuple[int, ...] = ()
+    deliveries: int = 0
 
     @classmethod
     def of(cls, release: Release) -> "SimilarityIndex | None":
         """The index that a release published, if it has one."""
-        recorded = release.manifest.get("index")
-        return recorded and cls(DedupSettings(**recorded["settings"]), recorded["buckets"], tuple(recorded["segments"]))
+        if not (recorded := release.manifest.get("index")):
+            return None
+        lists = {name: tuple(recorded[name]) for name in ("segments", "sizes")}
+        return cls(**recorded | lists | {"settings": DedupSettings(**recorded["settings"])})
 
     def require_settings(self, settings: DedupSettings) -> None:
         """Fail unless fingerprints made with these settings can be compared with the stored ones."""
@@ -73,20 +79,51 @@ class SimilarityIndex:
 
         Nobody sees it until a manifest records the returned index.
         """
-        copies = documents.where("set_key IS NOT NULL").groupBy("set_key")
+        documents = documents.selectExpr(*_DOCUMENT, f"{self.deliveries + 1} AS delivery")
+        copies = documents.where("set_key IS NOT NULL").groupBy("set_key", "delivery")
         sets = copies.agg(*exprs("count(*) AS copies", "min(doc_id) AS first_doc_id"))
-        contents = (
-            (DOCUMENTS, documents),
-            (BANDS, unseen_sets.selectExpr("explode(bands) AS bucket", "set_key")),
-            (SETS, sets.join(unseen_sets, "set_key", "left")),
-        )
+        bands = unseen_sets.selectExpr("explode(bands) AS bucket", "set_key")
+        self._write_segment(folder, documents, bands, sets.join(unseen_sets, "set_key", "left"))
+        # Counted from the files, because a count taken before the shuffle would include tasks that ran twice.
+        added = replace(self, segments=(folder.uri,)).stored(DOCUMENTS).scan(documents.sparkSession).count()
+        grown = {"segments": (*self.segments, folder.uri), "sizes": (*self.sizes, added)}
+        return replace(self, **grown, deliveries=self.deliveries + 1)
+
+    def _write_segment(self, folder: SharedPath, documents: DataFrame, bands: DataFrame, sets: DataFrame) -> None:
+        contents = (DOCUMENTS, documents), (BANDS, bands), (SETS, sets)
         writes = (partial(self.stored(table).write, rows, folder.uri) for table, rows in contents)
         run_together(documents.sparkSession, *writes)
-        return replace(self, segments=(*self.segments, folder.uri))
+
+    def compacted(self, spark: SparkSession, folder: SharedPath, buckets: int | None = None) -> "SimilarityIndex":
+        """Merge the segments that are not yet `settled_segments` into a new one; the same index if there are none.
+
+        With a number of `buckets`, all segments become one that has so many. Nothing is fingerprinted again, and the
+        merged segments stay as they are for whoever still reads them.
+        """
+        settled = 0 if buckets else settled_segments(self.sizes)
+        merged, index = replace(self, segments=self.segments[settled:]), replace(self, buckets=buckets or self.buckets)
+        if not merged.segments:
+            return index
+        index._write_segment(folder, *(merged.stored(table).scan(spark) for table in (DOCUMENTS, BANDS, SETS)))
+        sizes = (*self.sizes[:settled], sum(self.sizes[settled:]))
+        return replace(index, segments=(*self.segments[:settled], folder.uri), sizes=sizes)
+
+    def growth(self, spark: SparkSession) -> DataFrame:
+        """Per `delivery`: its documents, the empty ones, its distinct shingle sets and those that it brought first."""
+        documents, sets = (self.stored(table).scan(spark) for table in (DOCUMENTS, SETS))
+        firsts = sets.groupBy("set_key").agg(*exprs("min(delivery) AS delivery"))
+        kinds = {
+            "document_count": documents,
+            "empty_count": documents.where("set_key IS NULL"),
+            "set_count": sets,
+            "new_set_count": firsts,
+        }
+        marks = stack(*(rows.selectExpr("delivery", f"true AS {name}") for name, rows in kinds.items()))
+        return marks.groupBy("delivery").agg(*exprs(*(f"count({name}) AS {name}" for name in kinds)))
 
     def founded(self, fingerprints: DataFrame, folder: SharedPath) -> "SimilarityIndex":
         """Give an empty index its first segment, from rows with the FINGERPRINT_COLUMNS."""
-        return self.extended(fingerprints.select(*DOCUMENTS.columns).distinct(), _distinct_sets(fingerprints), folder)
+        return self.extended(fingerprints.select(*_DOCUMENT).distinct(), _distinct_sets(fingerprints), folder)
 
 
 class Delivery:
@@ -100,13 +137,13 @@ class Delivery:
     """
 
     def __init__(self, index: SimilarityIndex, documents: DataFrame):
-        self.index, self.number = index, len(index.segments) + 1
+        self.index, self.number = index, index.deliveries + 1
         sketches = sketch_documents(documents.select("doc_id", "body", "crawled_at"), index.settings)
         sketches = materialize(sketches.select(*FINGERPRINT_COLUMNS), "sketches")
         reached = sketches.selectExpr("explode(bands) AS bucket")
         (self.members, self.new_count), self.sets, self.holdings = run_together(
             documents.sparkSession,
-            lambda: self._identify(sketches.select(*DOCUMENTS.columns)),
+            lambda: self._identify(sketches.select(*_DOCUMENT)),
             lambda: materialize(_distinct_sets(sketches), "sets"),
             lambda: index.stored(SETS).fetch(index.stored(BANDS).fetch(reached)),
         )
@@ -114,11 +151,11 @@ class Delivery:
     def _identify(self, arrivals: DataFrame) -> tuple[DataFrame, float]:
         known = self.index.stored(DOCUMENTS).fetch(arrivals)
         if self.index.segments and not known.isEmpty():
-            versions = key_counts(stack(arrivals, known.drop("segment")).distinct(), ["doc_id"])
+            versions = key_counts(stack(arrivals, known.select(*_DOCUMENT)).distinct(), ["doc_id"])
             require_empty(versions.where("key_rows > 1"), "the index has other documents under these ids")
-        members = arrivals.distinct().join(known.select("doc_id", "segment"), "doc_id", "left")
-        numbered = (f"coalesce(segment, {self.number}) AS delivery", "segment IS NULL AS is_new")
-        return materialize_measured(members.selectExpr(*DOCUMENTS.columns, *numbered), "members", "count_if(is_new)")
+        members = arrivals.distinct().join(known.selectExpr("doc_id", "delivery AS earlier"), "doc_id", "left")
+        numbered = (f"coalesce(earlier, {self.number}) AS delivery", "earlier IS NULL AS is_new")
+        return materialize_measured(members.selectExpr(*_DOCUMENT, *numbered), "members", "count_if(is_new)")
 
     @property
     def stored_sets(self) -> DataFrame:

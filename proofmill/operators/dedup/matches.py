@@ -82,17 +82,17 @@ def verdicts(delivery: Delivery) -> DataFrame:
 
     asked = members.groupBy("shape").agg(*exprs("collect_set(delivery) AS deliveries"))
     held = (
-        holdings.groupBy("shape", "segment")
+        holdings.groupBy("shape", "delivery")
         .agg(*exprs("sum(copies) AS copies", "min(first_doc_id) AS doc_id"))
         .groupBy("shape")
-        .agg(*exprs("collect_list(struct(segment, copies, doc_id)) AS holdings"))
+        .agg(*exprs("collect_list(struct(delivery AS held_since, copies, doc_id)) AS holdings"))
     )
     arriving, stored = shapes.where("NOT is_stored").join(asked, "shape"), shapes.where("is_stored").join(held, "shape")
     matches = (
         _similar(arriving, stored, sizes, settings)
         .selectExpr("*", "explode(deliveries) AS delivery")
         .selectExpr("*", "inline(holdings)")
-        .where("segment < delivery")
+        .where("held_since < delivery")
         .groupBy("shape", "delivery")
         .agg(*exprs("sum(copies) AS match_count", "min(struct(-jaccard, doc_id, jaccard)) AS best"))
     )

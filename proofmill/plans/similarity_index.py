@@ -1,4 +1,4 @@
-"""Look a delivery of documents up in a stored similarity index, and add it to that index."""
+"""Look a delivery of documents up in a stored similarity index, add it to that index, and keep the index compact."""
 
 from dataclasses import asdict
 
@@ -13,7 +13,9 @@ from proofmill.plans.web_dedup import read_identified
 from proofmill.scratch import scratch_scope
 from proofmill.session import run_together
 from proofmill.sources.files import Source
-from proofmill.sources.releases import Release, current_release, new_release
+from proofmill.sources.releases import Release, current_release, new_release, require_release
+
+_JOB = "similarity_index"
 
 
 def current_index(spark: SparkSession, folder: str) -> SimilarityIndex | None:
@@ -25,10 +27,20 @@ def current_index(spark: SparkSession, folder: str) -> SimilarityIndex | None:
     return index
 
 
-def look_up(spark: SparkSession, folder: str, source: Source, settings: DedupSettings = DedupSettings()) -> DataFrame:
-    """The verdicts that the documents would get. The index, which may be a deduplicated release's, is only read."""
+def _require_index(spark: SparkSession, folder: str) -> SimilarityIndex:
     if (index := current_index(spark, folder)) is None:
         raise DataQualityError(f"{folder} holds no similarity index")
+    return index
+
+
+def _require_unchanged(spark: SparkSession, folder: str, index: SimilarityIndex | None) -> None:
+    if current_index(spark, folder) != index:
+        raise DataQualityError("another run changed the index in the meantime; start this one again")
+
+
+def look_up(spark: SparkSession, folder: str, source: Source, settings: DedupSettings = DedupSettings()) -> DataFrame:
+    """The verdicts that the documents would get. The index, which may be a deduplicated release's, is only read."""
+    index = _require_index(spark, folder)
     index.require_settings(settings)
     return verdicts(Delivery(index, read_identified(spark, source)))
 
@@ -56,7 +68,27 @@ def ingest(
             lambda: delivery.write_segment(release.folder / "fingerprints"),
             lambda: release.write(parquet={"verdicts": verdicts(delivery)}),
         )
-    if current_index(spark, folder) != stored:
-        raise DataQualityError("another delivery was added in the meantime; send this one again")
+    _require_unchanged(spark, folder, stored)
     counts = {"document_rows": release.rows("verdicts"), "added_rows": delivery.new_count}
-    return release.publish("similarity_index", index=asdict(grown), counts=counts)
+    return release.publish(_JOB, index=asdict(grown), counts=counts)
+
+
+def compact(spark: SparkSession, folder: str, buckets: int | None = None) -> Release:
+    """Publish the same index in fewer segments, with a table of its `growth`, as the next release in `folder`.
+
+    A lookup opens a file per segment and bucket, so this is worth running after every few deliveries; it rewrites only
+    the newest, small segments. With `buckets`, the whole index is rewritten with so many, which lets it outgrow the
+    number that it was founded with. Verdicts never change by it. Nothing is deleted: the manifest lists the
+    `retired_segments`, which only earlier releases still need. A failed run leaves the index as it was.
+    """
+    if (job := require_release(spark, folder).manifest["job"]) != _JOB:
+        raise DataQualityError(f"{folder} holds releases of {job}, whose tables a compacted index would hide")
+    index, release = _require_index(spark, folder), new_release(spark, folder)
+    compacted = index.compacted(spark, release.folder / "fingerprints", buckets)
+    release.write(parquet={"growth": compacted.growth(spark)})
+    (held,) = release.table("growth").selectExpr("coalesce(sum(document_count), 0)").first()
+    if held != sum(index.sizes):
+        raise DataQualityError(f"the segments hold {held} documents, but {sum(index.sizes)} were added")
+    _require_unchanged(spark, folder, index)
+    retired = [segment for segment in index.segments if segment not in compacted.segments]
+    return release.publish(_JOB, index=asdict(compacted), counts={"document_rows": held}, retired_segments=retired)

@@ -76,16 +76,25 @@ def dedup_release_update(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_update.run(spark, earlier, documents.where(_NEWLY_CRAWLED), output, options).table("changes")
 
 
+def _deliver(spark: SparkSession, folder: str, index: str) -> list[Release]:
+    """Add all documents to an index, in four deliveries by crawl date."""
+    documents = tables.WEB_DOCUMENTS.load(spark, folder)
+    delivery = " + ".join(f"if(crawled_at >= DATE '{day}', 1, 0)" for day in _DELIVERY_STARTS)
+    parts = (documents.where(f"{delivery} = {number}") for number in range(len(_DELIVERY_STARTS) + 1))
+    return [similarity_index.ingest(spark, index, part) for part in parts]
+
+
 def similarity_index_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's closest earlier copy, when the documents join an index in four deliveries by crawl date."""
-    documents, index = tables.WEB_DOCUMENTS.load(spark, folder), scratch_path(spark, "index")
-    delivery = " + ".join(["1", *(f"if(crawled_at >= DATE '{day}', 1, 0)" for day in _DELIVERY_STARTS)])
-    verdicts = []
-    for number in range(1, len(_DELIVERY_STARTS) + 2):
-        release = similarity_index.ingest(spark, index, documents.where(f"{delivery} = {number}"))
-        # The index gives no number to a delivery without documents.
-        verdicts.append(release.table("verdicts").withColumn("delivery", F.lit(number)))
-    return stack(*verdicts)
+    # The index gives no number to a delivery without documents.
+    releases = enumerate(_deliver(spark, folder, scratch_path(spark, "index")), 1)
+    return stack(*(release.table("verdicts").withColumn("delivery", F.lit(number)) for number, release in releases))
+
+
+def similarity_index_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """How much new text each of those deliveries brought, read from the index after its segments were merged."""
+    _deliver(spark, folder, index := scratch_path(spark, "index"))
+    return similarity_index.compact(spark, index, similarity_index.current_index(spark, index).buckets).table("growth")
 
 
 def archive_index_rebuild(spark: SparkSession, folder: str) -> DataFrame:

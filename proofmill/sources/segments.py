@@ -2,7 +2,7 @@
 
 A segment is a folder that is written once, as one of Spark's bucketed tables. All segments have the same buckets, so
 together they are the partitions of one such table: a join on its key needs no exchange, and a key can only be in the
-files of one bucket.
+files of one bucket. Every segment adds a file to each bucket, so from time to time the newest are merged into one.
 """
 
 import uuid
@@ -35,6 +35,19 @@ def _external_table(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def settled_segments(sizes: Sequence[int]) -> int:
+    """How many of the oldest segments a merge can leave alone: each is larger than all later ones together.
+
+    Sizes then at least halve along the list, so few segments remain and a row is rarely written again.
+    """
+    later = sum(sizes)
+    for place, size in enumerate(sizes):
+        later -= size
+        if size <= later:
+            return place
+    return len(sizes)
+
+
 @dataclass(frozen=True)
 class SegmentedTable:
     """A `table` that lies under its name in each of the `segments`, in `buckets` buckets by its `key`."""
@@ -51,12 +64,22 @@ class SegmentedTable:
             path = (SharedPath(spark, segment) / self.table.name).uri
             dealt.write.bucketBy(self.buckets, self.key).sortBy(self.key).saveAsTable(name, "parquet", path=path)
 
-    @contextmanager
-    def opened(self, spark: SparkSession) -> Iterator[DataFrame]:
-        """All rows, with the number of their `segment` from 1, for use inside the block."""
+    def _folders(self, spark: SparkSession) -> list[SharedPath]:
         folders = [SharedPath(spark, segment) / self.table.name for segment in self.segments]
         if lost := [str(folder) for folder in folders if not folder.exists()]:
             raise DataQualityError(f"these segments no longer exist: {', '.join(lost)}")
+        return folders
+
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """All rows as plain files, which any number of tasks can share whatever the number of buckets."""
+        if not self.segments:
+            return no_rows(spark, self.table.schema)
+        return spark.read.schema(self.table.schema).parquet(*(folder.uri for folder in self._folders(spark)))
+
+    @contextmanager
+    def opened(self, spark: SparkSession) -> Iterator[DataFrame]:
+        """All rows, with the number of their `segment` from 1, for use inside the block."""
+        folders = self._folders(spark)
         places = [f"PARTITION (segment = {at}) LOCATION {quoted(folder.uri)}" for at, folder in enumerate(folders, 1)]
         with _external_table(spark) as name:
             spark.sql(

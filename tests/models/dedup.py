@@ -247,11 +247,26 @@ def closest_earlier_copies(documents, delivery_of):
     return rows
 
 
-def similarity_index_ingest(folder):
+def _delivery(row):
     starts = (date.min, date(2025, 7, 1), date(2025, 12, 1), date(2025, 12, 29))
-    return closest_earlier_copies(
-        table(folder, "web_documents"), lambda row: sum((row["crawled_at"] or date.min) >= start for start in starts)
-    )
+    return sum((row["crawled_at"] or date.min) >= start for start in starts)
+
+
+def similarity_index_ingest(folder):
+    return closest_earlier_copies(table(folder, "web_documents"), _delivery)
+
+
+def similarity_index_growth(folder):
+    corpus, seen, rows = web(folder), set(), []
+    for number, delivery in enumerate(sorted(set(map(_delivery, corpus.documents.values()))), 1):
+        names = [name for name, row in corpus.documents.items() if _delivery(row) == delivery]
+        sets = [frozenset(corpus.sets[name]) for name in names if name in corpus.sets]
+        rows.append(
+            dict(delivery=number, document_count=len(names), empty_count=len(names) - len(sets))
+            | dict(set_count=len(set(sets)), new_set_count=len(set(sets) - seen))
+        )
+        seen.update(sets)
+    return rows
 
 
 def long_document_dedup(folder):

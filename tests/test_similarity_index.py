@@ -4,6 +4,7 @@ import random
 import re
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -15,7 +16,7 @@ from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.plans import dedup_update, similarity_index, web_dedup
 from proofmill.queries import jobs
 from proofmill.sources.releases import current_release
-from proofmill.sources.segments import SegmentedTable
+from proofmill.sources.segments import SegmentedTable, settled_segments
 from proofmill.sources.tables import WEB_DOCUMENTS, Table
 from tests.models import dedup as model
 from tests.support.builders import frame, words, write_parquet
@@ -82,6 +83,48 @@ def test_a_delivery_adds_only_its_own_entries_and_a_failed_or_repeated_one_none(
         assert_same_rows(rows_of(release.table("verdicts")), rows_of(added.table("verdicts")))
 
 
+def test_merging_after_each_of_many_deliveries_keeps_segments_and_rewrites_few():
+    sizes, rewritten = [], 0
+    for _ in range(1023):
+        sizes.append(1)
+        if (settled := settled_segments(sizes)) < len(sizes):
+            sizes[settled:] = [sum(sizes[settled:])]
+            rewritten += sizes[-1]
+        assert len(sizes) <= 10
+    assert sum(sizes) == 1023 and rewritten <= 5 * 1023
+
+
+def test_compaction_changes_no_verdict_and_frees_the_merged_segments(spark, output, monkeypatch):
+    story = words("story", 200)
+    deliveries = [
+        [document("a", story), document("blank", []), *(document(f"own{n}", words(f"own{n}", 30)) for n in range(3))],
+        [document("copy", story, 2)],
+        [document("near", story[:-1], 3)],
+        [document("late", story[1:], 4)],
+    ]
+    for rows in deliveries[:3]:
+        similarity_index.ingest(spark, output, frame(spark, WEB_DOCUMENTS, rows), buckets=2)
+    before = similarity_index.current_index(spark, output)
+    with monkeypatch.context() as patch, pytest.raises(DataQualityError, match="but 7 were added"):
+        patch.setattr(SegmentedTable, "scan", lambda *given, scan=SegmentedTable.scan: scan(*given).limit(1))
+        similarity_index.compact(spark, output)
+    assert similarity_index.current_index(spark, output) == before
+
+    retired = similarity_index.compact(spark, output).manifest["retired_segments"]
+    assert retired == list(before.segments[1:]) and similarity_index.current_index(spark, output).sizes == (5, 2)
+    assert main(["index-compact", output, "--buckets", "5"]) == 0
+    after = similarity_index.current_index(spark, output)
+    assert (after.buckets, after.sizes, after.deliveries) == (5, (7,), 3)
+    for segment in retired + current_release(spark, output).manifest["retired_segments"]:
+        assert (files := files_in(urlsplit(segment).path))
+        for path in files:
+            path.write_bytes(b"deliberately corrupted for the test")
+
+    everything = [row for rows in deliveries for row in rows]
+    found = similarity_index.look_up(spark, output, frame(spark, WEB_DOCUMENTS, everything))
+    assert_same_rows(rows_of(found), model.closest_earlier_copies(everything, lambda row: row["crawled_at"].day))
+
+
 def test_a_crowd_of_filled_templates_is_matched_exactly_from_few_comparisons(spark, output, monkeypatch):
     luck, template = random.Random(3), words("template", 120)
     texts = (template[luck.randrange(2) :] + words(f"own{n % 550}", luck.choice((1, 1, 1, 30))) for n in range(600))
