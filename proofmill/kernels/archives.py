@@ -42,6 +42,7 @@ RECORDS = pa.schema(
 
 _STEP_BYTES = 1 << 20
 _READ_BYTES = 1 << 16
+_GZIP_START = b"\x1f\x8b\x08"
 _STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})(?![^ \r\n])")
 _EMPTY_LINE = re.compile(rb"\n\r?\n")
 
@@ -169,5 +170,19 @@ def scan_records(stream: BinaryIO, name: str, offset: int, length: int, max_payl
         start = end
 
 
+def find_record(stream: BinaryIO, low: int, high: int, size: int) -> int | None:
+    """The first offset from `low` to before `high` at which a seekable file of `size` bytes holds a complete record.
+
+    That is only a guess at a member's start, for a record's body may hold other records verbatim.
+    """
+    for start in range(low, high, _READ_BYTES):
+        stream.seek(start)
+        for found in re.finditer(_GZIP_START, stream.read(min(_READ_BYTES, high - start) + len(_GZIP_START) - 1)):
+            stream.seek(offset := start + found.start())
+            if next(scan_records(stream, "", offset, size - offset))["readable"]:
+                return offset
+    return None
+
+
 def blake2b_hex(texts: pa.Array, digest_size: int) -> pa.Array:
     return pa.array((blake2b(t.encode(), digest_size=digest_size).hexdigest() for t in texts.to_pylist()), pa.string())

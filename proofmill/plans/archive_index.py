@@ -18,10 +18,11 @@ from proofmill.sources.tables import CRAWL_CAPTURES, STORED_OBJECTS
 
 def _read_records(spark: SparkSession, archives: Source) -> DataFrame:
     if not is_object_table(archives):
-        return warc.read_records(spark, archives)
+        return warc.read_split_records(spark, archives)
     exported = ExportedBucket(read_table(spark, archives, STORED_OBJECTS), ARCHIVE_BUCKET)
-    records = warc.read_records(spark, exported.folder).withColumnRenamed("warc_filename", "name")
-    return lookup(records, exported.names, "name").selectExpr("object_key AS warc_filename", *records.columns[1:])
+    records = warc.read_split_records(spark, exported.folder).withColumnRenamed("warc_filename", "name")
+    named = lookup(records, exported.names, "name").selectExpr("object_key AS warc_filename", *records.columns[1:])
+    return materialize(named, "records")
 
 
 def run(
@@ -34,7 +35,7 @@ def run(
     """
     captures = no_rows(spark, CRAWL_CAPTURES.schema) if index is None else read_table(spark, index, CRAWL_CAPTURES)
     with scratch_scope(spark):
-        records = materialize(_read_records(spark, archives), "records")
+        records = _read_records(spark, archives)
         unreadable = records.where("NOT readable").select(*RANGE)
         if strict:
             require_empty(unreadable, "some spans of the archives are unreadable")

@@ -11,6 +11,8 @@ is no complete record, one unreadable row spans the rest, so the rows of a file
 - `skip_files`: applies filters on `warc_filename` before any file is opened. Spark 4.1 keeps the last filter pushed
   into a loaded Python source, and a second use of that table would silently lose rows. So this is off unless asked
   for; with it, load the source anew for each use.
+- `guess_splits`: cuts files into splits of that many bytes, whose tasks guess where their first record starts. Such
+  rows are unproven; `read_split_records` sets this option, and returns proven rows.
 """
 
 import io
@@ -19,26 +21,30 @@ import operator
 import uuid
 from collections.abc import Iterator
 from itertools import accumulate, groupby
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileInfo, FileSelector
-from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, datasource
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from proofmill.kernels import remote_files
-from proofmill.kernels.archives import RECORDS, scan_records
+from proofmill.kernels.archives import RECORDS, find_record, scan_records
 from proofmill.operators.crawl.captures import RANGE
 from proofmill.operators.crawl.fetching import FetchSettings, PacedReader
+from proofmill.operators.crawl.seams import join_splits
+from proofmill.operators.distribution import shuffle_partitions
 from proofmill.scratch import scratch_path
 from proofmill.sources.filesystem import SharedPath
 
 FORMAT = "warc"
 
 _TASK_BYTES = 128 << 20
+_BUFFER_BYTES = 4 << 20
 _TASK_RANGES = 10_000
 _BATCH_ROWS, _BATCH_BYTES = 4096, 16 << 20
 
@@ -125,21 +131,53 @@ class _Reader(DataSourceReader):
         yield pa.RecordBatch.from_pylist(rows, RECORDS).select(self._columns)
 
 
+class _Split(NamedTuple):
+    """The records of a file that start from `low` to before `high`. Unless `guessing`, one starts just at `low`."""
+
+    name: str
+    size: int
+    low: int
+    high: int
+    guessing: bool
+
+
 class _FolderReader(_Reader):
-    """Each task streams a run of whole files, since a member's start is only known from the end of the one before."""
+    """Each task streams a run of splits. Unless it may guess where a member starts, a split is a whole file."""
+
+    def __init__(self, options: dict[str, str], schema: StructType):
+        super().__init__(options, schema)
+        self._split_bytes = int(options.get("guess_splits", 0))
+
+    def _splits(self, name: str, size: int) -> Iterator[_Split]:
+        step = self._split_bytes or max(size, 1)
+        return (_Split(name, size, low, min(low + step, size), low > 0) for low in range(0, size, step))
 
     def partitions(self) -> list[InputPartition]:
-        files = [(name, info.path, info.size) for name, info in _visible_files(self._root) if self._is_wanted(name)]
-        *starts, total = accumulate((size for *_, size in files), initial=0)
+        files = ((name, info.size) for name, info in _visible_files(self._root) if self._is_wanted(name))
+        splits = [split for file in files for split in self._splits(*file)]
+        *starts, total = accumulate((split.high - split.low for split in splits), initial=0)
         share = self._share(total, _TASK_BYTES)
-        runs = groupby(zip(starts, files), lambda placed: placed[0] // share)
-        return [InputPartition([file for _, file in run]) for _, run in runs]
-
-    def _records(self, files: list[tuple[str, str, int]]) -> Iterator[dict]:
-        filesystem, _ = remote_files.resolve(self._root)
-        for name, path, size in files:
-            with filesystem.open_input_stream(path, compression=None, buffer_size=1 << 22) as stream:
-                yield from scan_records(stream, name, 0, size, self._max_payload_bytes)
+        runs = groupby(zip(starts, splits), lambda placed: placed[0] // share)
+        return [InputPartition([split for _, split in run]) for _, run in runs]
+
+    def _records(self, splits: list[_Split]) -> Iterator[dict]:
+        filesystem, root = remote_files.resolve(self._root)
+        is_file = filesystem.get_file_info(root).is_file
+        for split in splits:
+            with filesystem.open_input_file(root if is_file else f"{root}/{split.name}") as file:
+                yield from self._scan(io.BufferedReader(file, _BUFFER_BYTES), split)
+            if split.guessing and split.high == split.size:
+                yield dict(zip(RANGE, (split.name, split.size, 0)))
+
+    def _scan(self, stream: BinaryIO, split: _Split) -> Iterator[dict]:
+        start = find_record(stream, split.low, split.high, split.size) if split.guessing else split.low
+        if start is None:
+            return
+        stream.seek(start)
+        for record in scan_records(stream, split.name, start, split.size - start, self._max_payload_bytes):
+            yield record
+            if record["warc_offset"] + record["warc_length"] >= split.high:
+                return
 
 
 class _ManifestReader(_Reader):
@@ -193,6 +231,12 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
+def _source(spark: SparkSession, max_payload_bytes: int | None) -> DataFrameReader:
+    register(spark)
+    reader = spark.read.format(FORMAT).option("partitions", spark.sparkContext.defaultParallelism)
+    return reader if max_payload_bytes is None else reader.option("max_payload_bytes", max_payload_bytes)
+
+
 def read_records(
     spark: SparkSession,
     root: str,
@@ -204,11 +248,7 @@ def read_records(
 
     A condition on the file name in `where` opens no other file. The result can be filtered and reused in any way.
     """
-    register(spark)
-    reader = spark.read.format(FORMAT).option("partitions", spark.sparkContext.defaultParallelism)
-    reader.option("skip_files", where is not None)
-    if max_payload_bytes is not None:
-        reader.option("max_payload_bytes", max_payload_bytes)
+    reader = _source(spark, max_payload_bytes).option("skip_files", where is not None)
     if manifest is not None:
         listing = SharedPath(spark, scratch_path(spark, "manifest")).uri
         ranges = manifest.selectExpr(*RANGE, f"warc_offset div {FetchSettings.region_bytes} AS region")
@@ -219,3 +259,28 @@ def read_records(
         return records
     # No later filter passes an observation, so every use of the table pushes this same condition.
     return records.where(where).observe(f"archives-{uuid.uuid4().hex}", F.count("*").alias("records"))
+
+
+def read_split_records(
+    spark: SparkSession, root: str, max_payload_bytes: int | None = None, split_bytes: int = _TASK_BYTES
+) -> DataFrame:
+    """The rows of `read_records` for all archives under a folder, with a large file shared among many tasks.
+
+    The records are read now, and stored in the scratch folder. `split_bytes` tunes the tasks, never the result.
+    """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be at least 1")
+    root = SharedPath(spark, root).uri
+    guessed = _source(spark, max_payload_bytes).load(root, guess_splits=split_bytes)
+    payloads = {} if max_payload_bytes is None else {"max_payload_bytes": max_payload_bytes}
+    reader = _FolderReader({"path": root, **payloads}, guessed.schema)
+
+    def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, size, entry in (row.values() for batch in batches for row in batch.to_pylist()):
+            high = (entry // split_bytes + 1) * split_bytes
+            yield from reader.read(InputPartition([_Split(name, size, entry, high, guessing=False)]))
+
+    def read_from(entries: DataFrame) -> DataFrame:
+        return entries.repartition(shuffle_partitions(entries), "warc_filename").mapInArrow(read_splits, guessed.schema)
+
+    return join_splits(guessed, split_bytes, read_from)

@@ -11,11 +11,12 @@ from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 
 from proofmill.cli import main
 from proofmill.errors import DataQualityError, ThrottledError
 from proofmill.kernels import remote_files
-from proofmill.kernels.archives import scan_records
+from proofmill.kernels.archives import find_record, scan_records
 from proofmill.operators.crawl.captures import RANGE
 from proofmill.operators.crawl.coverage import mark_indexed
 from proofmill.operators.crawl.fetching import FetchSettings, PacedReader
@@ -92,6 +93,50 @@ def test_a_loaded_table_loses_no_row_to_the_filter_of_another_use(spark, folder)
     assert records.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_a_record_is_found_from_any_offset_but_only_inside_the_split():
+    archive = PAGES[0] + gzip.compress(b"no record") + PAGES[1]
+    second = len(archive) - len(PAGES[1])
+    for low in range(1, second + 1):
+        assert find_record(io.BytesIO(archive), low, second + 1, len(archive)) == second
+        assert find_record(io.BytesIO(archive), low, second, len(archive)) is None
+
+
+def test_one_large_archive_is_shared_among_tasks_that_read_each_record_once(spark, tmp_path, monkeypatch):
+    def spy(*arguments):
+        for record in scan_records(*arguments):
+            (tmp_path / f"read-{uuid.uuid4().hex}").write_text(str(TaskContext.get().taskAttemptId()))
+            yield record
+
+    monkeypatch.setattr(warc, "scan_records", spy)
+    bodies = [random.Random(n).randbytes(9000 if n % 50 == 7 else n) for n in range(300)]
+    archive = b"".join(build.warc_record(f"http://a.test/{n}", body) for n, body in enumerate(bodies))
+    (path := tmp_path / "large.warc.gz").write_bytes(archive)
+    found = warc.read_split_records(spark, str(path), max_payload_bytes=9000, split_bytes=2000)
+    assert_same_rows(rows_of(found.drop("payload")), model.archive_records(path.name, archive))
+    assert [row.payload for row in found.orderBy("warc_offset").collect()] == bodies
+    tasks = [path.read_text() for path in tmp_path.glob("read-*")]
+    assert len(tasks) == 300 and len(set(tasks)) >= 4
+
+
+@pytest.mark.parametrize("split_bytes", [len(PAGES[0]), 700])
+def test_records_inside_records_and_after_damage_mislead_no_split(spark, tmp_path, split_bytes):
+    pages = b"".join(PAGES)
+    nesting = gzip.compress(gzip.decompress(build.warc_record("http://a.test/copy.warc.gz", pages * 2)), 0)
+    assert pages in nesting
+    files = {
+        "nested": pages + nesting + pages * 2,
+        "nested-last": pages + nesting,
+        "damaged": pages + gzip.compress(b"no record") + pages * 3,
+        "cut": PAGES[0] + PAGES[1][:-1],
+        "junk": bytes(1500) + pages,
+        "small": PAGES[0],
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    expected = [record for name, content in files.items() for record in model.archive_records(name, content)]
+    assert_same_rows(rows_of(warc.read_split_records(spark, str(tmp_path), split_bytes=split_bytes)), expected)
+
+
 def test_with_a_manifest_only_the_listed_ranges_are_read(spark, folder):
     name, second, both = "2025/sound.warc.gz", len(PAGES[0]), len(PAGES[1] + PAGES[2])
     ranges = [(name, second, both)] * 2 + [(name, 1, 50), (name, 2**62, 9), ("absent", 0, 9), (name, None, 9)]
