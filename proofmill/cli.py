@@ -66,6 +66,7 @@ _PATHS = {
     "projects": "tenders with their suppliers and evidence files",
     "scores": "panel scores",
     "store": "object table, or folder with one subfolder per bucket",
+    "takedown": "table with the doc_id of each document to withdraw",
     "output": "folder to publish in",
 }
 
@@ -210,6 +211,11 @@ def _index_compact(spark: SparkSession, args: Namespace) -> Release:
     return similarity_index.compact(spark, args.output, args.buckets)
 
 
+def _index_withdraw(spark: SparkSession, args: Namespace) -> Release:
+    """Take documents out of the similarity index in the output folder, and find the copies of them that remain."""
+    return similarity_index.withdraw(spark, args.output, args.takedown)
+
+
 def _archive_index(spark: SparkSession, args: Namespace) -> Release:
     """Rebuild the index of the records in web archives."""
     return archive_index.run(spark, args.archives, args.output, args.crawl_index, args.strict)
@@ -356,6 +362,7 @@ def _parser() -> ArgumentParser:
     add(_index_add, "documents", buckets=0, **_DEDUP)
     add(_index_lookup, "published", "documents", **_DEDUP)
     add(_index_compact, buckets=0)
+    add(_index_withdraw, "takedown")
     add(_archive_index, "archives", crawl_index=None, strict=False)
     add(_range_fetch, "index", "archives", strict=False, **_FETCHING)
     add(_crawl_snapshot, "index", "archives", reuse_manifest=False, strict=False, **_FETCHING, **_BLOCKS)

@@ -43,6 +43,15 @@ def _distinct_sets(fingerprints: DataFrame) -> DataFrame:
     return fingerprints.where("set_key IS NOT NULL").select(*_CONTENTS).dropDuplicates(["set_key"])
 
 
+def _contents(holdings: DataFrame) -> DataFrame:
+    return holdings.where("shingles IS NOT NULL").select(*_CONTENTS)
+
+
+def _copies(documents: DataFrame) -> DataFrame:
+    copies = documents.where("set_key IS NOT NULL").groupBy("set_key", "delivery")
+    return copies.agg(*exprs("count(*) AS copies", "min(doc_id) AS first_doc_id"))
+
+
 @dataclass(frozen=True)
 class SimilarityIndex:
     """The parameters of an index and the folders of its segments, as a manifest records them.
@@ -74,16 +83,18 @@ class SimilarityIndex:
         """One of the three tables, keyed by its first column."""
         return SegmentedTable(table, next(iter(table.columns)), self.buckets, self.segments)
 
+    def reached_by(self, sets: DataFrame) -> DataFrame:
+        """The rows of SETS for each stored set that shares one of the given `bands`."""
+        return self.stored(SETS).fetch(self.stored(BANDS).fetch(sets.selectExpr("explode(bands) AS bucket")))
+
     def extended(self, documents: DataFrame, unseen_sets: DataFrame, folder: SharedPath) -> "SimilarityIndex":
         """Write a segment of new documents and of those of their sets that the index lacks.
 
         Nobody sees it until a manifest records the returned index.
         """
         documents = documents.selectExpr(*_DOCUMENT, f"{self.deliveries + 1} AS delivery")
-        copies = documents.where("set_key IS NOT NULL").groupBy("set_key", "delivery")
-        sets = copies.agg(*exprs("count(*) AS copies", "min(doc_id) AS first_doc_id"))
         bands = unseen_sets.selectExpr("explode(bands) AS bucket", "set_key")
-        self._write_segment(folder, documents, bands, sets.join(unseen_sets, "set_key", "left"))
+        self._write_segment(folder, documents, bands, _copies(documents).join(unseen_sets, "set_key", "left"))
         # Counted from the files, because a count taken before the shuffle would include tasks that ran twice.
         added = replace(self, segments=(folder.uri,)).stored(DOCUMENTS).scan(documents.sparkSession).count()
         grown = {"segments": (*self.segments, folder.uri), "sizes": (*self.sizes, added)}
@@ -108,6 +119,27 @@ class SimilarityIndex:
         sizes = (*self.sizes[:settled], sum(self.sizes[settled:]))
         return replace(index, segments=(*self.segments[:settled], folder.uri), sizes=sizes)
 
+    def without(self, withdrawn: DataFrame, folder: SharedPath) -> "SimilarityIndex":
+        """The index as if some fetched rows of DOCUMENTS had never been delivered; the same index if there are none.
+
+        The segments from the oldest that holds one of them become a single new one. The shingles and bands of a set
+        pass to the first delivery that still has a copy of it, and are not written again if none has.
+        """
+        spark, (count, oldest) = withdrawn.sparkSession, withdrawn.selectExpr("count(*)", "min(segment)").first()
+        if not count:
+            return self
+        spared = oldest - 1
+        affected = replace(self, segments=self.segments[spared:])
+        documents = affected.stored(DOCUMENTS).scan(spark).join(withdrawn, "doc_id", "left_anti")
+        sets = materialize(_copies(documents), "remaining-sets")
+        firsts = sets.groupBy("set_key").agg(*exprs("min(delivery) AS delivery"))
+        contents = _contents(affected.stored(SETS).scan(spark)).hint("merge").join(firsts, "set_key")
+        bands = contents.selectExpr("explode(bands) AS bucket", "set_key")
+        sets = sets.join(contents.hint("merge"), ["set_key", "delivery"], "left")
+        self._write_segment(folder, documents, bands, sets)
+        sizes = (*self.sizes[:spared], sum(self.sizes[spared:]) - count)
+        return replace(self, segments=(*self.segments[:spared], folder.uri), sizes=sizes)
+
     def growth(self, spark: SparkSession) -> DataFrame:
         """Per `delivery`: its documents, the empty ones, its distinct shingle sets and those that it brought first."""
         documents, sets = (self.stored(table).scan(spark) for table in (DOCUMENTS, SETS))
@@ -126,12 +158,35 @@ class SimilarityIndex:
         return self.extended(fingerprints.select(*_DOCUMENT).distinct(), _distinct_sets(fingerprints), folder)
 
 
-class Delivery:
-    """Documents, fingerprinted once, and the part of an index that they reach.
+@dataclass
+class Lookup:
+    """Fingerprinted documents, and the part of an index that they reach.
 
-    - `members`: one row per document, with the number of the `delivery` that first brought it and `is_new`;
+    - `members`: one row per document, with the number of its `delivery`;
     - `sets`: their distinct shingle sets;
     - `holdings`: the rows of SETS for each stored set that shares a band with one of them.
+    """
+
+    index: SimilarityIndex
+    members: DataFrame
+    sets: DataFrame
+    holdings: DataFrame
+
+    @property
+    def stored_sets(self) -> DataFrame:
+        """The distinct sets among the `holdings`."""
+        return _contents(self.holdings)
+
+
+def look_up_withdrawn(withdrawn: DataFrame, before: SimilarityIndex, after: SimilarityIndex) -> Lookup:
+    """Documents that left an index, held against all that remains by their stored fingerprints. No text is needed."""
+    sets = _contents(before.stored(SETS).fetch(withdrawn))
+    members = withdrawn.selectExpr(*_DOCUMENT, f"{after.deliveries + 1} AS delivery")
+    return Lookup(after, members, sets, after.reached_by(sets))
+
+
+class Delivery(Lookup):
+    """Arriving documents, fingerprinted once. A member has the `delivery` that first brought it, and may be `is_new`.
 
     A document that the index holds may be sent again, but with another text or date it stops the run.
     """
@@ -140,12 +195,11 @@ class Delivery:
         self.index, self.number = index, index.deliveries + 1
         sketches = sketch_documents(documents.select("doc_id", "body", "crawled_at"), index.settings)
         sketches = materialize(sketches.select(*FINGERPRINT_COLUMNS), "sketches")
-        reached = sketches.selectExpr("explode(bands) AS bucket")
         (self.members, self.new_count), self.sets, self.holdings = run_together(
             documents.sparkSession,
             lambda: self._identify(sketches.select(*_DOCUMENT)),
             lambda: materialize(_distinct_sets(sketches), "sets"),
-            lambda: index.stored(SETS).fetch(index.stored(BANDS).fetch(reached)),
+            lambda: index.reached_by(sketches),
         )
 
     def _identify(self, arrivals: DataFrame) -> tuple[DataFrame, float]:
@@ -157,11 +211,6 @@ class Delivery:
         numbered = (f"coalesce(earlier, {self.number}) AS delivery", "earlier IS NULL AS is_new")
         return materialize_measured(members.selectExpr(*_DOCUMENT, *numbered), "members", "count_if(is_new)")
 
-    @property
-    def stored_sets(self) -> DataFrame:
-        """The distinct sets among the `holdings`."""
-        return self.holdings.where("shingles IS NOT NULL").select(*_CONTENTS)
-
     @property
     def unseen_sets(self) -> DataFrame:
         """The `sets` that the index lacks. A stored equal set shares every band, so it is among those reached."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from proofmill.functions.sql import evaluate_once, exprs, first_match
-from proofmill.operators.dedup.index import Delivery
+from proofmill.operators.dedup.index import Lookup
 from proofmill.operators.dedup.pairs import first_shared_band
 from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.operators.distribution import lookup, tiled_join
@@ -60,7 +60,7 @@ def _similar(arriving: DataFrame, stored: DataFrame, sizes: DataFrame, settings:
     )
 
 
-def verdicts(delivery: Delivery) -> DataFrame:
+def verdicts(delivery: Lookup) -> DataFrame:
     """One row per document: `delivery`, `verdict`, `match_count`, `best_match_doc_id` and its `shingle_jaccard`.
 
     Only documents of earlier deliveries match, so one that is sent again gets the verdict that it got at first. The

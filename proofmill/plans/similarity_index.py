@@ -1,21 +1,23 @@
-"""Look a delivery of documents up in a stored similarity index, add it to that index, and keep the index compact."""
+"""Look documents up in a stored similarity index, add them to it or take them out, and keep the index compact."""
 
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from proofmill.errors import DataQualityError
-from proofmill.operators.dedup.index import Delivery, SimilarityIndex
+from proofmill.operators.dedup.index import DOCUMENTS, Delivery, SimilarityIndex, look_up_withdrawn
 from proofmill.operators.dedup.matches import verdicts
 from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.operators.distribution import shuffle_partitions
 from proofmill.plans.web_dedup import read_identified
-from proofmill.scratch import scratch_scope
+from proofmill.scratch import materialize, scratch_scope
 from proofmill.session import run_together
-from proofmill.sources.files import Source
+from proofmill.sources.files import Source, read_table
 from proofmill.sources.releases import Release, current_release, new_release, require_release
+from proofmill.sources.tables import Table
 
 _JOB = "similarity_index"
+_TAKEDOWN = Table("takedown", {"doc_id": "string"})
 
 
 def current_index(spark: SparkSession, folder: str) -> SimilarityIndex | None:
@@ -33,6 +35,12 @@ def _require_index(spark: SparkSession, folder: str) -> SimilarityIndex:
     return index
 
 
+def _rewritable_index(spark: SparkSession, folder: str) -> SimilarityIndex:
+    if (job := require_release(spark, folder).manifest["job"]) != _JOB:
+        raise DataQualityError(f"{folder} holds releases of {job}, whose tables a rewritten index would hide")
+    return _require_index(spark, folder)
+
+
 def _require_unchanged(spark: SparkSession, folder: str, index: SimilarityIndex | None) -> None:
     if current_index(spark, folder) != index:
         raise DataQualityError("another run changed the index in the meantime; start this one again")
@@ -81,9 +89,7 @@ def compact(spark: SparkSession, folder: str, buckets: int | None = None) -> Rel
     number that it was founded with. Verdicts never change by it. Nothing is deleted: the manifest lists the
     `retired_segments`, which only earlier releases still need. A failed run leaves the index as it was.
     """
-    if (job := require_release(spark, folder).manifest["job"]) != _JOB:
-        raise DataQualityError(f"{folder} holds releases of {job}, whose tables a compacted index would hide")
-    index, release = _require_index(spark, folder), new_release(spark, folder)
+    index, release = _rewritable_index(spark, folder), new_release(spark, folder)
     compacted = index.compacted(spark, release.folder / "fingerprints", buckets)
     release.write(parquet={"growth": compacted.growth(spark)})
     (held,) = release.table("growth").selectExpr("coalesce(sum(document_count), 0)").first()
@@ -92,3 +98,25 @@ def compact(spark: SparkSession, folder: str, buckets: int | None = None) -> Rel
     _require_unchanged(spark, folder, index)
     retired = [segment for segment in index.segments if segment not in compacted.segments]
     return release.publish(_JOB, index=asdict(compacted), counts={"document_rows": held}, retired_segments=retired)
+
+
+def withdraw(spark: SparkSession, folder: str, takedown: Source) -> Release:
+    """Publish the index without the documents whose `doc_id` a table lists, as the next release in `folder`.
+
+    A text often lives on under other ids, so the table `withdrawn` gives each document's verdict against all that
+    remains, with its closest surviving copy. Ids that the index lacks go to `unknown_ids`, so a repeated takedown
+    changes nothing. Later verdicts are those of an index that never held the documents; delivering one again adds it
+    anew. The cost grows with the age of the oldest document, so collect requests and withdraw them together. Nothing is
+    deleted: to erase the fingerprints for good, remove the `retired_segments` of this and all earlier manifests.
+    """
+    index, release = _rewritable_index(spark, folder), new_release(spark, folder)
+    with scratch_scope(spark):
+        named = materialize(read_table(spark, takedown, _TAKEDOWN).distinct(), "takedown")
+        withdrawn = index.stored(DOCUMENTS).fetch(named)
+        remaining = index.without(withdrawn, release.folder / "fingerprints")
+        survivors = verdicts(look_up_withdrawn(withdrawn, index, remaining)).drop("delivery")
+        release.write(parquet={"withdrawn": survivors, "unknown_ids": named.join(withdrawn, "doc_id", "left_anti")})
+    _require_unchanged(spark, folder, index)
+    retired = [segment for segment in index.segments if segment not in remaining.segments]
+    counts = {"document_rows": sum(remaining.sizes), "withdrawn_rows": release.rows("withdrawn")}
+    return release.publish(_JOB, index=asdict(remaining), counts=counts, retired_segments=retired)

@@ -97,6 +97,14 @@ def similarity_index_growth(spark: SparkSession, folder: str) -> DataFrame:
     return similarity_index.compact(spark, index, similarity_index.current_index(spark, index).buckets).table("growth")
 
 
+def similarity_index_takedown(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each text of the domain with the most rows lives on, once that domain leaves an index of all documents."""
+    documents, index = tables.WEB_DOCUMENTS.load(spark, folder), scratch_path(spark, "index")
+    similarity_index.ingest(spark, index, documents)
+    largest = documents.groupBy("domain").count().dropna().orderBy(F.desc("count"), "domain").limit(1)
+    return similarity_index.withdraw(spark, index, documents.join(largest, "domain", "left_semi")).table("withdrawn")
+
+
 def archive_index_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the stored archives with its byte range, and whether the crawl index covers it."""
     paths = _paths(spark, folder, tables.STORED_OBJECTS)

@@ -269,6 +269,13 @@ def similarity_index_growth(folder):
     return rows
 
 
+def similarity_index_takedown(folder):
+    documents = table(folder, "web_documents")
+    domains = sorted(row["domain"] for row in documents if row["domain"] is not None)
+    largest = max(dict.fromkeys(domains), key=domains.count, default="")
+    return [row for row in closest_earlier_copies(documents, lambda row: row["domain"] == largest) if row["delivery"]]
+
+
 def long_document_dedup(folder):
     documents = [dict(doc_id=row["doc_id"], body=row["text"]) for row in table(folder, "documents")]
     return [row | dict(kept=row["is_representative"]) for row in Deduplication(documents).clusters()]

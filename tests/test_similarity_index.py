@@ -125,6 +125,43 @@ def test_compaction_changes_no_verdict_and_frees_the_merged_segments(spark, outp
     assert_same_rows(rows_of(found), model.closest_earlier_copies(everything, lambda row: row["crawled_at"].day))
 
 
+def test_a_takedown_leaves_the_index_that_never_held_the_documents(spark, tmp_path, output):
+    old, story, secret = words("old", 200), words("story", 200), words("secret", 200)
+    deliveries = [
+        [document("old", old)],
+        [document("a", story, 2), document("secret", secret, 2), document("blank", [], 2), document("again", old, 2)],
+        [document("b", story, 3), document("c", story, 3), document("near", story[:-1], 3)],
+    ]
+    for rows in deliveries:
+        similarity_index.ingest(spark, output, frame(spark, WEB_DOCUMENTS, rows), buckets=2)
+    before, gone = similarity_index.current_index(spark, output), ["a", "b", "secret", "blank", "again", "near"]
+    (tmp_path / "takedown.csv").write_text("\n".join(["doc_id", *gone, "a", "stranger"]))
+    assert main(["index-withdraw", f"{tmp_path}/takedown.csv", output]) == 0
+
+    release, after = current_release(spark, output), similarity_index.current_index(spark, output)
+    assert sorted(map(tuple, release.table("withdrawn").collect())) == [
+        ("a", "exact_copy", 1, "c", 1),
+        ("again", "exact_copy", 1, "old", 1),
+        ("b", "exact_copy", 1, "c", 1),
+        ("blank", "empty", 0, None, None),
+        ("near", "near_copy", 1, "c", 195 / 196),
+        ("secret", "novel", 0, None, None),
+    ]
+    assert rows_of(release.table("unknown_ids")) == [dict(doc_id="stranger")]
+    assert (after.segments[0], after.sizes) == (before.segments[0], (1, 1))
+    assert release.manifest["retired_segments"] == list(before.segments[1:])
+    sets = after.stored(SETS).scan(spark).selectExpr("delivery", "copies", "first_doc_id", "size(shingles)")
+    assert sorted(map(tuple, sets.collect())) == [(1, 1, "old", 196), (3, 1, "c", 196)]
+    assert after.stored(BANDS).scan(spark).count() == 16
+
+    rows = [row for rows in deliveries for row in rows if row["doc_id"] not in gone]
+    rows += [document("a", story, 4), document("leak", secret, 4), document("late", old[1:], 4)]
+    found = similarity_index.look_up(spark, output, frame(spark, WEB_DOCUMENTS, rows))
+    assert_same_rows(rows_of(found), model.closest_earlier_copies(rows, lambda row: row["crawled_at"].day))
+    assert similarity_index.withdraw(spark, output, f"{tmp_path}/takedown.csv").rows("unknown_ids") == 7
+    assert similarity_index.current_index(spark, output) == after
+
+
 def test_a_crowd_of_filled_templates_is_matched_exactly_from_few_comparisons(spark, output, monkeypatch):
     luck, template = random.Random(3), words("template", 120)
     texts = (template[luck.randrange(2) :] + words(f"own{n % 550}", luck.choice((1, 1, 1, 30))) for n in range(600))
