@@ -35,6 +35,11 @@ def normalize_texts(texts: pa.Array) -> pa.Array:
     return pc.binary_join(_tokens(texts, lambda tokens: tokens), " ")
 
 
+def count_tokens(texts: pa.Array) -> pa.Array:
+    """The number of tokens in each text."""
+    return _tokens(texts, lambda tokens: pa.nulls(len(tokens))).value_lengths().cast(pa.int64())
+
+
 def _token_hashes(tokens: pa.Array) -> pa.Array:
     return pa.array(np.fromiter(map(xxhash.xxh3_64_intdigest, tokens.to_numpy(False)), np.uint64))
 
@@ -122,6 +127,17 @@ def portable_fingerprints(
     )
 
 
+def _fast_signatures(hashes: np.ndarray, offsets: np.ndarray, slots: int, seed: int) -> np.ndarray:
+    multipliers = [np.uint64(xxhash.xxh3_64_intdigest(f"{seed}:{slot}") | 1) for slot in range(slots)]
+    return _minima(lambda slot: hashes * multipliers[slot], offsets, slots)
+
+
+def sign_sets(sets: pa.ListArray, slots: int, seed: int) -> pa.ListArray:
+    """The `signature` that `sketch_texts` gives with these `shingles`, unless its hashes are portable."""
+    hashes, offsets = sets.flatten().to_numpy().view(np.uint64), sets.offsets.to_numpy()
+    return _rows_as_lists(_fast_signatures(hashes, offsets - offsets[0], slots, seed).astype(np.uint32))
+
+
 def sketch_texts(
     texts: pa.Array, shingle_size: int, slots: int, band_rows: int, seed: int, portable: bool
 ) -> pa.StructArray:
@@ -131,8 +147,7 @@ def sketch_texts(
     if portable:
         signatures = _portable_signatures(texts, shingle_size, slots, seed)
     else:
-        multipliers = [np.uint64(xxhash.xxh3_64_intdigest(f"{seed}:{slot}") | 1) for slot in range(slots)]
-        signatures = _minima(lambda slot: hashes * multipliers[slot], offsets, slots)
+        signatures = _fast_signatures(hashes, offsets, slots, seed)
 
     bands = np.arange(slots // band_rows, dtype=np.uint64)
     for row in range(band_rows):

@@ -101,10 +101,14 @@ def crawl_documents(split: DataFrame) -> DataFrame:
     )
 
 
-def source_records(documents: DataFrame) -> DataFrame:
-    """The archive records behind the documents, each with its number of `text_block_rows`."""
+def source_records(documents: DataFrame, unique: bool = False) -> DataFrame:
+    """The archive records behind the documents, each with its number of `text_block_rows`.
+
+    Documents that are known to be `unique` are counted before the shuffle.
+    """
     crawled = documents.where("warc_record_id != ''")
-    return crawled.groupBy(*_CAPTURE_COLUMNS).agg(*exprs("count(DISTINCT doc_id) AS text_block_rows"))
+    blocks = "count(doc_id)" if unique else "count(DISTINCT doc_id)"
+    return crawled.groupBy(*_CAPTURE_COLUMNS).agg(*exprs(f"{blocks} AS text_block_rows"))
 
 
 def source_summary(documents: DataFrame) -> DataFrame:

@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame
 
 from proofmill.errors import DataQualityError
 from proofmill.functions.sql import exprs, pair_count
-from proofmill.operators.dedup.fingerprints import distinct_sets
-from proofmill.operators.distribution import lookup, paginate
+from proofmill.operators.distribution import TILE_ROWS, lookup, paginate
+from proofmill.operators.quality import stack
+from proofmill.operators.sieve import Sieve, sieve_for, sieve_of_repeats
 
 DEFAULT_PAIR_BUDGET = 1_000_000
 
 _BUCKET_NAME = "format_string('%03d:%016x', band_index, bucket)"
 
 
-def colliding_sets(sketches: DataFrame) -> DataFrame:
-    """One row per set and band in which it meets another set, with the bucket's `bucket_sets`."""
-    memberships = distinct_sets(sketches, "bands").selectExpr(
-        "row_id", "set_rows", "posexplode(bands) AS (band_index, bucket)"
-    )
-    return in_shared_buckets(memberships)
+def colliding_sets(sets: DataFrame) -> DataFrame:
+    """One row per distinct set and band in which it meets another set, with the bucket's `bucket_sets`."""
+    memberships = sets.selectExpr("row_id", "set_rows", "posexplode(bands) AS (band_index, bucket)")
+    return in_shared_buckets(sieve_of_repeats(memberships, "bucket").passed(memberships))
 
 
 def in_shared_buckets(memberships: DataFrame) -> DataFrame:
@@ -26,9 +25,33 @@ def in_shared_buckets(memberships: DataFrame) -> DataFrame:
     return lookup(memberships.drop("bucket_sets"), shared, "bucket", "inner")
 
 
-def band_memberships(sketches: DataFrame, *carry: str) -> DataFrame:
-    """One row per document with shingles and band, with its `bucket`."""
-    documents = sketches.where("set_key IS NOT NULL").select("doc_id", *carry, "bands").distinct()
+def without_repeated_buckets(memberships: DataFrame, size: str) -> DataFrame:
+    """Drop each small bucket whose members are exactly those of an earlier band's: all its pairs have met there.
+
+    Close copies agree in most bands, so their shingles would otherwise travel to as many buckets.
+    """
+    member = ", ".join(memberships.drop("band_index", "bucket").columns)
+    firsts = (
+        memberships.where(f"{size} <= {TILE_ROWS}")
+        .groupBy("band_index", "bucket")
+        .agg(*exprs(f"sort_array(collect_list(struct({member}))) AS members"))
+        .groupBy("members")
+        .agg(*exprs("min(band_index) AS band_index", "min_by(bucket, band_index) AS bucket"))
+        .selectExpr("band_index", "bucket", "inline(members)")
+    )
+    return stack(firsts, memberships.where(f"{size} > {TILE_ROWS}"))
+
+
+def reaching(sets: DataFrame, buckets: Sieve) -> DataFrame:
+    """At least those of the sets that have a band among some buckets. Nothing of a set is shuffled."""
+    memberships = buckets.passed(sets.selectExpr("set_key", "explode(bands) AS bucket"))
+    return sieve_for(sets, memberships.select("set_key")).passed(sets)
+
+
+def band_memberships(sketches: DataFrame, *carry: str, unique: bool = False) -> DataFrame:
+    """One row per document with shingles and band, with its `bucket`. `unique` says that no document is repeated."""
+    documents = sketches.where("set_key IS NOT NULL").select("doc_id", *carry, "bands")
+    documents = documents if unique else documents.distinct()
     return documents.selectExpr("doc_id", *carry, "posexplode(bands) AS (band_index, bucket)")
 
 
@@ -44,9 +67,12 @@ def collision_buckets(memberships: DataFrame, sizes: DataFrame, page_size: int |
     With a `page_size`, a larger bucket takes several rows, numbered by `page`, each listing at most
     that many members, in order. Counts always describe the whole bucket.
     """
-    members = lookup(memberships, sizes, ["band_index", "bucket"], "inner")
+    members = sieve_for(memberships, sizes.select("bucket")).passed(memberships)
+    last_page = f"(member_count - 1) div {page_size}" if page_size else "0L"
+    # Joining by page leaves the members where the grouping needs them, so they are shuffled once.
     pages = (
         paginate(members, "bucket", ["doc_id"], page_size, sizes.selectExpr("bucket", "member_count AS count"))
+        .join(sizes.selectExpr("*", f"explode(sequence(0L, {last_page})) AS page"), ["band_index", "bucket", "page"])
         .groupBy("band_index", "bucket", "member_count", "page")
         .agg(*exprs("collect_list(doc_id) AS doc_ids", "collect_set(domain) AS domains"))
         .selectExpr(

@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame
 
 from proofmill.functions.sql import exprs
+from proofmill.operators.dedup.fingerprints import with_token_counts
 from proofmill.operators.distribution import lookup
+from proofmill.operators.quality import stack
+from proofmill.operators.sieve import sieve_for
 
 KEEPING_ORDER = "struct(crawled_at IS NULL, -unix_date(crawled_at), -token_count AS brevity, doc_id)"
 
+_OWN_COMPONENT = "unhex(sha2(string(doc_id), 256))"
+_ALONE = ("concat('cluster-', doc_id) AS cluster_id", "1L AS cluster_size", "true AS is_representative")
+
 
 def label_members(members: DataFrame, components: DataFrame) -> DataFrame:
     """Add each document's `component`: that of its set, else the set, else one of its own."""
     labelled = lookup(members, components.toDF("set_key", "linked_to"), "set_key")
-    own = "unhex(sha2(string(doc_id), 256))"
-    return labelled.selectExpr(*members.columns, f"coalesce(linked_to, set_key, {own}) AS component")
+    return labelled.selectExpr(*members.columns, f"coalesce(linked_to, set_key, {_OWN_COMPONENT}) AS component")
 
 
 def summarize_clusters(labelled: DataFrame) -> DataFrame:
@@ -41,6 +46,32 @@ def assign_clusters(labelled: DataFrame, clusters: DataFrame) -> DataFrame:
     return assigned.selectExpr("*", "doc_id = representative_doc_id AS is_representative")
 
 
+def assign_alone(members: DataFrame) -> DataFrame:
+    """The rows of `assign_clusters` for documents that are known to have no duplicate."""
+    return members.selectExpr(
+        "*",
+        f"coalesce(set_key, {_OWN_COMPONENT}) AS component",
+        "doc_id AS root_doc_id",
+        "doc_id AS representative_doc_id",
+        "token_count AS representative_tokens",
+        *_ALONE,
+    )
+
+
+def with_membership(documents: DataFrame, assignments: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Each document once, with its `cluster_id`, `cluster_size`, `is_representative` and `token_count`.
+
+    Only duplicates and the ids that `repeats` lists are joined to the stored `assignments`. All other documents are
+    clusters of their own, and go from the scan to the result without a shuffle.
+    """
+    joined_ids = stack(assignments.where("cluster_size > 1").select("doc_id"), repeats.select("doc_id"))
+    sieve = sieve_for(documents, joined_ids)
+    membership = assignments.select("doc_id", "cluster_id", "cluster_size", "is_representative", "token_count")
+    once = sieve.passed(documents).repartition("doc_id").dropDuplicates(["doc_id"])
+    joined = once.join(sieve.passed(membership), "doc_id")
+    return stack(joined, with_token_counts(sieve.refused(documents)).selectExpr("*", *_ALONE))
+
+
 def kept_documents(clusters: DataFrame, documents: DataFrame) -> DataFrame:
     """The kept document of every cluster, with all its columns. `documents` has one row per id."""
     others = [column for column in documents.columns if column != "doc_id"]

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from proofmill.functions.sql import exprs
 from proofmill.operators.dedup import clusters, exhaustive
@@ -16,15 +17,22 @@ from proofmill.operators.dedup.twins import PairCensus, find_twins, leading_twin
 from proofmill.operators.distribution import lookup
 from proofmill.operators.graph import connected_components
 from proofmill.operators.quality import require_identified, stack, with_row_digest
+from proofmill.operators.sieve import Sieve, repeated_keys, sieve_for, sieve_of_repeats
 from proofmill.scratch import materialize, materialize_measured
 
+_BROADCAST_REPEATS = 1_000_000
+"""Up to so many repeated rows are skipped at every scan. With more, the sketches are stored again without them."""
+
 
 class Corpus:
     """Documents (doc_id, body) fingerprinted in one pass; rows that share an id must be copies.
 
     `carry` names further columns that later steps read: clustering needs `crawled_at`. Signatures
-    only explain scores and are as large as the rest, so they are stored only if `signatures` is set.
+    only explain scores, so they are compared only if `signatures` is set, and stored only if they are portable.
     With `check_ids`, the same pass hashes every whole row, and a null id or one on differing rows fails.
+
+    `sketches` and `members` hold each document once, and `repeats` names the rows left out. Most documents have no
+    copy and share no bucket, so every step sifts those out at the scan and shuffles only the others.
     """
 
     def __init__(
@@ -40,20 +48,54 @@ class Corpus:
             documents = with_row_digest(documents).withColumnRenamed("_digest", "row_digest")
             columns.append("row_digest")
         sketches = sketch_documents(documents.select(*columns), settings)
-        sketches = materialize(sketches if signatures else sketches.drop("signature"), "sketches")
+        sketches = sketches if signatures and settings.portable_hashes else sketches.drop("signature")
+        sketches = materialize(sketches, "sketches", compression="zstd")
+        suspects = sieve_of_repeats(sketches, "doc_id").passed(sketches)
         if check_ids:
-            require_identified(sketches.select("doc_id", "row_digest"), "doc_id")
-        self.settings, self.sketches = settings, sketches.drop("row_digest")
-        self.members = self.sketches.select("doc_id", *carry, "token_count", "set_key").distinct()
+            unnamed = sketches.where("doc_id IS NULL")
+            require_identified(stack(suspects, unnamed).select("doc_id", "row_digest"), "doc_id")
+
+        member = ["doc_id", *carry, "token_count", "set_key"]
+        firsts = suspects.groupBy(*member).agg(*exprs("min(row_id) AS row_id"))
+        repeats = suspects.select("row_id", "doc_id").join(firsts, "row_id", "left_anti")
+        self.repeats, repeated = materialize_measured(repeats, "repeats", "count(*)")
+        if repeated > _BROADCAST_REPEATS:
+            sketches = materialize(sketches.join(self.repeats, "row_id", "left_anti"), "sketches", compression="zstd")
+        elif repeated:
+            sketches = sketches.join(F.broadcast(self.repeats.select("row_id")), "row_id", "left_anti")
+        self.settings, self.sketches, self._signed = settings, sketches.drop("row_digest"), signatures
+        self.members = self.sketches.select(*member)
+
+    @cached_property
+    def _copied(self) -> DataFrame:
+        return repeated_keys(self.sketches, "set_key")
+
+    def _copied_or(self, *set_keys: DataFrame) -> Sieve:
+        """Passes the documents that have an exact copy or one of the given sets."""
+        return sieve_for(self.sketches, stack(self._copied, *set_keys))
 
     def _colliding_sets(self) -> DataFrame:
-        return colliding_sets(self.sketches)
+        copied, sketches = self._copied_or(), self.sketches.where("set_key IS NOT NULL")
+        single = copied.refused(sketches).selectExpr("set_key", "bands", "row_id", "1L AS set_rows")
+        return colliding_sets(stack(distinct_sets(copied.passed(sketches), "bands"), single))
 
     @cached_property
     def _collisions(self) -> tuple[DataFrame, float]:
         """The colliding sets, and how many partners they meet in a bucket on average."""
         return materialize_measured(self._colliding_sets(), "collisions", "avg(bucket_sets)")
 
+    @cached_property
+    def _colliding_sketches(self) -> DataFrame:
+        return sieve_for(self.sketches, self._collisions[0].select("row_id")).passed(self.sketches)
+
+    @cached_property
+    def paired_members(self) -> DataFrame:
+        """At least those `members` that have an exact copy or share a bucket."""
+        return self._copied_or(self._colliding_sketches.select("set_key")).passed(self.members)
+
+    def _scored(self, collisions: DataFrame, **options: bool) -> DataFrame:
+        return score_set_pairs(collisions, self._colliding_sketches, self.settings, **options)
+
     @property
     def _is_crowded(self) -> bool:
         return self._collisions[1] > self.settings.max_partners
@@ -61,7 +103,7 @@ class Corpus:
     @cached_property
     def candidates(self) -> DataFrame:
         """Every pair of distinct sets that agrees in a band, scored."""
-        return materialize(score_set_pairs(self._collisions[0], self.sketches, self.settings), "candidates")
+        return materialize(self._scored(self._collisions[0], signed=self._signed), "candidates")
 
     @property
     def duplicates(self) -> DataFrame:
@@ -73,15 +115,13 @@ class Corpus:
 
         Unless the `candidates` are needed anyway, they are summed inside the tasks that score them and never stored.
         """
-        copies = self.members.groupBy("set_key").agg(*exprs("count(*) AS set_rows"))
         if candidates_needed:
+            copies = self.paired_members.groupBy("set_key").agg(*exprs("count(*) AS set_rows"))
             weighed = self.duplicates
             for side in ("left", "right"):
                 weighed = lookup(weighed, copies.toDF(f"{side}_set", f"{side}_rows"), f"{side}_set", "inner")
             return link_totals(weighed.selectExpr("*", "left_rows * right_rows AS pairs"))
-        collisions = self._collisions[0].drop("set_rows").join(self.sketches.select("row_id", "set_key"), "row_id")
-        collisions = lookup(collisions, copies, "set_key", "inner").drop("set_key")
-        scored = score_set_pairs(collisions, self.sketches, self.settings, weighed=True)
+        scored = self._scored(self._collisions[0], weighed=True, signed=self._signed)
         return link_totals(scored.where(f"shingle_jaccard >= {self.settings.threshold}D"))
 
     def banded_links(self, candidates_needed: bool = False) -> DataFrame:
@@ -94,12 +134,11 @@ class Corpus:
         collisions, _ = self._collisions
         limit = self.settings.max_partners
         direct = collisions.where(f"bucket_sets <= {limit}") if self._is_crowded else collisions
-        scored = score_set_pairs(direct, self.sketches.drop("signature"), self.settings)
-        links = scored.where(f"shingle_jaccard >= {self.settings.threshold}D")
+        links = self._scored(direct).where(f"shingle_jaccard >= {self.settings.threshold}D")
         if not self._is_crowded:
             return links
         crowded = collisions.where(f"bucket_sets > {limit}")
-        return stack(links, exhaustive.bucket_links(crowded, self.sketches, self.settings))
+        return stack(links, exhaustive.bucket_links(crowded, self._colliding_sketches, self.settings))
 
     def exhaustive_links(self) -> DataFrame:
         """Links that connect all sets that reach the threshold, whether or not they share a band."""
@@ -108,21 +147,22 @@ class Corpus:
     def candidate_census(self) -> PairCensus:
         """All candidates, for counting only. Where buckets are crowded, twins are scored just once."""
         if not self._is_crowded:
-            return PairCensus(self.candidates, self.members)
+            return PairCensus(self.candidates, self.paired_members, self.members)
         collisions, _ = self._collisions
         sets = collisions.groupBy("row_id").agg(*exprs("sort_array(collect_list(bucket)) AS scopes"))
-        twins = find_twins(sets, self.sketches)
+        twins = find_twins(sets, self._colliding_sketches)
         remaining = in_shared_buckets(collisions.join(leading_twins(twins), "row_id", "left_semi"))
-        return twin_census(score_set_pairs(remaining, self.sketches, self.settings), twins, self.members)
+        return twin_census(self._scored(remaining, signed=self._signed), twins, self.paired_members, self.members)
 
     def exhaustive_census(self) -> PairCensus:
         """All pairs that reach the threshold, whether or not they share a band, for counting only."""
         threshold = self.settings.threshold
         if not self._is_crowded:
-            return PairCensus(exhaustive.similar_set_pairs(self._all_sets(), self.sketches, threshold), self.members)
+            set_pairs = exhaustive.similar_set_pairs(self._all_sets(), self.sketches, threshold)
+            return PairCensus(set_pairs, self.members, self.members)
         twins = find_twins(self._all_sets(), self.sketches)
         leader_pairs = exhaustive.similar_set_pairs(leading_twins(twins), self.sketches, threshold)
-        return twin_census(leader_pairs, twins, self.members).at_least(threshold)
+        return twin_census(leader_pairs, twins, self.members, self.members).at_least(threshold)
 
     def _all_sets(self) -> DataFrame:
         return distinct_sets(self.sketches).selectExpr("row_id", "array(0) AS scopes")

@@ -71,6 +71,23 @@ def sketch_documents(documents: DataFrame, settings: DedupSettings) -> DataFrame
     return sketched.selectExpr(*kept, "sketch.*", "monotonically_increasing_id() AS row_id")
 
 
+def with_signatures(sketches: DataFrame, settings: DedupSettings) -> DataFrame:
+    """Restore a `signature` that was dropped. It follows from the `shingles`, unless the hashes are portable."""
+    if "signature" in sketches.columns:
+        return sketches
+    if settings.portable_hashes:
+        raise ValueError("portable signatures need the text, so they have to be kept")
+    signature = kernel_column(
+        shingles.sign_sets, "array<int>", "shingles", deferrable=True, slots=settings.slots, seed=settings.seed
+    )
+    return sketches.withColumn("signature", signature)
+
+
+def with_token_counts(documents: DataFrame) -> DataFrame:
+    """Add the `token_count` of each `body`."""
+    return documents.withColumn("token_count", kernel_column(shingles.count_tokens, "bigint", "body"))
+
+
 def distinct_sets(sketches: DataFrame, *same_in_set: str) -> DataFrame:
     """One row per non-empty set, with the `row_id` of one copy and the number of `set_rows`."""
     return (

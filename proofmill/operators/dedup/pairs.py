@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 
 from proofmill.functions.sql import evaluate_once, exprs, first_match, struct_of
+from proofmill.operators.dedup.banding import without_repeated_buckets
+from proofmill.operators.dedup.fingerprints import with_signatures
 from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.operators.distribution import every_tile, lookup, shuffle_partitions, tile_of, tiled_self_join
 from proofmill.operators.quality import stack
@@ -26,19 +28,22 @@ def _equal_positions(column: str) -> str:
 
 
 def score_set_pairs(
-    collisions: DataFrame, sketches: DataFrame, settings: DedupSettings, weighed: bool = False
+    collisions: DataFrame, sketches: DataFrame, settings: DedupSettings, weighed: bool = False, signed: bool = False
 ) -> DataFrame:
     """One row per pair of distinct sets that share a bucket; the set with fewer copies is left.
 
     Sets travel to their buckets and are scored there, so pairs are never shuffled. A pair that
     shares several bands is kept only in the first. If `weighed`, `pairs` is the product of both `set_rows`.
+    Unless `signed`, the `signature_overlap` is null.
     """
-    signed = "signature" in sketches.columns
-    contents = sketches.select("row_id", "set_key", "shingles", "bands", *(["signature"] if signed else []))
-    members = collisions.join(contents, "row_id")
+    stored_signature = ["signature"] if signed and "signature" in sketches.columns else []
+    contents = sketches.select("row_id", "set_key", "shingles", "bands", *stored_signature)
+    members = without_repeated_buckets(collisions, "bucket_sets").join(contents, "row_id")
+    members = with_signatures(members, settings) if signed else members
     same_slots = _equal_positions("signature") if signed else "NULL"
+    # Both sides must read the same columns, whatever the caller keeps, or Spark shuffles each by itself.
     candidates = tiled_self_join(members, ["band_index", "bucket"], "row_id", "bucket_sets").where(
-        f"{first_shared_band(settings)} = band_index AND (l.set_rows, l.row_id) < (r.set_rows, r.row_id)"
+        f"{first_shared_band(settings)} = band_index AND (l.set_rows, l.set_key) < (r.set_rows, r.set_key)"
     )
     return (
         with_jaccard(candidates, "l.shingles", "r.shingles")

@@ -84,7 +84,7 @@ def domain_summary(candidates: PairCensus, settings: DedupSettings) -> DataFrame
     """Per domain, the pairs inside it that were possible, considered and accepted."""
     pairs = count_agreeing_pairs(candidates, {"same_domain": "domain"})
     return (
-        stack(pairs.withColumnRenamed("value", "domain"), candidates.members.select("domain", "doc_id"))
+        stack(pairs.withColumnRenamed("value", "domain"), candidates.documents.select("domain", "doc_id"))
         .groupBy("domain")
         .agg(
             *exprs(
@@ -105,7 +105,7 @@ def candidate_summary(candidates: PairCensus, budget_report: DataFrame, settings
     accepted = {
         name: _pairs_where(f"facet = '{name}' AND shingle_jaccard >= {settings.threshold}D") for name in facets
     }
-    totals = stack(count_agreeing_pairs(candidates, facets), candidates.members.select("doc_id"), budget_report).agg(
+    totals = stack(count_agreeing_pairs(candidates, facets), candidates.documents.select("doc_id"), budget_report).agg(
         *exprs(
             "count(doc_id) AS document_rows",
             f"{_POSSIBLE_PAIRS} AS possible_pair_rows",

@@ -21,14 +21,16 @@ class PairCensus(NamedTuple):
     """Scored set pairs and the documents behind them, from which document pairs can be counted.
 
     If the members have a `twin_key`, the pairs name that instead of their `set_key`, and a key that
-    is paired with itself stands for the pairs among its twins.
+    is paired with itself stands for the pairs among its twins. `members` may leave out those of
+    all `documents` that are in no pair.
     """
 
     set_pairs: DataFrame
     members: DataFrame
+    documents: DataFrame
 
     def at_least(self, threshold: float) -> "PairCensus":
-        return PairCensus(self.set_pairs.where(f"shingle_jaccard >= {threshold}D"), self.members)
+        return self._replace(set_pairs=self.set_pairs.where(f"shingle_jaccard >= {threshold}D"))
 
 
 def find_twins(sets: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -52,10 +54,10 @@ def leading_twins(twins: DataFrame) -> DataFrame:
     return twins.where("set_key = twin_key").select("row_id", "scopes")
 
 
-def twin_census(leader_pairs: DataFrame, twins: DataFrame, members: DataFrame) -> PairCensus:
+def twin_census(leader_pairs: DataFrame, twins: DataFrame, members: DataFrame, documents: DataFrame) -> PairCensus:
     """The census of all pairs, given only those between leading twins."""
     among_twins = twins.where("set_key != twin_key").selectExpr(
         "twin_key AS left_set", "twin_key AS right_set", "shingle_jaccard"
     )
     keyed = lookup(members, twins.select("set_key", "twin_key"), "set_key")
-    return PairCensus(stack(leader_pairs, among_twins.distinct()), keyed)
+    return PairCensus(stack(leader_pairs, among_twins.distinct()), keyed, documents)

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proofmill.functions.sql import exprs
-from proofmill.operators.distribution import lookup
+from proofmill.operators.distribution import lookup, scanned_bytes
 from proofmill.operators.quality import stack
-from proofmill.scratch import materialize_measured
+from proofmill.scratch import materialize, materialize_measured
 
 BROADCAST_KEY_BYTES = 64 << 20
 
 FILTER_BYTES = 64 << 20
 """The largest filter. One stranger in a hundred passes it at 50 million keys, and gradually more beyond."""
 
+SIFTED_BYTES = 16 << 20
+"""A smaller table is shuffled sooner than a filter for it is built."""
+
 _BITS_PER_KEY = 16
 _WORDS = range(8)
 _BLOCK_BYTES = 8 * len(_WORDS)
@@ -55,6 +58,34 @@ class BloomFilter:
         return rows.join(F.broadcast(self._blocks), F.expr(self._hit), "left_anti")
 
 
+class _NoFilter:
+    """Lets every row pass."""
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def refused(self, rows: DataFrame) -> DataFrame:
+        return rows.limit(0)
+
+
+Sieve = BloomFilter | _NoFilter
+
+
+def sieve_for(rows: DataFrame, keys: DataFrame) -> Sieve:
+    """A filter that spares most `rows` without one of the `keys` a shuffle. What passes still needs the exact step."""
+    return BloomFilter(keys) if scanned_bytes(rows) >= SIFTED_BYTES else _NoFilter()
+
+
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """A stored list of the values of a column, null included, that stand on several rows."""
+    return materialize(rows.groupBy(key).count().where("count > 1").select(key), "repeated-keys")
+
+
+def sieve_of_repeats(rows: DataFrame, key: str) -> Sieve:
+    """The `sieve_for` the `repeated_keys`. Only the keys are shuffled to find them."""
+    return BloomFilter(repeated_keys(rows, key)) if scanned_bytes(rows) >= SIFTED_BYTES else _NoFilter()
+
+
 def _weighed(table: DataFrame) -> tuple[DataFrame, float]:
     sizes = (f"coalesce(octet_length(string({name})), 0)" for name in table.columns)
     return materialize_measured(table, "keys", f"sum(64L + {' + '.join(sizes)})")

@@ -11,6 +11,7 @@ from proofmill.functions.sql import MAX_BIGINT, exprs
 from proofmill.operators.crawl.blocks import source_records, source_summary
 from proofmill.operators.dedup import banding, clusters, reports
 from proofmill.operators.dedup.corpus import Corpus
+from proofmill.operators.dedup.fingerprints import with_signatures
 from proofmill.operators.dedup.index import FINGERPRINT_COLUMNS, SimilarityIndex
 from proofmill.operators.dedup.pairs import document_pairs, named_set_pairs
 from proofmill.operators.dedup.settings import DedupSettings
@@ -98,7 +99,7 @@ def _redistribution(metadata: Mapping[str, Any]) -> str:
 def _gate_pairing(sketches: DataFrame, options: DedupOptions) -> tuple[DataFrame, DataFrame, dict]:
     """Size the buckets and stop if pairing them is over budget. Returns sizes, budget report and counts."""
     band_rows = Observation()
-    every_bucket = banding.bucket_sizes(banding.band_memberships(sketches), at_least=1)
+    every_bucket = banding.bucket_sizes(banding.band_memberships(sketches, unique=True), at_least=1)
     counted = every_bucket.observe(band_rows, *exprs("coalesce(sum(member_count), 0) AS band_membership_rows"))
     sizes, buckets = materialize_measured(counted.where("member_count > 1"), "bucket-sizes", "count(*)")
     budget = banding.pair_budget(sizes, options.max_pair_slots)
@@ -121,17 +122,24 @@ def write_deduplicated(
 
 
 def _representatives(members: DataFrame) -> DataFrame:
-    cluster = ("representative_doc_id", "representative_tokens", "cluster_id", "cluster_size")
-    return members.where("is_representative").select(*cluster)
+    return members.where("is_representative")
+
+
+def _stored_members(assignments: DataFrame) -> DataFrame:
+    unused = ("component", "root_doc_id", "representative_tokens", "crawled_at")
+    return materialize(assignments.drop(*unused), "members", compression="zstd")
 
 
 def _write_clusters(
     release: Release, documents: DataFrame, corpus: Corpus, options: DedupOptions, expected: Mapping[str, Any]
 ) -> dict:
-    members = materialize(corpus.assignments(corpus.banded_links()), "members")
+    members = _stored_members(corpus.assignments(corpus.banded_links()).select(*MEMBERSHIP, "token_count"))
     counts = reports.dedup_metrics(_representatives(members), options.settings).first().asDict()
     require_expected(counts, expected, "the result")
-    kept = clusters.kept_documents(_representatives(members), documents.dropDuplicates(["doc_id"]))
+    details = documents.drop("doc_id").columns
+    kept = _representatives(clusters.with_membership(documents, members, corpus.repeats)).selectExpr(
+        "doc_id AS representative_doc_id", "cluster_id", "cluster_size", *details, "token_count"
+    )
     membership = {"clusters": members.select(*MEMBERSHIP)}
     empty_index = SimilarityIndex(options.settings, shuffle_partitions(documents))
     index, _ = run_together(
@@ -150,7 +158,8 @@ def _write_with_audit(
     sizes, budget, counts = _gate_pairing(corpus.sketches, options)
 
     census, assignments = corpus.candidate_census(), corpus.assignments(corpus.banded_links(candidates_needed=True))
-    members, nonempty = materialize_measured(assignments, "members", "count_if(token_count > 0)")
+    members = _stored_members(assignments)
+    nonempty = members.where("token_count > 0").count()
     summaries = {
         "duplicate_summary": reports.duplicate_summary(census.at_least(settings.threshold)),
         "candidate_summary": reports.candidate_summary(census, budget, settings),
@@ -165,22 +174,20 @@ def _write_with_audit(
     require_expected(counts, {"band_membership_rows": nonempty * settings.bands}, "the banding")
     require_expected(counts, expected, "the result")
 
-    fingerprints = corpus.sketches.select(*FINGERPRINT_COLUMNS, "signature")
-    if corpus.sketches.count() > counts["document_rows"]:
-        documents, fingerprints = documents.dropDuplicates(["doc_id"]), fingerprints.distinct()
-    memberships = banding.band_memberships(corpus.sketches, "domain")
-    inspection, buckets = run_together(
+    memberships = banding.band_memberships(corpus.sketches, "domain", unique=True)
+    inspection, buckets, blocks = run_together(
         spark,
         lambda: reports.cluster_inspection(members, corpus.link_totals(candidates_needed=True), options.page_size),
         lambda: banding.collision_buckets(memberships, sizes, options.page_size),
+        lambda: clusters.with_membership(documents, members, corpus.repeats),
     )
     release.write(
         parquet={
-            "scored_pairs": document_pairs(corpus.candidates, members, settings),
-            "set_pairs": named_set_pairs(corpus.candidates, members, settings),
+            "scored_pairs": document_pairs(corpus.candidates, corpus.paired_members, settings),
+            "set_pairs": named_set_pairs(corpus.candidates, corpus.paired_members, settings),
             "clusters": members.select(*MEMBERSHIP),
-            "source_blocks": documents.join(members.select(*MEMBERSHIP, "token_count"), "doc_id"),
-            "fingerprints": fingerprints,
+            "source_blocks": blocks,
+            "fingerprints": with_signatures(corpus.sketches, settings).select(*FINGERPRINT_COLUMNS, "signature"),
         },
         csv={
             "cluster_inspection": inspection,
@@ -199,13 +206,13 @@ def _write_with_audit(
 
 
 def _write_excerpts(release: Release) -> None:
-    """These tables are read from those just written, so that the text is shuffled only once."""
+    """These tables are read from those just written, so that no text is shuffled a second time."""
     blocks = release.table("source_blocks")
     kept = blocks.where("is_representative").drop("is_representative")
     release.write(
         parquet={"deduped_documents": kept.withColumnRenamed("doc_id", "representative_doc_id")},
         csv={
             "duplicate_pairs": release.table("scored_pairs").where("is_duplicate"),
-            "source_records": source_records(blocks),
+            "source_records": source_records(blocks, unique=True),
         },
     )

@@ -70,14 +70,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         own_folder.filesystem.delete(own_folder.hadoop_path, True)
 
 
-def _store(rows: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:
-    rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).parquet(path)
+def _store(rows: DataFrame, path: str, rows_per_file: int = 0, compression: str | None = None) -> DataFrame:
+    rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
+def materialize(rows: DataFrame, label: str, rows_per_file: int = 0, compression: str | None = None) -> DataFrame:
     """Compute `rows` now, once, and return a scan of the result. Files are cut only if a size is given."""
-    return _store(rows, scratch_path(rows.sparkSession, label), rows_per_file)
+    return _store(rows, scratch_path(rows.sparkSession, label), rows_per_file, compression)
 
 
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:

@@ -100,7 +100,7 @@ def read_labels(spark: SparkSession, source: Source) -> DataFrame:
 def write_table(rows: DataFrame, path: str) -> None:
     """Write a new folder of part files in the format of the path's suffix. CSV holds nested values as JSON."""
     if format_of(path) == "parquet":
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression="zstd")
     elif format_of(path) == "jsonl":
         rows.write.options(ignoreNullFields=False, **_TIMESTAMPS).json(path)
     else:
