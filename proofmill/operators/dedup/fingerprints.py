@@ -1,5 +1,7 @@
 """From document bodies to shingles and signatures."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from proofmill.functions.arrow import kernel_column
@@ -10,6 +12,9 @@ from proofmill.operators.distribution import lookup, spread
 
 _SKETCH = "token_count bigint, set_key binary, shingles array<bigint>, bands array<bigint>, signature array<int>"
 
+# Tokens, hashes and their indices take some tens of times the memory of the text.
+_text_column = partial(kernel_column, argument="body", slice_bytes=4 << 20)
+
 
 def _distinct_bodies(documents: DataFrame) -> DataFrame:
     return spread(documents.select("doc_id", "body"), "doc_id").distinct()
@@ -26,7 +31,7 @@ def text_shingles(documents: DataFrame, shingle_size: int = 5) -> DataFrame:
         ELSE sort_array(array_distinct(regexp_extract_all(normalized_text, {run_ahead}, 1))) END"""
     return (
         _distinct_bodies(documents)
-        .select("doc_id", kernel_column(shingles.normalize_texts, "string", "body").alias("normalized_text"))
+        .select("doc_id", _text_column(shingles.normalize_texts, "string").alias("normalized_text"))
         .selectExpr("*", f"if(normalized_text = '', {NO_STRINGS}, split(normalized_text, ' ')) AS tokens")
         .selectExpr("*", f"{shingle_set} AS shingle_set")
         .selectExpr(
@@ -47,8 +52,8 @@ def portable_fingerprints(documents: DataFrame, settings: DedupSettings = DedupS
     number with the same bits. A document without shingles has zeros and no band keys. Each distinct
     body is hashed once.
     """
-    fingerprint = kernel_column(
-        shingles.portable_fingerprints, "signature array<bigint>, lsh_bands array<string>", "body", **settings.hashing
+    fingerprint = _text_column(
+        shingles.portable_fingerprints, "signature array<bigint>, lsh_bands array<string>", **settings.hashing
     )
     keyed = documents.fillna("", ["body"]).selectExpr("doc_id", "body", "unhex(sha2(body, 256)) AS digest")
     bodies = spread(keyed.select("digest", "body"), "digest").distinct()
@@ -64,9 +69,7 @@ def sketch_documents(documents: DataFrame, settings: DedupSettings) -> DataFrame
     `row_id`. Materialize the result before relying on `row_id`.
     """
     kept = [column for column in documents.columns if column != "body"]
-    sketch = kernel_column(
-        shingles.sketch_texts, _SKETCH, "body", portable=settings.portable_hashes, **settings.hashing
-    )
+    sketch = _text_column(shingles.sketch_texts, _SKETCH, portable=settings.portable_hashes, **settings.hashing)
     sketched = spread(documents, "doc_id").withColumn("sketch", sketch)
     return sketched.selectExpr(*kept, "sketch.*", "monotonically_increasing_id() AS row_id")
 
@@ -85,7 +88,7 @@ def with_signatures(sketches: DataFrame, settings: DedupSettings) -> DataFrame:
 
 def with_token_counts(documents: DataFrame) -> DataFrame:
     """Add the `token_count` of each `body`."""
-    return documents.withColumn("token_count", kernel_column(shingles.count_tokens, "bigint", "body"))
+    return documents.withColumn("token_count", _text_column(shingles.count_tokens, "bigint"))
 
 
 def distinct_sets(sketches: DataFrame, *same_in_set: str) -> DataFrame:
