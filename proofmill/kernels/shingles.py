@@ -72,6 +72,12 @@ def _shingle_hashes(tokens: pa.ListArray, shingle_size: int) -> tuple[np.ndarray
     return hashes[is_new], np.concatenate(([0], np.cumsum(is_new)))[offsets]
 
 
+def least_shingles(texts: pa.Array, shingle_size: int) -> pa.Array:
+    """Each text's smallest shingle hash, or 0. Two texts have the same as often as their similarity says."""
+    hashes, offsets = _shingle_hashes(_tokens(texts, _token_hashes), shingle_size)
+    return pa.array(_minima(lambda slot: hashes, offsets, 1).ravel().view(np.int64))
+
+
 def _minima(hashes_of_slot: Callable[[int], np.ndarray], offsets: np.ndarray, slots: int) -> np.ndarray:
     """Per text and slot, the smallest hash; zeros for a text without shingles."""
     filled = np.flatnonzero(np.diff(offsets))

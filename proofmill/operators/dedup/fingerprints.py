@@ -8,7 +8,7 @@ from proofmill.functions.arrow import kernel_column
 from proofmill.functions.sql import NO_STRINGS, exprs, quoted
 from proofmill.kernels import shingles
 from proofmill.operators.dedup.settings import DedupSettings
-from proofmill.operators.distribution import lookup, spread
+from proofmill.operators.distribution import costly_tasks, lookup, spread
 
 _SKETCH = "token_count bigint, set_key binary, shingles array<bigint>, bands array<bigint>, signature array<int>"
 
@@ -50,13 +50,19 @@ def portable_fingerprints(documents: DataFrame, settings: DedupSettings = DedupS
 
     Slot i is the smallest little-endian digest of '{seed + i}:{shingle}', stored as the signed
     number with the same bits. A document without shingles has zeros and no band keys. Each distinct
-    body is hashed once.
+    body is hashed once, and near copies are sorted next to each other, so that their common shingles mostly are too.
     """
     fingerprint = _text_column(
         shingles.portable_fingerprints, "signature array<bigint>, lsh_bands array<string>", **settings.hashing
     )
     keyed = documents.fillna("", ["body"]).selectExpr("doc_id", "body", "unhex(sha2(body, 256)) AS digest")
-    bodies = spread(keyed.select("digest", "body"), "digest").distinct()
+    family = _text_column(shingles.least_shingles, "bigint", deferrable=True, shingle_size=settings.shingle_size)
+    bodies = (
+        keyed.select(family.alias("family"), "digest", "body")
+        .distinct()
+        .repartitionByRange(costly_tasks(documents), "family", "digest")
+        .sortWithinPartitions("family")
+    )
     hashed = bodies.withColumn("fingerprint", fingerprint).select("digest", "fingerprint.*")
     return lookup(keyed.select("doc_id", "digest").distinct(), hashed.hint("merge"), "digest", "inner").drop("digest")
 

@@ -1,26 +1,37 @@
 """Joins, pairing and numbering that stay spread over tasks when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from proofmill.functions.sql import exprs
+from proofmill.functions.sql import MAX_BIGINT, exprs
 from proofmill.scratch import materialize, materialize_measured
 
 TILE_ROWS = 256
 """The number of rows from each side that meet in one cell of a tiled join, on average."""
 
 _SPLIT_BYTES = 128 * 1024 * 1024
+_COSTLY_TASK_BYTES = 4 * 1024 * 1024
+_MOST_WAVES = 32
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scanned_bytes(rows: DataFrame) -> int:
-    """The size of the files behind a table, as the planner knows it."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(position).stats().sizeInBytes()) for position in range(scans.size()))
+def scanned_bytes(rows: DataFrame, column: str | None = None) -> int:
+    """The size of the files behind a table, or of those that have a `column`, as the planner knows it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(position) for position in range(leaves.size()))
+    return sum(int(scan.stats().sizeInBytes()) for scan in scans if not column or column in scan.schema().fieldNames())
+
+
+def costly_tasks(rows: DataFrame) -> int:
+    """How many tasks share work that costs far more than its bytes suggest: short ones, in whole waves."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, scanned_bytes(rows)
+    tasks = size / _COSTLY_TASK_BYTES if size < MAX_BIGINT else shuffle_partitions(rows)
+    return cores * min(max(math.ceil(tasks / cores), 1), _MOST_WAVES)
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:

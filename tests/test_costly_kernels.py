@@ -38,6 +38,17 @@ def most_photos_in_a_task(measured):
     return max(tasks)
 
 
+def test_near_copies_are_fingerprinted_together_so_that_their_shingles_are_hashed_once(spark, monkeypatch):
+    def count_families(texts, **settings):
+        families = len({text.split()[0] for text in texts.to_pylist()})
+        return pa.array([dict(signature=[families], lsh_bands=[""])] * len(texts))
+
+    monkeypatch.setattr(shingles, "portable_fingerprints", count_families)
+    rows = [dict(doc_id=f"d{n}", body=" ".join([*words(f"family{n % 20}", 200), f"own{n}"])) for n in range(400)]
+    found = fingerprints.portable_fingerprints(frame(spark, WEB_DOCUMENTS, rows)).collect()
+    assert len(found) == 400 and max(row.signature[0] for row in found) <= 10
+
+
 def test_long_texts_are_sketched_whole_and_a_few_megabytes_at_a_time(spark, monkeypatch):
     def report_size(texts, sketch=shingles.sketch_texts, **settings):
         own = sketch(texts, **settings)
