@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 
 from proofmill.functions.sql import exprs, first_match
+from proofmill.operators.dedup.banding import colliding_sets, reaching
 from proofmill.operators.dedup.clusters import KEEPING_ORDER, label_members
 from proofmill.operators.dedup.corpus import Corpus
 from proofmill.operators.dedup.index import Delivery
 from proofmill.operators.distribution import lookup
 from proofmill.operators.graph import connected_components
 from proofmill.operators.quality import stack
-from proofmill.operators.sieve import join_at_scan
+from proofmill.operators.sieve import join_at_scan, sieve_of_repeats
 from proofmill.scratch import materialize
 
 _CHANGE = first_match(
@@ -27,13 +28,16 @@ class _Frontier(Corpus):
     """The sets that an index lacks and the stored ones around them. Only the former's buckets can give a new link."""
 
     def __init__(self, delivery: Delivery):
-        sets = stack(delivery.stored_sets, delivery.unseen_sets.selectExpr("*", "true AS unseen"))
+        buckets = stack(delivery.stored_sets, delivery.sets).selectExpr("explode(bands) AS bucket")
+        colliding = reaching(delivery.sets, sieve_of_repeats(buckets, "bucket"))
+        unseen = colliding.join(delivery.holdings, "set_key", "left_anti")
+        sets = stack(delivery.stored_sets, unseen.selectExpr("*", "true AS unseen"))
         self.settings = delivery.index.settings
         self.sketches = materialize(sets.selectExpr("*", "monotonically_increasing_id() AS row_id"), "sketches")
 
     def _colliding_sets(self) -> DataFrame:
         reached = self.sketches.where("unseen").selectExpr("explode(bands) AS bucket").distinct()
-        return lookup(super()._colliding_sets(), reached, "bucket", "left_semi")
+        return lookup(colliding_sets(self.sketches.selectExpr("*", "1L AS set_rows")), reached, "bucket", "left_semi")
 
 
 def bucket_sizes(delivery: Delivery) -> DataFrame:

@@ -154,8 +154,8 @@ class SimilarityIndex:
         return marks.groupBy("delivery").agg(*exprs(*(f"count({name}) AS {name}" for name in kinds)))
 
     def founded(self, fingerprints: DataFrame, folder: SharedPath) -> "SimilarityIndex":
-        """Give an empty index its first segment, from rows with the FINGERPRINT_COLUMNS."""
-        return self.extended(fingerprints.select(*_DOCUMENT).distinct(), _distinct_sets(fingerprints), folder)
+        """Give an empty index its first segment, from one row per document with the FINGERPRINT_COLUMNS."""
+        return self.extended(fingerprints, _distinct_sets(fingerprints), folder)
 
 
 @dataclass

@@ -79,3 +79,7 @@ def test_a_release_shuffles_no_text_without_a_duplicate_and_loses_none(spark, tm
 
     described = clusters.with_membership(spark.read.parquet(path), blocks, corpus.repeats)
     assert len(described.collect()) == 204 and shuffled_rows(described, "body") < FEW
+
+
+def test_an_update_stores_only_the_colliding_sets_again(spark, index):
+    assert 2 <= growth._Frontier(Delivery(index, of_day(spark, 2))).sketches.count() < FEW
