@@ -44,6 +44,18 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(cores, *by) if is_narrow else rows
 
 
+def spread_costly(rows: DataFrame, column: str, *by: str) -> DataFrame:
+    """Deal out rows whose `column` takes far longer to process than to read.
+
+    Spark splits a scan by compressed bytes, so the costly rows may lie in a few splits however many files there are.
+    A scan that gives each core many splits evens out by itself and is not shuffled; nor is a column that tasks read.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 0 < scanned_bytes(rows, column) < cores * _MOST_WAVES * _SPLIT_BYTES:
+        return rows.repartition(costly_tasks(rows), *by)
+    return spread(rows, *by)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, where one key (or null) may dominate, to a `table` with few rows per key.
 

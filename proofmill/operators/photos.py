@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from proofmill.functions.arrow import kernel_column
 from proofmill.functions.sql import all_matches, evaluate_once, exprs, let, struct_of
 from proofmill.kernels.pixels import SUMS, Decoder, decode_grey, sum_pixels
-from proofmill.operators.distribution import spread
+from proofmill.operators.distribution import spread_costly
 
 # What each issue takes off a photo's quality score, as exact decimals.
 QUALITY_PENALTIES = {
@@ -94,7 +94,8 @@ def _measured(images: DataFrame, decoder: Decoder, *names: str, upright: bool) -
     sums = kernel_column(sum_pixels, SUMS, "content", wanted=wanted, decoder=decoder, upright=upright)
     fields = {name: f"sums.{name}" for name in ("decode_error", "width", "height")}
     image = struct_of(**fields, **{name: _MEASURES[name][1] for name in names})
-    return evaluate_once(spread(images, "object_key").withColumn("sums", sums), image=image).drop("content", "sums")
+    dealt = spread_costly(images, "content", "object_key")
+    return evaluate_once(dealt.withColumn("sums", sums), image=image).drop("content", "sums")
 
 
 def photo_hashes(images: DataFrame, decoder: Decoder = decode_grey) -> DataFrame:

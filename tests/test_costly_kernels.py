@@ -59,3 +59,7 @@ def test_long_texts_are_sketched_whole_and_a_few_megabytes_at_a_time(spark, monk
     texts = spark.range(0, 12, 1, 1).selectExpr("0 AS doc_id", "repeat(concat(repeat('w', 99), ' '), 10000) AS body")
     found = fingerprints.sketch_documents(texts, DedupSettings()).collect()
     assert [row.token_count for row in found] == [10_000] * 12 and max(row.bands[0] for row in found) <= 5_000_000
+
+
+def test_photos_for_the_model_are_screened_by_all_cores(lopsided_store):
+    assert most_photos_in_a_task(photos.photo_usability(lopsided_store)) < 40
