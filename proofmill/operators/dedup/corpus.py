@@ -173,5 +173,8 @@ class Corpus:
 
     def assignments(self, links: DataFrame) -> DataFrame:
         """The documents with the name, size and kept document of their cluster."""
-        labelled = self.labelled(links)
-        return clusters.assign_clusters(labelled, clusters.summarize_clusters(labelled))
+        components = materialize(connected_components(links.select("left_set", "right_set")), "components")
+        linked = self._copied_or(components.selectExpr("vertex AS set_key"))
+        labelled = clusters.label_members(linked.passed(self.members), components)
+        assigned = clusters.assign_clusters(labelled, clusters.summarize_clusters(labelled))
+        return stack(assigned, clusters.assign_alone(linked.refused(self.members)))

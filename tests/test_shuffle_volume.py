@@ -83,3 +83,11 @@ def test_a_release_shuffles_no_text_without_a_duplicate_and_loses_none(spark, tm
 
 def test_an_update_stores_only_the_colliding_sets_again(spark, index):
     assert 2 <= growth._Frontier(Delivery(index, of_day(spark, 2))).sketches.count() < FEW
+
+
+def test_paged_inspection_is_exact_when_single_documents_are_sifted_out(spark, tmp_path, corpus):
+    assigned = corpus.assignments(corpus.banded_links())
+    assert len(assigned.collect()) == 204 and shuffled_rows(assigned, "doc_id") < 2 * FEW
+    write_parquet(tmp_path, WEB_DOCUMENTS, ROWS + ROWS[-5:])
+    pages = dedup.cluster_inspection_pages(spark, str(tmp_path))
+    assert_same_rows(rows_of(pages), model.cluster_inspection_pages(str(tmp_path)))
