@@ -37,11 +37,11 @@ def score_set_pairs(
     Unless `signed`, the `signature_overlap` is null.
     """
     stored_signature = ["signature"] if signed and "signature" in sketches.columns else []
-    contents = sketches.select("row_id", "set_key", "shingles", "bands", *stored_signature)
+    contents = sketches.where("set_key IS NOT NULL").select("row_id", "set_key", "shingles", "bands", *stored_signature)
     members = without_repeated_buckets(collisions, "bucket_sets").join(contents, "row_id")
     members = with_signatures(members, settings) if signed else members
     same_slots = _equal_positions("signature") if signed else "NULL"
-    # Both sides must read the same columns, whatever the caller keeps, or Spark shuffles each by itself.
+    # Both sides must read the same rows and columns, whatever the caller keeps, or Spark shuffles each by itself.
     candidates = tiled_self_join(members, ["band_index", "bucket"], "row_id", "bucket_sets").where(
         f"{first_shared_band(settings)} = band_index AND (l.set_rows, l.set_key) < (r.set_rows, r.set_key)"
     )

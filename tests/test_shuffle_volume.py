@@ -91,3 +91,9 @@ def test_paged_inspection_is_exact_when_single_documents_are_sifted_out(spark, t
     write_parquet(tmp_path, WEB_DOCUMENTS, ROWS + ROWS[-5:])
     pages = dedup.cluster_inspection_pages(spark, str(tmp_path))
     assert_same_rows(rows_of(pages), model.cluster_inspection_pages(str(tmp_path)))
+
+
+def test_two_sets_that_share_many_buckets_travel_to_one_of_them(corpus):
+    totals = corpus.link_totals()
+    assert [(row.pairs, row.shingle_jaccard) for row in totals.collect()] == [(2, 395 / 396)]
+    assert shuffled_rows(totals, "shingles") <= 8
