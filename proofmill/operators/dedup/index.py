@@ -115,7 +115,8 @@ class SimilarityIndex:
         merged, index = replace(self, segments=self.segments[settled:]), replace(self, buckets=buckets or self.buckets)
         if not merged.segments:
             return index
-        index._write_segment(folder, *(merged.stored(table).scan(spark) for table in (DOCUMENTS, BANDS, SETS)))
+        tables = (merged.stored(table) for table in (DOCUMENTS, BANDS, SETS))
+        run_together(spark, *(partial(table.merge_into, spark, folder.uri, index.buckets) for table in tables))
         sizes = (*self.sizes[:settled], sum(self.sizes[settled:]))
         return replace(index, segments=(*self.segments[:settled], folder.uri), sizes=sizes)
 

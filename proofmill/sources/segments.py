@@ -8,7 +8,7 @@ files of one bucket. Every segment adds a file to each bucket, so from time to t
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,7 +62,16 @@ class SegmentedTable:
         spark, dealt = rows.sparkSession, rows.select(*self.table.columns).repartition(self.buckets, self.key)
         with _external_table(spark) as name:
             path = (SharedPath(spark, segment) / self.table.name).uri
-            dealt.write.bucketBy(self.buckets, self.key).sortBy(self.key).saveAsTable(name, "parquet", path=path)
+            writer = dealt.write.bucketBy(self.buckets, self.key).sortBy(self.key)
+            writer.saveAsTable(name, "parquet", path=path, compression="zstd")
+
+    def merge_into(self, spark: SparkSession, segment: str, buckets: int) -> None:
+        """Write all distinct rows to one new segment. They are shuffled only if the number of buckets changes."""
+        if buckets != self.buckets:
+            return replace(self, buckets=buckets).write(self.scan(spark), segment)
+        with self.opened(spark) as rows:
+            # Spark reads bucket by bucket only for a step that needs equal keys together.
+            self.write(rows.select(*self.table.columns).distinct(), segment)
 
     def _folders(self, spark: SparkSession) -> list[SharedPath]:
         folders = [SharedPath(spark, segment) / self.table.name for segment in self.segments]

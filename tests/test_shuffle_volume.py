@@ -97,3 +97,8 @@ def test_two_sets_that_share_many_buckets_travel_to_one_of_them(corpus):
     totals = corpus.link_totals()
     assert [(row.pairs, row.shingle_jaccard) for row in totals.collect()] == [(2, 395 / 396)]
     assert shuffled_rows(totals, "shingles") <= 8
+
+
+def test_merging_segments_leaves_every_set_in_its_bucket(spark, index, output, sets_shuffled_to_write):
+    merged = index.compacted(spark, SharedPath(spark, output), index.buckets)
+    assert sets_shuffled_to_write == [0] and merged.stored(SETS).scan(spark).count() == 101
