@@ -131,13 +131,16 @@ class SimilarityIndex:
             return self
         spared = oldest - 1
         affected = replace(self, segments=self.segments[spared:])
-        documents = affected.stored(DOCUMENTS).scan(spark).join(withdrawn, "doc_id", "left_anti")
-        sets = materialize(_copies(documents), "remaining-sets")
-        firsts = sets.groupBy("set_key").agg(*exprs("min(delivery) AS delivery"))
-        contents = _contents(affected.stored(SETS).scan(spark)).hint("merge").join(firsts, "set_key")
-        bands = contents.selectExpr("explode(bands) AS bucket", "set_key")
-        sets = sets.join(contents.hint("merge"), ["set_key", "delivery"], "left")
-        self._write_segment(folder, documents, bands, sets)
+        with affected.stored(DOCUMENTS).opened(spark) as held, affected.stored(SETS).opened(spark) as holdings:
+            documents = held.join(withdrawn.select("doc_id").repartition(self.buckets, "doc_id"), "doc_id", "left_anti")
+            # Dealt like the stored sets and joined on their key alone, so that no shingle leaves its bucket.
+            copies = _copies(documents).repartition(self.buckets, "set_key")
+            sets = (
+                copies.selectExpr("*", "delivery = min(delivery) OVER (PARTITION BY set_key) AS is_first")
+                .join(_contents(holdings).hint("merge"), "set_key", "left")
+                .selectExpr(*copies.columns, *(f"if(is_first, {name}, NULL) AS {name}" for name in _CONTENTS[1:]))
+            )
+            self._write_segment(folder, documents, sets.selectExpr("explode(bands) AS bucket", "set_key"), sets)
         sizes = (*self.sizes[:spared], sum(self.sizes[spared:]) - count)
         return replace(self, segments=(*self.segments[:spared], folder.uri), sizes=sizes)
 

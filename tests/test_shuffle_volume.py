@@ -102,3 +102,9 @@ def test_two_sets_that_share_many_buckets_travel_to_one_of_them(corpus):
 def test_merging_segments_leaves_every_set_in_its_bucket(spark, index, output, sets_shuffled_to_write):
     merged = index.compacted(spark, SharedPath(spark, output), index.buckets)
     assert sets_shuffled_to_write == [0] and merged.stored(SETS).scan(spark).count() == 101
+
+
+def test_a_takedown_leaves_every_remaining_set_in_its_bucket(spark, index, output, sets_shuffled_to_write):
+    withdrawn = index.stored(DOCUMENTS).fetch(spark.sql("SELECT 'a' AS doc_id"))
+    remaining = index.without(withdrawn, SharedPath(spark, output))
+    assert sets_shuffled_to_write == [0] and remaining.stored(SETS).scan(spark).count() == 100
