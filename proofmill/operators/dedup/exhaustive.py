@@ -13,6 +13,7 @@ from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.operators.distribution import lookup, tiled_join
 from proofmill.operators.graph import connected_components
 from proofmill.operators.quality import stack
+from proofmill.operators.sieve import join_at_scan, sieve_for
 from proofmill.scratch import materialize, materialize_measured
 
 _SLACK = 1e-6
@@ -23,12 +24,13 @@ _APART = "l.family != r.family"
 
 def shared_shingles(sets: DataFrame, sketches: DataFrame) -> DataFrame:
     """Add to `sets` their `size` and, `ordered` from rare to common, the shingles that another of them has too."""
-    postings = sketches.join(sets, "row_id", "left_semi").selectExpr(
+    postings = join_at_scan(sketches, sets.select("row_id"), "row_id").selectExpr(
         "row_id", "size(shingles) AS size", "explode(shingles) AS shingle"
     )
     shared = postings.groupBy("shingle").agg(*exprs("count(*) AS holders")).where("holders > 1")
+    shared = materialize(shared, "shared-shingles")
     return (
-        lookup(postings, shared, "shingle", "inner")
+        lookup(sieve_for(postings, shared.select("shingle")).passed(postings), shared, "shingle", "inner")
         .groupBy("row_id", "size")
         .agg(*exprs("sort_array(collect_list(struct(holders, shingle))).shingle AS ordered"))
         .join(sets, "row_id")
@@ -99,6 +101,11 @@ def _verified(candidates: DataFrame, sketches: DataFrame, threshold: float) -> D
     )
 
 
+def _filed(sketches: DataFrame, blocks: DataFrame) -> DataFrame:
+    """At least the sketches of the sets that stand in some stored blocks. No other can be in a pair."""
+    return sieve_for(sketches, blocks.select("row_id").distinct()).passed(sketches)
+
+
 def _measured_blocks(blocks: DataFrame) -> tuple[DataFrame, float]:
     """The blocks with their sizes, and the pairs that they would give per row."""
     return materialize_measured(_with_block_sizes(blocks), "blocks", "avg(if(is_right, left_rows, 0))")
@@ -106,8 +113,8 @@ def _measured_blocks(blocks: DataFrame) -> tuple[DataFrame, float]:
 
 def similar_set_pairs(sets: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """Every pair of sets that has a scope in common and reaches the threshold."""
-    blocks = _with_block_sizes(rare_shingle_blocks(sets, sketches, threshold))
-    return _verified(_candidates(blocks, threshold), sketches, threshold)
+    blocks = rare_shingle_blocks(sets, sketches, threshold)
+    return _verified(_candidates(_with_block_sizes(blocks), threshold), _filed(sketches, blocks), threshold)
 
 
 def spanning_links(sets: DataFrame, sketches: DataFrame, settings: DedupSettings) -> DataFrame:
@@ -119,6 +126,7 @@ def spanning_links(sets: DataFrame, sketches: DataFrame, settings: DedupSettings
     """
     threshold = settings.threshold
     blocks, partners = _measured_blocks(rare_shingle_blocks(sets, sketches, threshold))
+    sketches = _filed(sketches, blocks)
     if partners <= settings.max_partners:
         return _verified(_candidates(blocks, threshold), sketches, threshold)
     anchored, unsettled, _ = _anchor(blocks.where(f"left_rows > {settings.max_partners}"), sketches, threshold)

@@ -99,6 +99,12 @@ def test_two_sets_that_share_many_buckets_travel_to_one_of_them(corpus):
     assert shuffled_rows(totals, "shingles") <= 8
 
 
+def test_only_shared_shingles_are_shuffled_with_their_sets(corpus):
+    shared = exhaustive.shared_shingles(corpus._all_sets(), corpus.sketches)
+    assert [len(row.ordered) for row in shared.collect()] == [395, 395]
+    assert shuffled_rows(shared, "shingles") == 0 and shuffled_rows(shared, "shingle") < 4 * 395
+
+
 def test_merging_segments_leaves_every_set_in_its_bucket(spark, index, output, sets_shuffled_to_write):
     merged = index.compacted(spark, SharedPath(spark, output), index.buckets)
     assert sets_shuffled_to_write == [0] and merged.stored(SETS).scan(spark).count() == 101
