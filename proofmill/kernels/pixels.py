@@ -2,6 +2,7 @@
 
 import io
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -61,22 +62,35 @@ def _moments(values: np.ndarray) -> list[int]:
     return [total, int(np.square(values, out=values).sum(axis=0, dtype=np.int32).sum())]
 
 
-def _laplacian(rows: np.ndarray) -> np.ndarray:
-    grey = rows.astype(np.int16)
-    response = grey[1:-1, 1:-1] * -4
-    for neighbour in (grey[:-2, 1:-1], grey[2:, 1:-1], grey[1:-1, :-2], grey[1:-1, 2:]):
-        response += neighbour
-    return response.astype(np.int32)
+def _laplacian_moments(rows: np.ndarray) -> list[int]:
+    """The rows are taken as one run, which is faster than row by row; the border columns are cleared afterwards."""
+    if min(rows.shape) < 3:
+        return [0, 0]
+    grey, width = rows.ravel().astype(np.int16), rows.shape[1]
+    response = grey[width:-width] * -4
+    for start in (0, width - 1, width + 1, 2 * width):
+        response += grey[start : start + len(response)]
+    response = response.reshape(-1, width)
+    response[:, :: width - 1] = 0
+    # In the plain sum each inner pixel cancels against its neighbours, which leaves the steps across the border.
+    total = sum(
+        int((side[0] - side[1] + side[-1] - side[-2]).sum())
+        for side in (grey.reshape(rows.shape)[:, 1:-1], grey.reshape(rows.shape)[1:-1].T)
+    )
+    squares = response.astype(np.int32)
+    return [total, int(np.square(squares, out=squares).sum(axis=0, dtype=np.int32).sum())]
 
 
 def _total_gap(one: np.ndarray, other: np.ndarray) -> int:
     return int((np.maximum(one, other) - np.minimum(one, other)).sum(axis=0, dtype=np.uint16).sum())
 
 
-def _cell_sums(strip: np.ndarray, top: int, shape: tuple[int, int]) -> np.ndarray:
-    rows, columns = (-(-np.arange(8) * side // 8) for side in shape)
-    bands = [band.sum(axis=0, dtype=np.uint16) for band in np.split(strip, np.maximum(rows[1:] - top, 0))]
-    return np.add.reduceat(bands, columns, axis=1, dtype=np.int64).ravel()
+def _add_cells(cells: np.ndarray, strip: np.ndarray, top: int, shape: tuple[int, int]) -> None:
+    rows, columns = ([-(-place * side // 8) for place in range(9)] for side in shape)
+    for band, (first, end) in enumerate(pairwise(rows)):
+        if top < end and first < top + len(strip):
+            by_column = strip[max(first - top, 0) : end - top].sum(axis=0, dtype=np.uint16)
+            cells[band] += np.add.reduceat(by_column, columns[:-1], dtype=np.int64)
 
 
 def _sums(shape: tuple[int, int], strips: Iterator[np.ndarray], wanted: Sequence[str]) -> dict:
@@ -87,12 +101,12 @@ def _sums(shape: tuple[int, int], strips: Iterator[np.ndarray], wanted: Sequence
         if "grey" in sums:
             sums["grey"] += _moments(strip.astype(np.uint16))
         if "laplacian" in sums:
-            sums["laplacian"] += _moments(_laplacian(joined))
+            sums["laplacian"] += _laplacian_moments(joined)
         if "steps" in sums:
             rows = joined[-len(strip) - 1 :]
             sums["steps"] += [_total_gap(rows[1:], rows[:-1]), _total_gap(strip[:, 1:], strip[:, :-1])]
         if "cells" in sums:
-            sums["cells"] += _cell_sums(strip, top, shape)
+            _add_cells(sums["cells"].reshape(8, 8), strip, top, shape)
         top += len(strip)
     return {"height": shape[0], "width": shape[1], **sums}
 

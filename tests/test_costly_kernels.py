@@ -68,3 +68,8 @@ def test_photos_for_the_model_are_screened_by_all_cores(lopsided_store):
 def test_listed_photos_are_measured_by_all_cores(lopsided_store):
     measured = files.measure_store(lopsided_store, listing(lopsided_store), photos.photo_metrics)
     assert most_photos_in_a_task(measured) < 40
+
+
+def test_photos_from_one_file_are_decoded_by_all_cores(spark, lopsided_store):
+    measured = photos.photo_metrics(lopsided_store.where(files.NAMED_AS_PHOTO), task_naming_decoder)
+    assert len({row.decode_error for row in measured.collect()}) == spark.sparkContext.defaultParallelism
