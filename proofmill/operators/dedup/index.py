@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from proofmill.errors import DataQualityError
 from proofmill.functions.sql import exprs
-from proofmill.operators.dedup.fingerprints import sketch_documents
+from proofmill.operators.dedup.fingerprints import distinct_sets, sketch_documents
 from proofmill.operators.dedup.settings import DedupSettings
 from proofmill.operators.quality import key_counts, require_empty, stack
+from proofmill.operators.sieve import join_at_scan
 from proofmill.scratch import materialize, materialize_measured
 from proofmill.session import run_together
 from proofmill.sources.filesystem import SharedPath
@@ -93,17 +94,20 @@ class SimilarityIndex:
         Nobody sees it until a manifest records the returned index.
         """
         documents = documents.selectExpr(*_DOCUMENT, f"{self.deliveries + 1} AS delivery")
-        bands = unseen_sets.selectExpr("explode(bands) AS bucket", "set_key")
-        self._write_segment(folder, documents, bands, _copies(documents).join(unseen_sets, "set_key", "left"))
+        self._write_segment(folder, documents, _copies(documents).join(unseen_sets, "set_key", "left"))
         # Counted from the files, because a count taken before the shuffle would include tasks that ran twice.
         added = replace(self, segments=(folder.uri,)).stored(DOCUMENTS).scan(documents.sparkSession).count()
         grown = {"segments": (*self.segments, folder.uri), "sizes": (*self.sizes, added)}
         return replace(self, **grown, deliveries=self.deliveries + 1)
 
-    def _write_segment(self, folder: SharedPath, documents: DataFrame, bands: DataFrame, sets: DataFrame) -> None:
-        contents = (DOCUMENTS, documents), (BANDS, bands), (SETS, sets)
-        writes = (partial(self.stored(table).write, rows, folder.uri) for table, rows in contents)
-        run_together(documents.sparkSession, *writes)
+    def _write_segment(self, folder: SharedPath, documents: DataFrame, sets: DataFrame) -> None:
+        def write_sets_and_bands() -> None:
+            self.stored(SETS).write(sets, folder.uri)
+            written = replace(self, segments=(folder.uri,)).stored(SETS).scan(sets.sparkSession)
+            self.stored(BANDS).write(written.selectExpr("explode(bands) AS bucket", "set_key"), folder.uri)
+
+        write_documents = partial(self.stored(DOCUMENTS).write, documents, folder.uri)
+        run_together(documents.sparkSession, write_documents, write_sets_and_bands)
 
     def compacted(self, spark: SparkSession, folder: SharedPath, buckets: int | None = None) -> "SimilarityIndex":
         """Merge the segments that are not yet `settled_segments` into a new one; the same index if there are none.
@@ -140,7 +144,7 @@ class SimilarityIndex:
                 .join(_contents(holdings).hint("merge"), "set_key", "left")
                 .selectExpr(*copies.columns, *(f"if(is_first, {name}, NULL) AS {name}" for name in _CONTENTS[1:]))
             )
-            self._write_segment(folder, documents, sets.selectExpr("explode(bands) AS bucket", "set_key"), sets)
+            self._write_segment(folder, documents, sets)
         sizes = (*self.sizes[:spared], sum(self.sizes[spared:]) - count)
         return replace(self, segments=(*self.segments[:spared], folder.uri), sizes=sizes)
 
@@ -198,11 +202,11 @@ class Delivery(Lookup):
     def __init__(self, index: SimilarityIndex, documents: DataFrame):
         self.index, self.number = index, index.deliveries + 1
         sketches = sketch_documents(documents.select("doc_id", "body", "crawled_at"), index.settings)
-        sketches = materialize(sketches.select(*FINGERPRINT_COLUMNS), "sketches")
+        sketches = materialize(sketches.select(*FINGERPRINT_COLUMNS, "row_id"), "sketches", compression="zstd")
         (self.members, self.new_count), self.sets, self.holdings = run_together(
             documents.sparkSession,
             lambda: self._identify(sketches.select(*_DOCUMENT)),
-            lambda: materialize(_distinct_sets(sketches), "sets"),
+            lambda: join_at_scan(sketches, distinct_sets(sketches).select("row_id"), "row_id").select(*_CONTENTS),
             lambda: index.reached_by(sketches),
         )
 

@@ -105,6 +105,12 @@ def test_only_shared_shingles_are_shuffled_with_their_sets(corpus):
     assert shuffled_rows(shared, "shingles") == 0 and shuffled_rows(shared, "shingle") < 4 * 395
 
 
+def test_a_lookup_shuffles_only_the_sets_that_reach_a_stored_one(spark, index):
+    found = verdicts(Delivery(index, of_day(spark, 2)))
+    matched = {row.doc_id: row.verdict for row in found.collect() if row.verdict != "novel"}
+    assert matched == dict(copy="exact_copy", near="near_copy") and shuffled_rows(found, "shingles") < FEW
+
+
 def test_merging_segments_leaves_every_set_in_its_bucket(spark, index, output, sets_shuffled_to_write):
     merged = index.compacted(spark, SharedPath(spark, output), index.buckets)
     assert sets_shuffled_to_write == [0] and merged.stored(SETS).scan(spark).count() == 101
