@@ -73,3 +73,8 @@ def test_listed_photos_are_measured_by_all_cores(lopsided_store):
 def test_photos_from_one_file_are_decoded_by_all_cores(spark, lopsided_store):
     measured = photos.photo_metrics(lopsided_store.where(files.NAMED_AS_PHOTO), task_naming_decoder)
     assert len({row.decode_error for row in measured.collect()}) == spark.sparkContext.defaultParallelism
+
+
+def test_a_larger_store_gets_more_decoding_tasks_instead_of_longer_ones(lopsided_store, monkeypatch):
+    monkeypatch.setattr(distribution, "_COSTLY_TASK_BYTES", distribution.scanned_bytes(lopsided_store) / 12)
+    assert most_photos_in_a_task(photos.photo_hashes(lopsided_store)) < 16
