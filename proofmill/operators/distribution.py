@@ -44,6 +44,14 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(cores, *by) if is_narrow else rows
 
 
+def deal_costly(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal out rows that are costly to process to a number of tasks that follows the size of their tables.
+
+    This suits the result of a join, whose tasks adaptive execution merges by their compressed bytes alone.
+    """
+    return rows.repartition(costly_tasks(rows), *by)
+
+
 def spread_costly(rows: DataFrame, column: str, *by: str) -> DataFrame:
     """Deal out rows whose `column` takes far longer to process than to read.
 
@@ -52,7 +60,7 @@ def spread_costly(rows: DataFrame, column: str, *by: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if 0 < scanned_bytes(rows, column) < cores * _MOST_WAVES * _SPLIT_BYTES:
-        return rows.repartition(costly_tasks(rows), *by)
+        return deal_costly(rows, *by)
     return spread(rows, *by)
 
 

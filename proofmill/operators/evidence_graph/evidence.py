@@ -6,7 +6,7 @@ from proofmill.errors import DataQualityError
 from proofmill.functions.json_values import as_integer, as_number, is_json, parsed, variant_safe
 from proofmill.functions.sql import evaluate_once, exprs, quoted, struct_of
 from proofmill.functions.text import trimmed
-from proofmill.operators.distribution import lookup, spread
+from proofmill.operators.distribution import deal_costly, lookup
 from proofmill.operators.inference import REPORT_TASK
 from proofmill.operators.inference.damage_reports import parse_damage_reports
 from proofmill.operators.inference.prompts import REPORT_PROMPT
@@ -37,7 +37,7 @@ def annotated_documents(files: DataFrame, store: DataFrame) -> DataFrame:
     form = f"if({is_json('annotation')}, {parsed('annotation', 'form array<string>')}.form, NULL)"
     annotations = store.where("annotation IS NOT NULL").selectExpr("object_key AS annotation_key", "annotation")
     documents = files.where("kind = 'document' AND file_exists").select("file_id", "claim_id", "annotation_key")
-    annotated = spread(lookup(documents, never_broadcast(annotations), "annotation_key"), "file_id")
+    annotated = deal_costly(lookup(documents, never_broadcast(annotations), "annotation_key"), "file_id")
     return evaluate_once(annotated, form=form).select(*documents.columns, "form")
 
 
@@ -112,7 +112,7 @@ def photo_model_runs(photos: DataFrame, log: DataFrame, model: ModelSettings = M
         "coalesce(error_code, 'no_response') AS failure",
         "raw_response",
     )
-    return parse_damage_reports(runs).selectExpr(
+    return parse_damage_reports(deal_costly(runs, "file_id")).selectExpr(
         "* EXCEPT (failure, raw_response)",
         "if(status = 'failed', failure, nullif(status, 'success')) AS error_code",
         """CASE status WHEN 'failed' THEN concat('The model gave no reply about these bytes (', failure, ').')

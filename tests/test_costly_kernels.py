@@ -9,8 +9,9 @@ from proofmill.kernels import shingles
 from proofmill.operators import distribution, photos
 from proofmill.operators.dedup import fingerprints
 from proofmill.operators.dedup.settings import DedupSettings
-from proofmill.operators.evidence_graph import files
-from proofmill.sources.tables import STORED_OBJECTS, WEB_DOCUMENTS
+from proofmill.operators.evidence_graph import evidence, files
+from proofmill.operators.inference import REPORT_TASK
+from proofmill.sources.tables import MODEL_RESPONSES, STORED_OBJECTS, WEB_DOCUMENTS
 from tests.support.builders import arrow_table, frame, png, stored, texture, words
 
 
@@ -78,3 +79,40 @@ def test_photos_from_one_file_are_decoded_by_all_cores(spark, lopsided_store):
 def test_a_larger_store_gets_more_decoding_tasks_instead_of_longer_ones(lopsided_store, monkeypatch):
     monkeypatch.setattr(distribution, "_COSTLY_TASK_BYTES", distribution.scanned_bytes(lopsided_store) / 12)
     assert most_photos_in_a_task(photos.photo_hashes(lopsided_store)) < 16
+
+
+@pytest.fixture
+def inventory(spark, tmp_path, configure):
+    """Made-up claim files, in more table files than there are cores, that are joined by shuffling."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    spark.range(0, 240, 1, 8).selectExpr(
+        *(f"string(id) AS {name}" for name in ("file_id", "claim_id", "sha256", "annotation_key")),
+        "'document' AS kind",
+        "true AS file_exists",
+        "true AS decode_ok",
+    ).write.parquet(path := str(tmp_path / "inventory"))
+    return spark.read.parquet(path)
+
+
+def parsed_forms(inventory):
+    store = inventory.selectExpr("annotation_key AS object_key", """'{"form": [{"text": "a"}]}' AS annotation""")
+    return evidence.document_spans(evidence.annotated_documents(inventory, store)).where("field_value = 'a'")
+
+
+def parsed_replies(inventory):
+    given = dict(task=f"'{REPORT_TASK}'", subject_id="claim_id", file_id="file_id", input_sha256="sha256")
+    given["raw_response"] = """'{"confidence": 0.5}'"""
+    columns = (f"CAST({given.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in MODEL_RESPONSES.columns.items())
+    return evidence.photo_model_runs(inventory, inventory.selectExpr(*columns)).where("confidence = 0.5")
+
+
+@pytest.mark.parametrize("parsed", [parsed_forms, parsed_replies])
+def test_more_joined_json_gets_more_parsing_tasks_instead_of_longer_ones(inventory, monkeypatch, parsed):
+    def most_rows_in_a_task():
+        tasks = parsed(inventory).rdd.glom().map(len).collect()
+        assert sum(tasks) == 240
+        return max(tasks)
+
+    assert most_rows_in_a_task() < 90
+    monkeypatch.setattr(distribution, "_COSTLY_TASK_BYTES", distribution.scanned_bytes(inventory) / 8)
+    assert most_rows_in_a_task() < 30
