@@ -3,13 +3,17 @@
 One attention head with learned distance biases and one feed-forward layer, both residual, feed a softmax that is
 factored into a class and a member of that class. The factoring keeps the cost per token near the square root of
 the number of symbols, which is what makes scoring a whole corpus on CPUs affordable.
+
+Results are written into reused arrays. `take` does that without a copy only in another mode than "raise"; its "wrap"
+reads PADDING as the last row, as plain indexing does. Descent amplifies rounding, so the order of sums matters.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Hashable, Iterable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import reduce
 from itertools import accumulate, pairwise
+from operator import iadd
 from types import SimpleNamespace
 
 import numpy as np
@@ -19,13 +23,18 @@ from proofmill.llm.batches import bounds_of, enumerate_runs
 PADDING = -1
 
 _LOGIT_LIMIT = 40
+_CACHE_LINE = 64
 _CACHED_ROWS = 480
 _OUTPUT_ROWS = 240
 _MOMENTUM, _MEMORY = 0.9, 0.99
+_SPREAD = math.sqrt(1 - _MEMORY)
 _LAYER_MATRICES = ("query_key", "value", "expand", "contract")
+_TRANSPOSED = (*_LAYER_MATRICES, "class_weights")
+_DENSE = (*_TRANSPOSED, "class_bias", "distance_bias")
+_BY_ROW = ("embedding", "member_weights", "member_bias")
 
-RowGradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
-"""Per named parameter: the rows that a batch touches, and the gradient in those rows."""
+RowGradients = dict[str, tuple[np.ndarray, np.ndarray]]
+"""Per table of a network: the rows that a batch touches, and the gradient in those rows."""
 
 
 @dataclass(frozen=True)
@@ -76,9 +85,7 @@ class Architecture:
 
     def views(self, flat: np.ndarray) -> SimpleNamespace:
         """Named views of a flat parameter vector."""
-        shapes = self.shapes
-        parts = (flat[start:end] for start, end in pairwise(accumulate(map(math.prod, shapes.values()), initial=0)))
-        return SimpleNamespace(**{name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)})
+        return _views(flat, self.shapes)
 
     def initial_parameters(self, frequencies: np.ndarray, seed: int) -> np.ndarray:
         """Parameters that predict the symbols' frequencies whatever the context."""
@@ -115,48 +122,105 @@ class Architecture:
         return np.lib.stride_tricks.sliding_window_view(padded, self.context + 1)[starts]
 
 
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line. Small matrix products take up to twice as long on other arrays."""
+    size = math.prod(shape) * dtype.itemsize
+    memory = np.zeros(size + _CACHE_LINE, np.uint8)
+    return memory[-memory.ctypes.data % _CACHE_LINE :][:size].view(dtype).reshape(shape)
+
+
+def _aligned_copy(values: np.ndarray) -> np.ndarray:
+    copy = _aligned(values.shape, values.dtype)
+    copy[:] = values
+    return copy
+
+
+def _views(flat: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> SimpleNamespace:
+    parts = (flat[start:end] for start, end in pairwise(accumulate(map(math.prod, shapes.values()), initial=0)))
+    return SimpleNamespace(**{name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)})
+
+
+class _Scratch:
+    """Working memory that is reused from batch to batch, so that it stays in the CPU's caches."""
+
+    def __init__(self, dtype: np.dtype):
+        self._dtype, self._held = dtype, {}
+
+    def __call__(self, name: Hashable, *shape: int) -> np.ndarray:
+        """An array with any content. Arrays of the same name may overlap."""
+        size = math.prod(shape)
+        if name not in self._held or len(self._held[name]) < size:
+            self._held[name] = _aligned((size + size // 8,), self._dtype)
+        return self._held[name][:size].reshape(shape)
+
+
 class _Layers:
-    """Attention and the feed-forward layer on a few windows. `states` has one row per predicting position."""
-
-    def __init__(self, network: "Network", inputs: np.ndarray, out: np.ndarray | None = None):
-        shape, weights = network.shape, network.weights
-        self._network = network
-        self._keys = weights.embedding.take(inputs, axis=0)
-        self._own = self._keys[:, -shape.stride :].reshape(-1, shape.width)
-        self._queries = (self._own @ weights.query_key).reshape(-1, shape.stride, shape.width)
-        self._attention = _bounded_exp(self._queries @ self._keys.transpose(0, 2, 1))
-        self._attention *= network.causal_mask
-        by_query = self._attention.reshape(-1, shape.context)
-        by_query /= by_query @ network.summing
-        self._attended = (self._attention @ self._keys).reshape(-1, shape.width)
-        self._mixed = self._attended @ weights.value
+    """Attention and the feed-forward layer on a few windows. Layers of one `slot` share their memory."""
+
+    def __init__(self, network: "Network", windows: int, slot: int):
+        shape, scratch, rows = network.shape, network.scratch, windows * network.shape.stride
+        self._shape, self._weights, self._turned = shape, network.weights, network.transposed
+        self._mask, self._summing = network.causal_mask, network.summing
+        self._by_window = (windows, shape.stride, shape.width)
+        self._keys = scratch(("keys", slot), windows, shape.context, shape.width)
+        self._attention = scratch(("attention", slot), windows, shape.stride, shape.context)
+        self._hidden = scratch(("hidden", slot), rows, shape.hidden)
+        self._own, self._queries, self._attended, self._mixed = (
+            scratch((name, slot), rows, shape.width) for name in ("own", "queries", "attended", "mixed")
+        )
+        sizes = {name: shape.shapes[name] for name in _LAYER_MATRICES} | {"scores": self._mask.shape}
+        self._gradient = scratch(("gradient", slot), sum(map(math.prod, sizes.values())))
+        self._into = _views(self._gradient, sizes)
+        self._narrow = [scratch(("narrow", number), rows, shape.width) for number in range(3)]
+        self._d_hidden = scratch(("wide", 0), rows, shape.hidden)
+        self._scores = [scratch(("wide", number), rows, shape.context) for number in range(2)]
+        self._spare_keys = scratch(("wide", 1), *self._keys.shape)
+
+    def forward(self, inputs: np.ndarray, states: np.ndarray) -> None:
+        """Write one row per predicting position to `states`."""
+        weights, keys, attention, by_window = self._weights, self._keys, self._attention, self._by_window
+        weights.embedding.take(inputs, 0, keys, "wrap")
+        self._own.reshape(by_window)[:] = keys[:, -self._shape.stride :]
+        np.matmul(self._own, weights.query_key, self._queries)
+        _bounded_exp(np.matmul(self._queries.reshape(by_window), keys.swapaxes(1, 2), attention))
+        attention *= self._mask
+        by_query = attention.reshape(-1, self._shape.context)
+        by_query /= np.matmul(by_query, self._summing, self._scores[0])
+        np.matmul(attention, keys, self._attended.reshape(by_window))
+        np.matmul(self._attended, weights.value, self._mixed)
         self._mixed += self._own
-        self._hidden = self._mixed @ weights.expand
+        np.matmul(self._mixed, weights.expand, self._hidden)
         self._hidden.clip(0, np.inf, out=self._hidden)
-        self.states = np.add(self._hidden @ weights.contract, self._mixed, out=out)
-
-    def backward(self, d_states: np.ndarray, into: SimpleNamespace, d_keys: np.ndarray) -> None:
-        """Add to the layers' gradients, and write that of each input position's embedding to `d_keys`."""
-        shape, turned = self._network.shape, self._network.transposed
-        into.contract += self._hidden.T @ d_states
-        d_hidden = d_states @ turned.contract
+        np.matmul(self._hidden, weights.contract, states)
+        states += self._mixed
+
+    def backward(self, d_states: np.ndarray, d_keys: np.ndarray) -> np.ndarray:
+        """The flat gradient of the matrices and the scores. That of each input's embedding is written to `d_keys`."""
+        turned, keys, attention, by_window = self._turned, self._keys, self._attention, self._by_window
+        (d_mixed, d_attended, d_queries), d_hidden, into = self._narrow, self._d_hidden, self._into
+        np.matmul(self._hidden.T, d_states, into.contract)
+        np.matmul(d_states, turned.contract, d_hidden)
         d_hidden *= self._hidden > 0
-        into.expand += self._mixed.T @ d_hidden
-        d_mixed = d_hidden @ turned.expand
+        np.matmul(self._mixed.T, d_hidden, into.expand)
+        np.matmul(d_hidden, turned.expand, d_mixed)
         d_mixed += d_states
-        into.value += self._attended.T @ d_mixed
-        d_attended = (d_mixed @ turned.value).reshape(self._queries.shape)
-        d_scores = d_attended @ self._keys.transpose(0, 2, 1)
-        d_scores *= self._attention
-        row_sums = d_scores.reshape(-1, shape.context) @ self._network.summing
-        d_scores -= self._attention * row_sums.reshape(d_scores.shape)
-        into.scores += d_scores.sum(axis=0)
-        d_queries = (d_scores @ self._keys).reshape(-1, shape.width)
-        into.query_key += self._own.T @ d_queries
-        np.matmul(self._attention.transpose(0, 2, 1), d_attended, out=d_keys)
-        d_keys += d_scores.transpose(0, 2, 1) @ self._queries
-        d_mixed += d_queries @ turned.query_key
-        d_keys[:, -shape.stride :] += d_mixed.reshape(self._queries.shape)
+        np.matmul(self._attended.T, d_mixed, into.value)
+        np.matmul(d_mixed, turned.value, d_attended)
+        by_query, row_sums = self._scores
+        d_scores = np.matmul(d_attended.reshape(by_window), keys.swapaxes(1, 2), by_query.reshape(attention.shape))
+        d_scores *= attention
+        np.matmul(by_query, self._summing, row_sums)
+        row_sums *= attention.reshape(row_sums.shape)
+        by_query -= row_sums
+        np.add.reduce(d_scores, 0, None, into.scores)
+        np.matmul(d_scores, keys, d_queries.reshape(by_window))
+        np.matmul(self._own.T, d_queries, into.query_key)
+        np.matmul(attention.swapaxes(1, 2), d_attended.reshape(by_window), d_keys)
+        d_keys += np.matmul(d_scores.swapaxes(1, 2), self._queries.reshape(by_window), self._spare_keys)
+        d_mixed += np.matmul(d_queries, turned.query_key, d_attended)
+        d_own = d_keys[:, -self._shape.stride :]
+        d_own += d_mixed.reshape(by_window)
+        return self._gradient
 
 
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
@@ -174,132 +238,226 @@ def _to_errors(logits: np.ndarray, choices: np.ndarray) -> np.ndarray:
     """Turn logits, in place, into the gradient of each row's negative log probability."""
     odds = _bounded_exp(logits)
     odds *= (1 / (odds @ np.ones(odds.shape[1], odds.dtype)))[:, None]
-    odds.ravel()[np.arange(len(odds)) * odds.shape[1] + choices] -= 1
+    odds.ravel()[np.arange(0, odds.size, odds.shape[1]) + choices] -= 1
     return odds
 
 
 def _sums_by_key(keys: np.ndarray, rows: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, which lie below `limit`, and the sum of each one's rows."""
-    distinct, places = np.flatnonzero(np.bincount(keys, minlength=limit)), np.empty(limit, np.intp)
+    seen, places = np.zeros(limit, bool), np.empty(limit, np.intp)
+    seen[keys] = True
+    distinct = np.flatnonzero(seen)
     places[distinct] = np.arange(len(distinct))
-    sums = np.zeros((len(distinct), rows.shape[1]), rows.dtype)
-    cells = np.arange(sums.size).reshape(sums.shape).take(places[keys], axis=0)
-    np.add.at(sums.ravel(), cells.ravel(), rows.ravel())
-    return distinct, sums
+    # Scattered additions cost by the element, and a complex one adds two columns.
+    pairs = rows if rows.shape[1] % 2 else rows.view(f"c{2 * rows.itemsize}")
+    sums = np.zeros((len(distinct), pairs.shape[1]), pairs.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(places.take(keys), axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), pairs.ravel())
+    return distinct, sums.view(rows.dtype)
 
 
 class Network:
-    """An architecture with parameters, applied to windows as `Architecture.windows` makes them."""
+    """An architecture with a copy of its parameters, applied to windows as `Architecture.windows` makes them.
+
+    Its `tables` hold the parameters by symbol or class, and all that every batch touches as the one row of "dense".
+    It reuses its working memory from call to call, so threads must not share a network.
+    """
 
     def __init__(self, shape: Architecture, parameters: np.ndarray):
-        self.shape, self.weights, self._parameters = shape, shape.views(parameters), parameters
+        given, shapes, dtype = vars(shape.views(parameters)), shape.shapes, parameters.dtype
+        self.shape, self.scratch, self._dtype = shape, _Scratch(dtype), dtype
+        self.tables = {name: _aligned_copy(given[name]) for name in _BY_ROW}
+        self.tables["dense"] = _aligned_copy(np.concatenate([given[name].ravel() for name in _DENSE])[None])
+        self.weights = self._named(self.tables)
+
         self.distances = np.arange(shape.context - shape.stride, shape.context)[:, None] - np.arange(shape.context)
+        self._past = self.distances >= 0
         # A product with ones gives every entry its row's sum, far faster than reducing and broadcasting short rows.
-        self.summing = np.ones((shape.context, shape.context), parameters.dtype)
-        self.causal_mask = np.exp(self.weights.distance_bias[self.distances]) * (self.distances >= 0)
-
-    @cached_property
-    def transposed(self) -> SimpleNamespace:
-        """Contiguous copies, which small matrix products read much faster than transposed views."""
-        return SimpleNamespace(**{name: getattr(self.weights, name).T.copy() for name in _LAYER_MATRICES})
+        self.summing = _aligned_copy(np.ones((shape.context, shape.context), dtype))
+        self.causal_mask = _aligned(self.distances.shape, dtype)
+        # Contiguous copies, which small matrix products read much faster than transposed views.
+        self.transposed = SimpleNamespace(**{name: _aligned(shapes[name][::-1], dtype) for name in _TRANSPOSED})
+        self._layers, self._outputs = {}, {}
+        self.refresh()
+
+    def _named(self, tables: dict[str, np.ndarray]) -> SimpleNamespace:
+        dense = _views(tables["dense"][0], {name: self.shape.shapes[name] for name in _DENSE})
+        return SimpleNamespace(**vars(dense), **{name: tables[name] for name in _BY_ROW})
+
+    def flattened(self, tables: dict[str, np.ndarray]) -> np.ndarray:
+        """Values that are laid out like `tables`, as a flat parameter vector."""
+        named = self._named(tables)
+        return np.concatenate([getattr(named, name).ravel() for name in self.shape.shapes])
+
+    def refresh(self) -> None:
+        """Derive again what depends on the weights, after `tables` has been changed."""
+        np.multiply(np.exp(self.weights.distance_bias.take(self.distances)), self._past, self.causal_mask)
+        for name, turned in vars(self.transposed).items():
+            turned[:] = getattr(self.weights, name).T
+        self._outputs.clear()
+
+    def _forward(self, inputs: np.ndarray, remember: bool) -> tuple[np.ndarray, list[tuple[_Layers, slice]]]:
+        """One state per predicting position, and the layers that made them, each with its windows."""
+        stride, step, made = self.shape.stride, max(_CACHED_ROWS // self.shape.stride, 1), []
+        states = self.scratch("states", len(inputs) * stride, self.shape.width)
+        for number, first in enumerate(range(0, len(inputs), step)):
+            own = inputs[first : first + step]
+            if (key := (len(own), number if remember else 0)) not in self._layers:
+                self._layers[key] = _Layers(self, *key)
+            self._layers[key].forward(own, states[first * stride : (first + step) * stride])
+            made.append((self._layers[key], slice(first, first + step)))
+        return states, made
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """One entry per predicted symbol, in order. Each matrix product is small enough to stay in the CPU's cache."""
-        stride, step = self.shape.stride, max(_CACHED_ROWS // self.shape.stride, 1)
-        states = np.empty((len(windows) * stride, self.shape.width), self._parameters.dtype)
-        for first in range(0, len(windows), step):
-            _Layers(self, windows[first : first + step, :-1], out=states[first * stride : (first + step) * stride])
-        logs, (order, _, members, runs) = np.zeros(len(states)), self._sorted_targets(windows)
-        for number, run in runs:
-            logs[order[run]] = self._within_class(number, states.take(order[run], axis=0), members[run])
+        states, _ = self._forward(windows[:, :-1].astype(np.intp), remember=False)
+        logs, (order, classes, members, runs) = np.zeros(len(states)), self._sorted_targets(windows)
+        logs[order] = self._output_logs(states, order, classes, members, runs)
         return logs[windows[:, -self.shape.stride :].ravel() != PADDING]
 
-    def _within_class(self, number: int, states: np.ndarray, members: np.ndarray) -> np.ndarray:
+    def _output_layer(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """The weights of all classes beside those of one class's members, and the odds that their biases give."""
+        if number not in self._outputs:
+            weights, classes = self.weights, self.shape.classes
+            stacked = _aligned_copy(np.concatenate((weights.class_weights, weights.member_weights[number])).T)
+            priors = _aligned((2, stacked.shape[1]), self._dtype)
+            priors[0, :classes], priors[1, classes:] = np.exp(weights.class_bias), np.exp(weights.member_bias[number])
+            self._outputs[number] = stacked, priors
+        return self._outputs[number]
+
+    def _output_logs(
+        self, states: np.ndarray, order: np.ndarray, classes: np.ndarray, members: np.ndarray, runs: list[tuple]
+    ) -> np.ndarray:
         """Both softmaxes in one product. Overflow is rare, so it is noticed afterwards rather than guarded against."""
-        weights, classes = self.weights, self.shape.classes
-        stacked = np.concatenate((weights.class_weights, weights.member_weights[number])).T.copy()
-        priors = np.zeros((2, stacked.shape[1]), stacked.dtype)
-        priors[0, :classes], priors[1, classes:] = np.exp(weights.class_bias), np.exp(weights.member_bias[number])
-        chosen, totals = np.empty(len(states), stacked.dtype), np.empty((2, len(states)), stacked.dtype)
-        cells = np.arange(len(states)) % _OUTPUT_ROWS * stacked.shape[1] + classes + members
+        shape, weights, columns = self.shape, self.weights, self.shape.classes + self.shape.class_size
+        own, logits = self.scratch("sorted", _OUTPUT_ROWS, shape.width), self.scratch("logits", _OUTPUT_ROWS, columns)
+        (of_class, of_member), totals = np.empty((2, 2, len(order)), self._dtype)
+        firsts, cells = np.arange(0, logits.size, columns) + shape.classes, logits.ravel()
         with np.errstate(all="ignore"):
-            for part in (slice(first, first + _OUTPUT_ROWS) for first in range(0, len(states), _OUTPUT_ROWS)):
-                logits = states[part] @ stacked
-                chosen[part] = logits[:, number] + logits.take(cells[part])
-                totals[:, part] = priors @ np.exp(logits, out=logits).T
-            logs = chosen - np.log(totals).sum(axis=0)
-        if np.isfinite(logs).all():
-            return logs + weights.class_bias[number] + weights.member_bias[number][members]
-        of_class = _log_softmax(states @ weights.class_weights.T + weights.class_bias, number)
-        return of_class + _log_softmax(states @ weights.member_weights[number].T + weights.member_bias[number], members)
+            for number, run in runs:
+                stacked, priors = self._output_layer(number)
+                for first in range(run.start, run.stop, _OUTPUT_ROWS):
+                    size = min(run.stop - first, _OUTPUT_ROWS)
+                    part = slice(first, first + size)
+                    block = np.matmul(states.take(order[part], 0, own[:size], "wrap"), stacked, logits[:size])
+                    of_class[part] = block[:, number]
+                    cells.take(firsts[:size] + members[part], 0, of_member[part], "wrap")
+                    np.matmul(priors, np.exp(block, block).T, totals[:, part])
+            logs = of_class + of_member - np.add(*np.log(totals, totals))
+            overflown = np.unique(classes[~np.isfinite(logs)]).tolist()
+            logs += weights.class_bias.take(classes)
+            logs += weights.member_bias.take(classes * shape.class_size + members)
+        for number, run in ((number, run) for number, run in runs if number in overflown):
+            own, bias = states.take(order[run], axis=0), weights.member_bias[number]
+            logs[run] = _log_softmax(own @ weights.class_weights.T + weights.class_bias, number)
+            logs[run] += _log_softmax(own @ weights.member_weights[number].T + bias, members[run])
+        return logs
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log probability, laid out like the parameters."""
-        flat = np.zeros_like(self._parameters)
-        into, (gradients, predicted) = self.shape.views(flat), self.row_gradients(windows)
+        tables = {name: np.zeros_like(table) for name, table in self.tables.items()}
+        gradients, predicted = self.row_gradients(windows)
         for name, (rows, values) in gradients.items():
-            getattr(into, name)[rows] = values
-        return flat / predicted
+            tables[name][rows] = values
+        return self.flattened(tables) / predicted
 
     def row_gradients(self, windows: np.ndarray) -> tuple[RowGradients, int]:
-        """The gradient of the summed negative log probability where it is not zero, and the number of predictions."""
-        shape, dtype, inputs = self.shape, self._parameters.dtype, windows[:, :-1]
-        step = max(_CACHED_ROWS // shape.stride, 1)
-        parts = [slice(first, first + step) for first in range(0, len(windows), step)]
-        states = np.empty((len(windows), shape.stride, shape.width), dtype)
-        layers = [_Layers(self, inputs[part], out=states[part].reshape(-1, shape.width)) for part in parts]
-        gradients, d_states, predicted = self._output_gradients(windows, states.reshape(-1, shape.width))
-
-        into = SimpleNamespace(**{name: np.zeros(shape.shapes[name], dtype) for name in _LAYER_MATRICES})
-        into.scores, d_keys = np.zeros(self.distances.shape, dtype), np.empty((*inputs.shape, shape.width), dtype)
-        for own, part in zip(layers, parts):
-            own.backward(d_states.reshape(states.shape)[part].reshape(-1, shape.width), into, d_keys[part])
-        past = self.distances >= 0
-        into.distance_bias = np.bincount(self.distances[past], into.scores[past]).astype(dtype)
-        gradients |= {name: (slice(None), getattr(into, name)) for name in (*_LAYER_MATRICES, "distance_bias")}
+        """The gradient of the summed negative log probability where it is not zero, and the number of predictions.
+
+        The next call overwrites the gradient.
+        """
+        shape, inputs = self.shape, windows[:, :-1].astype(np.intp)
+        states, layers = self._forward(inputs, remember=True)
+        gradients, d_classes, predicted = self._output_gradients(windows, states)
+
+        d_states, d_keys = states.reshape(len(windows), -1), self.scratch("logits", *inputs.shape, shape.width)
+        shares = (own.backward(d_states[part].reshape(-1, shape.width), d_keys[part]) for own, part in layers)
+        total = reduce(iadd, shares)
+        d_matrices, d_scores = total[: -self._past.size], total[-self._past.size :].reshape(self._past.shape)
+        d_distances = np.bincount(self.distances[self._past], d_scores[self._past])
+        d_dense = np.concatenate((d_matrices, *d_classes, d_distances), dtype=self._dtype)
+        gradients["dense"] = np.arange(1), d_dense[None]
         symbols = np.maximum(inputs, 0).ravel()  # Nothing is predicted from padding, so its gradient is zero.
         gradients["embedding"] = _sums_by_key(symbols, d_keys.reshape(-1, shape.width), shape.symbols)
         return gradients, predicted
 
-    def _output_gradients(self, windows: np.ndarray, states: np.ndarray) -> tuple[RowGradients, np.ndarray, int]:
-        """Both softmaxes on the positions sorted by class, so that only the matrix products go class by class."""
-        weights, (order, classes, members, runs) = self.weights, self._sorted_targets(windows)
-        own, numbers = states.take(order, axis=0), np.array([number for number, _ in runs])
-        of_class = own @ weights.class_weights.T.copy()
+    def _output_gradients(self, windows: np.ndarray, states: np.ndarray) -> tuple[RowGradients, tuple, int]:
+        """Both softmaxes on the positions sorted by class, so that only the matrix products go class by class.
+
+        Returns the members' gradients, the flat ones of the classes' weights and biases, and the number of predictions.
+        The states are overwritten by their gradient.
+        """
+        shape, weights, scratch = self.shape, self.weights, self.scratch
+        order, classes, members, runs = self._sorted_targets(windows)
+        size, numbers = len(order), np.array([number for number, _ in runs])
+        own, ones = states.take(order, 0, scratch("sorted", size, shape.width), "wrap"), np.ones(size, self._dtype)
+
+        of_member, d_sorted = scratch("logits", size, shape.class_size), scratch("d_sorted", size + 1, shape.width)
+        d_members = scratch("d_members", len(runs), shape.class_size, shape.width)
+        d_biases = scratch("d_biases", len(runs), shape.class_size)
+        by_class = [(weights.member_weights[number], own[run], of_member[run], run) for number, run in runs]
+        for (matrix, rows, logits, _), bias in zip(by_class, weights.member_bias.take(numbers, 0)):
+            rows.dot(matrix.T, logits)
+            logits += bias
+        _to_errors(of_member, members)
+        for (matrix, rows, errors, run), d_member, d_bias in zip(by_class, d_members, d_biases):
+            errors.dot(matrix, d_sorted[run])
+            errors.T.dot(rows, d_member)
+            ones[run].dot(errors, d_bias)
+
+        of_class = np.matmul(own, self.transposed.class_weights, scratch("logits", size, shape.classes))
         of_class += weights.class_bias
-        of_member = np.empty((len(own), self.shape.class_size), own.dtype)
-        for number, run in runs:
-            np.dot(own[run], weights.member_weights[number].T, out=of_member[run])
-        of_member += weights.member_bias.take(classes, axis=0)
-        of_class, of_member = _to_errors(of_class, classes), _to_errors(of_member, members)
-
-        d_own, d_members = np.empty_like(own), np.empty((len(runs), *weights.member_weights.shape[1:]), own.dtype)
-        d_biases, ones = np.empty(d_members.shape[:2], own.dtype), np.ones(len(own), own.dtype)
-        for place, (number, run) in enumerate(runs):
-            errors = of_member[run]
-            np.dot(errors, weights.member_weights[number], out=d_own[run])
-            np.dot(errors.T, own[run], out=d_members[place])
-            np.dot(ones[run], errors, out=d_biases[place])
-        d_own += of_class @ weights.class_weights
-        d_states = np.zeros_like(states)
-        d_states[order] = d_own
-        gradients = {
-            "class_weights": (slice(None), of_class.T @ own),
-            "class_bias": (slice(None), ones @ of_class),
-            "member_weights": (numbers, d_members),
-            "member_bias": (numbers, d_biases),
-        }
-        return gradients, d_states, len(order)
+        _to_errors(of_class, classes)
+        d_classes = (of_class.T @ own).ravel(), ones @ of_class
+        d_own = d_sorted[:size]
+        d_own += np.matmul(of_class, weights.class_weights, own)
+
+        d_sorted[size], places = 0, np.full(len(states), size)
+        places[order] = np.arange(size)
+        d_sorted.take(places, 0, states, "wrap")
+        return {"member_weights": (numbers, d_members), "member_bias": (numbers, d_biases)}, d_classes, size
 
     def _sorted_targets(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple]]:
         """The predicting positions by class, their classes and members, and each class with its run of them."""
         targets = windows[:, -self.shape.stride :].ravel()
         classes = targets // self.shape.class_size
         order = np.argsort(classes.astype(np.int16), kind="stable")[np.count_nonzero(targets == PADDING) :]
-        classes = classes[order]
-        bounds = np.searchsorted(classes, np.arange(self.shape.classes + 1)).tolist()
+        classes = classes.take(order)
+        bounds = np.searchsorted(classes, np.arange(self.shape.classes + 1, dtype=classes.dtype)).tolist()
         runs = [(number, slice(start, end)) for number, (start, end) in enumerate(pairwise(bounds)) if start < end]
-        return order, classes, targets[order] - classes * self.shape.class_size, runs
+        return order, classes, targets.take(order) - classes * self.shape.class_size, runs
+
+
+class _Adam:
+    """Adam on the rows of one table. Both moments are kept as plain decaying sums."""
+
+    def __init__(self, table: np.ndarray, scratch: _Scratch):
+        self._tables = table, _aligned(table.shape, table.dtype), _aligned(table.shape, table.dtype)
+        self._scratch = scratch
+
+    def step(self, rows: np.ndarray, gradient: np.ndarray, length: float) -> None:
+        """Update the ascending `rows`, using up their gradient. The first, most frequent ones need no gathering."""
+        lead = np.count_nonzero(rows == np.arange(len(rows)))
+        if lead:
+            self._update(*(table[:lead] for table in self._tables), gradient[:lead], length)
+        if lead < len(rows):
+            rows, gradient = rows[lead:], gradient[lead:]
+            gathered = list(zip(self._tables, self._scratch("logits", 3, *gradient.shape)))
+            self._update(*(table.take(rows, 0, own, "wrap") for table, own in gathered), gradient, length)
+            for table, own in gathered:
+                table[rows] = own
+
+    @staticmethod
+    def _update(weights: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, length: float) -> None:
+        mean *= _MOMENTUM
+        mean += gradient
+        square *= _MEMORY
+        square += np.square(gradient, gradient)
+        change = np.sqrt(square, gradient)
+        change += 1e-5 / _SPREAD
+        np.divide(mean, change, change)
+        change *= length
+        weights -= change
 
 
 def descend(shape: Architecture, parameters: np.ndarray, batches: Iterable[np.ndarray], rates: np.ndarray) -> np.ndarray:
@@ -307,25 +465,14 @@ def descend(shape: Architecture, parameters: np.ndarray, batches: Iterable[np.nd
 
     A step updates only the symbols and classes that its batch holds, so its cost hardly grows with the vocabulary.
     """
-    parameters = parameters.copy()
-    moments = np.zeros_like(parameters), np.zeros_like(parameters)
-    weights, means, squares = (vars(shape.views(flat)) for flat in (parameters, *moments))
+    network = Network(shape, parameters)
+    optimisers = {name: _Adam(table, network.scratch) for name, table in network.tables.items()}
     for step, (windows, rate) in enumerate(zip(batches, rates.tolist()), 1):
-        gradients, predicted = Network(shape, parameters).row_gradients(windows)
-        # Both moments are kept as plain decaying sums; their scales and start-up bias are folded into two numbers.
-        spread = math.sqrt(1 - _MEMORY)
-        length = rate * math.sqrt(1 - _MEMORY**step) / (1 - _MOMENTUM**step) * (1 - _MOMENTUM) / spread
+        gradients, predicted = network.row_gradients(windows)
+        # The moments' scales and start-up bias are folded into the length of the step.
+        length = rate * math.sqrt(1 - _MEMORY**step) / (1 - _MOMENTUM**step) * (1 - _MOMENTUM) / _SPREAD
         for name, (rows, gradient) in gradients.items():
             gradient *= 1 / predicted
-            mean, square = means[name][rows], squares[name][rows]
-            mean *= _MOMENTUM
-            mean += gradient
-            square *= _MEMORY
-            square += np.square(gradient, out=gradient)
-            means[name][rows], squares[name][rows] = mean, square
-            change = np.sqrt(square, out=gradient)
-            change += 1e-5 / spread
-            np.divide(mean, change, out=change)
-            change *= length
-            weights[name][rows] -= change
-    return parameters
+            optimisers[name].step(rows, gradient, length)
+        network.refresh()
+    return network.flattened(network.tables)

@@ -2,9 +2,11 @@
 
 import math
 import random
+import tracemalloc
 import uuid
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -119,6 +121,47 @@ def test_a_step_is_adam_on_the_rows_that_its_batch_touches(parameters):
     assert (before.member_weights != after.member_weights).any(axis=(1, 2)).tolist() == [True, False, False]
 
 
+def test_a_further_gradient_takes_less_new_memory_than_its_logits_fill():
+    shape = Architecture()
+    windows = shape.windows(np.random.default_rng(0).zipf(1.5, 1536) % shape.symbols, np.array([0, 1536]), start=0)
+    network = Network(shape, shape.initial_parameters(np.ones(shape.symbols), 0))
+    network.row_gradients(windows)
+    tracemalloc.start()
+    try:
+        network.row_gradients(windows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1536 * (shape.classes + shape.class_size) * 4
+
+
+@pytest.mark.parametrize("shape", [SMALL, replace(SMALL, width=7)])
+def test_a_batch_leaves_no_trace_in_later_ones_of_other_sizes(shape):
+    luck = np.random.default_rng(0)
+    weights = np.float32(luck.normal(0, 0.3, len(shape.initial_parameters(np.ones(shape.symbols), 0))))
+    used = Network(shape, weights)
+    for size in (5, 1500, 9, 1500, 2100, 1):
+        windows = shape.windows(luck.integers(0, shape.symbols, size), np.array([0, size]), start=0)
+        for method in (Network.gradient, Network.log_probabilities):
+            assert method(used, windows).tolist() == method(Network(shape, weights), windows).tolist()
+
+
+def test_descent_equals_plain_adam_over_several_steps(parameters):
+    texts = [0, 1, 2, 3, 9, 9, 11], [4, 5, 4], [0, 1, 7, 2, 10, 3, 3, 8], [11]
+    batches = [TINY.windows(np.array(text), np.array([0, len(text)]), start=0) for text in texts]
+    expected, mean, square = parameters.copy(), np.zeros_like(parameters), np.zeros_like(parameters)
+    for step, windows in enumerate(batches, 1):
+        gradient, touched = Network(TINY, expected).gradient(windows), np.ones(len(parameters), bool)
+        rows, classes = TINY.views(touched), windows[:, -TINY.stride :] // TINY.class_size
+        rows.embedding[~np.isin(np.arange(TINY.symbols), windows[:, :-1])] = False
+        for table in (rows.member_weights, rows.member_bias):
+            table[~np.isin(np.arange(TINY.classes), classes)] = False
+        mean[touched] = (0.9 * mean + 0.1 * gradient)[touched]
+        square[touched] = (0.99 * square + 0.01 * gradient**2)[touched]
+        expected -= touched * 0.1 * math.sqrt(1 - 0.99**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-5)
+    assert descend(TINY, parameters, batches, np.full(4, 0.1)) == pytest.approx(expected)
+
+
 def test_scores_equal_a_plain_forward_pass_over_each_token(spark, vocabulary, monkeypatch):
     trained, train = {}, language_model._train
 
